@@ -1,0 +1,23 @@
+"""DuckDB statements of what the named queries return, written independently of the Spark code.
+
+`sql/<name>.sql` belongs to the query of that name. Files in `sql/parts` are shared steps. In any of them,
+`{{name}}` stands for another file as a subquery.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
+SQL_FOLDER = files("tallyroll.queries") / "sql"
+
+
+def has_reference_sql(name: str) -> bool:
+    return (SQL_FOLDER / f"{name}.sql").is_file()
+
+
+def reference_sql(name: str) -> str:
+    """One self-contained statement over views that are named like the input tables."""
+    folder = SQL_FOLDER if has_reference_sql(name) else SQL_FOLDER / "parts"
+    text = (folder / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda included: f"(\n{reference_sql(included[1])})", text)
