@@ -14,9 +14,10 @@ def parse_unit(workplace: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """The unit code in a workplace written as "SECTOR/UNIT" or as a bare code."""
     aliases = {alias: unit for unit, names in reversed(rules.unit_aliases) for alias in names}
     bare_code = F.upper(trim(workplace))
+    second_segment = F.substring_index(F.substring_index(workplace, "/", 2), "/", -1)
     return (
         F.when(is_missing(workplace), NOT_INFORMED)
-        .when(workplace.contains("/"), F.upper(trim(F.split_part(workplace, F.lit("/"), F.lit(2)))))
+        .when(workplace.contains("/"), F.upper(trim(second_segment)))
         .otherwise(F.coalesce(constant(aliases, "map<string, string>")[bare_code], bare_code))
     )
 

@@ -6,6 +6,8 @@ so they are split into arrays of lines and cells here. A cell never spans lines.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,17 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(written, unquote)).otherwise(F.split(line, ","))
 
 
+def join_cells(values: Iterable[Column]) -> Column:
+    """Values as one line. A null becomes an empty cell, and a line break inside a value becomes a space."""
+
+    def write(value: Column) -> Column:
+        text = F.coalesce(value.cast("string"), F.lit(""))
+        escaped = F.replace(F.translate(text, "\r\n", "  "), F.lit('"'), F.lit('""'))
+        return F.when(text.rlike('[",\r\n]'), F.format_string('"%s"', escaped)).otherwise(text)
+
+    return F.concat_ws(",", *map(write, values))
+
+
 def cell_at(cells: Column, index: Column) -> Column:
     """The cell at a zero-based index; null when it is empty or the line has no such cell."""
     return empty_to_null(F.get(cells, index))

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyroll.functions.display import percent_text
+from tallyroll.functions.expressions import sum_where
 from tallyroll.keys import JOB, SOURCE
 from tallyroll.operators.ranking import by_count, share_of_total, top_k, with_position
+from tallyroll.rules import DEFAULT_RULES, Rules
 
 DISTRIBUTED_COLUMNS = ("level", "unit_type", "job_class")
 
@@ -71,8 +73,12 @@ def unit_level_crosstab(cells: DataFrame, scope: Sequence[str] = SOURCE) -> Data
     return columns.selectExpr(*scope, "unit", "level", "index + 1 AS column_no", "records")
 
 
-def unit_level_pivot(cells: DataFrame, levels: Sequence[str], scope: Sequence[str] = SOURCE) -> DataFrame:
-    """Units by the given levels in wide form, zeros included. The column `other` counts the rest."""
-    column = F.when(F.col("level").isin(*levels), F.col("level")).otherwise("other")
-    units = cells.where("records > 0").withColumn("level", column).groupBy(*scope, "unit")
-    return units.pivot("level", [*levels, "other"]).sum("records").fillna(0, [*levels, "other"])
+def unit_level_pivot(cells: DataFrame, scope: Sequence[str] = SOURCE, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Units by level in wide form, zeros included: `level_i`, `level_ii` and so on, and `level_other`."""
+    level = F.col("level")
+    standard = (
+        sum_where(level == label).alias(f"level_{numeral.lower()}")
+        for numeral, label in zip(rules.level_numerals, rules.levels, strict=True)
+    )
+    other = sum_where(~level.isin(rules.levels)).alias("level_other")
+    return cells.where("records > 0").groupBy(*scope, "unit").agg(*standard, other)

@@ -17,6 +17,9 @@ from tallyroll.rules import DEFAULT_RULES, Rules
 
 NO_FILTER = ""
 
+# What a table shows for a row without a category.
+MISSING_CATEGORIES = {"unit_type": "Geral", "job_class": "Classe D"}
+
 # The levels in the chart of the largest units, by output column.
 CHARTED_LEVELS = {"level_vi": "RSC-VI", "level_v": "RSC-V", "level_iii": "RSC-III"}
 
@@ -131,7 +134,9 @@ def filtered_kpis(
 
 
 def format_report(table: DataFrame) -> DataFrame:
-    """Add the adoption `band` and the display texts to an adoption table."""
+    """Add the adoption `band` and the display texts to an adoption table, and name missing categories."""
+    for column in MISSING_CATEGORIES.keys() & set(table.columns):
+        table = table.fillna(MISSING_CATEGORIES[column], [column])
     return table.withColumns(
         {
             "band": rate_band(F.col("adoption_pct")),

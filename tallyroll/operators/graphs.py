@@ -73,4 +73,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _relabel(table: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in `column` that were merged into another by that other node."""
     renames = merge.selectExpr(f"node AS {column}", "leader AS renamed")
-    return table.join(renames, column, "left").withColumn(column, F.coalesce("renamed", column)).drop("renamed")
+    relabelled = table.join(renames, column, "left").withColumn(column, F.coalesce("renamed", column))
+    return relabelled.select(table.columns)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,9 +85,10 @@ def accepted_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def latest_runs(runs: DataFrame) -> DataFrame:
-    """Each source's accepted run with the greatest `run_at`, whenever it landed."""
-    return accepted_runs(runs).where("next_run_at IS NULL").select(runs.columns)
+def latest_runs(runs: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Each source's accepted run with the greatest `run_at`, up to `as_of` if given, whenever it landed."""
+    started = runs if as_of is None else runs.where(F.col("run_at") <= F.lit(as_of))
+    return accepted_runs(started).where("next_run_at IS NULL").select(runs.columns)
 
 
 @dataclass(frozen=True)
@@ -101,17 +103,21 @@ class Snapshots:
         return self.records.join(chosen_runs.select(*RUN, *carry), list(RUN))
 
 
-def stored_answers(pages: DataFrame, items: Callable[[Column], Column]) -> DataFrame:
+def stored_answers(pages: DataFrame, items: Callable[[Column], Column] = allowed_fields) -> DataFrame:
     """Each page's answer with its `items`, stored so that no body has to be parsed a second time."""
     return materialize(select_answers(parse_fetches(pages, items)))
 
 
-def landed_snapshots(pages: DataFrame, items: Callable[[Column], Column] = allowed_fields) -> Snapshots:
-    """Snapshots from landed pages. The verdicts are stored, which lets Spark split a join on a large run."""
-    answers = stored_answers(pages, items)
+def snapshots_of(answers: DataFrame) -> Snapshots:
+    """Snapshots from stored answers. Storing the verdicts too lets Spark split a join on a large run."""
     return Snapshots(materialize(judge_runs(answers)), explode_items(answers, *RUN, "page_no"))
 
 
+def landed_snapshots(pages: DataFrame, items: Callable[[Column], Column] = allowed_fields) -> Snapshots:
+    """Snapshots straight from landed pages."""
+    return snapshots_of(stored_answers(pages, items))
+
+
 def source_freshness(pages: DataFrame) -> DataFrame:
     """Per source: failed fetches, streaks of rejected runs, and the age of its last accepted run.
 

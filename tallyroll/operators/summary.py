@@ -3,37 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyroll.functions.rates import safe_pct
 from tallyroll.keys import JOB, SOURCE, UNIT
-from tallyroll.operators.adoption import (
-    class_adoption,
-    coverage_totals,
-    job_adoption,
-    one_dimension,
-    unit_adoption,
-)
-from tallyroll.operators.distributions import count_by, level_counts_by_unit
+from tallyroll.operators.adoption import coverage_totals, one_dimension, roll_up, with_adoption
+from tallyroll.operators.distributions import level_counts_by_unit
+from tallyroll.operators.ranking import share_of_total
 from tallyroll.rules import DEFAULT_RULES, Rules
 
-FIGURES = "population, records, adoption_pct"
 OVERALL = "records, population, coverage_pct, remaining, units, jobs"
 
 
-def _list_of(fields: str, order: str) -> Column:
-    """Aggregate: the rows of a group as a list of structs. Only `order`, a unique key, is ever compared."""
-    rows = f"collect_list(struct({order} AS rank, struct({fields}) AS item))"
-    return F.expr(f"array_sort({rows}, (a, b) -> IF(a.rank < b.rank, -1, IF(a.rank > b.rank, 1, 0))).item")
-
-
-def _map_of(key: str, value: str) -> Column:
-    """Aggregate: the rows of a group as a map, in key order."""
-    return F.expr(f"map_from_entries(sort_array(collect_list(struct({key}, {value}))))")
-
-
 def summary_document(
     dimensions: DataFrame,
     collected_at: str,
@@ -44,36 +27,70 @@ def summary_document(
     """One document per scope, from a `by_dimension` tally that also has the `level`.
 
     Only aggregates are nested, so a document grows with the number of labels and never with the records.
+    The small sections are summed from the nested lists, which saves a pass over the tally for each.
     """
     cells = dimensions.repartition(*scope)
-    units, jobs = one_dimension(cells, UNIT), one_dimension(cells, JOB)
-    sections = {
-        "class_adoption": (class_adoption(jobs, scope, rules), _map_of("job_class", f"struct({FIGURES})")),
-        "levels": (count_by(units, *scope, "level"), _map_of("level", "records")),
-        "unit_types": (count_by(units, *scope, "unit_type"), _map_of("unit_type", "records")),
-        "job_classes": (count_by(jobs, *scope, "job_class"), _map_of("job_class", "records")),
-        "unit_ranking": (
-            unit_adoption(units, scope),
-            _list_of(f"unit, unit_type, {FIGURES}, share_pct", "position"),
-        ),
-        "unit_levels": (level_counts_by_unit(units, scope), _list_of("unit, counts", "unit")),
-        "job_ranking": (
-            job_adoption(jobs, scope),
-            _list_of(f"job, job_class, {FIGURES}, share_pct", "position"),
-        ),
-    }
-    nested = (table.groupBy(*scope).agg(nest.alias(name)) for name, (table, nest) in sections.items())
-    # All sections are already partitioned by scope, so merge joins need no exchange.
-    document = reduce(
-        lambda left, right: left.join(right.hint("merge"), list(scope), "left"),
-        nested,
-        coverage_totals(cells, scope, rules),
+    within = (*scope, "dimension")
+    rated = share_of_total(with_adoption(roll_up(cells, *within, "label", "category"), within), within)
+    rankings = rated.groupBy(*scope).agg(_ranking(UNIT), _ranking(JOB))
+    crosstabs = (
+        level_counts_by_unit(one_dimension(cells, UNIT), scope)
+        .groupBy(*scope)
+        .agg(F.expr("sort_array(collect_list(struct(unit, map_entries(counts) AS counts))) AS crosstab"))
     )
-    empty = {field.name: f"{field.dataType.typeName()}()" for field in document.schema}
-    stamped = document.withColumns({"collected_at": F.lit(collected_at), "generated_at": F.lit(generated_at)})
-    return stamped.selectExpr(
+    # All three parts are already partitioned by scope, so merge joins need no exchange.
+    parts = (
+        coverage_totals(cells, scope, rules)
+        .join(rankings.hint("merge"), list(scope))
+        .join(crosstabs.hint("merge"), list(scope), "left")
+        .withColumns(
+            {
+                "collected_at": F.lit(collected_at),
+                "generated_at": F.lit(generated_at),
+                "crosstab": F.expr("coalesce(crosstab, array())"),
+            }
+        )
+    )
+    return parts.select(
         *scope,
-        f"struct(collected_at, generated_at, {OVERALL}, jobs_existing) AS meta",
-        *(f"coalesce({name}, {empty[name]}) AS {name}" for name in sections),
-        f"array(struct({OVERALL})) AS overall",
+        F.expr(f"struct(collected_at, generated_at, {OVERALL}, jobs_existing) AS meta"),
+        _class_adoption(rules).alias("class_adoption"),
+        _distribution("flatten(crosstab.counts)", "key", "value").alias("levels"),
+        _distribution("unit_ranking", "unit_type", "records").alias("unit_types"),
+        _distribution("job_ranking", "job_class", "records").alias("job_classes"),
+        "unit_ranking",
+        F.expr("transform(crosstab, row -> struct(row.unit, map_from_entries(row.counts) AS counts))").alias(
+            "unit_levels"
+        ),
+        "job_ranking",
+        F.expr(f"array(struct({OVERALL})) AS overall"),
     )
+
+
+def _ranking(labels: Sequence[str]) -> Column:
+    """Aggregate: the rows of one dimension as a list, most records first and ties by label."""
+    label, category = labels
+    row = f"struct(label AS {label}, category AS {category}, population, records, adoption_pct, share_pct)"
+    rows = f"collect_list(struct(-records, {row} AS row)) FILTER (WHERE dimension = '{label}')"
+    return F.expr(f"sort_array({rows}).row AS {label}_ranking")
+
+
+def _distribution(items: str, label: str, count: str) -> Column:
+    """From a list of structs, a map from each `label` that has any records to its summed `count`."""
+    labels = f"array_sort(array_distinct(filter({items}, item -> item.{count} > 0).{label}))"
+    total = f"aggregate({items}, 0L, (total, item) -> total + IF(item.{label} = wanted, item.{count}, 0))"
+    return F.expr(f"map_from_entries(transform({labels}, wanted -> struct(wanted, {total})))")
+
+
+def _class_adoption(rules: Rules) -> Column:
+    def figures(job_class: Column) -> Column:
+        jobs = F.filter("job_ranking", lambda job: job["job_class"] == job_class)
+        population, records = (
+            F.aggregate(F.array_compact(jobs[measure]), F.lit(0).cast("bigint"), lambda total, n: total + n)
+            for measure in ("population", "records")
+        )
+        rate = safe_pct(records, population).alias("adoption_pct")
+        return F.struct(population.alias("population"), records.alias("records"), rate)
+
+    classes = F.lit(rules.job_classes)
+    return F.map_from_arrays(classes, F.transform(classes, figures))

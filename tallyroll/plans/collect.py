@@ -1,6 +1,8 @@
 """The raw archive, and the two jobs that fill it: collection from landed pages and import of local files.
 
-The archive holds whole records, personal data included, so it refuses to live in a published folder.
+The archive keeps each snapshot twice: as the JSON text that the source served, with every field of every
+record, and as one row of allowed fields per record, so that later jobs never have to read personal data.
+Because of the former it refuses to live in a published folder.
 """
 
 from __future__ import annotations
@@ -11,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyroll.concurrency import in_parallel
+from tallyroll.functions.json_text import with_document
 from tallyroll.functions.times import format_instant
-from tallyroll.keys import RUN, SOURCE
+from tallyroll.keys import PAGE, RUN, SOURCE
 from tallyroll.operators.checks import require_empty
-from tallyroll.operators.runs import ACCEPTED, RUN_SCHEMA, Snapshots, judge_runs, landed_snapshots
+from tallyroll.operators.runs import ACCEPTED, RUN_SCHEMA, Snapshots, judge_runs, snapshots_of, stored_answers
 from tallyroll.sources.pages import parse_fetches, select_answers
 from tallyroll.sources.records import ALLOWED_SCHEMA, explode_items, whole_records
 from tallyroll.sources.snapshot_files import parse_snapshot_files
@@ -25,14 +28,22 @@ from tallyroll.storage.scratch import materialize, write_table
 SNAPSHOT_NAME = "yyyyMMdd_HHmmss"
 OFFLINE_ENDPOINT = "local_file:"
 
-# The allowed fields are stored beside the whole record, so later jobs never have to read personal data.
-ARCHIVED_RECORD = f"item_no bigint, {ALLOWED_SCHEMA}, record variant"
+PAGE_SCHEMA = "source_id bigint, run_at timestamp, page_no int"
+MANIFEST_SCHEMA = """
+    source_id bigint, run_at timestamp, collected_at timestamp, snapshot_name string, endpoint string,
+    pages bigint, received bigint, records bigint, is_latest boolean
+"""
 IMPORT_SCHEMA = """
     file_id bigint, source_id bigint, file_name string, kind string, archived boolean,
     collected_at timestamp, endpoint string, pages bigint
 """
 
 
+def _whole_records(texts: DataFrame, column: str, *keep: str) -> DataFrame:
+    parsed = with_document(texts, F.col(column)).withColumn("items", whole_records(F.col("document")))
+    return explode_items(parsed, *keep)
+
+
 class RunArchive:
     """The records of every accepted collection run, and the verdict on every run."""
 
@@ -41,45 +52,47 @@ class RunArchive:
         self.spark = spark
         self.table = KeyedTable(spark, f"{root}/runs", RUN, RUN_SCHEMA)
 
-    def collect(self, pages: DataFrame) -> None:
-        """Judge the runs in `pages` and archive the accepted ones.
+    def collect(self, pages: DataFrame) -> DataFrame:
+        """Judge the runs in `pages`, archive the accepted ones, and return the report of the rejected ones.
 
         A run that was judged before is skipped, unless pages have landed since that change its answers.
         """
-        snapshots = landed_snapshots(self._unsettled(pages), whole_records)
+        pages = self._unsettled(pages)
+        answers = stored_answers(pages)
+        snapshots = snapshots_of(answers)
+        accepted, rejected = snapshots.runs.where(ACCEPTED), rejected_runs(snapshots.runs)
         if self.table.exists() and snapshots.runs.isEmpty():
-            return
-        accepted = snapshots.runs.where(ACCEPTED)
+            return rejected
+        chosen = answers.join(accepted, list(RUN), "left_semi").select("fetch_id")
+        bodies = pages.dropDuplicates(["fetch_id"]).join(chosen, "fetch_id").select(*PAGE, "body")
         with self.table.replacing(snapshots.runs) as folder:
-            archived, _ = in_parallel(
+            in_parallel(
                 self.spark,
-                lambda: write_table(snapshots.records_of(accepted), f"{folder}/records"),
-                lambda: rejected_runs(snapshots.runs).write.parquet(f"{folder}/rejected"),
+                lambda: bodies.write.parquet(f"{folder}/pages"),
+                lambda: self._write_records(snapshots, folder),
+                lambda: rejected.write.parquet(f"{folder}/rejected"),
             )
-            counts = archived.groupBy(*RUN).agg(F.count("*").alias("records"))
-            listed = accepted.join(counts, list(RUN), "left").fillna(0, ["records"])
-            if self.table.exists():
-                earlier = self.manifest().join(snapshots.runs, list(RUN), "left_anti")
-                listed = listed.unionByName(earlier, allowMissingColumns=True)
-            manifest = write_table(_manifest(listed), f"{folder}/manifest")
-            require_empty(manifest.where("records != received"), "archived runs are not whole")
+        return rejected
 
     def manifest(self) -> DataFrame:
         """One row per archived run, with each source's newest marked `is_latest`."""
-        return self.spark.read.parquet(f"{self.table.versions.current()}/manifest")
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.table.versions.current()}/manifest")
 
     def runs(self) -> DataFrame:
         """Every run seen so far with its verdict."""
         return self.table.entries()
 
     def records(self, runs: DataFrame | None = None) -> DataFrame:
-        """The archived records of the given runs, or of all."""
-        reader = self.spark.read.schema(f"source_id bigint, run_at timestamp, page_no int, {ARCHIVED_RECORD}")
-        return self.table.rows("records", reader.format("parquet"), None if runs is None else runs.select(*RUN))
+        """The allowed fields of the archived records of the given runs, or of all."""
+        schema = f"{PAGE_SCHEMA}, item_no bigint, {ALLOWED_SCHEMA}"
+        return self.table.rows("records", schema, None if runs is None else runs.select(*RUN))
+
+    def raw_records(self) -> DataFrame:
+        """Every archived `record` with all its fields; `page_no` and `item_no` give the order."""
+        return _whole_records(self.table.rows("pages", f"{PAGE_SCHEMA}, body string"), "body", *PAGE)
 
     def snapshots(self) -> Snapshots:
-        """The archive's runs with the allowed fields of their records."""
-        return Snapshots(self.runs(), self.records().drop("record"))
+        return Snapshots(self.runs(), self.records())
 
     def _unsettled(self, pages: DataFrame) -> DataFrame:
         if not self.table.exists():
@@ -89,10 +102,22 @@ class RunArchive:
         revisions = judge_runs(select_answers(bodiless)).select(*RUN, "revision")
         return pages.join(materialize(self.table.outdated(revisions, "revision")), list(RUN), "left_semi")
 
+    def _write_records(self, snapshots: Snapshots, folder: str) -> None:
+        """Write the accepted runs' records, and a manifest with the counts read back from them."""
+        accepted = snapshots.runs.where(ACCEPTED)
+        written = write_table(snapshots.records_of(accepted), f"{folder}/records")
+        listed = accepted.join(written.groupBy(*RUN).agg(F.count("*").alias("records")), list(RUN), "left")
+        if self.table.exists():
+            earlier = self.manifest().join(snapshots.runs, list(RUN), "left_anti")
+            listed = listed.unionByName(earlier, allowMissingColumns=True)
+        manifest = write_table(_manifest(listed), f"{folder}/manifest")
+        require_empty(manifest.where("records IS DISTINCT FROM received"), "archived runs are not whole")
+
 
 def rejected_runs(runs: DataFrame) -> DataFrame:
     """The runs that are no snapshot, with the `reason` and the counts behind it."""
-    return runs.where(f"NOT {ACCEPTED}").selectExpr(*RUN, "verdict AS reason", "pages", "received", "declared")
+    rejected = runs.where(f"NOT {ACCEPTED}")
+    return rejected.selectExpr(*RUN, "verdict AS reason", "pages", "received", "declared")
 
 
 def _manifest(runs: DataFrame) -> DataFrame:
@@ -120,24 +145,33 @@ class FileArchive:
         """Archive each new file that is valid JSON, under fresh metadata. Its own count is not checked."""
         if self.table.exists():
             files = files.join(self.table.log(), "file_id", "left_anti")
-        parsed = materialize(parse_snapshot_files(files, items=whole_records))
+        parsed = materialize(parse_snapshot_files(files))
         if self.table.exists() and parsed.isEmpty():
             return
         archived = ~F.col("kind").isin("blank", "malformed")
         entries = parsed.withColumns(
             {
                 "archived": archived,
-                "collected_at": F.when(archived, datetime.now(UTC)),
+                "collected_at": F.when(archived, F.lit(datetime.now(UTC))),
                 "endpoint": F.when(archived, F.concat(F.lit(OFFLINE_ENDPOINT), "file_name")),
                 "pages": F.when(archived, 1).cast("bigint"),
             }
         )
+        contents = files.join(entries.where("archived"), "file_id", "left_semi").select("file_id", "content")
         with self.table.replacing(entries) as folder:
-            explode_items(parsed, "file_id", *SOURCE).write.parquet(f"{folder}/records")
+            in_parallel(
+                self.spark,
+                lambda: contents.write.parquet(f"{folder}/contents"),
+                lambda: explode_items(parsed, "file_id", *SOURCE).write.parquet(f"{folder}/records"),
+            )
 
     def records(self) -> DataFrame:
-        reader = self.spark.read.schema(f"file_id bigint, source_id bigint, {ARCHIVED_RECORD}")
-        return self.table.rows("records", reader.format("parquet"))
+        """The allowed fields of the archived records."""
+        return self.table.rows("records", f"file_id bigint, source_id bigint, item_no bigint, {ALLOWED_SCHEMA}")
+
+    def raw_records(self) -> DataFrame:
+        """Every archived `record` with all its fields; `item_no` gives the order."""
+        return _whole_records(self.table.rows("contents", "file_id bigint, content string"), "content", "file_id")
 
     def manifest(self) -> DataFrame:
         """Every file seen, with the `records` found in the archive. For the others, `kind` is the reason."""

@@ -19,7 +19,7 @@ from tallyroll.sources.snapshot_files import (
     unreadable_files,
 )
 from tallyroll.storage.release_format import read_dataset
-from tallyroll.storage.scratch import materialize, write_table
+from tallyroll.storage.scratch import materialize, scratch_folder, write_table
 from tallyroll.storage.versions import publishing, replacing
 
 
@@ -53,7 +53,8 @@ def process_latest_files(
     outcomes = chosen.join(parsed.select(*SOURCE, "kind", "records"), list(SOURCE), "left").select(
         *SOURCE, "file_name", status.alias("status")
     )
-    with publishing(spark, output) as folder:
+    # An empty release must not take the place of the last good one.
+    with publishing(spark, scratch_folder(spark) if editions.isEmpty() else output) as folder:
         write_release(file_records(parsed), roster, folder, editions, rules=rules)
         return write_table(_with_figures(outcomes, folder), f"{folder}/report")
 

@@ -17,6 +17,7 @@ from tallyroll.operators.adoption import by_dimension, coverage_totals, one_dime
 from tallyroll.operators.cases import build_dated_fact, reduce_cases
 from tallyroll.operators.checks import require_empty, require_equal_totals, require_no_personal_columns
 from tallyroll.operators.distributions import count_by_job_level
+from tallyroll.operators.exchange import render_release_files
 from tallyroll.operators.facts import build_fact
 from tallyroll.operators.summary import summary_document
 from tallyroll.rules import DEFAULT_RULES, MIN_CELL_SIZE, Rules
@@ -92,16 +93,10 @@ def check_release(
     require_equal_totals(written, scope, always_present=("overall", "summary", "expected"))
 
 
-def publish_release(
-    records: DataFrame,
-    roster: DataFrame,
-    output: str,
-    editions: DataFrame | None = None,
-    rules: Rules = DEFAULT_RULES,
-) -> str:
+def publish_release(records: DataFrame, roster: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> str:
     """Publish one release per source in place of whatever `output` held, and return its folder."""
     with publishing(records.sparkSession, output) as folder:
-        write_release(records, roster, folder, editions, rules=rules)
+        write_release(records, roster, folder, rules=rules)
     return folder
 
 
@@ -127,6 +122,20 @@ def describe_release(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, datasets)
 
 
+def exchanged_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A release folder rendered as the files that publishers exchange, one row per file."""
+    datasets = (read_dataset(spark, folder, dataset) for dataset in ("fact", "job_levels", "summary"))
+    return render_release_files(*datasets)
+
+
+def export_release(spark: SparkSession, folder: str, output: str) -> str:
+    """Publish `exchanged_files` as plain files, and return the folder that has a sub-folder per source."""
+    named = exchanged_files(spark, folder).selectExpr("concat(release_id, '/', file_name) AS path", "content")
+    with publishing(spark, output) as exported:
+        files.write_named_files(named, exported)
+    return exported
+
+
 def publish_summaries(
     records: DataFrame,
     roster: DataFrame,

@@ -26,12 +26,11 @@ class _SourceTable:
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
         require_private(spark, root)
-        self.spark = spark
         self.schema = schema
         self.table = KeyedTable(spark, root, SOURCE, "source_id bigint, revision bigint")
 
     def read(self) -> DataFrame:
-        return self.table.rows("rows", self.spark.read.format("parquet").schema(self.schema))
+        return self.table.rows("rows", self.schema)
 
     def _replace(self, sources: DataFrame, rows: DataFrame) -> None:
         with self.table.replacing(sources) as folder:

@@ -35,7 +35,7 @@ class _RunReleases:
 
     def read(self, dataset: str) -> DataFrame:
         """The published rows of one dataset, led by `source_id` and `run_at`."""
-        return restore_empty_text(self.table.rows(dataset, dataset_reader(self.spark, dataset, RUN)))
+        return restore_empty_text(self.table.load(dataset, dataset_reader(self.spark, dataset, RUN)))
 
     def _publish(self, due: DataFrame, records_of: RecordsOf, roster: DataFrame) -> None:
         """Write and check the runs that are due, then switch to them. A null revision withdraws its key."""
@@ -106,7 +106,7 @@ def daily_refresh(
     releases = CurrentReleases(spark, output, rules)
     archive = RunArchive(spark, archive_root)
     archive.collect(pages)
-    releases.refresh(archive.runs(), lambda runs: archive.records(runs).drop("record"), roster)
+    releases.refresh(archive.runs(), archive.records, roster)
 
     sources = archive.runs().groupBy(*SOURCE).agg(F.max("run_at").alias("newest"))
     state = "CASE WHEN run_at IS NULL THEN 'none' WHEN run_at = newest THEN 'current' ELSE 'kept' END AS state"

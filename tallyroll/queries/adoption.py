@@ -56,6 +56,11 @@ def unit_level_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.unit_level_crosstab(record_tally(spark, data_dir, "unit", "level"))
 
 
+def unit_level_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units by requested level in wide form: a column per standard level, and one for all others."""
+    return distributions.unit_level_pivot(record_tally(spark, data_dir, "unit", "level"))
+
+
 def unmatched_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and jobs on which applications and roster disagree: missing rules or an outdated roster."""
     return adoption.unmatched_categories(adoption.by_dimension(full_tally(spark, data_dir, *UNIT, *JOB)))

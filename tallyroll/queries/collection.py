@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyroll.keys import RUN
+from tallyroll.keys import ALLOWED_FIELDS, RUN
 from tallyroll.operators import history, runs
 from tallyroll.plans import process
 from tallyroll.plans.collect import FileArchive, RunArchive
@@ -14,7 +14,7 @@ from tallyroll.plans.records import RecordHistory, StandingRecords
 from tallyroll.queries.inputs import records
 from tallyroll.sources import snapshot_files
 from tallyroll.sources.pages import describe_pages, parse_fetches, select_answers
-from tallyroll.sources.records import allowed_fields, field_paths
+from tallyroll.sources.records import field_paths
 from tallyroll.sources.tables import read_table
 from tallyroll.storage.scratch import scratch_folder
 
@@ -32,7 +32,7 @@ def select_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's pages as one numbered list of records, reduced to the allowed fields."""
-    return runs.number_records(runs.stored_answers(_pages(spark, data_dir), allowed_fields))
+    return runs.number_records(runs.stored_answers(_pages(spark, data_dir)))
 
 
 def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +65,12 @@ def pick_latest_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_files.pick_latest_file(read_table(spark, data_dir, "raw_files"))
 
 
+def latest_snapshot(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """The allowed fields of the records in each source's newest complete snapshot."""
+    snapshots = runs.landed_snapshots(_pages(spark, data_dir))
+    return snapshots.records_of(runs.latest_runs(snapshots.runs, as_of)).select(*RUN, *ALLOWED_FIELDS)
+
+
 def merge_latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing record table after each source's newest complete snapshot has replaced its rows."""
     standing = StandingRecords(spark, scratch_folder(spark))

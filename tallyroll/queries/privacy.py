@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyroll.keys import CATEGORIES, JOB, UNIT
-from tallyroll.operators import privacy, suppression
+from tallyroll.operators import linked_tables, privacy, suppression
+from tallyroll.operators.runs import landed_snapshots
 from tallyroll.plans.publish import publish_suppressed
 from tallyroll.queries.inputs import EXAMPLE_SALT, full_tally, record_tally, records
 from tallyroll.sources.tables import read_table, table_path
@@ -48,3 +49,11 @@ def suppress_small_job_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verified job-by-level table in which combinations with fewer than five applications are merged."""
     table = suppression.suppress_small_job_levels(record_tally(spark, data_dir, *JOB, "level"))
     return publish_suppressed(table, records(spark, data_dir), scratch_folder(spark))
+
+
+def protect_linked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crosstabs of successive releases, with enough cells hidden that no small count can be derived."""
+    snapshots = landed_snapshots(read_table(spark, data_dir, "api_pages"))
+    roster = read_table(spark, data_dir, "roster")
+    crosstabs = linked_tables.release_crosstabs(records(spark, data_dir), snapshots, roster)
+    return linked_tables.protect_crosstabs(crosstabs)

@@ -21,6 +21,12 @@ def publish_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.describe_release(spark, folder)
 
 
+def export_release_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every source's release and render it as the five files that existing dashboards load."""
+    folder = publish.publish_release(records(spark, data_dir), _roster(spark, data_dir), scratch_folder(spark))
+    return publish.exchanged_files(spark, folder)
+
+
 def summary_document(
     spark: SparkSession,
     data_dir: str,

@@ -1,8 +1,4 @@
-WITH newest AS (
-    SELECT source_id, record_id, unit_raw, job_raw, level_raw, run_at
-    FROM {{consolidate_pages}} JOIN {{accepted_runs}} USING (source_id, run_at)
-    WHERE next_run_at IS NULL
-)
-SELECT * FROM newest
+WITH newest AS {{latest_snapshot}}
+SELECT source_id, record_id, unit_raw, job_raw, level_raw, run_at FROM newest
 UNION ALL
 SELECT *, NULL FROM {{project_allowlist}} ANTI JOIN newest USING (source_id)

@@ -12,13 +12,21 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A release needs more generated classes than the default cache holds, and a stream reuses them per batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# With all tasks in one large heap, Spark would clear a 64 MB page for every sort, however small.
+LOCAL_SETTINGS = {"spark.buffer.pageSize": "2m"}
+
 # Settings that apply unless the cluster or the caller has chosen a value.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One source can hold a third of the rows, so splitting its join partition is worth another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A row can hold a whole page or file, so the default of 4096 rows per batch takes too much memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Unlike the legacy INT96 encoding, this one has statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -39,8 +47,10 @@ def is_local(spark: SparkSession) -> bool:
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, spark-submit's choice applies."""
-    builder = SparkSession.builder.appName("tallyroll").config(map={**STARTUP_SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tallyroll").config(map=STARTUP_SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
     defaults = DEFAULT_SETTINGS if is_local(spark) else DEFAULT_SETTINGS | CLUSTER_SETTINGS
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.functions.json_text import json_identifier, json_part, json_string
+from tallyroll.functions.json_text import json_identifier, json_part
 
-# Personal fields are not declared, so they are gone as soon as a document has been read.
+# Personal fields are not declared, so they are gone as soon as a document has been read. Text is declared
+# as binary, to which only a JSON string converts; as a string it would also take numbers and lists.
 RECORD_SCHEMA = """struct<
     id: variant,
-    identificacao: struct<lotacao: variant, cargo: variant>,
-    requerimento: struct<nivel_rsc_pretendido: variant>
+    identificacao: struct<lotacao: binary, cargo: binary>,
+    requerimento: struct<nivel_rsc_pretendido: binary>
 >"""
 ALLOWED_SCHEMA = "record_id string, unit_raw string, job_raw string, level_raw string"
 
@@ -31,20 +32,16 @@ def allowed_fields(document: Column) -> Column:
         _elements(document, RECORD_SCHEMA),
         lambda record: F.struct(
             json_identifier(record["id"]).alias("record_id"),
-            json_string(record["identificacao"]["lotacao"]).alias("unit_raw"),
-            json_string(record["identificacao"]["cargo"]).alias("job_raw"),
-            json_string(record["requerimento"]["nivel_rsc_pretendido"]).alias("level_raw"),
+            record["identificacao"]["lotacao"].cast("string").alias("unit_raw"),
+            record["identificacao"]["cargo"].cast("string").alias("job_raw"),
+            record["requerimento"]["nivel_rsc_pretendido"].cast("string").alias("level_raw"),
         ),
     )
 
 
 def whole_records(document: Column) -> Column:
-    """The allowed fields of each record, and beside them all of it, personal data included, as `record`."""
-    return F.zip_with(
-        allowed_fields(document),
-        _elements(document, "variant"),
-        lambda allowed, record: allowed.withField("record", record),
-    )
+    """Each whole `record` as a variant, personal data included."""
+    return F.transform(_elements(document, "variant"), lambda record: F.struct(record.alias("record")))
 
 
 def field_paths(document: Column) -> Column:

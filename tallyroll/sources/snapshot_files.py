@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -20,10 +19,8 @@ LATEST_ALIAS = "raw_latest.json"
 DATED_PREFIX = "raw_"
 
 
-def parse_snapshot_files(
-    files: DataFrame, run_time: datetime | None = None, items: Callable[[Column], Column] = allowed_fields
-) -> DataFrame:
-    """One row per JSON file, with its `kind`, `collected_at`, number of `records` and their `items`.
+def parse_snapshot_files(files: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """One row per JSON file: its `kind`, `collected_at`, number of `records` and their allowed `items`.
 
     The kind is 'object', 'list', 'scalar', 'malformed' or 'blank'. A file that does not say when it was
     collected gets `run_time`, by default now.
@@ -39,7 +36,7 @@ def parse_snapshot_files(
         F.coalesce(json_kind(document), "failure").alias("kind"),
         F.coalesce(stated_time, F.lit(run_time or datetime.now(UTC))).alias("collected_at"),
         count_records(document).alias("records"),
-        items(document).alias("items"),
+        allowed_fields(document).alias("items"),
     )
 
 

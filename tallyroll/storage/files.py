@@ -1,10 +1,12 @@
-"""Marker files and listings on any file system that Spark can reach. No data passes through here."""
+"""Markers, listings and single files on the cluster's file systems."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, Row, SparkSession
 
 PUBLIC_MARKER = "_PUBLIC"
 
@@ -58,3 +60,18 @@ def require_private(spark: SparkSession, folder: str) -> None:
         if file_system.exists(spark._jvm.org.apache.hadoop.fs.Path(ancestor, PUBLIC_MARKER)):
             raise ValueError(f"{folder} lies in the published folder {ancestor.toString()}")
         ancestor = ancestor.getParent()
+
+
+def write_named_files(named: DataFrame, folder: str) -> None:
+    """Write each row's `content` to its relative `path`, from the executors. Spark's writers pick their own names."""
+    file_system, hadoop_path = _resolve(named.sparkSession, folder)
+    uri = file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+    def write(rows: Iterable[Row]) -> None:
+        target, root = fs.FileSystem.from_uri(uri)
+        for path, content in rows:
+            target.create_dir(f"{root}/{path}".rpartition("/")[0])
+            with target.open_output_stream(f"{root}/{path}") as stream:
+                stream.write(content.encode())
+
+    named.select("path", "content").foreachPartition(write)

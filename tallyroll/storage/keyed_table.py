@@ -52,11 +52,12 @@ class KeyedTable:
         differs = ~F.equal_null("stored", compare)
         return wanted.join(stored, self.key, "left").where(differs).drop("stored")
 
-    def rows(self, dataset: str, reader: DataFrameReader, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows of a dataset for the `entries`. Only versions that hold some of them are read.
+    def rows(self, dataset: str, schema: str, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows of a Parquet dataset, whose `schema` includes the key, for the `entries`."""
+        return self.load(dataset, self.spark.read.format("parquet").schema(schema), matching)
 
-        `reader` declares the dataset's format and its schema, which includes the key.
-        """
+    def load(self, dataset: str, reader: DataFrameReader, matching: DataFrame | None = None) -> DataFrame:
+        """`rows` for a dataset in any format. Only the versions that hold some of the rows are read."""
         versions = self.versions.committed()
         if len(versions) == 1 and matching is None:
             return reader.load(f"{self.versions.path(versions[0])}/{dataset}")

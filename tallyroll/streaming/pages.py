@@ -85,8 +85,7 @@ class ContinuousRefresh(StreamJob):
 
     def archived_pages(self) -> DataFrame:
         """Every landed page as it came."""
-        reader = self.spark.read.format("parquet").schema(f"{SCHEMAS['api_pages']}, batch_id bigint")
-        return self.archive.rows("pages", reader).drop("batch_id")
+        return self.archive.rows("pages", f"{SCHEMAS['api_pages']}, batch_id bigint").drop("batch_id")
 
     def _records_of(self, runs: DataFrame) -> DataFrame:
         return explode_items(self.tracker.answers.entries(runs.select(*RUN)), *RUN)

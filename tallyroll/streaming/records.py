@@ -49,7 +49,7 @@ class FileAnonymizer(StreamJob):
             facts.select(*origin, "anon_id", *CATEGORIES).write.parquet(f"{folder}/facts")
 
     def result(self) -> DataFrame:
-        return self.files.rows("facts", self.spark.read.format("parquet").schema(FILE_FACT_SCHEMA))
+        return self.files.rows("facts", FILE_FACT_SCHEMA)
 
     def unreadable(self) -> DataFrame:
         """The files that gave no facts because they are no snapshot."""

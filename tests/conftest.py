@@ -3,6 +3,9 @@ import os
 import pytest
 
 from tallyroll.session import build_session
+from tallyroll.sources.tables import SCHEMAS
+from tests.builders import write_parquet
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -11,7 +14,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -26,3 +30,19 @@ def data_dir():
 @pytest.fixture(scope="session")
 def large_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+def _write_tables(folder, tables):
+    for name in SCHEMAS:
+        write_parquet(folder / f"{name}.parquet", name, tables.get(name, []))
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def odd_data_dir(spark, tmp_path_factory):
+    return _write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data_dir(spark, tmp_path_factory):
+    return _write_tables(tmp_path_factory.mktemp("empty"), {})
