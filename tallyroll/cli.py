@@ -233,9 +233,10 @@ def build_parser() -> argparse.ArgumentParser:
         for option in (*required.split(), *optional.split()):
             command.add_argument(f"--{option}", required=option in required.split(), help=OPTIONS[option])
 
-    named = commands.choices["query"].add_subparsers(required=True, metavar="name", dest="name")
-    for name, function in catalog().items():
-        named.add_parser(name, help=_summary_line(function).replace("%", "%%"))
+    named = commands.choices["query"]
+    named.add_argument("name", choices=catalog(), metavar="name", help="one of the queries below")
+    named.epilog = "\n".join(f"{name:28}{_summary_line(function)}" for name, function in catalog().items())
+    named.formatter_class = argparse.RawDescriptionHelpFormatter
     return parser
 
 

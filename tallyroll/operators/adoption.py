@@ -10,14 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.functions.expressions import sum_where
 from tallyroll.functions.rates import safe_pct
 from tallyroll.keys import JOB, SOURCE, UNIT
 from tallyroll.operators.facts import categorize, roster_fields
-from tallyroll.operators.ranking import by_count, share_of_total, with_position
+from tallyroll.operators.ranking import by_count, scope_total, with_position
 from tallyroll.rules import DEFAULT_RULES, Rules
 
 
@@ -34,7 +34,7 @@ def stack_sides(facts: DataFrame | None, staff: DataFrame | None) -> DataFrame:
 def tally(
     records: DataFrame | None,
     roster: DataFrame | None,
-    categories: Sequence[str],
+    categories: Sequence[str] = (),
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """A row-level tally straight from records, a raw roster or both, with the given categories."""
@@ -51,17 +51,28 @@ def roll_up(cells: DataFrame, *keys: str) -> DataFrame:
     return cells.groupBy(*keys).agg(*measure_sums())
 
 
-def with_adoption(table: DataFrame, scope: Sequence[str] = SOURCE) -> DataFrame:
-    """Add `adoption_pct`. In a scope without any staff, it and `population` are unknown rather than 0."""
-    has_roster = F.sum("population").over(Window.partitionBy(*scope)) > 0
-    known = table.withColumn("population", F.when(has_roster, F.col("population")))
-    return known.withColumn("adoption_pct", safe_pct("records", "population"))
+def spelling_tally(
+    rows: DataFrame, labels: Sequence[str], scope: Sequence[str] = SOURCE, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """From a row-level tally, one with only the `UNIT` or only the `JOB` labels.
+
+    A single free-text field repeats enough within a source that it pays to count first and clean afterwards.
+    """
+    spellings = roll_up(rows, *scope, f"{labels[0]}_raw")
+    return categorize(spellings, labels, rules, weight="records + population")
+
+
+def with_rates(table: DataFrame, scope: Sequence[str] = SOURCE) -> DataFrame:
+    """Add `adoption_pct` and `share_pct`. In a scope without staff, population and adoption become unknown."""
+    population = F.when(scope_total("population", scope) > 0, F.col("population"))
+    totalled = table.withColumns({"population": population, "total": scope_total("records", scope)})
+    rates = {"adoption_pct": safe_pct("records", "population"), "share_pct": safe_pct("records", "total")}
+    return totalled.withColumns(rates).drop("total")
 
 
 def adoption(cells: DataFrame, labels: Sequence[str], scope: Sequence[str] = SOURCE) -> DataFrame:
     """Population, records, adoption, share and ranking position for each label found on either side."""
-    rated = share_of_total(with_adoption(roll_up(cells, *scope, *labels), scope), scope)
-    return with_position(rated, by_count(*labels), scope)
+    return with_position(with_rates(roll_up(cells, *scope, *labels), scope), by_count(*labels), scope)
 
 
 def unit_adoption(cells: DataFrame, scope: Sequence[str] = SOURCE) -> DataFrame:
@@ -85,15 +96,14 @@ def class_adoption(cells: DataFrame, scope: Sequence[str] = SOURCE, rules: Rules
     return classes.withColumn("adoption_pct", safe_pct("records", "population"))
 
 
-def by_dimension(cells: DataFrame, scope: Sequence[str] = SOURCE) -> DataFrame:
-    """The tally per unit and per job in one pass, as rows of `dimension`, `label` and `category`."""
-    stacked = cells.selectExpr(
-        *scope,
-        "stack(2, 'unit', unit, unit_type, 'job', job, job_class) AS (dimension, label, category)",
-        "population",
-        "records",
-    )
-    return roll_up(stacked, *scope, "dimension", "label", "category")
+def by_dimension(rows: DataFrame, scope: Sequence[str] = SOURCE, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """A row-level tally summed per unit and per job, as rows of `dimension`, `label` and `category`."""
+
+    def half(label: str, category: str) -> DataFrame:
+        names = (f"'{label}' AS dimension", f"{label} AS label", f"{category} AS category")
+        return spelling_tally(rows, (label, category), scope, rules).selectExpr(*scope, *names, "population", "records")
+
+    return roll_up(half(*UNIT).union(half(*JOB)), *scope, "dimension", "label", "category")
 
 
 def one_dimension(dimensions: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -143,8 +153,7 @@ def unmatched_categories(dimensions: DataFrame, scope: Sequence[str] = SOURCE) -
 
     They point to missing cleaning rules or to an outdated roster.
     """
-    whole = Window.partitionBy(*scope)
-    has_both = (F.sum("records").over(whole) > 0) & (F.sum("population").over(whole) > 0)
+    has_both = (scope_total("records", scope) > 0) & (scope_total("population", scope) > 0)
     issue = F.expr("""
         CASE WHEN population = 0 THEN 'not_in_roster'
              WHEN records = 0 THEN 'no_records'

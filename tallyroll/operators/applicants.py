@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.rates import safe_pct
 from tallyroll.keys import SOURCE
-from tallyroll.operators.adoption import measure_sums, tally, with_adoption
+from tallyroll.operators.adoption import measure_sums, tally, with_rates
 from tallyroll.operators.facts import categorize, project_allowlist
 from tallyroll.operators.graphs import follow_links
 from tallyroll.rules import DEFAULT_RULES, Rules
@@ -36,7 +36,7 @@ def applicant_adoption(applications: DataFrame, roster: DataFrame, rules: Rules
         .agg(*measure_sums(), F.count("applicants").alias("applicants"))
     )
     rate = safe_pct("applicants", "population").alias("applicant_pct")
-    return with_adoption(units).select(*SOURCE, "unit", "records", "population", "applicants", rate)
+    return with_rates(units).select(*SOURCE, "unit", "records", "population", "applicants", rate)
 
 
 def resubmission_chains(applications: DataFrame) -> DataFrame:

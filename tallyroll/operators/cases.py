@@ -46,13 +46,14 @@ def reduce_cases(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     decision = F.struct(happened_at, "event_id", "status", F.col("nivel_reconhecido").alias("granted"))
     cases = events.groupBy(*CASE).agg(
         F.min(F.when(is_submission(), happened_at)).alias("submitted_at"),
+        F.max(F.when(is_decision(), happened_at)).alias("decided_at"),
         F.max(F.when(is_decision() & happened_at.isNotNull(), decision)).alias("decision"),
     )
     granted = F.col("granted")
-    dated = cases.select(*CASE, "submitted_at", "decision.*").select(
+    dated = cases.select(*CASE, "submitted_at", "decided_at", "decision.*").select(
         *CASE,
         utc_date(F.col("submitted_at")).alias("submitted_on"),
-        utc_date(happened_at).alias("decided_on"),
+        utc_date(F.col("decided_at")).alias("decided_on"),
         F.coalesce("status", F.lit(PENDING)).alias("status"),
         F.when(is_approval() & (granted != ""), normalize_level(granted, rules)).alias("level_granted"),
     )

@@ -45,9 +45,12 @@ def roster_fields(roster: DataFrame) -> DataFrame:
 
 
 def categorize(
-    rows: DataFrame, wanted: Collection[str] = CATEGORIES, rules: Rules = DEFAULT_RULES
+    rows: DataFrame, wanted: Collection[str] = CATEGORIES, rules: Rules = DEFAULT_RULES, weight: str = "1"
 ) -> DataFrame:
-    """Add the `wanted` categories to records or roster fields. No row is dropped or shuffled."""
+    """Add the `wanted` categories to records or roster fields. No row is dropped or shuffled.
+
+    For rows that have been counted already, `weight` is a SQL expression for that count.
+    """
     if "unit" in wanted or "unit_type" in wanted:
         rows = rows.withColumn("unit", parse_unit(F.col("unit_raw"), rules))
     if "unit_type" in wanted:
@@ -59,7 +62,7 @@ def categorize(
     if "strict_level" in wanted:
         rows = rows.withColumn("strict_level", normalize_level(F.col("level_raw"), rules, strict=True))
     if "job" in wanted:
-        rows = with_cleaned(rows, "job", "job_raw", job_name(F.col("job_raw"), rules))
+        rows = with_cleaned(rows, "job", "job_raw", job_name(F.col("job_raw"), rules), weight)
     return rows
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.rates import safe_pct
 from tallyroll.keys import RUN, SOURCE
-from tallyroll.operators.adoption import roll_up, tally, with_adoption
+from tallyroll.operators.adoption import roll_up, tally, with_rates
 from tallyroll.operators.facts import categorize
 from tallyroll.operators.runs import Snapshots, accepted_runs
 from tallyroll.rules import DEFAULT_RULES, Rules
@@ -79,7 +79,7 @@ def unit_adoption_trend(snapshots: Snapshots, roster: DataFrame, rules: Rules =
     series = accepted_runs(snapshots.runs).select(*RUN)
     # Staff belong to no run, so their rows have a null run_at.
     counts = materialize(roll_up(tally(snapshots.records_of(series), roster, ["unit"], rules), *RUN, "unit"))
-    units = with_adoption(roll_up(counts, *SOURCE, "unit")).select(*SOURCE, "unit", "population")
+    units = with_rates(roll_up(counts, *SOURCE, "unit")).select(*SOURCE, "unit", "population")
     trend = (
         units.join(series, list(SOURCE))
         .join(counts.drop("population"), [*RUN, "unit"], "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.rates import safe_pct
 from tallyroll.keys import JOB, SOURCE
-from tallyroll.operators.adoption import measure_sums, roll_up, with_adoption
+from tallyroll.operators.adoption import measure_sums, roll_up, with_rates
 from tallyroll.rules import MIN_CELL_SIZE
 from tallyroll.storage.scratch import materialize
 
@@ -16,7 +16,7 @@ CUBE_AXES = ("source_id", "unit_type", "job_class")
 
 def coverage_cube(cells: DataFrame) -> DataFrame:
     """Adoption for every subset of the cube's axes, over the sources that have a roster. Null means "all"."""
-    finest = with_adoption(roll_up(cells, *CUBE_AXES)).where("population IS NOT NULL")
+    finest = with_rates(roll_up(cells, *CUBE_AXES)).where("population IS NOT NULL")
     cube = finest.cube(*CUBE_AXES).agg(*measure_sums())
     return cube.withColumn("adoption_pct", safe_pct("records", "population"))
 

@@ -35,10 +35,14 @@ def top_k(table: DataFrame, k: int, order: Sequence[Column | str], scope: Sequen
     return with_position(table, order, scope).where(F.col("position") <= k)
 
 
-def share_of_total(table: DataFrame, scope: Sequence[str] = SOURCE, measure: str = "records") -> DataFrame:
-    """Add `share_pct`, each row's percentage of its scope's total. Shares need not add up to 100."""
-    total = F.sum(F.col(measure).cast("decimal(20, 0)")).over(Window.partitionBy(*scope))
-    return table.withColumn("share_pct", safe_pct(measure, total.cast("double")))
+def scope_total(measure: str, scope: Sequence[str] = SOURCE) -> Column:
+    """The sum of a count over the row's scope, as a double so that untrusted counts cannot overflow."""
+    return F.expr(f"sum(CAST({measure} AS DOUBLE)) OVER (PARTITION BY {', '.join(scope)})")
+
+
+def share_of_total(table: DataFrame, scope: Sequence[str] = SOURCE) -> DataFrame:
+    """Add `share_pct`, each row's percentage of its scope's records. Shares need not add up to 100."""
+    return table.withColumn("share_pct", safe_pct("records", scope_total("records", scope)))
 
 
 def sort_table(

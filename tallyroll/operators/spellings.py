@@ -11,20 +11,21 @@ LOOKUP_SPELLING_BYTES = 200
 
 
 def with_cleaned(
-    rows: DataFrame, name: str, raw: str, cleaned: Column, lookup_size: int = LOOKUP_SPELLINGS
+    rows: DataFrame, name: str, raw: str, cleaned: Column, weight: str = "1", lookup_size: int = LOOKUP_SPELLINGS
 ) -> DataFrame:
     """The same as `rows.withColumn(name, cleaned)` for a costly expression of the single column `raw`.
 
     Free text repeats heavily. The most frequent spellings are cleaned once and broadcast, and every row that
     misses that lookup is cleaned on its own. So the result is exact, and the rows are never shuffled.
+    `weight` is a SQL expression for the number of uses that one row stands for.
     """
     if rows.isStreaming:
         return rows.withColumn(name, cleaned)
     lookup = (
         rows.groupBy(raw)
-        .count()
-        .where(f"count > 1 AND octet_length({raw}) <= {LOOKUP_SPELLING_BYTES}")
-        .orderBy(F.desc("count"))
+        .agg(F.expr(f"sum(IF(octet_length({raw}) <= {LOOKUP_SPELLING_BYTES}, {weight}, 0)) AS uses"))
+        .where("uses > 1")
+        .orderBy(F.desc("uses"))
         .limit(lookup_size)
         .select(raw, cleaned.alias(name))
     )

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.rates import safe_pct
 from tallyroll.keys import JOB, SOURCE, UNIT
-from tallyroll.operators.adoption import coverage_totals, one_dimension, roll_up, with_adoption
+from tallyroll.operators.adoption import coverage_totals, one_dimension, roll_up, with_rates
 from tallyroll.operators.distributions import level_counts_by_unit
-from tallyroll.operators.ranking import share_of_total
 from tallyroll.rules import DEFAULT_RULES, Rules
 
 OVERALL = "records, population, coverage_pct, remaining, units, jobs"
@@ -31,7 +30,7 @@ def summary_document(
     """
     cells = dimensions.repartition(*scope)
     within = (*scope, "dimension")
-    rated = share_of_total(with_adoption(roll_up(cells, *within, "label", "category"), within), within)
+    rated = with_rates(roll_up(cells, *within, "label", "category"), within)
     rankings = rated.groupBy(*scope).agg(_ranking(UNIT), _ranking(JOB))
     crosstabs = (
         level_counts_by_unit(one_dimension(cells, UNIT), scope)

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.keys import CATEGORIES, JOB, SOURCE, UNIT
-from tallyroll.operators.adoption import roll_up, with_adoption
+from tallyroll.operators.adoption import roll_up, with_rates
 from tallyroll.operators.distributions import count_by
-from tallyroll.operators.ranking import share_of_total
 from tallyroll.rules import GROUPED, MIN_CELL_SIZE, OTHER
 
 MASK = "*"
@@ -40,7 +39,7 @@ def suppress_small_units(cells: DataFrame, k: int = MIN_CELL_SIZE, scope: Sequen
     units = roll_up(cells, *scope, *UNIT).repartition(*scope)
     labels = {"unit": GROUPED, "unit_type": OTHER}
     merged = suppress_small_cells(units, labels, ("population", "records"), k, scope)
-    return share_of_total(with_adoption(merged, scope), scope)
+    return with_rates(merged, scope)
 
 
 def suppress_small_job_levels(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyroll.concurrency import in_parallel
 from tallyroll.errors import CheckFailed
 from tallyroll.functions.times import format_instant
-from tallyroll.keys import CATEGORIES, JOB, SOURCE, UNIT
+from tallyroll.keys import JOB, SOURCE, UNIT
 from tallyroll.operators.adoption import by_dimension, coverage_totals, one_dimension, tally, unit_adoption
 from tallyroll.operators.cases import build_dated_fact, reduce_cases
 from tallyroll.operators.checks import require_empty, require_equal_totals, require_no_personal_columns
@@ -29,7 +29,7 @@ from tallyroll.storage.versions import publishing
 
 def release_tally(records: DataFrame, roster: DataFrame, scope: Sequence[str], rules: Rules) -> DataFrame:
     """The one stored tally from which all aggregates of a release are rolled up."""
-    return materialize(by_dimension(tally(records, roster, CATEGORIES, rules), (*scope, "level")))
+    return materialize(by_dimension(tally(records, roster, ["level"], rules), (*scope, "level"), rules))
 
 
 def write_release(

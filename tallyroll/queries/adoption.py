@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyroll.keys import JOB, UNIT
 from tallyroll.operators import adoption, applicants, distributions, network, profiling
-from tallyroll.queries.inputs import full_tally, record_tally
+from tallyroll.queries.inputs import full_tally, label_tally, record_tally
 from tallyroll.sources.tables import read_table
 
 
 def unit_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's applications against its eligible staff, and its share of the source's total."""
-    return adoption.unit_adoption(full_tally(spark, data_dir, *UNIT))
+    return adoption.unit_adoption(label_tally(spark, data_dir, UNIT))
 
 
 def job_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's applications against its eligible staff, and its share of the source's total."""
-    return adoption.job_adoption(full_tally(spark, data_dir, *JOB))
+    return adoption.job_adoption(label_tally(spark, data_dir, JOB))
 
 
 def class_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,17 +27,17 @@ def class_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's overall coverage, remaining potential, and units and jobs reached."""
-    return adoption.coverage_totals(adoption.by_dimension(full_tally(spark, data_dir, *UNIT, *JOB)))
+    return adoption.coverage_totals(adoption.by_dimension(full_tally(spark, data_dir)))
 
 
 def counts_without_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit and job rankings from applications alone, for a release made without a roster."""
-    return adoption.rank_without_roster(adoption.by_dimension(record_tally(spark, data_dir, *UNIT, *JOB)))
+    return adoption.rank_without_roster(adoption.by_dimension(record_tally(spark, data_dir)))
 
 
 def roster_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible staff per unit and per job."""
-    staff = adoption.tally(None, read_table(spark, data_dir, "roster"), UNIT + JOB)
+    staff = adoption.tally(None, read_table(spark, data_dir, "roster"))
     return adoption.by_dimension(staff).drop("records")
 
 
@@ -63,7 +63,7 @@ def unit_level_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and jobs on which applications and roster disagree: missing rules or an outdated roster."""
-    return adoption.unmatched_categories(adoption.by_dimension(full_tally(spark, data_dir, *UNIT, *JOB)))
+    return adoption.unmatched_categories(adoption.by_dimension(full_tally(spark, data_dir)))
 
 
 def network_coverage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def network_coverage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_job_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's adoption in a job, ranked among the sources that employ it."""
-    return network.benchmark_jobs(full_tally(spark, data_dir, *JOB))
+    return network.benchmark_jobs(label_tally(spark, data_dir, JOB))
 
 
 def applicant_adoption(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,14 @@ from tallyroll.operators import distributions, explore
 from tallyroll.operators.adoption import roll_up
 from tallyroll.operators.ranking import by_count, sort_table
 from tallyroll.queries.adoption import coverage_totals, job_adoption, unit_adoption
-from tallyroll.queries.inputs import full_tally, record_tally
+from tallyroll.queries.inputs import full_tally, label_tally, record_tally
 
 DISPLAY_COLUMNS = ("position", "records", "band", "population_text", "adoption_text", "share_text")
 
 
 def filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline cards for every choice of unit type and unit."""
-    units = roll_up(full_tally(spark, data_dir, *UNIT), *SOURCE, *UNIT)
+    units = roll_up(label_tally(spark, data_dir, UNIT), *SOURCE, *UNIT)
     return explore.filtered_kpis(units, coverage_totals(spark, data_dir))
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyroll.operators.adoption import tally
+from tallyroll.operators.adoption import spelling_tally, tally
 from tallyroll.operators.facts import project_allowlist
 from tallyroll.sources.tables import read_table
 
@@ -26,3 +28,8 @@ def record_tally(spark: SparkSession, data_dir: str, *categories: str) -> DataFr
 def full_tally(spark: SparkSession, data_dir: str, *categories: str) -> DataFrame:
     """A tally of the applications and the roster."""
     return tally(records(spark, data_dir), read_table(spark, data_dir, "roster"), categories)
+
+
+def label_tally(spark: SparkSession, data_dir: str, labels: Sequence[str]) -> DataFrame:
+    """A tally of the applications and the roster by unit alone or by job alone."""
+    return spelling_tally(full_tally(spark, data_dir), labels)

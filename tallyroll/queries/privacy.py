@@ -8,7 +8,7 @@ from tallyroll.keys import CATEGORIES, JOB, UNIT
 from tallyroll.operators import linked_tables, privacy, suppression
 from tallyroll.operators.runs import landed_snapshots
 from tallyroll.plans.publish import publish_suppressed
-from tallyroll.queries.inputs import EXAMPLE_SALT, full_tally, record_tally, records
+from tallyroll.queries.inputs import EXAMPLE_SALT, full_tally, label_tally, record_tally, records
 from tallyroll.sources.tables import read_table, table_path
 from tallyroll.storage.scratch import scratch_folder
 
@@ -41,7 +41,7 @@ def generalize_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suppress_small_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verified unit table in which units with fewer than five applications are merged."""
-    table = suppression.suppress_small_units(full_tally(spark, data_dir, *UNIT))
+    table = suppression.suppress_small_units(label_tally(spark, data_dir, UNIT))
     return publish_suppressed(table, records(spark, data_dir), scratch_folder(spark)).drop("grouped")
 
 

@@ -25,11 +25,7 @@ job_titles AS (
 ),
 job_names AS (
     SELECT job_raw, title,
-        list_reduce(
-            terms,
-            lambda text, term: regexp_replace(text, split_part(term, '>', 1), split_part(term, '>', 2), 'gi'),
-            title
-        ) AS job,
+        list_reduce(terms, lambda text, term: [regexp_replace(text[1], term[1], term[2], 'gi')], [title])[1] AS job,
         CASE
             WHEN coalesce(job_raw, '') = '' THEN 'Não Informado'
             WHEN contains(job_raw, '7014') THEN 'Classe C'

@@ -23,7 +23,8 @@ DECISIONS = (APPROVED, DENIED)
 # Counts below this can point to individuals.
 MIN_CELL_SIZE = 5
 
-# A column whose lower-cased name contains one of these terms is taken to hold personal data.
+# A column whose lower-cased name contains one of these terms is taken to hold personal data. Reports list
+# the terms in this order.
 PERSONAL_TERMS = (
     "conclusao",
     "cpf",
@@ -70,23 +71,23 @@ JOB_TERMS = (
     ("Tec ", "Técnico "),
     ("Aux ", "Auxiliar "),
     ("Tecnico ", "Técnico "),
-    ("Tecnologia da Informacao", "Tecnologia da Informação"),
-    ("Tec da Informacao", "Tecnologia da Informação"),
-    ("de Laboratorio", "de Laboratório"),
+    ("Tecnologia Da Informacao", "Tecnologia da Informação"),
+    ("Tec Da Informacao", "Tecnologia da Informação"),
+    ("De Laboratorio", "de Laboratório"),
     ("Laboratorio", "Laboratório"),
-    ("em Administracao", "em Administração"),
-    ("em Contabilidade", "em Contabilidade"),
-    ("em Assuntos Educacionais", "em Assuntos Educacionais"),
-    ("em Enfermagem", "em Enfermagem"),
-    ("em Agropecuaria", "em Agropecuária"),
-    ("em Edificacoes", "em Edificações"),
-    ("em Eletrotecnica", "em Eletrotécnica"),
-    ("em Mecanica", "em Mecânica"),
-    ("em Quimica", "em Química"),
-    ("em Audiovisual", "em Audiovisual"),
-    ("de Aluno", "de Aluno"),
-    ("de Enfermagem", "de Enfermagem"),
-    ("de Edificacoes", "de Edificações"),
+    ("Em Administracao", "em Administração"),
+    ("Em Contabilidade", "em Contabilidade"),
+    ("Em Assuntos Educacionais", "em Assuntos Educacionais"),
+    ("Em Enfermagem", "em Enfermagem"),
+    ("Em Agropecuaria", "em Agropecuária"),
+    ("Em Edificacoes", "em Edificações"),
+    ("Em Eletrotecnica", "em Eletrotécnica"),
+    ("Em Mecanica", "em Mecânica"),
+    ("Em Quimica", "em Química"),
+    ("Em Audiovisual", "em Audiovisual"),
+    ("De Aluno", "de Aluno"),
+    ("De Enfermagem", "de Enfermagem"),
+    ("De Edificacoes", "de Edificações"),
     ("Bibliotecario-Documentalista", "Bibliotecário-Documentalista"),
     ("Pedagogo-Area", "Pedagogo"),
     ("Enfermeiro-Area", "Enfermeiro"),
@@ -100,7 +101,7 @@ JOB_TERMS = (
     ("Contador", "Contador"),
     ("Administrador", "Administrador"),
     ("Assistente Social", "Assistente Social"),
-    ("Tradutor Interprete de Linguagem Sinais", "Tradutor e Intérprete de Libras"),
+    ("Tradutor Interprete De Linguagem Sinais", "Tradutor e Intérprete de Libras"),
     ("Tecnologo-Formacao", "Tecnólogo"),
     ("Tecnologo Formacao", "Tecnólogo"),
     ("Tecnologo", "Tecnólogo"),

@@ -17,8 +17,12 @@ STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# With all tasks in one large heap, Spark would clear a 64 MB page for every sort, however small.
-LOCAL_SETTINGS = {"spark.buffer.pageSize": "2m"}
+LOCAL_SETTINGS = {
+    # With all tasks in one large heap, Spark would clear a 64 MB page for every sort, however small.
+    "spark.buffer.pageSize": "2m",
+    # A few megabytes of compressed JSON are already worth more than one core.
+    "spark.sql.files.openCostInBytes": "512k",
+}
 
 # Settings that apply unless the cluster or the caller has chosen a value.
 DEFAULT_SETTINGS = {

@@ -17,20 +17,27 @@ from tallyroll.storage import files
 log = logging.getLogger(__name__)
 
 
-def _owner(default: int) -> Column:
-    """The number that names the folder of the file being read, else `default`."""
-    number = F.regexp_extract("_metadata.file_path", r"/(?:\w+=)?(\d+)/[^/]+$", 1)
+def _owner(path: str, default: int) -> Column:
+    """The number that names the folder of the file in column `path`, else `default`."""
+    number = F.regexp_extract(path, r"/(?:\w+=)?(\d+)/[^/]+$", 1)
     return F.coalesce(number.try_cast("bigint"), F.lit(default).cast("bigint"))
 
 
 def _whole_files(spark: SparkSession, folder: str, default_owner: int) -> DataFrame:
     found = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    return found.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        _owner(default_owner).alias("owner"),
+    path = F.expr("url_decode(replace(parse_url(uri, 'PATH'), '+', '%2B')) AS path")
+    read = found.withColumn("uri", F.col("_metadata.file_path")).select(
+        path, F.col("modificationTime").alias("modified_at"), F.col("content").cast("string")
+    )
+    # Spark lists empty files but gives no row for them. They are added as the oldest of their folder.
+    listed = spark.createDataFrame([(uri,) for uri in found.inputFiles()], "uri string").select(path)
+    empty = listed.join(read, "path", "left_anti").selectExpr("path", "timestamp_seconds(0)", "''")
+    return read.union(empty).select(
+        F.xxhash64("path", "modified_at").alias("file_id"),
+        _owner("path", default_owner).alias("owner"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string"),
+        "modified_at",
+        "content",
     )
 
 
@@ -67,5 +74,5 @@ def read_roster(spark: SparkSession, path: str | None, source_id: int = 1) -> Da
     schema = ", ".join(f"`{name}` string" for name in header)
     cells = spark.read.options(**options).csv(path, schema=schema, enforceSchema=False)
     if "source_id" not in header:
-        cells = cells.withColumn("source_id", _owner(source_id))
+        cells = cells.withColumn("source_id", _owner("_metadata.file_path", source_id))
     return cells.select(F.col("source_id").cast("bigint"), "cargo", "campus")

@@ -115,7 +115,10 @@ class KeyedTable:
         paths = self._log_paths()
         log = self._read_log(paths)
         if matching is not None and paths:
-            log = log.join(matching, matching.columns, "left_semi").select(log.columns)
+            # As one struct, the distinct keys do not count as partitioned for the join. Spark then shuffles
+            # both sides itself, which it must have done to be able to split a hot key.
+            keys = matching.selectExpr("struct(*) AS key").distinct().select("key.*")
+            log = log.join(keys, matching.columns, "left_semi").select(log.columns)
         return self._keep_newest(log) if len(paths) > 1 else log
 
     def _keep_newest(self, log: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ class CaseUpsert(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return reduce_cases(stream, self.rules)
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.cases.upsert(batch)
 
     def result(self) -> DataFrame:
@@ -80,7 +80,7 @@ class DailyActivity(StreamJob):
             )
         )
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.days.upsert(batch)
 
     def result(self) -> DataFrame:
@@ -113,8 +113,8 @@ class OverdueCases(StreamJob):
             time.alias("last_event"),
         )
 
-    def apply(self, batch: DataFrame) -> None:
-        log = self.cases.log()
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch, log = self.stored(batch), self.cases.log()
         clock = log.select("last_event").union(batch.select("last_event")).agg(F.max("last_event")).first()[0]
         expiring = log.where((F.col("state") == "waiting") & (F.col("due") < clock))
         known = self.cases.entries(batch.select(*CASE).union(expiring.select(*CASE)))

@@ -37,7 +37,7 @@ class StreamJob(ABC):
         """The part of the job that Structured Streaming runs, with its state."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch from `transform`."""
 
     @abstractmethod
@@ -70,16 +70,15 @@ class StreamJob(ABC):
             self.start(landing).awaitTermination()
         return self.result()
 
-    def store(self, batch: DataFrame, batch_id: int) -> str:
-        """Write a batch as Parquet, by default only for as long as it is being applied, and return its path."""
-        path = f"{scratch_folder(self.spark)}/batch-{batch_id}"
+    def stored(self, batch: DataFrame, folder: str | None = None) -> DataFrame:
+        """A batch that is read more than once, written to `folder` or for the time being to a scratch folder.
+
+        It is read back in the job's own session, because that of a stateful stream has no adaptive execution.
+        """
+        path = f"{folder or scratch_folder(self.spark)}/batch"
         batch.write.parquet(path)
-        return path
+        return self.spark.read.schema(batch.schema).parquet(path)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch is stored so that its state is updated once however often it is read. It is read back in
-        # the job's own session, because the stream's session runs without adaptive execution.
         with scratch_scope():
-            stored = self.spark.read.schema(batch.schema).parquet(self.store(batch, batch_id))
-            if not stored.isEmpty():
-                self.apply(stored)
+            self.apply(batch, batch_id)

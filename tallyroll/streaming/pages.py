@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyroll.keys import PAGE, RUN, SOURCE
 from tallyroll.operators.runs import RUN_SCHEMA, judge_runs
@@ -42,8 +41,8 @@ class RunCompleteness(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return parse_fetches(stream)
 
-    def apply(self, batch: DataFrame) -> None:
-        self.tracker.add(batch)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.tracker.add(self.stored(batch))
 
     def result(self) -> DataFrame:
         return self.tracker.runs.entries()
@@ -69,15 +68,12 @@ class ContinuousRefresh(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return parse_fetches(stream, allowed_fields, keep=("http_status", "body"))
 
-    def store(self, batch: DataFrame, batch_id: int) -> str:
-        number = F.lit(batch_id).cast("bigint").alias("batch_id")
-        with self.archive.replacing(self.spark.range(1, numPartitions=1).select(number)) as folder:
-            batch.select("*", number).write.parquet(f"{folder}/pages")
-        return f"{folder}/pages"
-
-    def apply(self, batch: DataFrame) -> None:
-        self.tracker.add(batch.drop("http_status", "body"))
-        runs = self.tracker.runs.entries(batch.select(*SOURCE))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        number = f"{batch_id}L AS batch_id"
+        with self.archive.replacing(self.spark.sql(f"SELECT {number}")) as folder:
+            pages = self.stored(batch.selectExpr("*", number), folder)
+        self.tracker.add(pages.drop("http_status", "body", "batch_id"))
+        runs = self.tracker.runs.entries(pages.select(*SOURCE))
         self.releases.refresh(runs, self._records_of, self.roster)
 
     def result(self) -> DataFrame:
@@ -85,7 +81,7 @@ class ContinuousRefresh(StreamJob):
 
     def archived_pages(self) -> DataFrame:
         """Every landed page as it came."""
-        return self.archive.rows("pages", f"{SCHEMAS['api_pages']}, batch_id bigint").drop("batch_id")
+        return self.archive.rows("batch", f"{SCHEMAS['api_pages']}, batch_id bigint").drop("batch_id")
 
     def _records_of(self, runs: DataFrame) -> DataFrame:
         return explode_items(self.tracker.answers.entries(runs.select(*RUN)), *RUN)

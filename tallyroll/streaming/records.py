@@ -41,8 +41,8 @@ class FileAnonymizer(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return parse_snapshot_files(stream)
 
-    def apply(self, batch: DataFrame) -> None:
-        new = batch.join(self.files.log(), "file_id", "left_anti").dropDuplicates(["file_id"])
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        new = self.stored(batch.dropDuplicates(["file_id"]).join(self.files.log(), "file_id", "left_anti"))
         origin = ("file_id", "position", *SOURCE)
         facts = build_fact(file_records(new), self._salt, self.rules, keep=origin)
         with self.files.replacing(new) as folder:
@@ -80,10 +80,11 @@ class LiveUnitAdoption(StreamJob):
         facts = categorize(project_allowlist(stream), UNIT, self.rules)
         return facts.groupBy(*SOURCE, *UNIT).agg(F.count("*").alias("records"))
 
-    def apply(self, batch: DataFrame) -> None:
-        both = self.units.entries(batch.select(*SOURCE)).unionByName(batch, allowMissingColumns=True)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        counts = self.stored(batch)
+        both = self.units.entries(counts.select(*SOURCE)).unionByName(counts, allowMissingColumns=True)
         # Counts only grow, so the greater of the stored and the new count is the current one.
-        cells = both.groupBy(*SOURCE, *UNIT).agg(
+        cells = both.repartition(*SOURCE).groupBy(*SOURCE, *UNIT).agg(
             F.expr("coalesce(max(population), 0) AS population"), F.expr("max(records) AS records")
         )
         self.units.upsert(unit_adoption(cells))

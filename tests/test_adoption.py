@@ -87,4 +87,5 @@ def test_the_spelling_lookup_never_changes_the_result(spark, lookup_size):
     spellings = ["a", "a", "a", "b", "b", "c", None, None, "long" * 100, "long" * 100]
     table = frame(spark, "raw string", [(spelling,) for spelling in spellings])
     cleaned = F.coalesce(F.upper("raw"), F.lit("none"))
-    assert rows(with_cleaned(table, "clean", "raw", cleaned, lookup_size)) == rows(table.select("raw", cleaned))
+    looked_up = with_cleaned(table, "clean", "raw", cleaned, lookup_size=lookup_size)
+    assert rows(looked_up) == rows(table.select("raw", cleaned))

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tallyroll import cli
-from tallyroll.sources.folders import read_roster
+from tallyroll.sources.folders import read_raw_files, read_roster
 from tallyroll.storage.release_format import read_dataset
 from tallyroll.storage.versions import VersionedFolder
 from tests.builders import envelope, record
@@ -48,6 +48,14 @@ def test_from_a_raw_folder_to_validated_dashboard_files(spark, run, tmp_path):
     assert rows(read_dataset(spark, site.current(), "overall"), "records") == bag((1,))
 
 
+def test_a_folder_gives_all_its_files_even_empty_ones(spark, tmp_path):
+    write(tmp_path / "7/raw_latest.json", "")
+    write(tmp_path / "7/old copy+1%.json", "[\n]")
+    files = read_raw_files(spark, str(tmp_path))
+    expected = bag((7, "raw_latest.json", ""), (7, "old copy+1%.json", "[\n]"))
+    assert rows(files, "source_id", "file_name", "content") == expected
+
+
 def test_csv_rosters(spark, tmp_path):
     write(tmp_path / "each/7/staff.csv", 'campus,cargo\r\nSÃO,"A, ""B""\\"\r\n,"C\nD"\r\n')
     write(tmp_path / "each/source_id=8/staff.csv", "campus,cargo\nNA, E \n")
@@ -75,7 +83,7 @@ def test_csv_rosters(spark, tmp_path):
         ("history --pages {data}/api_pages.parquet --archive {out}", "record_history/version=1/rows"),
         ("stream-cases --landing {data}/case_events.parq* --state {out}", "cases/version=1/entries"),
         ("stream-units --landing {data}/applications.parq* --state {out}", "units/version=2/changes"),
-        ("query --data-dir {data} --output {out}/units unit_adoption", "units"),
+        ("query unit_adoption --data-dir {data} --output {out}/units", "units"),
     ],
     ids=lambda value: value.split()[0],
 )

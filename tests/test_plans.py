@@ -42,9 +42,9 @@ def test_choosing_a_file_reads_no_content(spark, data_dir, plan):
     assert "content" not in plan(catalog()["pick_latest_file"](spark, data_dir), "formatted")
 
 
-def test_unit_adoption_takes_two_shuffles_and_no_join(spark, data_dir, plan):
+def test_unit_adoption_takes_three_small_shuffles_and_no_join(spark, data_dir, plan):
     text = plan(catalog()["unit_adoption"](spark, data_dir))
-    assert (text.count("Exchange"), text.count("Join")) == (2, 0)
+    assert (text.count("Exchange"), text.count("Join")) == (3, 0)
 
 
 @pytest.mark.parametrize("name", ["check_completeness", "read_summary_distributions", "read_published_rankings"])

@@ -31,8 +31,8 @@ def feed(tmp_path, monkeypatch):
         if crash:
             apply = job.apply
 
-            def apply_and_die(batch):
-                apply(batch)
+            def apply_and_die(batch, batch_id):
+                apply(batch, batch_id)
                 raise RuntimeError(STOP)
 
             with monkeypatch.context() as faulty, pytest.raises(StreamingQueryException, match=STOP):
