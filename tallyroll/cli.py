@@ -20,6 +20,7 @@ from tallyroll.plans.process import process_latest_files
 from tallyroll.plans.publish import export_release, publish_dated_facts, publish_release
 from tallyroll.plans.records import RecordHistory, StandingRecords
 from tallyroll.plans.refresh import ReleaseHistory, daily_refresh
+from tallyroll.plans.releases import ReleaseStore
 from tallyroll.plans.validate import load_dashboard, validate_releases
 from tallyroll.queries import catalog
 from tallyroll.rules import DEFAULT_RULES, Rules
@@ -49,7 +50,7 @@ OPTIONS = {
     "pages": "Parquet table of landed API pages",
     "raw-dir": "folder or .parquet table of raw snapshot files",
     "records": "Parquet table of applications",
-    "release": "output folder of the publish or process command",
+    "release": "output folder of the process, publish or refresh command",
     "reports": "folder for reports",
     "roster": "CSV file, folder of CSV files or .parquet table of eligible staff",
     "state": "private folder for the stream's checkpoint and tables",
@@ -68,6 +69,10 @@ def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_parquet(spark, args.pages, "api_pages")
 
 
+def _store(spark: SparkSession, args: Namespace) -> ReleaseStore:
+    return ReleaseStore(spark, args.output, args.rules)
+
+
 def _snapshots(spark: SparkSession, args: Namespace) -> Snapshots:
     return landed_snapshots(_pages(spark, args)) if args.pages else RunArchive(spark, args.archive).snapshots()
 
@@ -97,15 +102,14 @@ def process(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit("process needs --input or --raw-dir")
     files = read_raw_files(spark, args.input or args.raw_dir, args.source_id)
     pinned = args.input.rpartition("/")[2] if args.input else args.file_name
-    report = process_latest_files(files, _roster(spark, args), args.output, pinned, args.rules)
+    report = process_latest_files(files, _roster(spark, args), _store(spark, args), args.reports, pinned)
     if "processed" not in _log_outcomes("sources", report, "status"):
         raise CheckFailed("no source has usable input")
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish every source's release from the full record table."""
-    folder = publish_release(_records(spark, args), _roster(spark, args), args.output, args.rules)
-    log.info("published %s", folder)
+    publish_release(_records(spark, args), _roster(spark, args), _store(spark, args))
 
 
 def publish_dated(spark: SparkSession, args: Namespace) -> None:
@@ -116,8 +120,10 @@ def publish_dated(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write a published release as the five files that publishers exchange, in a folder per source."""
-    folder = export_release(spark, VersionedFolder(spark, args.release).current(), args.output)
-    log.info("exported %s", folder)
+    store = ReleaseStore(spark, args.release)
+    if not store.table.exists():
+        raise CheckFailed(f"nothing has been published in {args.release}")
+    log.info("exported to %s", export_release(store, args.output))
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
@@ -135,8 +141,9 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """The whole daily job: collect, anonymise, aggregate, validate and publish."""
-    states = daily_refresh(_pages(spark, args), _roster(spark, args), args.archive, args.output, args.rules)
-    _log_outcomes("runs", RunArchive(spark, args.archive).runs(), "verdict")
+    store, archive = _store(spark, args), RunArchive(spark, args.archive)
+    states = daily_refresh(_pages(spark, args), _roster(spark, args), archive, store)
+    _log_outcomes("runs", archive.runs(), "verdict")
     _log_outcomes("sources", states, "state")
 
 
@@ -190,7 +197,7 @@ def _streaming(job_type: type[StreamJob]) -> Command:
 COMMANDS: dict[str, tuple[Command, str, str]] = {
     "collect": (collect, "pages archive", ""),
     "import": (import_files, "raw-dir archive", ""),
-    "process": (process, "output", "raw-dir input file-name roster"),
+    "process": (process, "output reports", "raw-dir input file-name roster"),
     "publish": (publish, "records output", "roster"),
     "publish-dated": (publish_dated, "records events output", ""),
     "export": (export, "release output", ""),

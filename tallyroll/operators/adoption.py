@@ -120,7 +120,7 @@ def coverage_totals(
 
     Without a roster, the default population applies and the jobs reached stand in for the jobs that exist.
     """
-    labels = roll_up(dimensions.repartition(*scope), *scope, "dimension", "label")
+    labels = roll_up(dimensions, *scope, "dimension", "label")
     totals = labels.groupBy(*scope).agg(
         F.expr("sum(records) FILTER (WHERE dimension = 'unit') AS records"),
         F.expr("sum(population) FILTER (WHERE dimension = 'unit') AS staff"),

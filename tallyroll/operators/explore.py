@@ -118,12 +118,12 @@ def filtered_kpis(
     unit_filters = F.explode(F.array_distinct(F.array(F.lit(NO_FILTER), "unit")))
     shown = F.expr("type_filter IN ('', unit_type) AND records > 0")
     cards = (
-        _each_type_filter(units.repartition(*scope), rules)
+        _each_type_filter(units, rules)
         .withColumn("unit_filter", unit_filters)
         .groupBy(*scope, "type_filter", "unit_filter")
         .agg(sum_where(shown).alias("records"), F.count_if(shown).alias("units"))
     )
-    return cards.join(totals.drop("records", "units").hint("merge"), list(scope)).select(
+    return cards.join(totals.drop("records", "units"), list(scope)).select(
         *cards.columns,
         "population",
         "coverage_pct",

@@ -28,18 +28,17 @@ def summary_document(
     Only aggregates are nested, so a document grows with the number of labels and never with the records.
     The small sections are summed from the nested lists, which saves a pass over the tally for each.
     """
-    cells = dimensions.repartition(*scope)
     within = (*scope, "dimension")
-    rated = with_rates(roll_up(cells, *within, "label", "category"), within)
+    rated = with_rates(roll_up(dimensions, *within, "label", "category"), within)
     rankings = rated.groupBy(*scope).agg(_ranking(UNIT), _ranking(JOB))
     crosstabs = (
-        level_counts_by_unit(one_dimension(cells, UNIT), scope)
+        level_counts_by_unit(one_dimension(dimensions, UNIT), scope)
         .groupBy(*scope)
         .agg(F.expr("sort_array(collect_list(struct(unit, map_entries(counts) AS counts))) AS crosstab"))
     )
     # All three parts are already partitioned by scope, so merge joins need no exchange.
     parts = (
-        coverage_totals(cells, scope, rules)
+        coverage_totals(dimensions, scope, rules)
         .join(rankings.hint("merge"), list(scope))
         .join(crosstabs.hint("merge"), list(scope), "left")
         .withColumns(

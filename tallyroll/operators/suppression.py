@@ -36,7 +36,7 @@ def suppress_small_cells(
 
 def suppress_small_units(cells: DataFrame, k: int = MIN_CELL_SIZE, scope: Sequence[str] = SOURCE) -> DataFrame:
     """A tally's unit table with small units merged and rates recomputed."""
-    units = roll_up(cells, *scope, *UNIT).repartition(*scope)
+    units = roll_up(cells, *scope, *UNIT)
     labels = {"unit": GROUPED, "unit_type": OTHER}
     merged = suppress_small_cells(units, labels, ("population", "records"), k, scope)
     return with_rates(merged, scope)

@@ -55,7 +55,8 @@ class RunArchive:
     def collect(self, pages: DataFrame) -> DataFrame:
         """Judge the runs in `pages`, archive the accepted ones, and return the report of the rejected ones.
 
-        A run that was judged before is skipped, unless pages have landed since that change its answers.
+        A run that was judged before is skipped, unless pages have landed since that change its answers. It is
+        then judged anew from `pages` alone, so a late page counts only when it comes with the rest of its run.
         """
         pages = self._unsettled(pages)
         answers = stored_answers(pages)
@@ -99,8 +100,10 @@ class RunArchive:
             return pages
         # Which fetch answers a page does not depend on its body, so none is read for this.
         bodiless = parse_fetches(pages.withColumn("body", F.lit("")))
-        revisions = judge_runs(select_answers(bodiless)).select(*RUN, "revision")
-        return pages.join(materialize(self.table.outdated(revisions, "revision")), list(RUN), "left_semi")
+        before = self.runs().selectExpr(*RUN, "struct(pages, revision) AS before")
+        runs = judge_runs(select_answers(bodiless)).join(before, list(RUN), "left")
+        unsettled = runs.where("before IS NULL OR (revision != before.revision AND pages >= before.pages)")
+        return pages.join(materialize(unsettled.select(*RUN)), list(RUN), "left_semi")
 
     def _write_records(self, snapshots: Snapshots, folder: str) -> None:
         """Write the accepted runs' records, and a manifest with the counts read back from them."""

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.keys import ALLOWED_FIELDS, SOURCE
-from tallyroll.plans.publish import write_release
-from tallyroll.rules import DEFAULT_RULES, Rules
+from tallyroll.plans.releases import ReleaseStore
 from tallyroll.sources.snapshot_files import (
     file_records,
     is_snapshot,
@@ -18,9 +17,8 @@ from tallyroll.sources.snapshot_files import (
     pick_latest_file,
     unreadable_files,
 )
-from tallyroll.storage.release_format import read_dataset
-from tallyroll.storage.scratch import materialize, scratch_folder, write_table
-from tallyroll.storage.versions import publishing, replacing
+from tallyroll.storage.scratch import materialize, write_table
+from tallyroll.storage.versions import replacing
 
 
 def read_snapshot_files(files: DataFrame, reports: str, run_time: datetime | None = None) -> DataFrame:
@@ -32,41 +30,42 @@ def read_snapshot_files(files: DataFrame, reports: str, run_time: datetime | Non
 
 
 def process_latest_files(
-    files: DataFrame, roster: DataFrame, output: str, pinned: str | None = None, rules: Rules = DEFAULT_RULES
+    files: DataFrame, roster: DataFrame, store: ReleaseStore, reports: str, pinned: str | None = None
 ) -> DataFrame:
     """Publish a release from each source's latest file, or from its file named `pinned`, and report on each.
 
     The `status` is 'no_input' without a JSON file, 'invalid' when the chosen file is no snapshot, 'empty'
-    when it has no records, and else 'processed'. A broken file is never replaced by an older one, which
-    would pass old figures off as new. The report is kept beside the release; its figures are read back.
+    when it has no records, and else 'processed'. Only processed sources are published, and have figures read
+    back in the report; the others keep their last release. A broken file is never replaced by an older one,
+    which would pass old figures off as new.
     """
-    spark = files.sparkSession
     chosen = materialize(pick_latest_file(files, pinned))
     parsed = materialize(parse_snapshot_files(files.join(chosen, "file_id", "left_semi")))
     editions = parsed.where("records > 0").select(*SOURCE, "collected_at", "records")
+    store.publish(editions, file_records(parsed), roster.join(editions, list(SOURCE), "left_semi"))
+
     status = (
         F.when(F.col("file_name").isNull(), "no_input")
         .when(~is_snapshot(), "invalid")
         .when(F.col("records") == 0, "empty")
         .otherwise("processed")
     )
-    outcomes = chosen.join(parsed.select(*SOURCE, "kind", "records"), list(SOURCE), "left").select(
-        *SOURCE, "file_name", status.alias("status")
+    report = (
+        chosen.join(parsed.select(*SOURCE, "kind", "records"), list(SOURCE), "left")
+        .select(*SOURCE, "file_name", status.alias("status"))
+        .join(_published_figures(store).withColumn("status", F.lit("processed")), [*SOURCE, "status"], "left")
     )
-    # An empty release must not take the place of the last good one.
-    with publishing(spark, scratch_folder(spark) if editions.isEmpty() else output) as folder:
-        write_release(file_records(parsed), roster, folder, editions, rules=rules)
-        return write_table(_with_figures(outcomes, folder), f"{folder}/report")
+    with replacing(store.spark, reports) as folder:
+        ordered = report.select(*SOURCE, "file_name", *report.drop(*SOURCE, "file_name").columns)
+        return write_table(ordered, f"{folder}/sources")
 
 
-def _with_figures(outcomes: DataFrame, folder: str) -> DataFrame:
-    read = partial(read_dataset, outcomes.sparkSession, folder)
+def _published_figures(store: ReleaseStore) -> DataFrame:
     counted = {"fact_rows": "fact", "unit_rows": "units", "job_level_rows": "job_levels"}
-    parts = [read(dataset).selectExpr(*SOURCE, f"1L AS {name}") for name, dataset in counted.items()]
-    parts.append(read("summary").select(*SOURCE, "meta.population", "meta.coverage_pct"))
+    parts = [store.read(dataset).selectExpr(*SOURCE, f"1L AS {name}") for name, dataset in counted.items()]
+    parts.append(store.read("summary").select(*SOURCE, "meta.population", "meta.coverage_pct"))
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    figures = stacked.groupBy(*SOURCE).agg(
+    return stacked.groupBy(*SOURCE).agg(
         *(F.sum(name).alias(name) for name in counted),
         *(F.max(name).alias(name) for name in ("population", "coverage_pct")),
     )
-    return outcomes.join(figures, list(SOURCE), "left")

@@ -1,139 +1,66 @@
-"""Build a release from records and a roster, check the written files, and only then publish it."""
+"""Jobs that publish from the full record table, and the export of what has been published."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.concurrency import in_parallel
-from tallyroll.errors import CheckFailed
-from tallyroll.functions.times import format_instant
 from tallyroll.keys import JOB, SOURCE, UNIT
-from tallyroll.operators.adoption import by_dimension, coverage_totals, one_dimension, tally, unit_adoption
+from tallyroll.operators.adoption import stack_sides
 from tallyroll.operators.cases import build_dated_fact, reduce_cases
 from tallyroll.operators.checks import require_empty, require_equal_totals, require_no_personal_columns
-from tallyroll.operators.distributions import count_by_job_level
 from tallyroll.operators.exchange import render_release_files
-from tallyroll.operators.facts import build_fact
 from tallyroll.operators.summary import summary_document
+from tallyroll.plans.releases import ReleaseStore, release_tally
 from tallyroll.rules import DEFAULT_RULES, MIN_CELL_SIZE, Rules
-from tallyroll.storage import files
-from tallyroll.storage.release_format import DATASETS, read_dataset, write_dataset
+from tallyroll.storage.files import write_named_files
+from tallyroll.storage.release_format import read_dataset, write_dataset
 from tallyroll.storage.scratch import materialize, write_table
 from tallyroll.storage.versions import publishing
 
 
-def release_tally(records: DataFrame, roster: DataFrame, scope: Sequence[str], rules: Rules) -> DataFrame:
-    """The one stored tally from which all aggregates of a release are rolled up."""
-    return materialize(by_dimension(tally(records, roster, ["level"], rules), (*scope, "level"), rules))
+def publish_release(records: DataFrame, roster: DataFrame, store: ReleaseStore) -> None:
+    """Publish a release for every source in the records or the roster, and withdraw those of all others."""
+    earlier = store.editions().select(*SOURCE)
+    sources = stack_sides(records, roster).unionByName(earlier, allowMissingColumns=True).groupBy(*SOURCE)
+    editions = sources.agg(F.sum("records").alias("records")).withColumn("collected_at", F.current_timestamp())
+    store.publish(materialize(editions), records, roster)
 
 
-def write_release(
-    records: DataFrame,
-    roster: DataFrame,
-    folder: str,
-    editions: DataFrame | None = None,
-    scope: Sequence[str] = SOURCE,
-    rules: Rules = DEFAULT_RULES,
-) -> None:
-    """Write the five datasets into a new folder, with a fresh secret salt, and check them.
-
-    `editions` lists what to release: one row per scope, with its `collected_at` and the number of `records`
-    it must come to. Without it, every source in the records or the roster is released as collected now.
-    """
-    spark = records.sparkSession
-    now = datetime.now(UTC).isoformat()
-    if editions is not None:
-        roster = roster.join(editions.select(*scope), list(SOURCE))
-
-    def summary(dimensions: DataFrame) -> DataFrame:
-        documents = summary_document(dimensions, now, now, scope, rules)
-        if editions is None:
-            return documents
-        meta = F.col("meta").withField("collected_at", format_instant(F.col("collected_at")))
-        return documents.join(editions.select(*scope, "collected_at"), list(scope)).withColumn("meta", meta)
-
-    aggregates: dict[str, Callable[[DataFrame], DataFrame]] = {
-        "units": lambda dimensions: unit_adoption(one_dimension(dimensions, UNIT), scope),
-        "job_levels": lambda dimensions: count_by_job_level(one_dimension(dimensions, JOB), scope),
-        "overall": lambda dimensions: coverage_totals(dimensions, scope, rules),
-        "summary": summary,
-    }
-
-    def write_facts() -> None:
-        write_dataset(build_fact(records, rules=rules, keep=scope), folder, "fact", scope)
-
-    def write_aggregate(dataset: str, dimensions: DataFrame) -> None:
-        write_dataset(aggregates[dataset](dimensions), folder, dataset, scope)
-
-    def write_aggregates() -> None:
-        dimensions = release_tally(records, roster, scope, rules).repartition(*scope)
-        in_parallel(spark, *(partial(write_aggregate, dataset, dimensions) for dataset in aggregates))
-
-    in_parallel(spark, write_facts, write_aggregates)
-    check_release(spark, folder, scope, editions)
-
-
-def check_release(
-    spark: SparkSession, folder: str, scope: Sequence[str] = SOURCE, editions: DataFrame | None = None
-) -> None:
-    """Fail unless the folder has all five datasets, no personal column, and totals that agree in each scope."""
-    missing = [dataset for dataset in DATASETS if not files.exists(spark, f"{folder}/{dataset}")]
-    if missing:
-        raise CheckFailed(f"datasets missing from {folder}: {', '.join(missing)}")
-    written = {dataset: read_dataset(spark, folder, dataset, scope) for dataset in DATASETS}
-    require_no_personal_columns(written)
-    written["summary"] = written["summary"].select(*scope, "meta.records")
-    if editions is not None:
-        written["expected"] = editions
-    require_equal_totals(written, scope, always_present=("overall", "summary", "expected"))
-
-
-def publish_release(records: DataFrame, roster: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> str:
-    """Publish one release per source in place of whatever `output` held, and return its folder."""
-    with publishing(records.sparkSession, output) as folder:
-        write_release(records, roster, folder, rules=rules)
-    return folder
-
-
-def describe_release(spark: SparkSession, folder: str) -> DataFrame:
-    """The figures of all five datasets of a release folder in one long table, read from its files."""
-    read = partial(read_dataset, spark, folder)
+def describe_release(store: ReleaseStore) -> DataFrame:
+    """The figures of all five datasets in one long table, read from the published files."""
 
     def rows(table: DataFrame, dataset: str, *values: str) -> DataFrame:
         columns = ("dataset", "label", "category", "level", "records", "population", "pct")
         return table.selectExpr(*SOURCE, f"'{dataset}'", *values).toDF(*SOURCE, *columns)
 
-    overall = read("overall")
-    facts = read("fact").selectExpr(*SOURCE, "1L AS records").union(overall.selectExpr(*SOURCE, "0L"))
+    overall = store.read("overall")
+    facts = store.read("fact").selectExpr(*SOURCE, "1L AS records").union(overall.selectExpr(*SOURCE, "0L"))
     fact_counts = facts.groupBy(*SOURCE).agg(F.sum("records").alias("records"))
     no_labels, coverage = ("''", "''", "''"), ("records", "population", "coverage_pct")
     datasets = (
-        rows(read("units"), "units", *UNIT, "''", "records", "population", "adoption_pct"),
-        rows(read("job_levels"), "job_levels", *JOB, "level", "records", "NULL", "NULL"),
+        rows(store.read("units"), "units", *UNIT, "''", "records", "population", "adoption_pct"),
+        rows(store.read("job_levels"), "job_levels", *JOB, "level", "records", "NULL", "NULL"),
         rows(overall, "overall", *no_labels, *coverage),
-        rows(read("summary").select(*SOURCE, "meta.*"), "summary", *no_labels, *coverage),
+        rows(store.read("summary").select(*SOURCE, "meta.*"), "summary", *no_labels, *coverage),
         rows(fact_counts, "fact", *no_labels, "records", "NULL", "NULL"),
     )
     return reduce(DataFrame.union, datasets)
 
 
-def exchanged_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A release folder rendered as the files that publishers exchange, one row per file."""
-    datasets = (read_dataset(spark, folder, dataset) for dataset in ("fact", "job_levels", "summary"))
-    return render_release_files(*datasets)
+def exchanged_files(store: ReleaseStore) -> DataFrame:
+    """The published releases rendered as the files that publishers exchange, one row per file."""
+    return render_release_files(store.read("fact"), store.read("job_levels"), store.read("summary"))
 
 
-def export_release(spark: SparkSession, folder: str, output: str) -> str:
+def export_release(store: ReleaseStore, output: str) -> str:
     """Publish `exchanged_files` as plain files, and return the folder that has a sub-folder per source."""
-    named = exchanged_files(spark, folder).selectExpr("concat(release_id, '/', file_name) AS path", "content")
-    with publishing(spark, output) as exported:
-        files.write_named_files(named, exported)
-    return exported
+    named = exchanged_files(store).selectExpr("concat(release_id, '/', file_name) AS path", "content")
+    with publishing(store.spark, output) as folder:
+        write_named_files(named, folder)
+    return folder
 
 
 def publish_summaries(
@@ -155,7 +82,7 @@ def publish_summaries(
 def publish_dated_facts(
     records: DataFrame, events: DataFrame, output: str, salt: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Publish the fact table with real outcomes as Parquet, and return it as read back."""
+    """Publish the fact table with real outcomes as Parquet in place of the last one, and return it as read back."""
     facts = build_dated_fact(records, reduce_cases(events, rules), salt, rules)
     with publishing(records.sparkSession, output) as folder:
         written = write_table(facts, f"{folder}/dated_fact")

@@ -54,7 +54,7 @@ class StandingRecords(_SourceTable):
         """Let each source's newest accepted run replace its rows. Other sources are not rewritten.
 
         A run is a full copy, so this one replacement is all of its inserts, updates and deletes, and it needs
-        no usable ids.
+        no usable ids. `snapshots` must have all runs of the sources that it has.
         """
         due = materialize(self.table.outdated(latest_runs(snapshots.runs), "revision"))
         if not due.isEmpty():

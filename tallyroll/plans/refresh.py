@@ -2,114 +2,86 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyroll.functions.times import utc_date
 from tallyroll.keys import RUN, SOURCE
 from tallyroll.operators.runs import ACCEPTED, Snapshots
 from tallyroll.plans.collect import RunArchive
-from tallyroll.plans.publish import write_release
+from tallyroll.plans.releases import ReleaseStore
 from tallyroll.rules import DEFAULT_RULES, Rules
-from tallyroll.storage.files import mark_public
-from tallyroll.storage.keyed_table import KeyedTable
-from tallyroll.storage.release_format import dataset_reader, restore_empty_text
 from tallyroll.storage.scratch import materialize
 
-EDITION_SCHEMA = "source_id bigint, run_at timestamp, revision bigint"
-
 # From a table of runs to the allowed fields of their records.
 RecordsOf = Callable[[DataFrame], DataFrame]
 
 
-class _RunReleases:
-    """Published releases in which each key shows one run, or none."""
-
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], rules: Rules):
-        mark_public(spark, root)
-        self.spark = spark
-        self.rules = rules
-        self.table = KeyedTable(spark, root, key, EDITION_SCHEMA)
+def _publish_runs(store: ReleaseStore, editions: DataFrame, records_of: RecordsOf, roster: DataFrame) -> None:
+    runs = editions.where("records IS NOT NULL").select(*RUN)
+    store.publish(editions, records_of(runs), roster.join(runs, list(SOURCE)))
 
-    def read(self, dataset: str) -> DataFrame:
-        """The published rows of one dataset, led by `source_id` and `run_at`."""
-        return restore_empty_text(self.table.load(dataset, dataset_reader(self.spark, dataset, RUN)))
 
-    def _publish(self, due: DataFrame, records_of: RecordsOf, roster: DataFrame) -> None:
-        """Write and check the runs that are due, then switch to them. A null revision withdraws its key."""
-        editions = due.where("revision IS NOT NULL").selectExpr(*RUN, "collected_at", "received AS records")
-        with self.table.replacing(due) as folder:
-            write_release(records_of(editions), roster, folder, editions, RUN, self.rules)
+def refresh_releases(store: ReleaseStore, runs: DataFrame, records_of: RecordsOf, roster: DataFrame) -> None:
+    """Let each source in `runs`, which lists all of its runs, show the newest accepted one.
 
+    Only sources whose run has changed are rewritten. If late pages have disqualified a published run, its
+    source falls back to an earlier run or to none.
+    """
+    newest = F.expr(f"max(struct(run_at, revision, collected_at, received AS records)) FILTER (WHERE {ACCEPTED})")
+    wanted = runs.groupBy(*SOURCE).agg(newest.alias("run")).select(*SOURCE, "run.*")
+    due = materialize(store.table.outdated(wanted, "revision"))
+    if not due.isEmpty():
+        _publish_runs(store, due, records_of, roster)
 
-class CurrentReleases(_RunReleases):
-    """Each source's release from its newest accepted run. Snapshots replace each other and never add up."""
 
-    def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES):
-        super().__init__(spark, root, SOURCE, rules)
+def daily_refresh(pages: DataFrame, roster: DataFrame, archive: RunArchive, store: ReleaseStore) -> DataFrame:
+    """Collect, anonymise, aggregate, validate and publish; then report what each source now shows.
 
-    def refresh(self, runs: DataFrame, records_of: RecordsOf, roster: DataFrame) -> None:
-        """Bring the sources in `runs`, which lists all runs of each, up to date. Unchanged ones cost nothing.
+    The `state` is 'current' when a source shows its newest run, 'kept' when it shows an older one because
+    the newer ones were rejected, and 'none' when it has no accepted run.
+    """
+    archive.collect(pages)
+    refresh_releases(store, archive.runs(), archive.records, roster)
 
-        If late pages have disqualified a published run, its source falls back to an earlier run or to none.
-        """
-        newest = F.expr(f"max(struct(run_at, revision, collected_at, received)) FILTER (WHERE {ACCEPTED})")
-        wanted = runs.groupBy(*SOURCE).agg(newest.alias("run")).select(*SOURCE, "run.*")
-        due = materialize(self.table.outdated(wanted, "revision"))
-        if not due.isEmpty():
-            self._publish(due, records_of, roster)
+    sources = archive.runs().groupBy(*SOURCE).agg(F.max("run_at").alias("newest"))
+    shown = store.read("overall").join(store.editions().select(*RUN), list(SOURCE))
+    state = "CASE WHEN run_at IS NULL THEN 'none' WHEN run_at = newest THEN 'current' ELSE 'kept' END AS state"
+    return sources.join(shown, list(SOURCE), "left").selectExpr(
+        *SOURCE, state, "run_at", "records", "population", "coverage_pct", "remaining", "units", "jobs"
+    )
 
 
-class ReleaseHistory(_RunReleases):
-    """One release for every accepted run."""
+class ReleaseHistory(ReleaseStore):
+    """A store with one release for every accepted run."""
 
     def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES):
-        super().__init__(spark, root, RUN, rules)
+        super().__init__(spark, root, rules, RUN)
 
     def backfill(self, snapshots: Snapshots, roster: DataFrame, days_per_commit: int = 30) -> None:
         """Write the releases that are missing, oldest first. A stop loses at most one commit's work."""
-        wanted = snapshots.runs.withColumn("revision", F.expr(f"IF({ACCEPTED}, revision, NULL)"))
-        day = F.unix_date(utc_date(F.col("run_at")))
-        due = materialize(self.table.outdated(wanted, "revision").withColumn("day", day))
+        wanted = snapshots.runs.withColumns(
+            {"records": F.expr(f"IF({ACCEPTED}, received, NULL)"), "day": F.unix_date(utc_date(F.col("run_at")))}
+        )
+        due = materialize(self.table.outdated(wanted, "revision"))
         days = sorted(due.agg(F.collect_set("day")).first()[0])
         while days:
             last_day = days[0] + days_per_commit - 1
-            self._publish(due.where(F.col("day").between(days[0], last_day)), snapshots.records_of, roster)
+            _publish_runs(self, due.where(F.col("day").between(days[0], last_day)), snapshots.records_of, roster)
             days = [later for later in days if later > last_day]
 
     def versions(self) -> DataFrame:
         """The overall figures of each stored release, with its `version` and the change in records."""
-        series = "OVER (PARTITION BY source_id ORDER BY run_at)"
-        return self.read("overall").selectExpr(
+        series = Window.partitionBy(*SOURCE).orderBy("run_at")
+        return self.read("overall").select(
             *RUN,
-            f"row_number() {series} AS version",
+            F.row_number().over(series).alias("version"),
             "records",
             "population",
             "coverage_pct",
             "units",
             "jobs",
-            f"records - lag(records) {series} AS records_change",
+            (F.col("records") - F.lag("records").over(series)).alias("records_change"),
         )
-
-
-def daily_refresh(
-    pages: DataFrame, roster: DataFrame, archive_root: str, output: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Collect, anonymise, aggregate, validate and publish; then report what each source now shows.
-
-    The `state` is 'current' when a source shows its newest run, 'kept' when it shows an older one because
-    the newer ones were rejected, and 'none' when it has never had an accepted run.
-    """
-    spark = pages.sparkSession
-    releases = CurrentReleases(spark, output, rules)
-    archive = RunArchive(spark, archive_root)
-    archive.collect(pages)
-    releases.refresh(archive.runs(), archive.records, roster)
-
-    sources = archive.runs().groupBy(*SOURCE).agg(F.max("run_at").alias("newest"))
-    state = "CASE WHEN run_at IS NULL THEN 'none' WHEN run_at = newest THEN 'current' ELSE 'kept' END AS state"
-    return sources.join(releases.read("overall"), list(SOURCE), "left").selectExpr(
-        *SOURCE, state, "run_at", "records", "population", "coverage_pct", "remaining", "units", "jobs"
-    )

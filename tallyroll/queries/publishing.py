@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyroll.operators.runs import landed_snapshots
 from tallyroll.plans import process, publish, refresh
+from tallyroll.plans.collect import RunArchive
+from tallyroll.plans.releases import ReleaseStore
 from tallyroll.queries.inputs import EXAMPLE_SALT, records
 from tallyroll.sources.tables import read_table
 from tallyroll.storage.scratch import scratch_folder
@@ -15,16 +17,24 @@ def _roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "roster")
 
 
+def _new_store(spark: SparkSession) -> ReleaseStore:
+    return ReleaseStore(spark, scratch_folder(spark))
+
+
+def _published(spark: SparkSession, data_dir: str) -> ReleaseStore:
+    store = _new_store(spark)
+    publish.publish_release(records(spark, data_dir), _roster(spark, data_dir), store)
+    return store
+
+
 def publish_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every source's fact table, three aggregates and summary from the standing records."""
-    folder = publish.publish_release(records(spark, data_dir), _roster(spark, data_dir), scratch_folder(spark))
-    return publish.describe_release(spark, folder)
+    return publish.describe_release(_published(spark, data_dir))
 
 
 def export_release_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every source's release and render it as the five files that existing dashboards load."""
-    folder = publish.publish_release(records(spark, data_dir), _roster(spark, data_dir), scratch_folder(spark))
-    return publish.exchanged_files(spark, folder)
+    return publish.exchanged_files(_published(spark, data_dir))
 
 
 def summary_document(
@@ -47,13 +57,13 @@ def publish_dated_facts(spark: SparkSession, data_dir: str, salt: str | None = E
 def process_latest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a release from each source's latest raw file, and tell which sources had no usable one."""
     files = read_table(spark, data_dir, "raw_files")
-    return process.process_latest_files(files, _roster(spark, data_dir), scratch_folder(spark))
+    return process.process_latest_files(files, _roster(spark, data_dir), _new_store(spark), scratch_folder(spark))
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect, anonymise, aggregate, validate and publish; a bad collection keeps the last good release."""
-    pages = read_table(spark, data_dir, "api_pages")
-    return refresh.daily_refresh(pages, _roster(spark, data_dir), scratch_folder(spark), scratch_folder(spark))
+    pages, archive = read_table(spark, data_dir, "api_pages"), RunArchive(spark, scratch_folder(spark))
+    return refresh.daily_refresh(pages, _roster(spark, data_dir), archive, _new_store(spark))
 
 
 def backfill_release_history(spark: SparkSession, data_dir: str) -> DataFrame:

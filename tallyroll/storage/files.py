@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 PUBLIC_MARKER = "_PUBLIC"
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    """Hadoop's file system and path objects for a path. PySpark has no public API for them."""
+    hadoop_path = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -57,7 +62,7 @@ def require_private(spark: SparkSession, folder: str) -> None:
     file_system, hadoop_path = _resolve(spark, folder)
     ancestor = file_system.makeQualified(hadoop_path)
     while ancestor is not None:
-        if file_system.exists(spark._jvm.org.apache.hadoop.fs.Path(ancestor, PUBLIC_MARKER)):
+        if file_system.exists(_java_class(spark, "org.apache.hadoop.fs.Path")(ancestor, PUBLIC_MARKER)):
             raise ValueError(f"{folder} lies in the published folder {ancestor.toString()}")
         ancestor = ancestor.getParent()
 

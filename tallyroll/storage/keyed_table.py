@@ -21,6 +21,8 @@ class KeyedTable:
     A commit writes only the keys that it changes, so its cost follows the change and not the table. The
     newest entry of a key wins, and with it the dataset rows written in the same commit. Every
     `compact_every` commits the entries are written out whole, which bounds what a reader has to merge.
+
+    Entries are stored under `schema`: other columns are dropped, and missing ones are null.
     """
 
     def __init__(
@@ -30,7 +32,6 @@ class KeyedTable:
         self.versions = VersionedFolder(spark, root)
         self.key = list(key)
         self.schema = schema
-        self.columns = StructType.fromDDL(schema).fieldNames()
         self.compact_every = compact_every
 
     def exists(self) -> bool:
@@ -89,7 +90,7 @@ class KeyedTable:
         return [path for path in map(self.versions.path, sorted(unused)) if path not in log_folders]
 
     def _write_entries(self, entries: DataFrame, version: int) -> None:
-        changed = entries.select(*self.columns, F.lit(version).alias("version"))
+        changed = entries.to(StructType.fromDDL(self.schema)).withColumn("version", F.lit(version))
         depth = len(self._log_paths())
         if 0 < depth < self.compact_every:
             changed.write.parquet(f"{self.versions.path(version)}/{CHANGED_ENTRIES}")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyroll.keys import PAGE, RUN, SOURCE
 from tallyroll.operators.runs import RUN_SCHEMA, judge_runs
-from tallyroll.plans.refresh import CurrentReleases
+from tallyroll.plans.refresh import refresh_releases
+from tallyroll.plans.releases import ReleaseStore
 from tallyroll.rules import DEFAULT_RULES, Rules
 from tallyroll.sources.pages import ANSWER_SCHEMA, parse_fetches, select_answers
 from tallyroll.sources.records import ALLOWED_SCHEMA, allowed_fields, explode_items
@@ -59,7 +60,7 @@ class ContinuousRefresh(StreamJob):
     def __init__(
         self, spark: SparkSession, root: str, roster: DataFrame, output: str, rules: Rules = DEFAULT_RULES
     ):
-        self.releases = CurrentReleases(spark, output, rules)
+        self.releases = ReleaseStore(spark, output, rules)
         super().__init__(spark, root, rules)
         self.roster = roster
         self.archive = KeyedTable(spark, f"{root}/landed", ["batch_id"], "batch_id bigint")
@@ -74,10 +75,10 @@ class ContinuousRefresh(StreamJob):
             pages = self.stored(batch.selectExpr("*", number), folder)
         self.tracker.add(pages.drop("http_status", "body", "batch_id"))
         runs = self.tracker.runs.entries(pages.select(*SOURCE))
-        self.releases.refresh(runs, self._records_of, self.roster)
+        refresh_releases(self.releases, runs, self._records_of, self.roster)
 
     def result(self) -> DataFrame:
-        return self.releases.read("units")
+        return self.releases.read("units").join(self.releases.editions().select(*RUN), list(SOURCE))
 
     def archived_pages(self) -> DataFrame:
         """Every landed page as it came."""

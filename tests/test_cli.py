@@ -5,9 +5,8 @@ import json
 import pytest
 
 from tallyroll import cli
+from tallyroll.plans.releases import ReleaseStore
 from tallyroll.sources.folders import read_raw_files, read_roster
-from tallyroll.storage.release_format import read_dataset
-from tallyroll.storage.versions import VersionedFolder
 from tests.builders import envelope, record
 from tests.compare import bag, rows
 
@@ -29,6 +28,7 @@ def test_from_a_raw_folder_to_validated_dashboard_files(spark, run, tmp_path):
     write(tmp_path / "roster.csv", "id_anonimo,cargo,campus\n" + "1,VIGILANTE,RE\n" * 4)
     write(tmp_path / "rules.json", json.dumps({"unit_aliases": [["RE", ["SEDE"]]]}))
     process = f"process --roster {tmp_path}/roster.csv --rules {tmp_path}/rules.json --output {tmp_path}/site"
+    process += f" --reports {tmp_path}/processed"
     assert run(f"{process} --raw-dir {tmp_path}/raw") == 0
     assert run(f"export --release {tmp_path}/site --output {tmp_path}/export") == 0
 
@@ -41,11 +41,10 @@ def test_from_a_raw_folder_to_validated_dashboard_files(spark, run, tmp_path):
     failures = spark.read.parquet(f"{tmp_path}/reports/version=2/failed_checks")
     assert rows(failures, "release_id", "check") == bag((1, "privacy"), (1, "totals"))
 
-    site = VersionedFolder(spark, f"{tmp_path}/site")
     assert run(f"{process} --input {tmp_path}/raw/raw_20251001_020000.json") == 0
     write(tmp_path / "raw/raw_latest.json", "{")
     assert run(f"{process} --raw-dir {tmp_path}/raw") == 1
-    assert rows(read_dataset(spark, site.current(), "overall"), "records") == bag((1,))
+    assert rows(ReleaseStore(spark, f"{tmp_path}/site").read("overall"), "records") == bag((1,))
 
 
 def test_a_folder_gives_all_its_files_even_empty_ones(spark, tmp_path):

@@ -57,8 +57,8 @@ def test_late_pages_revise_the_archive(spark, tmp_path):
         page(3, 1, 1, envelope([record(7)])),
     ]
     archive = RunArchive(spark, str(tmp_path))
-    archive.collect(frame(spark, "api_pages", early))
-    archive.collect(frame(spark, "api_pages", early + late))
+    for pages in (early, early + late, late):
+        archive.collect(frame(spark, "api_pages", pages))
     assert rows(archive.manifest(), "source_id", "run_at", "records", "is_latest") == bag(
         (1, day(2), 2, True), (3, day(1), 1, False), (3, day(2), 1, True)
     )

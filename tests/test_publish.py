@@ -2,7 +2,7 @@
 
 import csv
 import json
-from pathlib import Path
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from tallyroll.errors import CheckFailed
 from tallyroll.operators import published, release_checks
 from tallyroll.operators.checks import require_equal_totals, require_no_personal_columns
+from tallyroll.operators.distributions import count_by_job_level
 from tallyroll.operators.exchange import render_release_files
 from tallyroll.operators.facts import project_allowlist
 from tallyroll.operators.runs import landed_snapshots
-from tallyroll.plans import publish
-from tallyroll.plans.refresh import CurrentReleases, ReleaseHistory, daily_refresh
+from tallyroll.plans import publish, releases
+from tallyroll.plans.collect import RunArchive
+from tallyroll.plans.refresh import ReleaseHistory, daily_refresh
+from tallyroll.plans.releases import ReleaseStore
 from tallyroll.plans.validate import validate_releases
 from tallyroll.queries.publishing import export_release_files
-from tallyroll.storage.release_format import read_dataset
 from tallyroll.storage.scratch import materialize
 from tallyroll.storage.versions import VersionedFolder
 from tests.builders import PERSONAL_VALUES, application, day, envelope, frame, page, person, published_text, record
@@ -38,43 +40,46 @@ def roster(spark):
 
 
 @pytest.fixture(scope="module")
-def release(records, roster, tmp_path_factory):
-    return Path(publish.publish_release(records, roster, str(tmp_path_factory.mktemp("release"))))
+def site(spark, records, roster, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("site")
+    publish.publish_release(records, roster, ReleaseStore(spark, str(folder)))
+    return folder
 
 
-def test_other_programs_can_read_the_files(spark, release):
+def test_other_programs_can_read_the_files(spark, site):
     facts = []
-    for part in (release / "fact").glob("*.csv"):
+    for part in site.glob("version=1/fact/*.csv"):
         with part.open(newline="") as lines:
             facts += csv.DictReader(lines)
     assert sorted(fact["unit"] for fact in facts) == sorted(AWKWARD_UNITS)
-    assert rows(read_dataset(spark, str(release), "fact"), "unit") == bag(*zip(AWKWARD_UNITS))
-    summaries = published_text(release / "summary")
+    assert rows(ReleaseStore(spark, str(site)).read("fact"), "unit") == bag(*zip(AWKWARD_UNITS))
+    summaries = published_text(site / "version=1/summary")
     assert "SÃO" in summaries
     assert sorted(json.loads(line)["meta"]["records"] for line in summaries.splitlines()) == [0, len(AWKWARD_UNITS)]
 
 
-def test_no_personal_value_is_published(release):
-    assert not any(value in published_text(release) for value in PERSONAL_VALUES)
+def test_no_personal_value_is_published(site):
+    assert not any(value in published_text(site) for value in PERSONAL_VALUES)
 
 
-def test_only_a_checked_release_replaces_the_last(spark, records, roster, release, monkeypatch):
-    versions = VersionedFolder(spark, str(release.parent))
-    with monkeypatch.context() as faulty:
-        count_by_job_level = publish.count_by_job_level
-        faulty.setattr(publish, "count_by_job_level", lambda *args: count_by_job_level(*args).limit(0))
-        with pytest.raises(CheckFailed, match="totals disagree"):
-            publish.publish_release(records, roster, versions.root)
-    assert versions.current() == str(release)
+def test_only_a_checked_release_replaces_the_last(spark, records, roster, site, tmp_path, monkeypatch):
+    store = ReleaseStore(spark, str(shutil.copytree(site, tmp_path / "site")))
+    before = rows(store.read("fact"), "anon_id")
+    with monkeypatch.context() as faulty, pytest.raises(CheckFailed, match="totals disagree"):
+        faulty.setattr(releases, "count_by_job_level", lambda *args: count_by_job_level(*args).limit(0))
+        publish.publish_release(records, roster, store)
+    assert rows(store.read("fact"), "anon_id") == before
 
-    publish.publish_release(records, roster, versions.root)
-    old, new = (rows(read_dataset(spark, folder, "fact"), "anon_id") for folder in (str(release), versions.current()))
-    assert not old & new
+    publish.publish_release(records, roster.where("source_id = 1"), store)
+    after = rows(store.read("fact"), "anon_id")
+    assert after.total() == before.total()
+    assert not after & before
+    assert rows(store.read("overall"), "source_id") == bag((1,))
 
 
 def test_a_release_without_its_datasets_fails(spark, tmp_path):
     with pytest.raises(CheckFailed, match="missing"):
-        publish.check_release(spark, str(tmp_path))
+        releases.check_release(str(tmp_path), frame(spark, releases.EDITION_SCHEMA, []))
 
 
 def test_nested_personal_columns_are_found(spark):
@@ -102,32 +107,33 @@ def test_an_unsafe_suppressed_table_is_not_published(spark, records, tmp_path, c
 
 
 def test_the_daily_refresh_keeps_the_last_good_release(spark, roster, tmp_path):
+    store = ReleaseStore(spark, f"{tmp_path}/site")
+
     def refresh(pages):
-        states = daily_refresh(frame(spark, "api_pages", pages), roster, f"{tmp_path}/raw", f"{tmp_path}/site")
+        states = daily_refresh(frame(spark, "api_pages", pages), roster, RunArchive(spark, f"{tmp_path}/raw"), store)
         return rows(states, "source_id", "state", "run_at", "records", "population")
 
     first_day = [page(source, 1, 1, envelope([record(1)], count=1)) for source in (1, 2)]
     second_day = [page(source, 2, 1, envelope([record(1)] * 3, count=n)) for source, n in ((1, 3), (2, 4), (3, 4))]
-    releases = CurrentReleases(spark, f"{tmp_path}/site")
     assert refresh(first_day) == bag((1, "current", day(1), 1, 2), (2, "current", day(1), 1, 1))
 
     with stopped_before_commit("/site/"):
         refresh(second_day)
-    assert rows(releases.read("overall"), "run_at", "records") == bag((day(1), 1), (day(1), 1))
+    assert rows(store.read("overall"), "source_id", "records") == bag((1, 1), (2, 1))
 
     expected = bag((1, "current", day(2), 3, 2), (2, "kept", day(1), 1, 1), (3, "none", None, None, None))
     assert refresh(second_day) == expected
     assert refresh(first_day + second_day) == expected
-    assert releases.table.versions.committed() == [1, 3]
-    assert rows(releases.read("summary"), "source_id", "meta.collected_at") == bag(
+    assert store.table.versions.committed() == [1, 3]
+    assert rows(store.read("summary"), "source_id", "meta.collected_at") == bag(
         (1, "2025-10-02T02:00:10.000000+00:00"), (2, "2025-10-01T02:00:10.000000+00:00")
     )
     assert not any(value in published_text(tmp_path / "site") for value in PERSONAL_VALUES)
 
 
-def test_the_archive_cannot_be_put_inside_the_release(spark, roster, tmp_path):
+def test_the_archive_cannot_be_put_inside_the_release(spark, site):
     with pytest.raises(ValueError, match="published folder"):
-        daily_refresh(frame(spark, "api_pages", []), roster, f"{tmp_path}/raw", str(tmp_path))
+        RunArchive(spark, f"{site}/raw")
 
 
 def test_a_stopped_backfill_resumes(spark, roster, tmp_path):
@@ -164,8 +170,8 @@ def test_exported_files_pass_validation_and_load_back(spark, request, tmp_path,
     assert rows(jobs, "release_id", "row_no", "label", "category", *measures) == expected
 
 
-def test_a_large_fact_table_is_exported_in_parts(spark, release):
-    datasets = (read_dataset(spark, str(release), name) for name in ("fact", "job_levels", "summary"))
+def test_a_large_fact_table_is_exported_in_parts(spark, site):
+    datasets = map(ReleaseStore(spark, str(site)).read, ("fact", "job_levels", "summary"))
     rendered = render_release_files(*datasets, facts_per_part=4).where(F.col("release_id") == 1)
     files = dict(rendered.drop("release_id").collect())
     parts = [files[f"fato_anonimo.csv{suffix}"] for suffix in ("", ".part2", ".part3")]
