@@ -116,10 +116,7 @@ def one_dimension(dimensions: DataFrame, labels: Sequence[str]) -> DataFrame:
 def coverage_totals(
     dimensions: DataFrame, scope: Sequence[str] = SOURCE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Overall coverage, remaining potential, and units and jobs reached, from the output of `by_dimension`.
-
-    Without a roster, the default population applies and the jobs reached stand in for the jobs that exist.
-    """
+    """Overall coverage, remaining potential, and units and jobs reached, from the output of `by_dimension`."""
     labels = roll_up(dimensions, *scope, "dimension", "label")
     totals = labels.groupBy(*scope).agg(
         F.expr("sum(records) FILTER (WHERE dimension = 'unit') AS records"),
@@ -128,16 +125,22 @@ def coverage_totals(
         F.expr("count_if(dimension = 'job' AND records > 0) AS jobs"),
         F.expr("count_if(dimension = 'job' AND population > 0) AS staffed_jobs"),
     )
+    figures = ("records", "population", "coverage_pct", "remaining", "units", "jobs", "jobs_existing")
+    return with_coverage(totals, rules).select(*scope, *figures)
+
+
+def with_coverage(totals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add the coverage figures to each scope's numbers of `records`, `staff`, `jobs` and `staffed_jobs`.
+
+    Without a roster, the default population applies and the jobs reached stand in for the jobs that exist.
+    """
     population = F.when(F.col("staff") > 0, F.col("staff")).otherwise(rules.default_population)
-    return totals.withColumn("population", population).select(
-        *scope,
-        "records",
-        "population",
-        safe_pct("records", "population").alias("coverage_pct"),
-        F.expr("greatest(population - records, 0) AS remaining"),
-        "units",
-        "jobs",
-        F.expr("IF(staff > 0, staffed_jobs, jobs) AS jobs_existing"),
+    return totals.withColumn("population", population).withColumns(
+        {
+            "coverage_pct": safe_pct("records", "population"),
+            "remaining": F.expr("greatest(population - records, 0)"),
+            "jobs_existing": F.expr("IF(staff > 0, staffed_jobs, jobs)"),
+        }
     )
 
 

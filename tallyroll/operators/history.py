@@ -10,6 +10,7 @@ from tallyroll.keys import RUN, SOURCE
 from tallyroll.operators.adoption import roll_up, tally, with_rates
 from tallyroll.operators.facts import categorize
 from tallyroll.operators.runs import Snapshots, accepted_runs
+from tallyroll.operators.spreading import grid
 from tallyroll.rules import DEFAULT_RULES, Rules
 from tallyroll.storage.scratch import materialize
 
@@ -80,11 +81,7 @@ def unit_adoption_trend(snapshots: Snapshots, roster: DataFrame, rules: Rules =
     # Staff belong to no run, so their rows have a null run_at.
     counts = materialize(roll_up(tally(snapshots.records_of(series), roster, ["unit"], rules), *RUN, "unit"))
     units = with_rates(roll_up(counts, *SOURCE, "unit")).select(*SOURCE, "unit", "population")
-    trend = (
-        units.join(series, list(SOURCE))
-        .join(counts.drop("population"), [*RUN, "unit"], "left")
-        .fillna(0, ["records"])
-    )
+    trend = grid(units, series).join(counts.drop("population"), [*RUN, "unit"], "left").fillna(0, ["records"])
     before = F.lag("records").over(Window.partitionBy(*SOURCE, "unit").orderBy("run_at"))
     return trend.select(
         *RUN,

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyroll.keys import SOURCE
 from tallyroll.operators.adoption import roll_up, tally
 from tallyroll.operators.runs import Snapshots, accepted_runs
+from tallyroll.operators.spreading import grid
 from tallyroll.rules import DEFAULT_RULES, MIN_CELL_SIZE, Rules
 from tallyroll.storage.scratch import materialize
 
@@ -48,7 +49,7 @@ def release_crosstabs(
     units = with_margin(cells.select(*SOURCE, "unit"), "unit").distinct()
     levels = with_margin(counted.select(*SOURCE, "level"), "level").distinct()
     releases = counted.select(*RELEASE, "run_at").distinct()
-    zeros = units.join(levels, list(SOURCE)).join(releases, list(SOURCE)).withColumn("records", F.lit(0))
+    zeros = grid(units.join(levels, list(SOURCE)), releases).withColumn("records", F.lit(0))
     counts = with_margin(with_margin(counted.drop("population"), "unit"), "level")
     return zeros.unionByName(counts).groupBy(*RELEASE, "run_at", *AXES).agg(F.sum("records").alias("records"))
 

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.rates import safe_pct
 from tallyroll.keys import JOB, SOURCE, UNIT
-from tallyroll.operators.adoption import coverage_totals, one_dimension, roll_up, with_rates
-from tallyroll.operators.distributions import level_counts_by_unit
+from tallyroll.operators.adoption import measure_sums, with_coverage
 from tallyroll.rules import DEFAULT_RULES, Rules
 
-OVERALL = "records, population, coverage_pct, remaining, units, jobs"
+OVERALL = ("records", "population", "coverage_pct", "remaining", "units", "jobs")
 
 
 def summary_document(
@@ -26,67 +25,86 @@ def summary_document(
     """One document per scope, from a `by_dimension` tally that also has the `level`.
 
     Only aggregates are nested, so a document grows with the number of labels and never with the records.
-    The small sections are summed from the nested lists, which saves a pass over the tally for each.
+    Every section follows from the scope's lists of units and jobs, so one pass over the tally is enough.
     """
-    within = (*scope, "dimension")
-    rated = with_rates(roll_up(dimensions, *within, "label", "category"), within)
-    rankings = rated.groupBy(*scope).agg(_ranking(UNIT), _ranking(JOB))
-    crosstabs = (
-        level_counts_by_unit(one_dimension(dimensions, UNIT), scope)
-        .groupBy(*scope)
-        .agg(F.expr("sort_array(collect_list(struct(unit, map_entries(counts) AS counts))) AS crosstab"))
-    )
-    # All three parts are already partitioned by scope, so merge joins need no exchange.
-    parts = (
-        coverage_totals(dimensions, scope, rules)
-        .join(rankings.hint("merge"), list(scope))
-        .join(crosstabs.hint("merge"), list(scope), "left")
-        .withColumns(
-            {
-                "collected_at": F.lit(collected_at),
-                "generated_at": F.lit(generated_at),
-                "crosstab": F.expr("coalesce(crosstab, array())"),
-            }
-        )
-    )
-    return parts.select(
+    times = (F.lit(collected_at).alias("collected_at"), F.lit(generated_at).alias("generated_at"))
+    lists = with_coverage(_label_lists(dimensions, scope), rules)
+    return lists.withColumn("levels", _distribution("flatten(unit_rows.levels)", "level")).select(
         *scope,
-        F.expr(f"struct(collected_at, generated_at, {OVERALL}, jobs_existing) AS meta"),
+        F.struct(*times, *OVERALL, "jobs_existing").alias("meta"),
         _class_adoption(rules).alias("class_adoption"),
-        _distribution("flatten(crosstab.counts)", "key", "value").alias("levels"),
-        _distribution("unit_ranking", "unit_type", "records").alias("unit_types"),
-        _distribution("job_ranking", "job_class", "records").alias("job_classes"),
-        "unit_ranking",
-        F.expr("transform(crosstab, row -> struct(row.unit, map_from_entries(row.counts) AS counts))").alias(
-            "unit_levels"
-        ),
-        "job_ranking",
-        F.expr(f"array(struct({OVERALL})) AS overall"),
+        "levels",
+        _distribution("unit_rows", "category").alias("unit_types"),
+        _distribution("job_rows", "category").alias("job_classes"),
+        _ranking("unit_rows", *UNIT).alias("unit_ranking"),
+        _crosstab().alias("unit_levels"),
+        _ranking("job_rows", *JOB).alias("job_ranking"),
+        F.array(F.struct(*OVERALL)).alias("overall"),
     )
 
 
-def _ranking(labels: Sequence[str]) -> Column:
-    """Aggregate: the rows of one dimension as a list, most records first and ties by label."""
-    label, category = labels
-    row = f"struct(label AS {label}, category AS {category}, population, records, adoption_pct, share_pct)"
-    rows = f"collect_list(struct(-records, {row} AS row)) FILTER (WHERE dimension = '{label}')"
-    return F.expr(f"sort_array({rows}).row AS {label}_ranking")
+def _label_lists(dimensions: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Per scope: its `unit_rows` and `job_rows` in ranking order, and the counts that coverage needs."""
+    labels = dimensions.groupBy(*scope, "dimension", "label", "category").agg(
+        *measure_sums(),
+        F.expr("collect_list(struct(level, records)) FILTER (WHERE dimension = 'unit' AND records > 0) AS levels"),
+    )
+    rows = "collect_list(struct(-records, label, category, population, records, levels))"
+    lists = labels.groupBy(*scope).agg(
+        F.expr(f"sort_array({rows} FILTER (WHERE dimension = 'unit')) AS unit_rows"),
+        F.expr(f"sort_array({rows} FILTER (WHERE dimension = 'job')) AS job_rows"),
+    )
 
+    def distinct_labels(of: str, having: str) -> Column:
+        return F.expr(f"array_size(array_distinct(filter({of}, row -> row.{having} > 0).label))").cast("bigint")
+
+    return lists.withColumns(
+        {
+            "records": _total(F.col("unit_rows.records")),
+            "staff": _total(F.col("unit_rows.population")),
+            "units": distinct_labels("unit_rows", "records"),
+            "jobs": distinct_labels("job_rows", "records"),
+            "staffed_jobs": distinct_labels("job_rows", "population"),
+        }
+    )
 
-def _distribution(items: str, label: str, count: str) -> Column:
-    """From a list of structs, a map from each `label` that has any records to its summed `count`."""
-    labels = f"array_sort(array_distinct(filter({items}, item -> item.{count} > 0).{label}))"
-    total = f"aggregate({items}, 0L, (total, item) -> total + IF(item.{label} = wanted, item.{count}, 0))"
-    return F.expr(f"map_from_entries(transform({labels}, wanted -> struct(wanted, {total})))")
+
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.expr("0L"), lambda total, count: total + count)
+
+
+def _ranking(rows: str, label: str, category: str) -> Column:
+    def rated(row: Column) -> Column:
+        population, records = F.when(F.col("staff") > 0, row["population"]), row["records"]
+        return F.struct(
+            row["label"].alias(label),
+            row["category"].alias(category),
+            population.alias("population"),
+            records.alias("records"),
+            safe_pct(records, population).alias("adoption_pct"),
+            safe_pct(records, "records").alias("share_pct"),
+        )
+
+    return F.transform(rows, rated)
+
+
+def _distribution(rows: str, field: str) -> Column:
+    """From a list of counted rows, a map from each value of `field` that has any records to their sum."""
+    values = f"sort_array(array_distinct(filter({rows}, row -> row.records > 0).{field}))"
+    total = f"aggregate({rows}, 0L, (total, row) -> total + IF(row.{field} = value, row.records, 0))"
+    return F.expr(f"map_from_entries(transform({values}, value -> struct(value, {total})))")
+
+
+def _crosstab() -> Column:
+    units = "sort_array(transform(filter(unit_rows, row -> row.records > 0), row -> struct(row.label, row.levels)))"
+    counts = "transform_values(levels, (level, total) -> coalesce(map_from_entries(row.levels)[level], 0))"
+    return F.expr(f"transform({units}, row -> struct(row.label AS unit, {counts} AS counts))")
 
 
 def _class_adoption(rules: Rules) -> Column:
     def figures(job_class: Column) -> Column:
-        jobs = F.filter("job_ranking", lambda job: job["job_class"] == job_class)
-        population, records = (
-            F.aggregate(F.array_compact(jobs[measure]), F.lit(0).cast("bigint"), lambda total, n: total + n)
-            for measure in ("population", "records")
-        )
+        jobs = F.filter("job_rows", lambda job: job["category"] == job_class)
+        population, records = _total(jobs["population"]), _total(jobs["records"])
         rate = safe_pct(records, population).alias("adoption_pct")
         return F.struct(population.alias("population"), records.alias("records"), rate)
 

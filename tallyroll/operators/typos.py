@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyroll.operators.graphs import connected_components
+from tallyroll.operators.spreading import spread
 from tallyroll.storage.scratch import materialize
 
 # In a shorter name, one changed character is more likely another word than a typo.
@@ -38,9 +39,7 @@ def job_title_clusters(cells: DataFrame, min_length: int = MIN_NAME_LENGTH) -> D
     uses = cells.groupBy("job").agg(F.expr("sum(records + population) AS uses"))
     jobs = materialize(uses.withColumn("node", F.monotonically_increasing_id()))
     names = jobs.selectExpr("node", "lower(job) AS text").where(F.length("text") >= min_length)
-    # Each name expands to dozens of patterns, so even a small table of names is spread out first.
-    spread = names.repartition(cells.sparkSession.sparkContext.defaultParallelism, "node")
-    members = jobs.join(connected_components(one_edit_links(spread)), "node", "left")
+    members = jobs.join(connected_components(one_edit_links(spread(names, "node"))), "node", "left")
     members = materialize(members.selectExpr("job", "uses", "coalesce(leader, node) AS cluster"))
     clusters = members.groupBy("cluster").agg(
         F.expr("min(struct(-uses, job)).job AS canonical_job"), F.expr("count(*) AS cluster_size")
