@@ -68,7 +68,8 @@ def replace_terms(text: Column, pairs: Sequence[tuple[str, str]]) -> Column:
     ]
 
     def with_lowered(value: Column) -> Column:
-        return F.struct(value.alias("text"), F.lower(value).alias("lowered"))
+        # Passing through a one-element array evaluates `value` once for both fields.
+        return F.transform(F.array(value), lambda it: F.struct(it.alias("text"), F.lower(it).alias("lowered")))[0]
 
     def apply(state: Column, step: Column) -> Column:
         replaced = F.regexp_replace(state["text"], step["pattern"], step["replacement"])

@@ -17,7 +17,7 @@ from tallyroll.functions.expressions import sum_where
 from tallyroll.functions.rates import safe_pct
 from tallyroll.keys import JOB, SOURCE, UNIT
 from tallyroll.operators.facts import categorize, roster_fields
-from tallyroll.operators.ranking import by_count, scope_total, with_position
+from tallyroll.operators.ranking import by_count, scope_total, share_of_total, with_position
 from tallyroll.rules import DEFAULT_RULES, Rules
 
 
@@ -43,6 +43,7 @@ def tally(
 
 
 def measure_sums() -> list[Column]:
+    """Aggregates: the two measures of a tally, summed under their own names."""
     return [F.expr("sum(population) AS population"), F.expr("sum(records) AS records")]
 
 

@@ -26,4 +26,5 @@ def grid(rows: DataFrame, axis: DataFrame) -> DataFrame:
     sharded = rows.withColumn("shard", F.pmod(F.hash(*rows.columns), F.lit(SHARDS_PER_SOURCE)))
     copies = axis.withColumn("shard", F.expr(f"explode(sequence(0, {SHARDS_PER_SOURCE - 1}))"))
     key = [*SOURCE, "shard"]
-    return spread(sharded, *key).join(spread(copies, *key), key).drop("shard")
+    # Spark's size estimate ignores the copying, so without the hint it might broadcast a large axis.
+    return spread(sharded, *key).join(spread(copies, *key).hint("merge"), key).drop("shard")

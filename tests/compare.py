@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import UTC, datetime
 
 import duckdb
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyroll.queries.reference_sql import reference_sql
 from tallyroll.sources.tables import SCHEMAS, table_path
@@ -35,9 +36,13 @@ def comparable(value):
     return value
 
 
+def column_types(table):
+    return from_arrow_schema(table.schema).simpleString()
+
+
 def assert_matches_reference(frame, data_dir, name):
     actual, expected = frame.toArrow(), duck(data_dir, reference_sql(name))
-    assert actual.column_names == expected.column_names
+    assert column_types(actual) == column_types(expected), f"{column_types(actual)} != {column_types(expected)}"
     got, wanted = (Counter(map(comparable, table.to_pylist())) for table in (actual, expected))
     surplus, missing = got - wanted, wanted - got
     assert not (surplus or missing), f"{name}: surplus {list(surplus)[:3]}, missing {list(missing)[:3]}"
