@@ -46,6 +46,7 @@ OPTIONS = {
     "file-name": "prefer each source's file of this name to its latest",
     "input": "process this one JSON file instead of searching --raw-dir",
     "landing": "folder in which Parquet files of the input table arrive",
+    "max-files": "most input files to take in one batch",
     "output": "folder to write to",
     "pages": "Parquet table of landed API pages",
     "raw-dir": "folder or .parquet table of raw snapshot files",
@@ -187,7 +188,7 @@ def _streaming(job_type: type[StreamJob]) -> Command:
         if "output" in args:
             extra["output"] = args.output
         job = job_type(spark, args.state, rules=args.rules, **extra)
-        job.start(args.landing, args.every).awaitTermination()
+        job.start(args.landing, args.every, args.max_files).awaitTermination()
 
     run.__doc__ = job_type.__doc__
     return run
@@ -207,13 +208,13 @@ COMMANDS: dict[str, tuple[Command, str, str]] = {
     "backfill": (backfill, "output", "pages archive roster"),
     "merge": (merge, "archive", "pages records"),
     "history": (history, "archive", "pages"),
-    "stream-refresh": (_streaming(ContinuousRefresh), "landing state output", "every roster"),
-    "stream-runs": (_streaming(RunCompleteness), "landing state", "every"),
-    "stream-files": (_streaming(FileAnonymizer), "landing state", "every"),
-    "stream-units": (_streaming(LiveUnitAdoption), "landing state", "every roster"),
-    "stream-cases": (_streaming(CaseUpsert), "landing state", "every"),
-    "stream-activity": (_streaming(DailyActivity), "landing state", "every"),
-    "stream-overdue": (_streaming(OverdueCases), "landing state", "every"),
+    "stream-refresh": (_streaming(ContinuousRefresh), "landing state output", "every max-files roster"),
+    "stream-runs": (_streaming(RunCompleteness), "landing state", "every max-files"),
+    "stream-files": (_streaming(FileAnonymizer), "landing state", "every max-files"),
+    "stream-units": (_streaming(LiveUnitAdoption), "landing state", "every max-files roster"),
+    "stream-cases": (_streaming(CaseUpsert), "landing state", "every max-files"),
+    "stream-activity": (_streaming(DailyActivity), "landing state", "every max-files"),
+    "stream-overdue": (_streaming(OverdueCases), "landing state", "every max-files"),
     "query": (query, "data-dir", "output"),
 }
 

@@ -55,9 +55,7 @@ def strip_job_code(description: Column, rules: Rules = DEFAULT_RULES) -> Column:
 
 def job_title(description: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """The title in a raw job description, capitalised but still spelled as it was typed."""
-    return F.when(is_missing(description), NOT_INFORMED).otherwise(
-        title_case(strip_job_code(description, rules))
-    )
+    return F.when(is_missing(description), NOT_INFORMED).otherwise(title_case(strip_job_code(description, rules)))
 
 
 def spell_out_job(title: Column, rules: Rules = DEFAULT_RULES) -> Column:

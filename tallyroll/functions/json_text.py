@@ -26,9 +26,7 @@ def with_document(rows: DataFrame, text: Column) -> DataFrame:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')))
     is_whole = F.try_variant_get("document", "$[1]", "string") == END_MARKER
-    return rows.withColumn("document", once(wrapped)).withColumn(
-        "document", F.when(is_whole, F.col("document"))
-    )
+    return rows.withColumn("document", once(wrapped)).withColumn("document", F.when(is_whole, F.col("document")))
 
 
 def json_part(document: Column, path: str, schema: str) -> Column:

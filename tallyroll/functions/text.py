@@ -47,9 +47,7 @@ def matches_whole(text: Column, pattern: str | Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise every run of letters, also after digits, hyphens and apostrophes: 25H, Pos-Colheita."""
     runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
-    return F.array_join(
-        F.transform(runs, lambda run: F.when(run.rlike(r"^\p{L}"), F.initcap(run)).otherwise(run)), ""
-    )
+    return F.array_join(F.transform(runs, lambda run: F.when(run.rlike(r"^\p{L}"), F.initcap(run)).otherwise(run)), "")
 
 
 def replace_terms(text: Column, pairs: Sequence[tuple[str, str]]) -> Column:

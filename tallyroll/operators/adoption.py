@@ -114,9 +114,7 @@ def one_dimension(dimensions: DataFrame, labels: Sequence[str]) -> DataFrame:
     return half.withColumnsRenamed({"label": label, "category": category})
 
 
-def coverage_totals(
-    dimensions: DataFrame, scope: Sequence[str] = SOURCE, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def coverage_totals(dimensions: DataFrame, scope: Sequence[str] = SOURCE, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Overall coverage, remaining potential, and units and jobs reached, from the output of `by_dimension`."""
     labels = roll_up(dimensions, *scope, "dimension", "label")
     totals = labels.groupBy(*scope).agg(

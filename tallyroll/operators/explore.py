@@ -64,9 +64,7 @@ def _charted_units(units: DataFrame, scope: Sequence[str], rules: Rules) -> Data
     return filter_or_all(_each_type_filter(units, rules), of_type, (*scope, "type_filter"))
 
 
-def top_units(
-    units: DataFrame, k: int = 15, scope: Sequence[str] = SOURCE, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def top_units(units: DataFrame, k: int = 15, scope: Sequence[str] = SOURCE, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The `k` largest rows of `unit_adoption` under each unit-type filter, with their rank `tier`."""
     chart = (*scope, "type_filter")
     active = filter_or_all(_charted_units(units, scope, rules), F.col("records") > 0, chart)

@@ -42,9 +42,7 @@ def snapshot_changes(snapshots: Snapshots, rules: Rules = DEFAULT_RULES) -> Data
     per_run = (
         _sightings(snapshots, rules)
         .groupBy(*RUN)
-        .agg(
-            F.expr("count(*) AS ids"), F.expr("count_if(was_there) AS kept"), F.expr("count_if(is_same) AS same")
-        )
+        .agg(F.expr("count(*) AS ids"), F.expr("count_if(was_there) AS kept"), F.expr("count_if(is_same) AS same"))
     )
     runs = accepted_runs(snapshots.runs).join(per_run, list(RUN), "left").fillna(0, ["ids", "kept", "same"])
     previous_ids = F.lag("ids").over(Window.partitionBy(*SOURCE).orderBy("run_at"))

@@ -78,9 +78,7 @@ def leaked_values(applications: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     """Count the records whose published unit, job or level would show a name, staff number or address."""
     fields = ["unit", "job", "level"]
     own = ("name", "staff_number")
-    records = project_allowlist(
-        applications, "identificacao.nome AS name", "identificacao.siape AS staff_number"
-    )
+    records = project_allowlist(applications, "identificacao.nome AS name", "identificacao.siape AS staff_number")
     values = (
         categorize(records, fields, rules)
         .withColumns({kind: empty_to_null(F.lower(trim(F.col(kind)))) for kind in own})
@@ -93,9 +91,7 @@ def leaked_values(applications: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     return found.groupBy(*SOURCE, "field", "kind").agg(F.count("*").alias("records"))
 
 
-def pseudonym_collisions(
-    records: DataFrame, salt: str | None = None, widths: Sequence[int] = (4, 8, 16)
-) -> DataFrame:
+def pseudonym_collisions(records: DataFrame, salt: str | None = None, widths: Sequence[int] = (4, 8, 16)) -> DataFrame:
     """Per source and pseudonym `width`: distinct ids, distinct pseudonyms, and ids that share a pseudonym."""
     record_id = F.col("record_id")
     digest = pseudonymize_id(record_id, secret_salt(records.sparkSession, salt), max(widths))

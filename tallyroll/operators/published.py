@@ -102,9 +102,7 @@ def _pct_of_stated_total(part: str) -> Column:
     return F.when(F.col("total") > 0, safe_pct(part, "total"))
 
 
-def published_rankings(
-    files: DataFrame, layouts: Sequence[RankingLayout] = (UNIT_RANKING, JOB_RANKING)
-) -> DataFrame:
+def published_rankings(files: DataFrame, layouts: Sequence[RankingLayout] = (UNIT_RANKING, JOB_RANKING)) -> DataFrame:
     """The rows of each release's rankings in stored order. A missing share comes from the stated total."""
     rankings = open_releases(files, layouts, total=summaries.stated_total()).unpivot(
         [*RELEASE, "total"], [layout.name for layout in layouts], "ranking", "found"

@@ -116,7 +116,8 @@ def _small_cells() -> Column:
     def is_violation(cells: Column) -> Column:
         label_column = F.when(F.col("file_name") == UNIT_FILE, "campus").otherwise("cargo")
         label = F.coalesce(named_cell(label_column, cells), F.lit(""))
-        return is_small(cells) & ~(label.contains("Outros") | F.lower(label).contains("agrupados"))
+        is_grouped = label.contains("Outros") | F.lower(label).contains("agrupados")
+        return is_small(cells) & ~is_grouped
 
     applies = _has_column(COUNT_COLUMN, (UNIT_FILE, JOB_FILE))
     return F.struct(

@@ -42,9 +42,7 @@ def suppress_small_units(cells: DataFrame, k: int = MIN_CELL_SIZE, scope: Sequen
     return with_rates(merged, scope)
 
 
-def suppress_small_job_levels(
-    cells: DataFrame, k: int = MIN_CELL_SIZE, scope: Sequence[str] = SOURCE
-) -> DataFrame:
+def suppress_small_job_levels(cells: DataFrame, k: int = MIN_CELL_SIZE, scope: Sequence[str] = SOURCE) -> DataFrame:
     """A tally's job-by-level table with small combinations merged."""
     labels = dict.fromkeys((*JOB, "level"), GROUPED)
     return suppress_small_cells(count_by(cells, *scope, *labels), labels, k=k, scope=scope)

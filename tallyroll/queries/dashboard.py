@@ -59,9 +59,7 @@ def unit_table_view(
     return view.select(*SOURCE, "unit", *DISPLAY_COLUMNS)
 
 
-def job_table_view(
-    spark: SparkSession, data_dir: str, search: str = "", sort_by: str = "population"
-) -> DataFrame:
+def job_table_view(spark: SparkSession, data_dir: str, search: str = "", sort_by: str = "population") -> DataFrame:
     """The job table searched, sorted, banded and formatted for display."""
     view = explore.table_view(job_adoption(spark, data_dir), JOB, search=search, sort_by=sort_by)
     return view.select(*SOURCE, *JOB, *DISPLAY_COLUMNS)

@@ -17,6 +17,7 @@ STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Further startup settings for a session on one machine.
 LOCAL_SETTINGS = {
     # With all tasks in one large heap, Spark would clear a 64 MB page for every sort, however small.
     "spark.buffer.pageSize": "2m",
@@ -55,7 +56,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    defaults = DEFAULT_SETTINGS if is_local(spark) else DEFAULT_SETTINGS | CLUSTER_SETTINGS
+    one_partition_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = DEFAULT_SETTINGS | (one_partition_per_core if is_local(spark) else CLUSTER_SETTINGS)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

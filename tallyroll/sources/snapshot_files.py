@@ -78,9 +78,7 @@ def pick_latest_file(files: DataFrame, pinned: str | None = None) -> DataFrame:
             "file_id",
         ),
     )
-    chosen = files.groupBy("source_id").agg(
-        F.max(candidate).alias("best"), F.count(candidate).alias("candidates")
-    )
+    chosen = files.groupBy("source_id").agg(F.max(candidate).alias("best"), F.count(candidate).alias("candidates"))
     fallback = F.when(F.col("candidates") > 0, "other").otherwise("none")
     return chosen.select(
         "source_id",

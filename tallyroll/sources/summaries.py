@@ -38,9 +38,7 @@ class RankingLayout:
         return "array<struct<" + ", ".join(f"{field}: variant" for field in fields) + ">>"
 
 
-UNIT_RANKING = RankingLayout(
-    "unit", "ranking_campi", UNIT_FILE, "campus", "tipo_campus", ("total_processos", "total")
-)
+UNIT_RANKING = RankingLayout("unit", "ranking_campi", UNIT_FILE, "campus", "tipo_campus", ("total_processos", "total"))
 JOB_RANKING = RankingLayout(
     "job", "top_cargos", JOB_FILE, "cargo", "classe_cargo", ("total_avaliados", "total", "total_processos")
 )

@@ -25,9 +25,7 @@ class KeyedTable:
     Entries are stored under `schema`: other columns are dropped, and missing ones are null.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, key: Sequence[str], schema: str, compact_every: int = 16
-    ):
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], schema: str, compact_every: int = 16):
         self.spark = spark
         self.versions = VersionedFolder(spark, root)
         self.key = list(key)

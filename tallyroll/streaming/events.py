@@ -58,9 +58,7 @@ class DailyActivity(StreamJob):
     input_table = "case_events"
     output_mode = "update"
 
-    def __init__(
-        self, spark: SparkSession, root: str, disorder: str | None = "60 days", rules: Rules = DEFAULT_RULES
-    ):
+    def __init__(self, spark: SparkSession, root: str, disorder: str | None = "60 days", rules: Rules = DEFAULT_RULES):
         super().__init__(spark, root, rules)
         self.disorder = disorder
         self.days = KeyedTable(spark, f"{root}/daily_activity", (*SOURCE, "day"), ACTIVITY_SCHEMA)

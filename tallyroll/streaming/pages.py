@@ -13,6 +13,7 @@ from tallyroll.sources.pages import ANSWER_SCHEMA, parse_fetches, select_answers
 from tallyroll.sources.records import ALLOWED_SCHEMA, allowed_fields, explode_items
 from tallyroll.sources.tables import SCHEMAS
 from tallyroll.storage.keyed_table import KeyedTable
+from tallyroll.storage.scratch import materialize
 from tallyroll.streaming.job import StreamJob
 
 
@@ -57,9 +58,7 @@ class ContinuousRefresh(StreamJob):
 
     input_table = "api_pages"
 
-    def __init__(
-        self, spark: SparkSession, root: str, roster: DataFrame, output: str, rules: Rules = DEFAULT_RULES
-    ):
+    def __init__(self, spark: SparkSession, root: str, roster: DataFrame, output: str, rules: Rules = DEFAULT_RULES):
         self.releases = ReleaseStore(spark, output, rules)
         super().__init__(spark, root, rules)
         self.roster = roster
@@ -85,4 +84,4 @@ class ContinuousRefresh(StreamJob):
         return self.archive.rows("batch", f"{SCHEMAS['api_pages']}, batch_id bigint").drop("batch_id")
 
     def _records_of(self, runs: DataFrame) -> DataFrame:
-        return explode_items(self.tracker.answers.entries(runs.select(*RUN)), *RUN)
+        return materialize(explode_items(self.tracker.answers.entries(runs.select(*RUN)), *RUN))
