@@ -87,7 +87,9 @@ def _log_outcomes(subject: str, report: DataFrame, column: str) -> dict[str, int
 
 def collect(spark: SparkSession, args: Namespace) -> None:
     """Archive the complete runs among the landed pages."""
-    _log_outcomes("rejected runs", RunArchive(spark, args.archive).collect(_pages(spark, args)), "reason")
+    archive = RunArchive(spark, args.archive)
+    archive.collect(_pages(spark, args))
+    _log_outcomes("runs", archive.runs(), "verdict")
 
 
 def import_files(spark: SparkSession, args: Namespace) -> None:

@@ -69,7 +69,8 @@ EXPECTED_COLUMNS = {
 PASSED = "APROVADO"
 FAILED = "REPROVADO"
 
-# The measures that `content_report` reads.
+# The checks of `content_report`, and the measures that they read.
+CONTENT_CHECKS = ("privacy", "totals", "rates", "summary")
 CONTENT_MEASURES = ("columns", "rows", "total", "rates")
 
 
@@ -284,7 +285,12 @@ def content_report(files: DataFrame) -> DataFrame:
 
 def release_verdicts(report: DataFrame) -> DataFrame:
     """One flag per check and one verdict for each release of a report. A check that did not run is null."""
-    checks = ("files", "privacy", "totals", "rates", "summary")
-    flags = [F.expr(f"bool_and(passed) FILTER (WHERE check = '{name}') AS {name}_ok") for name in checks]
-    verdict = F.when(F.bool_and("passed"), PASSED).otherwise(FAILED)
-    return report.groupBy("release_id").agg(*flags, verdict.alias("verdict"))
+
+    def passes(check: str) -> Column:
+        return F.expr(f"count_if(check = '{check}' AND NOT passed) = 0")
+
+    return report.groupBy("release_id").agg(
+        passes("files").alias("files_ok"),
+        *(F.when(passes("files"), passes(check)).alias(f"{check}_ok") for check in CONTENT_CHECKS),
+        F.when(F.bool_and("passed"), PASSED).otherwise(FAILED).alias("verdict"),
+    )

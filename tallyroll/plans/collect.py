@@ -23,7 +23,7 @@ from tallyroll.sources.records import ALLOWED_SCHEMA, explode_items, whole_recor
 from tallyroll.sources.snapshot_files import parse_snapshot_files
 from tallyroll.storage.files import require_private
 from tallyroll.storage.keyed_table import KeyedTable
-from tallyroll.storage.scratch import materialize, write_table
+from tallyroll.storage.scratch import materialize, scratch_scope, write_table
 
 SNAPSHOT_NAME = "yyyyMMdd_HHmmss"
 OFFLINE_ENDPOINT = "local_file:"
@@ -52,8 +52,9 @@ class RunArchive:
         self.spark = spark
         self.table = KeyedTable(spark, f"{root}/runs", RUN, RUN_SCHEMA)
 
-    def collect(self, pages: DataFrame) -> DataFrame:
-        """Judge the runs in `pages`, archive the accepted ones, and return the report of the rejected ones.
+    @scratch_scope()
+    def collect(self, pages: DataFrame) -> None:
+        """Judge the runs in `pages`, archive the accepted ones, and write a report of the `rejected` ones.
 
         A run that was judged before is skipped, unless pages have landed since that change its answers. It is
         then judged anew from `pages` alone, so a late page counts only when it comes with the rest of its run.
@@ -61,19 +62,17 @@ class RunArchive:
         pages = self._unsettled(pages)
         answers = stored_answers(pages)
         snapshots = snapshots_of(answers)
-        accepted, rejected = snapshots.runs.where(ACCEPTED), rejected_runs(snapshots.runs)
         if self.table.exists() and snapshots.runs.isEmpty():
-            return rejected
-        chosen = answers.join(accepted, list(RUN), "left_semi").select("fetch_id")
+            return
+        chosen = answers.join(snapshots.runs.where(ACCEPTED), list(RUN), "left_semi").select("fetch_id")
         bodies = pages.dropDuplicates(["fetch_id"]).join(chosen, "fetch_id").select(*PAGE, "body")
         with self.table.replacing(snapshots.runs) as folder:
             in_parallel(
                 self.spark,
                 lambda: bodies.write.parquet(f"{folder}/pages"),
                 lambda: self._write_records(snapshots, folder),
-                lambda: rejected.write.parquet(f"{folder}/rejected"),
+                lambda: _rejected(snapshots.runs).write.parquet(f"{folder}/rejected"),
             )
-        return rejected
 
     def manifest(self) -> DataFrame:
         """One row per archived run, with each source's newest marked `is_latest`."""
@@ -117,7 +116,7 @@ class RunArchive:
         require_empty(manifest.where("records IS DISTINCT FROM received"), "archived runs are not whole")
 
 
-def rejected_runs(runs: DataFrame) -> DataFrame:
+def _rejected(runs: DataFrame) -> DataFrame:
     """The runs that are no snapshot, with the `reason` and the counts behind it."""
     rejected = runs.where(f"NOT {ACCEPTED}")
     return rejected.selectExpr(*RUN, "verdict AS reason", "pages", "received", "declared")
@@ -144,6 +143,7 @@ class FileArchive:
         self.spark = spark
         self.table = KeyedTable(spark, f"{root}/files", ["file_id"], IMPORT_SCHEMA)
 
+    @scratch_scope()
     def import_files(self, files: DataFrame) -> None:
         """Archive each new file that is valid JSON, under fresh metadata. Its own count is not checked."""
         if self.table.exists():

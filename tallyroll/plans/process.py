@@ -17,7 +17,7 @@ from tallyroll.sources.snapshot_files import (
     pick_latest_file,
     unreadable_files,
 )
-from tallyroll.storage.scratch import materialize, write_table
+from tallyroll.storage.scratch import materialize, scratch_scope, write_table
 from tallyroll.storage.versions import replacing
 
 
@@ -29,6 +29,7 @@ def read_snapshot_files(files: DataFrame, reports: str, run_time: datetime | Non
     return file_records(parsed).select("file_id", "position", *SOURCE, "collected_at", *ALLOWED_FIELDS)
 
 
+@scratch_scope()
 def process_latest_files(
     files: DataFrame, roster: DataFrame, store: ReleaseStore, reports: str, pinned: str | None = None
 ) -> DataFrame:

@@ -17,10 +17,11 @@ from tallyroll.plans.releases import ReleaseStore, release_tally
 from tallyroll.rules import DEFAULT_RULES, MIN_CELL_SIZE, Rules
 from tallyroll.storage.files import write_named_files
 from tallyroll.storage.release_format import read_dataset, write_dataset
-from tallyroll.storage.scratch import materialize, write_table
+from tallyroll.storage.scratch import materialize, scratch_scope, write_table
 from tallyroll.storage.versions import publishing
 
 
+@scratch_scope()
 def publish_release(records: DataFrame, roster: DataFrame, store: ReleaseStore) -> None:
     """Publish a release for every source in the records or the roster, and withdraw those of all others."""
     earlier = store.editions().select(*SOURCE)
@@ -63,6 +64,7 @@ def export_release(store: ReleaseStore, output: str) -> str:
     return folder
 
 
+@scratch_scope()
 def publish_summaries(
     records: DataFrame,
     roster: DataFrame,

@@ -12,7 +12,7 @@ from tallyroll.rules import DEFAULT_RULES, Rules
 from tallyroll.sources.records import ALLOWED_SCHEMA
 from tallyroll.storage.files import require_private
 from tallyroll.storage.keyed_table import KeyedTable
-from tallyroll.storage.scratch import materialize
+from tallyroll.storage.scratch import materialize, scratch_scope
 
 STANDING_SCHEMA = f"source_id bigint, {ALLOWED_SCHEMA}, run_at timestamp"
 HISTORY_SCHEMA = """
@@ -50,6 +50,7 @@ class StandingRecords(_SourceTable):
             rows = records.selectExpr(*SOURCE, *ALLOWED_FIELDS, "CAST(NULL AS TIMESTAMP) AS run_at")
             self._replace(sources, rows)
 
+    @scratch_scope()
     def merge(self, snapshots: Snapshots) -> None:
         """Let each source's newest accepted run replace its rows. Other sources are not rewritten.
 
@@ -67,6 +68,7 @@ class RecordHistory(_SourceTable):
     def __init__(self, spark: SparkSession, archive_root: str):
         super().__init__(spark, f"{archive_root}/record_history", HISTORY_SCHEMA)
 
+    @scratch_scope()
     def update(self, snapshots: Snapshots, rules: Rules = DEFAULT_RULES) -> None:
         """Rebuild the history of the sources whose accepted runs have changed, from all of their runs."""
         revision = F.expr(f"bit_xor(revision) FILTER (WHERE {ACCEPTED}) AS revision")

@@ -13,7 +13,7 @@ from tallyroll.operators.runs import ACCEPTED, Snapshots
 from tallyroll.plans.collect import RunArchive
 from tallyroll.plans.releases import ReleaseStore
 from tallyroll.rules import DEFAULT_RULES, Rules
-from tallyroll.storage.scratch import materialize
+from tallyroll.storage.scratch import materialize, scratch_scope
 
 # From a table of runs to the allowed fields of their records.
 RecordsOf = Callable[[DataFrame], DataFrame]
@@ -24,6 +24,7 @@ def _publish_runs(store: ReleaseStore, editions: DataFrame, records_of: RecordsO
     store.publish(editions, records_of(runs), roster.join(runs, list(SOURCE)))
 
 
+@scratch_scope()
 def refresh_releases(store: ReleaseStore, runs: DataFrame, records_of: RecordsOf, roster: DataFrame) -> None:
     """Let each source in `runs`, which lists all of its runs, show the newest accepted one.
 
@@ -60,6 +61,7 @@ class ReleaseHistory(ReleaseStore):
     def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, root, rules, RUN)
 
+    @scratch_scope()
     def backfill(self, snapshots: Snapshots, roster: DataFrame, days_per_commit: int = 30) -> None:
         """Write the releases that are missing, oldest first. A stop loses at most one commit's work."""
         wanted = snapshots.runs.withColumns(

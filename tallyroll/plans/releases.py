@@ -22,7 +22,7 @@ from tallyroll.rules import DEFAULT_RULES, Rules
 from tallyroll.storage import files
 from tallyroll.storage.keyed_table import KeyedTable
 from tallyroll.storage.release_format import DATASETS, dataset_reader, read_dataset, restore_empty_text, write_dataset
-from tallyroll.storage.scratch import materialize
+from tallyroll.storage.scratch import materialize, scratch_scope
 
 EDITION_SCHEMA = "source_id bigint, run_at timestamp, revision bigint, collected_at timestamp, records bigint"
 
@@ -49,6 +49,7 @@ class ReleaseStore:
         """The published rows of one of the five datasets."""
         return restore_empty_text(self.table.load(dataset, dataset_reader(self.spark, dataset, self.key)))
 
+    @scratch_scope()
     def publish(self, editions: DataFrame, records: DataFrame, roster: DataFrame) -> None:
         """Write the editions with a fresh secret salt, check the written files, and only then switch to them.
 

@@ -35,7 +35,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends, so that a stream does not pile them up."""
+    """Remove the scratch folders made inside the block, or the decorated job, as soon as it ends."""
     folders: list[TemporaryFolder] = []
     token = _scoped_folders.set(folders)
     try:

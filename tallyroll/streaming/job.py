@@ -55,6 +55,7 @@ class StreamJob(ABC):
             .start()
         )
 
+    @scratch_scope()
     def replay(self, table: DataFrame, arrival: Column, batches: int = 3) -> DataFrame:
         """Feed a stored table through the job in batches of about equal size, and return the result.
 

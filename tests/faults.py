@@ -1,9 +1,10 @@
-"""Stopping a job at the worst moment."""
+"""Making jobs and their tasks fail at the worst moment."""
 
 from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
 
 from tallyroll.storage import files
 from tallyroll.storage.versions import COMMITTED
@@ -24,3 +25,14 @@ def stopped_before_commit(folder_name="", skip=0):
 
     with patch.object(files, "create_marker", create_or_stop), pytest.raises(Exception, match=STOP):
         yield
+
+
+def with_lost_tasks(table):
+    """The same rows, but every task that reads them dies once after it has seen them all."""
+
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("task lost for the test")
+
+    return table.mapInArrow(die_on_first_attempt, table.schema)

@@ -3,7 +3,7 @@
 import json
 import random
 
-from tallyroll.sources.release_files import FACT_FILE, JOB_FILE, OVERALL_FILE, SUMMARY_FILE, UNIT_FILE
+from tallyroll.sources.release_files import FACT_FILE, JOB_FILE, OVERALL_FILE, REQUIRED_FILES, SUMMARY_FILE, UNIT_FILE
 from tests.builders import PERSON, STAFF_NUMBER, application, day, event, page, person, raw_file, record
 
 UNITS = [
@@ -38,7 +38,10 @@ def odd_tables(seed=7):
         "case_events": _events(rng),
         "api_pages": _pages(rng),
         "raw_files": _raw_files(rng),
-        "release_files": [file for release_id in range(60) for file in _release(rng, release_id)],
+        "release_files": [
+            *(file for release_id in range(60) for file in _release(rng, release_id)),
+            *((60, name, "\n") for name in REQUIRED_FILES),
+        ],
     }
 
 

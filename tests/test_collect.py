@@ -39,12 +39,13 @@ def test_accepted_runs_are_archived_whole_and_once(spark, tmp_path):
     archive = RunArchive(spark, str(tmp_path))
     with stopped_before_commit():
         archive.collect(pages)
-    rejected = archive.collect(pages)
+    archive.collect(pages)
+    rejected = spark.read.parquet(f"{archive.table.versions.current()}/rejected")
     assert rows(rejected, "source_id", "reason") == bag((1, "incomplete"), (2, "failed"), (3, "empty"))
     assert rows(archive.manifest().drop("received")) == bag(
         (1, day(1), day(1, seconds=10), "20251001_020010", "https://s1.example/?page=1", 2, 4, True)
     )
-    assert archive.collect(pages).isEmpty()
+    archive.collect(pages)
     assert archive.table.versions.committed() == [2]
     assert whole_records(archive.raw_records(), "page_no", "item_no") == served
 

@@ -24,7 +24,7 @@ from tallyroll.storage.scratch import materialize
 from tallyroll.storage.versions import VersionedFolder
 from tests.builders import PERSONAL_VALUES, application, day, envelope, frame, page, person, published_text, record
 from tests.compare import bag, expected_rows, rows
-from tests.faults import stopped_before_commit
+from tests.faults import stopped_before_commit, with_lost_tasks
 
 AWKWARD_UNITS = ["SÃO", 'A,"B"', "C\\", '\\"', "D\nE", "F\r\nG", "H\rI", "#J", "NULL", ""]
 
@@ -77,6 +77,12 @@ def test_only_a_checked_release_replaces_the_last(spark, records, roster, site,
     assert rows(store.read("overall"), "source_id") == bag((1,))
 
 
+def test_retried_tasks_write_each_fact_once_and_with_the_same_salt(spark, records, roster, tmp_path):
+    store = ReleaseStore(spark, str(tmp_path))
+    publish.publish_release(with_lost_tasks(records.repartition(2)), roster, store)
+    assert list(rows(store.read("fact"), "anon_id").values()) == [len(AWKWARD_UNITS)]
+
+
 def test_a_release_without_its_datasets_fails(spark, tmp_path):
     with pytest.raises(CheckFailed, match="missing"):
         releases.check_release(str(tmp_path), frame(spark, releases.EDITION_SCHEMA, []))
