@@ -45,6 +45,8 @@ CSV_OPTIONS = {
     **_COMMON,
     "header": True,
     "escape": '"',
+    # The default is the NUL character, which would then be lost from labels that have quotes.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     # Labels can contain line breaks.

@@ -64,13 +64,15 @@ class DailyActivity(StreamJob):
         self.days = KeyedTable(spark, f"{root}/daily_activity", (*SOURCE, "day"), ACTIVITY_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        events = stream.where("happened_at IS NOT NULL")
+        # A watermark starts at the epoch, so it would drop events with that placeholder as their time.
+        arrival = F.expr("greatest(recorded_at, timestamp_seconds(1))")
+        events = stream.where("happened_at IS NOT NULL").withColumn("arrival", arrival)
         if self.disorder:
-            events = events.withWatermark("recorded_at", self.disorder)
+            events = events.withWatermark("arrival", self.disorder)
         is_late = F.unix_micros("recorded_at") - F.unix_micros("happened_at") > hours(LATE_AFTER_HOURS)
         counted = {"submitted": SUBMITTED, "approved": APPROVED, "denied": DENIED}
         return (
-            events.dropDuplicates(["event_id", "recorded_at"])
+            events.dropDuplicates(["event_id", "arrival"])
             .groupBy(*SOURCE, utc_date(F.col("happened_at")).alias("day"))
             .agg(
                 *(F.count_if(~is_late & (F.col("status") == value)).alias(name) for name, value in counted.items()),

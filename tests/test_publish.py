@@ -26,7 +26,7 @@ from tests.builders import PERSONAL_VALUES, application, day, envelope, frame, p
 from tests.compare import bag, expected_rows, rows
 from tests.faults import stopped_before_commit, with_lost_tasks
 
-AWKWARD_UNITS = ["SÃO", 'A,"B"', "C\\", '\\"', "D\nE", "F\r\nG", "H\rI", "#J", "NULL", ""]
+AWKWARD_UNITS = ["SÃO", 'A,"B"', "C\\", '\\"', "D\nE", "F\r\nG", "H\rI", "#J", "NULL", '\0"', ""]
 
 
 @pytest.fixture(scope="module")

@@ -1,5 +1,6 @@
 """The streaming jobs across batch boundaries, restarts and batches that are delivered twice."""
 
+from datetime import UTC, datetime
 from itertools import count
 
 import pytest
@@ -108,9 +109,10 @@ def test_a_case_follows_event_time_and_not_arrival(spark, root, feed):
 def test_redelivered_events_count_once(spark, root, feed, disorder):
     job = DailyActivity(spark, root, disorder)
     on_time, newest = event(1, "Submetido", day(1), recorded_at=day(8)), event(2, "Deferido", day(200))
-    feed(job, [on_time, on_time, newest], crash=True)
+    undated = event(5, "Indeferido", day(1), recorded_at=datetime.fromtimestamp(0, UTC))
+    feed(job, [undated, on_time, on_time, newest], crash=True)
     result = feed(job, [on_time, newest, event(3, None, day(1), recorded_at=day(200)), event(4, "Submetido", None)])
-    assert rows(result) == bag((1, day(1).date(), 1, 0, 0, 1), (1, day(200).date(), 0, 1, 0, 0))
+    assert rows(result) == bag((1, day(1).date(), 1, 0, 1, 1), (1, day(200).date(), 0, 1, 0, 0))
 
 
 def test_alerts_are_raised_by_the_clock_and_revised_by_late_events(spark, root, feed):
