@@ -10,7 +10,8 @@ published figure. In the result:
 - the values shown for a cell in two releases are equal or at least the threshold apart;
 - where a margin is shown, the hidden cells under it add up to at least the threshold.
 
-Partners are chosen greedily in a single pass, so the pattern is safe but not the smallest possible.
+Partners are chosen greedily in a single pass, so the pattern is safe but not the smallest possible. The
+tables are meant to be published instead of the ordinary releases, which show the same counts openly.
 """
 
 from __future__ import annotations

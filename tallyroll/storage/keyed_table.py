@@ -22,14 +22,24 @@ class KeyedTable:
     newest entry of a key wins, and with it the dataset rows written in the same commit. Every
     `compact_every` commits the entries are written out whole, which bounds what a reader has to merge.
 
-    Entries are stored under `schema`: other columns are dropped, and missing ones are null.
+    Entries are stored under `schema`: other columns are dropped, and missing ones are null. If the key has a
+    `time_column`, a lookup of recent keys skips the older entries by Parquet's statistics.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], schema: str, compact_every: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: Sequence[str],
+        schema: str,
+        time_column: str | None = None,
+        compact_every: int = 16,
+    ):
         self.spark = spark
         self.versions = VersionedFolder(spark, root)
         self.key = list(key)
         self.schema = schema
+        self.time_column = time_column
         self.compact_every = compact_every
 
     def exists(self) -> bool:
@@ -94,6 +104,8 @@ class KeyedTable:
             changed.write.parquet(f"{self.versions.path(version)}/{CHANGED_ENTRIES}")
         else:
             merged = self._keep_newest(self.log().unionByName(changed)) if depth else changed
+            if self.time_column:
+                merged = merged.sortWithinPartitions(self.time_column)
             merged.write.parquet(f"{self.versions.path(version)}/{ALL_ENTRIES}")
 
     def _log_paths(self) -> list[str]:
@@ -114,12 +126,18 @@ class KeyedTable:
         paths = self._log_paths()
         log = self._read_log(paths)
         if matching is not None and paths:
-            # As one struct, the distinct keys do not count as partitioned for the join. Spark then shuffles
-            # both sides itself, which it must have done to be able to split a hot key.
-            keys = matching.selectExpr("struct(*) AS key").distinct().select("key.*")
-            log = log.join(keys, matching.columns, "left_semi").select(log.columns)
+            log = self._only(log, matching)
         return self._keep_newest(log) if len(paths) > 1 else log
 
+    def _only(self, log: DataFrame, matching: DataFrame) -> DataFrame:
+        if self.time_column in matching.columns:
+            oldest = matching.agg(F.min(F.unix_micros(self.time_column))).first()[0]
+            log = log.where(F.col(self.time_column) >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
+        # As one struct, the distinct keys do not count as partitioned for the join. Spark then shuffles both
+        # sides itself, which it must have done to be able to split a hot key.
+        keys = matching.selectExpr("struct(*) AS key").distinct().select("key.*")
+        return log.join(keys, matching.columns, "left_semi").select(log.columns)
+
     def _keep_newest(self, log: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("version")))
         return log.withColumn("age", age).where("age = 1").drop("age")

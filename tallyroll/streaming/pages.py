@@ -21,7 +21,7 @@ class _RunTracker:
     """The best answer so far for every page, and the verdicts that follow from those answers."""
 
     def __init__(self, spark: SparkSession, root: str, answer_schema: str):
-        self.answers = KeyedTable(spark, f"{root}/answers", PAGE, answer_schema)
+        self.answers = KeyedTable(spark, f"{root}/answers", PAGE, answer_schema, time_column="run_at")
         self.runs = KeyedTable(spark, f"{root}/run_status", RUN, RUN_SCHEMA)
 
     def add(self, fetches: DataFrame) -> None:

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyroll.operators.cases import reduce_cases, with_outcomes
 from tallyroll.operators.runs import Snapshots, latest_runs
+from tallyroll.operators.spreading import grid
 from tallyroll.queries import catalog
+from tallyroll.storage.keyed_table import KeyedTable
 from tallyroll.storage.scratch import materialize
 from tests.builders import day, event, frame
+from tests.compare import bag, rows
 
 
 @pytest.fixture
@@ -52,6 +55,15 @@ def test_json_is_parsed_once(spark, data_dir, plan, name):
     assert plan(catalog()[name](spark, data_dir)).count("parseJson") == 1
 
 
+def test_a_lookup_of_recent_keys_pushes_their_time_down(spark, plan, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["run_at"], "run_at timestamp", time_column="run_at")
+    table.upsert(frame(spark, "run_at timestamp", [(day(number),) for number in range(1, 6)]))
+    found = table.entries(frame(spark, "run_at timestamp", [(day(3),), (day(5),)]))
+    assert rows(found) == bag((day(3),), (day(5),))
+    assert "GreaterThanOrEqual(run_at" in plan(found, "formatted")
+    assert table.entries(frame(spark, "run_at timestamp", [])).isEmpty()
+
+
 def test_the_join_of_a_hot_id_with_its_case_is_split(large_cluster, plan):
     records = large_cluster.range(20_000, numPartitions=4).selectExpr("1L AS source_id", "'7' AS record_id", "id")
     cases = reduce_cases(frame(large_cluster, "case_events", [event(7, "Submetido", day(1))]))
@@ -67,3 +79,20 @@ def test_the_join_of_a_hot_run_with_its_records_is_split(large_cluster, plan):
     joined = Snapshots(runs, records).records_of(latest_runs(runs))
     assert len(joined.collect()) == 20_000
     assert "skew=true" in plan(joined)
+
+
+def test_the_lookup_of_a_hot_source_is_split(large_cluster, plan, tmp_path):
+    table = KeyedTable(large_cluster, str(tmp_path), ["source_id", "id"], "source_id bigint, id bigint")
+    entries = materialize(large_cluster.range(20_000, numPartitions=4).selectExpr("1L AS source_id", "id"))
+    table.upsert(entries)
+    found = table.entries(entries.select("source_id"))
+    assert len(found.collect()) == 20_000
+    assert "skew=true" in plan(found)
+
+
+def test_the_grid_of_one_source_is_made_by_several_tasks(spark):
+    units, days = (spark.range(size).selectExpr("1L AS source_id", f"id AS axis_{size}") for size in (1000, 7))
+    # Stored, because Spark would fold a constant source out of the join key.
+    per_task = rows(grid(materialize(units), materialize(days)).select(F.spark_partition_id()))
+    assert per_task.total() == 7000
+    assert len(per_task) >= min(4, spark.sparkContext.defaultParallelism)
