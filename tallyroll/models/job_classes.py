@@ -20,43 +20,12 @@ def predict_job_class(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     A title's own training rows decide. A naive Bayes model over its words adds the weight of one more row,
     which settles ties and classifies unseen titles, misspelt ones for instance.
     """
-    classes = rules.job_classes
-    counts = [f"class_{index}" for index in range(len(classes))]
-    titles = materialize(_count_titles(records, counts, rules))
-    totals = [total or 0 for total in titles.agg(*map(F.sum, counts)).first()]
-    priors = [(total + 1) / (sum(totals) + len(classes)) for total in totals]
-
-    words = titles.withColumn("word", F.expr(r"explode(array_distinct(split(lower(title), '\\P{L}+')))"))
-    words = words.where("word != ''")
-    word_rows = sum(map(F.sum, counts))
-    evidence = words.groupBy("word").agg(
-        *(
-            F.log((F.sum(count) + prior) / (word_rows + 1) / prior).alias(f"evidence_{count}")
-            for count, prior in zip(counts, priors, strict=True)
-        )
-    )
-    scores = (
-        words.join(materialize(evidence), "word")
-        .groupBy("title")
-        .agg(F.array(*(exact_sum(F.col(f"evidence_{count}")) for count in counts)).alias("scores"))
-    )
-
-    log_odds = F.zip_with(
-        F.lit([math.log(prior) for prior in priors]),
-        F.expr("coalesce(scores, array())"),
-        lambda prior, score: prior + F.coalesce(score, F.lit(0.0)),
-    )
-    scored = (
-        titles.join(scores, "title", "left")
-        .withColumn("scores", log_odds)
-        .withColumn("odds", F.expr("transform(scores, score -> exp(score - array_max(scores)))"))
-        .withColumn("all_odds", F.expr("aggregate(odds, 0D, (total, odd) -> total + odd)"))
-    )
+    counts = [f"class_{index}" for index in range(len(rules.job_classes))]
+    titles = _with_word_chances(materialize(_count_titles(records, counts, rules)), counts)
     probabilities = [
-        F.expr(f"({count} + odds[{index}] / all_odds) / ({' + '.join(counts)} + 1)")
-        for index, count in enumerate(counts)
+        F.expr(f"({count} + word_chances[{index}]) / ({' + '.join(counts)} + 1)") for index, count in enumerate(counts)
     ]
-    return scored.withColumn("best", most_likely(classes, probabilities, rules.default_job_class)).selectExpr(
+    return titles.withColumn("best", most_likely(rules.job_classes, probabilities, rules.default_job_class)).selectExpr(
         "title", "coded", "uncoded", "best.label AS predicted_class", "best.probability AS confidence"
     )
 
@@ -78,3 +47,32 @@ def _count_titles(records: DataFrame, counts: list[str], rules: Rules) -> DataFr
             for name, count in zip(rules.job_classes, counts, strict=True)
         ),
     )
+
+
+def _with_word_chances(titles: DataFrame, counts: list[str]) -> DataFrame:
+    """Add `word_chances`: the naive Bayes probability of each class, given the title's words."""
+    totals = [total or 0 for total in titles.agg(*map(F.sum, counts)).first()]
+    priors = [(total + 1) / (sum(totals) + len(counts)) for total in totals]
+    scores = F.zip_with(
+        F.lit([math.log(prior) for prior in priors]),
+        F.expr("coalesce(evidence, array())"),
+        lambda log_prior, evidence: log_prior + F.coalesce(evidence, F.lit(0.0)),
+    )
+    return (
+        titles.join(_word_evidence(titles, dict(zip(counts, priors, strict=True))), "title", "left")
+        .withColumn("scores", scores)
+        .withColumn("odds", F.expr("transform(scores, score -> exp(score - array_max(scores)))"))
+        .withColumn("word_chances", F.expr("transform(odds, odd -> odd / aggregate(odds, 0D, (a, b) -> a + b))"))
+    )
+
+
+def _word_evidence(titles: DataFrame, priors: dict[str, float]) -> DataFrame:
+    """Per title, the `evidence` for each class: the log of how much likelier its words make that class."""
+    split = F.expr(r"explode(array_distinct(split(lower(title), '\\P{L}+')))")
+    words = titles.withColumn("word", split).where("word != ''")
+    word_rows = sum(map(F.sum, priors))
+    model = words.groupBy("word").agg(
+        *(F.log((F.sum(count) + prior) / (word_rows + 1) / prior).alias(count) for count, prior in priors.items())
+    )
+    weighed = words.select("title", "word").join(materialize(model), "word")
+    return weighed.groupBy("title").agg(F.array(*(exact_sum(F.col(count)) for count in priors)).alias("evidence"))

@@ -71,6 +71,7 @@ def _fit(points: DataFrame, axes: list[str], k: int, tolerance: float) -> Column
     assignment = F.least(F.floor(F.col(axes[0]) * k), F.lit(k - 1)).cast("int")
     previous, previous_used_all = assignment, k == 0
     while True:
+        # Each pass also counts the units that left their previous cluster, which is that clustering's error.
         clusters = (
             points.withColumns({"cluster": assignment, "before": previous})
             .groupBy("cluster")

@@ -77,10 +77,12 @@ def adoption(cells: DataFrame, labels: Sequence[str], scope: Sequence[str] = SOU
 
 
 def unit_adoption(cells: DataFrame, scope: Sequence[str] = SOURCE) -> DataFrame:
+    """The unit table: `adoption` per unit."""
     return adoption(cells, UNIT, scope)
 
 
 def job_adoption(cells: DataFrame, scope: Sequence[str] = SOURCE) -> DataFrame:
+    """The job table: `adoption` per job and class, so one job can appear in several classes."""
     return adoption(cells, JOB, scope)
 
 

@@ -92,6 +92,7 @@ class RunArchive:
         return _whole_records(self.table.rows("pages", f"{PAGE_SCHEMA}, body string"), "body", *PAGE)
 
     def snapshots(self) -> Snapshots:
+        """The archive as input for the history operators."""
         return Snapshots(self.runs(), self.records())
 
     def _unsettled(self, pages: DataFrame) -> DataFrame:

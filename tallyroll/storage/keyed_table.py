@@ -43,6 +43,7 @@ class KeyedTable:
         self.compact_every = compact_every
 
     def exists(self) -> bool:
+        """Whether anything has been committed."""
         return bool(self.versions.committed())
 
     def entries(self, matching: DataFrame | None = None) -> DataFrame:

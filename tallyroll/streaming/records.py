@@ -72,6 +72,7 @@ class LiveUnitAdoption(StreamJob):
         self.units = KeyedTable(spark, f"{root}/units", (*SOURCE, "unit"), UNIT_SCHEMA)
 
     def start(self, landing: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
+        """Start the stream; the first time, fill the table from the roster beforehand."""
         if not self.units.exists():
             self.units.upsert(unit_adoption(tally(None, self.roster, UNIT, self.rules)))
         return super().start(landing, every, max_files)
