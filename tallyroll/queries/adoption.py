@@ -11,48 +11,48 @@ from tallyroll.sources.tables import read_table
 
 
 def unit_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unit's applications against its eligible staff, and its share of the source's total."""
+    """Which units have taken up recognition: applications, staff and rates, ranked within the source."""
     return adoption.unit_adoption(label_tally(spark, data_dir, UNIT))
 
 
 def job_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job's applications against its eligible staff, and its share of the source's total."""
+    """Which jobs have taken up recognition: applications, staff and rates, ranked within the source."""
     return adoption.job_adoption(label_tally(spark, data_dir, JOB))
 
 
 def class_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adoption in the three job classes, empty classes included."""
+    """Whether the career classes apply at different rates; every source gets all three."""
     return adoption.class_adoption(full_tally(spark, data_dir, "job_class"))
 
 
 def coverage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's overall coverage, remaining potential, and units and jobs reached."""
+    """How far each source has come overall, and how many of its staff have yet to apply."""
     return adoption.coverage_totals(adoption.by_dimension(full_tally(spark, data_dir)))
 
 
 def counts_without_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unit and job rankings from applications alone, for a release made without a roster."""
+    """The largest units and jobs by applications, which needs no knowledge of who is eligible."""
     return adoption.rank_without_roster(adoption.by_dimension(record_tally(spark, data_dir)))
 
 
 def roster_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eligible staff per unit and per job."""
+    """How many people could apply, by unit and by job."""
     staff = adoption.tally(None, read_table(spark, data_dir, "roster"))
     return adoption.by_dimension(staff).drop("records")
 
 
 def job_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applications per job, class, requested level and granted level."""
+    """Which levels the people in each job ask for, ranked within the source."""
     return distributions.count_by_job_level(record_tally(spark, data_dir, *JOB, "level"))
 
 
 def value_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frequency and share of each level, unit type and job class, most frequent first."""
+    """How each source's applications divide by level, by type of unit and by class."""
     return distributions.value_distributions(record_tally(spark, data_dir, *distributions.DISTRIBUTED_COLUMNS))
 
 
 def unit_level_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units by requested level in long form, with zeros filled in."""
+    """Which levels each unit asks for, as a full grid in long form."""
     return distributions.unit_level_crosstab(record_tally(spark, data_dir, "unit", "level"))
 
 
@@ -62,26 +62,26 @@ def unit_level_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units and jobs on which applications and roster disagree: missing rules or an outdated roster."""
+    """Units and jobs whose adoption cannot be right or is nil, as leads for fixing rules and rosters."""
     return adoption.unmatched_categories(adoption.by_dimension(full_tally(spark, data_dir)))
 
 
 def network_coverage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adoption for every combination of source, unit type and job class, with all subtotals."""
+    """Adoption over the whole network, ready to slice by source, type of unit and class."""
     return network.coverage_cube(full_tally(spark, data_dir, "unit_type", "job_class"))
 
 
 def benchmark_job_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's adoption in a job, ranked among the sources that employ it."""
+    """How a source's adoption in a job compares with the same job elsewhere."""
     return network.benchmark_jobs(label_tally(spark, data_dir, JOB))
 
 
 def applicant_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adoption per unit counted in people, so that repeats and reapplications do not inflate it."""
+    """The share of each unit's staff who have applied at all, however many times."""
     applications, roster = (read_table(spark, data_dir, name) for name in ("applications", "roster"))
     return applicants.applicant_adoption(applications, roster)
 
 
 def approx_distinct_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated people, units and jobs reached, per source and across all sources."""
+    """Roughly how many different people, units and jobs have applied, from mergeable sketches."""
     return profiling.estimate_reach(read_table(spark, data_dir, "applications"))

@@ -16,35 +16,35 @@ def _dated_facts(spark: SparkSession, data_dir: str, *categories: str) -> DataFr
 
 
 def processing_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per case, with its outcome and the days from submission to decision."""
+    """Where each application stands according to the status log, and how long its decision took."""
     return cases.reduce_cases(read_table(spark, data_dir, "case_events"))
 
 
 def unit_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applications, approvals and mean processing time per unit and month of submission."""
+    """Whether some units' applications fare worse or wait longer, by the month they were handed in."""
     return cases.unit_monthly(_dated_facts(spark, data_dir, *UNIT))
 
 
 def job_level_approval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approval rate per job, class and requested level, and how often another level was granted."""
+    """Which combinations of job and level get approved, and which get a level they did not ask for."""
     return cases.job_level_approval(_dated_facts(spark, data_dir, *JOB, "level"))
 
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's applications submitted, concluded and approved, by month of submission."""
+    """What became of the applications that each source received in each month."""
     return cases.monthly_series(_dated_facts(spark, data_dir))
 
 
 def open_case_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many cases each source opened, closed and still had waiting, month by month."""
+    """Whether each source keeps up: its waiting cases at the end of every month."""
     return cases.open_case_backlog(processing_days(spark, data_dir))
 
 
 def approx_processing_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and tail of processing time, per source and across all sources."""
+    """How long applicants typically wait and how long the unlucky ones do, in days."""
     return cases.processing_quantiles(processing_days(spark, data_dir))
 
 
 def resubmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each application traced back to the person's first one. It holds raw ids and is for internal use."""
+    """Each application traced back to the person's first one. It shows raw ids: do not publish it."""
     return applicants.resubmission_chains(read_table(spark, data_dir, "applications"))

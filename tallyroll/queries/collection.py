@@ -26,42 +26,42 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One answer per page after retries and redeliveries, and what that answer holds."""
+    """Which fetch stands for each page and what it brought, so that a retry is never counted twice."""
     return describe_pages(_pages(spark, data_dir))
 
 
 def consolidate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's pages as one numbered list of records, reduced to the allowed fields."""
+    """The records of every run, numbered as the source listed them and stripped of personal fields."""
     return runs.number_records(runs.stored_answers(_pages(spark, data_dir)))
 
 
 def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on each collection run: failed, incomplete, empty or accepted."""
+    """Whether each run got everything its source promised; only an accepted run may become a release."""
     judged = runs.judge_runs(select_answers(parse_fetches(_pages(spark, data_dir))))
     return judged.select(*RUN, "pages", "received", "declared", "verdict")
 
 
 def collect_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every accepted run whole, and return the manifest that marks each source's latest."""
+    """Keep the accepted runs for later reprocessing, and list them with each source's newest marked."""
     archive = RunArchive(spark, scratch_folder(spark))
     archive.collect(_pages(spark, data_dir))
     return archive.manifest().drop("received")
 
 
 def import_offline_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive each delivered JSON file as a snapshot of its own, and tell which could not be read."""
+    """Take delivered JSON files into the archive, for sources that cannot be fetched page by page."""
     archive = FileArchive(spark, scratch_folder(spark))
     archive.import_files(read_table(spark, data_dir, "raw_files"))
     return archive.manifest().select("file_id", "source_id", "archived", "records", "endpoint", "pages")
 
 
 def read_snapshot_files(spark: SparkSession, data_dir: str, run_time: datetime = EXAMPLE_RUN_TIME) -> DataFrame:
-    """One row per record of the delivered snapshot files, whether envelopes or bare lists."""
+    """The allowed fields of all records in the delivered files, with the time they were collected."""
     return process.read_snapshot_files(read_table(spark, data_dir, "raw_files"), scratch_folder(spark), run_time)
 
 
 def pick_latest_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's file to process: the latest alias, else the newest dated file, else any JSON file."""
+    """Which of its delivered files each source's next release would be made from."""
     return snapshot_files.pick_latest_file(read_table(spark, data_dir, "raw_files"))
 
 
@@ -72,7 +72,7 @@ def latest_snapshot(spark: SparkSession, data_dir: str, as_of: datetime | None =
 
 
 def merge_latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standing record table after each source's newest complete snapshot has replaced its rows."""
+    """Every source's records as last seen whole, for work that needs the present state only."""
     standing = StandingRecords(spark, scratch_folder(spark))
     standing.start_from(records(spark, data_dir))
     standing.merge(runs.landed_snapshots(_pages(spark, data_dir)))
@@ -80,28 +80,28 @@ def merge_latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records added, removed and changed between each complete snapshot and the one before."""
+    """How much each source's records turn over from one accepted run to the next."""
     return history.snapshot_changes(runs.landed_snapshots(_pages(spark, data_dir)))
 
 
 def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily full copies compacted into a stored table with one row per version of a record."""
+    """When each record looked the way it did, at a fraction of the size of the daily copies."""
     versions = RecordHistory(spark, scratch_folder(spark))
     versions.update(runs.landed_snapshots(_pages(spark, data_dir)))
     return versions.read()
 
 
 def unit_adoption_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unit's records and adoption across its source's complete snapshots."""
+    """Where adoption is growing or shrinking: each unit's figures in every accepted run."""
     snapshots = runs.landed_snapshots(_pages(spark, data_dir))
     return history.unit_adoption_trend(snapshots, read_table(spark, data_dir, "roster"))
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed fetches, streaks of rejected runs, and sources whose release has gone stale."""
+    """The health of each source's collection, to find releases that have quietly stopped updating."""
     return runs.source_freshness(_pages(spark, data_dir))
 
 
 def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fields that a source's records gain or lose between snapshots, which no count would reveal."""
+    """Record fields that appear or vanish between runs, since a renamed field cleans to a placeholder."""
     return history.schema_drift(runs.landed_snapshots(_pages(spark, data_dir), field_paths))

@@ -17,33 +17,33 @@ DISPLAY_COLUMNS = ("position", "records", "band", "population_text", "adoption_t
 
 
 def filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline cards for every choice of unit type and unit."""
+    """The numbers on the cards under each setting of the two filters, so that a click is only a lookup."""
     units = roll_up(label_tally(spark, data_dir, UNIT), *SOURCE, *UNIT)
     return explore.filtered_kpis(units, coverage_totals(spark, data_dir))
 
 
 def dominant_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's most requested level and its share of all applications."""
+    """The level that each source's staff ask for most, with the caption for its card."""
     return distributions.dominant_level(record_tally(spark, data_dir, "level"))
 
 
 def top_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 units with the most applications under each unit-type filter, with rank tiers."""
+    """The bars of the ranking chart: the 15 leading units per type filter, tiered for colouring."""
     return explore.top_units(unit_adoption(spark, data_dir))
 
 
 def top_units_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Level counts of the ten largest units under each unit-type filter."""
+    """The bars of the stacked chart: the ten leading units per type filter, split by level."""
     return explore.top_units_by_level(full_tally(spark, data_dir, *UNIT, "level"))
 
 
 def top_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten jobs with the most applications in each source, with their adoption."""
+    """The bars of the job chart: each source's ten leading jobs."""
     return explore.top_jobs(job_adoption(spark, data_dir))
 
 
 def facet_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The options of the unit filter in ranking order, each labelled with its count."""
+    """The entries of the drop-down list of units, largest first."""
     return explore.facet_options(unit_adoption(spark, data_dir))
 
 
@@ -54,13 +54,13 @@ def unit_table_view(
     search: str = " A ",
     sort_by: str = "adoption_pct",
 ) -> DataFrame:
-    """The unit table filtered, searched, sorted, banded and formatted for display."""
+    """The unit table as a visitor sees it after choosing a type, a search term and a sort column."""
     view = explore.table_view(unit_adoption(spark, data_dir), UNIT, {"unit_type": unit_type}, search, sort_by)
     return view.select(*SOURCE, "unit", *DISPLAY_COLUMNS)
 
 
 def job_table_view(spark: SparkSession, data_dir: str, search: str = "", sort_by: str = "population") -> DataFrame:
-    """The job table searched, sorted, banded and formatted for display."""
+    """The job table as a visitor sees it after choosing a search term and a sort column."""
     view = explore.table_view(job_adoption(spark, data_dir), JOB, search=search, sort_by=sort_by)
     return view.select(*SOURCE, *JOB, *DISPLAY_COLUMNS)
 
@@ -68,12 +68,12 @@ def job_table_view(spark: SparkSession, data_dir: str, search: str = "", sort_by
 def search_job_table(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = (" TÉCNICO ", "tecnico", "classe c", "%", "")
 ) -> DataFrame:
-    """The job table searched for several literal terms, ignoring case but not accents."""
+    """What the search box finds among jobs and classes for each term; accents count, case does not."""
     jobs = job_adoption(spark, data_dir).select(*SOURCE, *JOB, "records", "population", "adoption_pct")
     return explore.search_terms(jobs, JOB, terms)
 
 
 def sort_job_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's job table in Portuguese dictionary order."""
+    """The job table from A to Z as a Portuguese reader expects it, with accented names in their place."""
     jobs = job_adoption(spark, data_dir).select(*SOURCE, *JOB, "records")
     return sort_table(jobs, "job", by_count(*JOB))

@@ -16,75 +16,75 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_release_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV tables of all releases as cells, whatever their layout."""
+    """Every cell of every handed-in table, so that files with different headers can be queried together."""
     return read_cells(_files(spark, data_dir))
 
 
 def read_summary_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label-to-count maps of each summary as a table with shares."""
+    """The slices of each release's level, unit-type and class charts, as its summary states them."""
     return published.summary_distributions(_files(spark, data_dir))
 
 
 def read_published_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each release's unit and job rankings from its summary, else from its CSV tables, in one layout."""
+    """Each release's ranked units and jobs in one shape, wherever and however it stored them."""
     return published.published_rankings(_files(spark, data_dir))
 
 
 def lookup_unit_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each ranked unit, from the unit table, the row itself or the unit code."""
+    """The type under which the dashboard's filter finds each ranked unit, and where that came from."""
     return published.lookup_unit_type(_files(spark, data_dir))
 
 
 def sort_published_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published units sorted by their loosely written adoption rates."""
+    """Each release's units from highest to lowest adoption, even where rates read like "34,2%"."""
     return published.sort_published_rates(_files(spark, data_dir))
 
 
 def release_sync_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each release was collected, in the viewer's time zone, and whether it carries a warning."""
+    """The date and the warning banner that tell a visitor how fresh each release is."""
     return published.sync_status(_files(spark, data_dir))
 
 
 def load_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unfiltered headline figures of each release that can be opened."""
+    """The cards that a visitor first sees for each release whose summary can be opened."""
     return validate.load_dashboard(_files(spark, data_dir), scratch_folder(spark))
 
 
 def check_required_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each release has all five required files, none of them empty."""
+    """Which of its five files each release lacks or left empty."""
     return release_checks.check_required_files(_files(spark, data_dir))
 
 
 def check_personal_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published columns whose names point to personal data, and how many values they expose."""
+    """Which published columns look personal by their header, and how much they give away."""
     return release_checks.check_personal_columns(_files(spark, data_dir))
 
 
 def check_small_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether published aggregates show an ungrouped count below five."""
+    """How many rows of each unit and job table are small enough to point to individuals."""
     return release_checks.check_small_cells(_files(spark, data_dir))
 
 
 def check_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each published aggregate and the summary agree with the fact table's row count."""
+    """Whether all files of a release tell of the same number of applications."""
     return release_checks.check_totals(_files(spark, data_dir))
 
 
 def check_rate_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether published approval rates lie between 0 and 100."""
+    """Whether any table claims an impossible approval rate."""
     return release_checks.check_rate_range(_files(spark, data_dir))
 
 
 def check_release_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether published tables have their expected columns, with values of the right type."""
+    """Whether a program could load each table: are its columns there, and do their values parse?"""
     return release_checks.check_release_schema(_files(spark, data_dir))
 
 
 def reconcile_unit_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units whose published count differs from their published facts, which equal totals can hide."""
+    """Units with a wrong count, including errors that cancel out in the release's total."""
     return release_checks.reconcile_unit_cells(_files(spark, data_dir))
 
 
 def validate_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One verdict per release on its files, column names, totals and rates."""
+    """The gate for handed-in releases: which checks each passes, and whether it may be shown."""
     return validate.validate_releases(_files(spark, data_dir), scratch_folder(spark))

@@ -11,26 +11,26 @@ from tallyroll.sources.tables import read_table
 
 
 def predict_job_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely class of each job title, for jobs that would otherwise default to class D."""
+    """A better guess than the default class for job descriptions that carry no career code."""
     return job_classes.predict_job_class(records(spark, data_dir))
 
 
 def impute_missing_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely requested level of each job, as an alternative to one default for all."""
+    """A better guess than the default level for applications that state none, given the job."""
     return levels.impute_missing_levels(records(spark, data_dir))
 
 
 def predict_approval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of approval by class, level and attachments, to project the pending applications."""
+    """How likely the pending applications are to be approved, judging by similar decided ones."""
     applications, events = (read_table(spark, data_dir, name) for name in ("applications", "case_events"))
     return approval.predict_approval(applications, events)
 
 
 def cluster_unit_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The units of all sources in four peer groups with a similar mix of requested levels."""
+    """Four groups of units that ask for similar levels, so that like can be compared with like."""
     return unit_profiles.cluster_unit_profiles(record_tally(spark, data_dir, "unit", "level"))
 
 
 def forecast_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's submissions in the next three months, from its straight-line trend."""
+    """How many applications each source should plan for in the next three months."""
     return forecast.forecast_submissions(processing_days(spark, data_dir))

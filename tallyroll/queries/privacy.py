@@ -14,45 +14,45 @@ from tallyroll.storage.scratch import scratch_folder
 
 
 def personal_field_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which raw fields are personal by name, and how many values each holds."""
+    """How much personal data the raw records hold, field by field, without showing any."""
     # No schema is declared, because the audit must also see fields that nobody expected.
     return privacy.field_exposure(spark.read.parquet(table_path(data_dir, "applications")))
 
 
 def check_personal_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names, staff numbers and e-mail addresses that would survive cleaning inside published columns."""
+    """How often personal data typed into a free-text field would end up in a release."""
     return privacy.leaked_values(read_table(spark, data_dir, "applications"))
 
 
 def check_pseudonym_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many distinct applications would share a pseudonym of 4, 8 or 16 hex digits."""
+    """Whether shorter pseudonyms would merge different applications, at 4, 8 and 16 digits."""
     return privacy.pseudonym_collisions(records(spark, data_dir), EXAMPLE_SALT)
 
 
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each source's row-level fact table is from 5-anonymity."""
+    """How many published facts are rare enough that a colleague could recognise the applicant."""
     return privacy.reidentification_risk(full_tally(spark, data_dir, "unit", *JOB, "level"))
 
 
 def generalize_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table made 5-anonymous by masking ever more columns of rare rows, dropping none."""
+    """A fact table that is safer to publish: rare rows lose detail until five look alike."""
     return suppression.generalize_facts(record_tally(spark, data_dir, *CATEGORIES))
 
 
 def suppress_small_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verified unit table in which units with fewer than five applications are merged."""
+    """The unit table with its small units folded into one row, checked before it is published."""
     table = suppression.suppress_small_units(label_tally(spark, data_dir, UNIT))
     return publish_suppressed(table, records(spark, data_dir), scratch_folder(spark)).drop("grouped")
 
 
 def suppress_small_job_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verified job-by-level table in which combinations with fewer than five applications are merged."""
+    """The job-by-level table with its small rows folded into one, checked before it is published."""
     table = suppression.suppress_small_job_levels(record_tally(spark, data_dir, *JOB, "level"))
     return publish_suppressed(table, records(spark, data_dir), scratch_folder(spark))
 
 
 def protect_linked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crosstabs of successive releases, with enough cells hidden that no small count can be derived."""
+    """Every release's crosstab with blanks placed so that subtraction gives no small count away."""
     snapshots = landed_snapshots(read_table(spark, data_dir, "api_pages"))
     roster = read_table(spark, data_dir, "roster")
     crosstabs = linked_tables.release_crosstabs(records(spark, data_dir), snapshots, roster)

@@ -28,7 +28,7 @@ def _published(spark: SparkSession, data_dir: str) -> ReleaseStore:
 
 
 def publish_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every source's fact table, three aggregates and summary from the standing records."""
+    """Make a checked release for all sources from the standing records, and show what its files say."""
     return publish.describe_release(_published(spark, data_dir))
 
 
@@ -43,31 +43,31 @@ def summary_document(
     collected_at: str = "2025-09-30T02:00:00+00:00",
     generated_at: str = "2025-10-10T00:00:00+00:00",
 ) -> DataFrame:
-    """Publish one JSON document per source that nests all the aggregates its dashboard needs."""
+    """Everything that a source's dashboard draws, as one JSON document that loads in one request."""
     inputs = records(spark, data_dir), _roster(spark, data_dir)
     return publish.publish_summaries(*inputs, scratch_folder(spark), collected_at, generated_at)
 
 
 def publish_dated_facts(spark: SparkSession, data_dir: str, salt: str | None = EXAMPLE_SALT) -> DataFrame:
-    """Publish the fact table with real outcomes, month of submission and processing time."""
+    """Publish facts that say how and how fast each application was decided, without exact dates."""
     events = read_table(spark, data_dir, "case_events")
     return publish.publish_dated_facts(records(spark, data_dir), events, scratch_folder(spark), salt)
 
 
 def process_latest_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a release from each source's latest raw file, and tell which sources had no usable one."""
+    """Make releases for the sources that deliver files, and report how each of them fared."""
     files = read_table(spark, data_dir, "raw_files")
     return process.process_latest_files(files, _roster(spark, data_dir), _new_store(spark), scratch_folder(spark))
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect, anonymise, aggregate, validate and publish; a bad collection keeps the last good release."""
+    """Run the nightly path from landed pages to checked releases, and show what each source now serves."""
     pages, archive = read_table(spark, data_dir, "api_pages"), RunArchive(spark, scratch_folder(spark))
     return refresh.daily_refresh(pages, _roster(spark, data_dir), archive, _new_store(spark))
 
 
 def backfill_release_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one release version for every accepted run, and list the history."""
+    """Publish what each accepted run would have shown on its day, so that past figures can be cited."""
     history = refresh.ReleaseHistory(spark, scratch_folder(spark))
     history.backfill(landed_snapshots(read_table(spark, data_dir, "api_pages")), _roster(spark, data_dir))
     return history.versions()

@@ -28,39 +28,39 @@ def _catch_up(job: StreamJob, data_dir: str) -> DataFrame:
 
 
 def refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published unit table when each complete snapshot replaces its source's release as pages land."""
+    """The unit table that ends up published when releases follow the pages without waiting for the night."""
     roster = read_table(spark, data_dir, "roster")
     units = _catch_up(ContinuousRefresh(spark, scratch_folder(spark), roster, scratch_folder(spark)), data_dir)
     return units.select(*SOURCE, *UNIT, "run_at", "population", "records", "adoption_pct", "share_pct")
 
 
 def stream_run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every collection run, kept current while its pages land."""
+    """Where every run stands, judged again whenever one of its pages lands."""
     runs = _catch_up(RunCompleteness(spark, scratch_folder(spark)), data_dir)
     return runs.select(*RUN, "pages", "received", "declared", "verdict", "last_landed_at")
 
 
 def stream_anonymize_files(spark: SparkSession, data_dir: str, salt: str | None = EXAMPLE_SALT) -> DataFrame:
-    """The facts of raw snapshot files, appended exactly once as the files arrive."""
+    """The facts that pile up as snapshot files are delivered, no file counted twice."""
     return _catch_up(FileAnonymizer(spark, scratch_folder(spark), salt), data_dir)
 
 
 def stream_unit_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unit adoption, kept current while the records of one large snapshot stream in."""
+    """The unit table that a dashboard can follow while a large load of records is still running."""
     roster = read_table(spark, data_dir, "roster")
     return _catch_up(LiveUnitAdoption(spark, scratch_folder(spark), roster), data_dir)
 
 
 def stream_case_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each case's current outcome and processing time, upserted from the stream of status events."""
+    """Where each application stands, updated event by event whatever their order."""
     return _catch_up(CaseUpsert(spark, scratch_folder(spark)), data_dir)
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Submissions and decisions per source and day, with events logged over a week late set aside."""
+    """Each source's workload per day; events logged over a week late are counted apart."""
     return _catch_up(DailyActivity(spark, scratch_folder(spark)), data_dir)
 
 
 def stream_overdue_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts for the cases that got no decision within 90 days of their submission."""
+    """The applications to chase, because 90 days have passed without a decision."""
     return _catch_up(OverdueCases(spark, scratch_folder(spark)), data_dir)
