@@ -12,12 +12,12 @@ from importlib.resources import files
 SQL_FOLDER = files("tallyroll.queries") / "sql"
 
 
-def has_reference_sql(name: str) -> bool:
+def has_duckdb_sql(name: str) -> bool:
     return (SQL_FOLDER / f"{name}.sql").is_file()
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     """One self-contained statement over views that are named like the input tables."""
-    folder = SQL_FOLDER if has_reference_sql(name) else SQL_FOLDER / "parts"
+    folder = SQL_FOLDER if has_duckdb_sql(name) else SQL_FOLDER / "parts"
     text = (folder / f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda included: f"(\n{reference_sql(included[1])})", text)
+    return re.sub(r"\{\{(\w+)\}\}", lambda included: f"(\n{duckdb_sql(included[1])})", text)

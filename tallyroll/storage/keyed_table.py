@@ -93,9 +93,9 @@ class KeyedTable:
             self._write_entries(entries, version)
 
     def obsolete_paths(self) -> list[str]:
-        """Committed versions that no reader needs any more, for the operator's retention policy."""
+        """Superseded and abandoned versions, which no reader needs, for the operator's retention policy."""
         log_folders = {path.rpartition("/")[0] for path in self._log_paths()}
-        unused = set(self.versions.committed()) - set(_versions_of(self._newest()))
+        unused = {*self.versions.committed(), *self.versions.abandoned()} - set(_versions_of(self._newest()))
         return [path for path in map(self.versions.path, sorted(unused)) if path not in log_folders]
 
     def _write_entries(self, entries: DataFrame, version: int) -> None:

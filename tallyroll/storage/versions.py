@@ -35,6 +35,12 @@ class VersionedFolder:
     def committed(self) -> list[int]:
         return self.holding(COMMITTED)
 
+    def abandoned(self) -> list[int]:
+        """The versions that were never committed, although a later one was."""
+        committed = set(self.committed())
+        newest = max(committed, default=0)
+        return [version for version in self.holding(STARTED) if version < newest and version not in committed]
+
     def current(self) -> str:
         """The path of the newest committed version."""
         versions = self.committed()

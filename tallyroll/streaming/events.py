@@ -115,8 +115,12 @@ class OverdueCases(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch, log = self.stored(batch), self.cases.log()
-        clock = log.select("last_event").union(batch.select("last_event")).agg(F.max("last_event")).first()[0]
-        expiring = log.where((F.col("state") == "waiting") & (F.col("due") < clock))
+        before, latest = (table.agg(F.max("last_event")).first()[0] for table in (log, batch))
+        if latest is None:
+            return
+        before = latest if before is None else before
+        clock = max(before, latest)
+        expiring = log.where(f"state = 'waiting' AND due >= {before} AND due < {clock}")
         known = self.cases.entries(batch.select(*CASE).union(expiring.select(*CASE)))
         events = known.withColumn("decision", F.explode_outer("decisions")).select(batch.columns).union(batch)
         self.cases.upsert(_judge_deadlines(events, clock))

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 import duckdb
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyroll.queries.reference_sql import reference_sql
+from tallyroll.queries.duckdb_sql import duckdb_sql
 from tallyroll.sources.tables import SCHEMAS, table_path
 
 
@@ -20,8 +20,8 @@ def duck(data_dir, sql):
 
 
 def expected_rows(data_dir, name):
-    """The rows of one reference statement as dicts."""
-    return duck(data_dir, reference_sql(name)).to_pylist()
+    """The rows of one of the library's DuckDB statements as dicts."""
+    return duck(data_dir, duckdb_sql(name)).to_pylist()
 
 
 def comparable(value):
@@ -40,8 +40,8 @@ def column_types(table):
     return from_arrow_schema(table.schema).simpleString()
 
 
-def assert_matches_reference(frame, data_dir, name):
-    actual, expected = frame.toArrow(), duck(data_dir, reference_sql(name))
+def assert_matches_sql(frame, data_dir, name):
+    actual, expected = frame.toArrow(), duck(data_dir, duckdb_sql(name))
     assert column_types(actual) == column_types(expected), f"{column_types(actual)} != {column_types(expected)}"
     got, wanted = (Counter(map(comparable, table.to_pylist())) for table in (actual, expected))
     surplus, missing = got - wanted, wanted - got

@@ -12,7 +12,7 @@ from tallyroll.models.levels import impute_missing_levels
 from tallyroll.models.unit_profiles import cluster_unit_profiles
 from tallyroll.operators.facts import project_allowlist
 from tallyroll.queries import adoption, models
-from tallyroll.queries.reference_sql import reference_sql
+from tallyroll.queries.duckdb_sql import duckdb_sql
 from tallyroll.rules import DEFAULT_RULES
 from tests.builders import application, day, event, frame
 from tests.compare import bag, duck, rows
@@ -24,8 +24,8 @@ def read_facts(folder):
             nullif(identificacao.siape, '') AS staff_number, coalesce(level_raw, '') = '' AS missing,
             regexp_matches(nullif(job_raw, ''), '7014|7012|7010|6470|PCMED') AS coded,
             coalesce(len(documentos), 0) AS attachments
-        FROM ({reference_sql("facts")}) f
-        LEFT JOIN ({reference_sql("processing_days")}) c ON c.source_id = f.source_id AND application_id = id
+        FROM ({duckdb_sql("facts")}) f
+        LEFT JOIN ({duckdb_sql("processing_days")}) c ON c.source_id = f.source_id AND application_id = id
     """
     return duck(folder, sql).to_pylist()
 

@@ -1,15 +1,15 @@
-"""Every named query against its reference SQL, on realistic, odd and empty tables."""
+"""Every named query against its DuckDB SQL, on realistic, odd and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyroll.queries import catalog
-from tallyroll.queries.reference_sql import has_reference_sql
-from tests.compare import assert_matches_reference
+from tallyroll.queries.duckdb_sql import has_duckdb_sql
+from tests.compare import assert_matches_sql
 
 QUERIES = catalog()
-WITH_SQL = [name for name in QUERIES if has_reference_sql(name)]
+WITH_SQL = [name for name in QUERIES if has_duckdb_sql(name)]
 CASES = [
     *((tables, name) for tables in ("data_dir", "odd_data_dir") for name in WITH_SQL),
     *(("empty_data_dir", name) for name in QUERIES),
@@ -18,8 +18,8 @@ CASES = [
 
 def run_and_compare(spark, folder, name):
     result = QUERIES[name](spark, folder)
-    if has_reference_sql(name):
-        assert_matches_reference(result, folder, name)
+    if has_duckdb_sql(name):
+        assert_matches_sql(result, folder, name)
     else:
         result.collect()
 

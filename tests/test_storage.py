@@ -53,9 +53,9 @@ def test_replacing_a_key_replaces_all_its_rows_or_none(spark, tmp_path):
         replace([1], [(1, "half done")], stopped=True)
     replace([2, 3], [(2, "new")])
     assert rows(table.rows("rows", SCHEMA)) == bag((1, "a"), (1, "a"), (2, "new"))
-    assert table.obsolete_paths() == []
+    assert table.obsolete_paths() == [f"{tmp_path}/version=2"]
     replace([1], [])
-    assert table.obsolete_paths() == [f"{tmp_path}/version=1"]
+    assert table.obsolete_paths() == [f"{tmp_path}/version=1", f"{tmp_path}/version=2"]
 
 
 def test_private_data_is_refused_inside_a_published_folder(spark, tmp_path):

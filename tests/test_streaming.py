@@ -5,12 +5,14 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from tallyroll.sources.tables import read_table
 from tallyroll.streaming.events import CaseUpsert, DailyActivity, OverdueCases
 from tallyroll.streaming.pages import ContinuousRefresh, RunCompleteness
 from tallyroll.streaming.records import FileAnonymizer, LiveUnitAdoption
 from tests.builders import application, day, envelope, event, frame, page, person, raw_file, record, write_parquet
-from tests.compare import bag, rows
+from tests.compare import assert_matches_sql, bag, rows
 from tests.faults import STOP, stopped_before_commit
 
 
@@ -45,6 +47,14 @@ def feed(tmp_path, monkeypatch):
     return land_and_run
 
 
+@pytest.mark.parametrize(
+    ("job_type", "name"), [(CaseUpsert, "stream_case_upsert"), (OverdueCases, "stream_overdue_cases")]
+)
+def test_the_order_of_arrival_does_not_matter(spark, root, odd_data_dir, job_type, name):
+    events = read_table(spark, odd_data_dir, "case_events")
+    assert_matches_sql(job_type(spark, root).replay(events, F.hash("event_id"), batches=5), odd_data_dir, name)
+
+
 def test_a_verdict_follows_the_pages_as_they_land(spark, root, feed):
     job = RunCompleteness(spark, root)
     first = page(1, 1, 1, envelope([record(1)], count=2))
