@@ -46,6 +46,7 @@ OPTIONS = {
     "file-name": "prefer each source's file of this name to its latest",
     "input": "process this one JSON file instead of searching --raw-dir",
     "landing": "folder in which Parquet files of the input table arrive",
+    "master": "Spark master; by default that of spark-submit",
     "max-files": "most input files to take in one batch",
     "output": "folder to write to",
     "pages": "Parquet table of landed API pages",
@@ -54,6 +55,8 @@ OPTIONS = {
     "release": "output folder of the process, publish or refresh command",
     "reports": "folder for reports",
     "roster": "CSV file, folder of CSV files or .parquet table of eligible staff",
+    "rules": "JSON file of cleaning rules to override",
+    "source-id": "source of plain files that are not in a numbered folder; by default 1",
     "state": "private folder for the stream's checkpoint and tables",
 }
 
@@ -123,10 +126,9 @@ def publish_dated(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write a published release as the five files that publishers exchange, in a folder per source."""
-    store = ReleaseStore(spark, args.release)
-    if not store.table.exists():
+    if not VersionedFolder(spark, args.release).committed():
         raise CheckFailed(f"nothing has been published in {args.release}")
-    log.info("exported to %s", export_release(store, args.output))
+    log.info("exported to %s", export_release(ReleaseStore(spark, args.release), args.output))
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
@@ -199,22 +201,22 @@ def _streaming(job_type: type[StreamJob]) -> Command:
 # Each command with its required and its optional options.
 COMMANDS: dict[str, tuple[Command, str, str]] = {
     "collect": (collect, "pages archive", ""),
-    "import": (import_files, "raw-dir archive", ""),
-    "process": (process, "output reports", "raw-dir input file-name roster"),
-    "publish": (publish, "records output", "roster"),
-    "publish-dated": (publish_dated, "records events output", ""),
+    "import": (import_files, "raw-dir archive", "source-id"),
+    "process": (process, "output reports", "raw-dir input file-name roster source-id rules"),
+    "publish": (publish, "records output", "roster source-id rules"),
+    "publish-dated": (publish_dated, "records events output", "rules"),
     "export": (export, "release output", ""),
     "validate": (validate, "data-dir reports", ""),
     "dashboard": (dashboard, "data-dir reports output", ""),
-    "refresh": (refresh, "pages archive output", "roster"),
-    "backfill": (backfill, "output", "pages archive roster"),
+    "refresh": (refresh, "pages archive output", "roster source-id rules"),
+    "backfill": (backfill, "output", "pages archive roster source-id rules"),
     "merge": (merge, "archive", "pages records"),
-    "history": (history, "archive", "pages"),
-    "stream-refresh": (_streaming(ContinuousRefresh), "landing state output", "every max-files roster"),
+    "history": (history, "archive", "pages rules"),
+    "stream-refresh": (_streaming(ContinuousRefresh), "landing state output", "every max-files roster source-id rules"),
     "stream-runs": (_streaming(RunCompleteness), "landing state", "every max-files"),
-    "stream-files": (_streaming(FileAnonymizer), "landing state", "every max-files"),
-    "stream-units": (_streaming(LiveUnitAdoption), "landing state", "every max-files roster"),
-    "stream-cases": (_streaming(CaseUpsert), "landing state", "every max-files"),
+    "stream-files": (_streaming(FileAnonymizer), "landing state", "every max-files rules"),
+    "stream-units": (_streaming(LiveUnitAdoption), "landing state", "every max-files roster source-id rules"),
+    "stream-cases": (_streaming(CaseUpsert), "landing state", "every max-files rules"),
     "stream-activity": (_streaming(DailyActivity), "landing state", "every max-files"),
     "stream-overdue": (_streaming(OverdueCases), "landing state", "every max-files"),
     "query": (query, "data-dir", "output"),
@@ -230,18 +232,16 @@ def _read_rules(path: str) -> Rules:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--master", help="Spark master; by default that of spark-submit")
-    shared.add_argument("--rules", type=_read_rules, default=DEFAULT_RULES, help="JSON file of rules to override")
-    shared.add_argument("--source-id", type=int, default=1, help="source of plain files outside numbered folders")
-
+    converters = {"rules": _read_rules, "source-id": int, "max-files": int}
     parser = argparse.ArgumentParser(prog="tallyroll", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, required, optional) in COMMANDS.items():
-        command = commands.add_parser(name, parents=[shared], help=_summary_line(run))
-        command.set_defaults(run=run)
-        for option in (*required.split(), *optional.split()):
-            command.add_argument(f"--{option}", required=option in required.split(), help=OPTIONS[option])
+        command = commands.add_parser(name, help=_summary_line(run), description=_summary_line(run))
+        for option in (*required.split(), *optional.split(), "master"):
+            command.add_argument(
+                f"--{option}", type=converters.get(option), required=option in required.split(), help=OPTIONS[option]
+            )
+        command.set_defaults(run=run, rules=DEFAULT_RULES, source_id=1)
 
     named = commands.choices["query"]
     named.add_argument("name", choices=catalog(), metavar="name", help="one of the queries below")

@@ -91,6 +91,13 @@ def test_commands_write_their_output(run, odd_data_dir, tmp_path, command, writt
     assert list((tmp_path / written).glob("part-*"))
 
 
+def test_there_is_nothing_to_export_or_validate_in_an_empty_folder(run, tmp_path):
+    (tmp_path / "empty").mkdir()
+    assert run(f"export --release {tmp_path}/empty --output {tmp_path}/files") == 1
+    assert run(f"validate --data-dir {tmp_path}/empty --reports {tmp_path}/reports") == 1
+    assert not list((tmp_path / "empty").iterdir())
+
+
 def test_help_lists_the_named_queries(run, capsys):
     with pytest.raises(SystemExit):
         run("query --help")
