@@ -51,14 +51,10 @@ def describe_release(store: ReleaseStore) -> DataFrame:
     return reduce(DataFrame.union, datasets)
 
 
-def exchanged_files(store: ReleaseStore) -> DataFrame:
-    """The published releases rendered as the files that publishers exchange, one row per file."""
-    return render_release_files(store.read("fact"), store.read("job_levels"), store.read("summary"))
-
-
 def export_release(store: ReleaseStore, output: str) -> str:
-    """Publish `exchanged_files` as plain files, and return the folder that has a sub-folder per source."""
-    named = exchanged_files(store).selectExpr("concat(release_id, '/', file_name) AS path", "content")
+    """Write the releases as the plain files that publishers exchange; return the parent of the sources' folders."""
+    rendered = render_release_files(store.read("fact"), store.read("job_levels"), store.read("summary"))
+    named = rendered.selectExpr("concat(release_id, '/', file_name) AS path", "content")
     with publishing(store.spark, output) as folder:
         write_named_files(named, folder)
     return folder

@@ -82,7 +82,9 @@ class ReleaseStore:
         in_parallel(self.spark, *writes)
 
 
-def release_tally(records: DataFrame, roster: DataFrame, scope: Sequence[str], rules: Rules) -> DataFrame:
+def release_tally(
+    records: DataFrame, roster: DataFrame, scope: Sequence[str] = SOURCE, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The one stored tally, with a row per label and level, from which all aggregates of a release are rolled up.
 
     It comes partitioned by scope, which every grouping, ranking and join after it can reuse.

@@ -1,16 +1,25 @@
-"""Jobs that write, check and publish releases. Each returns figures read back from what it wrote."""
+"""Releases. The jobs that write, check and publish one return figures read back from what they wrote."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyroll.keys import JOB
+from tallyroll.operators import summary
+from tallyroll.operators.adoption import one_dimension
+from tallyroll.operators.distributions import count_by_job_level
+from tallyroll.operators.exchange import render_release_files
+from tallyroll.operators.facts import build_fact
 from tallyroll.operators.runs import landed_snapshots
 from tallyroll.plans import process, publish, refresh
 from tallyroll.plans.collect import RunArchive
-from tallyroll.plans.releases import ReleaseStore
+from tallyroll.plans.releases import ReleaseStore, release_tally
 from tallyroll.queries.inputs import EXAMPLE_SALT, records
 from tallyroll.sources.tables import read_table
-from tallyroll.storage.scratch import scratch_folder
+from tallyroll.storage.scratch import materialize, scratch_folder
+
+EXAMPLE_COLLECTED_AT = "2025-09-30T02:00:00+00:00"
+EXAMPLE_GENERATED_AT = "2025-10-10T00:00:00+00:00"
 
 
 def _roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,27 +30,29 @@ def _new_store(spark: SparkSession) -> ReleaseStore:
     return ReleaseStore(spark, scratch_folder(spark))
 
 
-def _published(spark: SparkSession, data_dir: str) -> ReleaseStore:
-    store = _new_store(spark)
-    publish.publish_release(records(spark, data_dir), _roster(spark, data_dir), store)
-    return store
-
-
 def publish_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a checked release for all sources from the standing records, and show what its files say."""
-    return publish.describe_release(_published(spark, data_dir))
+    store = _new_store(spark)
+    publish.publish_release(records(spark, data_dir), _roster(spark, data_dir), store)
+    return publish.describe_release(store)
 
 
-def export_release_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every source's release and render it as the five files that existing dashboards load."""
-    return publish.exchanged_files(_published(spark, data_dir))
+def export_release_files(spark: SparkSession, data_dir: str, salt: str | None = EXAMPLE_SALT) -> DataFrame:
+    """A reproducible preview of the five files per source that the export would hand to existing dashboards."""
+    applications = records(spark, data_dir)
+    dimensions = release_tally(applications, _roster(spark, data_dir))
+    return render_release_files(
+        materialize(build_fact(applications, salt)),
+        count_by_job_level(one_dimension(dimensions, JOB)),
+        summary.summary_document(dimensions, EXAMPLE_COLLECTED_AT, EXAMPLE_GENERATED_AT),
+    )
 
 
 def summary_document(
     spark: SparkSession,
     data_dir: str,
-    collected_at: str = "2025-09-30T02:00:00+00:00",
-    generated_at: str = "2025-10-10T00:00:00+00:00",
+    collected_at: str = EXAMPLE_COLLECTED_AT,
+    generated_at: str = EXAMPLE_GENERATED_AT,
 ) -> DataFrame:
     """Everything that a source's dashboard draws, as one JSON document that loads in one request."""
     inputs = records(spark, data_dir), _roster(spark, data_dir)
