@@ -32,6 +32,14 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    file_system, hadoop_path = _resolve(spark, path)
+    _, target = _resolve(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(hadoop_path, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def create_marker(spark: SparkSession, path: str) -> bool:
     """Create an empty file, and tell whether it was this call that created it."""
     file_system, hadoop_path = _resolve(spark, path)
