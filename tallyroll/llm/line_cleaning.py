@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.expressions import first_match, once
 from tallyroll.llm.columns import WORD, or_empty, unpack, with_text
-from tallyroll.llm.words import Ragged, slices, split_words
+from tallyroll.llm.words import Ragged, numbered, slices, split_words
 
 SYMBOL = r"[#*$%&|<>]"
 SENTENCE_END = r"""[.!?…؟।]["')\]»”’]*+(?:\s|\z)|[。！？]|:\s*+\z"""
@@ -148,9 +148,9 @@ def _in_repeated_window(words: Ragged, window: int) -> np.ndarray:
     starts = np.flatnonzero(words.remaining() >= window)
     runs = words.row_numbers()[starts]
     for shift in range(window):
-        runs = pa.array(runs << 32 | words.values[starts + shift]).dictionary_encode().indices.to_numpy()
+        runs = numbered(runs << 32 | words.values[starts + shift])
         repeats = np.bincount(runs)[runs] > 1
-        starts, runs = starts[repeats], runs[repeats].astype(np.int64)
+        starts, runs = starts[repeats], runs[repeats]
     covered = np.zeros(len(words.values), bool)
     covered[starts[:, None] + np.arange(window)] = True
     return covered

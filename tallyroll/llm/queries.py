@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyroll.llm.captures import assemble_captures, metadata_field, resolve_revisits
+from tallyroll.llm.columns import in_fold
+from tallyroll.llm.decontamination import flag_contaminated
+from tallyroll.llm.language_model import score_documents, train_language_model
 from tallyroll.llm.line_cleaning import assess_documents
 from tallyroll.llm.mixing import Mix, allocate, cyclic_weights
+from tallyroll.llm.near_duplicates import find_near_duplicates
 from tallyroll.llm.personal_data import find_personal_data, fit_classifiers
 from tallyroll.llm.personal_kinds import PROVABLE_KINDS
+from tallyroll.llm.quality_classifier import score_quality, train_quality_model
 from tallyroll.llm.secret_ledger import GENERIC_RULES, SecretLedger
 from tallyroll.llm.spans import describe
 from tallyroll.llm.url_filter import UrlRule, judge_urls
+from tallyroll.llm.warc import read_records, write_archives
 from tallyroll.sources.tables import table_path
-from tallyroll.storage.scratch import scratch_folder
+from tallyroll.storage.scratch import materialize, scratch_folder
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -34,6 +42,20 @@ URL_RULES = (
     UrlRule("block", "net", "/fr/"),
 )
 SOURCE_MIX = Mix(cyclic_weights(5, 2, 1), volume=1.5, max_copies=2)
+GOOD_QUALITY = 0.7
+
+# What `archived_pages` must read back, in DuckDB's SQL.
+ARCHIVED_PAGES_SQL = """
+    WITH payloads AS (
+        SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest
+        FROM pages
+    ), stored AS (
+        SELECT *, if(payload_bytes >= 1000, nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS id
+        FROM payloads
+    )
+    SELECT page_id, payload_bytes, payload_digest, if(id IS NULL, 'response', 'revisit') AS record_type, id AS refers_to
+    FROM stored
+"""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,6 +68,44 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
 
 
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely is each text under a language model that was trained on nine tenths of the documents?"""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = in_fold(F.col("doc_id"), 0, 10)
+    scores = score_documents(docs, train_language_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are near copies of one another, and which one of each group stays?"""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely is each text to be of good quality, going by the labels of three quarters of the documents?"""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = in_fold(F.col("doc_id"), 2, 4)
+    labels = read_table(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
+    scored = score_quality(docs, train_quality_model(docs, labels))
+    predicted = (F.col("score") >= GOOD_QUALITY).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What do web archives of the pages say about each page when they are read back?"""
+    folder = f"{scratch_folder(spark)}/archives"
+    write_archives(read_table(spark, data_dir, "pages"), folder, datetime.now(UTC))
+    captures = resolve_revisits(materialize(assemble_captures(read_records(spark, folder, payloads=False))))
+    stored = F.coalesce("original.response", "response")
+    return captures.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+        metadata_field(F.col("metadata"), "page-id").cast("long").alias("page_id"),
+        stored["payload_bytes"].alias("payload_bytes"),
+        stored["payload_digest"].alias("payload_digest"),
+        "response.record_type",
+        metadata_field(F.col("original.metadata"), "page-id").cast("long").alias("refers_to"),
+    )
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where does each document hold personal data? The counts and the digest cover the proven spans."""
     docs = read_table(spark, data_dir, "documents")
@@ -68,6 +128,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocate(read_table(spark, data_dir, "documents"), SOURCE_MIX)
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents contain an item of the benchmark?"""
+    return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where does each document hold secrets? The counts and the digest cover the generic rules."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -98,16 +98,42 @@ def multipliers(count: int, seed: int) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(b"%d" % number, seed) | 1 for number in range(count)], np.uint64)
 
 
-def shingles(words: Ragged, width: int) -> Ragged:
-    """A 64-bit hash of each run of `width` hashed words, in order. A shorter text is one shingle, an empty one none."""
+def _padded(words: Ragged, width: int) -> Ragged:
+    """Texts that are too short for a shingle, but not empty, filled up with zeros."""
     missing = np.where(words.lengths > 0, np.maximum(width - words.lengths, 0), 0)
-    values = np.insert(words.values, np.repeat(words.offsets[1:], missing), 0)
-    hashes = np.zeros_like(values)
-    for shift, factor in enumerate(multipliers(width, seed=width)):
-        onward = values[shift:]
-        hashes[: len(onward)] += onward * factor
-    runs = Ragged(hashes ^ (hashes >> 32), offsets_of(words.lengths + missing))
-    return runs.where(runs.remaining() >= width)
+    return Ragged(np.insert(words.values, np.repeat(words.offsets[1:], missing), 0), offsets_of(words.lengths + missing))
+
+
+def run_hashes(words: Ragged, width: int) -> np.ndarray:
+    """For each hashed word, a 64-bit hash of it and the `width - 1` words after it, as far as its text has them."""
+    hashes = np.zeros_like(words.values)
+    onward, last_words = words.values, words.offsets[1:][words.lengths > 0] - 1
+    for factor in multipliers(width, seed=width):
+        hashes += onward * factor
+        onward = np.roll(onward, -1)
+        onward[last_words] = 0
+    return hashes ^ (hashes >> 32)
+
+
+def shingles(words: Ragged, width: int) -> Ragged:
+    """A hash of each run of `width` hashed words, in order. A shorter text is one shingle, an empty one has none."""
+    padded = _padded(words, width)
+    return Ragged(run_hashes(padded, width), padded.offsets).where(padded.remaining() >= width)
+
+
+def numbered(keys: np.ndarray) -> np.ndarray:
+    """Small numbers that are equal just where the keys are."""
+    return pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def numbered_shingles(words: Ragged, width: int) -> Ragged:
+    """Like `shingles`, for positions in a vocabulary. The numbers cannot collide, but hold only within one call."""
+    padded = _padded(Ragged(words.values + 1, words.offsets), width)
+    starts = Ragged(np.arange(len(padded.values)), padded.offsets).where(padded.remaining() >= width)
+    numbers = padded.values[starts.values].astype(np.int64)
+    for shift in range(1, width):
+        numbers = numbered(numbers << 32 | padded.values[starts.values + shift])
+    return Ragged(numbers, starts.offsets)
 
 
 def distinct(rows: Ragged) -> Ragged:
