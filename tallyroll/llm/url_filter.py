@@ -99,34 +99,36 @@ def _score(urls: DataFrame, order: int) -> DataFrame:
     trained = [F.count_if(~F.col("held_out") & (F.col("ruling") == verdict)).alias(verdict) for verdict in VERDICTS]
     counts = materialize(grams.groupBy("gram").agg(*trained, F.count("*").alias("uses")))
     log_ratio = F.log("p_block") - F.log("p_allow")
-    ratios = materialize(smoothed_probabilities(counts, order).select("gram", "uses", log_ratio.alias("log_ratio")))
+    ratios = materialize(smoothed_probabilities(counts).select("gram", "uses", log_ratio.alias("log_ratio")))
     return look_up(grams, ratios, "gram", "uses").groupBy(*about).agg(F.avg("log_ratio").alias("log_ratio"))
 
 
-def smoothed_probabilities(counts: DataFrame, order: int) -> DataFrame:
-    """`p_allow` and `p_block`: how likely each model finds the last character of a `gram` after the `order` before it.
+def smoothed_probabilities(counts: DataFrame) -> DataFrame:
+    """`p_allow` and `p_block`: how likely each model finds the last character of a `gram` after those before it.
 
-    `counts` has each gram's `allow` and `block` counts and its `uses`; longer grams are cut at the front. Grams that
-    share a context or a shorter gram differ in one character, so no group is larger than the alphabet.
+    `counts` has each gram's `allow` and `block` counts and its `uses`. Every ending of a gram keeps a share of the
+    probability for the characters seen after its context, and leaves the rest to the next shorter ending. Endings
+    with the same context differ in one character, so no such group is larger than the alphabet.
     """
-    level = counts.groupBy(F.right("gram", F.lit(order + 1)).alias("gram")).agg(
-        *[F.sum(name).alias(name) for name in (*VERDICTS, "uses")]
-    )
-    context = Window.partitionBy(F.left("gram", F.lit(order)))
-    if order == 0:
-        level = level.withColumns({f"shorter_{verdict}": 1 / F.count("*").over(context) for verdict in VERDICTS})
-    else:
-        shorter = smoothed_probabilities(counts, order - 1).select(
-            F.col("gram").alias("suffix"), *[F.col(f"p_{verdict}").alias(f"shorter_{verdict}") for verdict in VERDICTS]
-        )
-        level = level.withColumn("suffix", F.right("gram", F.lit(order))).join(shorter, "suffix")
+    endings = counts.select("*", F.explode(F.sequence(F.lit(1), F.length("gram"))).alias("length"))
+    endings = endings.withColumn("ending", F.right("gram", "length"))
+    context = Window.partitionBy(F.left("ending", F.length("ending") - 1))
 
     def witten_bell(verdict: str) -> Column:
-        count, fallback = F.col(verdict), F.col(f"shorter_{verdict}")
-        seen, kinds = F.sum(count).over(context), F.count_if(count > 0).over(context)
-        return F.when(seen > 0, (count + kinds * fallback) / (seen + kinds)).otherwise(fallback).alias(f"p_{verdict}")
-
-    return level.select("gram", "uses", *map(witten_bell, VERDICTS))
+        seen, kinds = F.sum(verdict).over(context), F.count_if(F.col(verdict) > 0).over(context)
+        own, rest = F.try_divide(verdict, seen + kinds), F.try_divide(kinds, seen + kinds)
+        return F.struct(F.zeroifnull(own).alias("own"), F.coalesce(rest, F.lit(1.0)).alias("rest")).alias(verdict)
+
+    def blend(verdict: str) -> Column:
+        steps = F.col("steps")
+        uniform = 1 / steps[0]["alphabet"]
+        return F.aggregate(steps[verdict], uniform, lambda p, step: step["own"] + step["rest"] * p).alias(f"p_{verdict}")
+
+    totals = endings.groupBy("ending").agg(*[F.sum(name).alias(name) for name in VERDICTS], F.count("*").alias("grams"))
+    shares = totals.select("ending", "grams", F.count("*").over(context).alias("alphabet"), *map(witten_bell, VERDICTS))
+    steps = look_up(endings.drop(*VERDICTS), materialize(shares), "ending", "grams").groupBy("gram", "uses")
+    shortest_first = F.sort_array(F.collect_list(F.struct("length", "alphabet", *VERDICTS)))
+    return steps.agg(shortest_first.alias("steps")).select("gram", "uses", *map(blend, VERDICTS))
 
 
 def _calibrate(held_out: DataFrame) -> tuple[float, float]:
