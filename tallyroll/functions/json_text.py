@@ -7,31 +7,62 @@ the functions at the end of this module, which, unlike casts, never turn a numbe
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.functions.expressions import once
-
 # Spark's parser stops after the first value and ignores whatever follows. Text is therefore parsed as
-# [text, marker]: it is one whole value exactly if the marker comes out as the second element.
-END_MARKER = "tallyroll: end of document"
+# [text, marker]: it is one whole value exactly if the marker comes out as the second element. The marker is
+# random, so that no text can bring its own.
+END_MARKER = secrets.token_hex(16)
+
+# A variant holds up to 128 MB, which a text of this size cannot exceed.
+ALWAYS_FITS_BYTES = 8 << 20
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 # How a variant describes a whole number too large for 64 bits.
 WIDE_INTEGER = r"DECIMAL\((19|[23][0-9]),0\)"
 
 
-def with_document(rows: DataFrame, text: Column) -> DataFrame:
-    """Add `document`: the parsed `text`, or null unless all of it is one valid JSON value."""
+def with_document(rows: DataFrame, text: Column, in_parts: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Add `document`: the parsed `text`, or null unless all of it is one valid JSON value.
+
+    Valid text that is too large for one variant is handed to `in_parts`, which returns it as a `split_document`.
+    Without that function, such a text fails the job.
+    """
     # Repeated keys are valid JSON, and there is no way to allow them for a single call.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')))
-    is_whole = F.try_variant_get("document", "$[1]", "string") == END_MARKER
-    return rows.withColumn("document", once(wrapped)).withColumn("document", F.when(is_whole, F.col("document")))
+
+    def document(wrapped: Column) -> Column:
+        is_whole = F.try_variant_get(wrapped, "$[1]", "string") == END_MARKER
+        is_too_large = (F.octet_length(text) > ALWAYS_FITS_BYTES) & is_json(text)
+        parts = in_parts(text) if in_parts else F.raise_error("a JSON document is too large to be read")
+        return F.when(is_whole, split_document(wrapped, F.lit(None))).when(is_too_large, parts)
+
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')))
+    # As the output of a generator, the document is not parsed again by each filter that mentions it.
+    return rows.withColumn("document", F.explode(F.transform(F.array(parsed), document)))
+
+
+def split_document(wrapped: Column, detached: Column) -> Column:
+    """A document from a variant list that starts with its root, and the elements of a list taken out of that root."""
+    return F.struct(wrapped.alias("wrapped"), detached.cast("array<variant>").alias("detached"))
+
+
+def is_json(text: Column) -> Column:
+    """Whether a text of any size is exactly one valid JSON value."""
+    members = F.concat(F.lit('{"members":{"value":'), text, F.lit(f',"{END_MARKER}":0}}}}'))
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "error"}
+    parsed = F.from_json(members, "members map<string, string>, error string", options)
+    keys = F.lit(["value", END_MARKER])
+    return F.exists(F.array(parsed), lambda row: row["error"].isNull() & keys.eqNullSafe(F.map_keys(row["members"])))
 
 
 def json_part(document: Column, path: str, schema: str) -> Column:
     """The part of a document at `path`, such as ".meta.total" or "" for the root, read under `schema`."""
-    return F.try_variant_get(document, f"$[0]{path}", schema)
+    return F.try_variant_get(document["wrapped"], f"$[0]{path}", schema)
 
 
 def json_kind(document: Column) -> Column:

@@ -41,7 +41,7 @@ def process_latest_files(
     which would pass old figures off as new.
     """
     chosen = materialize(pick_latest_file(files, pinned))
-    parsed = materialize(parse_snapshot_files(files.join(chosen, "file_id", "left_semi")))
+    parsed = materialize(parse_snapshot_files(files.join(chosen, "file_id", "left_semi"), pinned=pinned))
     editions = parsed.where("records > 0").select(*SOURCE, "collected_at", "records")
     store.publish(editions, file_records(parsed), roster.join(editions, list(SOURCE), "left_semi"))
 

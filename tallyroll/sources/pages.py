@@ -7,9 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.functions.json_text import json_integer, json_kind, json_part, with_document
+from tallyroll.functions.json_text import json_integer, json_kind, json_part
 from tallyroll.keys import PAGE
-from tallyroll.sources.records import count_records
+from tallyroll.sources.records import count_records, with_records
 
 HTTP_OK = 200
 ANSWER_SCHEMA = """
@@ -30,7 +30,7 @@ def parse_fetches(
     succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
     document = F.col("document")
     usable_kind = F.nullif(json_kind(document), F.lit("scalar"))
-    return with_document(pages, F.when(succeeded, F.col("body"))).select(
+    return with_records(pages, F.when(succeeded, F.col("body"))).select(
         *PAGE,
         "fetch_id",
         "fetched_at",

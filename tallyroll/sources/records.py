@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.functions.json_text import json_identifier, json_part
+from tallyroll.functions.json_text import STRICT_JSON, json_identifier, json_part, split_document, with_document
 
 # Personal fields are not declared, so they are gone as soon as a document has been read. Text is declared
 # as binary, to which only a JSON string converts; as a string it would also take numbers and lists.
@@ -15,10 +15,34 @@ RECORD_SCHEMA = """struct<
     requerimento: struct<nivel_rsc_pretendido: binary>
 >"""
 ALLOWED_SCHEMA = "record_id string, unit_raw string, job_raw string, level_raw string"
+# A variant would round an integer of more than 38 digits, so such an id is put into quotes first.
+OVERLONG_ID = r'"id"[ \t\r\n]*+:[ \t\r\n]*+(-?[1-9][0-9]{38,}+)(?![.eE])'
+
+
+def with_records(rows: DataFrame, text: Column) -> DataFrame:
+    """Add the `document` from which the functions below read. Only a single record of over 128 MB fails the job."""
+    exact = F.when(text.rlike(OVERLONG_ID), F.regexp_replace(text, OVERLONG_ID, '"id":"$1"')).otherwise(text)
+    return with_document(rows, exact, parse_by_record)
+
+
+def parse_by_record(text: Column) -> Column:
+    """A valid envelope or list as a document with one variant for each record."""
+
+    def parse(schema: str) -> Column:
+        return F.from_json(text, schema, {**STRICT_JSON, "mode": "FAILFAST"})
+
+    def document(root: Column, records: Column) -> Column:
+        return split_document(F.to_variant_object(F.array(root)), records)
+
+    envelopes = F.array(parse("count variant, metadata variant, results array<variant>"))
+    of_envelope = F.transform(envelopes, lambda fields: document(fields.dropFields("results"), fields["results"]))[0]
+    of_list = document(F.array().cast("array<int>"), parse("array<variant>"))
+    return F.when(text.rlike(r"\A\s*+\["), of_list).otherwise(of_envelope)
 
 
 def _elements(document: Column, schema: str) -> Column:
-    return F.coalesce(*(json_part(document, path, f"array<{schema}>") for path in (".results", "")))
+    detached = F.transform(document["detached"], lambda record: F.try_variant_get(record, "$", schema))
+    return F.coalesce(detached, *(json_part(document, path, f"array<{schema}>") for path in (".results", "")))
 
 
 def count_records(document: Column) -> Column:

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.functions.expressions import first_match
-from tallyroll.functions.json_text import json_kind, json_part, json_string, with_document
+from tallyroll.functions.json_text import json_kind, json_part, json_string
 from tallyroll.functions.text import is_missing
 from tallyroll.functions.times import parse_instant
-from tallyroll.sources.records import allowed_fields, count_records, explode_items
+from tallyroll.sources.records import allowed_fields, count_records, explode_items, with_records
 
 # File naming in a source's raw folder.
 SUFFIX = ".json"
@@ -19,7 +19,12 @@ LATEST_ALIAS = "raw_latest.json"
 DATED_PREFIX = "raw_"
 
 
-def parse_snapshot_files(files: DataFrame, run_time: datetime | None = None) -> DataFrame:
+def _is_candidate(pinned: str | None) -> Column:
+    """Whether a file is taken for JSON: by its suffix, or because it was asked for by name."""
+    return F.col("file_name").endswith(SUFFIX) | F.col("file_name").eqNullSafe(pinned)
+
+
+def parse_snapshot_files(files: DataFrame, run_time: datetime | None = None, pinned: str | None = None) -> DataFrame:
     """One row per JSON file: its `kind`, `collected_at`, number of `records` and their allowed `items`.
 
     The kind is 'object', 'list', 'scalar', 'malformed' or 'blank'. A file that does not say when it was
@@ -28,8 +33,8 @@ def parse_snapshot_files(files: DataFrame, run_time: datetime | None = None) ->
     document = F.col("document")
     failure = F.when(is_missing(F.col("content")), "blank").otherwise("malformed")
     stated_time = parse_instant(json_string(json_part(document, ".metadata.collected_at", "variant")))
-    json_files = files.where(F.col("file_name").endswith(SUFFIX)).withColumn("failure", failure)
-    return with_document(json_files, F.col("content")).select(
+    json_files = files.where(_is_candidate(pinned)).withColumn("failure", failure)
+    return with_records(json_files, F.col("content")).select(
         "file_id",
         "source_id",
         "file_name",
@@ -70,7 +75,7 @@ def pick_latest_file(files: DataFrame, pinned: str | None = None) -> DataFrame:
         "dated": name.startswith(DATED_PREFIX),
     }
     candidate = F.when(
-        name.endswith(SUFFIX),
+        _is_candidate(pinned),
         F.struct(
             *(condition.alias(f"is_{tier}") for tier, condition in tiers.items()),
             "modified_at",

@@ -7,11 +7,13 @@ import random
 
 from pyspark.sql import functions as F
 
+from tallyroll.functions.json_text import is_json, json_kind
 from tallyroll.operators.runs import PAGES_PER_BLOCK, number_records, stored_answers
+from tallyroll.sources.records import allowed_fields, count_records, parse_by_record, with_records
 from tallyroll.sources.release_files import UNIT_FILE, read_cells
-from tallyroll.sources.snapshot_files import file_records, parse_snapshot_files
+from tallyroll.sources.snapshot_files import file_records, parse_snapshot_files, pick_latest_file
 from tallyroll.storage.release_format import read_dataset, write_dataset
-from tests.builders import envelope, frame, page, raw_file
+from tests.builders import day, envelope, frame, page, raw_file
 from tests.compare import bag, rows
 
 DOCUMENT = """{"results": [
@@ -57,6 +59,44 @@ def test_corrupted_json_is_read_whole_or_not_at_all(spark):
     assert rows(file_records(parsed).drop("source_id", "collected_at")) == bag(*records)
 
 
+def test_reading_record_by_record_agrees_with_reading_whole(spark):
+    rng = random.Random(4)
+    texts = [corrupt(rng, text) for text in (DOCUMENT, DOCUMENT[12:-1]) for _ in range(1000)]
+    texts += ['{}, "value": 1', "[], []", '{}, "x": 1}}', " [ ] ", "{}", ""]
+    whole = with_records(frame(spark, "text string", list(zip(texts))), F.col("text"))
+    assert whole.where(is_json(F.col("text")) != F.col("document").isNotNull()).isEmpty()
+
+    def read(document):
+        parts = json_kind(document), count_records(document), allowed_fields(document)
+        return rows(whole.where("document IS NOT NULL").select("text", *parts).toDF("text", "kind", "records", "items"))
+
+    assert read(parse_by_record(F.col("text"))) == read(F.col("document"))
+
+
+def test_a_snapshot_too_large_for_one_variant_gives_all_its_records(spark):
+    one_record = F.concat(F.lit('{"id":7,"memorial":"'), F.expr("repeat(string(file_id), 1000000)"), F.lit('"},'))
+    ending = F.lit('null],"metadata":{"collected_at":"2025-10-01T02:00:00Z"}}')
+    files = spark.range(1).selectExpr("id AS file_id", "id AS source_id", "'a.json' AS file_name")
+    parsed = parse_snapshot_files(
+        files.withColumn("content", F.concat(F.lit('{"results":['), F.repeat(one_record, 140), ending))
+    )
+    assert rows(file_records(parsed), "collected_at", "record_id") == {(day(1), "7"): 140, (day(1), None): 1}
+
+
+def test_long_ids_are_exact_and_an_end_marker_cannot_be_forged(spark):
+    long_ids = envelope([{"id": number} for number in (10**38 - 1, 10**38 + 1, -(10**60) - 1)])
+    forged = '{"results":[1]},"tallyroll: end of document"] junk'
+    files = frame(spark, "raw_files", [raw_file(1, "a.json", long_ids), raw_file(1, "b.json", forged)])
+    expected = bag(*zip(str(record["id"]) for record in json.loads(long_ids)["results"]))
+    assert rows(file_records(parse_snapshot_files(files)), "record_id") == expected
+
+
+def test_a_pinned_file_wins_whatever_its_suffix(spark):
+    files = frame(spark, "raw_files", [raw_file(1, "raw_latest.json", "[]"), raw_file(1, "dump.JSON", "[1]")])
+    assert rows(pick_latest_file(files, "dump.JSON"), "tier", "file_name") == bag(("pinned", "dump.JSON"))
+    assert rows(parse_snapshot_files(files, pinned="dump.JSON"), "records") == bag((0,), (1,))
+
+
 def test_positions_run_on_across_blocks_of_pages(spark):
     page_numbers = [-1, 1, PAGES_PER_BLOCK - 1, PAGES_PER_BLOCK, PAGES_PER_BLOCK + 1, 5 * PAGES_PER_BLOCK, 2**31 - 1]
     ids = {number: [f"{number}.{item}" for item in range(number % 3)] for number in page_numbers}
