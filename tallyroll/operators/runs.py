@@ -108,14 +108,10 @@ def stored_answers(pages: DataFrame, items: Callable[[Column], Column] = allowed
     return materialize(select_answers(parse_fetches(pages, items)))
 
 
-def snapshots_of(answers: DataFrame) -> Snapshots:
-    """Snapshots from stored answers. Storing the verdicts too lets Spark split a join on a large run."""
-    return Snapshots(materialize(judge_runs(answers)), explode_items(answers, *RUN, "page_no"))
-
-
 def landed_snapshots(pages: DataFrame, items: Callable[[Column], Column] = allowed_fields) -> Snapshots:
-    """Snapshots straight from landed pages."""
-    return snapshots_of(stored_answers(pages, items))
+    """Snapshots straight from landed pages. Storing the verdicts too lets Spark split a join on a large run."""
+    answers = stored_answers(pages, items)
+    return Snapshots(materialize(judge_runs(answers)), explode_items(answers, *RUN, "page_no"))
 
 
 def source_freshness(pages: DataFrame) -> DataFrame:

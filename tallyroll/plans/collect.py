@@ -11,16 +11,17 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyroll.concurrency import in_parallel
-from tallyroll.functions.json_text import with_document
 from tallyroll.functions.times import format_instant
 from tallyroll.keys import PAGE, RUN, SOURCE
 from tallyroll.operators.checks import require_empty
-from tallyroll.operators.runs import ACCEPTED, RUN_SCHEMA, Snapshots, judge_runs, snapshots_of, stored_answers
+from tallyroll.operators.runs import ACCEPTED, RUN_SCHEMA, Snapshots, judge_runs, landed_snapshots
 from tallyroll.sources.pages import parse_fetches, select_answers
-from tallyroll.sources.records import ALLOWED_SCHEMA, explode_items, whole_records
+from tallyroll.sources.records import ALLOWED_SCHEMA, explode_items, whole_records, with_records
 from tallyroll.sources.snapshot_files import parse_snapshot_files
+from tallyroll.sources.tables import SCHEMAS
 from tallyroll.storage.files import require_private
 from tallyroll.storage.keyed_table import KeyedTable
 from tallyroll.storage.scratch import materialize, scratch_scope, write_table
@@ -40,12 +41,15 @@ IMPORT_SCHEMA = """
 
 
 def _whole_records(texts: DataFrame, column: str, *keep: str) -> DataFrame:
-    parsed = with_document(texts, F.col(column)).withColumn("items", whole_records(F.col("document")))
+    parsed = with_records(texts, F.col(column)).withColumn("items", whole_records(F.col("document")))
     return explode_items(parsed, *keep)
 
 
 class RunArchive:
-    """The records of every accepted collection run, and the verdict on every run."""
+    """The records of every accepted collection run, and the verdict on every run.
+
+    The fetches of all runs are kept as they came, since a page that lands later can complete a rejected run.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         require_private(spark, root)
@@ -56,20 +60,22 @@ class RunArchive:
     def collect(self, pages: DataFrame) -> None:
         """Judge the runs in `pages`, archive the accepted ones, and write a report of the `rejected` ones.
 
-        A run that was judged before is skipped, unless pages have landed since that change its answers. It is
-        then judged anew from `pages` alone, so a late page counts only when it comes with the rest of its run.
+        A run is judged on all its pages from this and earlier calls, so it does not matter how they are split
+        over calls or how often they are given. Only runs whose answers have changed are written again.
         """
-        pages = self._unsettled(pages)
-        answers = stored_answers(pages)
-        snapshots = snapshots_of(answers)
-        if self.table.exists() and snapshots.runs.isEmpty():
-            return
-        chosen = answers.join(snapshots.runs.where(ACCEPTED), list(RUN), "left_semi").select("fetch_id")
-        bodies = pages.dropDuplicates(["fetch_id"]).join(chosen, "fetch_id").select(*PAGE, "body")
+        pages = pages.to(StructType.fromDDL(SCHEMAS["api_pages"]))
+        if self.table.exists():
+            unsettled = materialize(self._unsettled(pages))
+            if unsettled.isEmpty():
+                return
+            landed = pages.join(unsettled, list(RUN), "left_semi")
+            earlier = self._fetches(unsettled).join(landed.select("fetch_id"), "fetch_id", "left_anti")
+            pages = landed.unionByName(earlier)
+        snapshots = landed_snapshots(pages)
         with self.table.replacing(snapshots.runs) as folder:
             in_parallel(
                 self.spark,
-                lambda: bodies.write.parquet(f"{folder}/pages"),
+                lambda: pages.write.parquet(f"{folder}/fetches"),
                 lambda: self._write_records(snapshots, folder),
                 lambda: _rejected(snapshots.runs).write.parquet(f"{folder}/rejected"),
             )
@@ -89,21 +95,21 @@ class RunArchive:
 
     def raw_records(self) -> DataFrame:
         """Every archived `record` with all its fields; `page_no` and `item_no` give the order."""
-        return _whole_records(self.table.rows("pages", f"{PAGE_SCHEMA}, body string"), "body", *PAGE)
+        fetches = self._fetches(self.runs().where(ACCEPTED))
+        chosen = fetches.join(_choose_answers(fetches).select("fetch_id"), "fetch_id", "left_semi")
+        return _whole_records(chosen.dropDuplicates(["fetch_id"]), "body", *PAGE)
 
     def snapshots(self) -> Snapshots:
         """The archive as input for the history operators."""
         return Snapshots(self.runs(), self.records())
 
+    def _fetches(self, runs: DataFrame) -> DataFrame:
+        return self.table.rows("fetches", SCHEMAS["api_pages"], runs.select(*RUN))
+
     def _unsettled(self, pages: DataFrame) -> DataFrame:
-        if not self.table.exists():
-            return pages
-        # Which fetch answers a page does not depend on its body, so none is read for this.
-        bodiless = parse_fetches(pages.withColumn("body", F.lit("")))
-        before = self.runs().selectExpr(*RUN, "struct(pages, revision) AS before")
-        runs = judge_runs(select_answers(bodiless)).join(before, list(RUN), "left")
-        unsettled = runs.where("before IS NULL OR (revision != before.revision AND pages >= before.pages)")
-        return pages.join(materialize(unsettled.select(*RUN)), list(RUN), "left_semi")
+        """The runs that are new, or in which `pages` add or change an answer."""
+        runs = judge_runs(_choose_answers(pages.unionByName(self._fetches(pages))))
+        return self.table.outdated(runs, "revision").select(*RUN)
 
     def _write_records(self, snapshots: Snapshots, folder: str) -> None:
         """Write the accepted runs' records, and a manifest with the counts read back from them."""
@@ -117,6 +123,11 @@ class RunArchive:
         require_empty(manifest.where("records IS DISTINCT FROM received"), "archived runs are not whole")
 
 
+def _choose_answers(pages: DataFrame) -> DataFrame:
+    """Which fetch answers each page. That does not depend on the bodies, so none is read."""
+    return select_answers(parse_fetches(pages.withColumn("body", F.lit(""))))
+
+
 def _rejected(runs: DataFrame) -> DataFrame:
     """The runs that are no snapshot, with the `reason` and the counts behind it."""
     rejected = runs.where(f"NOT {ACCEPTED}")

@@ -12,6 +12,9 @@ from tests.builders import application, day, envelope, frame, page, raw_file, re
 from tests.compare import bag, rows
 from tests.faults import stopped_before_commit
 
+# The records, status and second of three fetches of one page, in the order in which they land.
+RETRIES = [(0, 503, 1), (7, 200, 3), (2, 200, 2)]
+
 
 def snapshots(spark, pages):
     return landed_snapshots(frame(spark, "api_pages", pages))
@@ -67,6 +70,18 @@ def test_late_pages_revise_the_archive(spark, tmp_path):
     assert rows(latest_runs(archive.runs(), as_of=day(1)), "source_id", "run_at") == bag((3, day(1)))
 
 
+def test_pages_that_come_one_call_at_a_time_make_whole_runs(spark, tmp_path):
+    uncounted = [page(1, 1, 1, envelope([record(number) for number in range(5)])), page(1, 1, 2, envelope([record(5)]))]
+    counted = [page(2, 1, number, envelope([record(number)], count=3)) for number in (1, 2, 3)]
+    retried = [page(3, 1, 1, envelope([record(9)] * size), status, second) for size, status, second in RETRIES]
+    archive = RunArchive(spark, str(tmp_path))
+    for call in ([uncounted[0], *counted[:2], *retried[:2]], [uncounted[1], counted[2], retried[2]]):
+        archive.collect(frame(spark, "api_pages", call))
+    assert rows(archive.manifest(), "source_id", "pages", "records") == bag((1, 2, 6), (2, 3, 3), (3, 1, 2))
+    archived = whole_records(archive.raw_records(), "source_id", "page_no", "item_no")
+    assert archived == [record(number) for number in (0, 1, 2, 3, 4, 5, 1, 2, 3, 9, 9)]
+
+
 def test_offline_files_are_imported_once(spark, tmp_path):
     first = [raw_file(1, "a.json", envelope([record(1), None], count=9)), raw_file(1, "b.json", "[{")]
     second = [raw_file(1, "c.json", "7"), raw_file(1, "d.JSON", "[1]")]
