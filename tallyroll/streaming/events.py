@@ -10,6 +10,7 @@ from tallyroll.keys import CASE, SOURCE
 from tallyroll.operators.cases import CASE_SCHEMA, is_decision, is_submission, reduce_cases
 from tallyroll.rules import APPROVED, DEFAULT_RULES, DENIED, SUBMITTED, Rules
 from tallyroll.storage.keyed_table import KeyedTable
+from tallyroll.storage.versions import VersionedFolder
 from tallyroll.streaming.job import StreamJob
 
 LATE_AFTER_HOURS = 7 * 24
@@ -50,29 +51,23 @@ class CaseUpsert(StreamJob):
 class DailyActivity(StreamJob):
     """Counts submissions and decisions per source and day; events logged over a week late count as `late`.
 
-    The log arrives in order of recording, give or take `disorder`. An event id is remembered for that long,
-    and anything that arrives further behind is a redelivery. Pass None for a log in no particular order, at
-    the price of remembering every id. How long ago an event happened never excludes it.
+    There is no watermark: only its id tells a redelivery from an event that was held up, so every id is
+    remembered, and an event counts once whenever it arrives.
     """
 
     input_table = "case_events"
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str, disorder: str | None = "60 days", rules: Rules = DEFAULT_RULES):
+    def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, root, rules)
-        self.disorder = disorder
         self.days = KeyedTable(spark, f"{root}/daily_activity", (*SOURCE, "day"), ACTIVITY_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # A watermark starts at the epoch, so it would drop events with that placeholder as their time.
-        arrival = F.expr("greatest(recorded_at, timestamp_seconds(1))")
-        events = stream.where("happened_at IS NOT NULL").withColumn("arrival", arrival)
-        if self.disorder:
-            events = events.withWatermark("arrival", self.disorder)
         is_late = F.unix_micros("recorded_at") - F.unix_micros("happened_at") > hours(LATE_AFTER_HOURS)
         counted = {"submitted": SUBMITTED, "approved": APPROVED, "denied": DENIED}
         return (
-            events.dropDuplicates(["event_id", "arrival"])
+            stream.where("happened_at IS NOT NULL")
+            .dropDuplicates(["event_id"])
             .groupBy(*SOURCE, utc_date(F.col("happened_at")).alias("day"))
             .agg(
                 *(F.count_if(~is_late & (F.col("status") == value)).alias(name) for name, value in counted.items()),
@@ -103,6 +98,7 @@ class OverdueCases(StreamJob):
     def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, root, rules)
         self.cases = KeyedTable(spark, f"{root}/deadlines", CASE, DEADLINE_SCHEMA)
+        self.clock = VersionedFolder(spark, f"{root}/clock")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         time = F.unix_micros("happened_at")
@@ -114,16 +110,22 @@ class OverdueCases(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch, log = self.stored(batch), self.cases.log()
-        before, latest = (table.agg(F.max("last_event")).first()[0] for table in (log, batch))
+        batch = self.stored(batch)
+        (latest,) = batch.agg(F.max("last_event")).first()
         if latest is None:
             return
-        before = latest if before is None else before
+        before = self._read_clock() if self.clock.committed() else latest
         clock = max(before, latest)
-        expiring = log.where(f"state = 'waiting' AND due >= {before} AND due < {clock}")
+        expiring = self.cases.log().where(f"state = 'waiting' AND due >= {before} AND due < {clock}")
         known = self.cases.entries(batch.select(*CASE).union(expiring.select(*CASE)))
         events = known.withColumn("decision", F.explode_outer("decisions")).select(batch.columns).union(batch)
         self.cases.upsert(_judge_deadlines(events, clock))
+        # Stored last, so that a batch that is applied again still sees the deadlines that it passed.
+        with self.clock.new_version() as version:
+            self.spark.sql(f"SELECT {clock}L AS clock").write.parquet(f"{self.clock.path(version)}/clock")
+
+    def _read_clock(self) -> int:
+        return self.spark.read.schema("clock bigint").parquet(f"{self.clock.current()}/clock").first().clock
 
     def result(self) -> DataFrame:
         times = (f"timestamp_micros({name}) AS {name}_at" for name in ("submitted", "due", "decided"))

@@ -115,9 +115,15 @@ def test_a_case_follows_event_time_and_not_arrival(spark, root, feed):
     assert rows(result) == bag((1, 1, day(-80).date(), day(20).date(), "Deferido", "RSC-VI", 100))
 
 
-@pytest.mark.parametrize("disorder", ["60 days", None])
-def test_redelivered_events_count_once(spark, root, feed, disorder):
-    job = DailyActivity(spark, root, disorder)
+def test_an_event_from_the_far_future_does_not_shut_out_later_arrivals(spark, root, feed):
+    job = DailyActivity(spark, root)
+    feed(job, [event(1, "Submetido", day(1), recorded_at=day(9000))])
+    result = feed(job, [event(2, "Submetido", day(1)), event(3, "Submetido", day(1))])
+    assert rows(result, "submitted", "late") == bag((2, 1))
+
+
+def test_redelivered_events_count_once(spark, root, feed):
+    job = DailyActivity(spark, root)
     on_time, newest = event(1, "Submetido", day(1), recorded_at=day(8)), event(2, "Deferido", day(200))
     undated = event(5, "Indeferido", day(1), recorded_at=datetime.fromtimestamp(0, UTC))
     feed(job, [undated, on_time, on_time, newest], crash=True)
