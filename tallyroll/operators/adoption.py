@@ -100,13 +100,19 @@ def class_adoption(cells: DataFrame, scope: Sequence[str] = SOURCE, rules: Rules
 
 
 def by_dimension(rows: DataFrame, scope: Sequence[str] = SOURCE, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """A row-level tally summed per unit and per job, as rows of `dimension`, `label` and `category`."""
-
-    def half(label: str, category: str) -> DataFrame:
-        names = (f"'{label}' AS dimension", f"{label} AS label", f"{category} AS category")
-        return spelling_tally(rows, (label, category), scope, rules).selectExpr(*scope, *names, "population", "records")
-
-    return roll_up(half(*UNIT).union(half(*JOB)), *scope, "dimension", "label", "category")
+    """A row-level tally summed per unit and per job in one pass, as rows of `dimension`, `label` and `category`."""
+    fields = ("unit_raw", "job_raw")
+    by_either = rows.groupingSets([[*scope, field] for field in fields], *scope, *fields)
+    spellings = by_either.agg((F.grouping("job_raw") == 1).alias("is_unit"), *measure_sums())
+    labelled = categorize(spellings, UNIT + JOB, rules, weight="records + population").selectExpr(
+        *scope,
+        "IF(is_unit, 'unit', 'job') AS dimension",
+        "IF(is_unit, unit, job) AS label",
+        "IF(is_unit, unit_type, job_class) AS category",
+        "population",
+        "records",
+    )
+    return roll_up(labelled, *scope, "dimension", "label", "category")
 
 
 def one_dimension(dimensions: DataFrame, labels: Sequence[str]) -> DataFrame:

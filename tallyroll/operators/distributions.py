@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.functions.display import percent_text
 from tallyroll.functions.expressions import sum_where
 from tallyroll.keys import JOB, SOURCE
 from tallyroll.operators.ranking import by_count, share_of_total, top_k, with_position
+from tallyroll.operators.spreading import grid
 from tallyroll.rules import DEFAULT_RULES, Rules
+from tallyroll.storage.scratch import materialize
 
 DISTRIBUTED_COLUMNS = ("level", "unit_type", "job_class")
 
@@ -52,25 +54,13 @@ def dominant_level(cells: DataFrame, scope: Sequence[str] = SOURCE) -> DataFrame
     return top_k(shares, 1, by_count("level"), scope).drop("position").withColumn("caption", caption)
 
 
-def level_counts_by_unit(cells: DataFrame, scope: Sequence[str] = SOURCE) -> DataFrame:
-    """Per unit, `counts`: a map from every level observed in the scope, ascending, to its records or 0."""
-    observed = F.array_sort(F.collect_set("level").over(Window.partitionBy(*scope)))
-    units = (
-        count_by(cells, *scope, "unit", "level")
-        .withColumn("levels", observed)
-        .groupBy(*scope, "unit", "levels")
-        .agg(F.expr("map_from_entries(collect_list(struct(level, records))) AS found"))
-    )
-    filled = "map_from_arrays(levels, transform(levels, level -> coalesce(found[level], 0)))"
-    return units.selectExpr(*scope, "unit", f"{filled} AS counts")
-
-
 def unit_level_crosstab(cells: DataFrame, scope: Sequence[str] = SOURCE) -> DataFrame:
     """Units by observed levels in long form, zeros included. `column_no` numbers the scope's levels."""
-    columns = level_counts_by_unit(cells, scope).select(
-        *scope, "unit", F.posexplode_outer("counts").alias("index", "level", "records")
-    )
-    return columns.selectExpr(*scope, "unit", "level", "index + 1 AS column_no", "records")
+    counts = materialize(count_by(cells, *scope, "unit", "level"))
+    units = counts.select(*scope, "unit").distinct()
+    levels = with_position(counts.select(*scope, "level").distinct(), [F.col("level")], scope)
+    filled = grid(units, levels, scope).join(counts, [*scope, "unit", "level"], "left")
+    return filled.selectExpr(*scope, "unit", "level", "int(position) AS column_no", "zeroifnull(records) AS records")
 
 
 def unit_level_pivot(cells: DataFrame, scope: Sequence[str] = SOURCE, rules: Rules = DEFAULT_RULES) -> DataFrame:

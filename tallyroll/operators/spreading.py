@@ -5,26 +5,27 @@ Adaptive execution sizes tasks by their input, so it would leave a large expansi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.keys import SOURCE
 
-SHARDS_PER_SOURCE = 32
-
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """The rows in one partition per core, however few they are."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    """The rows in all of the session's shuffle partitions, however few they are."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def grid(rows: DataFrame, axis: DataFrame) -> DataFrame:
-    """The cells of a table that shows zeros: each row with each point of its source's short `axis`.
+def grid(rows: DataFrame, axis: DataFrame, scope: Sequence[str] = SOURCE) -> DataFrame:
+    """The cells of a table that shows zeros: each row with each point of its scope's `axis`.
 
-    The join key is salted, so that the cells of one large source are made by many tasks.
+    The join key is salted, so that the cells of a scope with n rows are made by up to the square root of n tasks.
     """
-    sharded = rows.withColumn("shard", F.pmod(F.hash(*rows.columns), F.lit(SHARDS_PER_SOURCE)))
-    copies = axis.withColumn("shard", F.expr(f"explode(sequence(0, {SHARDS_PER_SOURCE - 1}))"))
-    key = [*SOURCE, "shard"]
+    sizes = rows.groupBy(*scope).agg(F.ceil(F.sqrt(F.count("*"))).alias("shards"))
+    sharded = rows.join(sizes, list(scope)).withColumn("shard", F.pmod(F.hash(*rows.columns), "shards"))
+    copies = axis.join(sizes, list(scope)).withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+    key = [*scope, "shard"]
     # Spark's size estimate ignores the copying, so without the hint it might broadcast a large axis.
-    return spread(sharded, *key).join(spread(copies, *key).hint("merge"), key).drop("shard")
+    return spread(sharded, *key).join(spread(copies, *key).hint("merge"), key).drop("shard", "shards")

@@ -25,17 +25,17 @@ def summary_document(
     """One document per scope, from a `by_dimension` tally that also has the `level`.
 
     Only aggregates are nested, so a document grows with the number of labels and never with the records.
-    Every section follows from the scope's lists of units and jobs, so one pass over the tally is enough.
+    Every section follows from the scope's lists of units, jobs and levels, in time linear in its size.
     """
     times = (F.lit(collected_at).alias("collected_at"), F.lit(generated_at).alias("generated_at"))
     lists = with_coverage(_label_lists(dimensions, scope), rules)
-    return lists.withColumn("levels", _distribution("flatten(unit_rows.levels)", "level")).select(
+    return lists.select(
         *scope,
         F.struct(*times, *OVERALL, "jobs_existing").alias("meta"),
         _class_adoption(rules).alias("class_adoption"),
-        "levels",
-        _distribution("unit_rows", "category").alias("unit_types"),
-        _distribution("job_rows", "category").alias("job_classes"),
+        F.expr("map_from_entries(sort_array(transform(level_rows, row -> (row.label, row.records)))) AS levels"),
+        _category_counts("unit_rows").alias("unit_types"),
+        _category_counts("job_rows").alias("job_classes"),
         _ranking("unit_rows", *UNIT).alias("unit_ranking"),
         _crosstab().alias("unit_levels"),
         _ranking("job_rows", *JOB).alias("job_ranking"),
@@ -44,8 +44,12 @@ def summary_document(
 
 
 def _label_lists(dimensions: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Per scope: its `unit_rows` and `job_rows` in ranking order, and the counts that coverage needs."""
-    labels = dimensions.groupBy(*scope, "dimension", "label", "category").agg(
+    """Per scope: its `unit_rows`, `job_rows` and `level_rows` in ranking order, and what coverage needs."""
+    # Each cell of a unit also counts towards its level, as a third dimension.
+    own, by_level = "dimension, label, category", "IF(dimension = 'unit' AND records > 0, 'level', NULL), level, ''"
+    cells = dimensions.selectExpr(*scope, "level", "population", "records", f"stack(2, {own}, {by_level}) AS ({own})")
+    counted = cells.where("dimension IS NOT NULL")
+    labels = counted.groupBy(*scope, "dimension", "label", "category").agg(
         *measure_sums(),
         F.expr("collect_list(struct(level, records)) FILTER (WHERE dimension = 'unit' AND records > 0) AS levels"),
     )
@@ -53,6 +57,7 @@ def _label_lists(dimensions: DataFrame, scope: Sequence[str]) -> DataFrame:
     lists = labels.groupBy(*scope).agg(
         F.expr(f"sort_array({rows} FILTER (WHERE dimension = 'unit')) AS unit_rows"),
         F.expr(f"sort_array({rows} FILTER (WHERE dimension = 'job')) AS job_rows"),
+        F.expr(f"sort_array({rows} FILTER (WHERE dimension = 'level')) AS level_rows"),
     )
 
     def distinct_labels(of: str, having: str) -> Column:
@@ -88,16 +93,17 @@ def _ranking(rows: str, label: str, category: str) -> Column:
     return F.transform(rows, rated)
 
 
-def _distribution(rows: str, field: str) -> Column:
-    """From a list of counted rows, a map from each value of `field` that has any records to their sum."""
-    values = f"sort_array(array_distinct(filter({rows}, row -> row.records > 0).{field}))"
-    total = f"aggregate({rows}, 0L, (total, row) -> total + IF(row.{field} = value, row.records, 0))"
+def _category_counts(rows: str) -> Column:
+    """A map from each category that has records to their sum. The rules allow only a handful of categories."""
+    values = f"sort_array(array_distinct(filter({rows}, row -> row.records > 0).category))"
+    total = f"aggregate({rows}, 0L, (total, row) -> total + IF(row.category = value, row.records, 0))"
     return F.expr(f"map_from_entries(transform({values}, value -> struct(value, {total})))")
 
 
 def _crosstab() -> Column:
     units = "sort_array(transform(filter(unit_rows, row -> row.records > 0), row -> struct(row.label, row.levels)))"
-    counts = "transform_values(levels, (level, total) -> coalesce(map_from_entries(row.levels)[level], 0))"
+    zeros = "transform(array_except(level_rows.label, row.levels.level), name -> struct(name AS level, 0L AS records))"
+    counts = f"map_from_entries(sort_array(concat(row.levels, {zeros})))"
     return F.expr(f"transform({units}, row -> struct(row.label AS unit, {counts} AS counts))")
 
 

@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyroll.keys import JOB, SOURCE, UNIT
 from tallyroll.operators import distributions, explore
-from tallyroll.operators.adoption import roll_up
+from tallyroll.operators.adoption import by_dimension, coverage_totals, one_dimension
 from tallyroll.operators.ranking import by_count, sort_table
-from tallyroll.queries.adoption import coverage_totals, job_adoption, unit_adoption
-from tallyroll.queries.inputs import full_tally, label_tally, record_tally
+from tallyroll.queries.adoption import job_adoption, unit_adoption
+from tallyroll.queries.inputs import full_tally, record_tally
+from tallyroll.storage.scratch import materialize
 
 DISPLAY_COLUMNS = ("position", "records", "band", "population_text", "adoption_text", "share_text")
 
 
 def filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers on the cards under each setting of the two filters, so that a click is only a lookup."""
-    units = roll_up(label_tally(spark, data_dir, UNIT), *SOURCE, *UNIT)
-    return explore.filtered_kpis(units, coverage_totals(spark, data_dir))
+    dimensions = materialize(by_dimension(full_tally(spark, data_dir)))
+    return explore.filtered_kpis(one_dimension(dimensions, UNIT), coverage_totals(dimensions))
 
 
 def dominant_level(spark: SparkSession, data_dir: str) -> DataFrame:

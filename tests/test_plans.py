@@ -55,6 +55,13 @@ def test_json_is_parsed_once(spark, data_dir, plan, name):
     assert plan(catalog()[name](spark, data_dir)).count("parseJson") == 1
 
 
+def test_the_cards_read_each_input_once(spark, data_dir, plan):
+    assert not re.search("identificacao|campus", plan(catalog()["filtered_kpis"](spark, data_dir)))
+    totals = catalog()["coverage_totals"](spark, data_dir)
+    totals.collect()
+    assert plan(totals).partition("== Initial Plan ==")[0].count("FileScan") == 2
+
+
 def test_a_lookup_of_recent_keys_pushes_their_time_down(spark, plan, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["run_at"], "run_at timestamp", time_column="run_at")
     table.upsert(frame(spark, "run_at timestamp", [(day(number),) for number in range(1, 6)]))
