@@ -41,6 +41,13 @@ def write_parquet(path, schema, rows):
     return str(path)
 
 
+def write_tables(folder, **tables):
+    """A data folder with the given input tables; the others are empty."""
+    for name in SCHEMAS:
+        write_parquet(folder / f"{name}.parquet", name, tables.get(name, []))
+    return str(folder)
+
+
 def record(record_id, unit="X/RE", job="VIGILANTE", level="RSC-V"):
     """An application as a source serves it."""
     return {
@@ -103,4 +110,5 @@ def raw_file(source_id, file_name, content, modified_day=1):
 
 def published_text(folder):
     """The text of all CSV and JSON files under a folder."""
-    return "".join(path.read_text() for path in folder.rglob("*") if path.suffix in (".csv", ".json"))
+    named = (path for path in folder.rglob("*") if path.suffix in (".csv", ".json"))
+    return "".join(path.read_text() for path in named if path.is_file())

@@ -3,8 +3,7 @@ import os
 import pytest
 
 from tallyroll.session import build_session
-from tallyroll.sources.tables import SCHEMAS
-from tests.builders import write_parquet
+from tests.builders import write_tables
 from tests.odd_tables import odd_tables
 
 
@@ -25,27 +24,27 @@ def spark():
     return session
 
 
+def _given_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-
-
-def _write_tables(folder, tables):
-    for name in SCHEMAS:
-        write_parquet(folder / f"{name}.parquet", name, tables.get(name, []))
-    return str(folder)
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def odd_data_dir(spark, tmp_path_factory):
-    return _write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
 @pytest.fixture(scope="session")
 def empty_data_dir(spark, tmp_path_factory):
-    return _write_tables(tmp_path_factory.mktemp("empty"), {})
+    return write_tables(tmp_path_factory.mktemp("empty"))
