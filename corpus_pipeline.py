@@ -11,7 +11,7 @@ from tallyroll.llm.decontamination import drop_contaminated
 from tallyroll.llm.line_cleaning import clean_documents
 from tallyroll.llm.mixing import mix_documents
 from tallyroll.llm.near_duplicates import drop_near_duplicates
-from tallyroll.llm.personal_data import fit_classifiers, mask_personal_data
+from tallyroll.llm.personal_data import fit_detector, mask_personal_data
 from tallyroll.llm.queries import SOURCE_MIX, read_table
 from tallyroll.storage.scratch import scratch_folder, scratch_scope, write_table
 
@@ -32,8 +32,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, with classifiers learned from these documents. Every row stays; null stays null."""
-    return mask_personal_data(docs, fit_classifiers(docs))
+    """Mask personal data with a detector learned from these documents. Every row stays, and null stays null."""
+    return mask_personal_data(docs, fit_detector(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

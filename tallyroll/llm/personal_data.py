@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyroll.functions.expressions import once
+from tallyroll.functions.expressions import constant, once
 from tallyroll.llm.columns import let, or_empty, with_results, with_text
 from tallyroll.llm.logistic import fit_logistic, sigmoid
 from tallyroll.llm.personal_kinds import DEFAULT_KINDS, Kind
@@ -49,14 +49,23 @@ class SpanClassifier:
     weights: list[float]
 
 
-def fit_classifiers(docs: DataFrame, kinds: Sequence[Kind] = DEFAULT_KINDS) -> list[SpanClassifier]:
+@dataclass(frozen=True)
+class Detector:
+    """The expression that lists the `candidates` in a column `text`, and the `classifiers` that judge them."""
+
+    candidates: Column
+    classifiers: list[SpanClassifier]
+
+
+def fit_detector(docs: DataFrame, kinds: Sequence[Kind] = DEFAULT_KINDS) -> Detector:
     """Learn one classifier per kind from all candidates in the documents' `text`, in one pass."""
-    candidates = docs.select(F.inline(_candidates(or_empty("text"), kinds)))
-    counts = sorted(candidates.groupBy("kind_no", "proven", "features").count().collect())
-    return [_fit(kind, [row for row in counts if row.kind_no == number]) for number, kind in enumerate(kinds)]
+    candidates = _candidates(or_empty("text"), kinds)
+    counts = sorted(docs.select(F.inline(candidates)).groupBy("kind_no", "proven", "features").count().collect())
+    classifiers = [_fit(kind, [row for row in counts if row.kind_no == number]) for number, kind in enumerate(kinds)]
+    return Detector(candidates, classifiers)
 
 
-def find_personal_data(docs: DataFrame, classifiers: Sequence[SpanClassifier], threshold: float = 0.5) -> DataFrame:
+def find_personal_data(docs: DataFrame, detector: Detector, threshold: float = 0.5) -> DataFrame:
     """Add `spans`: the personal data in each `text`, as `kind`, `start`, `end`, `proven` and `probability`.
 
     Proven spans always stay. Another candidate is added if its probability exceeds `threshold` and it does not lie
@@ -65,12 +74,12 @@ def find_personal_data(docs: DataFrame, classifiers: Sequence[SpanClassifier], t
     Null and empty texts have no spans. Each row is searched alone and whole, so null ids, repeated rows and empty
     tables need no rule. A column named `spans` is replaced.
     """
-    return with_results(docs, F.struct(_spans(or_empty("text"), classifiers, threshold).alias("spans")))
+    return with_results(docs, F.struct(_spans(detector, threshold).alias("spans")))
 
 
-def mask_personal_data(docs: DataFrame, classifiers: Sequence[SpanClassifier], threshold: float = 0.5) -> DataFrame:
+def mask_personal_data(docs: DataFrame, detector: Detector, threshold: float = 0.5) -> DataFrame:
     """All documents with their own columns, the spans of `find_personal_data` replaced by marks such as `[EMAIL]`."""
-    spans = _spans(or_empty("text"), classifiers, threshold)
+    spans = _spans(detector, threshold)
     found = docs.select(F.struct("*").alias("row"), once(spans).alias("spans"))
     return with_text(found, mask(F.col("row.text"), F.col("spans")))
 
@@ -78,20 +87,23 @@ def mask_personal_data(docs: DataFrame, classifiers: Sequence[SpanClassifier], t
 def _candidates(text: Column, kinds: Sequence[Kind]) -> Column:
     """Every match of every kind with its `features`: a constant, the labelers' votes and the shapes."""
 
-    def of_kind(number: int, kind: Kind, has_digit: Column) -> Column:
-        def voted(match: Column) -> Column:
-            return F.struct(
+    def search(has_digit: Column) -> Column:
+        possible = [has_digit if kind.hint is None else text.contains(kind.hint) for kind in kinds]
+        return find_matches(text, zip([kind.pattern for kind in kinds], possible))
+
+    def voted(number: int, kind: Kind, matches: Column) -> Column:
+        return F.transform(
+            matches[number],
+            lambda match: F.struct(
                 match.alias("match"),
                 F.lit(number).alias("kind_no"),
                 (kind.proof(match["value"]) if kind.proof else F.lit(False)).alias("proven"),
                 F.array(*[labeler(match) for labeler in kind.labelers.values()]).alias("votes"),
-            )
-
-        possible = has_digit if kind.hint is None else text.contains(kind.hint)
-        return F.transform(find_matches(text, kind.pattern, possible), voted)
+            ),
+        )
 
-    def of_all_kinds(has_digit: Column) -> Column:
-        return F.concat(*[of_kind(number, kind, has_digit) for number, kind in enumerate(kinds)])
+    def of_all_kinds(matches: Column) -> Column:
+        return F.concat(*[voted(number, kind, matches) for number, kind in enumerate(kinds)])
 
     def described(candidate: Column) -> Column:
         match = candidate["match"]
@@ -104,7 +116,7 @@ def _candidates(text: Column, kinds: Sequence[Kind]) -> Column:
             F.concat(F.lit([1]), candidate["votes"], F.array(*shapes)).alias("features"),
         )
 
-    return F.transform(let(text.rlike("[0-9]"), of_all_kinds), described)
+    return F.transform(let(let(text.rlike("[0-9]"), search), of_all_kinds), described)
 
 
 def _log_odds(probability: np.ndarray | float) -> np.ndarray:
@@ -148,19 +160,19 @@ def _fit(kind: Kind, combinations: Sequence[Row]) -> SpanClassifier:
     return SpanClassifier(kind, dict(zip(kind.labelers, reliabilities.tolist())), weights.tolist())
 
 
-def _spans(text: Column, classifiers: Sequence[SpanClassifier], threshold: float) -> Column:
-    kinds = [classifier.kind for classifier in classifiers]
-    weights = F.array(*[F.lit(classifier.weights) for classifier in classifiers])
+def _spans(detector: Detector, threshold: float) -> Column:
+    names = constant([classifier.kind.name for classifier in detector.classifiers], "array<string>")
+    weights = constant([classifier.weights for classifier in detector.classifiers], "array<array<double>>")
 
     def classified(candidate: Column) -> Column:
         terms = F.zip_with(F.get(weights, candidate["kind_no"]), candidate["features"], lambda weight, x: weight * x)
         log_odds = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
         return F.struct(
-            F.get(F.lit([kind.name for kind in kinds]), candidate["kind_no"]).alias("kind"),
+            F.get(names, candidate["kind_no"]).alias("kind"),
             *[candidate[name].alias(name) for name in ("start", "end", "proven")],
             (1 / (1 + F.exp(-log_odds))).alias("probability"),
         )
 
-    scored = F.transform(F.sort_array(_candidates(text, kinds)), classified)
+    scored = F.transform(F.sort_array(detector.candidates), classified)
     accepted = F.filter(scored, lambda span: span["proven"] | (span["probability"] > threshold))
     return without_covered(accepted, protected=lambda span: span["proven"])

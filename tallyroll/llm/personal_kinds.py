@@ -55,7 +55,9 @@ TOLL_FREE_CODES = _any_of("800 833 844 855 866 877 888")
 NON_PUBLIC_NETWORKS = _any_of(r"0 10 127 169\.254 172\.(?:1[6-9]|2[0-9]|3[01]) 192\.168 255")
 
 # Words that announce a name, a telephone number, and a number that says nothing about a person.
-NAME_CUES = _any_of("Author Call Contact Dear Dr Frau Hello Herr Madame Monsieur Mr Mrs Ms Name Prof Señor Señora Signed")
+NAME_CUES = _any_of("""
+    Author Call Contact Dear Dr Frau Hello Herr Madame Monsieur Mr Mrs Ms Name Prof Señor Señora Signed
+""")
 PHONE_CUES = _any_of("call cell fax mobile phone tel telefon telephone téléphone teléfono")
 IMPERSONAL_CUES = _any_of("build invoice isbn item model order part release section serial sku tracking version")
 

@@ -15,7 +15,7 @@ from tallyroll.llm.language_model import score_documents, train_language_model
 from tallyroll.llm.line_cleaning import assess_documents
 from tallyroll.llm.mixing import Mix, allocate, cyclic_weights
 from tallyroll.llm.near_duplicates import find_near_duplicates
-from tallyroll.llm.personal_data import find_personal_data, fit_classifiers
+from tallyroll.llm.personal_data import find_personal_data, fit_detector
 from tallyroll.llm.personal_kinds import PROVABLE_KINDS
 from tallyroll.llm.quality_classifier import score_quality, train_quality_model
 from tallyroll.llm.secret_ledger import GENERIC_RULES, SecretLedger
@@ -50,7 +50,8 @@ ARCHIVED_PAGES_SQL = """
         SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest
         FROM pages
     ), stored AS (
-        SELECT *, if(payload_bytes >= 1000, nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS id
+        SELECT *,
+            if(payload_bytes >= 1000, nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS id
         FROM payloads
     )
     SELECT page_id, payload_bytes, payload_digest, if(id IS NULL, 'response', 'revisit') AS record_type, id AS refers_to
@@ -109,7 +110,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where does each document hold personal data? The counts and the digest cover the proven spans."""
     docs = read_table(spark, data_dir, "documents")
-    found = find_personal_data(docs, fit_classifiers(docs))
+    found = find_personal_data(docs, fit_detector(docs))
     proven = F.filter("spans", lambda span: span["proven"])
     return _span_report(found, proven, [kind.name for kind in PROVABLE_KINDS])
 

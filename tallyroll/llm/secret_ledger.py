@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyroll.llm.columns import or_empty, unpack
+from tallyroll.llm.columns import let, or_empty, unpack
 from tallyroll.llm.joins import is_small, salted_join
 from tallyroll.llm.spans import find_matches
 from tallyroll.storage.files import exists
@@ -45,9 +45,10 @@ class SecretRule:
         """A hash of the definition, so that editing a rule makes it due again for every blob."""
         return int.from_bytes(hashlib.sha256(repr(astuple(self)).encode()).digest()[:8], signed=True)
 
-    def findings(self, text: Column, due: Column) -> Column:
-        hinted = reduce(operator.or_, map(text.contains, self.hints), F.lit(not self.hints))
-        matches = find_matches(text, self.pattern, due & hinted)
+    def is_hinted(self, text: Column) -> Column:
+        return reduce(operator.or_, map(text.contains, self.hints), F.lit(not self.hints))
+
+    def findings(self, matches: Column) -> Column:
         if self.min_length:
             matches = F.filter(matches, lambda match: F.length(self._secret(match["value"])) >= self.min_length)
         version = F.lit(self.version).cast("long").alias("rule_version")
@@ -142,8 +143,15 @@ class SecretLedger:
         if is_small(due):
             texts = texts.join(F.broadcast(due.select("blob")), "blob", "left_semi")
         unseen = texts.dropDuplicates(["blob"]).join(due.hint("merge"), "blob")
-        findings = [rule.findings(F.col("text"), F.array_contains("rule_versions", rule.version)) for rule in rules]
-        scanned = unseen.select("blob", "rule_versions", F.concat(*findings).alias("findings"))
+        text = F.col("text")
+        searches = [
+            (rule.pattern, F.array_contains("rule_versions", rule.version) & rule.is_hinted(text)) for rule in rules
+        ]
+
+        def findings(matches: Column) -> Column:
+            return F.concat(*[rule.findings(matches[number]) for number, rule in enumerate(rules)])
+
+        scanned = unseen.select("blob", "rule_versions", let(find_matches(text, searches), findings).alias("findings"))
         scanned.write.mode("append").parquet(self._folder)
 
 

@@ -7,7 +7,7 @@ number of spans.
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,11 +37,11 @@ def _at(numbers: Column, index: Column) -> Column:
     return F.coalesce(F.get(numbers, index), F.lit(0))
 
 
-def find_matches(text: Column, pattern: str, possible: Column) -> Column:
-    """The leftmost non-overlapping matches of a pattern that cannot match the empty text.
+def find_matches(text: Column, searches: Iterable[tuple[str, Column]]) -> Column:
+    """For each search, the leftmost non-overlapping matches of its pattern, which must not match the empty text.
 
-    Each has `start`, `end`, its `value`, and the text `before` and `after` it, up to the neighbouring matches.
-    `possible` is a cheap condition that every text with a match meets; other texts are not searched.
+    A match has `start`, `end`, its `value`, and the text `before` and `after` it, up to the neighbouring matches.
+    With its pattern, a search names a cheap condition that every text with a match meets; others are not searched.
     """
 
     def locate(values: Column, gaps: Column) -> Column:
@@ -57,10 +57,14 @@ def find_matches(text: Column, pattern: str, possible: Column) -> Column:
             ),
         )
 
-    def locate_any(values: Column) -> Column:
-        return F.when(F.size(values) > 0, let(F.split(text, pattern), lambda gaps: locate(values, gaps)))
+    def cut(pattern: str, possible: Column) -> Column:
+        def with_gaps(values: Column) -> Column:
+            return F.array(values, F.when(F.size(values) > 0, F.split(text, pattern)))
 
-    return F.coalesce(F.when(possible, let(F.regexp_extract_all(text, F.lit(pattern), 0), locate_any)), F.array())
+        return F.when(possible, let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps))
+
+    cuts = F.array(*[cut(*search) for search in searches])
+    return F.transform(cuts, lambda pieces: F.coalesce(locate(pieces[0], pieces[1]), F.array()))
 
 
 def _reach(spans: Column) -> Column:
@@ -79,7 +83,7 @@ def without_covered(spans: Column, protected: Callable[[Column], Column]) -> Col
 
 def describe(spans: Column) -> Column:
     """Spans as `kind:start:end`, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
 
 
 def mask(text: Column, spans: Column) -> Column:

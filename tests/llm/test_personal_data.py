@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyroll.llm.personal_data import estimate_reliabilities, fit_classifiers, mask_personal_data
+from tallyroll.llm.personal_data import estimate_reliabilities, fit_detector, mask_personal_data
 from tallyroll.llm.queries import SCHEMAS, personal_data_spans
 from tests.builders import frame
 from tests.compare import bag, rows
@@ -112,6 +112,6 @@ def test_masking_with_classifiers_that_saw_no_documents(spark):
     }
     extras = dict.fromkeys(["spans", "row"], F.lit("mine"))
     docs = frame(spark, SCHEMAS["documents"], [document(None, text) for text in masked] * 2).withColumns(extras)
-    result = mask_personal_data(docs, fit_classifiers(numbered_texts(spark, [])))
+    result = mask_personal_data(docs, fit_detector(numbered_texts(spark, [])))
     assert result.dtypes == docs.dtypes
     assert rows(result) == bag(*[(*document(None, text), "mine", "mine") for text in masked.values()] * 2)

@@ -72,7 +72,8 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     history = [("a.py", 1, "pin123 key4"), ("a.py", 2, None), *[(None, 2, "pin123 key4")] * 2]
     both = "pin:0:5,key:7:11"
     assert scan(history, pin, key) == bag(("a.py", 1, both), ("a.py", 2, ""), *[(None, 2, both)] * 2)
-    assert scan([("moved.py", 3, "pin123 key4"), ("b.py", 3, "")], key) == bag(("moved.py", 3, "key:7:11"), ("b.py", 3, ""))
+    moved = [("moved.py", 3, "pin123 key4"), ("b.py", 3, "")]
+    assert scan(moved, key) == bag(("moved.py", 3, "key:7:11"), ("b.py", 3, ""))
     assert scans() == {(pin.version,): 2, (key.version,): 2}
 
     later = [history[0], ("c.py", 4, "key5")]
