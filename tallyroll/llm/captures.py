@@ -22,7 +22,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     Records with the same id are one record. Those of other types or without an id belong to no capture.
     """
-    relevant = records.where(F.col("record_type").isin(*ANSWER_TYPES, *COMPANION_TYPES) & F.col("record_id").isNotNull())
+    relevant = records.where(F.col("record_type").isin(*ANSWER_TYPES, *COMPANION_TYPES)).where("record_id IS NOT NULL")
     stored = materialize(relevant.withColumn("is_answer", F.col("record_type").isin(*ANSWER_TYPES)))
     fields = ["record_id", *[name for name in records.columns if name not in ("record_id", "concurrent_to")]]
     unique = stored.groupBy("record_id").agg(F.min(F.struct(*fields)).alias("record"), F.count("*").alias("copies"))

@@ -72,7 +72,7 @@ def find_contained_items(docs: DataFrame, items: DataFrame, rule: Containment =
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
-    """One row per document: `doc_id`, whether it is `contaminated`, by `n_items`, and the highest `containment`, or 0."""
+    """One row per document: `doc_id`, whether it is `contaminated`, by `n_items`, and their best `containment`."""
     per_item = _matches(docs, items, rule).distinct()
     found = per_item.groupBy("row_key").agg(F.count("*").alias("n_items"), F.max("containment").alias("containment"))
     flagged = docs.select("doc_id", row_key(docs).alias("row_key")).join(found, "row_key", "left")

@@ -64,7 +64,7 @@ class HiddenMarkovModel(NamedTuple):
         return np.column_stack([steps[0].forward.sum(axis=1), moves * self.transition, emitted])
 
     def _forward(self, sequences: Ragged, longest_first: np.ndarray) -> Iterator[Step]:
-        """The scaled forward recursion on all sequences side by side. A scale is a symbol's probability given its past."""
+        """The scaled recursion, on all sequences side by side. A scale is a symbol's probability given its past."""
         starts, lengths = sequences.offsets[longest_first], sequences.lengths[longest_first]
         predicted = self.initial[:, None]
         for position, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))):

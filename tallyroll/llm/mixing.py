@@ -120,7 +120,7 @@ def _plan(sizes: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _quotas(sizes: DataFrame, mix: Mix) -> DataFrame:
-    """Per source: `target`, `whole_copies`, the `remainder` to sample, and the inclusion `rate` per unit of priority."""
+    """Per source: `target`, `whole_copies`, the `remainder` to sample, and the inclusion `rate` per priority."""
     size = F.col("size")
     totals = sizes.groupBy("source_key", "source").agg(
         F.count("*").alias("documents"),
@@ -166,7 +166,7 @@ def _rank(mix: Mix) -> Column:
 
 
 def _crossing(candidates: DataFrame, step: Column) -> DataFrame:
-    """Per source, the `step` at which the running words reach `wanted`, its `words`, and how many are `wanted` of it."""
+    """Per source, the `step` at which the words reach `wanted`, its own `words`, and how many are `wanted`."""
     steps = candidates.groupBy("source_key", "wanted", step.alias("step")).agg(F.sum("size").alias("words"))
     earlier = F.sum("words").over(Window.partitionBy("source_key").orderBy("step")) - F.col("words")
     return steps.withColumn("wanted", F.col("wanted") - earlier).where("wanted > 0 AND wanted <= words")

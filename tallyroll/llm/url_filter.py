@@ -122,7 +122,8 @@ def smoothed_probabilities(counts: DataFrame) -> DataFrame:
     def blend(verdict: str) -> Column:
         steps = F.col("steps")
         uniform = 1 / steps[0]["alphabet"]
-        return F.aggregate(steps[verdict], uniform, lambda p, step: step["own"] + step["rest"] * p).alias(f"p_{verdict}")
+        blended = F.aggregate(steps[verdict], uniform, lambda shorter, step: step["own"] + step["rest"] * shorter)
+        return blended.alias(f"p_{verdict}")
 
     totals = endings.groupBy("ending").agg(*[F.sum(name).alias(name) for name in VERDICTS], F.count("*").alias("grams"))
     shares = totals.select("ending", "grams", F.count("*").over(context).alias("alphabet"), *map(witten_bell, VERDICTS))

@@ -12,6 +12,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyroll.llm.columns import or_empty
 from tallyroll.llm.joins import look_up
@@ -27,6 +28,10 @@ CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,18})[ \t]*\r?$")
 HOLDS_HTTP = re.compile(rb"(?im)^content-type:[ \t]*application/http")
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_URI = "about:blank"
+PARSED = pa.struct(
+    dict.fromkeys(["archive", "head", "http_head", "payload"], pa.binary())
+    | {"payload_bytes": pa.int64(), "payload_digest": pa.string()}
+)
 
 
 def write_archives(pages: DataFrame, folder: str, captured_at: datetime, revisit_bytes: int = 1000) -> None:
@@ -115,8 +120,6 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = pa.struct({"archive": "binary", "head": "binary", "http_head": "binary", "payload": "binary"})
-        types = pa.struct([*types, ("payload_bytes", pa.int64()), ("payload_digest", pa.string())])
         pieces = (row for part in slices(batches, "piece") for row in zip(*map(as_bytes, part.columns)))
         rows, size = [], 0
         for archive, of_archive in groupby(pieces, itemgetter(0)):
@@ -125,9 +128,9 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
                 returned = payload if payloads or http_head is None else None
                 rows.append((archive, head, http_head, returned, len(payload), hashlib.sha1(payload).hexdigest()))
                 if (size := size + len(head) + len(block)) > SLICE_BYTES:
-                    yield pa.RecordBatch.from_struct_array(pa.array(rows, types))
+                    yield pa.RecordBatch.from_struct_array(pa.array(rows, PARSED))
                     rows, size = [], 0
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, types))
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, PARSED))
 
     def values(name: str) -> Column:
         return F.regexp_extract_all("head", F.lit(rf"\n(?i:{name}):[ \t]*([^\r\n]*)"), 1)
@@ -137,9 +140,8 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 
     # Spark never splits a gzipped file, and it keeps the order of a file's pieces.
     files = spark.read.text(folder, lineSep=MAGIC.decode(), pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    records = files.select("_metadata.file_path", F.col("value").cast("binary").alias("piece")).mapInArrow(
-        parse, "archive binary, head binary, http_head binary, payload binary, payload_bytes long, payload_digest string"
-    )
+    pieces = files.select("_metadata.file_path", F.col("value").cast("binary").alias("piece"))
+    records = pieces.mapInArrow(parse, from_arrow_type(PARSED))
     return records.withColumn("head", F.col("head").cast("string")).select(
         F.col("archive").cast("string"),
         value("WARC-Record-ID").alias("record_id"),
@@ -171,7 +173,7 @@ def _split_records(pieces: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
                 end = start + int(declared[1])
                 while len(record) < end and (more := next(pieces, None)) is not None:
                     record += MAGIC + more
-                if record[end:] == BLANK_LINE:
+                if len(record) >= end and not record[end:].strip(BLANK_LINE):
                     yield bytes(record[:head_end]), bytes(record[start:end])
                     continue
         if record:

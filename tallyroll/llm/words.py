@@ -101,7 +101,8 @@ def multipliers(count: int, seed: int) -> np.ndarray:
 def _padded(words: Ragged, width: int) -> Ragged:
     """Texts that are too short for a shingle, but not empty, filled up with zeros."""
     missing = np.where(words.lengths > 0, np.maximum(width - words.lengths, 0), 0)
-    return Ragged(np.insert(words.values, np.repeat(words.offsets[1:], missing), 0), offsets_of(words.lengths + missing))
+    values = np.insert(words.values, np.repeat(words.offsets[1:], missing), 0)
+    return Ragged(values, offsets_of(words.lengths + missing))
 
 
 def run_hashes(words: Ragged, width: int) -> np.ndarray:

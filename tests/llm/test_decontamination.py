@@ -39,7 +39,8 @@ def test_all_contained_items_are_found_in_documents_of_any_length(spark):
 
 def test_case_and_punctuation_do_not_hide_an_item(spark, tmp_path):
     texts = [prose(1), f'{prose(2, 20_000)} "{ITEM}"', ITEM.upper().replace(" ", "!! | "), None]
-    flags = benchmark_contamination(spark, folder_of_texts(tmp_path, texts, benchmark=[(1, ITEM), (1, ITEM), (2, ITEM)]))
+    folder = folder_of_texts(tmp_path, texts, benchmark=[(1, ITEM), (1, ITEM), (2, ITEM)])
+    flags = benchmark_contamination(spark, folder)
     assert rows(flags) == bag((0, False, 0, 0.0), (1, True, 2, 1.0), (2, True, 2, 1.0), (3, False, 0, 0.0))
 
 
