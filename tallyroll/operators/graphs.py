@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,8 +13,15 @@ from tallyroll.storage.scratch import materialize
 # Each pass multiplies the distance covered by one more than this.
 JUMPS_PER_PASS = 3
 
+# Adds a join hint to a stored table that is about to be looked up. Only a caller knows how wide its nodes can be.
+Hint = Callable[[DataFrame], DataFrame]
 
-def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+
+def _no_hint(table: DataFrame) -> DataFrame:
+    return table
+
+
+def follow_links(links: DataFrame, scope: Sequence[str] = (), hint: Hint = _no_hint) -> DataFrame:
     """Follow `node` -> `target` links, at most one per node and scope, to the end of each path.
 
     Each node gets the final `target`, which has no link of its own, the `last_node` before it and the number
@@ -26,7 +33,7 @@ def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     open_paths = links.selectExpr(*scope, "node", "target", "node AS last_node", "1L AS hops", "false AS ended")
     ended_paths: list[DataFrame] = []
     while True:
-        onward = reduce(DataFrame.union, ended_paths, open_paths).selectExpr(
+        onward = hint(reduce(DataFrame.union, ended_paths, open_paths)).selectExpr(
             *scope, "node AS target", "struct(target, last_node, hops, ended) AS onward"
         )
         paths = open_paths
@@ -47,7 +54,7 @@ def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
             return reduce(DataFrame.union, ended_paths, open_paths)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, hint: Hint = _no_hint) -> DataFrame:
     """Map each `node` to the smallest node of its component, the `leader`. Leaders themselves get no row.
 
     `edges` has the two ends as `a` and `b`. In each pass every node attaches to its smallest neighbour, if
@@ -56,12 +63,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges: list[DataFrame] = []
     while True:
-        ordered = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
-        edges = materialize(ordered.distinct())
+        edges = materialize(edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b"))
         if edges.isEmpty():
             break
         attached = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))
-        merges.append(follow_links(materialize(attached)).selectExpr("node", "target AS leader"))
+        merges.append(hint(follow_links(materialize(attached), hint=hint).selectExpr("node", "target AS leader")))
         edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
 
     members = edges.selectExpr("a AS node", "b AS leader")
