@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.llm.joins import look_up
+from tallyroll.llm.joins import broadcast_if_small, look_up
 from tallyroll.llm.set_comparison import component_labels
 from tallyroll.llm.words import Ragged, from_binary, multipliers
 from tallyroll.storage.scratch import materialize
@@ -29,6 +29,8 @@ SHARED_CHILDREN = 1.125
 # A node stops branching when the mean similarity of its sets reaches this share of the threshold.
 DENSE_SHARE = 0.55
 DENSITY_TOKENS = 32
+# Below the few large nodes, one shuffle measures this many levels, of which some may turn out not to be needed.
+LEVELS_PER_PASS = 3
 
 
 @dataclass(frozen=True)
@@ -75,27 +77,35 @@ def minwise_tokens(sets: Ragged, seed: int) -> np.ndarray:
 
 
 def candidate_groups(sets: DataFrame, forest: Forest) -> DataFrame:
-    """Distinct rows of `group` and `member`, for stored sets with a `member` id, `tokens` and their bytes as `sketch`.
+    """The `groups` of each `member` that has any, for stored sets with `tokens` and one byte of each as `sketch`.
 
     A group is named after its smallest member. That merges what different trees find of the same near copies, and it
     cannot part a pair.
     """
     roots = sets.select("member", "tokens", F.explode(F.sequence(F.lit(1), F.lit(forest.trees))).alias("node"))
-    # Nearly all sets are alone in their first node, so this level neither carries tokens nor measures density.
-    level = materialize(_in_shared_nodes(_branch(roots, forest).drop("tokens"), density=F.lit(0.0)))
     is_small = F.col("size") <= forest.leaf_size
-    is_dense = F.col("density") >= DENSE_SHARE * forest.threshold
-    levels = [level]
-    branching = materialize(level.where(~is_small).join(sets.select("member", "tokens"), "member"))
-    while not branching.isEmpty():
-        level = materialize(_in_shared_nodes(_branch(branching, forest), density=_mean_similarity()))
-        levels.append(level.drop("tokens"))
-        branching = level.where(~is_small & ~is_dense)
-
-    placed = reduce(DataFrame.unionByName, levels)
-    dense = placed.where(~is_small & is_dense).select(F.col("first").alias("group"), "member")
-    leaves = placed.where(is_small).select("members_hash", "member").distinct()
-    return _similar_in_leaves(leaves.join(sets.select("member", "sketch"), "member"), forest).union(dense).distinct()
+    goes_on = ~is_small & (F.col("density") < DENSE_SHARE * forest.threshold)
+
+    # Nearly all sets are alone in their first node, so this level measures no density and moves no tokens.
+    children = _branch(roots, forest).drop("tokens")
+    placed = [materialize(_in_nodes(children, _shared_nodes(children, density=F.lit(0.0))))]
+    level = materialize(sets.select("member", "tokens").join(broadcast_if_small(placed[0].where(goes_on)), "member"))
+    while not level.where(goes_on).isEmpty():
+        generations = [level.where(goes_on)]
+        for _ in range(LEVELS_PER_PASS):
+            generations.append(_branch(generations[-1], forest))
+        nodes = _shared_nodes(reduce(DataFrame.union, generations[1:]), density=_mean_similarity())
+        for _ in range(LEVELS_PER_PASS):
+            level = _in_nodes(_branch(level.where(goes_on), forest), nodes)
+            placed.append(level.drop("tokens"))
+        level = materialize(level.where(goes_on))
+
+    stopped = reduce(DataFrame.unionByName, placed).where(~goes_on)
+    # Several trees often find the same leaf, which is compared only once.
+    in_leaves = stopped.where(is_small).groupBy("member").agg(F.collect_set("members_hash").alias("leaves"))
+    leaves = in_leaves.join(sets, "member").select(F.explode("leaves").alias("leaf"), "member", "sketch")
+    members = _similar_in_leaves(leaves, forest).union(stopped.where(~is_small).select("first", "member"))
+    return members.groupBy("member").agg(F.collect_set("group").alias("groups"))
 
 
 def _branch(parents: DataFrame, forest: Forest) -> DataFrame:
@@ -108,19 +118,23 @@ def _branch(parents: DataFrame, forest: Forest) -> DataFrame:
 
 def _mean_similarity() -> Column:
     """Aggregate: two sets agree in a bit of a token with chance (1 + similarity) / 2, so bit shares reveal the mean."""
-    leanings = [2 * F.avg(F.get("tokens", number).bitwiseAND(1)) - 1 for number in range(DENSITY_TOKENS)]
-    return F.aggregate(F.array(*leanings), F.lit(0.0), lambda total, leaning: total + leaning**2 / DENSITY_TOKENS)
+    squares = (f"pow(2 * avg(tokens[{number}] & 1) - 1, 2)" for number in range(DENSITY_TOKENS))
+    return F.expr(" + ".join(squares)) / DENSITY_TOKENS
 
 
-def _in_shared_nodes(children: DataFrame, density: Column) -> DataFrame:
-    """The rows of nodes with two or more members, with the node's `size`, `first` member, `members_hash` and density."""
+def _shared_nodes(children: DataFrame, density: Column) -> DataFrame:
+    """The nodes with two or more members: their `size`, `first` member, `members_hash` and `density`."""
     nodes = children.groupBy("node").agg(
         F.count("*").alias("size"),
         F.min("member").alias("first"),
         F.bit_xor(F.xxhash64("member")).alias("members_hash"),
         density.alias("density"),
     )
-    return look_up(children, materialize(nodes.where("size > 1")), "node", "size").where("size > 1")
+    return materialize(nodes.where("size > 1"))
+
+
+def _in_nodes(children: DataFrame, nodes: DataFrame) -> DataFrame:
+    return look_up(children, nodes, "node", "size").where("size IS NOT NULL")
 
 
 def _similar_in_leaves(leaves: DataFrame, forest: Forest) -> DataFrame:
@@ -142,4 +156,4 @@ def _similar_in_leaves(leaves: DataFrame, forest: Forest) -> DataFrame:
             )
 
     members = F.sort_array(F.collect_list(F.struct("member", "sketch"))).alias("members")
-    return leaves.groupBy("members_hash").agg(members).mapInArrow(compare, "group long, member long")
+    return leaves.groupBy("leaf").agg(members).mapInArrow(compare, "group long, member long")

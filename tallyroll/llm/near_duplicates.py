@@ -74,9 +74,11 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         sketched = materialize(_sketch(keyed, similarity))
         sets = materialize(_distinct_sets(sketched))
         groups = candidate_groups(sets, similarity.forest)
-        members = _with_texts(materialize(groups.join(sets.select("member", "row_key", "n_shingles"), "member")), keyed)
-        links = connecting_links(materialize(members), similarity.width, similarity.threshold_pct)
-        return write_table(_label(sketched, sets, connected_components(links)), result)
+        grouped = materialize(groups.join(sets.select("member", "row_key", "n_shingles"), "member"))
+        members = materialize(_with_texts(grouped, keyed))
+        links = connecting_links(members, similarity.width, similarity.threshold_pct)
+        leaders = materialize(connected_components(links, hint=broadcast_if_small))
+        return write_table(_label(sketched, sets, leaders), result)
 
 
 def _sketch(keyed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -101,7 +103,7 @@ def _sketch(keyed: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _distinct_sets(sketched: DataFrame) -> DataFrame:
-    """One row per non-empty set, with a `member` id, its number of `copies`, their smallest id, and one of their rows."""
+    """One row per non-empty set, with a `member` id, its `copies`, their smallest id, and one of their rows."""
     example = F.min_by(F.struct("row_key", "n_shingles", "tokens", "sketch"), "row_key").alias("example")
     sets = sketched.where("n_shingles > 0").groupBy("set_key")
     counted = sets.agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), example)
@@ -110,13 +112,14 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
 
 def _with_texts(members: DataFrame, keyed: DataFrame) -> DataFrame:
     wanted = keyed.select("row_key", "text").join(broadcast_if_small(members.select("row_key")), "row_key", "left_semi")
-    return members.join(wanted.dropDuplicates(["row_key"]).hint("merge"), "row_key").drop("row_key")
+    fetched = members.join(wanted.dropDuplicates(["row_key"]).hint("merge"), "row_key")
+    return fetched.select(F.explode("groups").alias("group"), "member", "n_shingles", "text")
 
 
 def _label(sketched: DataFrame, sets: DataFrame, leaders: DataFrame) -> DataFrame:
     """Pass each component's smallest id on to its documents. Documents that are alone take part in no lookup table."""
-    led = sets.join(leaders.withColumnRenamed("node", "member"), "member", "left")
-    classes = materialize(led.selectExpr("set_key", "copies", "first_id", "coalesce(leader, member) AS leader"))
+    led = sets.join(broadcast_if_small(leaders).withColumnRenamed("node", "member"), "member", "left")
+    classes = led.selectExpr("set_key", "copies", "first_id", "coalesce(leader, member) AS leader")
     components = classes.groupBy("leader").agg(F.sum("copies").alias("size"), F.min("first_id").alias("smallest"))
     grouped = look_up(classes, materialize(components.where("size > 1")), "leader", "size").where("size > 1")
     rows = sketched.select("doc_id", "row_key", "n_shingles", "set_key")

@@ -20,6 +20,7 @@ from tallyroll.storage.scratch import materialize
 BLOCK_TEXTS = 128
 BLOCK_SHINGLES = 400_000
 MATRIX_COLUMNS = 16_384
+CARRIED = ("group", "member", "n_shingles", "blocks", "block")
 
 
 def component_labels(linked: np.ndarray) -> np.ndarray:
@@ -65,22 +66,23 @@ def connecting_links(members: DataFrame, width: int, threshold_pct: int) -> Data
             main = np.bincount(component_labels(linked[np.ix_(anchors, anchors)])).argmax()
             anchored = labels == labels[anchors[main]]
         is_open = tile["is_judged"].to_numpy() & ~anchored
-        return pa.table({"group": tile["group"], "a": tile["member"], "b": tile["member"].take(labels), "open": is_open})
+        # Only an open member takes its text along to further comparisons.
+        results = {"leader": tile["member"].take(labels), "text": pc.if_else(is_open, tile["text"], None)}
+        return pa.table({name: tile[name] for name in CARRIED} | results)
 
     def compared(tiles: DataFrame, is_anchor: Column, is_judged: Column) -> DataFrame:
-        rows = tiles.select("group", "tile", "member", "text", is_anchor.alias("is_anchor"), is_judged.alias("is_judged"))
-        return rows.groupBy("group", "tile").applyInArrow(compare, "group long, a long, b long, open boolean")
+        rows = tiles.withColumns({"is_anchor": is_anchor, "is_judged": is_judged}).groupBy("group", "tile")
+        return rows.applyInArrow(compare, "".join(f"{name} long, " for name in CARRIED) + "leader long, text string")
 
     block, blocks = F.col("block"), F.col("blocks")
     everyone = _dealt(members, materialize(_block_counts(members)))
     with_anchor = everyone.withColumn("tile", F.explode(F.when(block == 0, _each(blocks)).otherwise(F.array(block))))
     links = materialize(compared(with_anchor, block == 0, (blocks > 1) & (F.col("tile") == block)))
 
-    open_ids = links.where("open").selectExpr("group", "a AS member")
-    if not open_ids.isEmpty():
-        tiles = _against_all(materialize(everyone.join(open_ids, ["group", "member"])), everyone)
-        links = links.union(compared(tiles, F.lit(False), F.lit(False)))
-    return links.select("a", "b")
+    open_members = links.where("text IS NOT NULL").drop("leader")
+    if not open_members.isEmpty():
+        links = links.union(compared(_against_all(open_members, everyone), F.lit(False), F.lit(False)))
+    return links.selectExpr("member AS a", "leader AS b")
 
 
 def _block_counts(members: DataFrame) -> DataFrame:
