@@ -3,12 +3,12 @@
 Blanking the small counts is not enough: a margin gives a lone blank away, and two releases give away their
 difference. This is the rectangle (hypercube) method of statistical disclosure control. Each sensitive cell is
 hidden with three more that form a rectangle, around which a record can be moved without changing any
-published figure. In the result:
+published figure. Only cells with records are ever stored, and only the safe ones are published, so a reader
+cannot tell a hidden cell from an empty one. In the result:
 
-- no count below the threshold is shown, zero included, and no hidden cell can be calculated;
-- a cell that is small in one release is hidden in all of them;
+- no count below the threshold is shown, and no hidden count can be calculated;
 - the values shown for a cell in two releases are equal or at least the threshold apart;
-- where a margin is shown, the hidden cells under it add up to at least the threshold.
+- where a margin is shown, the cells missing under it add up to nothing or to at least the threshold.
 
 Partners are chosen greedily in a single pass, so the pattern is safe but not the smallest possible. The
 tables are meant to be published instead of the ordinary releases, which show the same counts openly.
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from tallyroll.keys import SOURCE
 from tallyroll.operators.adoption import roll_up, tally
 from tallyroll.operators.runs import Snapshots, accepted_runs
-from tallyroll.operators.spreading import grid
 from tallyroll.rules import DEFAULT_RULES, MIN_CELL_SIZE, Rules
 from tallyroll.storage.scratch import materialize
 
@@ -30,33 +29,22 @@ RELEASE = (*SOURCE, "release_no")
 AXES = ("unit", "level")
 
 
-def release_crosstabs(
-    standing: DataFrame, snapshots: Snapshots, roster: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """The full crosstab of every release, with zeros and with margins, which have a null unit or level.
+def release_crosstabs(standing: DataFrame, snapshots: Snapshots, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The cells with records of every release's crosstab, and its margins, which have a null unit or level.
 
-    Release 0 of a source shows its standing records and the later ones its accepted runs. All have the same
-    rows and columns. Units that only the roster knows are among the rows, as they are in the unit table.
+    Release 0 of a source shows its standing records and the later ones its accepted runs.
     """
     later = snapshots.records_of(accepted_runs(snapshots.runs), "version")
     records = standing.withColumn("version", F.lit(0)).unionByName(later, allowMissingColumns=True)
-    cells = tally(records.withColumnRenamed("version", "release_no"), roster, AXES, rules)
-    cells = materialize(roll_up(cells, *RELEASE, "run_at", *AXES))
-    counted = cells.where("records > 0")
-
-    def with_margin(table: DataFrame, axis: str) -> DataFrame:
-        return table.withColumn(axis, F.explode(F.array(axis, F.lit(None))))
-
-    units = with_margin(cells.select(*SOURCE, "unit"), "unit").distinct()
-    levels = with_margin(counted.select(*SOURCE, "level"), "level").distinct()
-    releases = counted.select(*RELEASE, "run_at").distinct()
-    zeros = grid(units.join(levels, list(SOURCE)), releases).withColumn("records", F.lit(0))
-    counts = with_margin(with_margin(counted.drop("population"), "unit"), "level")
-    return zeros.unionByName(counts).groupBy(*RELEASE, "run_at", *AXES).agg(F.sum("records").alias("records"))
+    key = (*RELEASE, "run_at", *AXES)
+    cells = roll_up(tally(records.withColumnRenamed("version", "release_no"), None, AXES, rules), *key)
+    for axis in AXES:
+        cells = cells.withColumn(axis, F.explode(F.array(axis, F.lit(None))))
+    return roll_up(cells, *key).drop("population")
 
 
 def protect_crosstabs(crosstabs: DataFrame, k: int = MIN_CELL_SIZE) -> DataFrame:
-    """`release_crosstabs` with null records in the `hidden` cells. Why a cell is hidden is not disclosed."""
+    """The cells of `release_crosstabs` that may be shown."""
     cells = materialize(_with_opposite_corner(_with_sensitivity(crosstabs, k), k))
     corners = cells.where("sensitive").selectExpr(
         *RELEASE, "stack(3, unit, far_level, far_unit, level, far_unit, far_level) AS (unit, level)", "sensitive"
@@ -66,20 +54,25 @@ def protect_crosstabs(crosstabs: DataFrame, k: int = MIN_CELL_SIZE) -> DataFrame
         .groupBy(*RELEASE, *AXES)
         .agg(*(F.max(column).alias(column) for column in ("run_at", "records", "sensitive")))
     )
-    shown = "IF(sensitive, NULL, records) AS records"
-    return marked.selectExpr(*RELEASE, "run_at", *AXES, shown, "sensitive AS hidden")
+    return marked.where("NOT sensitive").select(*RELEASE, "run_at", *AXES, "records")
 
 
 def _with_sensitivity(crosstabs: DataFrame, k: int) -> DataFrame:
-    """Add each cell's `lowest` count in any release, and whether it is `sensitive` in this one."""
-    series = Window.partitionBy(*SOURCE, *AXES)
-    so_far = F.collect_set("records").over(series.orderBy("release_no"))
-    small_change = F.exists("so_far", lambda earlier: F.abs(F.col("records") - earlier).between(1, k - 1))
-    return (
-        crosstabs.withColumns({"lowest": F.min("records").over(series), "so_far": so_far})
-        .withColumn("sensitive", (F.col("lowest") < k) | small_change)
-        .drop("so_far")
-    )
+    """Add each cell's `lowest` count in any release, and whether it is `sensitive` in this one.
+
+    A count is sensitive if it is small, or near to another that the cell may have shown before. So a cell that
+    grows slowly is shown again each time that it has gained `k`.
+    """
+
+    def admit(shown: Column, records: Column) -> Column:
+        is_safe = (records >= k) & F.forall(shown, lambda earlier: F.abs(records - earlier) >= k)
+        return F.when(is_safe, F.array_append(shown, records)).otherwise(shown)
+
+    history = F.sort_array(F.collect_list(F.struct("release_no", "run_at", "records"))).alias("history")
+    series = crosstabs.groupBy(*SOURCE, *AXES).agg(history, F.min("records").alias("lowest"))
+    judged = series.withColumn("safe", F.aggregate("history.records", F.array().cast("array<bigint>"), admit))
+    cells = judged.select("*", F.inline("history")).withColumn("sensitive", F.expr("NOT array_contains(safe, records)"))
+    return cells.drop("history", "safe")
 
 
 def _line(along: str) -> WindowSpec:
@@ -88,29 +81,33 @@ def _line(along: str) -> WindowSpec:
 
 
 def _anchor(along: str) -> Column:
-    """The label of the line's smallest cell that has a record to give up, margin aside."""
-    candidate = F.expr(f"IF({along} IS NULL, NULL, struct(records = 0, lowest = 0, lowest, {along} AS label))")
+    """The label of the line's cheapest cell to take a record from, margin aside."""
+    candidate = F.expr(f"IF({along} IS NULL, NULL, struct(NOT sensitive, lowest, {along} AS label))")
     return F.min(candidate).over(_line(along))["label"]
 
 
+def _has_sensitive_margin(along: str) -> Column:
+    return F.bool_or(F.col(along).isNull() & F.col("sensitive")).over(_line(along))
+
+
 def _with_partner(cells: DataFrame, along: str, k: int) -> DataFrame:
     """Add `<along>_partner`: the cheapest other cell of the line that can balance a change to this one.
 
-    That is the margin or a cell that is never empty. Small cells are hidden anyway and so cost nothing, but
-    they will not do if together they are still small and the margin is not. The choice is the same in every
-    release, so that one release does not show what another hides.
+    Sensitive cells are hidden anyway and so cost nothing, least of all if the margin across them is too. But small
+    ones will not do if together they are still small and the margin may be shown. Other cells go by their lowest
+    count, so that releases tend to hide the same ones.
     """
+    (across,) = set(AXES) - {along}
     line = _line(along)
-    is_margin, lowest = F.col(along).isNull(), F.col("lowest")
-    small_total = F.sum(F.when(~is_margin & (lowest < k), lowest)).over(line)
-    least_usable = F.when((small_total < k) & (F.max(lowest).over(line) >= k), k).otherwise(1)
-    ranked = line.orderBy(~is_margin & (lowest < F.col("least_usable")), lowest, is_margin, along).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
+    is_margin, sensitive, records = F.col(along).isNull(), F.col("sensitive"), F.col("records")
+    hidden_total = F.sum(F.when(sensitive & ~is_margin, records)).over(line)
+    too_small = (records < k) & (hidden_total < k) & ~F.col(f"{along}_margin_hidden")
+    cost = ("too_small", ~sensitive, ~F.col(f"{across}_margin_hidden"), "lowest", is_margin, along)
+    ranked = line.orderBy(*cost).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offer = F.struct(F.col(along).alias("label"), "unit_anchor", "level_anchor")
     best, second = (F.nth_value(offer, place).over(ranked) for place in (1, 2))
     partner = F.when(best["label"].eqNullSafe(F.col(along)), second).otherwise(best)
-    return cells.withColumn("least_usable", least_usable).withColumn(f"{along}_partner", partner)
+    return cells.withColumn("too_small", too_small).withColumn(f"{along}_partner", partner)
 
 
 def _with_opposite_corner(cells: DataFrame, k: int) -> DataFrame:
@@ -119,7 +116,9 @@ def _with_opposite_corner(cells: DataFrame, k: int) -> DataFrame:
     An inner cell takes its two partners. A margin takes its partner among the other margins, and the anchor
     of that partner's line, from which the record would come.
     """
-    cells = cells.withColumns({f"{axis}_anchor": _anchor(axis) for axis in AXES})
+    for axis in AXES:
+        about_line = {f"{axis}_anchor": _anchor(axis), f"{axis}_margin_hidden": _has_sensitive_margin(axis)}
+        cells = cells.withColumns(about_line)
     for axis in reversed(AXES):
         cells = _with_partner(cells, axis, k)
     return cells.selectExpr(

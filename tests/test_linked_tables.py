@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyroll.operators.linked_tables import protect_crosstabs
 from tallyroll.queries.privacy import protect_linked_tables
@@ -50,32 +51,34 @@ def can_differ(cell, hidden):
 
 
 def assert_safe(protected, truth):
-    hidden, shown, histories = defaultdict(dict), {}, defaultdict(list)
-    for row in protected.collect():
-        key = row.source_id, row.release_no, row.unit, row.level
-        assert row.records == (None if row.hidden else truth[key])
-        if row.hidden:
-            hidden[key[:2]][key[2:]] = truth[key]
-        else:
-            shown[key] = row.records
-            histories[row.source_id, row.unit, row.level].append(row.records)
-    assert set(truth) <= set(shown) | {(*release, *cell) for release, cells in hidden.items() for cell in cells}
+    """The attacker takes every cell that is not shown for hidden, whether it is empty or not."""
+    shown = {(row.source_id, row.release_no, row.unit, row.level): row.records for row in protected.collect()}
+    assert all(records == truth[key] for key, records in shown.items())
+    hidden, histories, units, levels = defaultdict(dict), defaultdict(list), defaultdict(set), defaultdict(set)
+    for (source, _, unit, level), records in shown.items():
+        histories[source, unit, level].append(records)
+    for source, release, unit, level in +truth:
+        units[source, release].add(unit)
+        levels[source, release].add(level)
+    for release in units:
+        absent = (cell for cell in product(units[release], levels[release]) if (*release, *cell) not in shown)
+        hidden[release] = {cell: truth[*release, *cell] for cell in absent}
     assert min(shown.values()) >= 5
     assert not any(0 < abs(a - b) < 5 for history in histories.values() for a, b in combinations(history, 2))
     for release, cells in hidden.items():
-        assert all(can_differ(cell, cells) for cell in cells)
+        assert all(can_differ(cell, cells) for cell, records in cells.items() if records)
         remainders = Counter()
         for (unit, level), records in cells.items():
             if level is not None:
                 remainders["row", unit, None] += records
             if unit is not None:
                 remainders["column", None, level] += records
-        assert all(total >= 5 for (_, *margin), total in remainders.items() if (*release, *margin) in shown)
+        assert all(total >= 5 for (_, *margin), total in (+remainders).items() if (*release, *margin) in shown)
     return shown
 
 
 def protect(spark, inner):
-    truth = with_margins(inner)
+    truth = +with_margins(inner)
     return assert_safe(protect_crosstabs(frame(spark, SCHEMA, [(*key, None, n) for key, n in truth.items()])), truth)
 
 
@@ -96,6 +99,21 @@ def test_a_small_change_is_hidden_only_from_the_release_that_makes_it(spark):
     assert (1, 1, None, None) not in shown
 
 
+def test_empty_cells_cost_nothing_and_grown_ones_are_shown(spark):
+    sizes = enumerate([2, 10, 12, 15])
+    inner = {(1, release, unit, unit): records for release, records in sizes for unit in "abc"}
+    shown = protect(spark, inner)
+    assert [sum(key[1] == release for key in shown) for release in (1, 3)] == [3 * 3 + 1] * 2
+
+
+def test_a_wide_source_is_never_filled_with_zeros(spark):
+    inner = spark.range(20_000).selectExpr("string(id) AS label", "IF(id % 100 = 0, 1L, 9L) AS records")
+    cells = inner.selectExpr("stack(4, label, label, label, NULL, NULL, label, NULL, NULL) AS (unit, level)", "records")
+    counts = cells.groupBy("unit", "level").agg(F.sum("records").alias("records"))
+    release = counts.selectExpr("*", "1L AS source_id", "0 AS release_no", "timestamp(NULL) AS run_at")
+    assert 0.98 * 60_000 < protect_crosstabs(release).count() < 60_000
+
+
 def test_random_tables(spark):
     rng = random.Random(11)
     inner = {}
@@ -114,4 +132,9 @@ def test_tables(spark, request, tables):
     folder = request.getfixturevalue(tables)
     facts = expected_rows(folder, "build_fact_table") + expected_rows(folder, "run_facts")
     inner = Counter((fact["source_id"], fact.get("version", 0), fact["unit"], fact["level"]) for fact in facts)
-    assert_safe(protect_linked_tables(spark, folder), with_margins(inner))
+    truth = with_margins(inner)
+    shown = assert_safe(protect_linked_tables(spark, folder), truth)
+    large = [key for key, records in truth.items() if records >= 5]
+    of_standing_records = [key for key in large if key[1] == 0]
+    assert len(shown) >= 0.55 * len(large)
+    assert sum(key in shown for key in of_standing_records) >= 0.7 * len(of_standing_records)
