@@ -16,19 +16,23 @@ from tallyroll.operators.facts import project_allowlist
 from tallyroll.operators.release_checks import PASSED
 from tallyroll.operators.runs import Snapshots, landed_snapshots
 from tallyroll.plans.collect import FileArchive, RunArchive
+from tallyroll.plans.dated_release import publish_dated_release
+from tallyroll.plans.deploy import deploy_releases
 from tallyroll.plans.process import process_latest_files
-from tallyroll.plans.publish import export_release, publish_dated_facts, publish_release
+from tallyroll.plans.publish import publish_dated_facts, publish_release
 from tallyroll.plans.records import RecordHistory, StandingRecords
-from tallyroll.plans.refresh import ReleaseHistory, daily_refresh
+from tallyroll.plans.refresh import ReleaseHistory, daily_refresh, restate_releases
 from tallyroll.plans.releases import ReleaseStore
 from tallyroll.plans.validate import load_dashboard, validate_releases
 from tallyroll.queries import catalog
 from tallyroll.rules import DEFAULT_RULES, Rules
 from tallyroll.session import build_session
-from tallyroll.sources.folders import read_raw_files, read_release_files, read_roster
+from tallyroll.sources.folders import read_pages, read_raw_files, read_release_files, read_roster
 from tallyroll.sources.tables import read_parquet
-from tallyroll.storage.files import require_private
-from tallyroll.storage.versions import VersionedFolder
+from tallyroll.storage.files import mark_public, require_private
+from tallyroll.storage.public import PublicFolder
+from tallyroll.storage.scratch import write_table
+from tallyroll.storage.versions import VersionedFolder, replacing
 from tallyroll.streaming.events import CaseUpsert, DailyActivity, OverdueCases
 from tallyroll.streaming.job import StreamJob
 from tallyroll.streaming.pages import ContinuousRefresh, RunCompleteness
@@ -48,16 +52,16 @@ OPTIONS = {
     "landing": "folder in which Parquet files of the input table arrive",
     "master": "Spark master; by default that of spark-submit",
     "max-files": "most input files to take in one batch",
-    "output": "folder to write to",
-    "pages": "Parquet table of landed API pages",
+    "output": "folder to write to; with --store, the public folder, which holds only checked, current files",
+    "pages": ".parquet table of landed API pages, or folder of <source>/<yyyyMMdd_HHmmss>/page_<n>.json files",
     "raw-dir": "folder or .parquet table of raw snapshot files",
     "records": "Parquet table of applications",
-    "release": "output folder of the process, publish or refresh command",
     "reports": "folder for reports",
     "roster": "CSV file, folder of CSV files or .parquet table of eligible staff",
     "rules": "JSON file of cleaning rules to override",
     "source-id": "source of plain files that are not in a numbered folder; by default 1",
     "state": "private folder for the stream's checkpoint and tables",
+    "store": "private folder in which releases are written, checked and kept, on the file system of --output",
 }
 
 
@@ -70,11 +74,16 @@ def _records(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_parquet(spark, args.pages, "api_pages")
+    return read_pages(spark, args.pages)
 
 
 def _store(spark: SparkSession, args: Namespace) -> ReleaseStore:
-    return ReleaseStore(spark, args.output, args.rules)
+    return ReleaseStore(spark, args.store, args.rules)
+
+
+def _dated_inputs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame, PublicFolder]:
+    public = PublicFolder(spark, args.output, f"{args.store}/dated")
+    return _records(spark, args), read_parquet(spark, args.events, "case_events"), public
 
 
 def _snapshots(spark: SparkSession, args: Namespace) -> Snapshots:
@@ -111,24 +120,31 @@ def process(spark: SparkSession, args: Namespace) -> None:
     report = process_latest_files(files, _roster(spark, args), _store(spark, args), args.reports, pinned)
     if "processed" not in _log_outcomes("sources", report, "status"):
         raise CheckFailed("no source has usable input")
+    deploy_releases(_store(spark, args), args.output)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish every source's release from the full record table."""
     publish_release(_records(spark, args), _roster(spark, args), _store(spark, args))
+    deploy_releases(_store(spark, args), args.output)
 
 
 def publish_dated(spark: SparkSession, args: Namespace) -> None:
-    """Publish the fact table with real outcomes and processing times."""
-    events = read_parquet(spark, args.events, "case_events")
-    publish_dated_facts(_records(spark, args), events, args.output, rules=args.rules)
+    """Publish the facts and aggregates with real outcomes and processing times, as CSV."""
+    publish_dated_release(*_dated_inputs(spark, args), rules=args.rules)
+
 
+def publish_facts(spark: SparkSession, args: Namespace) -> None:
+    """Publish only the facts with real outcomes and processing times, as Parquet."""
+    publish_dated_facts(*_dated_inputs(spark, args), rules=args.rules)
 
-def export(spark: SparkSession, args: Namespace) -> None:
-    """Write a published release as the five files that publishers exchange, in a folder per source."""
-    if not VersionedFolder(spark, args.release).committed():
-        raise CheckFailed(f"nothing has been published in {args.release}")
-    log.info("exported to %s", export_release(ReleaseStore(spark, args.release), args.output))
+
+def deploy(spark: SparkSession, args: Namespace) -> None:
+    """Serve a store's current releases as the five files that publishers exchange, in a folder per source."""
+    store = _store(spark, args)
+    if not store.table.exists():
+        raise CheckFailed(f"nothing has been published in {args.store}")
+    deploy_releases(store, args.output)
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
@@ -150,13 +166,23 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     states = daily_refresh(_pages(spark, args), _roster(spark, args), archive, store)
     _log_outcomes("runs", archive.runs(), "verdict")
     _log_outcomes("sources", states, "state")
+    deploy_releases(store, args.output)
+
+
+def restate(spark: SparkSession, args: Namespace) -> None:
+    """Republish the releases that a new roster or new rules affect, and report the counts that moved."""
+    store = _store(spark, args)
+    revisions = restate_releases(RunArchive(spark, args.archive), _roster(spark, args), store)
+    with replacing(spark, args.reports) as folder:
+        _log_outcomes("counts", write_table(revisions, f"{folder}/revisions"), "change")
+    deploy_releases(store, args.output)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Publish a release version for every complete run that has none yet."""
     if not (args.pages or args.archive):
         raise SystemExit("backfill needs --pages or --archive")
-    ReleaseHistory(spark, args.output, args.rules).backfill(_snapshots(spark, args), _roster(spark, args))
+    ReleaseHistory(spark, args.store, args.rules).backfill(_snapshots(spark, args), _roster(spark, args))
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
@@ -189,8 +215,7 @@ def _streaming(job_type: type[StreamJob]) -> Command:
 
     def run(spark: SparkSession, args: Namespace) -> None:
         extra = {"roster": _roster(spark, args)} if "roster" in args else {}
-        if "output" in args:
-            extra["output"] = args.output
+        extra |= {name: getattr(args, name) for name in ("store", "output") if name in args}
         job = job_type(spark, args.state, rules=args.rules, **extra)
         job.start(args.landing, args.every, args.max_files).awaitTermination()
 
@@ -202,17 +227,23 @@ def _streaming(job_type: type[StreamJob]) -> Command:
 COMMANDS: dict[str, tuple[Command, str, str]] = {
     "collect": (collect, "pages archive", ""),
     "import": (import_files, "raw-dir archive", "source-id"),
-    "process": (process, "output reports", "raw-dir input file-name roster source-id rules"),
-    "publish": (publish, "records output", "roster source-id rules"),
-    "publish-dated": (publish_dated, "records events output", "rules"),
-    "export": (export, "release output", ""),
+    "process": (process, "store output reports", "raw-dir input file-name roster source-id rules"),
+    "publish": (publish, "records store output", "roster source-id rules"),
+    "publish-dated": (publish_dated, "records events store output", "rules"),
+    "publish-facts": (publish_facts, "records events store output", "rules"),
+    "deploy": (deploy, "store output", "rules"),
     "validate": (validate, "data-dir reports", ""),
     "dashboard": (dashboard, "data-dir reports output", ""),
-    "refresh": (refresh, "pages archive output", "roster source-id rules"),
-    "backfill": (backfill, "output", "pages archive roster source-id rules"),
+    "refresh": (refresh, "pages archive store output", "roster source-id rules"),
+    "restate": (restate, "archive store output reports", "roster source-id rules"),
+    "backfill": (backfill, "store", "pages archive roster source-id rules"),
     "merge": (merge, "archive", "pages records"),
     "history": (history, "archive", "pages rules"),
-    "stream-refresh": (_streaming(ContinuousRefresh), "landing state output", "every max-files roster source-id rules"),
+    "stream-refresh": (
+        _streaming(ContinuousRefresh),
+        "landing state store output",
+        "every max-files roster source-id rules",
+    ),
     "stream-runs": (_streaming(RunCompleteness), "landing state", "every max-files"),
     "stream-files": (_streaming(FileAnonymizer), "landing state", "every max-files rules"),
     "stream-units": (_streaming(LiveUnitAdoption), "landing state", "every max-files roster source-id rules"),
@@ -254,8 +285,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
+    spark = build_session(args.master)
+    if "store" in args and "output" in args:
+        # Marked before anything is written, so that no private folder can be opened inside it.
+        mark_public(spark, args.output)
     try:
-        args.run(build_session(args.master), args)
+        args.run(spark, args)
     except CheckFailed as failure:
         log.error("%s", failure)
         return 1

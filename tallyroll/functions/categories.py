@@ -72,11 +72,11 @@ def normalize_level(text: Column, rules: Rules = DEFAULT_RULES, strict: bool = F
     """The standard label for a level written as free text; text without a numeral is only tidied.
 
     By default the highest numeral that occurs anywhere wins. Published series depend on that rule, although
-    it reads "RSC-IV" and "NIVEL II" as level V. With `strict`, the first numeral that stands as a word of
-    its own wins.
+    it reads "RSC-IV" and "NIVEL II" as level V. With `strict`, here or in the rules, the first numeral
+    that stands as a word of its own wins.
     """
     upper = F.upper(text)
-    if strict:
+    if strict or rules.strict_levels:
         word = rf"(?<![\p{{L}}\p{{Nd}}])({'|'.join(rules.level_numerals)})(?![\p{{L}}\p{{Nd}}])"
         level = F.concat(F.lit(rules.level_prefix), F.regexp_substr(upper, F.lit(word)))
     else:

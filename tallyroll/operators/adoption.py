@@ -101,9 +101,9 @@ def class_adoption(cells: DataFrame, scope: Sequence[str] = SOURCE, rules: Rules
 
 def by_dimension(rows: DataFrame, scope: Sequence[str] = SOURCE, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """A row-level tally summed per unit and per job in one pass, as rows of `dimension`, `label` and `category`."""
-    fields = ("unit_raw", "job_raw")
-    by_either = rows.groupingSets([[*scope, field] for field in fields], *scope, *fields)
-    spellings = by_either.agg((F.grouping("job_raw") == 1).alias("is_unit"), *measure_sums())
+    either = "stack(2, true, unit_raw, NULL, false, NULL, job_raw) AS (is_unit, unit_raw, job_raw)"
+    fields = rows.selectExpr(*scope, either, "population", "records")
+    spellings = roll_up(fields, *scope, "is_unit", "unit_raw", "job_raw")
     labelled = categorize(spellings, UNIT + JOB, rules, weight="records + population").selectExpr(
         *scope,
         "IF(is_unit, 'unit', 'job') AS dimension",

@@ -1,4 +1,8 @@
-"""Render a release as the five Portuguese-named files that publishers exchange and existing dashboards load."""
+"""Render a release as the five Portuguese-named files that publishers exchange and existing dashboards load.
+
+A cell of those files never spans lines. Line breaks in labels therefore become spaces, and the release is counted
+again under these labels, so that all five files agree even where two labels have become one.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +11,23 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.functions.csv_text import join_cells
-from tallyroll.keys import SOURCE
-from tallyroll.sources.release_files import FACT_FILE, JOB_FILE, OVERALL_FILE, SUMMARY_FILE, UNIT_FILE
-from tallyroll.sources.summaries import DISTRIBUTION_SECTIONS, JOB_RANKING, UNIT_RANKING
-
-FACTS_PER_PART = 100_000
+from tallyroll.functions.csv_text import cell_integer, join_cells
+from tallyroll.keys import CATEGORIES, JOB, SOURCE, UNIT
+from tallyroll.operators.adoption import one_dimension, roll_up
+from tallyroll.operators.distributions import count_by_job_level
+from tallyroll.operators.summary import summary_document
+from tallyroll.rules import DEFAULT_RULES, Rules
+from tallyroll.sources.release_files import (
+    CSV_FILES,
+    FACT_FILE,
+    JOB_FILE,
+    OVERALL_FILE,
+    SUMMARY_FILE,
+    UNIT_FILE,
+    named_cell,
+    table_rows,
+)
+from tallyroll.sources.summaries import DISTRIBUTION_SECTIONS, JOB_RANKING, UNIT_RANKING, readable_summaries, section
 
 # The fields of the exchanged files, each with the column that fills it.
 UNIT_LABELS = {"campus": "unit", "tipo_campus": "unit_type"}
@@ -30,6 +45,11 @@ UNIT_FIELDS = {
     "participacao_pct": "share_pct",
     "total": "records",
 }
+# A source without a roster has no staff counts and no adoption rates.
+UNIT_FIELDS_WITHOUT_ROSTER = {
+    field: column for field, column in UNIT_FIELDS.items() if column not in ("population", "adoption_pct")
+}
+JOB_FIELDS_WITHOUT_ROSTER = {**JOB_LABELS, "total": "records"}
 COVERAGE_FIELDS = {
     "total_tae_ativos": "population",
     "taxa_cobertura_global_pct": "coverage_pct",
@@ -47,58 +67,84 @@ META_FIELDS = {
 }
 
 
-def render_release_files(
-    facts: DataFrame, job_levels: DataFrame, summaries: DataFrame, facts_per_part: int = FACTS_PER_PART
-) -> DataFrame:
-    """Each source's files as rows of `release_id`, `file_name` and `content`, like handed-in releases.
+def _on_one_line(rows: DataFrame, *labels: str) -> DataFrame:
+    return rows.withColumns({label: F.translate(label, "\r\n", "  ") for label in labels})
+
+
+def exchanged_facts(facts: DataFrame) -> DataFrame:
+    """The fact table under its exchanged field names, led by the source."""
+    fields = (F.col(column).alias(field) for field, column in FACT_FIELDS.items())
+    return _on_one_line(facts, *CATEGORIES, "level_granted").select(*SOURCE, *fields)
+
+
+def recount(facts: DataFrame, summaries: DataFrame) -> DataFrame:
+    """A release's `by_dimension` tally with levels, from its facts and from the staff counts in its summaries."""
+    labels = "stack(2, 'unit', unit, unit_type, 'job', job, job_class) AS (dimension, label, category)"
+    cells = facts.selectExpr(*SOURCE, "level", labels, "0L AS population", "1L AS records")
+    for label, category in (UNIT, JOB):
+        ranked = summaries.select(*SOURCE, F.inline(f"{label}_ranking"))
+        staff = ranked.selectExpr(*SOURCE, "NULL", f"'{label}'", label, category, "zeroifnull(population)", "0L")
+        cells = cells.union(staff)
+    keys = ("level", "dimension", "label", "category")
+    return roll_up(_on_one_line(cells, *keys), *SOURCE, *keys)
 
-    The fact table grows with the records, so a large one is cut into parts of about `facts_per_part` rows.
-    Those after the first are named `<file>.part2` and so on, and appending them gives the whole file.
+
+def aggregate_lines(recounted: DataFrame, summaries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each source's aggregate files as rows of `file_name`, `line_no` and `line`, with the times of its summary.
+
+    A source without facts also gets the header of its fact table here.
     """
-    contents = {
-        UNIT_FILE: _table(F.col("unit_ranking"), UNIT_FIELDS),
-        JOB_FILE: _table(F.col("job_levels"), JOB_LEVEL_FIELDS),
+    stated = summaries.selectExpr(*SOURCE, "meta.collected_at", "meta.generated_at")
+    meta = F.col("meta").withField("collected_at", stated.collected_at).withField("generated_at", stated.generated_at)
+    documents = summary_document(recounted, "", "", rules=rules).join(stated, list(SOURCE)).withColumn("meta", meta)
+    units = [_table(F.col("unit_ranking"), fields) for fields in (UNIT_FIELDS, UNIT_FIELDS_WITHOUT_ROSTER)]
+    first_lines = {
+        FACT_FILE: F.when(F.col("meta.records") == 0, _header(FACT_FIELDS)),
+        UNIT_FILE: F.when(_has_roster(), units[0]).otherwise(units[1]),
+        JOB_FILE: _header(JOB_LEVEL_FIELDS),
         OVERALL_FILE: _table(F.col("overall"), OVERALL_FIELDS),
-        SUMMARY_FILE: _summary(),
+        SUMMARY_FILE: F.array(_summary()),
     }
-    ranked = F.sort_array(F.collect_list(F.struct("position", *JOB_LEVEL_FIELDS.values())))
-    nested = summaries.join(job_levels.groupBy(*SOURCE).agg(ranked.alias("job_levels")), list(SOURCE), "left")
-    by_name = F.map_from_arrays(F.lit(list(contents)), F.array(*contents.values()))
-    aggregates = nested.select(*SOURCE, F.explode(by_name).alias("file_name", "content"))
-    files = aggregates.unionByName(_fact_parts(facts, summaries, facts_per_part))
-    return files.withColumnRenamed("source_id", "release_id")
-
-
-def _fact_parts(facts: DataFrame, summaries: DataFrame, facts_per_part: int) -> DataFrame:
-    sizes = summaries.select(*SOURCE, F.ceil(F.col("meta.records") / facts_per_part).alias("parts"))
-    # Rows are dealt out by their place in the stored table, because copies would all hash to the same part.
-    place = F.monotonically_increasing_id().alias("place")
-    lines = facts.select(*SOURCE, place, _line(F.struct("*"), FACT_FIELDS).alias("line"))
-    dealt = lines.join(sizes, list(SOURCE)).selectExpr(*SOURCE, "place % parts + 1 AS part", "line")
-    # A source without facts still gets a first part, for the header.
-    parts = (
-        dealt.union(sizes.selectExpr(*SOURCE, "1L", "''"))
-        .groupBy(*SOURCE, "part")
-        .agg(F.sort_array(F.collect_list("line")).alias("lines"))
-    )
-    is_first = F.col("part") == 1
-    return parts.select(
-        *SOURCE,
-        F.when(is_first, FACT_FILE).otherwise(F.format_string(f"{FACT_FILE}.part%d", "part")).alias("file_name"),
-        F.concat_ws("", F.when(is_first, _header(FACT_FIELDS)), "lines").alias("content"),
+    by_name = F.map_from_arrays(F.lit(list(first_lines)), F.array(*first_lines.values()))
+    files = documents.select(*SOURCE, F.explode(by_name).alias("file_name", "lines"))
+    job_levels = count_by_job_level(one_dimension(recounted, JOB))
+    job_lines = job_levels.select(*SOURCE, F.lit(JOB_FILE), "position", _line(F.struct("*"), JOB_LEVEL_FIELDS))
+    return files.select(*SOURCE, "file_name", F.posexplode("lines").alias("line_no", "line")).union(job_lines)
+
+
+def label_totals(files: DataFrame) -> DataFrame:
+    """What each exchanged file says per job, or in the unit file per unit: `records`, `population` and its `header`."""
+    name = F.col("file_name")
+    rows = table_rows(files, *CSV_FILES).select(
+        "release_id",
+        name,
+        named_cell(F.when(name == UNIT_FILE, UNIT_RANKING.label).otherwise(JOB_RANKING.label)).alias("label"),
+        F.when(name == FACT_FILE, 1).otherwise(cell_integer(named_cell("total_processos"))).alias("records"),
+        cell_integer(F.coalesce(named_cell("total_ativos"), named_cell("total_tae_ativos"))).alias("population"),
+        F.array_join("header", ",").alias("header"),
     )
+    job_schema = "array<struct<cargo: string, total_avaliados: bigint, total: bigint, total_ativos: bigint>>"
+    jobs = readable_summaries(files).select("release_id", name, F.inline(section(JOB_RANKING.section, job_schema)))
+    ranked = jobs.selectExpr("release_id", "file_name", "cargo", "nvl(total_avaliados, total)", "total_ativos", "NULL")
+    labels = rows.union(ranked).fillna({"label": ""}).groupBy(F.col("release_id").alias("source_id"), name, "label")
+    sums = (F.sum(measure).alias(measure) for measure in ("records", "population"))
+    return labels.agg(*sums, F.min("header").alias("header"))
+
 
+def _has_roster() -> Column:
+    return F.get("unit_ranking", 0)["population"].isNotNull()
 
-def _header(fields: Mapping[str, str]) -> str:
-    return ",".join(fields) + "\n"
+
+def _header(fields: Mapping[str, str]) -> Column:
+    return F.lit([",".join(fields)])
 
 
 def _line(row: Column, fields: Mapping[str, str]) -> Column:
-    return F.concat(join_cells([row[column] for column in fields.values()]), F.lit("\n"))
+    return join_cells([row[column] for column in fields.values()])
 
 
 def _table(rows: Column, fields: Mapping[str, str]) -> Column:
-    return F.concat_ws("", F.lit(_header(fields)), F.transform(rows, lambda row: _line(row, fields)))
+    return F.concat(_header(fields), F.transform(rows, lambda row: _line(row, fields)))
 
 
 def _renamed(row: Column, fields: Mapping[str, str]) -> Column:
@@ -106,8 +152,15 @@ def _renamed(row: Column, fields: Mapping[str, str]) -> Column:
 
 
 def _summary() -> Column:
-    def listed(section: str, fields: Mapping[str, str]) -> Column:
-        return F.transform(section, lambda row: _renamed(row, fields))
+    def listed(rows: str, fields: Mapping[str, str]) -> Column:
+        return F.transform(rows, lambda row: _renamed(row, fields))
+
+    def job_row(row: Column) -> Column:
+        def shown(field: str, column: str) -> Column:
+            applies = F.when(_has_roster(), field in JOB_FIELDS).otherwise(field in JOB_FIELDS_WITHOUT_ROSTER)
+            return F.when(applies, row[column]).alias(field)
+
+        return F.struct(*(shown(*pair) for pair in (JOB_FIELDS | JOB_FIELDS_WITHOUT_ROSTER).items()))
 
     def crosstab_row(row: Column) -> Column:
         # The unit and its counts share one object, so the values must be of a type that holds both.
@@ -122,7 +175,7 @@ def _summary() -> Column:
         DISTRIBUTION_SECTIONS["job_class"]: F.col("job_classes"),
         UNIT_RANKING.section: listed("unit_ranking", UNIT_FIELDS),
         "campus_niveis": F.transform("unit_levels", crosstab_row),
-        JOB_RANKING.section: listed("job_ranking", JOB_FIELDS),
+        JOB_RANKING.section: F.transform("job_ranking", job_row),
         "serie_institucional": listed("overall", OVERALL_FIELDS),
     }
     document = F.struct(*(section.alias(name) for name, section in sections.items()))

@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, MapType, StructType
 
 from tallyroll.functions.csv_text import INTEGER, NUMBER, cell_at, cell_integer, cell_number, split_cells
 from tallyroll.functions.expressions import constant
@@ -169,7 +170,7 @@ MEASURES = {
 
 
 def measure_files(files: DataFrame, *measures: str) -> DataFrame:
-    """One row per file with the named `MEASURES` in place of its content."""
+    """One row per file, or per piece of a long one, with the named `MEASURES` in place of its content."""
     if "content" in files.columns:
         files = with_lines(with_summary(files) if "total" in measures else files)
         files = files.withColumns({name: MEASURES[name]() for name in measures})
@@ -177,9 +178,23 @@ def measure_files(files: DataFrame, *measures: str) -> DataFrame:
 
 
 def _per_expected_file(measured: DataFrame, file_names: Sequence[str]) -> DataFrame:
-    """One row per release and expected name. `files` maps the release's required files to their measures."""
-    entry = F.when(F.col("file_name").isin(*REQUIRED_FILES), F.struct("file_name", F.struct("*")))
-    releases = measured.groupBy("release_id").agg(F.map_from_entries(F.collect_list(entry)).alias("files"))
+    """One row per release and expected name. `files` maps those names and the fact table's to their measures."""
+
+    def added(value: Column, data_type: DataType, file_name: str) -> Column:
+        """Aggregate: counts summed over the pieces of a file. One that is unknown in any piece stays so."""
+        if isinstance(data_type, StructType):
+            return F.struct(*(added(value[part.name], part.dataType, file_name).alias(part.name) for part in data_type))
+        if isinstance(data_type, MapType):
+            names = list(EXPECTED_COLUMNS[file_name])
+            counts = (added(value[name], data_type.valueType, file_name) for name in names)
+            return F.map_from_arrays(F.lit(names), F.array(*counts))
+        of_file = F.col("file_name") == file_name
+        return F.when(~F.bool_or(of_file & value.isNull()), F.sum(F.when(of_file, value)))
+
+    packed = measured.select("release_id", "file_name", F.struct(*measured.columns[2:]).alias("measures"))
+    needed = list(dict.fromkeys([FACT_FILE, *file_names]))
+    merged = (added(F.col("measures"), packed.schema["measures"].dataType, name) for name in needed)
+    releases = packed.groupBy("release_id").agg(F.map_from_arrays(F.lit(needed), F.array(*merged)).alias("files"))
     return releases.withColumn("file_name", F.explode(F.lit(list(file_names))))
 
 
@@ -195,7 +210,8 @@ def check_required_files(files: DataFrame) -> DataFrame:
 def check_personal_columns(files: DataFrame) -> DataFrame:
     """For each published column, the personal `terms` in its name and how many values it has `exposed`."""
     columns = measure_files(files, "columns").select("release_id", "file_name", F.inline_outer("columns"))
-    return columns.where("column_no IS NOT NULL")
+    described = columns.where("column_no IS NOT NULL").groupBy(*columns.drop("exposed").columns)
+    return described.agg(F.sum("exposed").alias("exposed"))
 
 
 def check_totals(files: DataFrame) -> DataFrame:

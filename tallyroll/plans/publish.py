@@ -1,4 +1,4 @@
-"""Jobs that publish from the full record table, and the export of what has been published."""
+"""Jobs that publish from the full record table."""
 
 from __future__ import annotations
 
@@ -11,14 +11,12 @@ from tallyroll.keys import JOB, SOURCE, UNIT
 from tallyroll.operators.adoption import stack_sides
 from tallyroll.operators.cases import build_dated_fact, reduce_cases
 from tallyroll.operators.checks import require_empty, require_equal_totals, require_no_personal_columns
-from tallyroll.operators.exchange import render_release_files
 from tallyroll.operators.summary import summary_document
 from tallyroll.plans.releases import ReleaseStore, release_tally
 from tallyroll.rules import DEFAULT_RULES, MIN_CELL_SIZE, Rules
-from tallyroll.storage.files import write_named_files
+from tallyroll.storage.public import PublicFolder
 from tallyroll.storage.release_format import read_dataset, write_dataset
 from tallyroll.storage.scratch import materialize, scratch_scope, write_table
-from tallyroll.storage.versions import publishing
 
 
 @scratch_scope()
@@ -51,20 +49,11 @@ def describe_release(store: ReleaseStore) -> DataFrame:
     return reduce(DataFrame.union, datasets)
 
 
-def export_release(store: ReleaseStore, output: str) -> str:
-    """Write the releases as the plain files that publishers exchange; return the parent of the sources' folders."""
-    rendered = render_release_files(store.read("fact"), store.read("job_levels"), store.read("summary"))
-    named = rendered.selectExpr("concat(release_id, '/', file_name) AS path", "content")
-    with publishing(store.spark, output) as folder:
-        write_named_files(named, folder)
-    return folder
-
-
 @scratch_scope()
 def publish_summaries(
     records: DataFrame,
     roster: DataFrame,
-    output: str,
+    public: PublicFolder,
     collected_at: str,
     generated_at: str,
     rules: Rules = DEFAULT_RULES,
@@ -72,28 +61,28 @@ def publish_summaries(
     """Publish only the summary documents, and return them as read back."""
     spark = records.sparkSession
     dimensions = release_tally(records, roster, SOURCE, rules)
-    with publishing(spark, output) as folder:
-        write_dataset(summary_document(dimensions, collected_at, generated_at, rules=rules), folder, "summary")
-    return read_dataset(spark, folder, "summary")
+    with public.replacing("summaries") as staged:
+        write_dataset(summary_document(dimensions, collected_at, generated_at, rules=rules), staged, "summary")
+    return read_dataset(spark, f"{public.path}/summaries", "summary")
 
 
 def publish_dated_facts(
-    records: DataFrame, events: DataFrame, output: str, salt: str | None = None, rules: Rules = DEFAULT_RULES
+    records: DataFrame, events: DataFrame, public: PublicFolder, salt: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Publish the fact table with real outcomes as Parquet in place of the last one, and return it as read back."""
     facts = build_dated_fact(records, reduce_cases(events, rules), salt, rules)
-    with publishing(records.sparkSession, output) as folder:
-        written = write_table(facts, f"{folder}/dated_fact")
+    with public.replacing("dated_fact") as staged:
+        written = write_table(facts, staged)
         require_no_personal_columns({"dated_fact": written})
         require_equal_totals({"dated_fact": written, "input": records})
-    return written
+    return public.spark.read.schema(written.schema).parquet(f"{public.path}/dated_fact")
 
 
-def publish_suppressed(table: DataFrame, records: DataFrame, output: str, k: int = MIN_CELL_SIZE) -> DataFrame:
+def publish_suppressed(table: DataFrame, records: DataFrame, public: PublicFolder, k: int = MIN_CELL_SIZE) -> DataFrame:
     """Publish a table from `operators.suppression` if it shows no small count and still covers all records."""
-    with publishing(records.sparkSession, output) as folder:
-        written = write_table(table, f"{folder}/table")
+    with public.replacing("suppressed") as staged:
+        written = write_table(table, staged)
         small = written.where(~F.col("grouped") & (F.col("records") < k))
         require_empty(small.select(*SOURCE), f"ungrouped counts below {k}")
         require_equal_totals({"suppressed": written, "input": records})
-    return written
+    return public.spark.read.schema(written.schema).parquet(f"{public.path}/suppressed")

@@ -70,8 +70,9 @@ class RecordHistory(_SourceTable):
 
     @scratch_scope()
     def update(self, snapshots: Snapshots, rules: Rules = DEFAULT_RULES) -> None:
-        """Rebuild the history of the sources whose accepted runs have changed, from all of their runs."""
-        revision = F.expr(f"bit_xor(revision) FILTER (WHERE {ACCEPTED}) AS revision")
+        """Rebuild the history of the sources whose accepted runs or rules have changed, from all of their runs."""
+        cleaned_run = F.when(F.expr(ACCEPTED), F.xxhash64("revision", F.lit(rules.fingerprint)))
+        revision = F.bit_xor(cleaned_run).alias("revision")
         due = materialize(self.table.outdated(snapshots.runs.groupBy(*SOURCE).agg(revision), "revision"))
         if not due.isEmpty():
             runs = snapshots.runs.join(due, list(SOURCE), "left_semi")

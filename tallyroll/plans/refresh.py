@@ -11,6 +11,7 @@ from tallyroll.functions.times import utc_date
 from tallyroll.keys import RUN, SOURCE
 from tallyroll.operators.runs import ACCEPTED, Snapshots
 from tallyroll.plans.collect import RunArchive
+from tallyroll.plans.publish import describe_release
 from tallyroll.plans.releases import ReleaseStore
 from tallyroll.rules import DEFAULT_RULES, Rules
 from tallyroll.storage.scratch import materialize, scratch_scope
@@ -19,6 +20,16 @@ from tallyroll.storage.scratch import materialize, scratch_scope
 RecordsOf = Callable[[DataFrame], DataFrame]
 
 
+def _due(store: ReleaseStore, wanted: DataFrame, roster: DataFrame) -> DataFrame:
+    """The wanted editions that the store lacks, or made from other pages, other roster rows or other rules."""
+    # A sum, since repeated rows would cancel out of an exclusive or.
+    row_hash = F.xxhash64(F.to_json(F.struct(*sorted(roster.columns)))).cast("decimal(28, 0)")
+    rosters = roster.groupBy(*SOURCE).agg(F.sum(row_hash).alias("roster"))
+    revision = F.when(F.col("records").isNotNull(), F.xxhash64("revision", "roster", F.lit(store.rules.fingerprint)))
+    editions = wanted.join(rosters, list(SOURCE), "left").withColumn("revision", revision).drop("roster")
+    return materialize(store.table.outdated(editions, "revision"))
+
+
 def _publish_runs(store: ReleaseStore, editions: DataFrame, records_of: RecordsOf, roster: DataFrame) -> None:
     runs = editions.where("records IS NOT NULL").select(*RUN)
     store.publish(editions, records_of(runs), roster.join(runs, list(SOURCE)))
@@ -28,12 +39,12 @@ def _publish_runs(store: ReleaseStore, editions: DataFrame, records_of: RecordsO
 def refresh_releases(store: ReleaseStore, runs: DataFrame, records_of: RecordsOf, roster: DataFrame) -> None:
     """Let each source in `runs`, which lists all of its runs, show the newest accepted one.
 
-    Only sources whose run has changed are rewritten. If late pages have disqualified a published run, its
-    source falls back to an earlier run or to none.
+    Only sources whose run, roster or rules have changed are rewritten. If late pages have disqualified a
+    published run, its source falls back to an earlier run or to none.
     """
     newest = F.expr(f"max(struct(run_at, revision, collected_at, received AS records)) FILTER (WHERE {ACCEPTED})")
     wanted = runs.groupBy(*SOURCE).agg(newest.alias("run")).select(*SOURCE, "run.*")
-    due = materialize(store.table.outdated(wanted, "revision"))
+    due = _due(store, wanted, roster)
     if not due.isEmpty():
         _publish_runs(store, due, records_of, roster)
 
@@ -55,6 +66,26 @@ def daily_refresh(pages: DataFrame, roster: DataFrame, archive: RunArchive, stor
     )
 
 
+def restate_releases(archive: RunArchive, roster: DataFrame, store: ReleaseStore) -> DataFrame:
+    """Bring the standing releases in line with the roster and the store's rules, and list every count that moved.
+
+    A row of the unit, job-level or overall table was 'added', 'removed' or 'changed', from its old to its new
+    records and population.
+    """
+    key, measures = [*SOURCE, "dataset", "label", "category", "level"], ("records", "population")
+
+    def figures(side: str) -> DataFrame:
+        aggregates = describe_release(store).where("dataset IN ('units', 'job_levels', 'overall')")
+        return aggregates.select(*key, F.struct(*measures).alias(side))
+
+    # This is bound to the versions that are current now, which the refresh leaves as they are.
+    before = figures("old")
+    refresh_releases(store, archive.runs(), archive.records, roster)
+    change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change"
+    counts = (f"{side}.{measure} AS {side}_{measure}" for side in ("old", "new") for measure in measures)
+    return before.join(figures("new"), key, "full").where("old IS DISTINCT FROM new").selectExpr(*key, change, *counts)
+
+
 class ReleaseHistory(ReleaseStore):
     """A store with one release for every accepted run."""
 
@@ -63,11 +94,11 @@ class ReleaseHistory(ReleaseStore):
 
     @scratch_scope()
     def backfill(self, snapshots: Snapshots, roster: DataFrame, days_per_commit: int = 30) -> None:
-        """Write the releases that are missing, oldest first. A stop loses at most one commit's work."""
+        """Write the missing and outdated releases, oldest first. A stop loses at most one commit's work."""
         wanted = snapshots.runs.withColumns(
             {"records": F.expr(f"IF({ACCEPTED}, received, NULL)"), "day": F.unix_date(utc_date(F.col("run_at")))}
         )
-        due = materialize(self.table.outdated(wanted, "revision"))
+        due = _due(self, wanted, roster)
         days = sorted(due.agg(F.collect_set("day")).first()[0])
         while days:
             last_day = days[0] + days_per_commit - 1

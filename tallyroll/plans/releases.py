@@ -1,4 +1,8 @@
-"""The store of published releases. Every job that publishes one goes through `ReleaseStore.publish`."""
+"""The store of releases. Every job that makes one goes through `ReleaseStore.publish`.
+
+The store is private, because it also keeps superseded releases and those that failed their checks. `plans.deploy`
+serves the current ones to the public.
+"""
 
 from __future__ import annotations
 
@@ -31,12 +35,13 @@ class ReleaseStore:
     """One release per key, by default per source. Publishing some keys leaves the others as they are.
 
     An *edition* describes a release: its key, when its data was `collected_at`, how many `records` it must
-    come to and, if it stems from a collection run, that run's `run_at` and `revision`.
+    come to and, if it stems from a collection run, that run's `run_at` and a `revision` of all its inputs.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES, key: Sequence[str] = SOURCE):
-        files.mark_public(spark, root)
+        files.require_private(spark, root)
         self.spark = spark
+        self.root = root
         self.rules = rules
         self.key = list(key)
         self.table = KeyedTable(spark, root, key, EDITION_SCHEMA)

@@ -9,12 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyroll.operators.adoption import spelling_tally, tally
 from tallyroll.operators.facts import project_allowlist
 from tallyroll.sources.tables import read_table
+from tallyroll.storage.public import PublicFolder
+from tallyroll.storage.scratch import scratch_folder
 
 # Named queries that show pseudonyms use this salt so that their results can be reproduced. It protects
 # nothing; releases draw a secret one.
 EXAMPLE_SALT = "s"
 
 
+def trial_folder(spark: SparkSession) -> PublicFolder:
+    """A scratch folder to publish to."""
+    root = scratch_folder(spark)
+    return PublicFolder(spark, f"{root}/public", f"{root}/workspace")
+
+
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allowed fields of all applications."""
     return project_allowlist(read_table(spark, data_dir, "applications"))

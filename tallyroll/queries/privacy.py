@@ -8,9 +8,8 @@ from tallyroll.keys import CATEGORIES, JOB, UNIT
 from tallyroll.operators import linked_tables, privacy, suppression
 from tallyroll.operators.runs import landed_snapshots
 from tallyroll.plans.publish import publish_suppressed
-from tallyroll.queries.inputs import EXAMPLE_SALT, full_tally, label_tally, record_tally, records
+from tallyroll.queries.inputs import EXAMPLE_SALT, full_tally, label_tally, record_tally, records, trial_folder
 from tallyroll.sources.tables import read_table, table_path
-from tallyroll.storage.scratch import scratch_folder
 
 
 def personal_field_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,18 +41,16 @@ def generalize_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def suppress_small_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit table with its small units folded into one row, checked before it is published."""
     table = suppression.suppress_small_units(label_tally(spark, data_dir, UNIT))
-    return publish_suppressed(table, records(spark, data_dir), scratch_folder(spark)).drop("grouped")
+    return publish_suppressed(table, records(spark, data_dir), trial_folder(spark)).drop("grouped")
 
 
 def suppress_small_job_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job-by-level table with its small rows folded into one, checked before it is published."""
     table = suppression.suppress_small_job_levels(record_tally(spark, data_dir, *JOB, "level"))
-    return publish_suppressed(table, records(spark, data_dir), scratch_folder(spark))
+    return publish_suppressed(table, records(spark, data_dir), trial_folder(spark))
 
 
 def protect_linked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every release's crosstab with blanks placed so that subtraction gives no small count away."""
+    """The cells of every release's crosstab that can be shown without subtraction giving a small count away."""
     snapshots = landed_snapshots(read_table(spark, data_dir, "api_pages"))
-    roster = read_table(spark, data_dir, "roster")
-    crosstabs = linked_tables.release_crosstabs(records(spark, data_dir), snapshots, roster)
-    return linked_tables.protect_crosstabs(crosstabs)
+    return linked_tables.protect_crosstabs(linked_tables.release_crosstabs(records(spark, data_dir), snapshots))

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyroll.keys import JOB
 from tallyroll.operators import summary
-from tallyroll.operators.adoption import one_dimension
-from tallyroll.operators.distributions import count_by_job_level
-from tallyroll.operators.exchange import render_release_files
+from tallyroll.operators.exchange import label_totals
 from tallyroll.operators.facts import build_fact
 from tallyroll.operators.runs import landed_snapshots
-from tallyroll.plans import process, publish, refresh
+from tallyroll.plans import dated_release, process, publish, refresh
 from tallyroll.plans.collect import RunArchive
+from tallyroll.plans.deploy import deploy_releases, stage_release_files
 from tallyroll.plans.releases import ReleaseStore, release_tally
-from tallyroll.queries.inputs import EXAMPLE_SALT, records
+from tallyroll.queries.inputs import EXAMPLE_SALT, records, trial_folder
+from tallyroll.sources.folders import read_release_files
 from tallyroll.sources.tables import read_table
 from tallyroll.storage.scratch import materialize, scratch_folder
 
+# When the deployment job is called; a last call takes what has landed since.
+EXAMPLE_CALL_TIMES = (datetime(2025, 10, 6, 2, 30, tzinfo=UTC), datetime(2025, 10, 8, tzinfo=UTC))
 EXAMPLE_COLLECTED_AT = "2025-09-30T02:00:00+00:00"
 EXAMPLE_GENERATED_AT = "2025-10-10T00:00:00+00:00"
 
@@ -38,14 +43,12 @@ def publish_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_release_files(spark: SparkSession, data_dir: str, salt: str | None = EXAMPLE_SALT) -> DataFrame:
-    """A reproducible preview of the five files per source that the export would hand to existing dashboards."""
+    """A reproducible preview of the five files per source that a deployment would hand to existing dashboards."""
     applications = records(spark, data_dir)
     dimensions = release_tally(applications, _roster(spark, data_dir))
-    return render_release_files(
-        materialize(build_fact(applications, salt)),
-        count_by_job_level(one_dimension(dimensions, JOB)),
-        summary.summary_document(dimensions, EXAMPLE_COLLECTED_AT, EXAMPLE_GENERATED_AT),
-    )
+    summaries = materialize(summary.summary_document(dimensions, EXAMPLE_COLLECTED_AT, EXAMPLE_GENERATED_AT))
+    staged = stage_release_files(materialize(build_fact(applications, salt)), summaries, scratch_folder(spark))
+    return read_release_files(spark, staged)
 
 
 def summary_document(
@@ -56,13 +59,20 @@ def summary_document(
 ) -> DataFrame:
     """Everything that a source's dashboard draws, as one JSON document that loads in one request."""
     inputs = records(spark, data_dir), _roster(spark, data_dir)
-    return publish.publish_summaries(*inputs, scratch_folder(spark), collected_at, generated_at)
+    return publish.publish_summaries(*inputs, trial_folder(spark), collected_at, generated_at)
 
 
 def publish_dated_facts(spark: SparkSession, data_dir: str, salt: str | None = EXAMPLE_SALT) -> DataFrame:
     """Publish facts that say how and how fast each application was decided, without exact dates."""
     events = read_table(spark, data_dir, "case_events")
-    return publish.publish_dated_facts(records(spark, data_dir), events, scratch_folder(spark), salt)
+    return publish.publish_dated_facts(records(spark, data_dir), events, trial_folder(spark), salt)
+
+
+def publish_dated_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish outcomes by unit, job and month with small counts merged, and show what the files say."""
+    events = read_table(spark, data_dir, "case_events")
+    tables = dated_release.publish_dated_release(records(spark, data_dir), events, trial_folder(spark))
+    return dated_release.describe_dated_release(tables)
 
 
 def process_latest_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +87,29 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.daily_refresh(pages, _roster(spark, data_dir), archive, _new_store(spark))
 
 
+def deploy_public_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh and deploy call by call, each with only its new pages, and show what the public files then say."""
+    pages, archive = read_table(spark, data_dir, "api_pages"), RunArchive(spark, scratch_folder(spark))
+    store, public = _new_store(spark), scratch_folder(spark)
+    calls_before = sum((F.col("landed_at") >= F.lit(time)).cast("int") for time in EXAMPLE_CALL_TIMES)
+    for call in range(len(EXAMPLE_CALL_TIMES) + 1):
+        refresh.daily_refresh(pages.where(calls_before == call), _roster(spark, data_dir), archive, store)
+        deploy_releases(store, public)
+    return label_totals(read_release_files(spark, public))
+
+
+def restate_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which published counts move when the roster arrives, and which when levels are then read strictly."""
+    roster, archive, store = _roster(spark, data_dir), RunArchive(spark, scratch_folder(spark)), _new_store(spark)
+    refresh.daily_refresh(read_table(spark, data_dir, "api_pages"), roster.where("false"), archive, store)
+    stores = {"roster": store, "rules": ReleaseStore(spark, store.root, replace(store.rules, strict_levels=True))}
+    by_roster, by_rules = (
+        refresh.restate_releases(archive, roster, restated).select(F.lit(cause).alias("cause"), "*")
+        for cause, restated in stores.items()
+    )
+    return by_roster.union(by_rules)
+
+
 def backfill_release_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish what each accepted run would have shown on its day, so that past figures can be cited."""
     history = refresh.ReleaseHistory(spark, scratch_folder(spark))

@@ -5,8 +5,10 @@ Column names are English. Category values are Portuguese, as the sources and the
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 # Labels for a value that is missing, one that is meaningless, and a row of merged small counts.
 NOT_INFORMED = "Não Informado"
@@ -144,10 +146,17 @@ class Rules:
     level_prefix: str = "RSC-"
     level_numerals: Sequence[str] = ("I", "II", "III", "IV", "V", "VI")
     default_level: str = "RSC-III"
+    # Whether a numeral counts only where it stands as a word of its own.
+    strict_levels: bool = False
 
     # Eligible staff assumed for a source that has no roster.
     default_population: int = 1360
 
+    @property
+    def fingerprint(self) -> str:
+        """Changes with any rule, so that stored results can tell when they are out of date."""
+        return hashlib.sha256(json.dumps(asdict(self)).encode()).hexdigest()
+
     @property
     def unit_type_names(self) -> list[str]:
         return [name for name, _ in self.unit_types] + [self.default_unit_type]

@@ -8,36 +8,71 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyroll.sources.pages import HTTP_OK
+from tallyroll.sources.release_files import FACT_FILE
 from tallyroll.sources.tables import SCHEMAS, read_parquet
 from tallyroll.storage import files
 
 log = logging.getLogger(__name__)
 
+# A fact table is one file, or a folder of that name with parts that each have the header.
+FACT_TABLE = rf"/(\Q{FACT_FILE}\E)(?:/[^/]+)?$"
+LINES_PER_PIECE = 10_000
+# The run's start in UTC, and the page number.
+PAGE_FILE = r"/(\d{8}_\d{6})/page_(\d+)\.json$"
 
-def _owner(path: str, default: int) -> Column:
-    """The number that names the folder of the file in column `path`, else `default`."""
-    number = F.regexp_extract(path, r"/(?:\w+=)?(\d+)/[^/]+$", 1)
+
+def _owner(path: str | Column, default: int) -> Column:
+    """The number that names the folder of the file at `path`, else `default`."""
+    number = F.regexp_extract(path, r"/(?:\w+=)?(-?\d+)/[^/]+$", 1)
     return F.coalesce(number.try_cast("bigint"), F.lit(default).cast("bigint"))
 
 
-def _whole_files(spark: SparkSession, folder: str, default_owner: int) -> DataFrame:
-    found = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+def _whole_files(spark: SparkSession, folder: str, skipped: str | None = None) -> DataFrame:
+    """The `path`, `modified_at` and `content` of each file. Those that match `skipped` are left out unless empty."""
+    scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    found = scan.selectExpr("_metadata.file_path AS uri", "modificationTime AS modified_at", "string(content)")
     path = F.expr("url_decode(replace(parse_url(uri, 'PATH'), '+', '%2B')) AS path")
-    read = found.withColumn("uri", F.col("_metadata.file_path")).select(
-        path, F.col("modificationTime").alias("modified_at"), F.col("content").cast("string")
-    )
-    # Spark lists empty files but gives no row for them. They are added as the oldest of their folder.
-    listed = spark.createDataFrame([(uri,) for uri in found.inputFiles()], "uri string").select(path)
-    empty = listed.join(read, "path", "left_anti").selectExpr("path", "timestamp_seconds(0)", "''")
-    return read.union(empty).select(
-        F.xxhash64("path", "modified_at").alias("file_id"),
-        _owner("path", default_owner).alias("owner"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "modified_at",
-        "content",
+    # Spark lists empty files but gives no row for them.
+    unread = files.input_files(scan).select(path, "uri").join(found.select(path), "path", "left_anti").collect()
+    read = found.where(~F.col("uri").rlike(skipped)) if skipped else found
+    if unread:
+        times = pa.Table.from_pylist([{"uri": uri, "millis": files.modified_millis(spark, uri)} for _, uri in unread])
+        read = read.union(spark.createDataFrame(times).selectExpr("uri", "timestamp_millis(millis)", "''"))
+    return read.select(path, "modified_at", "content")
+
+
+def _file_id() -> Column:
+    return F.xxhash64("path", "modified_at")
+
+
+def _file_name() -> Column:
+    return F.substring_index("path", "/", -1).alias("file_name")
+
+
+def read_pages(spark: SparkSession, path: str, source_id: int = 1) -> DataFrame:
+    """Landed pages from a `.parquet` table, or from JSON files named `<source>/<yyyyMMdd_HHmmss>/page_<n>.json`.
+
+    The inner folder is the run's start in UTC. A file counts as a successful fetch that ended when it was written.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        return read_parquet(spark, path, "api_pages")
+    started, number = (F.regexp_extract("path", PAGE_FILE, group) for group in (1, 2))
+    pages = _whole_files(spark, path).where(F.col("path").rlike(PAGE_FILE))
+    return pages.select(
+        _file_id().alias("fetch_id"),
+        _owner(F.regexp_replace("path", "/[^/]+$", ""), source_id).alias("source_id"),
+        F.to_timestamp(F.concat(started, F.lit("Z")), "yyyyMMdd_HHmmssX").alias("run_at"),
+        number.cast("int").alias("page_no"),
+        F.col("path").alias("url"),
+        F.lit(HTTP_OK).alias("http_status"),
+        F.col("modified_at").alias("fetched_at"),
+        F.col("modified_at").alias("landed_at"),
+        F.col("content").alias("body"),
     )
 
 
@@ -48,14 +83,41 @@ def read_raw_files(spark: SparkSession, path: str, source_id: int = 1) -> DataFr
     """
     if path.rstrip("/").endswith(".parquet"):
         return read_parquet(spark, path, "raw_files")
-    return _whole_files(spark, path, source_id).withColumnRenamed("owner", "source_id")
+    identity = _file_id().alias("file_id"), _owner("path", source_id).alias("source_id")
+    return _whole_files(spark, path).select(*identity, _file_name(), "modified_at", "content")
 
 
 def read_release_files(spark: SparkSession, path: str, release_id: int = 1) -> DataFrame:
-    """Handed-in releases from a `.parquet` table or a folder."""
+    """Handed-in releases from a `.parquet` table or a folder.
+
+    From a folder, a fact table of any size comes in pieces of bounded length. Each is a row whose `content` starts
+    with the header, and `rows_before` counts the facts in the pieces before it.
+    """
     if path.rstrip("/").endswith(".parquet"):
         return read_parquet(spark, path, "release_files")
-    return _whole_files(spark, path, release_id).selectExpr("owner AS release_id", "file_name", "content")
+    whole = _whole_files(spark, path, skipped=FACT_TABLE).selectExpr("path", "content", "0L AS rows_before")
+    named = whole.union(_fact_pieces(spark, path)).withColumn("path", F.regexp_replace("path", FACT_TABLE, "/$1"))
+    return named.select(_owner("path", release_id).alias("release_id"), _file_name(), "content", "rows_before")
+
+
+def _fact_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    lines = scan.where(F.col("_metadata.file_path").rlike(FACT_TABLE) & ~F.col("value").isin("", "\r")).selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_block_start", "monotonically_increasing_id() AS place", "value"
+    )
+    piece = F.struct("file_block_start", F.floor(F.col("place") / LINES_PER_PIECE)).alias("piece")
+    pieces = lines.groupBy("path", piece).agg(F.expr("sort_array(collect_list(struct(place, value))).value AS lines"))
+
+    in_file = Window.partitionBy("path").orderBy("piece")
+    in_table = Window.partitionBy(F.regexp_replace("path", FACT_TABLE, "")).orderBy("path", "piece")
+    outline = (
+        pieces.selectExpr("path", "piece", "lines[0] AS first_line", "array_size(lines) AS rows")
+        .withColumn("header", F.when(F.row_number().over(in_file) > 1, F.first("first_line").over(in_file)))
+        .withColumn("rows", F.expr("rows - int(header IS NULL)"))
+        .withColumn("rows_before", F.sum("rows").over(in_table) - F.col("rows"))
+    )
+    content = F.concat_ws("\n", "header", "lines", F.lit("")).alias("content")
+    return pieces.join(outline, ["path", "piece"]).select("path", content, "rows_before")
 
 
 def read_roster(spark: SparkSession, path: str | None, source_id: int = 1) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The CSV tables of releases that outside publishers hand in. Each is read by its own header."""
+"""The CSV tables of releases that outside publishers hand in. Each is read by its own header.
+
+A long table may come as several rows, each with the header and with the number of `rows_before` it.
+"""
 
 from __future__ import annotations
 
@@ -34,9 +37,10 @@ def table_rows(files: DataFrame, *file_names: str) -> DataFrame:
     """One row per data line of the named tables, with its `row_no` from 1, `cells` and `header`."""
     tables = with_lines(files.where(F.col("file_name").isin(*file_names)))
     keep = ("release_id", "file_name", "header")
-    lines = tables.select(*keep, F.posexplode_outer("lines").alias("index", "line"))
+    rows_before = F.col("rows_before") if "rows_before" in files.columns else F.lit(0)
+    lines = tables.select(*keep, rows_before.alias("rows_before"), F.posexplode_outer("lines").alias("index", "line"))
     return lines.where("index IS NOT NULL").select(
-        *keep, F.expr("index + 1L AS row_no"), split_cells(F.col("line")).alias("cells")
+        *keep, F.expr("rows_before + index + 1L AS row_no"), split_cells(F.col("line")).alias("cells")
     )
 
 

@@ -1,12 +1,10 @@
-"""Markers, listings and single files on the cluster's file systems."""
+"""Markers, listings and renames on the cluster's file systems."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
 
-from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 PUBLIC_MARKER = "_PUBLIC"
 
@@ -32,10 +30,25 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file that Spark has listed for a scan. Unlike `inputFiles`, this keeps them out of Python."""
+    spark = scan.sparkSession
+    uris = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    strings = _java_class(spark, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
+def modified_millis(spark: SparkSession, uri: str) -> int:
+    """When the file with this percent-encoded URI was last written, in milliseconds since the epoch."""
+    file_system, hadoop_path = _resolve(spark, _java_class(spark, "java.net.URI")(uri))
+    return file_system.getFileStatus(hadoop_path).getModificationTime()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file or folder a name that is not taken."""
+    """Give a file or folder a path that is not taken, making its parents if need be."""
     file_system, hadoop_path = _resolve(spark, path)
     _, target = _resolve(spark, new_path)
+    file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(hadoop_path, target):
         raise OSError(f"cannot rename {path} to {new_path}")
 
@@ -73,18 +86,3 @@ def require_private(spark: SparkSession, folder: str) -> None:
         if file_system.exists(_java_class(spark, "org.apache.hadoop.fs.Path")(ancestor, PUBLIC_MARKER)):
             raise ValueError(f"{folder} lies in the published folder {ancestor.toString()}")
         ancestor = ancestor.getParent()
-
-
-def write_named_files(named: DataFrame, folder: str) -> None:
-    """Write each row's `content` to its relative `path`, from the executors. Spark's writers pick their own names."""
-    file_system, hadoop_path = _resolve(named.sparkSession, folder)
-    uri = file_system.makeQualified(hadoop_path).toUri().toASCIIString()
-
-    def write(rows: Iterable[Row]) -> None:
-        target, root = fs.FileSystem.from_uri(uri)
-        for path, content in rows:
-            target.create_dir(f"{root}/{path}".rpartition("/")[0])
-            with target.open_output_stream(f"{root}/{path}") as stream:
-                stream.write(content.encode())
-
-    named.select("path", "content").foreachPartition(write)

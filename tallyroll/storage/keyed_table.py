@@ -48,7 +48,15 @@ class KeyedTable:
 
     def entries(self, matching: DataFrame | None = None) -> DataFrame:
         """The current entries; with `matching`, only those that equal one of its rows of key columns."""
-        return self._newest(matching).drop("version")
+        return self.newest(matching).drop("version")
+
+    def newest(self, matching: DataFrame | None = None) -> DataFrame:
+        """`entries` with the `version` that wrote each."""
+        paths = self._log_paths()
+        log = self._read_log(paths)
+        if matching is not None and paths:
+            log = self._only(log, matching)
+        return self._keep_newest(log) if len(paths) > 1 else log
 
     def log(self) -> DataFrame:
         """Current and recently superseded entries with their `version`, read without a shuffle."""
@@ -71,7 +79,7 @@ class KeyedTable:
         versions = self.versions.committed()
         if len(versions) == 1 and matching is None:
             return reader.load(f"{self.versions.path(versions[0])}/{dataset}")
-        entries = self._newest(matching)
+        entries = self.newest(matching)
         if len(versions) > 1:
             versions = _versions_of(entries)
         if not versions:
@@ -95,7 +103,7 @@ class KeyedTable:
     def obsolete_paths(self) -> list[str]:
         """Superseded and abandoned versions, which no reader needs, for the operator's retention policy."""
         log_folders = {path.rpartition("/")[0] for path in self._log_paths()}
-        unused = {*self.versions.committed(), *self.versions.abandoned()} - set(_versions_of(self._newest()))
+        unused = {*self.versions.committed(), *self.versions.abandoned()} - set(_versions_of(self.newest()))
         return [path for path in map(self.versions.path, sorted(unused)) if path not in log_folders]
 
     def _write_entries(self, entries: DataFrame, version: int) -> None:
@@ -123,13 +131,6 @@ class KeyedTable:
     def _read_log(self, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(f"{self.schema}, version int").parquet(*paths)
 
-    def _newest(self, matching: DataFrame | None = None) -> DataFrame:
-        paths = self._log_paths()
-        log = self._read_log(paths)
-        if matching is not None and paths:
-            log = self._only(log, matching)
-        return self._keep_newest(log) if len(paths) > 1 else log
-
     def _only(self, log: DataFrame, matching: DataFrame) -> DataFrame:
         if self.time_column in matching.columns:
             oldest = matching.agg(F.min(F.unix_micros(self.time_column))).first()[0]

@@ -1,13 +1,14 @@
 """All-or-nothing output: each run of a job writes a new numbered folder and then commits it.
 
 Nothing is overwritten or deleted. Readers see only committed versions, so a job that fails or is stopped
-leaves the previous output as it was. A folder is meant to have one writer at a time.
+leaves the previous output as it was. A folder is meant to have one writer at a time, and since it keeps
+superseded and failed versions, it must not be served to the public.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -64,9 +65,3 @@ def replacing(spark: SparkSession, root: str) -> Iterator[str]:
     versions = VersionedFolder(spark, root)
     with versions.new_version() as version:
         yield versions.path(version)
-
-
-def publishing(spark: SparkSession, root: str) -> AbstractContextManager[str]:
-    """`replacing` for output that is meant for the public."""
-    files.mark_public(spark, root)
-    return replacing(spark, root)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyroll.keys import PAGE, RUN, SOURCE
 from tallyroll.operators.runs import RUN_SCHEMA, judge_runs
+from tallyroll.plans.deploy import deploy_releases
 from tallyroll.plans.refresh import refresh_releases
 from tallyroll.plans.releases import ReleaseStore
 from tallyroll.rules import DEFAULT_RULES, Rules
@@ -51,19 +52,30 @@ class RunCompleteness(StreamJob):
 
 
 class ContinuousRefresh(StreamJob):
-    """Lets each complete snapshot replace its source's release in `output`; other runs change nothing.
+    """Lets each complete snapshot replace its source's release in `store`; other runs change nothing.
 
-    All raw pages are archived under `root`, those of late and rejected runs too.
+    All raw pages are archived under `root`, those of late and rejected runs too. If there is a public folder
+    `output`, every batch deploys to it.
     """
 
     input_table = "api_pages"
 
-    def __init__(self, spark: SparkSession, root: str, roster: DataFrame, output: str, rules: Rules = DEFAULT_RULES):
-        self.releases = ReleaseStore(spark, output, rules)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        roster: DataFrame,
+        store: str,
+        output: str | None = None,
+        rules: Rules = DEFAULT_RULES,
+    ):
         super().__init__(spark, root, rules)
+        self.releases = ReleaseStore(spark, store, rules)
         self.roster = roster
+        self.output = output
         self.archive = KeyedTable(spark, f"{root}/landed", ["batch_id"], "batch_id bigint")
-        self.tracker = _RunTracker(spark, root, f"{ANSWER_SCHEMA}, items array<struct<{ALLOWED_SCHEMA}>>")
+        # An answer only points to the batch that holds its records, so they are written once.
+        self.tracker = _RunTracker(spark, root, f"{ANSWER_SCHEMA}, batch_id bigint")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return parse_fetches(stream, allowed_fields, keep=("http_status", "body"))
@@ -72,9 +84,11 @@ class ContinuousRefresh(StreamJob):
         number = f"{batch_id}L AS batch_id"
         with self.archive.replacing(self.spark.sql(f"SELECT {number}")) as folder:
             pages = self.stored(batch.selectExpr("*", number), folder)
-        self.tracker.add(pages.drop("http_status", "body", "batch_id"))
+        self.tracker.add(pages.drop("http_status", "body", "items"))
         runs = self.tracker.runs.entries(pages.select(*SOURCE))
         refresh_releases(self.releases, runs, self._records_of, self.roster)
+        if self.output:
+            deploy_releases(self.releases, self.output)
 
     def result(self) -> DataFrame:
         return self.releases.read("units").join(self.releases.editions().select(*RUN), list(SOURCE))
@@ -84,4 +98,8 @@ class ContinuousRefresh(StreamJob):
         return self.archive.rows("batch", f"{SCHEMAS['api_pages']}, batch_id bigint").drop("batch_id")
 
     def _records_of(self, runs: DataFrame) -> DataFrame:
-        return materialize(explode_items(self.tracker.answers.entries(runs.select(*RUN)), *RUN))
+        answers = self.tracker.answers.entries(runs.select(*RUN)).select("batch_id", "fetch_id")
+        schema = f"{ANSWER_SCHEMA}, batch_id bigint, items array<struct<{ALLOWED_SCHEMA}>>"
+        landed = self.archive.rows("batch", schema, answers.select("batch_id"))
+        chosen = landed.join(answers, answers.columns, "left_semi").dropDuplicates(answers.columns)
+        return materialize(explode_items(chosen, *RUN))

@@ -1,15 +1,19 @@
 """The command line from plain files to exit status."""
 
 import json
+import os
 
 import pytest
 
 from tallyroll import cli
 from tallyroll.plans.releases import ReleaseStore
 from tallyroll.sources.folders import read_raw_files, read_roster
-from tests.builders import envelope, record
+from tallyroll.sources.snapshot_files import pick_latest_file
+from tests.builders import day, envelope, published_text, record
 from tests.compare import bag, rows
 
+DATED_INPUTS = "--records {data}/applications.parquet --events {data}/case_events.parquet"
+
 
 @pytest.fixture
 def run(spark, monkeypatch):
@@ -28,11 +32,10 @@ def test_from_a_raw_folder_to_validated_dashboard_files(spark, run, tmp_path):
     write(tmp_path / "roster.csv", "id_anonimo,cargo,campus\n" + "1,VIGILANTE,RE\n" * 4)
     write(tmp_path / "rules.json", json.dumps({"unit_aliases": [["RE", ["SEDE"]]]}))
     process = f"process --roster {tmp_path}/roster.csv --rules {tmp_path}/rules.json --output {tmp_path}/site"
-    process += f" --reports {tmp_path}/processed"
+    process += f" --store {tmp_path}/store --reports {tmp_path}/processed"
     assert run(f"{process} --raw-dir {tmp_path}/raw") == 0
-    assert run(f"export --release {tmp_path}/site --output {tmp_path}/export") == 0
 
-    exported = tmp_path / "export/version=1"
+    exported = tmp_path / "site"
     assert (exported / "1/agg_campus_mes.csv").read_text().splitlines()[1] == "RE,Reitoria,4,2,50.0,100.0,2"
     validate = f"validate --data-dir {exported} --reports {tmp_path}/reports"
     assert run(validate) == 0
@@ -44,7 +47,21 @@ def test_from_a_raw_folder_to_validated_dashboard_files(spark, run, tmp_path):
     assert run(f"{process} --input {tmp_path}/raw/raw_20251001_020000.json") == 0
     write(tmp_path / "raw/raw_latest.json", "{")
     assert run(f"{process} --raw-dir {tmp_path}/raw") == 1
-    assert rows(ReleaseStore(spark, f"{tmp_path}/site").read("overall"), "records") == bag((1,))
+    assert rows(ReleaseStore(spark, f"{tmp_path}/store").read("overall"), "records") == bag((1,))
+    assert (exported / "1/agg_campus_mes.csv").read_text().splitlines()[1] == "RE,Reitoria,4,1,25.0,100.0,1"
+
+
+def test_from_page_files_to_a_restated_public_folder(spark, run, tmp_path):
+    for number in (1, 2):
+        write(tmp_path / f"pages/7/20251001_020000/page_{number}.json", envelope([record(number)], count=2))
+    write(tmp_path / "rosters/7/staff.csv", "cargo,campus\n" + "VIGILANTE,RE\n" * 8)
+    folders = f"--archive {tmp_path}/raw --store {tmp_path}/store --output {tmp_path}/site"
+    assert run(f"refresh --pages {tmp_path}/pages {folders}") == 0
+    assert rows(ReleaseStore(spark, f"{tmp_path}/store").editions(), "source_id", "run_at") == bag((7, day(1)))
+    assert "\nRE,Reitoria,2,100.0,2\n" in published_text(tmp_path / "site/7")
+    assert run(f"restate --roster {tmp_path}/rosters --reports {tmp_path}/reports {folders}") == 0
+    assert "\nRE,Reitoria,8,2,25.0,100.0,2\n" in published_text(tmp_path / "site/7")
+    assert spark.read.parquet(f"{tmp_path}/reports/version=1/revisions").count() == 2
 
 
 def test_a_folder_gives_all_its_files_even_empty_ones(spark, tmp_path):
@@ -55,6 +72,14 @@ def test_a_folder_gives_all_its_files_even_empty_ones(spark, tmp_path):
     assert rows(files, "source_id", "file_name", "content") == expected
 
 
+def test_an_empty_file_has_its_real_time(spark, tmp_path):
+    for name, content, written in (("raw_old.json", "[1]", day(1)), ("raw_new 100%.json", "", day(2))):
+        write(tmp_path / name, content)
+        os.utime(tmp_path / name, (written.timestamp(), written.timestamp()))
+    chosen = pick_latest_file(read_raw_files(spark, str(tmp_path)))
+    assert rows(chosen, "file_name", "modified_at") == bag(("raw_new 100%.json", day(2)))
+
+
 def test_csv_rosters(spark, tmp_path):
     write(tmp_path / "each/7/staff.csv", 'campus,cargo\r\nSÃO,"A, ""B""\\"\r\n,"C\nD"\r\n')
     write(tmp_path / "each/source_id=8/staff.csv", "campus,cargo\nNA, E \n")
@@ -70,14 +95,12 @@ def test_csv_rosters(spark, tmp_path):
     [
         ("collect --pages {data}/api_pages.parquet --archive {out}", "runs/version=1/manifest"),
         ("import --raw-dir {data}/raw_files.parquet --archive {out}", "files/version=1/records"),
-        ("publish --records {data}/applications.parquet --output {out}", "version=1/summary"),
-        (
-            "publish-dated --records {data}/applications.parquet --events {data}/case_events.parquet --output {out}",
-            "version=1/dated_fact",
-        ),
+        ("publish --records {data}/applications.parquet {folders}", "site/1/fato_anonimo.csv"),
+        (f"publish-dated {DATED_INPUTS} {{folders}}", "site/dated_release/agg_campus_mes.csv"),
+        (f"publish-facts {DATED_INPUTS} {{folders}}", "site/dated_fact"),
         ("dashboard --data-dir {data}/release_files.parquet --reports {out} --output {out}/cards", "cards"),
-        ("refresh --pages {data}/api_pages.parquet --archive {out}/raw --output {out}/site", "site/version=1/fact"),
-        ("backfill --pages {data}/api_pages.parquet --output {out}", "version=1/units"),
+        ("refresh --pages {data}/api_pages.parquet --archive {out}/raw {folders}", "store/version=1/fact"),
+        ("backfill --pages {data}/api_pages.parquet --store {out}", "version=1/units"),
         ("merge --pages {data}/api_pages.parquet --archive {out}", "standing_records/version=1/rows"),
         ("history --pages {data}/api_pages.parquet --archive {out}", "record_history/version=1/rows"),
         ("stream-cases --landing {data}/case_events.parq* --state {out}", "cases/version=1/entries"),
@@ -87,13 +110,14 @@ def test_csv_rosters(spark, tmp_path):
     ids=lambda value: value.split()[0],
 )
 def test_commands_write_their_output(run, odd_data_dir, tmp_path, command, written):
-    assert run(command.format(data=odd_data_dir, out=tmp_path)) == 0
+    folders = f"--store {tmp_path}/store --output {tmp_path}/site"
+    assert run(command.format(data=odd_data_dir, out=tmp_path, folders=folders)) == 0
     assert list((tmp_path / written).glob("part-*"))
 
 
-def test_there_is_nothing_to_export_or_validate_in_an_empty_folder(run, tmp_path):
+def test_there_is_nothing_to_deploy_or_validate_in_an_empty_folder(run, tmp_path):
     (tmp_path / "empty").mkdir()
-    assert run(f"export --release {tmp_path}/empty --output {tmp_path}/files") == 1
+    assert run(f"deploy --store {tmp_path}/empty --output {tmp_path}/files") == 1
     assert run(f"validate --data-dir {tmp_path}/empty --reports {tmp_path}/reports") == 1
     assert not list((tmp_path / "empty").iterdir())
 

@@ -11,17 +11,18 @@ from tallyroll.errors import CheckFailed
 from tallyroll.operators import published, release_checks
 from tallyroll.operators.checks import require_equal_totals, require_no_personal_columns
 from tallyroll.operators.distributions import count_by_job_level
-from tallyroll.operators.exchange import render_release_files
 from tallyroll.operators.facts import project_allowlist
 from tallyroll.operators.runs import landed_snapshots
-from tallyroll.plans import publish, releases
+from tallyroll.operators.summary import summary_document
+from tallyroll.plans import dated_release, publish, releases
 from tallyroll.plans.collect import RunArchive
-from tallyroll.plans.refresh import ReleaseHistory, daily_refresh
+from tallyroll.plans.refresh import ReleaseHistory, daily_refresh, restate_releases
 from tallyroll.plans.releases import ReleaseStore
 from tallyroll.plans.validate import validate_releases
 from tallyroll.queries.publishing import export_release_files
+from tallyroll.rules import Rules
+from tallyroll.storage.public import PublicFolder
 from tallyroll.storage.scratch import materialize
-from tallyroll.storage.versions import VersionedFolder
 from tests.builders import PERSONAL_VALUES, application, day, envelope, frame, page, person, published_text, record
 from tests.compare import bag, expected_rows, rows
 from tests.faults import stopped_before_commit, with_lost_tasks
@@ -108,8 +109,19 @@ def test_an_absent_scope_counts_as_zero_unless_it_is_required(spark):
 def test_an_unsafe_suppressed_table_is_not_published(spark, records, tmp_path, cells, problem):
     table = frame(spark, "source_id bigint, grouped boolean, records bigint", [(1, *cell) for cell in cells])
     with pytest.raises(CheckFailed, match=problem):
-        publish.publish_suppressed(table, records, str(tmp_path))
-    assert VersionedFolder(spark, str(tmp_path)).committed() == []
+        publish.publish_suppressed(table, records, PublicFolder(spark, f"{tmp_path}/public", f"{tmp_path}/private"))
+    assert not list(tmp_path.glob("public/**/part-*"))
+
+
+def test_a_dated_release_that_fails_a_check_leaves_the_last(spark, records, tmp_path, monkeypatch):
+    events, public = frame(spark, "case_events", []), PublicFolder(spark, f"{tmp_path}/public", f"{tmp_path}/private")
+    dated_release.publish_dated_release(records, events, public)
+    before = published_text(tmp_path / "public")
+    assert "ano,mes,total_submetidos,total_concluidos,total_deferidos,taxa_deferimento\n1,,,11,0,0,0.0" in before
+    monkeypatch.setattr(dated_release, "suppress_small_cells", lambda table, *settings: table)
+    with pytest.raises(CheckFailed, match="ungrouped"):
+        dated_release.publish_dated_release(records, events, public)
+    assert published_text(tmp_path / "public") == before
 
 
 def test_the_daily_refresh_keeps_the_last_good_release(spark, roster, tmp_path):
@@ -137,9 +149,28 @@ def test_the_daily_refresh_keeps_the_last_good_release(spark, roster, tmp_path):
     assert not any(value in published_text(tmp_path / "site") for value in PERSONAL_VALUES)
 
 
-def test_the_archive_cannot_be_put_inside_the_release(spark, site):
+def test_a_new_roster_or_rule_restates_what_it_affects(spark, roster, tmp_path):
+    archive, store = RunArchive(spark, f"{tmp_path}/raw"), ReleaseStore(spark, f"{tmp_path}/store")
+    pages = [page(source, 1, 1, envelope([record(1, level="RSC-IV")])) for source in (1, 2)]
+    daily_refresh(frame(spark, "api_pages", pages), roster, archive, store)
+
+    grown = roster.union(frame(spark, "roster", [person(1)] * 2))
+    revisions = restate_releases(archive, grown, store)
+    moved = rows(revisions, "source_id", "dataset", "old_population", "new_population")
+    assert moved == bag((1, "units", 2, 4), (1, "overall", 2, 4))
+    restate_releases(archive, grown.repartition(3), store)
+    assert rows(store.table.newest(), "source_id", "version") == bag((1, 2), (2, 1))
+
+    strict = ReleaseStore(spark, store.root, Rules(strict_levels=True))
+    revisions = restate_releases(archive, grown, strict)
+    assert rows(revisions, "level", "change") == bag(*[("RSC-V", "removed"), ("RSC-IV", "added")] * 2)
+
+
+@pytest.mark.parametrize("private", [RunArchive, ReleaseStore])
+def test_private_folders_cannot_be_put_inside_the_public_one(spark, tmp_path, private):
+    PublicFolder(spark, f"{tmp_path}/public", f"{tmp_path}/workspace")
     with pytest.raises(ValueError, match="published folder"):
-        RunArchive(spark, f"{site}/raw")
+        private(spark, f"{tmp_path}/public/raw")
 
 
 def test_a_stopped_backfill_resumes(spark, roster, tmp_path):
@@ -161,7 +192,10 @@ def test_exported_files_pass_validation_and_load_back(spark, request, tmp_path,
     files = materialize(export_release_files(spark, folder))
     totals = expected_rows(folder, "coverage_totals")
     assert rows(validate_releases(files, str(tmp_path)), "verdict") == {("APROVADO",): len(totals)}
-    assert release_checks.check_release_schema(files).where("NOT passed").isEmpty()
+    without_roster = {row["source_id"] for row in expected_rows(folder, "unit_adoption") if row["population"] is None}
+    left_out = [(source, name, False) for source in without_roster for name in ("total_ativos", "taxa_adesao_pct")]
+    schema_faults = release_checks.check_release_schema(files).where("NOT passed")
+    assert rows(schema_faults, "release_id", "column_name", "present") == bag(*left_out)
     assert release_checks.reconcile_unit_cells(files).isEmpty()
 
     figures = ("records", "units", "population", "coverage_pct", "jobs", "jobs_existing")
@@ -176,10 +210,14 @@ def test_exported_files_pass_validation_and_load_back(spark, request, tmp_path,
     assert rows(jobs, "release_id", "row_no", "label", "category", *measures) == expected
 
 
-def test_a_large_fact_table_is_exported_in_parts(spark, site):
-    datasets = map(ReleaseStore(spark, str(site)).read, ("fact", "job_levels", "summary"))
-    rendered = render_release_files(*datasets, facts_per_part=4).where(F.col("release_id") == 1)
-    files = dict(rendered.drop("release_id").collect())
-    parts = [files[f"fato_anonimo.csv{suffix}"] for suffix in ("", ".part2", ".part3")]
-    assert len(list(csv.DictReader("".join(parts).splitlines()))) == len(AWKWARD_UNITS)
-    assert json.loads(files["agg_summary.json"])["campus_niveis"][0] == {"campus": "", "RSC-V": 1}
+def test_a_summary_with_very_many_levels(spark):
+    cells = spark.range(50_000).selectExpr(
+        "1L AS source_id",
+        "string(id) AS level",
+        "stack(2, 'unit', string(id % 2), 'Interior', 'job', 'Vigilante', 'Classe D') AS (dimension, label, category)",
+        "0L AS population",
+        "1L AS records",
+    )
+    counts = F.map_values(F.col("unit_levels")[0]["counts"])
+    sizes = summary_document(cells, "", "").select(F.size("levels"), F.size(counts), F.size(F.array_remove(counts, 0)))
+    assert sizes.first() == (50_000, 50_000, 25_000)

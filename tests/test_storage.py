@@ -5,8 +5,9 @@ import pytest
 from tallyroll.concurrency import in_parallel
 from tallyroll.storage import files, scratch
 from tallyroll.storage.keyed_table import KeyedTable
-from tallyroll.storage.versions import VersionedFolder, publishing, replacing
-from tests.builders import frame
+from tallyroll.storage.public import PublicFolder
+from tallyroll.storage.versions import VersionedFolder, replacing
+from tests.builders import frame, published_text
 from tests.compare import bag, rows
 
 SCHEMA = "key bigint, value string"
@@ -59,13 +60,37 @@ def test_replacing_a_key_replaces_all_its_rows_or_none(spark, tmp_path):
 
 
 def test_private_data_is_refused_inside_a_published_folder(spark, tmp_path):
-    with publishing(spark, f"{tmp_path}/site"):
-        pass
+    PublicFolder(spark, f"{tmp_path}/site", f"{tmp_path}/workspace")
     files.require_private(spark, f"{tmp_path}/site-archive")
     with pytest.raises(ValueError, match="published folder"):
         files.require_private(spark, f"{tmp_path}/site/data/raw")
 
 
+def test_a_public_folder_holds_only_the_last_good_output(spark, tmp_path, monkeypatch):
+    public = PublicFolder(spark, f"{tmp_path}/site", f"{tmp_path}/workspace")
+
+    def publish(text, passes=True):
+        with public.replacing("table") as staged:
+            Path(staged).mkdir(parents=True)
+            Path(staged, f"{text}.csv").write_text(text)
+            assert passes
+
+    publish("first")
+    publish("second")
+    with pytest.raises(AssertionError):
+        publish("rejected", passes=False)
+    rename = files.rename
+
+    def fail_to_promote(spark, path, new_path):
+        rename(spark, path.replace("/staged/", "/absent/"), new_path)
+
+    monkeypatch.setattr(files, "rename", fail_to_promote)
+    with pytest.raises(Exception, match="absent"):
+        publish("stopped")
+    assert published_text(tmp_path / "site") == "second"
+    assert "first" in published_text(tmp_path / "workspace")
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
     before = scratch.scratch_folder(spark)
     with scratch.scratch_scope():
