@@ -72,6 +72,7 @@ def stage_release_files(facts: DataFrame, summaries: DataFrame, folder: str, rul
     def partition_values(path: str) -> list[str]:
         return [segment.partition("=")[2] for segment in path.split("/")]
 
+    files.make_folder(spark, staged)
     for parts in files.glob(spark, f"{folder}/facts/*=*"):
         files.rename(spark, parts, f"{staged}/{partition_values(parts)[-1]}/{FACT_FILE}")
     for part in files.glob(spark, f"{folder}/aggregates/*/*/part-*"):

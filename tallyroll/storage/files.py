@@ -44,6 +44,11 @@ def modified_millis(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(hadoop_path).getModificationTime()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a path that is not taken, making its parents if need be."""
     file_system, hadoop_path = _resolve(spark, path)
