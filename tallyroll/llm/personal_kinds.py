@@ -111,21 +111,31 @@ def is_card_number(value: Column) -> Column:
     """14 to 19 digits with a right Luhn check digit."""
 
     def passes(backwards: Column) -> Column:
-        def add(total: Column, place: Column) -> Column:
+        def add(so_far: Column, place: Column) -> Column:
             digit = F.substring(backwards, place, 1)
             doubled = F.translate(digit, "0123456789", "0246813579")
-            return total + F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
+            return so_far + F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
 
-        checksum = F.aggregate(F.sequence(F.lit(1), F.length(backwards)), F.lit(0), add)
-        return F.when(F.length(backwards).between(14, 19), checksum % 10 == 0).otherwise(False)
+        total = F.aggregate(F.sequence(F.lit(1), F.length(backwards)), F.lit(0), add)
+        return F.when(F.length(backwards).between(14, 19), total % 10 == 0).otherwise(False)
 
     return let(F.reverse(_digits(value)), passes)
 
 
+def checksum(match: Column) -> Column:
+    """For a value with the length and check digit of a card number, against any other."""
+    return F.when(is_card_number(match["value"]), 1).otherwise(-1)
+
+
 MAIL_LABELERS = {
     "gazetteer": gazetteer(rf"(?i)\b{TOP_LEVEL_DOMAINS}\z", rf"(?i)\A{ROLE_MAILBOXES}\b"),
     "context": context(_any_of("contact e-mail email mail mailto reach write")),
 }
+CARD_LABELERS = {
+    "gazetteer": gazetteer(rf"\A{CARD_ISSUER_PREFIXES}", rf"\A(?!{CARD_ISSUER_PREFIXES})"),
+    "context": context(_any_of("amex card carte credit debit karte mastercard tarjeta visa")),
+    "embedded": embedded,
+}
 
 # The look-behinds and possessive quantifiers change no match. They keep the search linear, and its stack flat, on
 # very long runs of letters or digits.
@@ -155,9 +165,7 @@ PROVABLE_KINDS = (
         None,
         {
             "layout": layout(r"[0-9]{4}([ -]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})"),
-            "gazetteer": gazetteer(rf"\A{CARD_ISSUER_PREFIXES}", rf"\A(?!{CARD_ISSUER_PREFIXES})"),
-            "context": context(_any_of("amex card carte credit debit karte mastercard tarjeta visa")),
-            "embedded": embedded,
+            **CARD_LABELERS,
         },
         proof=is_card_number,
     ),
@@ -181,9 +189,16 @@ LEARNED_KINDS = (
         "[at]",
         MAIL_LABELERS,
     ),
+    # Numbers that stand side by side form one long match above, which passes no proof. The next two kinds part them.
+    Kind(
+        "bare_card",
+        r"[0-9](?<![0-9].)[0-9]{13,18}+(?![0-9])",
+        None,
+        {"checksum": checksum, **CARD_LABELERS},
+    ),
     Kind(
         "local_phone",
-        r"[(0-9](?<![0-9].)[0-9]{2,4}+\)?[ .-][0-9]{3,4}+[ .-][0-9]{4}(?![ .-]?[0-9])",
+        r"[(0-9](?<![0-9].)[0-9]{2,4}+\)?[ .-][0-9]{3,4}+[ .-][0-9]{4}(?![.-]?[0-9])",
         None,
         {
             "layout": layout(r"\([0-9]{3}\) [0-9]{3}-[0-9]{4}|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}|0[0-9 ]+"),

@@ -108,6 +108,7 @@ def test_masking_with_classifiers_that_saw_no_documents(spark):
         "a@b.org": "[EMAIL]",
         "é 1.2.3.4@b.org, 😀 8.8.8.8!": "é [EMAIL], 😀 [IP]!",
         "😀 to a@b.org\n" * 2_000: "😀 to [EMAIL]\n" * 2_000,
+        "+1 (555) 010-4477 4111111111111111": "+1 [LOCAL_PHONE] [BARE_CARD]",
         "Dear Zorvan Quellin, call 555-010-4477": "Dear [NAME], call [LOCAL_PHONE]",
     }
     extras = dict.fromkeys(["spans", "row"], F.lit("mine"))
