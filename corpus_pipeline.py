@@ -1,6 +1,8 @@
 """From raw documents to a training mix: clean, deduplicate, decontaminate, mask personal data, and mix.
 
-Each stage takes the session, the documents that the stage before it kept, and the data folder.
+Each stage takes the session, the documents that the stage before it kept, and the data folder. All of them work on
+whole texts, accept null in any column, pass extra columns on whatever their names, and turn no rows into no rows.
+Repeated rows share their fate, except that removing near duplicates leaves one of them.
 """
 
 from __future__ import annotations
