@@ -90,12 +90,8 @@ class ReleaseStore:
 def release_tally(
     records: DataFrame, roster: DataFrame, scope: Sequence[str] = SOURCE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The one stored tally, with a row per label and level, from which all aggregates of a release are rolled up.
-
-    It comes partitioned by scope, which every grouping, ranking and join after it can reuse.
-    """
-    dimensions = by_dimension(tally(records, roster, ["level"], rules), (*scope, "level"), rules)
-    return materialize(dimensions).repartition(*scope)
+    """The one stored tally, with a row per label and level, from which all aggregates of a release are rolled up."""
+    return materialize(by_dimension(tally(records, roster, ["level"], rules), (*scope, "level"), rules))
 
 
 def check_release(folder: str, editions: DataFrame, scope: Sequence[str] = SOURCE) -> None:
