@@ -19,15 +19,27 @@ from tallyroll.plans.collect import RunArchive
 from tallyroll.plans.refresh import ReleaseHistory, daily_refresh, restate_releases
 from tallyroll.plans.releases import ReleaseStore
 from tallyroll.plans.validate import validate_releases
+from tallyroll.queries.duckdb_sql import duckdb_sql
 from tallyroll.queries.publishing import export_release_files
 from tallyroll.rules import Rules
 from tallyroll.storage.public import PublicFolder
 from tallyroll.storage.scratch import materialize
 from tests.builders import PERSONAL_VALUES, application, day, envelope, frame, page, person, published_text, record
-from tests.compare import bag, expected_rows, rows
+from tests.compare import bag, duck, expected_rows, rows
 from tests.faults import stopped_before_commit, with_lost_tasks
 
 AWKWARD_UNITS = ["SÃO", 'A,"B"', "C\\", '\\"', "D\nE", "F\r\nG", "H\rI", "#J", "NULL", '\0"', ""]
+# The job table as the exchanged files must show it, where labels that differ only in a line break are one.
+ONE_LINE_JOB_RANKING = f"""
+    SELECT *, row_number() OVER (PARTITION BY source_id ORDER BY records DESC, job, job_class) AS position,
+        round_even(records / greatest(sum(records) OVER (PARTITION BY source_id), 1) * 100 * 10, 0) / 10 AS share_pct
+    FROM (
+        SELECT source_id, translate(job, chr(13) || chr(10), '  ') AS job, job_class,
+            sum(records)::BIGINT AS records, sum(population)::BIGINT AS population
+        FROM ({duckdb_sql("job_adoption")})
+        GROUP BY 1, 2, 3
+    )
+"""
 
 
 @pytest.fixture(scope="module")
@@ -198,13 +210,18 @@ def test_exported_files_pass_validation_and_load_back(spark, request, tmp_path,
     assert rows(schema_faults, "release_id", "column_name", "present") == bag(*left_out)
     assert release_checks.reconcile_unit_cells(files).isEmpty()
 
+    ranking = duck(folder, ONE_LINE_JOB_RANKING).to_pylist()
+    for total in totals:
+        of_source = [row for row in ranking if row["source_id"] == total["source_id"]]
+        total["jobs"] = len({row["job"] for row in of_source if row["records"]})
+        total["jobs_existing"] = len({row["job"] for row in of_source if row["population"]}) or total["jobs"]
     figures = ("records", "units", "population", "coverage_pct", "jobs", "jobs_existing")
     expected = bag(*(tuple(row[name] for name in ("source_id", *figures)) for row in totals))
     assert rows(published.headline_figures(files), "release_id", *figures) == expected
 
     measures = ("records", "population", "share_pct")
     columns = ("source_id", "position", "job", "job_class", *measures)
-    expected = bag(*(tuple(row[name] for name in columns) for row in expected_rows(folder, "job_adoption")))
+    expected = bag(*(tuple(row[name] for name in columns) for row in ranking))
     # The loader reads an empty label as null.
     jobs = published.published_rankings(files).where("ranking = 'job'").fillna({"label": ""})
     assert rows(jobs, "release_id", "row_no", "label", "category", *measures) == expected
