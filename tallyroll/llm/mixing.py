@@ -22,6 +22,7 @@ from tallyroll.storage.scratch import materialize
 DRAW_BITS = 52
 # Documents that are certain to be sampled get this probability, which ranks them first and keeps their odds finite.
 CERTAIN = 1 - 1e-12
+BINNING_PASSES = 2
 
 Weights = Callable[[DataFrame], DataFrame]
 
@@ -103,18 +104,22 @@ def _measure(docs: DataFrame, mix: Mix, *carried: Column) -> DataFrame:
 def _plan(sizes: DataFrame, mix: Mix) -> DataFrame:
     """Each source's quota, the rank at which its sample ends (`cutoff`), and whether that rank is in it.
 
-    No source is sorted whole. The words are summed in bins of rank, which hold about the square root of a source's
-    documents, and only the bin in which the sample ends is put in order.
+    No source is sorted whole. Its words are summed in bins of rank, the bin in which the sample ends is cut into finer
+    ones, and only the last of those is put in order. Each step sees about the cube root of the source's documents.
     """
     quotas = materialize(_quotas(sizes, mix))
-    bin_of_rank = F.floor(_rank(mix) * F.sqrt("documents"))
-
-    def candidates(table: DataFrame) -> DataFrame:
-        return look_up(sizes.where("size > 0"), table, "source_key", "documents").where("wanted > 0")
-
-    last_bins = _crossing(candidates(quotas.withColumn("wanted", F.col("remainder"))), bin_of_rank)
-    narrowed = materialize(quotas.join(last_bins.selectExpr("source_key", "step AS bin", "wanted"), "source_key"))
-    last_ranks = _crossing(candidates(narrowed).where(bin_of_rank == F.col("bin")), _rank(mix))
+    # A power of two, so that the finer bins lie exactly within the coarser ones.
+    fan_out = F.pow(2.0, F.floor(F.log2("documents") / (BINNING_PASSES + 1)))
+
+    def candidates(sources: DataFrame) -> DataFrame:
+        return look_up(sizes.where("size > 0"), sources, "source_key", "documents").where("wanted > 0")
+
+    undecided = candidates(quotas.withColumn("wanted", F.col("remainder")))
+    for depth in range(1, BINNING_PASSES + 1):
+        bin_of_rank = F.floor(_rank(mix) * fan_out**depth)
+        last_bins = _crossing(undecided, bin_of_rank).selectExpr("source_key", "step AS bin", "wanted")
+        undecided = candidates(materialize(quotas.join(last_bins, "source_key"))).where(bin_of_rank == F.col("bin"))
+    last_ranks = _crossing(undecided, _rank(mix))
     cutoffs = last_ranks.selectExpr("source_key", "step AS cutoff", "2 * wanted >= words AS cutoff_included")
     return materialize(quotas.join(cutoffs, "source_key", "left"))
 
