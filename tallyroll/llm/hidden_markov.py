@@ -49,7 +49,7 @@ class HiddenMarkovModel(NamedTuple):
         """One row per state: how often it is expected to come first, to lead to each state, and to emit each symbol."""
         steps = list(self._forward(sequences, np.argsort(-sequences.lengths, kind="stable")))
         moves = np.zeros_like(self.transition)
-        onward = np.zeros((len(self.initial), 0))
+        onward = self.transition[:, :0]
         for step in reversed(steps):
             continuing = onward.shape[1]
             backward = np.ones_like(step.forward)
@@ -93,6 +93,9 @@ def baum_welch(sequences: DataFrame, counts: np.ndarray, states: int, iterations
 
 
 def _expected_counts(sequences: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
+    # Scaled probabilities lose nothing that matters in single precision, and the counts are summed in double.
+    model = HiddenMarkovModel(*[part.astype(np.float32) for part in model])
+
     def of_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for piece in slices(batches, "symbols", TRAINING_SLICE_BYTES):
             yield model.expected_counts(from_binary(piece["symbols"], SYMBOL)).ravel()
