@@ -23,6 +23,7 @@ from tallyroll.plans.publish import publish_dated_facts, publish_release
 from tallyroll.plans.records import RecordHistory, StandingRecords
 from tallyroll.plans.refresh import ReleaseHistory, daily_refresh, restate_releases
 from tallyroll.plans.releases import ReleaseStore
+from tallyroll.plans.retention import purge_archive
 from tallyroll.plans.validate import load_dashboard, validate_releases
 from tallyroll.queries import catalog
 from tallyroll.rules import DEFAULT_RULES, Rules
@@ -49,6 +50,7 @@ OPTIONS = {
     "every": 'keep running and poll at this interval, such as "1 minute"; by default stop when caught up',
     "file-name": "prefer each source's file of this name to its latest",
     "input": "process this one JSON file instead of searching --raw-dir",
+    "keep-whole": "how many of each source's newest complete runs keep all their fields; by default 1",
     "landing": "folder in which Parquet files of the input table arrive",
     "master": "Spark master; by default that of spark-submit",
     "max-files": "most input files to take in one batch",
@@ -104,6 +106,16 @@ def collect(spark: SparkSession, args: Namespace) -> None:
     _log_outcomes("runs", archive.runs(), "verdict")
 
 
+def purge(spark: SparkSession, args: Namespace) -> None:
+    """Strip superseded runs of personal fields, print the folders left to remove, and fail while there are any."""
+    archive = RunArchive(spark, args.archive)
+    if not archive.table.exists():
+        raise CheckFailed(f"no run has been archived in {args.archive}")
+    if obsolete := purge_archive(archive, args.keep_whole):
+        print(*obsolete, sep="\n")
+        raise CheckFailed("raw copies can remain until the folders listed, which the archive does not read, are removed")
+
+
 def import_files(spark: SparkSession, args: Namespace) -> None:
     """Archive local JSON files as snapshots."""
     archive = FileArchive(spark, args.archive)
@@ -226,6 +238,7 @@ def _streaming(job_type: type[StreamJob]) -> Command:
 # Each command with its required and its optional options.
 COMMANDS: dict[str, tuple[Command, str, str]] = {
     "collect": (collect, "pages archive", ""),
+    "purge": (purge, "archive", "keep-whole"),
     "import": (import_files, "raw-dir archive", "source-id"),
     "process": (process, "store output reports", "raw-dir input file-name roster source-id rules"),
     "publish": (publish, "records store output", "roster source-id rules"),
@@ -263,7 +276,7 @@ def _read_rules(path: str) -> Rules:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    converters = {"rules": _read_rules, "source-id": int, "max-files": int}
+    converters = {"rules": _read_rules, "source-id": int, "max-files": int, "keep-whole": int}
     parser = argparse.ArgumentParser(prog="tallyroll", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, required, optional) in COMMANDS.items():
@@ -272,7 +285,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(
                 f"--{option}", type=converters.get(option), required=option in required.split(), help=OPTIONS[option]
             )
-        command.set_defaults(run=run, rules=DEFAULT_RULES, source_id=1)
+        command.set_defaults(run=run, rules=DEFAULT_RULES, source_id=1, keep_whole=1)
 
     named = commands.choices["query"]
     named.add_argument("name", choices=catalog(), metavar="name", help="one of the queries below")

@@ -49,12 +49,13 @@ class RunArchive:
     """The records of every accepted collection run, and the verdict on every run.
 
     The fetches of all runs are kept as they came, since a page that lands later can complete a rejected run.
+    `plans.retention` strips those of superseded runs of their personal fields.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         require_private(spark, root)
         self.spark = spark
-        self.table = KeyedTable(spark, f"{root}/runs", RUN, RUN_SCHEMA)
+        self.table = KeyedTable(spark, f"{root}/runs", RUN, f"{RUN_SCHEMA}, purged boolean")
 
     @scratch_scope()
     def collect(self, pages: DataFrame) -> None:
@@ -69,7 +70,7 @@ class RunArchive:
             if unsettled.isEmpty():
                 return
             landed = pages.join(unsettled, list(RUN), "left_semi")
-            earlier = self._fetches(unsettled).join(landed.select("fetch_id"), "fetch_id", "left_anti")
+            earlier = self.fetches(unsettled).join(landed.select("fetch_id"), "fetch_id", "left_anti")
             pages = landed.unionByName(earlier)
         snapshots = landed_snapshots(pages)
         with self.table.replacing(snapshots.runs) as folder:
@@ -86,7 +87,7 @@ class RunArchive:
 
     def runs(self) -> DataFrame:
         """Every run seen so far with its verdict."""
-        return self.table.entries()
+        return self.table.entries().drop("purged")
 
     def records(self, runs: DataFrame | None = None) -> DataFrame:
         """The allowed fields of the archived records of the given runs, or of all."""
@@ -94,8 +95,8 @@ class RunArchive:
         return self.table.rows("records", schema, None if runs is None else runs.select(*RUN))
 
     def raw_records(self) -> DataFrame:
-        """Every archived `record` with all its fields; `page_no` and `item_no` give the order."""
-        fetches = self._fetches(self.runs().where(ACCEPTED))
+        """Every archived `record` with all the fields that are kept of it; `page_no` and `item_no` give the order."""
+        fetches = self.fetches(self.runs().where(ACCEPTED))
         chosen = fetches.join(_choose_answers(fetches).select("fetch_id"), "fetch_id", "left_semi")
         return _whole_records(chosen.dropDuplicates(["fetch_id"]), "body", *PAGE)
 
@@ -103,12 +104,20 @@ class RunArchive:
         """The archive as input for the history operators."""
         return Snapshots(self.runs(), self.records())
 
-    def _fetches(self, runs: DataFrame) -> DataFrame:
+    def fetches(self, runs: DataFrame) -> DataFrame:
+        """The stored pages of the given runs, retries and failures included."""
         return self.table.rows("fetches", SCHEMAS["api_pages"], runs.select(*RUN))
 
+    def stored_runs(self) -> DataFrame:
+        """Each run with every committed `version` that holds fetches of it, current or superseded."""
+        versions = self.table.versions
+        paths = [f"{versions.path(version)}/fetches" for version in versions.committed()]
+        fetches = self.spark.read.schema(PAGE_SCHEMA).option("basePath", versions.root).parquet(*paths)
+        return fetches.select(*RUN, "version").distinct()
+
     def _unsettled(self, pages: DataFrame) -> DataFrame:
         """The runs that are new, or in which `pages` add or change an answer."""
-        runs = judge_runs(_choose_answers(pages.unionByName(self._fetches(pages))))
+        runs = judge_runs(_choose_answers(pages.unionByName(self.fetches(pages))))
         return self.table.outdated(runs, "revision").select(*RUN)
 
     def _write_records(self, snapshots: Snapshots, folder: str) -> None:

@@ -11,6 +11,7 @@ from tallyroll.operators import history, runs
 from tallyroll.plans import process
 from tallyroll.plans.collect import FileArchive, RunArchive
 from tallyroll.plans.records import RecordHistory, StandingRecords
+from tallyroll.plans.retention import audit_archive, purge_archive
 from tallyroll.queries.inputs import records
 from tallyroll.sources import snapshot_files
 from tallyroll.sources.pages import describe_pages, parse_fetches, select_answers
@@ -48,6 +49,14 @@ def collect_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.manifest().drop("received")
 
 
+def purge_raw_archive(spark: SparkSession, data_dir: str, keep_whole: int = 1) -> DataFrame:
+    """What the archive keeps of each record once all but each source's newest runs have lost their personal fields."""
+    archive = RunArchive(spark, scratch_folder(spark))
+    archive.collect(_pages(spark, data_dir))
+    purge_archive(archive, keep_whole)
+    return audit_archive(archive)
+
+
 def import_offline_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take delivered JSON files into the archive, for sources that cannot be fetched page by page."""
     archive = FileArchive(spark, scratch_folder(spark))

@@ -15,6 +15,15 @@ RECORD_SCHEMA = """struct<
     requerimento: struct<nivel_rsc_pretendido: binary>
 >"""
 ALLOWED_SCHEMA = "record_id string, unit_raw string, job_raw string, level_raw string"
+# The allowed fields and their parents, as `field_paths` names them.
+ALLOWED_PATHS = (
+    "id",
+    "identificacao",
+    "identificacao.lotacao",
+    "identificacao.cargo",
+    "requerimento",
+    "requerimento.nivel_rsc_pretendido",
+)
 # A variant would round an integer of more than 38 digits, so such an id is put into quotes first.
 OVERLONG_ID = r'"id"[ \t\r\n]*+:[ \t\r\n]*+(-?[1-9][0-9]{38,}+)(?![.eE])'
 
@@ -63,6 +72,15 @@ def allowed_fields(document: Column) -> Column:
     )
 
 
+def as_served(fields: Column) -> Column:
+    """The allowed fields of one record, named and nested as the sources serve them."""
+    return F.struct(
+        fields["record_id"].alias("id"),
+        F.struct(fields["unit_raw"].alias("lotacao"), fields["job_raw"].alias("cargo")).alias("identificacao"),
+        F.struct(fields["level_raw"].alias("nivel_rsc_pretendido")).alias("requerimento"),
+    )
+
+
 def whole_records(document: Column) -> Column:
     """Each whole `record` as a variant, personal data included."""
     return F.transform(_elements(document, "variant"), lambda record: F.struct(record.alias("record")))

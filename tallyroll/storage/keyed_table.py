@@ -89,11 +89,14 @@ class KeyedTable:
         return written.join(entries, [*self.key, "version"], "left_semi").select(written.columns).drop("version")
 
     @contextmanager
-    def replacing(self, entries: DataFrame) -> Iterator[str]:
-        """Yield a folder for the datasets of these entries' keys, then commit them together."""
+    def replacing(self, entries: DataFrame, compact: bool = False) -> Iterator[str]:
+        """Yield a folder for the datasets of these entries' keys, then commit them together.
+
+        With `compact`, all entries are written out, so that no earlier version is needed for its entries alone.
+        """
         with self.versions.new_version() as version:
             yield self.versions.path(version)
-            self._write_entries(entries, version)
+            self._write_entries(entries, version, compact)
 
     def upsert(self, entries: DataFrame) -> None:
         """Insert or replace entries, which must have distinct keys, in a table without datasets."""
@@ -106,10 +109,10 @@ class KeyedTable:
         unused = {*self.versions.committed(), *self.versions.abandoned()} - set(_versions_of(self.newest()))
         return [path for path in map(self.versions.path, sorted(unused)) if path not in log_folders]
 
-    def _write_entries(self, entries: DataFrame, version: int) -> None:
+    def _write_entries(self, entries: DataFrame, version: int, compact: bool = False) -> None:
         changed = entries.to(StructType.fromDDL(self.schema)).withColumn("version", F.lit(version))
         depth = len(self._log_paths())
-        if 0 < depth < self.compact_every:
+        if 0 < depth < self.compact_every and not compact:
             changed.write.parquet(f"{self.versions.path(version)}/{CHANGED_ENTRIES}")
         else:
             merged = self._keep_newest(self.log().unionByName(changed)) if depth else changed
