@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +18,8 @@ from pyspark.sql import functions as F
 from tallyroll.llm.chosen_path import MINHASHES, Forest, candidate_groups, minwise_tokens
 from tallyroll.llm.columns import row_key, unpack
 from tallyroll.llm.joins import broadcast_if_small, look_up
-from tallyroll.llm.set_comparison import connecting_links
-from tallyroll.llm.words import Ragged, distinct, hash_words, shingles, slices, split_words
+from tallyroll.llm.set_comparison import connecting_links, hashed_sets
+from tallyroll.llm.words import Ragged, slices
 from tallyroll.operators.graphs import connected_components
 from tallyroll.storage.scratch import materialize, scratch_folder, scratch_scope, write_table
 
@@ -86,7 +85,7 @@ def _sketch(keyed: DataFrame, similarity: Similarity) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
-            sets = distinct(shingles(hash_words(*split_words(piece["text"], pc.ascii_lower)), width))
+            sets = hashed_sets(piece["text"], width)
             tokens = Ragged(minwise_tokens(sets, seed).ravel(), np.arange(len(piece) + 1) * MINHASHES)
             columns = {
                 "doc_id": piece["doc_id"],

@@ -2,19 +2,23 @@
 
 A tile reports a spanning forest, not its pairs. A large group is cut into blocks, and each block is first compared
 with one anchor block. Texts that reach the anchor's main component are connected with one another and need no further
-comparison among themselves, so a mass of near copies takes linear work. The others are compared with every block.
+comparison among themselves, so a mass of near copies takes linear work. The others stay open, and are compared with
+every text that they could be linked to. Shingles that no other text has rule pairs out exactly, so a mass of pages
+that share only a template takes linear work too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.llm.joins import look_up
-from tallyroll.llm.words import distinct, numbered_shingles, split_words
+from tallyroll.llm.joins import broadcast_if_small, look_up
+from tallyroll.llm.words import Ragged, distinct, hash_words, numbered_shingles, shingles, slices, split_words
 from tallyroll.storage.scratch import materialize
 
 BLOCK_TEXTS = 128
@@ -23,6 +27,11 @@ MATRIX_COLUMNS = 16_384
 CARRIED = ("group", "member", "n_shingles", "blocks", "block")
 
 
+def hashed_sets(texts: pa.Array, width: int) -> Ragged:
+    """Each text's distinct shingles, with A-Z as lower case, as sorted hashes that are the same in every task."""
+    return distinct(shingles(hash_words(*split_words(texts, pc.ascii_lower)), width))
+
+
 def component_labels(linked: np.ndarray) -> np.ndarray:
     """For a symmetric matrix of links with a true diagonal, the first row that each row can reach."""
     labels = linked.argmax(axis=1)
@@ -81,10 +90,52 @@ def connecting_links(members: DataFrame, width: int, threshold_pct: int) -> Data
 
     open_members = links.where("text IS NOT NULL").drop("leader")
     if not open_members.isEmpty():
-        links = links.union(compared(_against_all(open_members, everyone), F.lit(False), F.lit(False)))
+        for seekers, others in _possible_partners(open_members, everyone, width, threshold_pct):
+            links = links.union(compared(_against_all(seekers, others), F.lit(False), F.lit(False)))
     return links.selectExpr("member AS a", "leader AS b")
 
 
+def _possible_partners(
+    open_members: DataFrame, everyone: DataFrame, width: int, threshold_pct: int
+) -> list[tuple[DataFrame, DataFrame]]:
+    """Classes of open members, each with the members that it has to be compared with.
+
+    The own shingles of two texts count in their union but not in their intersection, so a link has room for only so
+    many. Each text's must fit into that room, and those of the text with fewer into half of it. Open members that
+    fit into one block take linear work as it is, so the shingles of their groups are not counted.
+    """
+    crowded = materialize(_block_counts(open_members).where("blocks > 1").select("group"))
+    if crowded.isEmpty():
+        return [(open_members, everyone)]
+    counts = materialize(_own_shingles(everyone.join(broadcast_if_small(crowded), "group", "left_semi"), width))
+    own = F.zeroifnull("own")
+    needed, room = threshold_pct * own, (100 - threshold_pct) * (F.col("n_shingles") - own)
+    fits, fits_half = needed <= room, 2 * needed <= room
+
+    def only(members: DataFrame, condition: Column) -> DataFrame:
+        return members.join(broadcast_if_small(counts), "member", "left").where(condition).drop("own")
+
+    return [
+        (only(open_members, fits_half), only(everyone, fits)),
+        (only(open_members, fits & ~fits_half), only(everyone, fits_half)),
+    ]
+
+
+def _own_shingles(members: DataFrame, width: int) -> DataFrame:
+    """For each `member` that has any, the number of its `own` shingles, which no other of the members has."""
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches, "text"):
+            sets = hashed_sets(piece["text"], width)
+            held = pa.table({"shingle": sets.values.view(np.int64), "member": piece["member"].take(sets.row_numbers())})
+            extremes = held.group_by("shingle", use_threads=False).aggregate([("member", "min"), ("member", "max")])
+            yield from extremes.select(["shingle", "member_min", "member_max"]).to_batches()
+
+    partial = members.select("member", "text").mapInArrow(holders, "shingle long, member_min long, member_max long")
+    extremes = partial.groupBy("shingle").agg(F.min("member_min").alias("member"), F.max("member_max").alias("other"))
+    return extremes.where("member = other").groupBy("member").agg(F.count("*").alias("own"))
+
+
 def _block_counts(members: DataFrame) -> DataFrame:
     needed = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES))
     return members.groupBy("group").agg(F.count("*").alias("size"), F.least(needed, F.count("*")).alias("blocks"))
@@ -99,13 +150,15 @@ def _each(count: Column) -> Column:
     return F.sequence(F.lit(0), count - 1)
 
 
-def _against_all(open_members: DataFrame, everyone: DataFrame) -> DataFrame:
-    """One `tile` for each block of a group's open members with each block of all its members."""
-    renamed = {"block": "other_block", "blocks": "other_blocks"}
-    open_counts = materialize(_block_counts(open_members))
-    seekers = _dealt(open_members.withColumnsRenamed(renamed), open_counts)
-    others = look_up(everyone.withColumnsRenamed(renamed), open_counts, "group", "size").drop("size")
-    both = seekers.withColumn("other_block", F.explode(_each(F.col("other_blocks")))).unionByName(
-        others.withColumn("block", F.explode(_each(F.col("blocks"))))
-    )
-    return both.withColumn("tile", F.col("block") * F.col("other_blocks") + F.col("other_block"))
+def _against_all(seekers: DataFrame, others: DataFrame) -> DataFrame:
+    """One `tile` for each block of a group's seekers with each block of its others. A group without either has none."""
+
+    def copied(members: DataFrame, own_counts: DataFrame, facing_counts: DataFrame) -> DataFrame:
+        dealt = _dealt(members.drop("block", "blocks"), own_counts)
+        faced = look_up(dealt, facing_counts.withColumnRenamed("blocks", "facing_blocks"), "group", "size")
+        return faced.withColumn("facing_block", F.explode(_each(F.col("facing_blocks"))))
+
+    seeker_counts, other_counts = materialize(_block_counts(seekers)), materialize(_block_counts(others))
+    rows = copied(seekers, seeker_counts, other_counts).selectExpr("*", "block * facing_blocks + facing_block AS tile")
+    columns = copied(others, other_counts, seeker_counts).selectExpr("*", "facing_block * blocks + block AS tile")
+    return rows.unionByName(columns)

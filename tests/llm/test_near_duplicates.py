@@ -16,6 +16,8 @@ from tests.builders import frame
 from tests.compare import bag, rows
 from tests.llm.corpus import ODD_TEXTS, TEXTS, folder_of_texts, invent_words, numbered_texts, prose, shingles_of
 
+MEMBERS = "group bigint, member bigint, n_shingles bigint, text string"
+
 
 def is_linked(first, second):
     return bool(first) and 100 * len(first & second) >= 75 * len(first | second)
@@ -60,6 +62,37 @@ def test_large_nodes_and_groups_are_split_without_losing_links(spark, monkeypatc
     assert rows(find_near_duplicates(numbered_texts(spark, texts), Similarity(leaf_size=24))) == expected_classes(texts)
 
 
+def templated_pages(own_lengths):
+    """Pages with the 96 shingles of one template, and so many of their own."""
+    template = invent_words(0, 100)
+    return [" ".join(template + invent_words(seed, length)) for seed, length in enumerate(own_lengths, 1)]
+
+
+def test_ruling_pairs_out_by_their_own_shingles_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(set_comparison, "BLOCK_TEXTS", 4)
+    # Two such pages are linked if they have at most 32 shingles of their own together.
+    groups = [[0, *[32] * 20, *[33] * 20], [16, 16, *[17] * 40], [10, *[22] * 20, *[23] * 20], [0, 1, 40]]
+    numbers = [number for number, lengths in enumerate(groups) for _ in lengths]
+    pages = templated_pages([length for lengths in groups for length in lengths])
+    texts = [" ".join(f"{word}{number}" for word in page.split()) for number, page in zip(numbers, pages)]
+    members = [(numbers[member], member, len(shingles_of(text)), text) for member, text in enumerate(texts)]
+    links = set_comparison.connecting_links(frame(spark, MEMBERS, members), 5, 75)
+    linked = np.eye(len(texts), dtype=bool)
+    for first, second in links.collect():
+        linked[first, second] = linked[second, first] = True
+    labels = set_comparison.component_labels(linked).tolist()
+    found = [(member, size, labels[member], labels[member] == member) for _, member, size, _ in members]
+    assert bag(*found) == expected_classes(texts)
+    assert len(set(labels)) == 21 + 41 + 21 + 2
+
+
+def test_pages_that_share_only_a_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(set_comparison, "BLOCK_TEXTS", 16)
+    members = [(0, member, 126, text) for member, text in enumerate(templated_pages([30] * 800))]
+    # There is one edge for each text in each tile.
+    assert set_comparison.connecting_links(frame(spark, MEMBERS, members), 5, 75).count() < 3 * len(members)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     first, second, third = map(prose, range(3))
     docs = [(5, first), (5, first), (None, first), (7, first + " more"), (7, second), *[(None, third), (9, None)] * 2]
