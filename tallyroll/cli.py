@@ -113,7 +113,7 @@ def purge(spark: SparkSession, args: Namespace) -> None:
         raise CheckFailed(f"no run has been archived in {args.archive}")
     if obsolete := purge_archive(archive, args.keep_whole):
         print(*obsolete, sep="\n")
-        raise CheckFailed("raw copies can remain until the folders listed, which the archive does not read, are removed")
+        raise CheckFailed("the folders listed are no longer read and may hold raw copies; remove them")
 
 
 def import_files(spark: SparkSession, args: Namespace) -> None:
