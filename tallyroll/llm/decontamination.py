@@ -1,9 +1,10 @@
 """Find benchmark items inside documents, by size-partitioned MinHash containment search (after Zhu et al., 2016).
 
 MinHash measures Jaccard similarity, which is tiny between a short item and a long document that contains it. So the
-items are partitioned by length into powers of two, and each partition sees a document as overlapping windows of twice
-its length. An item that is contained then has a known least similarity with some window, however long the document,
-and that fixes the number of hash functions. One shared minimum makes a candidate; the full shingle sets decide.
+items are partitioned by set size into powers of two, and each partition sees a document as windows of that many
+shingles. A contained item's minimum then has a known least chance of also being a window's, however long the document
+and wherever the shingles lie in it, and that fixes the number of hash functions. One shared minimum makes a candidate;
+the full shingle sets decide.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ SIEVE_SIZE = 1 << 20
 class Containment:
     """A document contains an item if it has `threshold_pct` or more of the item's distinct shingles of `width` words.
 
-    An item at the threshold that stands in one piece is found with the probability `recall`, a fuller one with more.
+    An item at the threshold is found with the probability `recall` or more, whether in one piece or scattered.
     Tasks hold about `block_bytes` of item text at a time; a larger benchmark takes one pass over the corpus per block.
     """
 
@@ -47,14 +48,13 @@ class Containment:
 
     @property
     def factors(self) -> np.ndarray:
-        """The hash functions. In the worst case a window is four times as long as the item."""
-        share = self.threshold_pct / 100
-        least_similarity = share / (4 + 1 - share)
-        return multipliers(math.ceil(math.log(1 - self.recall, 1 - least_similarity)), self.seed).astype(np.uint32)
+        """The hash functions. An item and a window together have fewer than three times the item's shingles."""
+        least_chance = self.threshold_pct / 100 / 3
+        return multipliers(math.ceil(math.log(1 - self.recall, 1 - least_chance)), self.seed).astype(np.uint32)
 
 
 class Partition(NamedTuple):
-    """The MinHash values of the items of one length class: sorted `keys`, the `items` they belong to, and a sieve."""
+    """The MinHash values of the items of one size class: sorted `keys`, the `items` they belong to, and a sieve."""
 
     keys: np.ndarray
     items: np.ndarray
@@ -100,8 +100,8 @@ def _matches(docs: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
 
 def _search(keyed: DataFrame, items: pa.Table, rule: Containment) -> DataFrame:
     width, threshold_pct, factors = rule.width, rule.threshold_pct, rule.factors
-    item_ids, item_runs = items["item_id"].combine_chunks(), _shingles(items["text"].combine_chunks(), width)
-    item_sets, partitions = distinct(item_runs), _partition(item_runs, factors)
+    item_ids, item_sets = items["item_id"].combine_chunks(), distinct(_shingles(items["text"].combine_chunks(), width))
+    partitions = _partition(item_sets, factors)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sought = item_sets.rows()
@@ -146,27 +146,26 @@ def _partition(items: Ragged, factors: np.ndarray) -> dict[int, Partition]:
     return partitions
 
 
-def _blocks(runs: Ragged, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts cut into blocks: a matrix with one column per block, each block's text, and the next block of that text.
+def _windows(runs: Ragged, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Texts cut into windows: a matrix with one column per window, and each window's text.
 
-    A text's last block is filled up with its last shingle and is its own next block, which changes no minimum.
+    A text's last window is filled up with its last shingle, which changes no minimum.
     """
     counts = -(-runs.lengths // length)
     firsts = offsets_of(counts)
     rows, numbers = np.repeat(np.arange(len(counts)), counts), np.arange(firsts[-1])
     positions = runs.offsets[rows] + (numbers - firsts[rows]) * length + np.arange(length)[:, None]
     matrix = runs.values.astype(np.uint32)[np.minimum(positions, runs.offsets[rows + 1] - 1)]
-    return matrix, rows, np.minimum(numbers + 1, firsts[rows + 1] - 1)
+    return matrix, rows
 
 
 def _candidates(runs: Ragged, partitions: dict[int, Partition], factors: np.ndarray) -> set[tuple[int, int]]:
     """The pairs of a text and an item that have the same minimum in some window under some function."""
     pairs = set()
     for length, partition in partitions.items():
-        matrix, rows, following = _blocks(runs, length)
+        matrix, rows = _windows(runs, length)
         for function, factor in enumerate(factors):
             minima = (matrix * factor).min(axis=0)
-            minima = np.minimum(minima, minima[following])
             windows = np.flatnonzero(partition.sieve[minima % SIEVE_SIZE])
             keys = _keys(minima[windows], function)
             starts, ends = np.searchsorted(partition.keys, [keys, keys + 1])

@@ -51,3 +51,16 @@ def test_rows_are_dropped_by_their_own_text(spark):
     kept = drop_contaminated(docs, frame(spark, SCHEMAS["benchmark"], [(None, ITEM)]))
     assert rows(kept) == bag(*[(*row, 0, 0) for row in clean])
     assert drop_contaminated(docs, frame(spark, SCHEMAS["benchmark"], [])).count() == 7
+
+
+def test_items_are_found_when_they_repeat_themselves_or_lie_scattered(spark):
+    items, texts = [], []
+    for number in range(0, 40, 2):
+        refrain, question = invent_words(number, 6), invent_words(number + 1, 37)
+        filler = invent_words(1000 + number, 6_000)
+        pieces = [[*filler[200 * at : 200 * at + 200], *question[at : at + 5]] for at in range(25)]
+        items += [refrain * 400, question]
+        texts += [filler[:3_000] + refrain * 2 + filler[3_000:], sum(pieces, [])]
+    benchmark = frame(spark, SCHEMAS["benchmark"], list(enumerate(map(" ".join, items))))
+    found = find_contained_items(numbered_texts(spark, map(" ".join, texts)), benchmark)
+    assert rows(found) == bag(*[(number, number, 25 / 33 if number % 2 else 1.0) for number in range(40)])
