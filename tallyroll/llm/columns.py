@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,12 @@ def row_key(docs: DataFrame) -> Column:
     return fingerprint(F.concat_ws(":", or_empty(docs["doc_id"].cast("string")), docs["text"]))
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. Spark refuses to hash maps and variants, so columns that hold any count as text."""
+    as_text = {name for name, data_type in rows.dtypes if re.search("map<|variant", data_type)}
+    return F.xxhash64(*[F.col(name).cast("string") if name in as_text else name for name in rows.columns])
+
+
 def in_fold(key: Column, fold: int, folds: int) -> Column:
     """Whether the CRC-32 of `key`, written as text, leaves the remainder `fold`. A null key is in no fold."""
     return (F.crc32(key.cast("string").cast("binary")) % folds).eqNullSafe(fold)

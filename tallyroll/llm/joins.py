@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyroll.llm.columns import row_hash
+
 BROADCAST_ROWS = 200_000
 # A key outside the most frequent ones holds at most one in this many rows.
 SALTED_KEYS = 10_000
@@ -28,7 +30,7 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataF
     frequent = table.where(F.col(uses) > 1).orderBy(F.desc(uses), key).limit(SALTED_KEYS)
     salt_counts = F.broadcast(frequent.select(key, F.floor(F.sqrt(uses)).alias("salts")))
     salts = F.coalesce("salts", F.lit(1))
-    dealt = rows.join(salt_counts, key, "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    dealt = rows.join(salt_counts, key, "left").withColumn("salt", F.pmod(row_hash(rows), salts))
     copied = table.join(salt_counts, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("salts").join(copied.drop("salts").hint("merge"), [key, "salt"], "left").drop("salt")
 

@@ -11,3 +11,11 @@ def test_a_hot_key_is_spread_over_all_tasks(spark):
     joined = salted_join(facts, table, "key", "count")
     assert rows(joined, "count") == {(8000,): 8000, (1,): 500, (None,): 500}
     assert max(rows(joined.selectExpr("spark_partition_id()", "count")).values()) < 2_500
+
+
+def test_rows_may_hold_maps_and_variants(spark):
+    extras = ["map('tag', id) AS tags", "struct(parse_json(string(id)) AS value) AS nested"]
+    facts = materialize(spark.range(20).selectExpr("0 AS key", *extras))
+    joined = salted_join(facts, materialize(facts.groupBy("key").count()), "key", "count")
+    found = joined.selectExpr("tags.tag", "CAST(nested.value AS int)", "count")
+    assert rows(found) == {(number, number, 20): 1 for number in range(20)}
