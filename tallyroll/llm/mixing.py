@@ -8,14 +8,14 @@ are in words, so is the sample's size: it ends with the document that brings it
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyroll.functions.expressions import first_match, once
-from tallyroll.llm.columns import WORD, fingerprint, or_empty, unpack
+from tallyroll.llm.columns import WORD, fingerprint, or_empty, row_hash, unpack
 from tallyroll.llm.joins import look_up
 from tallyroll.storage.scratch import materialize
 
@@ -57,13 +57,9 @@ def cyclic_weights(*cycle: float) -> Weights:
     """Deal weights in turn to the sources, which are ordered by code point with null last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        by_name = F.asc_nulls_last("source")
-        ranges = materialize(sources.repartitionByRange(by_name).withColumn("range", F.spark_partition_id()))
-        earlier = F.sum("count").over(Window.orderBy("range")) - F.col("count")
-        offsets = ranges.groupBy("range").count().select("range", earlier.alias("earlier"))
-        position = F.col("earlier") + F.row_number().over(Window.partitionBy("range").orderBy(by_name)) - 1
-        weight = F.get(F.lit([float(weight) for weight in cycle]), (position % len(cycle)).cast("int"))
-        return ranges.join(offsets, "range").select(*sources.columns, weight.alias("weight"))
+        weight = F.get(F.lit([float(weight) for weight in cycle]), (F.col("position") % len(cycle)).cast("int"))
+        by_name = _with_position(sources, [], [F.asc_nulls_last("source")])
+        return by_name.select(*sources.columns, weight.alias("weight"))
 
     return weigh
 
@@ -72,7 +68,8 @@ def allocate(docs: DataFrame, mix: Mix) -> DataFrame:
     """One row per document: `doc_id`, `size`, `source_size`, its source's `target`, `taken`, `copies` and `source`.
 
     All sizes are in words. A source misses its target by at most half of one document. The draw is a hash of id, text
-    and seed, so reruns agree however the rows are partitioned, and repeated rows are sampled together, as one.
+    and seed, so reruns agree however the rows are partitioned. Repeated rows tie in rank, and a sample that ends among
+    them takes just as many as it needs.
 
     Null is a source like any other, and an id may be null. A null or blank text has size 0 and no copies. If the caps
     leave less than the volume, all weighted sources give their cap. Other columns are ignored; no rows give no rows.
@@ -102,7 +99,7 @@ def _measure(docs: DataFrame, mix: Mix, *carried: Column) -> DataFrame:
 
 
 def _plan(sizes: DataFrame, mix: Mix) -> DataFrame:
-    """Each source's quota, the rank at which its sample ends (`cutoff`), and whether that rank is in it.
+    """Each source's quota, the rank at which its sample ends (`cutoff`), that rank's `ties`, and the `ties_taken`.
 
     No source is sorted whole. Its words are summed in bins of rank, the bin in which the sample ends is cut into finer
     ones, and only the last of those is put in order. Each step sees about the cube root of the source's documents.
@@ -119,8 +116,9 @@ def _plan(sizes: DataFrame, mix: Mix) -> DataFrame:
         bin_of_rank = F.floor(_rank(mix) * fan_out**depth)
         last_bins = _crossing(undecided, bin_of_rank).selectExpr("source_key", "step AS bin", "wanted")
         undecided = candidates(materialize(quotas.join(last_bins, "source_key"))).where(bin_of_rank == F.col("bin"))
-    last_ranks = _crossing(undecided, _rank(mix))
-    cutoffs = last_ranks.selectExpr("source_key", "step AS cutoff", "2 * wanted >= words AS cutoff_included")
+    cutoffs = _crossing(undecided, _rank(mix)).selectExpr(
+        "source_key", "step AS cutoff", "ties", "floor(ties * wanted / words + 0.5) AS ties_taken"
+    )
     return materialize(quotas.join(cutoffs, "source_key", "left"))
 
 
@@ -171,14 +169,34 @@ def _rank(mix: Mix) -> Column:
 
 
 def _crossing(candidates: DataFrame, step: Column) -> DataFrame:
-    """Per source, the `step` at which the words reach `wanted`, its own `words`, and how many are `wanted`."""
-    steps = candidates.groupBy("source_key", "wanted", step.alias("step")).agg(F.sum("size").alias("words"))
+    """Per source, the `step` at which the words reach `wanted`, its rows (`ties`) and `words`, and those `wanted`."""
+    steps = candidates.groupBy("source_key", "wanted", step.alias("step")).agg(
+        F.count("*").alias("ties"), F.sum("size").alias("words")
+    )
     earlier = F.sum("words").over(Window.partitionBy("source_key").orderBy("step")) - F.col("words")
     return steps.withColumn("wanted", F.col("wanted") - earlier).where("wanted > 0 AND wanted <= words")
 
 
 def _with_copies(sizes: DataFrame, plan: DataFrame, mix: Mix) -> DataFrame:
     rank, cutoff = _rank(mix), F.col("cutoff")
-    sampled = F.when((rank < cutoff) | ((rank == cutoff) & F.col("cutoff_included")), 1).otherwise(0)
-    copies = F.when(F.col("size") > 0, F.col("whole_copies") + sampled).otherwise(0)
-    return look_up(sizes, plan, "source_key", "documents").withColumn("copies", copies)
+    rows = look_up(sizes, plan, "source_key", "documents")
+    placed = rows.withColumn("position", F.lit(0))
+    # Tied rows need telling apart only where some of them are taken and some are not.
+    parts_ties = F.expr("ties_taken BETWEEN 1 AND ties - 1")
+    if not plan.where(parts_ties).isEmpty():
+        is_tied = (parts_ties & (rank == cutoff)).eqNullSafe(True)
+        tied = materialize(rows.where(is_tied).withColumn("row_no", F.monotonically_increasing_id()))
+        numbered = _with_position(tied, ["source_key"], [row_hash(sizes), F.col("row_no")])
+        placed = placed.where(~is_tied).unionByName(numbered.drop("row_no"))
+
+    sampled = F.when((rank < cutoff) | ((rank == cutoff) & F.expr("position < ties_taken")), 1).otherwise(0)
+    return placed.withColumn("copies", F.when(F.col("size") > 0, F.col("whole_copies") + sampled).otherwise(0))
+
+
+def _with_position(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Add each row's `position` in its `group`, from 0. Tasks share a large group by ranges of the `order`."""
+    ranges = materialize(rows.repartitionByRange(*group, *order).withColumn("range", F.spark_partition_id()))
+    earlier = F.sum("count").over(Window.partitionBy(*group).orderBy("range")) - F.col("count")
+    offsets = ranges.groupBy(*group, "range").count().select(*group, "range", earlier.alias("earlier"))
+    position = F.col("earlier") + F.row_number().over(Window.partitionBy(*group, "range").orderBy(*order)) - 1
+    return ranges.join(offsets, [*group, "range"]).select(*rows.columns, position.alias("position"))

@@ -77,3 +77,18 @@ def test_caps_may_leave_the_volume_unfilled(spark):
     docs = [*[document(None, "a b", "books")] * 2, document(1, "w " * 100_000, "spam")]
     allocated = allocate(frame(spark, SCHEMAS["documents"], docs), Mix(named_weights({"books": 1}), max_copies=3))
     assert rows(allocated, "doc_id", "target", "taken") == bag(*[(None, 12.0, 6)] * 2, (1, 0.0, 0))
+
+
+def test_a_mass_of_repeated_rows_does_not_take_a_source_off_its_target(spark):
+    repeats = [(7, "a b c", lang, source, 5) for lang in ("en", "fr") * 400 for source in ("web", None)]
+    docs = frame(spark, SCHEMAS["documents"], [*repeats, *[document(number, "w " * 4) for number in range(100)]])
+    mix = Mix(named_weights({"web": 7, None: 6}))
+
+    totals = allocate(docs, mix).groupBy("source", "target").sum("taken").collect()
+    assert {row.source: row.target for row in totals} == {"web": 4_200, None: 3_600}
+    assert all(abs(taken - target) <= 4 / 2 for _, target, taken in totals)
+
+    mixed = mix_documents(docs, mix)
+    assert rows(mixed) == rows(mix_documents(docs.repartition(5), mix))
+    words = mixed.groupBy("source").agg(F.sum(F.regexp_count("text", F.lit(r"\w"))))
+    assert rows(words) == bag(*[(source, taken) for source, _, taken in totals])
