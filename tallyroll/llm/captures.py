@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.llm.joins import salted_join
+from tallyroll.llm.joins import look_up, salted_join
 from tallyroll.storage.scratch import materialize
 
 ANSWER_TYPES = ("response", "revisit", "resource")
 COMPANION_TYPES = ("request", "metadata")
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, part_records: int = 1000) -> DataFrame:
     """Join the rows of `read_records` through their concurrent-to identifiers, in whichever files they lie.
 
     A capture has its `capture_id`, the struct `response` (a response, revisit or resource record), the lists `requests`
@@ -20,18 +20,22 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     may name the other, and metadata may name the request instead of the response. A record that is concurrent to
     several responses is listed with each, and one that is concurrent to none is a capture with a null response.
 
+    A capture is one row, whose `part` is 0, unless it has more than `part_records` requests and metadata records. They
+    are then dealt over further parts without a response, so that a row lists about that many and none is left out.
+
     Records with the same id are one record. Those of other types or without an id belong to no capture.
     """
     relevant = records.where(F.col("record_type").isin(*ANSWER_TYPES, *COMPANION_TYPES)).where("record_id IS NOT NULL")
     stored = materialize(relevant.withColumn("is_answer", F.col("record_type").isin(*ANSWER_TYPES)))
     fields = ["record_id", *[name for name in records.columns if name not in ("record_id", "concurrent_to")]]
     unique = stored.groupBy("record_id").agg(F.min(F.struct(*fields)).alias("record"), F.count("*").alias("copies"))
-    placed = unique.join(_memberships(stored), "record_id", "left")
+    placed = unique.join(_in_parts(materialize(_memberships(stored)), part_records), "record_id", "left")
 
     def of_type(*types: str, value: str = "record") -> Column:
         return F.when(F.col("record.record_type").isin(*types), F.col(value))
 
-    return placed.groupBy(F.coalesce("capture_id", "record_id").alias("capture_id")).agg(
+    capture_id = F.coalesce("capture_id", "record_id")
+    return placed.groupBy(capture_id.alias("capture_id"), F.zeroifnull("part").alias("part")).agg(
         F.min(of_type(*ANSWER_TYPES)).alias("response"),
         F.sort_array(F.collect_list(of_type("request"))).alias("requests"),
         F.sort_array(F.collect_list(of_type("metadata"))).alias("metadata"),
@@ -51,14 +55,22 @@ def _memberships(records: DataFrame) -> DataFrame:
     return direct.union(indirect.select("record_id", "capture_id")).distinct()
 
 
+def _in_parts(memberships: DataFrame, part_records: int) -> DataFrame:
+    """Add to stored memberships the `part` of the capture that lists the record; null if it has only one."""
+    crowded = materialize(memberships.groupBy("capture_id").count().where(F.col("count") > part_records))
+    part = F.pmod(F.xxhash64("record_id"), F.ceil(F.col("count") / part_records))
+    return look_up(memberships, crowded, "capture_id", "count").select("record_id", "capture_id", part.alias("part"))
+
+
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Add to stored captures the `original`: the `response` and `metadata` of the capture that a revisit refers to.
 
-    It is null for other captures, and for a revisit whose original is not among the captures.
+    It is null for other captures, and for a revisit whose original is not among the captures. Of an original in
+    several parts, it is the first.
     """
     referring = captures.withColumn("refers_to", F.col("response.refers_to"))
     revisits = referring.where("refers_to IS NOT NULL")
-    originals = captures.selectExpr("capture_id AS refers_to", "struct(response, metadata) AS original")
+    originals = captures.where("part = 0").selectExpr("capture_id AS refers_to", "struct(response, metadata) AS original")
     wanted = materialize(originals.join(revisits.groupBy("refers_to").count(), "refers_to"))
     resolved = salted_join(revisits, wanted, "refers_to", "count").select(*captures.columns, "original")
     return resolved.unionByName(referring.where("refers_to IS NULL").drop("refers_to"), allowMissingColumns=True)

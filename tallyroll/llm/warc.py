@@ -25,6 +25,7 @@ MAGIC = b"WARC/"
 BLANK_LINE = b"\r\n\r\n"
 RECORD_START = re.compile(rb"1\.[01]\r\n")
 CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,18})[ \t]*\r?$")
+UNREPEATABLE_FIELD = re.compile(rb"(?m)^(?:warc-type|warc-record-id|warc-date|warc-target-uri|content-length):")
 HOLDS_HTTP = re.compile(rb"(?im)^content-type:[ \t]*application/http")
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_URI = "about:blank"
@@ -158,23 +159,41 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 
 
 def _split_records(pieces: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
-    """The head and block of each record of a file that was cut at every `MAGIC`. Damaged bytes have an empty head.
+    """The head and block of each record of a file that was cut at every `MAGIC`. Damaged bytes have an empty head."""
+    unread, put_back = iter(pieces), []
 
-    A record may contain the magic itself, so pieces are put together again until its declared length is reached.
-    """
-    pieces = iter(pieces)
-    for piece in pieces:
+    def next_piece() -> bytes | None:
+        return put_back.pop() if put_back else next(unread, None)
+
+    for piece in iter(next_piece, None):
         record = bytearray(piece)
-        if RECORD_START.match(piece):
-            while (head_end := record.find(BLANK_LINE)) < 0 and (more := next(pieces, None)) is not None:
-                record += MAGIC + more
-            if declared := CONTENT_LENGTH.search(bytes(record[: max(head_end, 0)])):
-                start = head_end + len(BLANK_LINE)
-                end = start + int(declared[1])
-                while len(record) < end and (more := next(pieces, None)) is not None:
-                    record += MAGIC + more
-                if len(record) >= end and not record[end:].strip(BLANK_LINE):
-                    yield bytes(record[:head_end]), bytes(record[start:end])
-                    continue
-        if record:
-            yield b"", bytes(record)
+        if RECORD_START.match(piece) and (whole := _complete(record, iter(next_piece, None))):
+            yield whole
+        elif piece:
+            # A record that was cut short has taken in those after it, which may well be whole.
+            put_back.extend(reversed(bytes(record).split(MAGIC)[1:]))
+            yield b"", piece
+
+
+def _complete(record: bytearray, pieces: Iterator[bytes]) -> tuple[bytes, bytes] | None:
+    """A record's head and block, or None if it does not end where it says.
+
+    A record may contain the magic itself, so it is extended by further `pieces` until its declared length is reached.
+    """
+    while (head_end := record.find(BLANK_LINE)) < 0 and (more := next(pieces, None)) is not None:
+        record += MAGIC + more
+    head = bytes(record[: max(head_end, 0)])
+    if not (declared := CONTENT_LENGTH.search(head)) or _runs_into_next_head(head):
+        return None
+    start = head_end + len(BLANK_LINE)
+    end = start + int(declared[1])
+    while len(record) < end and (more := next(pieces, None)) is not None:
+        record += MAGIC + more
+    is_whole = len(record) >= end and not record[end:].strip(BLANK_LINE)
+    return (head, bytes(record[start:end])) if is_whole else None
+
+
+def _runs_into_next_head(head: bytes) -> bool:
+    """The magic in a head may be part of a URI. It starts another record only if fields then come twice."""
+    fields = UNREPEATABLE_FIELD.findall(head.lower()) if MAGIC in head else []
+    return len(fields) > len(set(fields))

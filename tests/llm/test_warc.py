@@ -78,6 +78,18 @@ def test_captures_are_assembled_whichever_record_names_the_other(spark, tmp_path
     )
 
 
+def test_a_capture_with_very_many_records_comes_whole_in_parts(spark, tmp_path):
+    crowd = [record("metadata", number, "hot") for number in range(2_000)]
+    others = [record("response", "hot"), record("response", "plain"), record("request", "q", "plain")]
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"".join(crowd + others)))
+    *parts, plain = assemble_captures(read_records(spark, str(tmp_path)), 100).orderBy("capture_id", "part").collect()
+    assert (plain.capture_id, plain.part, len(plain.requests)) == ("<plain>", 0, 1)
+    assert [row.part for row in parts if row.response] == [0]
+    assert max(len(row.metadata) for row in parts) < 150
+    listed = Counter(metadata.record_id for row in parts for metadata in row.metadata)
+    assert listed == {f"<{number}>": 1 for number in range(2_000)}
+
+
 def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     too_long = record("resource", "b", block=b"123").replace(b"123", b"12345")
     content = b"junk" + record("resource", "a") + too_long + record("resource", "c") + record("resource", "d")[:-9]
@@ -86,5 +98,17 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     assert found == bag(("resource", "<a>"), ("resource", "<c>"), *[("damaged", None)] * 3)
 
 
+def test_a_record_that_is_cut_short_does_not_take_others_with_it(spark, tmp_path):
+    # The damage is made up for the test: one record cut at each of its bytes, and one that overstates its length.
+    victim = record("resource", "cut", block=b"x" * 40)
+    damaged = [victim[:size] for size in range(len(b"WARC/1.0\r\nwarc-type:"), len(victim) - 4)]
+    damaged.append(victim.replace(b"Length: 40", b"Length: 4000000"))
+    whole = [record("resource", number, block=b"WARC/1.0\r\n") for number in range(len(damaged))]
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"".join(bad + good for bad, good in zip(damaged, whole))))
+    found = rows(read_records(spark, str(tmp_path)), "record_type", "record_id")
+    assert found.pop(("damaged", None)) == len(damaged)
+    assert found == bag(*[("resource", f"<{number}>") for number in range(len(whole))])
+
+
 def test_no_pages(spark, tmp_path):
     assert archived_pages(spark, data_folder(tmp_path)).isEmpty()
