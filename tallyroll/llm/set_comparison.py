@@ -90,7 +90,7 @@ def connecting_links(members: DataFrame, width: int, threshold_pct: int) -> Data
 
     open_members = links.where("text IS NOT NULL").drop("leader")
     if not open_members.isEmpty():
-        for seekers, others in _possible_partners(open_members, everyone, width, threshold_pct):
+        for seekers, others in _possible_partners(open_members, members, width, threshold_pct):
             links = links.union(compared(_against_all(seekers, others), F.lit(False), F.lit(False)))
     return links.selectExpr("member AS a", "leader AS b")
 
@@ -102,18 +102,20 @@ def _possible_partners(
 
     The own shingles of two texts count in their union but not in their intersection, so a link has room for only so
     many. Each text's must fit into that room, and those of the text with fewer into half of it. Open members that
-    fit into one block take linear work as it is, so the shingles of their groups are not counted.
+    fit into one block take linear work as it is, so the shingles of their groups are not counted. The counts hold only
+    in the crowded groups: elsewhere a text may share those very shingles, so there nothing is ruled out.
     """
     crowded = materialize(_block_counts(open_members).where("blocks > 1").select("group"))
     if crowded.isEmpty():
         return [(open_members, everyone)]
-    counts = materialize(_own_shingles(everyone.join(broadcast_if_small(crowded), "group", "left_semi"), width))
+    counted = everyone.join(broadcast_if_small(crowded), "group", "left_semi")
+    counts = materialize(counted.select("group", "member").join(_own_shingles(counted, width).hint("merge"), "member"))
     own = F.zeroifnull("own")
     needed, room = threshold_pct * own, (100 - threshold_pct) * (F.col("n_shingles") - own)
     fits, fits_half = needed <= room, 2 * needed <= room
 
     def only(members: DataFrame, condition: Column) -> DataFrame:
-        return members.join(broadcast_if_small(counts), "member", "left").where(condition).drop("own")
+        return members.join(broadcast_if_small(counts), ["group", "member"], "left").where(condition).drop("own")
 
     return [
         (only(open_members, fits_half), only(everyone, fits)),

@@ -86,6 +86,24 @@ def test_ruling_pairs_out_by_their_own_shingles_loses_no_link(spark, monkeypatch
     assert len(set(labels)) == 21 + 41 + 21 + 2
 
 
+def test_a_text_ruled_out_in_a_crowded_group_keeps_its_links_in_another(spark, monkeypatch):
+    monkeypatch.setattr(set_comparison, "BLOCK_TEXTS", 8)
+    rng, pages = random.Random(3), templated_pages([400] * 4 + [30] * 40)
+    # The first four pages are linked to their bare articles, which they meet only among a mass of near copies.
+    articles = [" ".join(page.split()[100:]) for page in pages[:4]]
+    texts = pages + articles + [edited(invent_words(99, 200), 1, rng) for _ in range(80)]
+    groups = [range(len(pages)), [*range(4), *range(len(pages), len(texts))]]
+    sizes = [len(shingles_of(text)) for text in texts]
+    members = [(group, member, sizes[member], texts[member]) for group, held in enumerate(groups) for member in held]
+    linked = np.eye(len(texts), dtype=bool)
+    for first, second in set_comparison.connecting_links(frame(spark, MEMBERS, members), 5, 75).collect():
+        linked[first, second] = linked[second, first] = True
+    labels = set_comparison.component_labels(linked).tolist()
+    assert labels[len(pages) : len(pages) + 4] == [0, 1, 2, 3]
+    found = [(member, sizes[member], label, label == member) for member, label in enumerate(labels)]
+    assert bag(*found) == expected_classes(texts)
+
+
 def test_pages_that_share_only_a_template_are_not_compared_pair_by_pair(spark, monkeypatch):
     monkeypatch.setattr(set_comparison, "BLOCK_TEXTS", 16)
     members = [(0, member, 126, text) for member, text in enumerate(templated_pages([30] * 800))]
