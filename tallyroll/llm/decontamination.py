@@ -4,7 +4,8 @@ MinHash measures Jaccard similarity, which is tiny between a short item and a lo
 items are partitioned by set size into powers of two, and each partition sees a document as windows of that many
 shingles. A contained item's minimum then has a known least chance of also being a window's, however long the document
 and wherever the shingles lie in it, and that fixes the number of hash functions. One shared minimum makes a candidate;
-the full shingle sets decide.
+the full shingle sets decide. Items shorter than a shingle have partitions of their own, which see a document as
+shingles of just their number of words.
 """
 
 from __future__ import annotations
@@ -27,7 +28,10 @@ from tallyroll.llm.joins import broadcast_if_small
 from tallyroll.llm.words import Ragged, distinct, hash_words, multipliers, offsets_of, shingles, slices, split_words
 from tallyroll.storage.scratch import materialize
 
-PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…–—"
+WIDE_PUNCTUATION = "、。，．！？：；（）「」『』《》〈〉【】"
+PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…–—" + WIDE_PUNCTUATION
+# No space marks where a word of these scripts ends, so each of their characters counts as one.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}" + WIDE_PUNCTUATION + "]"
 # A table with this many flags turns away nearly all minima before they are searched for.
 SIEVE_SIZE = 1 << 20
 
@@ -61,12 +65,22 @@ class Partition(NamedTuple):
     sieve: np.ndarray
 
 
+class Index(NamedTuple):
+    """The items of one shingle width: their `ids`, shingle `sets`, hash functions and partitions."""
+
+    ids: pa.Array
+    sets: Ragged
+    factors: np.ndarray
+    partitions: dict[int, Partition]
+
+
 def find_contained_items(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """Distinct rows of `doc_id`, `item_id` and exact `containment`, for `items` with an `item_id` and a `text`.
 
-    Case and the punctuation around words are ignored. An item with fewer words than a shingle matches only a document
-    of just those words. Null and blank texts match nothing. Ids may be null or repeated, since each row is judged by
-    its own text. Other columns are ignored, and an empty table on either side gives no rows.
+    Case and the punctuation around words are ignored. In scripts written without spaces, each character is a word. An
+    item with fewer words than a shingle matches every document that has those words in a row. Null and blank texts
+    match nothing. Ids may be null or repeated, since each row is judged by its own text. Other columns are ignored, and
+    an empty table on either side gives no rows.
     """
     return _matches(docs, items, rule).drop("row_key").distinct()
 
@@ -99,30 +113,39 @@ def _matches(docs: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
 
 
 def _search(keyed: DataFrame, items: pa.Table, rule: Containment) -> DataFrame:
-    width, threshold_pct, factors = rule.width, rule.threshold_pct, rule.factors
-    item_ids, item_sets = items["item_id"].combine_chunks(), distinct(_shingles(items["text"].combine_chunks(), width))
-    partitions = _partition(item_sets, factors)
+    threshold_pct = rule.threshold_pct
+    widths = np.minimum(_words(items["text"].combine_chunks()).lengths, rule.width)
+    indexes = {width: _index(items.filter(widths == width), width, rule) for width in set(widths.tolist()) - {0}}
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sought = item_sets.rows()
+        sought = {width: index.sets.rows() for width, index in indexes.items()}
         for piece in slices(batches, "text"):
-            runs = _shingles(piece["text"], width)
-            rows, found = np.array(sorted(_candidates(runs, partitions, factors)), np.int64).reshape(-1, 2).T
-            texts = runs.rows()
-            common = np.array([np.isin(sought[item], texts[row]).sum() for row, item in zip(rows, found)])
-            sizes = item_sets.lengths[found]
-            columns = {name: piece[name].take(rows) for name in ("doc_id", "row_key")}
-            measured = pa.record_batch(columns | {"item_id": item_ids.take(found), "containment": common / sizes})
-            yield measured.filter(100 * common >= threshold_pct * sizes)
+            words = _words(piece["text"])
+            for width, (item_ids, item_sets, factors, partitions) in indexes.items():
+                runs = shingles(words, width)
+                rows, found = np.array(sorted(_candidates(runs, partitions, factors)), np.int64).reshape(-1, 2).T
+                texts = runs.rows()
+                common = np.array([np.isin(sought[width][item], texts[row]).sum() for row, item in zip(rows, found)])
+                sizes = item_sets.lengths[found]
+                columns = {name: piece[name].take(rows) for name in ("doc_id", "row_key")}
+                measured = pa.record_batch(columns | {"item_id": item_ids.take(found), "containment": common / sizes})
+                yield measured.filter(100 * common >= threshold_pct * sizes)
 
     return keyed.mapInArrow(search, "doc_id long, row_key binary, item_id long, containment double")
 
 
-def _shingles(texts: pa.Array, width: int) -> Ragged:
+def _words(texts: pa.Array) -> Ragged:
     def fold(words: pa.Array) -> pa.Array:
         return pc.replace_substring(pc.utf8_lower(pc.utf8_trim(words, PUNCTUATION)), "ß", "ss")
 
-    return shingles(hash_words(*split_words(texts, fold)), width)
+    return hash_words(*split_words(pc.replace_substring_regex(texts, UNSPACED, r" \0 "), fold))
+
+
+def _index(items: pa.Table, width: int, rule: Containment) -> Index:
+    sets = distinct(shingles(_words(items["text"].combine_chunks()), width))
+    # A short item is one shingle and meets windows of one, so a single function cannot miss it.
+    factors = rule.factors if width == rule.width else rule.factors[:1]
+    return Index(items["item_id"].combine_chunks(), sets, factors, _partition(sets, factors))
 
 
 def _keys(minima: np.ndarray, function: np.ndarray | int) -> np.ndarray:

@@ -64,3 +64,26 @@ def test_items_are_found_when_they_repeat_themselves_or_lie_scattered(spark):
     benchmark = frame(spark, SCHEMAS["benchmark"], list(enumerate(map(" ".join, items))))
     found = find_contained_items(numbered_texts(spark, map(" ".join, texts)), benchmark)
     assert rows(found) == bag(*[(number, number, 25 / 33 if number % 2 else 1.0) for number in range(40)])
+
+
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
+    rng = random.Random(1)
+    items = [" ".join(rng.choices("abcdef", k=length)) for length in [1, 2, 3, 4, 5] * 4]
+    texts = [*items, *(" ".join(rng.choices("abcdef", k=length)) for length in [0, 1, 2, 3, 4, 5, 40, 3_000] * 5)]
+    expected = [
+        (doc_id, item_id, 1.0)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if f" {item} " in f" {text} "
+    ]
+    benchmark = frame(spark, SCHEMAS["benchmark"], list(enumerate([*items, "?!"])))
+    assert rows(find_contained_items(numbered_texts(spark, texts), benchmark)) == bag(*expected)
+
+
+def test_items_written_without_spaces_are_found_in_running_text(spark):
+    # The questions and the texts around them are made up for the test.
+    items = ["哪条路从旧港口翻过山丘通向最大的桥？", "いちばん長いトンネルはどこですか", "สะพานไหนใหญ่ที่สุด", "旧港口"]
+    texts = [f"请问{items[0][:-1]}?请回答。", f"では{items[1]}と聞いた。", f"ถามว่า{items[2]}ในเมือง", "港口很旧，桥很大。"]
+    benchmark = frame(spark, SCHEMAS["benchmark"], list(enumerate(items)))
+    found = find_contained_items(numbered_texts(spark, texts), benchmark)
+    assert rows(found) == bag((0, 0, 1.0), (0, 3, 1.0), (1, 1, 1.0), (2, 2, 1.0))
