@@ -9,14 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.llm.captures import assemble_captures, metadata_field, resolve_revisits
-from tallyroll.llm.columns import in_fold
+from tallyroll.llm.columns import in_fold, or_empty
 from tallyroll.llm.decontamination import flag_contaminated
+from tallyroll.llm.fill_in_middle import Infilling, fill_in_middle, restoring_pieces
 from tallyroll.llm.language_model import score_documents, train_language_model
 from tallyroll.llm.line_cleaning import assess_documents
+from tallyroll.llm.main_text import extract_main_text, learn_templates
 from tallyroll.llm.mixing import Mix, allocate, cyclic_weights
 from tallyroll.llm.near_duplicates import find_near_duplicates
 from tallyroll.llm.personal_data import find_personal_data, fit_detector
 from tallyroll.llm.personal_kinds import PROVABLE_KINDS
+from tallyroll.llm.piece_table import with_sha256
 from tallyroll.llm.quality_classifier import score_quality, train_quality_model
 from tallyroll.llm.secret_ledger import GENERIC_RULES, SecretLedger
 from tallyroll.llm.spans import describe
@@ -142,6 +145,21 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, F.filter("spans", lambda span: span["kind"].isin(kinds)), kinds)
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is the article of each page, without its host's template and other furniture?"""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages, learn_templates(pages)).drop("html")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How is each document rearranged for filling in its middle, and does that output give the text back?"""
+    infilling, output = Infilling(), F.col("output")
+    examples = fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"), infilling)
+    hashed = with_sha256(examples, "output_sha256", F.col("pieces"), or_empty("text"), infilling.sentinel_buffer)
+    checked = with_sha256(hashed, "restored_sha256", restoring_pieces(output, F.col("form"), infilling), output)
+    return checked.drop("text", "pieces", "output").withColumnRenamed("n_units", "n")
+
+
 def _span_report(found: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:
     """Per document, the `base` spans counted by kind and digested, and all spans as text."""
 
