@@ -15,6 +15,7 @@ from tallyroll.llm.mixing import mix_documents
 from tallyroll.llm.near_duplicates import drop_near_duplicates
 from tallyroll.llm.personal_data import fit_detector, mask_personal_data
 from tallyroll.llm.queries import SOURCE_MIX, read_table
+from tallyroll.llm.secret_ledger import mask_secrets
 from tallyroll.storage.scratch import scratch_folder, scratch_scope, write_table
 
 
@@ -29,13 +30,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark. Null and blank texts contain none."""
+    """Drop the documents that contain a benchmark item of five words or more. Null and blank texts contain none."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data with a detector learned from these documents. Every row stays, and null stays null."""
-    return mask_personal_data(docs, fit_detector(docs))
+    """Mask personal data with a detector learned from these documents, and then secrets. Every row stays."""
+    return mask_secrets(mask_personal_data(docs, fit_detector(docs)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """CSV text held in a column.
 
 Spark's CSV reader needs one schema for all files. Files from outside publishers each bring their own header,
-so they are split into arrays of lines and cells here. A cell never spans lines.
+so they are split into arrays of lines and cells here. Unless asked for, a cell never spans lines.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from tallyroll.functions.text import empty_to_null, matches_whole
 INTEGER = r"-?[0-9]{1,12}"
 NUMBER = INTEGER + r"(\.[0-9]+)?"
 CELL_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# A quote opens a cell only at its start. Line breaks up to the closing quote then belong to the cell.
+MULTILINE_CELL = r'(?:"(?:[^"]++|"")*+"?)?+[^,\n]*+'
+MULTILINE_RECORD = f"{MULTILINE_CELL}(?:,{MULTILINE_CELL})*+"
 
 
 def split_lines(text: Column) -> Column:
@@ -23,6 +26,12 @@ def split_lines(text: Column) -> Column:
     return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
+def split_records(text: Column) -> Column:
+    """Like `split_lines`, but a line break inside a quoted cell ends nothing and stays as it is."""
+    records = F.regexp_extract_all(text, F.lit(MULTILINE_RECORD + r"\n?"), 0)
+    return F.array_remove(F.transform(records, lambda record: F.regexp_replace(record, r"\r?\n\z", "")), "")
+
+
 def split_cells(line: Column) -> Column:
     """The cells of one line, with outer quotes removed and doubled quotes undone."""
 
@@ -34,12 +43,12 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(written, unquote)).otherwise(F.split(line, ","))
 
 
-def join_cells(values: Iterable[Column]) -> Column:
-    """Values as one line. A null becomes an empty cell, and a line break inside a value becomes a space."""
+def join_cells(values: Iterable[Column], multiline: bool = False) -> Column:
+    """Values as one record. A null becomes an empty cell, and unless `multiline` a line break becomes a space."""
 
     def write(value: Column) -> Column:
         text = F.coalesce(value.cast("string"), F.lit(""))
-        escaped = F.replace(F.translate(text, "\r\n", "  "), F.lit('"'), F.lit('""'))
+        escaped = F.replace(text if multiline else F.translate(text, "\r\n", "  "), F.lit('"'), F.lit('""'))
         return F.when(text.rlike('[",\r\n]'), F.format_string('"%s"', escaped)).otherwise(text)
 
     return F.concat_ws(",", *map(write, values))

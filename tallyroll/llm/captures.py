@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyroll.llm.columns import unpack
 from tallyroll.llm.joins import look_up, salted_join
 from tallyroll.storage.scratch import materialize
 
@@ -12,7 +13,7 @@ ANSWER_TYPES = ("response", "revisit", "resource")
 COMPANION_TYPES = ("request", "metadata")
 
 
-def assemble_captures(records: DataFrame, part_records: int = 1000) -> DataFrame:
+def assemble_captures(records: DataFrame, part_records: int | None = None) -> DataFrame:
     """Join the rows of `read_records` through their concurrent-to identifiers, in whichever files they lie.
 
     A capture has its `capture_id`, the struct `response` (a response, revisit or resource record), the lists `requests`
@@ -20,16 +21,21 @@ def assemble_captures(records: DataFrame, part_records: int = 1000) -> DataFrame
     may name the other, and metadata may name the request instead of the response. A record that is concurrent to
     several responses is listed with each, and one that is concurrent to none is a capture with a null response.
 
-    A capture is one row, whose `part` is 0, unless it has more than `part_records` requests and metadata records. They
-    are then dealt over further parts without a response, so that a row lists about that many and none is left out.
+    A capture is one row, whose `part` is 0. For archives in which one could be too large for a row, `part_records`
+    deals its requests and metadata over further parts without a response, each of which lists about that many.
 
-    Records with the same id are one record. Those of other types or without an id belong to no capture.
+    Records with the same id are one record. Those of other types or without an id belong to no capture. Further columns
+    become fields of the records, whatever their names, and no records give no rows.
     """
     relevant = records.where(F.col("record_type").isin(*ANSWER_TYPES, *COMPANION_TYPES)).where("record_id IS NOT NULL")
-    stored = materialize(relevant.withColumn("is_answer", F.col("record_type").isin(*ANSWER_TYPES)))
     fields = ["record_id", *[name for name in records.columns if name not in ("record_id", "concurrent_to")]]
-    unique = stored.groupBy("record_id").agg(F.min(F.struct(*fields)).alias("record"), F.count("*").alias("copies"))
-    placed = unique.join(_in_parts(materialize(_memberships(stored)), part_records), "record_id", "left")
+    is_answer = F.col("record_type").isin(*ANSWER_TYPES).alias("is_answer")
+    stored = materialize(relevant.select("record_id", "concurrent_to", is_answer, F.struct(*fields).alias("record")))
+    unique = stored.groupBy("record_id").agg(F.min("record").alias("record"), F.count("*").alias("copies"))
+    memberships = _memberships(stored).withColumn("part", F.lit(0).cast("long"))
+    if part_records:
+        memberships = _in_parts(materialize(memberships), part_records)
+    placed = unique.join(memberships, "record_id", "left")
 
     def of_type(*types: str, value: str = "record") -> Column:
         return F.when(F.col("record.record_type").isin(*types), F.col(value))
@@ -65,15 +71,17 @@ def _in_parts(memberships: DataFrame, part_records: int) -> DataFrame:
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Add to stored captures the `original`: the `response` and `metadata` of the capture that a revisit refers to.
 
-    It is null for other captures, and for a revisit whose original is not among the captures. Of an original in
-    several parts, it is the first.
+    It is null for other captures, and for a revisit whose original is not among the captures. An original in several
+    parts is put together again. Other columns are passed on unless named `original`, and no captures give no rows.
     """
-    referring = captures.withColumn("refers_to", F.col("response.refers_to"))
+    referring = captures.select(F.struct("*").alias("row"), F.col("response.refers_to"))
     revisits = referring.where("refers_to IS NOT NULL")
-    originals = captures.where("part = 0").selectExpr("capture_id AS refers_to", "struct(response, metadata) AS original")
-    wanted = materialize(originals.join(revisits.groupBy("refers_to").count(), "refers_to"))
-    resolved = salted_join(revisits, wanted, "refers_to", "count").select(*captures.columns, "original")
-    return resolved.unionByName(referring.where("refers_to IS NULL").drop("refers_to"), allowMissingColumns=True)
+    parts = captures.selectExpr("capture_id AS refers_to", "response", "metadata")
+    metadata = F.sort_array(F.flatten(F.collect_list("metadata"))).alias("metadata")
+    original = F.struct(F.min("response").alias("response"), metadata).alias("original")
+    wanted = parts.join(revisits.groupBy("refers_to").count(), "refers_to").groupBy("refers_to", "count").agg(original)
+    resolved = salted_join(revisits, materialize(wanted), "refers_to", "count")
+    return unpack(resolved.unionByName(referring.where("refers_to IS NULL"), allowMissingColumns=True), "original")
 
 
 def metadata_field(metadata: Column, name: str) -> Column:

@@ -1,11 +1,11 @@
-"""Find benchmark items inside documents, by size-partitioned MinHash containment search (after Zhu et al., 2016).
-
-MinHash measures Jaccard similarity, which is tiny between a short item and a long document that contains it. So the
-items are partitioned by set size into powers of two, and each partition sees a document as windows of that many
-shingles. A contained item's minimum then has a known least chance of also being a window's, however long the document
-and wherever the shingles lie in it, and that fixes the number of hash functions. One shared minimum makes a candidate;
-the full shingle sets decide. Items shorter than a shingle have partitions of their own, which see a document as
-shingles of just their number of words.
+"""Find benchmark items inside documents, by size-partitioned MinHash containment search.
+
+An item and a document that share a key of `containment_sketch` are a candidate, and the full shingle sets decide. Test
+items often share their wording, which would make each a candidate for every document with that phrase. Such an item is
+sketched by its rarest shingles instead, one by one, and by so many that a document which contains it must have one.
+Items shorter than a shingle have partitions of their own, which see a document as shingles of their number of words.
+
+The corpus is searched once. Tasks carry a small benchmark with them, and a large one is joined by its keys.
 """
 
 from __future__ import annotations
@@ -14,26 +14,32 @@ import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.llm.columns import row_key, unpack
-from tallyroll.llm.joins import broadcast_if_small
-from tallyroll.llm.words import Ragged, distinct, hash_words, multipliers, offsets_of, shingles, slices, split_words
+from tallyroll.llm.containment_sketch import Partition, count_common, item_keys, text_keys
+from tallyroll.llm.joins import broadcast_if_small, look_up, salted_join
+from tallyroll.llm.words import Ragged, distinct, hash_words, multipliers, shingles, slices, spans, split_words
 from tallyroll.storage.scratch import materialize
 
 WIDE_PUNCTUATION = "、。，．！？：；（）「」『』《》〈〉【】"
 PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…–—" + WIDE_PUNCTUATION
 # No space marks where a word of these scripts ends, so each of their characters counts as one.
 UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}" + WIDE_PUNCTUATION + "]"
-# A table with this many flags turns away nearly all minima before they are searched for.
-SIEVE_SIZE = 1 << 20
+# A shingle that more items have counts as shared wording.
+SHARED_ITEMS = 4
+# The sieve has about 128 bits for each key, within these powers of two.
+SIEVE_BITS = (20, 26)
+ITEM_FIELDS = ("item_id", "width", "shingles")
+MEASURED = "doc_id long, row_key binary, item_id long, width int, size long, common double"
 
 
 @dataclass(frozen=True)
@@ -41,13 +47,18 @@ class Containment:
     """A document contains an item if it has `threshold_pct` or more of the item's distinct shingles of `width` words.
 
     An item at the threshold is found with the probability `recall` or more, whether in one piece or scattered.
-    Tasks hold about `block_bytes` of item text at a time; a larger benchmark takes one pass over the corpus per block.
+
+    An item with fewer words than a shingle, such as an answer's letter, stands in many documents by chance. It is found
+    and reported, but makes a document contaminated only with `short_items_count`.
+
+    Tasks carry the benchmark if its shingles and keys fit into `block_bytes`. That changes no result.
     """
 
     width: int = 5
     threshold_pct: int = 75
     recall: float = 0.9999
-    block_bytes: int = 8 << 20
+    short_items_count: bool = False
+    block_bytes: int = 32 << 20
     seed: int = 0
 
     @property
@@ -56,22 +67,24 @@ class Containment:
         least_chance = self.threshold_pct / 100 / 3
         return multipliers(math.ceil(math.log(1 - self.recall, 1 - least_chance)), self.seed).astype(np.uint32)
 
-
-class Partition(NamedTuple):
-    """The MinHash values of the items of one size class: sorted `keys`, the `items` they belong to, and a sieve."""
-
-    keys: np.ndarray
-    items: np.ndarray
-    sieve: np.ndarray
+    @property
+    def contaminates(self) -> Column:
+        return ~F.col("is_short") | F.lit(self.short_items_count)
 
 
-class Index(NamedTuple):
-    """The items of one shingle width: their `ids`, shingle `sets`, hash functions and partitions."""
+class Probe(NamedTuple):
+    """What a task needs to sketch documents for a benchmark of any size."""
 
-    ids: pa.Array
-    sets: Ragged
+    partitions: list[Partition]
     factors: np.ndarray
-    partitions: dict[int, Partition]
+    sieve: np.ndarray
+
+    def keys(self, texts: pa.Array) -> Iterator[tuple[Ragged, np.ndarray, np.ndarray]]:
+        """For each shingle width: the texts' shingles, and the texts and values of the keys that may be an item's."""
+        words = _words(texts)
+        for width, partitions in groupby(self.partitions, attrgetter("width")):
+            runs = shingles(words, width)
+            yield runs, *np.hstack([text_keys(runs, partition, self.factors, self.sieve) for partition in partitions])
 
 
 def find_contained_items(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
@@ -82,116 +95,165 @@ def find_contained_items(docs: DataFrame, items: DataFrame, rule: Containment =
     match nothing. Ids may be null or repeated, since each row is judged by its own text. Other columns are ignored, and
     an empty table on either side gives no rows.
     """
-    return _matches(docs, items, rule).drop("row_key").distinct()
+    return _matches(docs, items, rule).select("doc_id", "item_id", "containment").distinct()
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
-    """One row per document: `doc_id`, whether it is `contaminated`, by `n_items`, and their best `containment`."""
-    per_item = _matches(docs, items, rule).distinct()
-    found = per_item.groupBy("row_key").agg(F.count("*").alias("n_items"), F.max("containment").alias("containment"))
-    flagged = docs.select("doc_id", row_key(docs).alias("row_key")).join(found, "row_key", "left")
-    measures = [F.zeroifnull(name).alias(name) for name in ("n_items", "containment")]
-    return flagged.select("doc_id", F.col("n_items").isNotNull().alias("contaminated"), *measures)
+    """One row per document: `doc_id`, whether it is `contaminated`, by `n_items`, and their best `containment`.
+
+    `n_short_items` counts the items shorter than a shingle that it has, whether or not they count. A null or blank text
+    is clean, and so is every text if there are no items. Null ids and repeated rows each get their row, other columns
+    are ignored, and no documents give no rows.
+    """
+    measures = {
+        "n_items": F.count_if(rule.contaminates),
+        "containment": F.max(F.when(rule.contaminates, F.col("containment"))),
+        "n_short_items": F.count_if("is_short"),
+    }
+    per_document = _matches(docs, items, rule).distinct().groupBy("row_key")
+    found = materialize(per_document.agg(*[measure.alias(name) for name, measure in measures.items()]))
+    flagged = docs.select("doc_id", row_key(docs).alias("row_key")).join(broadcast_if_small(found), "row_key", "left")
+    filled = flagged.fillna(0, list(measures))
+    return filled.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), *measures)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
-    """The documents that contain no item, with their own columns. Repeated rows stay or go together."""
-    contaminated = materialize(_matches(docs, items, rule).select("row_key").distinct())
+    """The documents that `flag_contaminated` finds clean, with their own columns. Repeated rows stay or go together."""
+    contaminated = materialize(_matches(docs, items, rule).where(rule.contaminates).select("row_key").distinct())
     rows = docs.select(F.struct("*").alias("row"), row_key(docs).alias("row_key"))
     return unpack(rows.join(broadcast_if_small(contaminated), "row_key", "left_anti"))
 
 
 def _matches(docs: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
     keyed = docs.select(F.col("doc_id").cast("long"), row_key(docs).alias("row_key"), "text")
-    items = items.select(F.col("item_id").cast("long"), "text").distinct()
-    # However short an item is, its MinHash values take room.
-    (size,) = items.select(F.sum(F.octet_length("text") + 4 * len(rule.factors))).first()
-    n_blocks = max(1, math.ceil((size or 0) / rule.block_bytes))
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    blocks = (items.where(F.col("text").isNotNull() & (block == number)).toArrow() for number in range(n_blocks))
-    return reduce(DataFrame.union, [materialize(_search(keyed, some_items, rule)) for some_items in blocks])
+    sets = materialize(_item_sets(items, rule.width).withColumn("item", F.monotonically_increasing_id()))
+    keys = materialize(_keys(sets, rule))
+    (n_shingles,) = sets.select(F.zeroifnull(F.sum(F.size("shingles")))).first()
+    partitions, n_keys = keys.select(F.collect_set(F.struct("width", "window")), F.count("*")).first()
+    probe = Probe(sorted(Partition(*row) for row in partitions), rule.factors, _sieve(keys, n_keys))
 
+    search = _search_in_place if 8 * (n_shingles + 2 * n_keys) <= rule.block_bytes else _search_by_join
+    measured = search(keyed, sets, keys.select("key", "item"), probe)
+    contained = measured.where(100 * F.col("common") >= rule.threshold_pct * F.col("size"))
+    is_short, containment = (F.col("width") < rule.width).alias("is_short"), F.expr("common / size AS containment")
+    return materialize(contained.select("doc_id", "row_key", "item_id", is_short, containment))
 
-def _search(keyed: DataFrame, items: pa.Table, rule: Containment) -> DataFrame:
-    threshold_pct = rule.threshold_pct
-    widths = np.minimum(_words(items["text"].combine_chunks()).lengths, rule.width)
-    indexes = {width: _index(items.filter(widths == width), width, rule) for width in set(widths.tolist()) - {0}}
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sought = {width: index.sets.rows() for width, index in indexes.items()}
+def _item_sets(items: DataFrame, full_width: int) -> DataFrame:
+    """The `item_id`, `width` and distinct `shingles` of each distinct item that has words."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
             words = _words(piece["text"])
-            for width, (item_ids, item_sets, factors, partitions) in indexes.items():
-                runs = shingles(words, width)
-                rows, found = np.array(sorted(_candidates(runs, partitions, factors)), np.int64).reshape(-1, 2).T
-                texts = runs.rows()
-                common = np.array([np.isin(sought[width][item], texts[row]).sum() for row, item in zip(rows, found)])
-                sizes = item_sets.lengths[found]
-                columns = {name: piece[name].take(rows) for name in ("doc_id", "row_key")}
-                measured = pa.record_batch(columns | {"item_id": item_ids.take(found), "containment": common / sizes})
-                yield measured.filter(100 * common >= threshold_pct * sizes)
+            widths = np.minimum(words.lengths, full_width).astype(np.int32)
+            for width in set(widths.tolist()) - {0}:
+                chosen = np.flatnonzero(widths == width)
+                sets = distinct(shingles(words.take(chosen), width))
+                listed = pa.ListArray.from_arrays(sets.offsets, sets.values.view(np.int64))
+                described = {"item_id": piece["item_id"].take(chosen), "width": widths[chosen]}
+                yield pa.record_batch(described | {"shingles": listed})
+
+    unique = items.select(F.col("item_id").cast("long"), "text").distinct()
+    return unique.mapInArrow(cut, "item_id long, width int, shingles array<long>")
+
+
+def _keys(sets: DataFrame, rule: Containment) -> DataFrame:
+    """Each `key` of each `item`, with the `width` and `window` of its partition."""
+    held = sets.select("item", F.explode("shingles").alias("shingle"))
+    wording = materialize(held.groupBy("shingle").count().where(F.col("count") > SHARED_ITEMS))
+    in_order = F.expr("sort_array(collect_list(struct(count, shingle))).shingle AS shared")
+    shared = look_up(held, wording, "shingle", "count").where("count IS NOT NULL").groupBy("item").agg(in_order)
+
+    size, factors = F.size("shingles"), rule.factors
+    one_too_many = (size - F.ceil(rule.threshold_pct * size.cast("long") / 100) + 1).cast("int")
+    rarest = F.slice(F.concat(F.array_except("shingles", "shared"), "shared"), 1, one_too_many)
+    parts = F.coalesce(F.transform(rarest, lambda shingle: F.array(shingle)), F.array("shingles"))
+    sketched = sets.join(shared.hint("merge"), "item", "left").select("item", "width", F.explode(parts).alias("part"))
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts, widths = _ragged(batch["part"]), batch["width"].to_numpy()
+            windows = 2 ** np.ceil(np.log2(parts.lengths)).astype(np.int64)
+            described = batch.drop_columns("part").append_column("window", pa.array(windows))
+            for width, window in set(zip(widths.tolist(), windows.tolist())):
+                chosen = np.flatnonzero((widths == width) & (windows == window))
+                keys = item_keys(parts.take(chosen), Partition(width, window), factors)
+                yield described.take(np.repeat(chosen, keys.shape[1])).append_column("key", pa.array(keys.ravel()))
+
+    return sketched.mapInArrow(sketch, "item long, width int, window long, key long")
+
+
+def _sieve(keys: DataFrame, n_keys: int) -> np.ndarray:
+    """A packed flag for each value of the low bits of the keys."""
+    n_bits = 1 << int(np.clip((128 * n_keys).bit_length(), *SIEVE_BITS))
+    words = keys.groupBy(F.expr(f"key % {n_bits} DIV 64 AS word")).agg(F.expr("bit_or(shiftleft(1L, int(key % 64)))"))
+    positions, flags = (column.to_numpy() for column in words.toArrow().columns)
+    sieve = np.zeros(n_bits // 64, "<i8")
+    sieve[positions] = flags
+    return sieve.view(np.uint8)
+
+
+def _measured(
+    piece: pa.RecordBatch, runs: Ragged, rows: np.ndarray, items: pa.StructArray, found: np.ndarray
+) -> pa.RecordBatch:
+    """The pairs of the texts at `rows` and the items at `found`, with the `common` shingles of the item's `size`."""
+    item_ids, widths, sets = items.flatten()
+    columns = {name: piece[name].take(rows) for name in ("doc_id", "row_key")}
+    columns |= {"item_id": item_ids.take(found), "width": widths.take(found)}
+    sizes = sets.value_lengths().take(found).cast(pa.int64())
+    return pa.record_batch(columns | {"size": sizes, "common": count_common(runs, rows, _ragged(sets), found)})
+
+
+def _search_in_place(keyed: DataFrame, sets: DataFrame, keys: DataFrame, probe: Probe) -> DataFrame:
+    carried, index = sets.toArrow().sort_by("item"), keys.toArrow().sort_by("key")
+    known, owners = index["key"].to_numpy(), np.searchsorted(carried["item"].to_numpy(), index["item"].to_numpy())
+    items = pa.StructArray.from_arrays([carried[name].combine_chunks() for name in ITEM_FIELDS], ITEM_FIELDS)
 
-    return keyed.mapInArrow(search, "doc_id long, row_key binary, item_id long, containment double")
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches, "text"):
+            for runs, rows, values in probe.keys(piece["text"]):
+                hits = spans(np.searchsorted(known, values), np.searchsorted(known, values, "right"))
+                pairs = np.unique(np.repeat(rows, hits.lengths) << 32 | owners[hits.values])
+                yield _measured(piece, runs, pairs >> 32, items, pairs & 0xFFFFFFFF)
 
+    return keyed.mapInArrow(search, MEASURED)
 
-def _words(texts: pa.Array) -> Ragged:
-    def fold(words: pa.Array) -> pa.Array:
-        return pc.replace_substring(pc.utf8_lower(pc.utf8_trim(words, PUNCTUATION)), "ß", "ss")
 
-    return hash_words(*split_words(pc.replace_substring_regex(texts, UNSPACED, r" \0 "), fold))
+def _search_by_join(keyed: DataFrame, sets: DataFrame, keys: DataFrame, probe: Probe) -> DataFrame:
+    """Shuffles the keys that pass the sieve, and then the texts of only those documents that have a candidate."""
 
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches, "text"):
+            for _, rows, values in probe.keys(piece["text"]):
+                yield pa.record_batch({"row_key": piece["row_key"].take(rows), "key": values})
 
-def _index(items: pa.Table, width: int, rule: Containment) -> Index:
-    sets = distinct(shingles(_words(items["text"].combine_chunks()), width))
-    # A short item is one shingle and meets windows of one, so a single function cannot miss it.
-    factors = rule.factors if width == rule.width else rule.factors[:1]
-    return Index(items["item_id"].combine_chunks(), sets, factors, _partition(sets, factors))
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches, "text"):
+            words, items = _words(piece["text"]), piece["items"].flatten()
+            rows = np.repeat(np.arange(len(piece)), piece["items"].value_lengths())
+            widths = items.field("width").to_numpy()
+            for width in set(widths.tolist()):
+                found = np.flatnonzero(widths == width)
+                yield _measured(piece, shingles(words, width), rows[found], items, found)
 
+    def joined(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        stored = materialize(rows)
+        return salted_join(stored, table, key, "count", stored.groupBy(key).count())
 
-def _keys(minima: np.ndarray, function: np.ndarray | int) -> np.ndarray:
-    return minima.astype(np.int64) << 16 | function
+    hits = joined(keyed.mapInArrow(sketch, "row_key binary, key long"), keys, "key").where("item IS NOT NULL")
+    candidates = joined(hits.select("row_key", "item").distinct(), sets, "item").groupBy("row_key")
+    listed = materialize(candidates.agg(F.collect_list(F.struct(*ITEM_FIELDS)).alias("items")))
+    texts = keyed.join(broadcast_if_small(listed.select("row_key")), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return texts.join(listed.hint("merge"), "row_key").mapInArrow(verify, MEASURED)
 
 
-def _partition(items: Ragged, factors: np.ndarray) -> dict[int, Partition]:
-    """The non-empty items by the power of two that their number of shingles does not exceed."""
-    filled = np.flatnonzero(items.lengths)
-    values = items.values.astype(np.uint32)
-    minima = np.column_stack([np.minimum.reduceat(values * factor, items.offsets[filled]) for factor in factors])
-    bounds = 2 ** np.ceil(np.log2(items.lengths[filled])).astype(int)
-    partitions = {}
-    for bound in np.unique(bounds).tolist():
-        own = minima[bounds == bound]
-        keys = _keys(own, np.arange(len(factors))).ravel()
-        order = np.argsort(keys)
-        sieve = np.zeros(SIEVE_SIZE, bool)
-        sieve[own % SIEVE_SIZE] = True
-        partitions[bound] = Partition(keys[order], np.repeat(filled[bounds == bound], len(factors))[order], sieve)
-    return partitions
+def _words(texts: pa.Array) -> Ragged:
+    def fold(words: pa.Array) -> pa.Array:
+        return pc.replace_substring(pc.utf8_lower(pc.utf8_trim(words, PUNCTUATION)), "ß", "ss")
 
+    return hash_words(*split_words(pc.replace_substring_regex(texts, UNSPACED, r" \0 "), fold))
 
-def _windows(runs: Ragged, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Texts cut into windows: a matrix with one column per window, and each window's text.
 
-    A text's last window is filled up with its last shingle, which changes no minimum.
-    """
-    counts = -(-runs.lengths // length)
-    firsts = offsets_of(counts)
-    rows, numbers = np.repeat(np.arange(len(counts)), counts), np.arange(firsts[-1])
-    positions = runs.offsets[rows] + (numbers - firsts[rows]) * length + np.arange(length)[:, None]
-    matrix = runs.values.astype(np.uint32)[np.minimum(positions, runs.offsets[rows + 1] - 1)]
-    return matrix, rows
-
-
-def _candidates(runs: Ragged, partitions: dict[int, Partition], factors: np.ndarray) -> set[tuple[int, int]]:
-    """The pairs of a text and an item that have the same minimum in some window under some function."""
-    pairs = set()
-    for length, partition in partitions.items():
-        matrix, rows = _windows(runs, length)
-        for function, factor in enumerate(factors):
-            minima = (matrix * factor).min(axis=0)
-            windows = np.flatnonzero(partition.sieve[minima % SIEVE_SIZE])
-            keys = _keys(minima[windows], function)
-            starts, ends = np.searchsorted(partition.keys, [keys, keys + 1])
-            for hit in np.flatnonzero(ends > starts):
-                pairs.update((rows[windows[hit]], item) for item in partition.items[starts[hit] : ends[hit]])
-    return pairs
+def _ragged(hashes: pa.ListArray) -> Ragged:
+    offsets = hashes.offsets.to_numpy()
+    return Ragged(hashes.flatten().to_numpy().view(np.uint64), offsets - offsets[0])

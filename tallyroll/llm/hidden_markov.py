@@ -1,4 +1,8 @@
-"""A hidden Markov model of symbol sequences, trained by Baum-Welch over all partitions of a table."""
+"""A hidden Markov model of symbol sequences, trained by Baum-Welch over all partitions of a table.
+
+The recursions run on many sequences side by side. A long sequence is cut into pieces for that, whose transfer matrices
+give the forward and the backward vector at every cut. So all results are those of the whole sequence.
+"""
 
 from __future__ import annotations
 
@@ -12,17 +16,36 @@ from pyspark.sql import DataFrame
 from tallyroll.llm.vector_sums import sum_vectors
 from tallyroll.llm.words import Ragged, from_binary, slices
 
-SYMBOL = np.uint16
-# The backward pass keeps three numbers per state for each symbol of a slice.
-TRAINING_SLICE_BYTES = 1 << 19
+PIECE_SYMBOLS = 512
+# The backward pass keeps three numbers per state for about this many symbols at a time.
+PASS_SYMBOLS = 1 << 18
 # States that tend to last start out by telling languages and topics apart, which takes only a few iterations.
 INITIAL_PERSISTENCE = 0.95
 # Every state is credited with this many symbols drawn from the corpus at large, so that none rules a symbol out.
 PRIOR_SYMBOLS = 500
 
 
+class Pieces(NamedTuple):
+    """Stretches of `symbols`, longest first. A piece's `following` is the position of the next one, or -1."""
+
+    symbols: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    sequences: np.ndarray
+    is_first: np.ndarray
+    following: np.ndarray
+
+    def only(self, chosen: np.ndarray) -> Pieces:
+        return Pieces(self.symbols, *[values[chosen] for values in self[1:]])
+
+    def side_by_side(self) -> Iterator[np.ndarray]:
+        """The symbols at each position, of the pieces that are long enough to have it."""
+        for position, running in enumerate(np.searchsorted(-self.lengths, -np.arange(self.lengths.max(initial=0)))):
+            yield self.symbols[self.starts[:running] + position]
+
+
 class Step(NamedTuple):
-    """One position of the sequences that are long enough to have it. Matrices are states by sequences."""
+    """One position of the pieces that have it. Matrices are states by pieces."""
 
     symbols: np.ndarray
     emitted: np.ndarray
@@ -39,17 +62,24 @@ class HiddenMarkovModel(NamedTuple):
 
     def log10_likelihoods(self, sequences: Ragged) -> np.ndarray:
         """Each whole sequence's exact likelihood, summed over all paths of states."""
-        longest_first = np.argsort(-sequences.lengths, kind="stable")
-        totals = np.zeros(len(longest_first))
-        for step in self._forward(sequences, longest_first):
+        pieces = _cut(sequences)
+        totals = np.zeros(len(pieces.starts))
+        for step in self._forward(pieces, self._at_cuts(pieces)[0]):
             totals[: len(step.scale)] += np.log10(step.scale)
-        return totals[np.argsort(longest_first)]
+        return np.bincount(pieces.sequences, totals, len(sequences.lengths))
 
     def expected_counts(self, sequences: Ragged) -> np.ndarray:
         """One row per state: how often it is expected to come first, to lead to each state, and to emit each symbol."""
-        steps = list(self._forward(sequences, np.argsort(-sequences.lengths, kind="stable")))
+        pieces = _cut(sequences)
+        entering, leaving = self._at_cuts(pieces)
+        passes = np.cumsum(pieces.lengths) // PASS_SYMBOLS
+        chosen = (passes == number for number in np.unique(passes))
+        return sum(self._counts(pieces.only(some), entering[:, some], leaving[:, some]) for some in chosen)
+
+    def _counts(self, pieces: Pieces, entering: np.ndarray, leaving: np.ndarray) -> np.ndarray:
+        steps = list(self._forward(pieces, entering))
         moves = np.zeros_like(self.transition)
-        onward = self.transition[:, :0]
+        onward = leaving[:, pieces.following >= 0]
         for step in reversed(steps):
             continuing = onward.shape[1]
             backward = np.ones_like(step.forward)
@@ -61,21 +91,51 @@ class HiddenMarkovModel(NamedTuple):
         symbols = np.concatenate([step.symbols for step in steps])
         posteriors = np.hstack([step.forward for step in steps])
         emitted = [np.bincount(symbols, posterior, self.emission.shape[1]) for posterior in posteriors]
-        return np.column_stack([steps[0].forward.sum(axis=1), moves * self.transition, emitted])
-
-    def _forward(self, sequences: Ragged, longest_first: np.ndarray) -> Iterator[Step]:
-        """The scaled recursion, on all sequences side by side. A scale is a symbol's probability given its past."""
-        starts, lengths = sequences.offsets[longest_first], sequences.lengths[longest_first]
-        predicted = self.initial[:, None]
-        for position, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))):
-            symbols = sequences.values[starts[:running] + position]
+        return np.column_stack([steps[0].forward @ pieces.is_first, moves * self.transition, emitted])
+
+    def _forward(self, pieces: Pieces, predicted: np.ndarray) -> Iterator[Step]:
+        """The scaled recursion. A scale is a symbol's probability given its past."""
+        for symbols in pieces.side_by_side():
             emitted = self.emission.take(symbols, axis=1)
-            forward = predicted[:, :running] * emitted
+            forward = predicted[:, : len(symbols)] * emitted
             scale = forward.sum(axis=0)
             forward /= scale
             predicted = self.transition.T @ forward
             yield Step(symbols, emitted, forward, scale)
 
+    def _at_cuts(self, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+        """Per piece, the chances of its first state given the past, and the scaled backward vector just after it."""
+        entering = np.tile(self.initial, (len(pieces.starts), 1))
+        leaving = np.ones_like(entering)
+        is_cut = ~pieces.is_first | (pieces.following >= 0)
+        transfers = dict(zip(np.flatnonzero(is_cut).tolist(), self._transfers(pieces.only(is_cut))))
+        # The pieces that go on come first, and in the order of their sequences.
+        cuts = list(enumerate(pieces.following[pieces.following >= 0].tolist()))
+        for before, after in cuts:
+            entering[after] = _normalised(entering[before] @ transfers[before])
+        for before, after in reversed(cuts):
+            backward = transfers[after] @ leaving[after]
+            leaving[before] = backward / (entering[after] @ backward)
+        return entering.T.copy(), leaving.T.copy()
+
+    def _transfers(self, pieces: Pieces) -> np.ndarray:
+        """Per piece, its chance together with the state after it, given its first state, up to a common factor."""
+        states = len(self.initial)
+        products = np.tile(np.eye(states, dtype=self.initial.dtype)[:, :, None], len(pieces.starts))
+        running = products
+        for symbols in pieces.side_by_side():
+            products[:, :, len(symbols) : running.shape[2]] = running[:, :, len(symbols) :]
+            running, emitted = running[:, :, : len(symbols)], self.emission.take(symbols, axis=1)
+            emitted /= (running[0] * emitted).sum(axis=0)
+            running = self.transition.T @ (running * emitted)
+        products[:, :, : running.shape[2]] = running
+        return products.transpose(2, 0, 1)
+
+
+def symbol_type(n_symbols: int) -> np.dtype:
+    """The narrowest type in which sequences of so many different symbols are packed."""
+    return np.min_scalar_type(n_symbols)
+
 
 def baum_welch(sequences: DataFrame, counts: np.ndarray, states: int, iterations: int, seed: int) -> HiddenMarkovModel:
     """Fit a model to the non-empty sequences packed in the binary column `symbols`, in one pass per iteration.
@@ -95,14 +155,26 @@ def baum_welch(sequences: DataFrame, counts: np.ndarray, states: int, iterations
 def _expected_counts(sequences: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
     # Scaled probabilities lose nothing that matters in single precision, and the counts are summed in double.
     model = HiddenMarkovModel(*[part.astype(np.float32) for part in model])
+    states, symbols = model.emission.shape
 
     def of_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for piece in slices(batches, "symbols", TRAINING_SLICE_BYTES):
-            yield model.expected_counts(from_binary(piece["symbols"], SYMBOL)).ravel()
+        for piece in slices(batches, "symbols"):
+            yield model.expected_counts(from_binary(piece["symbols"], symbol_type(symbols))).ravel()
 
-    states, symbols = model.emission.shape
     return sum_vectors(sequences, of_slices, states * (1 + states + symbols)).reshape(states, -1)
 
 
+def _cut(sequences: Ragged) -> Pieces:
+    counts = -(-sequences.lengths // PIECE_SYMBOLS)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    numbers = np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
+    starts = sequences.offsets[owners] + numbers * PIECE_SYMBOLS
+    left = sequences.offsets[owners + 1] - starts
+    order = np.argsort(-np.minimum(left, PIECE_SYMBOLS + 1), kind="stable")
+    following = np.where(left > PIECE_SYMBOLS, np.roll(np.argsort(order), -1), -1)
+    lengths = np.minimum(left, PIECE_SYMBOLS)
+    return Pieces(sequences.values, starts, lengths, owners, numbers == 0, following).only(order)
+
+
 def _normalised(weights: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=-1, keepdims=True)

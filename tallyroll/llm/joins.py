@@ -22,12 +22,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table.hint("merge")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, key: str, uses: str, counts: DataFrame | None = None) -> DataFrame:
     """Left-join a stored `table` that has one row per `key` and tells in `uses` how many of `rows` have that key.
 
     The n rows of a frequent key are dealt over the square root of n salts, and its row in `table` is copied to each.
+    If `counts` has the keys with their `uses` instead, `table` may have any number of rows for a key.
     """
-    frequent = table.where(F.col(uses) > 1).orderBy(F.desc(uses), key).limit(SALTED_KEYS)
+    frequent = (counts or table).where(F.col(uses) > 1).orderBy(F.desc(uses), key).limit(SALTED_KEYS)
     salt_counts = F.broadcast(frequent.select(key, F.floor(F.sqrt(uses)).alias("salts")))
     salts = F.coalesce("salts", F.lit(1))
     dealt = rows.join(salt_counts, key, "left").withColumn("salt", F.pmod(row_hash(rows), salts))
@@ -35,8 +36,8 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataF
     return dealt.drop("salts").join(copied.drop("salts").hint("merge"), [key, "salt"], "left").drop("salt")
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str, counts: DataFrame | None = None) -> DataFrame:
     """`salted_join` for a table with rows of bounded width, which saves the shuffle if the table is small."""
     if is_small(table):
         return rows.join(F.broadcast(table), key, "left")
-    return salted_join(rows, table, key, uses)
+    return salted_join(rows, table, key, uses, counts)

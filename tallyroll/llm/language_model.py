@@ -7,6 +7,7 @@ that tasks carry has a fixed size, while the counts of the rare words, which gro
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,16 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.llm.hidden_markov import SYMBOL, HiddenMarkovModel, baum_welch
+from tallyroll.llm.hidden_markov import HiddenMarkovModel, baum_welch, symbol_type
+from tallyroll.llm.joins import salted_join
 from tallyroll.llm.words import Ragged, as_bytes, offsets_of, slices, split_words
 from tallyroll.storage.scratch import materialize
 
 END, RARE, FIRST_WORD = range(3)
 # Added to the count of every token, and of the one token that stands for all unseen words.
 SMOOTHING = 0.1
-MAX_SYMBOL_BYTES = 64
-# Training cuts long texts into pieces, all of which it uses, to bound the memory of the backward pass.
-PIECE_TOKENS = 256
+# A longer word is known by its digest, so that every table of words has rows of bounded width.
+SPELLED_BYTES = 64
+# A rare word is salted in the join with its count if it occurs this often in one batch of scored texts.
+HOT_USES = 16
 
 
 @dataclass(frozen=True)
@@ -48,8 +51,6 @@ def train_language_model(
 
     Up to `max_words` words that occur `min_count` times or more become symbols. Without rows, nothing is known.
     """
-    if FIRST_WORD + max_words > np.iinfo(SYMBOL).max:
-        raise ValueError(f"{max_words} words do not fit into 16-bit symbols")
     texts = docs.select("text")
     partial = texts.mapInArrow(_count_tokens, "word binary, count long")
     tokens = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
@@ -57,13 +58,13 @@ def train_language_model(
     word, count = F.col("word"), F.col("count")
     is_end = F.length(word) == 0
     n_tokens, n_ends, n_words = tokens.select(F.sum(count), F.sum(F.when(is_end, count)), F.count_if(~is_end)).first()
-    eligible = tokens.where(~is_end & (count >= min_count) & (F.length(word) <= MAX_SYMBOL_BYTES))
+    eligible = tokens.where(~is_end & (count >= min_count))
     frequent = eligible.orderBy(count.desc(), word).limit(max_words).toArrow()
     symbols = {spelling: FIRST_WORD + rank for rank, spelling in enumerate(frequent["word"].to_pylist())}
     counts = np.concatenate([[n_ends or 0, 0], frequent["count"].to_numpy()])
     counts[RARE] = (n_tokens or 0) - counts.sum()
 
-    hidden = baum_welch(materialize(_pieces(texts, symbols)), counts + SMOOTHING, states, iterations, seed)
+    hidden = baum_welch(materialize(_sequences(texts, symbols)), counts + SMOOTHING, states, iterations, seed)
     return LanguageModel(hidden, symbols, counts, tokens, n_words - len(symbols))
 
 
@@ -77,8 +78,10 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     row. Other columns are ignored, and no documents give no rows.
     """
     partly = materialize(_score_symbols(docs, model).withColumn("row_no", F.monotonically_increasing_id()))
-    # No known word in this join is frequent, and adaptive execution splits an unknown one that is.
-    known = partly.select("row_no", F.explode("rare").alias("word")).join(model.word_counts, "word")
+    partial = partly.select("rare").mapInArrow(_count_hot_words, "word binary, uses long")
+    hot = partial.groupBy("word").agg(F.sum("uses").alias("uses"))
+    rare = partly.select("row_no", F.explode("rare").alias("word"))
+    known = salted_join(rare, model.word_counts, "word", "uses", hot).where("count IS NOT NULL")
     gains = known.groupBy("row_no").agg(
         F.count("*").alias("n_rare_known"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain")
     )
@@ -98,10 +101,24 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _spelled(vocabulary: pa.Array) -> pa.Array:
+    """The words in lower case. A digest starts with a space, which no word has."""
+    words = pc.ascii_lower(vocabulary)
+    is_long = pc.greater(pc.binary_length(words), SPELLED_BYTES)
+    digests = [f" {hashlib.sha256(word).hexdigest()}" for word in as_bytes(words.filter(is_long))]
+    return pc.replace_with_mask(words, is_long, pa.array(digests, words.type)) if digests else words
+
+
+def _count_hot_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, uses = batch["rare"].flatten().value_counts().flatten()
+        yield pa.record_batch({"word": words, "uses": uses}).filter(pc.greater_equal(uses, HOT_USES))
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts. The empty word stands for the end token."""
     for piece in slices(batches, "text"):
-        vocabulary, words = split_words(piece["text"], pc.ascii_lower)
+        vocabulary, words = split_words(piece["text"], _spelled)
         counts = np.bincount(words.values, minlength=len(vocabulary))
         yield pa.record_batch({"word": vocabulary.cast(pa.binary()), "count": counts}).filter(counts > 0)
         yield pa.record_batch({"word": [b""], "count": [len(piece)]})
@@ -109,21 +126,20 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _encode(texts: pa.Array, symbols: dict[bytes, int]) -> tuple[Ragged, pa.Array]:
     """Each text's symbols, including its end, and the list of its rare words."""
-    vocabulary, words = split_words(texts, pc.ascii_lower)
-    encoded = np.fromiter(map(symbols.get, as_bytes(vocabulary), repeat(RARE)), SYMBOL, len(vocabulary))[words.values]
+    vocabulary, words = split_words(texts, _spelled)
+    numbers = map(symbols.get, as_bytes(vocabulary), repeat(RARE))
+    encoded = np.fromiter(numbers, symbol_type(FIRST_WORD + len(symbols)), len(vocabulary))[words.values]
     rare = words.where(encoded == RARE)
     rare_lists = pa.ListArray.from_arrays(rare.offsets, vocabulary.cast(pa.binary()).take(rare.values))
     return Ragged(np.insert(encoded, words.offsets[1:], END), offsets_of(words.lengths + 1)), rare_lists
 
 
-def _pieces(texts: DataFrame, symbols: dict[bytes, int]) -> DataFrame:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sequences(texts: DataFrame, symbols: dict[bytes, int]) -> DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
-            sequences, _ = _encode(piece["text"], symbols)
-            cuts = np.union1d(sequences.offsets, np.flatnonzero(sequences.remaining() % PIECE_TOKENS == 0))
-            yield pa.record_batch({"symbols": Ragged(sequences.values, cuts).to_binary()})
+            yield pa.record_batch({"symbols": _encode(piece["text"], symbols)[0].to_binary()})
 
-    return texts.mapInArrow(cut, "symbols binary")
+    return texts.mapInArrow(encode, "symbols binary")
 
 
 def _score_symbols(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -133,17 +149,13 @@ def _score_symbols(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is_known[RARE], log_counts[RARE] = False, 0
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The recursion takes as many steps as the longest text, so it runs on a whole batch at once.
-        for batch in filter(len, batches):
-            encoded, rare_lists = zip(*[_encode(piece["text"], symbols) for piece in slices([batch], "text")])
-            lengths = np.concatenate([part.lengths for part in encoded])
-            sequences = Ragged(np.concatenate([part.values for part in encoded]), offsets_of(lengths))
-            rare = pa.concat_arrays(rare_lists)
+        for piece in slices(batches, "text"):
+            sequences, rare = _encode(piece["text"], symbols)
             columns = {
-                "doc_id": batch["doc_id"],
-                "n_tokens": lengths,
-                "n_known": np.concatenate([part.sums(is_known[part.values]) for part in encoded]).astype(np.int64),
-                "log_counts": np.concatenate([part.sums(log_counts[part.values]) for part in encoded]),
+                "doc_id": piece["doc_id"],
+                "n_tokens": sequences.lengths,
+                "n_known": sequences.sums(is_known[sequences.values]).astype(np.int64),
+                "log_counts": sequences.sums(log_counts[sequences.values]),
                 "log_likelihood": hidden.log10_likelihoods(sequences),
                 "n_rare": rare.value_lengths(),
                 "rare": rare,

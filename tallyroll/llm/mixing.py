@@ -81,10 +81,17 @@ def allocate(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The mixed corpus: each document as often as `allocate` says, numbered from 1 in a new column `copy`."""
+    """The mixed corpus: each document as often as `allocate` says, numbered from 1 in a new column `copy`.
+
+    All columns are kept, and if one is named `copy`, the new name gains underscores until it is free. Documents with a
+    null or blank text are left out, null is a source like any other, and no rows give no rows.
+    """
+    name = "copy"
+    while name in map(str.lower, docs.columns):
+        name += "_"
     plan = _plan(materialize(_measure(docs, mix)), mix)
     chosen = _with_copies(_measure(docs, mix, F.struct("*").alias("row")), plan, mix).where("copies > 0")
-    return unpack(chosen.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")), "copy")
+    return unpack(chosen.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias(name)), name)
 
 
 def _measure(docs: DataFrame, mix: Mix, *carried: Column) -> DataFrame:

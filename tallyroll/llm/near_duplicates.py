@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tallyroll.llm.chosen_path import MINHASHES, Forest, candidate_groups, minwise_tokens
 from tallyroll.llm.columns import row_key, unpack
 from tallyroll.llm.joins import broadcast_if_small, look_up
-from tallyroll.llm.set_comparison import connecting_links, hashed_sets
-from tallyroll.llm.words import Ragged, slices
+from tallyroll.llm.set_comparison import connecting_links
+from tallyroll.llm.words import Ragged, hashed_sets, slices
 from tallyroll.operators.graphs import connected_components
 from tallyroll.storage.scratch import materialize, scratch_folder, scratch_scope, write_table
 

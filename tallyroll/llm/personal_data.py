@@ -58,7 +58,11 @@ class Detector:
 
 
 def fit_detector(docs: DataFrame, kinds: Sequence[Kind] = DEFAULT_KINDS) -> Detector:
-    """Learn one classifier per kind from all candidates in the documents' `text`, in one pass."""
+    """Learn one classifier per kind from all candidates in the documents' `text`, in one pass.
+
+    Null and empty texts have no candidates, a repeated row counts again, and other columns are ignored. A detector that
+    has seen no rows still finds the proven spans.
+    """
     candidates = _candidates(or_empty("text"), kinds)
     counts = sorted(docs.select(F.inline(candidates)).groupBy("kind_no", "proven", "features").count().collect())
     classifiers = [_fit(kind, [row for row in counts if row.kind_no == number]) for number, kind in enumerate(kinds)]
@@ -78,7 +82,10 @@ def find_personal_data(docs: DataFrame, detector: Detector, threshold: float = 0
 
 
 def mask_personal_data(docs: DataFrame, detector: Detector, threshold: float = 0.5) -> DataFrame:
-    """All documents with their own columns, the spans of `find_personal_data` replaced by marks such as `[EMAIL]`."""
+    """All documents with their own columns, the spans of `find_personal_data` replaced by marks such as `[EMAIL]`.
+
+    A null text stays null, and `n_chars` follows a text that changes. Repeated rows stay alike; no rows give no rows.
+    """
     spans = _spans(detector, threshold)
     found = docs.select(F.struct("*").alias("row"), once(spans).alias("spans"))
     return with_text(found, mask(F.col("row.text"), F.col("spans")))

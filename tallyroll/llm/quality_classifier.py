@@ -154,12 +154,15 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
 
 
 def _sample(labelled: DataFrame, training: Training) -> pa.Table:
-    """The distinct examples with the smallest draws, as many as both bounds allow."""
-    # One text must not use up the room of a whole sample.
-    eligible = labelled.where(F.col("size") <= training.max_bytes / 10)
-    first = eligible.select("draw", "size").distinct().orderBy("draw").limit(training.max_examples).toArrow()
-    fitting = first["draw"].to_numpy()[np.cumsum(first["size"].to_numpy()) <= training.max_bytes]
-    chosen = eligible.where(F.col("draw") <= int(fitting[-1]) if len(fitting) else F.lit(False))
+    """The distinct examples with the smallest draws, passing over only those that do not fit into the room left."""
+    eligible = labelled.where(F.col("size") <= training.max_bytes)
+    draws, room = [], training.max_bytes
+    for draw, size in eligible.select("draw", "size").distinct().orderBy("draw").limit(training.max_examples).collect():
+        if size <= room:
+            draws.append(draw)
+            room -= size
+    drawn = labelled.sparkSession.createDataFrame(pa.table({"draw": pa.array(draws, pa.int64())}))
+    chosen = labelled.join(F.broadcast(drawn), "draw", "left_semi")
     return chosen.dropDuplicates(["draw"]).toArrow().sort_by("draw")
 
 

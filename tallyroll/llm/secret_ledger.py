@@ -15,9 +15,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyroll.llm.columns import let, or_empty, unpack
+from tallyroll.functions.expressions import once
+from tallyroll.llm.columns import let, or_empty, unpack, with_text
 from tallyroll.llm.joins import is_small, salted_join
-from tallyroll.llm.spans import find_matches
+from tallyroll.llm.spans import find_matches, mask
 from tallyroll.storage.files import exists
 from tallyroll.storage.scratch import materialize
 
@@ -143,16 +144,27 @@ class SecretLedger:
         if is_small(due):
             texts = texts.join(F.broadcast(due.select("blob")), "blob", "left_semi")
         unseen = texts.dropDuplicates(["blob"]).join(due.hint("merge"), "blob")
-        text = F.col("text")
-        searches = [
-            (rule.pattern, F.array_contains("rule_versions", rule.version) & rule.is_hinted(text)) for rule in rules
-        ]
+        findings = _findings(F.col("text"), rules, F.col("rule_versions")).alias("findings")
+        unseen.select("blob", "rule_versions", findings).write.mode("append").parquet(self._folder)
 
-        def findings(matches: Column) -> Column:
-            return F.concat(*[rule.findings(matches[number]) for number, rule in enumerate(rules)])
 
-        scanned = unseen.select("blob", "rule_versions", let(find_matches(text, searches), findings).alias("findings"))
-        scanned.write.mode("append").parquet(self._folder)
+def mask_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -> DataFrame:
+    """All documents with their own columns, every match of the rules replaced by a mark such as `[ACCESS]`.
+
+    This is for texts that are seen once, so it scans them in place and keeps no ledger. A null text stays null,
+    repeated rows stay alike, and no rows give no rows.
+    """
+    spans = _spans(_findings(or_empty("text"), rules, _versions(rules)), rules)
+    found = docs.select(F.struct("*").alias("row"), once(spans).alias("spans"))
+    return with_text(found, mask(F.col("row.text"), F.col("spans")))
+
+
+def _findings(text: Column, rules: Sequence[SecretRule], due_versions: Column) -> Column:
+    def of_all_rules(matches: Column) -> Column:
+        return F.concat(*[rule.findings(matches[number]) for number, rule in enumerate(rules)])
+
+    searches = [(rule.pattern, F.array_contains(due_versions, rule.version) & rule.is_hinted(text)) for rule in rules]
+    return let(find_matches(text, searches), of_all_rules)
 
 
 def _versions(rules: Sequence[SecretRule]) -> Column:

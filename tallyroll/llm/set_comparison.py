@@ -2,15 +2,13 @@
 
 A tile reports a spanning forest, not its pairs. A large group is cut into blocks, and each block is first compared
 with one anchor block. Texts that reach the anchor's main component are connected with one another and need no further
-comparison among themselves, so a mass of near copies takes linear work. The others stay open, and are compared with
-every text that they could be linked to. Shingles that no other text has rule pairs out exactly, so a mass of pages
-that share only a template takes linear work too.
+comparison among themselves, so a mass of near copies takes linear work. The others stay open. If they fit into one
+block, that is compared with the whole group. Otherwise the group is a crowd, such as the pages of one template: an
+exact prefix filter splits it into the texts that could be linked, and the same steps are taken on those groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.llm.joins import broadcast_if_small, look_up
-from tallyroll.llm.words import Ragged, distinct, hash_words, numbered_shingles, shingles, slices, split_words
+from tallyroll.llm.prefix_filter import prefix_groups
+from tallyroll.llm.words import distinct, numbered_shingles, split_words
 from tallyroll.storage.scratch import materialize
 
 BLOCK_TEXTS = 128
@@ -27,11 +26,6 @@ MATRIX_COLUMNS = 16_384
 CARRIED = ("group", "member", "n_shingles", "blocks", "block")
 
 
-def hashed_sets(texts: pa.Array, width: int) -> Ragged:
-    """Each text's distinct shingles, with A-Z as lower case, as sorted hashes that are the same in every task."""
-    return distinct(shingles(hash_words(*split_words(texts, pc.ascii_lower)), width))
-
-
 def component_labels(linked: np.ndarray) -> np.ndarray:
     """For a symmetric matrix of links with a true diagonal, the first row that each row can reach."""
     labels = linked.argmax(axis=1)
@@ -61,7 +55,7 @@ def similar_pairs(texts: pa.Array, width: int, threshold_pct: int) -> np.ndarray
 
 
 def connecting_links(members: DataFrame, width: int, threshold_pct: int) -> DataFrame:
-    """Edges `a`, `b` that connect just what the similar pairs within each group connect.
+    """Edges `a`, `b` that connect all that the similar pairs within each group connect, by true links only.
 
     `members` is a stored table of `group`, `member`, `n_shingles` and a `text` with at least one word.
     """
@@ -83,59 +77,34 @@ def connecting_links(members: DataFrame, width: int, threshold_pct: int) -> Data
         rows = tiles.withColumns({"is_anchor": is_anchor, "is_judged": is_judged}).groupBy("group", "tile")
         return rows.applyInArrow(compare, "".join(f"{name} long, " for name in CARRIED) + "leader long, text string")
 
-    block, blocks = F.col("block"), F.col("blocks")
-    everyone = _dealt(members, materialize(_block_counts(members)))
-    with_anchor = everyone.withColumn("tile", F.explode(F.when(block == 0, _each(blocks)).otherwise(F.array(block))))
-    links = materialize(compared(with_anchor, block == 0, (blocks > 1) & (F.col("tile") == block)))
-
-    open_members = links.where("text IS NOT NULL").drop("leader")
-    if not open_members.isEmpty():
-        for seekers, others in _possible_partners(open_members, members, width, threshold_pct):
+    def against_anchors(grouped: DataFrame) -> DataFrame:
+        block, blocks = F.col("block"), F.col("blocks")
+        dealt = _dealt(grouped, materialize(_block_counts(grouped)))
+        tiles = dealt.withColumn("tile", F.explode(F.when(block == 0, _each(blocks)).otherwise(F.array(block))))
+        return materialize(compared(tiles, block == 0, (blocks > 1) & (F.col("tile") == block)))
+
+    links = against_anchors(members)
+    open_members = links.where("text IS NOT NULL").select(members.columns)
+    crowded = broadcast_if_small(materialize(_block_counts(open_members).where("blocks > 1").select("group")))
+    remaining = [(open_members.join(crowded, "group", "left_anti"), members)]
+    if not crowded.isEmpty():
+        crowd = materialize(_crowd(members.join(crowded, "group"), open_members.join(crowded, "group")))
+        narrowed = materialize(prefix_groups(crowd, width, threshold_pct).join(crowd.hint("merge"), "member"))
+        further = against_anchors(narrowed)
+        unlinked = narrowed.join(further.where("text IS NOT NULL").hint("merge"), ["group", "member"], "left_semi")
+        links, smaller = links.union(further), F.col("may_be_smaller")
+        remaining += [(unlinked.where(smaller), narrowed), (unlinked.where(~smaller), narrowed.where(smaller))]
+    for seekers, others in remaining:
+        if not seekers.isEmpty():
             links = links.union(compared(_against_all(seekers, others), F.lit(False), F.lit(False)))
     return links.selectExpr("member AS a", "leader AS b")
 
 
-def _possible_partners(
-    open_members: DataFrame, everyone: DataFrame, width: int, threshold_pct: int
-) -> list[tuple[DataFrame, DataFrame]]:
-    """Classes of open members, each with the members that it has to be compared with.
-
-    The own shingles of two texts count in their union but not in their intersection, so a link has room for only so
-    many. Each text's must fit into that room, and those of the text with fewer into half of it. Open members that
-    fit into one block take linear work as it is, so the shingles of their groups are not counted. The counts hold only
-    in the crowded groups: elsewhere a text may share those very shingles, so there nothing is ruled out.
-    """
-    crowded = materialize(_block_counts(open_members).where("blocks > 1").select("group"))
-    if crowded.isEmpty():
-        return [(open_members, everyone)]
-    counted = everyone.join(broadcast_if_small(crowded), "group", "left_semi")
-    counts = materialize(counted.select("group", "member").join(_own_shingles(counted, width).hint("merge"), "member"))
-    own = F.zeroifnull("own")
-    needed, room = threshold_pct * own, (100 - threshold_pct) * (F.col("n_shingles") - own)
-    fits, fits_half = needed <= room, 2 * needed <= room
-
-    def only(members: DataFrame, condition: Column) -> DataFrame:
-        return members.join(broadcast_if_small(counts), ["group", "member"], "left").where(condition).drop("own")
-
-    return [
-        (only(open_members, fits_half), only(everyone, fits)),
-        (only(open_members, fits & ~fits_half), only(everyone, fits_half)),
-    ]
-
-
-def _own_shingles(members: DataFrame, width: int) -> DataFrame:
-    """For each `member` that has any, the number of its `own` shingles, which no other of the members has."""
-
-    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, "text"):
-            sets = hashed_sets(piece["text"], width)
-            held = pa.table({"shingle": sets.values.view(np.int64), "member": piece["member"].take(sets.row_numbers())})
-            extremes = held.group_by("shingle", use_threads=False).aggregate([("member", "min"), ("member", "max")])
-            yield from extremes.select(["shingle", "member_min", "member_max"]).to_batches()
-
-    partial = members.select("member", "text").mapInArrow(holders, "shingle long, member_min long, member_max long")
-    extremes = partial.groupBy("shingle").agg(F.min("member_min").alias("member"), F.max("member_max").alias("other"))
-    return extremes.where("member = other").groupBy("member").agg(F.count("*").alias("own"))
+def _crowd(members: DataFrame, open_members: DataFrame) -> DataFrame:
+    """Each member once, whatever its groups, with whether it `is_open` in any."""
+    flags = open_members.select("member", F.lit(True).alias("is_open")).distinct()
+    texts = members.select("member", "n_shingles", "text").dropDuplicates(["member"])
+    return texts.join(flags.hint("merge"), "member", "left").fillna(False)
 
 
 def _block_counts(members: DataFrame) -> DataFrame:
@@ -145,7 +114,8 @@ def _block_counts(members: DataFrame) -> DataFrame:
 
 def _dealt(members: DataFrame, block_counts: DataFrame) -> DataFrame:
     sized = look_up(members, block_counts, "group", "size").drop("size")
-    return sized.withColumn("block", F.pmod(F.xxhash64("member"), "blocks"))
+    # The member that a group is named after always lies in the anchor block.
+    return sized.withColumn("block", F.expr("IF(member = group, 0, pmod(xxhash64(member), blocks))"))
 
 
 def _each(count: Column) -> Column:

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
+import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from datetime import UTC, datetime
-from itertools import groupby
-from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyroll.llm.columns import or_empty
 from tallyroll.llm.joins import look_up
-from tallyroll.llm.words import SLICE_BYTES, as_bytes, slices
-from tallyroll.storage.files import glob, rename
+from tallyroll.operators.spreading import spread
+from tallyroll.storage import files, task_files
 from tallyroll.storage.scratch import materialize
+from tallyroll.tasks import flat_map, for_each
 
 SUFFIX = ".warc.gz"
 MAGIC = b"WARC/"
@@ -29,10 +28,8 @@ UNREPEATABLE_FIELD = re.compile(rb"(?m)^(?:warc-type|warc-record-id|warc-date|wa
 HOLDS_HTTP = re.compile(rb"(?im)^content-type:[ \t]*application/http")
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_URI = "about:blank"
-PARSED = pa.struct(
-    dict.fromkeys(["archive", "head", "http_head", "payload"], pa.binary())
-    | {"payload_bytes": pa.int64(), "payload_digest": pa.string()}
-)
+PARSED = "archive string, head binary, http_head binary, payload binary, payload_bytes long, payload_digest string"
+READ_BYTES = 1 << 16
 
 
 def write_archives(pages: DataFrame, folder: str, captured_at: datetime, revisit_bytes: int = 1000) -> None:
@@ -60,8 +57,13 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, revisit
     records = look_up(captures, repeated, "digest", "copies").select(F.explode(_records(captured_at)))
     writer = records.write.option("zlib.compress.level", "BEST_SPEED")
     writer.text(folder, compression="gzip", lineSep=BLANK_LINE.decode())
-    for path in glob(pages.sparkSession, f"{folder}/part-*.txt.gz"):
-        rename(pages.sparkSession, path, path.removesuffix(".txt.gz") + SUFFIX)
+    root = files.qualified(pages.sparkSession, folder)
+
+    def add_suffix(name: str) -> None:
+        if name.endswith(".txt.gz") and task_files.exists(f"{root}/{name}"):
+            task_files.rename(f"{root}/{name}", f"{root}/{name.removesuffix('.txt.gz')}{SUFFIX}")
+
+    for_each(task_files.list_names(pages.sparkSession, folder), add_suffix)
 
 
 def _record_id(capture: str, role: str) -> Column:
@@ -115,23 +117,17 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 
     A record has its header fields, the `http_head` of an HTTP message, and the `payload` after that with its measured
     `payload_bytes` and `payload_digest`. With `payloads` off, those of HTTP messages are measured but not returned.
-    Bytes that form no whole record are reported with the `record_type` "damaged", and reading goes on after them.
+    Bytes that form no whole record are reported with the `record_type` "damaged", and reading goes on after them. A
+    file whose compression is cut off or broken gives its whole records up to there, and then one damaged row.
 
     Files are streamed, so a task holds a few megabytes of an archive, or its largest record.
     """
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (row for part in slices(batches, "piece") for row in zip(*map(as_bytes, part.columns)))
-        rows, size = [], 0
-        for archive, of_archive in groupby(pieces, itemgetter(0)):
-            for head, block in _split_records(map(itemgetter(1), of_archive)):
-                http_head, _, payload = block.partition(BLANK_LINE) if HOLDS_HTTP.search(head) else (None, None, block)
-                returned = payload if payloads or http_head is None else None
-                rows.append((archive, head, http_head, returned, len(payload), hashlib.sha1(payload).hexdigest()))
-                if (size := size + len(head) + len(block)) > SLICE_BYTES:
-                    yield pa.RecordBatch.from_struct_array(pa.array(rows, PARSED))
-                    rows, size = [], 0
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, PARSED))
+    def parse(archive: str) -> Iterator[tuple]:
+        for head, block in _read_archive(archive):
+            http_head, _, payload = block.partition(BLANK_LINE) if HOLDS_HTTP.search(head) else (None, None, block)
+            returned = payload if payloads or http_head is None else None
+            yield archive, head, http_head, returned, len(payload), hashlib.sha1(payload).hexdigest()
 
     def values(name: str) -> Column:
         return F.regexp_extract_all("head", F.lit(rf"\n(?i:{name}):[ \t]*([^\r\n]*)"), 1)
@@ -139,12 +135,10 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     def value(name: str) -> Column:
         return F.get(values(name), 0)
 
-    # Spark never splits a gzipped file, and it keeps the order of a file's pieces.
-    files = spark.read.text(folder, lineSep=MAGIC.decode(), pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    pieces = files.select("_metadata.file_path", F.col("value").cast("binary").alias("piece"))
-    records = pieces.mapInArrow(parse, from_arrow_type(PARSED))
+    archives = task_files.list_files(spark, folder).where(F.col("path").endswith(SUFFIX)).select("path")
+    records = flat_map(spread(archives, "path"), parse, PARSED)
     return records.withColumn("head", F.col("head").cast("string")).select(
-        F.col("archive").cast("string"),
+        "archive",
         value("WARC-Record-ID").alias("record_id"),
         F.coalesce(value("WARC-Type"), F.lit("damaged")).alias("record_type"),
         value("WARC-Target-URI").alias("target_uri"),
@@ -158,6 +152,30 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     )
 
 
+def _read_archive(path: str) -> Iterator[tuple[bytes, bytes]]:
+    """`_split_records` of a gzipped file, which ends in damaged bytes if the file cannot be unpacked to its end."""
+    is_broken, head = False, None
+
+    def pieces() -> Iterator[bytes]:
+        nonlocal is_broken
+        rest = bytearray()
+        with task_files.open_file(path) as file, gzip.GzipFile(fileobj=file, mode="rb") as stream:
+            try:
+                while chunk := stream.read1(READ_BYTES):
+                    rest += chunk
+                    if MAGIC in rest[-len(chunk) - len(MAGIC) :]:
+                        *whole, rest = rest.split(MAGIC)
+                        yield from map(bytes, whole)
+            except (EOFError, gzip.BadGzipFile, zlib.error):
+                is_broken = True
+        yield bytes(rest)
+
+    for head, block in _split_records(pieces()):
+        yield head, block
+    if is_broken and head != b"":
+        yield b"", b""
+
+
 def _split_records(pieces: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
     """The head and block of each record of a file that was cut at every `MAGIC`. Damaged bytes have an empty head."""
     unread, put_back = iter(pieces), []

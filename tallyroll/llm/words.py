@@ -45,6 +45,11 @@ class Ragged(NamedTuple):
         positions = np.flatnonzero(kept)
         return Ragged(self.values[positions], np.searchsorted(positions, self.offsets))
 
+    def take(self, rows: np.ndarray) -> Ragged:
+        """The rows with these numbers, in that order."""
+        positions = spans(self.offsets[rows], self.offsets[rows + 1])
+        return Ragged(self.values[positions.values], positions.offsets)
+
     def to_binary(self) -> pa.Array:
         """One binary cell per row, which Spark moves far faster than a list of numbers."""
         offsets = (self.offsets * self.values.itemsize).astype(np.int32)
@@ -56,6 +61,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def spans(starts: np.ndarray, ends: np.ndarray) -> Ragged:
+    """One row for each start, of the numbers from it up to its end."""
+    offsets = offsets_of(ends - starts)
+    return Ragged(np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts), offsets)
+
+
 def from_binary(cells: pa.Array | pa.ChunkedArray, dtype: type) -> Ragged:
     """The inverse of `Ragged.to_binary`."""
     rows = cells.to_numpy(zero_copy_only=False)
@@ -146,3 +157,8 @@ def distinct(rows: Ragged) -> Ragged:
     is_new[1:-1] = ordered.values[1:] != ordered.values[:-1]
     is_new[rows.offsets] = True
     return ordered.where(is_new[:-1])
+
+
+def hashed_sets(texts: pa.Array, width: int) -> Ragged:
+    """Each text's distinct shingles, with A-Z as lower case, as sorted hashes that are the same in every task."""
+    return distinct(shingles(hash_words(*split_words(texts, pc.ascii_lower)), width))

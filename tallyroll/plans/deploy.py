@@ -1,7 +1,8 @@
 """Serve the releases of a store as the five files per source that dashboards and validators read.
 
 A source's files are at `<public>/<source_id>/`. At every size, its fact table is a folder of CSV parts that each have
-the header, and the other four are single files.
+the header, numbered from `part-00000.csv`, and the other four are single files. Tasks write, read and move all of them,
+so the number of sources adds nothing to the work of the coordinating process.
 """
 
 from __future__ import annotations
@@ -11,72 +12,90 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyroll.concurrency import in_parallel
+from tallyroll.functions.csv_text import join_cells
 from tallyroll.keys import SOURCE
 from tallyroll.operators.checks import require_empty
-from tallyroll.operators.exchange import aggregate_lines, exchanged_facts, recount
+from tallyroll.operators.exchange import FACT_FIELDS, aggregate_lines, exchanged_facts, recount
 from tallyroll.operators.release_checks import PASSED
 from tallyroll.plans.releases import ReleaseStore
 from tallyroll.plans.validate import validate_releases
 from tallyroll.rules import DEFAULT_RULES, Rules
 from tallyroll.sources.folders import read_release_files
-from tallyroll.sources.release_files import FACT_FILE
+from tallyroll.sources.release_files import FACT_FILE, SUMMARY_FILE
 from tallyroll.storage import files
-from tallyroll.storage.keyed_table import KeyedTable
-from tallyroll.storage.public import STAGED, PublicFolder
-from tallyroll.storage.release_format import CSV_OPTIONS, ROWS_PER_FILE
+from tallyroll.storage.public import STAGED, PublicFolder, source_folders
+from tallyroll.storage.release_format import ROWS_PER_FILE
 from tallyroll.storage.scratch import materialize, scratch_scope
+from tallyroll.storage.segments import name_segments, write_segments
+from tallyroll.storage.versions import replacing
 
-# On a local disk Hadoop would put a hidden checksum file beside each file.
-WITHOUT_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+# Which edition of a source the files with a fingerprint show.
+RECEIPT_SCHEMA = "source_id bigint, edition int, fingerprint string"
 
 
 @scratch_scope()
 def deploy_releases(store: ReleaseStore, public_path: str) -> None:
-    """Make the public folder show exactly the store's current releases, rewriting only the sources that changed.
+    """Make the public folder show exactly the store's current releases, rewriting only the sources that differ.
 
-    Nothing becomes public unless the staged files of all those sources pass validation. The next call makes up for
-    one that failed or was stopped.
+    The job goes by what the folder holds, not by what earlier calls meant to do. So one call makes up for any that
+    failed or was stopped, and for files that have gone missing since. Nothing becomes public unless the staged files of
+    all rewritten sources pass validation.
     """
     spark = store.spark
-    workspace = f"{store.root}/deployments/{hashlib.sha256(public_path.rstrip('/').encode()).hexdigest()[:16]}"
-    public = PublicFolder(spark, public_path, workspace)
-    deployed = KeyedTable(spark, workspace, SOURCE, "source_id bigint, edition int")
-    current = store.table.newest().selectExpr(*SOURCE, "IF(records IS NULL, NULL, version) AS edition")
-    due = materialize(deployed.outdated(current, "edition"))
-    if due.isEmpty():
+    site = hashlib.sha256(files.qualified(spark, public_path).encode()).hexdigest()[:16]
+    public = PublicFolder(spark, public_path, f"{store.root}/deployments/{site}")
+    public.recover()
+
+    shown = materialize(source_folders(spark, public.path, SUMMARY_FILE))
+    current = store.table.newest().where("records IS NOT NULL").selectExpr(*SOURCE, "version AS edition")
+    intact = _receipts(public).join(shown, [*SOURCE, "fingerprint"], "left_semi")
+    wanted = materialize(current.join(intact, [*SOURCE, "edition"], "left"))
+    due = wanted.where("fingerprint IS NULL").drop("fingerprint")
+    withdrawn = shown.join(wanted, list(SOURCE), "left_anti")
+    if (nothing_due := due.isEmpty()) and withdrawn.isEmpty():
         return
-    issued, withdrawn = (due.where(f"edition {test}").select(*SOURCE) for test in ("IS NOT NULL", "IS NULL"))
-    with deployed.replacing(due) as version:
-        if not issued.isEmpty():
-            datasets = (store.read(name).join(issued, list(SOURCE), "left_semi") for name in ("fact", "summary"))
-            staged = stage_release_files(*datasets, version, store.rules)
-            verdicts = validate_releases(read_release_files(spark, staged), f"{version}/reports")
-            passed = verdicts.where(F.col("verdict") == PASSED).selectExpr("release_id AS source_id")
-            require_empty(issued.join(passed, list(SOURCE), "left_anti"), f"files staged in {version} are invalid")
-        public.promote(version, (str(row.source_id) for row in withdrawn.toLocalIterator()))
+    # The receipts are committed before the first rename, so the next call knows whatever a stop lets through.
+    with replacing(spark, public.workspace) as version:
+        receipts = wanted.where("fingerprint IS NOT NULL")
+        if not nothing_due:
+            staged = source_folders(spark, _stage_checked(store, due, version), SUMMARY_FILE)
+            receipts = receipts.union(due.join(staged, list(SOURCE)).select(receipts.columns))
+        receipts.write.parquet(f"{version}/receipts")
+    public.promote(version, withdrawn)
 
 
 def stage_release_files(facts: DataFrame, summaries: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> str:
     """Write the files of the sources in `summaries` inside a private `folder`; return the parent of their folders."""
-    spark, staged = facts.sparkSession, f"{folder}/{STAGED}"
-    # Rebalancing gives a small source one part, and lets many tasks write the parts of a large one.
-    table = exchanged_facts(facts).hint("rebalance", *SOURCE)
-    fact_writer = table.sortWithinPartitions(table.columns).write.options(**CSV_OPTIONS, **WITHOUT_CHECKSUM_FILES)
-    fact_writer.save(f"{folder}/facts", "csv", partitionBy=SOURCE, maxRecordsPerFile=ROWS_PER_FILE)
-
-    file_key = [*SOURCE, "file_name"]
-    lines = aggregate_lines(materialize(recount(facts, summaries)), summaries, rules)
-    ordered = lines.repartition(*file_key).sortWithinPartitions(*file_key, "line_no").drop("line_no")
-    ordered.write.save(f"{folder}/aggregates", "text", partitionBy=file_key, **WITHOUT_CHECKSUM_FILES)
-
-    def partition_values(path: str) -> list[str]:
-        return [segment.partition("=")[2] for segment in path.split("/")]
-
-    files.make_folder(spark, staged)
-    for parts in files.glob(spark, f"{folder}/facts/*=*"):
-        files.rename(spark, parts, f"{staged}/{partition_values(parts)[-1]}/{FACT_FILE}")
-    for part in files.glob(spark, f"{folder}/aggregates/*/*/part-*"):
-        source_id, file_name = partition_values(part)[-3:-1]
-        name = f"{file_name}/part-00000.csv" if file_name == FACT_FILE else file_name
-        files.rename(spark, part, f"{staged}/{source_id}/{name}")
+
+    def write_facts() -> DataFrame:
+        table = exchanged_facts(facts)
+        file = F.concat_ws("/", *SOURCE, F.lit(FACT_FILE)).alias("file")
+        lines = table.select(file, join_cells(map(F.col, FACT_FIELDS)).alias("line"))
+        # Rebalancing gives a small source one part, and lets many tasks write the parts of a large one.
+        ordered = lines.hint("rebalance", "file").sortWithinPartitions("file", "line")
+        return write_segments(ordered, f"{folder}/segments", ",".join(FACT_FIELDS), ROWS_PER_FILE)
+
+    def write_aggregates() -> DataFrame:
+        lines = aggregate_lines(materialize(recount(facts, summaries)), summaries, rules)
+        by_file = lines.withColumn("file", F.concat_ws("/", *SOURCE, "file_name")).repartition("file")
+        return write_segments(by_file.sortWithinPartitions("file", "line_no"), f"{folder}/segments")
+
+    part = F.when(F.col("file").endswith(FACT_FILE), F.format_string("part-%05d.csv", "number"))
+    segments = DataFrame.union(*in_parallel(facts.sparkSession, write_facts, write_aggregates))
+    name_segments(segments, f"{folder}/{STAGED}", F.concat_ws("/", "file", part))
+    return f"{folder}/{STAGED}"
+
+
+def _receipts(public: PublicFolder) -> DataFrame:
+    paths = [f"{public.versions.path(version)}/receipts" for version in public.versions.committed()[-1:]]
+    return public.spark.read.schema(RECEIPT_SCHEMA).parquet(*paths)
+
+
+def _stage_checked(store: ReleaseStore, sources: DataFrame, version: str) -> str:
+    datasets = (store.read(name, sources.select(*SOURCE)) for name in ("fact", "summary"))
+    staged = stage_release_files(*datasets, version, store.rules)
+    verdicts = validate_releases(read_release_files(store.spark, staged), f"{version}/reports")
+    passed = verdicts.where(F.col("verdict") == PASSED).selectExpr("release_id AS source_id")
+    require_empty(sources.join(passed, list(SOURCE), "left_anti"), f"files staged in {version} are invalid")
     return staged

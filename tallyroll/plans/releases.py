@@ -50,9 +50,9 @@ class ReleaseStore:
         """The editions that are published."""
         return self.table.entries().where("records IS NOT NULL")
 
-    def read(self, dataset: str) -> DataFrame:
-        """The published rows of one of the five datasets."""
-        return restore_empty_text(self.table.load(dataset, dataset_reader(self.spark, dataset, self.key)))
+    def read(self, dataset: str, keys: DataFrame | None = None) -> DataFrame:
+        """The published rows of one of the five datasets, for the given keys or for all."""
+        return restore_empty_text(self.table.load(dataset, dataset_reader(self.spark, dataset, self.key), keys))
 
     @scratch_scope()
     def publish(self, editions: DataFrame, records: DataFrame, roster: DataFrame) -> None:

@@ -7,21 +7,26 @@ A folder holds either the files of one source or release, or one sub-folder for
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyroll.operators.spreading import spread
+from tallyroll.sources.csv_pieces import read_pieces
 from tallyroll.sources.pages import HTTP_OK
-from tallyroll.sources.release_files import FACT_FILE
+from tallyroll.sources.release_files import FACT_FILE, allow_line_breaks
 from tallyroll.sources.tables import SCHEMAS, read_parquet
 from tallyroll.storage import files
+from tallyroll.storage.scratch import materialize
+from tallyroll.storage.task_files import list_files, open_file
+from tallyroll.tasks import flat_map
 
 log = logging.getLogger(__name__)
 
 # A fact table is one file, or a folder of that name with parts that each have the header.
 FACT_TABLE = rf"/(\Q{FACT_FILE}\E)(?:/[^/]+)?$"
-LINES_PER_PIECE = 10_000
 # The run's start in UTC, and the page number.
 PAGE_FILE = r"/(\d{8}_\d{6})/page_(\d+)\.json$"
 
@@ -32,18 +37,17 @@ def _owner(path: str | Column, default: int) -> Column:
     return F.coalesce(number.try_cast("bigint"), F.lit(default).cast("bigint"))
 
 
-def _whole_files(spark: SparkSession, folder: str, skipped: str | None = None) -> DataFrame:
-    """The `path`, `modified_at` and `content` of each file. Those that match `skipped` are left out unless empty."""
+def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path`, `modified_at` and `content` of each file."""
     scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     found = scan.selectExpr("_metadata.file_path AS uri", "modificationTime AS modified_at", "string(content)")
     path = F.expr("url_decode(replace(parse_url(uri, 'PATH'), '+', '%2B')) AS path")
     # Spark lists empty files but gives no row for them.
     unread = files.input_files(scan).select(path, "uri").join(found.select(path), "path", "left_anti").collect()
-    read = found.where(~F.col("uri").rlike(skipped)) if skipped else found
     if unread:
         times = pa.Table.from_pylist([{"uri": uri, "millis": files.modified_millis(spark, uri)} for _, uri in unread])
-        read = read.union(spark.createDataFrame(times).selectExpr("uri", "timestamp_millis(millis)", "''"))
-    return read.select(path, "modified_at", "content")
+        found = found.union(spark.createDataFrame(times).selectExpr("uri", "timestamp_millis(millis)", "''"))
+    return found.select(path, "modified_at", "content")
 
 
 def _file_id() -> Column:
@@ -87,37 +91,27 @@ def read_raw_files(spark: SparkSession, path: str, source_id: int = 1) -> DataFr
     return _whole_files(spark, path).select(*identity, _file_name(), "modified_at", "content")
 
 
-def read_release_files(spark: SparkSession, path: str, release_id: int = 1) -> DataFrame:
-    """Handed-in releases from a `.parquet` table or a folder.
+def read_release_files(spark: SparkSession, path: str, release_id: int = 1, multiline: bool = False) -> DataFrame:
+    """Handed-in releases from a `.parquet` table or a folder. With `multiline`, quoted cells may span lines.
 
     From a folder, a fact table of any size comes in pieces of bounded length. Each is a row whose `content` starts
     with the header, and `rows_before` counts the facts in the pieces before it.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return read_parquet(spark, path, "release_files")
-    whole = _whole_files(spark, path, skipped=FACT_TABLE).selectExpr("path", "content", "0L AS rows_before")
-    named = whole.union(_fact_pieces(spark, path)).withColumn("path", F.regexp_replace("path", FACT_TABLE, "/$1"))
-    return named.select(_owner("path", release_id).alias("release_id"), _file_name(), "content", "rows_before")
-
-
-def _fact_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    lines = scan.where(F.col("_metadata.file_path").rlike(FACT_TABLE) & ~F.col("value").isin("", "\r")).selectExpr(
-        "_metadata.file_path AS path", "_metadata.file_block_start", "monotonically_increasing_id() AS place", "value"
-    )
-    piece = F.struct("file_block_start", F.floor(F.col("place") / LINES_PER_PIECE)).alias("piece")
-    pieces = lines.groupBy("path", piece).agg(F.expr("sort_array(collect_list(struct(place, value))).value AS lines"))
-
-    in_file = Window.partitionBy("path").orderBy("piece")
-    in_table = Window.partitionBy(F.regexp_replace("path", FACT_TABLE, "")).orderBy("path", "piece")
-    outline = (
-        pieces.selectExpr("path", "piece", "lines[0] AS first_line", "array_size(lines) AS rows")
-        .withColumn("header", F.when(F.row_number().over(in_file) > 1, F.first("first_line").over(in_file)))
-        .withColumn("rows", F.expr("rows - int(header IS NULL)"))
-        .withColumn("rows_before", F.sum("rows").over(in_table) - F.col("rows"))
-    )
-    content = F.concat_ws("\n", "header", "lines", F.lit("")).alias("content")
-    return pieces.join(outline, ["path", "piece"]).select("path", content, "rows_before")
+        releases = read_parquet(spark, path, "release_files")
+    else:
+        listed, is_fact = materialize(list_files(spark, path)), F.col("path").rlike(FACT_TABLE)
+        table = F.regexp_replace("path", FACT_TABLE, "/$1")
+        whole = flat_map(spread(listed.where(~is_fact).select("path"), "path"), _read, "path string, content binary")
+        pieces = read_pieces(listed.where(is_fact), table, multiline)
+        named = pieces.union(whole.selectExpr("path", "string(content)", "0")).withColumn("path", table)
+        releases = named.select(_owner("path", release_id).alias("release_id"), _file_name(), "content", "rows_before")
+    return allow_line_breaks(releases) if multiline else releases
+
+
+def _read(path: str) -> Iterator[tuple[str, bytes]]:
+    with open_file(path) as file:
+        yield path, file.read()
 
 
 def read_roster(spark: SparkSession, path: str | None, source_id: int = 1) -> DataFrame:

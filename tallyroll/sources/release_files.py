@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.functions.csv_text import cell_at, cell_number, column_index, split_cells, split_lines
+from tallyroll.functions.csv_text import cell_at, cell_number, column_index, split_cells, split_lines, split_records
 
 # The five files of a release.
 FACT_FILE = "fato_anonimo.csv"
@@ -22,10 +22,16 @@ CSV_FILES = (FACT_FILE, *AGGREGATE_FILES)
 REQUIRED_FILES = (*CSV_FILES, SUMMARY_FILE)
 
 
+def allow_line_breaks(files: DataFrame) -> DataFrame:
+    """Mark files so that all readers and checks let their quoted cells span lines."""
+    return files.withColumn("multiline", F.lit(True))
+
+
 def with_lines(files: DataFrame) -> DataFrame:
     """Add the `header` cells and the data `lines` of `content`. Both are null unless it is a CSV table."""
     table_text = F.when(F.col("file_name").isin(*CSV_FILES), F.col("content"))
-    return files.withColumn("lines", split_lines(table_text)).withColumns(
+    split = split_records if "multiline" in files.columns else split_lines
+    return files.withColumn("lines", split(table_text)).withColumns(
         {
             "header": split_cells(F.get("lines", 0)),
             "lines": F.expr("IF(array_size(lines) > 0, slice(lines, 2, array_size(lines)), NULL)"),

@@ -19,6 +19,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system, so that it means the same on every machine."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.exists(hadoop_path)
@@ -44,11 +50,6 @@ def modified_millis(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(hadoop_path).getModificationTime()
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, hadoop_path = _resolve(spark, path)
-    file_system.mkdirs(hadoop_path)
-
-
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a path that is not taken, making its parents if need be."""
     file_system, hadoop_path = _resolve(spark, path)

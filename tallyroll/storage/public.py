@@ -2,20 +2,57 @@
 
 Output is staged and checked in a private workspace on the same file system, and enters by a rename. What it replaces
 goes back to that workspace, where it is kept until the operator's retention policy removes it.
+
+An entry is absent for the moment between these two renames. A marker is written before the first of them, so that
+`recover` can put back what a job that was killed in that moment had taken away.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyroll.storage import files
-from tallyroll.storage.versions import replacing
+from tallyroll.storage import files, task_files
+from tallyroll.storage.versions import VersionedFolder, replacing
+from tallyroll.tasks import flat_map, for_each
 
 STAGED = "staged"
 RETIRED = "retired"
+# A version's renames have begun, and no entry is missing because of them any more.
+PROMOTING = "_PROMOTING"
+SETTLED = "_SETTLED"
+STAMP_BYTES = 1024
+
+
+class _Renames(NamedTuple):
+    """The steps between a public folder and a version of its workspace. Each can be repeated after a stop."""
+
+    public: str
+    version: str
+    exists: Callable[[str], bool]
+    rename: Callable[[str, str], None]
+
+    def promote(self, name: str) -> None:
+        if self.exists(f"{self.version}/{STAGED}/{name}"):
+            try:
+                self.retire(name)
+                self.rename(f"{self.version}/{STAGED}/{name}", f"{self.public}/{name}")
+            except BaseException:
+                self.put_back(name)
+                raise
+
+    def retire(self, name: str) -> None:
+        if self.exists(f"{self.public}/{name}"):
+            self.rename(f"{self.public}/{name}", f"{self.version}/{RETIRED}/{name}")
+
+    def put_back(self, name: str) -> None:
+        if self.exists(f"{self.version}/{RETIRED}/{name}") and not self.exists(f"{self.public}/{name}"):
+            self.rename(f"{self.version}/{RETIRED}/{name}", f"{self.public}/{name}")
 
 
 class PublicFolder:
@@ -27,31 +64,59 @@ class PublicFolder:
         self.spark = spark
         self.path = path.rstrip("/")
         self.workspace = workspace
+        self.versions = VersionedFolder(spark, workspace)
 
     @contextmanager
     def replacing(self, name: str) -> Iterator[str]:
         """Yield a private path whose content becomes `<path>/<name>` if the block ends without an error."""
+        self.recover()
         with replacing(self.spark, self.workspace) as version:
             yield f"{version}/{STAGED}/{name}"
-            self.promote(version)
-
-    def promote(self, version: str, withdrawn: Iterable[str] = ()) -> None:
-        """Put each entry that is staged in a version of the workspace in place of its namesake, and retire others."""
-        for name in withdrawn:
-            self._retire(name, version)
-        for staged in files.glob(self.spark, f"{version}/{STAGED}/*"):
-            name = staged.rpartition("/")[2]
-            retired = self._retire(name, version)
-            try:
-                files.rename(self.spark, staged, f"{self.path}/{name}")
-            except BaseException:
-                if retired:
-                    files.rename(self.spark, retired, f"{self.path}/{name}")
-                raise
+            with self._promoting(version):
+                on_driver = (partial(step, self.spark) for step in (files.exists, files.rename))
+                _Renames(self.path, version, *on_driver).promote(name)
+
+    def promote(self, version: str, withdrawn: DataFrame) -> None:
+        """Let tasks retire each withdrawn `name`, and put each entry staged in a version in its namesake's place."""
+        renames = self._in_tasks(version)
+        with self._promoting(version):
+            for_each(withdrawn.select("name"), renames.retire)
+            for_each(task_files.list_names(self.spark, f"{version}/{STAGED}"), renames.promote)
+
+    def recover(self) -> None:
+        """Put back every entry that a stopped promotion has retired and not replaced."""
+        unsettled = set(self.versions.holding(PROMOTING)) - set(self.versions.holding(SETTLED))
+        for version in map(self.versions.path, sorted(unsettled, reverse=True)):
+            with self._promoting(version):
+                for_each(task_files.list_names(self.spark, f"{version}/{STAGED}"), self._in_tasks(version).put_back)
+
+    @contextmanager
+    def _promoting(self, version: str) -> Iterator[None]:
+        files.create_marker(self.spark, f"{version}/{PROMOTING}")
+        yield
+        files.create_marker(self.spark, f"{version}/{SETTLED}")
+
+    def _in_tasks(self, version: str) -> _Renames:
+        paths = (files.qualified(self.spark, path) for path in (self.path, version))
+        return _Renames(*paths, task_files.exists, task_files.rename)
+
+
+def source_folders(spark: SparkSession, folder: str, stamp: str) -> DataFrame:
+    """What a folder really holds: the `name`, `source_id`, number of `files` and `fingerprint` of each source's folder.
+
+    The fingerprint covers the names and sizes of all files and the start of the file `stamp`, so it survives a rename.
+    Entries that are not named by a number belong to someone else.
+    """
+    root = files.qualified(spark, folder)
+
+    def inspect(name: str) -> Iterator[tuple]:
+        found = task_files.contents(f"{root}/{name}", recursive=True)
+        sizes = {relative: info.size for relative, info in found.items() if info.is_file}
+        fingerprint = hashlib.sha256(repr(sizes).encode())
+        if stamp in sizes:
+            with task_files.open_file(f"{root}/{name}/{stamp}") as file:
+                fingerprint.update(file.read(STAMP_BYTES))
+        yield name, int(name), len(sizes), fingerprint.hexdigest()
 
-    def _retire(self, name: str, version: str) -> str | None:
-        if not files.exists(self.spark, f"{self.path}/{name}"):
-            return None
-        retired = f"{version}/{RETIRED}/{name}"
-        files.rename(self.spark, f"{self.path}/{name}", retired)
-        return retired
+    numbered = task_files.list_names(spark, folder).where("name = string(try_cast(name AS BIGINT))")
+    return flat_map(numbered, inspect, "name string, source_id bigint, files bigint, fingerprint string")

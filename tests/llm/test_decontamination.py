@@ -2,9 +2,11 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from tallyroll.llm.decontamination import Containment, drop_contaminated, find_contained_items
+from tallyroll.llm import decontamination
+from tallyroll.llm.decontamination import Containment, drop_contaminated, find_contained_items, flag_contaminated
 from tallyroll.llm.queries import SCHEMAS, benchmark_contamination
 from tests.builders import frame
 from tests.compare import bag, rows
@@ -41,7 +43,7 @@ def test_case_and_punctuation_do_not_hide_an_item(spark, tmp_path):
     texts = [prose(1), f'{prose(2, 20_000)} "{ITEM}"', ITEM.upper().replace(" ", "!! | "), None]
     folder = folder_of_texts(tmp_path, texts, benchmark=[(1, ITEM), (1, ITEM), (2, ITEM)])
     flags = benchmark_contamination(spark, folder)
-    assert rows(flags) == bag((0, False, 0, 0.0), (1, True, 2, 1.0), (2, True, 2, 1.0), (3, False, 0, 0.0))
+    assert rows(flags) == bag((0, False, 0, 0.0, 0), (1, True, 2, 1.0, 0), (2, True, 2, 1.0, 0), (3, False, 0, 0.0, 0))
 
 
 def test_rows_are_dropped_by_their_own_text(spark):
@@ -87,3 +89,37 @@ def test_items_written_without_spaces_are_found_in_running_text(spark):
     benchmark = frame(spark, SCHEMAS["benchmark"], list(enumerate(items)))
     found = find_contained_items(numbered_texts(spark, texts), benchmark)
     assert rows(found) == bag((0, 0, 1.0), (0, 3, 1.0), (1, 1, 1.0), (2, 2, 1.0))
+
+
+def test_a_short_item_is_reported_but_drops_documents_only_if_asked_to(spark):
+    docs = numbered_texts(spark, ["A cat sat.", f"(a) {ITEM}", prose(1)])
+    benchmark = frame(spark, SCHEMAS["benchmark"], [(1, "(A)"), (2, ITEM)])
+    flags = flag_contaminated(docs, benchmark)
+    assert rows(flags) == bag((0, False, 0, 0.0, 1), (1, True, 1, 1.0, 1), (2, False, 0, 0.0, 0))
+    assert rows(drop_contaminated(docs, benchmark), "doc_id") == bag((0,), (2,))
+    assert rows(drop_contaminated(docs, benchmark, Containment(short_items_count=True)), "doc_id") == bag((2,))
+
+
+@pytest.mark.parametrize("block_bytes", [0, 1 << 30])
+def test_a_phrase_in_all_items_and_documents_makes_no_pairs(spark, monkeypatch, block_bytes):
+    phrase, verified = invent_words(0, 9), spark.sparkContext.accumulator(0)
+    items = [phrase + invent_words(number + 1, 3 + number % 20) for number in range(400)]
+    texts = [" ".join(invent_words(1000 + number, 40) + phrase) for number in range(400)]
+    texts += [" ".join(item[number % 3 : len(item) - number % 5]) for number, item in enumerate(items[:60])]
+    count_common = decontamination.count_common
+
+    def counted(runs, pairs, sets, found):
+        verified.add(len(pairs))
+        return count_common(runs, pairs, sets, found)
+
+    monkeypatch.setattr(decontamination, "count_common", counted)
+    benchmark = frame(spark, SCHEMAS["benchmark"], list(enumerate(map(" ".join, items))))
+    found = rows(find_contained_items(numbered_texts(spark, texts), benchmark, Containment(block_bytes=block_bytes)))
+    sought = [shingles_of(" ".join(item)) for item in items]
+    shares = [
+        (doc_id, item_id, len(item & text) / len(item))
+        for doc_id, text in enumerate(map(shingles_of, texts))
+        for item_id, item in enumerate(sought)
+    ]
+    assert found == bag(*(pair for pair in shares if pair[2] >= 0.75))
+    assert 20 < len(found) <= verified.value <= 60

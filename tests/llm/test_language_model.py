@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyroll.llm import hidden_markov
 from tallyroll.llm.hidden_markov import HiddenMarkovModel
 from tallyroll.llm.language_model import END, RARE, score_documents, train_language_model
 from tallyroll.llm.queries import language_scores
@@ -30,6 +31,12 @@ def model():
     return HiddenMarkovModel(rng.dirichlet(np.ones(3)), rng.dirichlet(np.ones(3), 3), rng.dirichlet(np.ones(4), 3))
 
 
+@pytest.fixture(params=[1, 2, 3, 100])
+def any_piece_size(request, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "PIECE_SYMBOLS", request.param)
+    monkeypatch.setattr(hidden_markov, "PASS_SYMBOLS", 2 * request.param)
+
+
 def path_probabilities(model, sequence):
     return {
         path: model.initial[path[0]]
@@ -39,12 +46,12 @@ def path_probabilities(model, sequence):
     }
 
 
-def test_the_likelihood_is_the_sum_over_all_paths(model):
+def test_the_likelihood_is_the_sum_over_all_paths(model, any_piece_size):
     expected = [math.log10(sum(path_probabilities(model, sequence).values())) for sequence in SEQUENCES]
     assert model.log10_likelihoods(ragged(SEQUENCES)) == pytest.approx(expected)
 
 
-def test_expected_counts_weigh_every_path(model):
+def test_expected_counts_weigh_every_path(model, any_piece_size):
     expected = np.zeros((3, 1 + 3 + 4))
     for sequence in SEQUENCES:
         paths = path_probabilities(model, sequence)
@@ -85,6 +92,20 @@ def test_rare_words_share_their_symbol_by_count(spark):
     assert [(row.doc_id, row.n_known, row.score) for row in scored] == [(None, 3, pytest.approx(expected))] * 2
 
 
+def test_any_frequent_word_can_be_a_symbol(spark):
+    long_words = ["x" * 80, "x" * 79 + "y"]
+    docs = numbered_texts(spark, [" ".join([*long_words, "X" * 80, *map(str, range(70_000))])])
+    trained = train_language_model(docs, states=2, iterations=1, max_words=100_000, min_count=1)
+    assert (len(trained.symbols), trained.counts[RARE], trained.counts.max()) == (70_002, 0, 2)
+    assert score_documents(docs, trained).first().n_known == 70_004
+
+
+def test_a_rare_word_that_is_frequent_in_the_scored_texts_keeps_its_count(spark):
+    trained = train_language_model(numbered_texts(spark, ["a a a b"]), states=2, iterations=1)
+    scored = score_documents(numbered_texts(spark, ["b new"] * 2_000), trained).drop("doc_id").collect()
+    assert {(row.n_known, round(row.base_score, 9)) for row in scored} == {(2, round(math.log10(0.121 / 5.4**3), 9))}
+
+
 def test_no_documents(spark):
     untrained = train_language_model(numbered_texts(spark, []), iterations=1)
     assert score_documents(numbered_texts(spark, []), untrained).isEmpty()

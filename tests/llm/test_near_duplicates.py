@@ -111,6 +111,15 @@ def test_pages_that_share_only_a_template_are_not_compared_pair_by_pair(spark, m
     assert set_comparison.connecting_links(frame(spark, MEMBERS, members), 5, 75).count() < 3 * len(members)
 
 
+def test_templated_pages_with_print_versions_take_linear_work(spark, monkeypatch):
+    monkeypatch.setattr(set_comparison, "BLOCK_TEXTS", 16)
+    texts = [version for page in templated_pages([30] * 400) for version in (page, f"{page} print")]
+    members = [(0, member, 126 + member % 2, text) for member, text in enumerate(texts)]
+    links = set_comparison.connecting_links(frame(spark, MEMBERS, members), 5, 75).collect()
+    assert {(a, b) for a, b in links if a != b} == {(member + 1, member) for member in range(0, len(texts), 2)}
+    assert len(links) < 4 * len(members)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     first, second, third = map(prose, range(3))
     docs = [(5, first), (5, first), (None, first), (7, first + " more"), (7, second), *[(None, third), (9, None)] * 2]

@@ -1,13 +1,19 @@
 """The quality classifier on held-out documents. The bad texts are deliberately corrupted for the test."""
 
+import operator
+import string
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tallyroll.llm.quality_classifier import (
+    SHAPE_BUCKETS,
+    WORD_BUCKETS,
     Example,
+    QualityModel,
     Training,
     dual_coordinate_descent,
     log_count_ratios,
@@ -15,8 +21,9 @@ from tallyroll.llm.quality_classifier import (
     train_quality_model,
 )
 from tallyroll.llm.queries import quality_scores, read_table
+from tallyroll.llm.words import multipliers
 from tests.builders import frame
-from tests.llm.corpus import ODD_TEXTS, TEXTS, by_id, folder_of_texts, numbered_texts, prose
+from tests.llm.corpus import ODD_TEXTS, TEXTS, by_id, folder_of_texts, numbered_texts, prose, words_of
 
 LABELS = "doc_id bigint, label int"
 
@@ -57,6 +64,50 @@ def test_odd_labels_and_a_bounded_sample(spark):
     assert all((row.score > 0.5) == ("!!" not in row.text) and row.label == "mine" for row in scored)
 
 
+def test_tied_labels_count_as_none(spark):
+    docs = numbered_texts(spark, [text_of_quality(number, number % 2) for number in range(4)])
+    model = train_quality_model(docs, frame(spark, LABELS, [(number // 2, number % 2) for number in range(8)]))
+    assert {row.score for row in score_quality(docs, model).collect()} == {0.5}
+
+
+def test_texts_that_take_much_of_the_sample_are_learned_from(spark):
+    texts = [" ".join([text_of_quality(number, number % 2)] * 40) for number in range(6)]
+    docs, labels = numbered_texts(spark, texts), frame(spark, LABELS, [(number, number % 2) for number in range(6)])
+    model = train_quality_model(docs, labels, Training(max_bytes=sum(map(len, texts))))
+    assert all(abs(row.score - row.doc_id % 2) < 0.4 for row in score_quality(docs, model).collect())
+
+
+def plain_indicators(text):
+    """A text's features with their values, word by word."""
+    words = words_of(text)
+    phrases = [tuple(words[start : start + 3]) for start in range(len(words))]
+
+    def shape(word, phrase):
+        stem = word.rstrip(string.punctuation)
+        number = max(string.punctuation.find(word[-1]), 0) << 2 | min(len(word) - len(stem), 3)
+        for has_case in (stem.islower, stem.istitle, stem.isupper, stem.isdigit):
+            number = number << 1 | has_case()
+        return number << 3 | min(phrases.count(phrase), 4)
+
+    def grams(tokens, orders, buckets):
+        runs = ((tokens[at : at + n], multipliers(n, n).tolist()) for n in orders for at in range(len(tokens)))
+        sums = (sum(map(operator.mul, run, factors)) % 2**64 for run, factors in runs)
+        return {(total ^ total >> 32) % buckets for total in sums}
+
+    of_words = grams([xxh3_64_intdigest(word.encode()) for word in words], (1, 2), WORD_BUCKETS)
+    of_shapes = {WORD_BUCKETS + gram for gram in grams(list(map(shape, words, phrases)), (1, 2, 3), SHAPE_BUCKETS)}
+    return {feature: len(part) ** -0.5 for part in (of_words, of_shapes) for feature in part}
+
+
+def test_scores_equal_those_worked_out_word_by_word(spark):
+    texts = [*ODD_TEXTS, "to be or not, " * 6 + "12 ... OK?!", *(text_of_quality(seed, seed % 2) for seed in range(6))]
+    model = QualityModel(np.random.default_rng(0).normal(size=WORD_BUCKETS + SHAPE_BUCKETS), 0.3)
+    scored = by_id(score_quality(numbered_texts(spark, texts), model))
+    for number, text in enumerate(texts):
+        margin = sum(model.weights[feature] * value for feature, value in plain_indicators(text).items()) + 0.3
+        assert scored[number].score == pytest.approx(1 / (1 + np.exp(-margin)), abs=1e-5)
+
+
 def test_without_examples_nothing_is_known(spark):
     model = train_quality_model(numbered_texts(spark, []), frame(spark, LABELS, []))
     assert score_quality(numbered_texts(spark, []), model).isEmpty()

@@ -93,3 +93,10 @@ def test_no_pages(spark):
 def test_a_rule_needs_a_known_verdict():
     with pytest.raises(ValueError, match="deny"):
         UrlRule("deny", "com")
+
+
+def test_of_equally_long_rules_the_first_decides(spark):
+    rules = [UrlRule("block", "a.org", "/"), UrlRule("allow", "org", "/xy")]
+    pages = frame(spark, PAGES, [(1, "http://a.org/xyz")])
+    for ordered in (rules, rules[::-1]):
+        assert rows(judge_urls(pages, ordered), "rule", "verdict") == bag((ordered[0].name, ordered[0].verdict))

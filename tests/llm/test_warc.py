@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import zlib
 from collections import Counter
 from datetime import UTC, datetime
 
@@ -9,7 +10,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from tallyroll.llm import joins
-from tallyroll.llm.captures import assemble_captures
+from tallyroll.llm.captures import assemble_captures, resolve_revisits
 from tallyroll.llm.queries import ARCHIVED_PAGES_SQL, SCHEMAS, archived_pages
 from tallyroll.llm.warc import read_records, write_archives
 from tests.builders import frame
@@ -90,6 +91,32 @@ def test_a_capture_with_very_many_records_comes_whole_in_parts(spark, tmp_path):
     assert listed == {f"<{number}>": 1 for number in range(2_000)}
 
 
+def test_a_large_capture_is_one_row_and_its_revisit_sees_all_of_it(spark, tmp_path):
+    revisit = record("revisit", "again").replace(b"Content-", b"WARC-Refers-To: <hot>\r\nContent-")
+    content = [record("response", "hot"), revisit, *(record("metadata", number, "hot") for number in range(1_001))]
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"".join(content)))
+    extras = dict.fromkeys(["is_answer", "record", "row", "count"], F.lit("mine"))
+    records = read_records(spark, str(tmp_path)).withColumns(extras)
+    for part_records, n_rows in [(None, 2), (500, 4)]:
+        captures = resolve_revisits(assemble_captures(records, part_records).withColumns(extras)).collect()
+        (again,) = (row for row in captures if row.capture_id == "<again>")
+        assert (len(captures), len(again.original.metadata)) == (n_rows, 1_001)
+        assert {holder[name] for holder in (again, again.original.response) for name in extras} == {"mine"}
+
+
+def test_a_cut_file_gives_its_whole_records_and_one_damaged_row(spark, tmp_path):
+    # The files are cut off for the test, at every tenth byte.
+    packed = gzip.compress(b"".join(record("resource", number, block=b"%d" % 7**number) for number in range(40)))
+    for size in [*range(1, len(packed), 10), len(packed) - 1, len(packed)]:
+        (tmp_path / f"{size}.warc.gz").write_bytes(packed[:size])
+    found = rows(read_records(spark, str(tmp_path)), "archive", "record_type")
+    for path in tmp_path.iterdir():
+        unpacked = zlib.decompressobj(wbits=31).decompress(path.read_bytes())
+        whole = sum(b"\r\n\r\n%d" % 7**number in unpacked.partition(b"<%d>" % number)[2] for number in range(40))
+        counts = [found[f"file:{path}", kind] for kind in ("resource", "damaged")]
+        assert counts == [whole, path.read_bytes() != packed]
+
+
 def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     too_long = record("resource", "b", block=b"123").replace(b"123", b"12345")
     content = b"junk" + record("resource", "a") + too_long + record("resource", "c") + record("resource", "d")[:-9]

@@ -14,7 +14,7 @@ from tallyroll.plans import deploy
 from tallyroll.plans.publish import publish_release
 from tallyroll.plans.releases import ReleaseStore
 from tallyroll.plans.validate import validate_releases
-from tallyroll.sources import folders
+from tallyroll.sources import csv_pieces, folders
 from tallyroll.sources.release_files import FACT_FILE, REQUIRED_FILES, read_cells
 from tallyroll.storage.scratch import materialize
 from tests.builders import application, frame, person, published_text
@@ -75,7 +75,7 @@ def test_a_source_without_a_roster_shows_no_staff(deployed):
 def test_a_single_long_fact_file_is_read_whole_in_pieces(spark, deployed, tmp_path, monkeypatch):
     release = shutil.copytree(deployed / "1", tmp_path / "5", ignore=shutil.ignore_patterns(FACT_FILE))
     (release / FACT_FILE).write_bytes(b"\r\nid_anonimo,cpf\r\n" + b"".join(b"%d,x\r\n\n" % row for row in range(1, 21)))
-    monkeypatch.setattr(folders, "LINES_PER_PIECE", 3)
+    monkeypatch.setattr(csv_pieces, "PIECE_BYTES", 20)
     files = materialize(folders.read_release_files(spark, str(tmp_path)))
     ids = read_cells(files).where("column_name = 'id_anonimo'")
     assert rows(ids, "release_id", "row_no", "number") == bag(*((5, row, row) for row in range(1, 21)))
