@@ -168,6 +168,10 @@ def _read_archive(path: str) -> Iterator[tuple[bytes, bytes]]:
                         yield from map(bytes, whole)
             except (EOFError, gzip.BadGzipFile, zlib.error):
                 is_broken = True
+        # A cut inside the magic must not be taken for junk at the end of the record before it.
+        last, gap, tail = rest.rpartition(BLANK_LINE)
+        if tail and MAGIC.startswith(tail):
+            rest, is_broken = last + gap, True
         yield bytes(rest)
 
     for head, block in _split_records(pieces()):

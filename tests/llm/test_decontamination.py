@@ -122,4 +122,5 @@ def test_a_phrase_in_all_items_and_documents_makes_no_pairs(spark, monkeypatch,
         for item_id, item in enumerate(sought)
     ]
     assert found == bag(*(pair for pair in shares if pair[2] >= 0.75))
-    assert 20 < len(found) <= verified.value <= 60
+    beyond_phrase = [shingles_of(text) - shingles_of(" ".join(phrase)) for text in texts]
+    assert 20 < len(found) <= verified.value <= sum(bool(item & text) for text in beyond_phrase for item in sought)

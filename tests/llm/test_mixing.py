@@ -69,8 +69,8 @@ def test_the_mixed_corpus_agrees_however_it_is_partitioned(spark, folder, alloca
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     extras = dict.fromkeys(["size", "target", "draw", "copy"], F.lit("mine"))
     mixed = mix_documents(read_table(spark, folder, "documents").repartition(5).withColumns(extras), SOURCE_MIX)
-    expected = [(row.doc_id, "mine", copy + 1) for row in allocation.values() for copy in range(row.copies)]
-    assert rows(mixed, "doc_id", "size", "copy") == bag(*expected)
+    expected = [(row.doc_id, "mine", "mine", copy + 1) for row in allocation.values() for copy in range(row.copies)]
+    assert rows(mixed, "doc_id", "size", "copy", "copy_") == bag(*expected)
 
 
 def test_caps_may_leave_the_volume_unfilled(spark):
