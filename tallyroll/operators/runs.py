@@ -7,7 +7,7 @@ brings a run's pages or records together in one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -22,20 +22,27 @@ from tallyroll.storage.scratch import materialize
 
 PAGES_PER_BLOCK = 1024
 ACCEPTED = "verdict = 'accepted'"
-RUN_SCHEMA = """
-    source_id bigint, run_at timestamp, pages bigint, received bigint, declared bigint,
-    collected_at timestamp, endpoint string, last_landed_at timestamp, revision bigint, verdict string
+FIGURES_SCHEMA = """
+    pages bigint, received bigint, declared bigint, collected_at timestamp, endpoint string,
+    last_landed_at timestamp, revision bigint, verdict string
 """
+RUN_SCHEMA = f"source_id bigint, run_at timestamp, {FIGURES_SCHEMA}"
+BLOCKS_SCHEMA = f"blocks array<struct<block bigint, {FIGURES_SCHEMA}>>"
 
 
-def judge_runs(answers: DataFrame, *aggregates: Column) -> DataFrame:
+def page_block() -> Column:
+    """The number of the stretch of its run in which a page lies."""
+    return F.floor(F.col("page_no") / PAGES_PER_BLOCK)
+
+
+def judge_runs(answers: DataFrame, *aggregates: Column, scope: Sequence[str] = RUN) -> DataFrame:
     """One row per run with its `verdict` and what a manifest needs to know about it.
 
     A run is 'failed' if a page has no usable answer, 'incomplete' if it received another number of records
     than it first declared, 'empty' if it received none, and else 'accepted'. `revision` is a fingerprint of
     the run's answers: it changes when a late page changes the run.
     """
-    runs = answers.groupBy(*RUN).agg(
+    runs = answers.groupBy(*scope).agg(
         F.expr("count(*) AS pages"),
         F.expr("sum(records) AS received"),
         F.expr("min_by(declared, page_no) FILTER (WHERE declared IS NOT NULL) AS declared"),
@@ -46,6 +53,26 @@ def judge_runs(answers: DataFrame, *aggregates: Column) -> DataFrame:
         F.expr("bool_or(shape IN ('failed', 'unreadable')) AS has_bad_page"),
         *aggregates,
     )
+    return _with_verdict(runs)
+
+
+def combine_blocks(blocks: DataFrame) -> DataFrame:
+    """`judge_runs` from its results for each `block` of the runs' pages, which each run keeps as its `blocks`."""
+    runs = blocks.groupBy(*RUN).agg(
+        F.expr("sum(pages) AS pages"),
+        F.expr("sum(received) AS received"),
+        F.expr("min_by(declared, block) FILTER (WHERE declared IS NOT NULL) AS declared"),
+        F.expr("max(collected_at) AS collected_at"),
+        F.expr("min_by(endpoint, block) AS endpoint"),
+        F.expr("max(last_landed_at) AS last_landed_at"),
+        F.expr("bit_xor(revision) AS revision"),
+        F.expr("bool_or(verdict = 'failed') AS has_bad_page"),
+        F.collect_list(F.struct(*blocks.drop(*RUN).columns)).alias("blocks"),
+    )
+    return _with_verdict(runs)
+
+
+def _with_verdict(runs: DataFrame) -> DataFrame:
     verdict = F.expr("""
         CASE WHEN has_bad_page THEN 'failed'
              WHEN declared != received THEN 'incomplete'
@@ -60,7 +87,7 @@ def number_records(answers: DataFrame) -> DataFrame:
 
     The running total of records is taken over blocks of pages first, and then within each block.
     """
-    blocked = answers.withColumn("block", F.floor(F.col("page_no") / PAGES_PER_BLOCK)).where("records > 0")
+    blocked = answers.withColumn("block", page_block()).where("records > 0")
     blocks = blocked.groupBy(*RUN, "block").agg(F.sum("records").alias("records"))
     block_starts = blocks.select(*RUN, "block", _records_before(RUN, "block").alias("block_start"))
     page_start = F.col("block_start") + _records_before((*RUN, "block"), "page_no")
@@ -91,6 +118,13 @@ def latest_runs(runs: DataFrame, as_of: datetime | None = None) -> DataFrame:
     return accepted_runs(started).where("next_run_at IS NULL").select(runs.columns)
 
 
+def leading_runs(runs: DataFrame) -> DataFrame:
+    """Each source's newest run, and its newest accepted run if that is another. A release depends on no others."""
+    of_source = Window.partitionBy(*SOURCE)
+    newest = (F.expr(f"max({time})").over(of_source) for time in ("run_at", f"IF({ACCEPTED}, run_at, NULL)"))
+    return runs.withColumn("leads", F.col("run_at").isin(*newest)).where("leads").drop("leads")
+
+
 @dataclass(frozen=True)
 class Snapshots:
     """Judged `runs`, and `records` with `page_no` and `item_no` for at least the accepted ones."""

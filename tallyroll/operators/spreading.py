@@ -18,6 +18,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal some row of `keys` in its columns, by a join in which Spark can split a hot key."""
+    # As one struct, the distinct keys do not count as partitioned for the join. Spark then shuffles both
+    # sides itself, which it must have done to be able to split a hot key.
+    distinct = keys.selectExpr("struct(*) AS key").distinct().select("key.*")
+    return rows.join(distinct, keys.columns, "left_semi").select(rows.columns)
+
+
 def grid(rows: DataFrame, axis: DataFrame, scope: Sequence[str] = SOURCE) -> DataFrame:
     """The cells of a table that shows zeros: each row with each point of its scope's `axis`.
 

@@ -59,6 +59,13 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder with its parents unless it exists, and return its `qualified` path."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+    return qualified(spark, path)
+
+
 def create_marker(spark: SparkSession, path: str) -> bool:
     """Create an empty file, and tell whether it was this call that created it."""
     file_system, hadoop_path = _resolve(spark, path)

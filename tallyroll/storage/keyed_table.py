@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyroll.operators.spreading import matching_rows
 from tallyroll.storage.versions import VersionedFolder
 
 ALL_ENTRIES = "entries"
@@ -138,10 +139,7 @@ class KeyedTable:
         if self.time_column in matching.columns:
             oldest = matching.agg(F.min(F.unix_micros(self.time_column))).first()[0]
             log = log.where(F.col(self.time_column) >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
-        # As one struct, the distinct keys do not count as partitioned for the join. Spark then shuffles both
-        # sides itself, which it must have done to be able to split a hot key.
-        keys = matching.selectExpr("struct(*) AS key").distinct().select("key.*")
-        return log.join(keys, matching.columns, "left_semi").select(log.columns)
+        return matching_rows(log, matching)
 
     def _keep_newest(self, log: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("version")))

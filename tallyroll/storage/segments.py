@@ -54,7 +54,7 @@ def write_segments(lines: DataFrame, folder: str, header: str | None = None, max
 
 def name_segments(segments: DataFrame, folder: str, name: Column) -> None:
     """Rename each segment to its `name` under a folder on the same file system."""
-    folder = files.qualified(segments.sparkSession, folder)
+    folder = files.make_folder(segments.sparkSession, folder)
 
     def move(path: str, relative: str) -> None:
         if not task_files.exists(f"{folder}/{relative}"):
@@ -69,7 +69,7 @@ def join_segments(segments: DataFrame, folder: str) -> None:
     On a mounted disk many tasks fill one file, each at its own offset. Other file systems allow one writer per file,
     which then streams the finished bytes.
     """
-    folder = files.qualified(segments.sparkSession, folder)
+    folder = files.make_folder(segments.sparkSession, folder)
 
     def fill_in(file: str, path: str, offset: int) -> None:
         target = task_files.mounted_path(f"{folder}/{file}")

@@ -30,6 +30,7 @@ class StreamJob(ABC):
         require_private(spark, root)
         self.spark = spark
         self.root = root
+        self.checkpoint = f"{root}/checkpoint"
         self.rules = rules
 
     @abstractmethod
@@ -49,7 +50,7 @@ class StreamJob(ABC):
         stream = self.transform(stream_table(self.spark, landing, self.input_table, max_files))
         return (
             stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.root}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._on_batch)
             .start()

@@ -1,60 +1,74 @@
-"""Jobs on the stream of landed pages. A run's pages may span batches, repeat and come in any order."""
+"""Jobs on the stream of landed pages. A run's pages may span batches, repeat and come in any order.
+
+Both jobs only append, to folders that are partitioned by day, and read back only the days of the runs in question. So
+the cost of a batch does not grow with the history before it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyroll.keys import PAGE, RUN, SOURCE
-from tallyroll.operators.runs import RUN_SCHEMA, judge_runs
+from tallyroll.keys import RUN, SOURCE
+from tallyroll.operators.runs import ACCEPTED, BLOCKS_SCHEMA, RUN_SCHEMA, combine_blocks, judge_runs
 from tallyroll.plans.deploy import deploy_releases
 from tallyroll.plans.refresh import refresh_releases
 from tallyroll.plans.releases import ReleaseStore
 from tallyroll.rules import DEFAULT_RULES, Rules
-from tallyroll.sources.pages import ANSWER_SCHEMA, parse_fetches, select_answers
+from tallyroll.sources.pages import parse_fetches, select_answers
 from tallyroll.sources.records import ALLOWED_SCHEMA, allowed_fields, explode_items
 from tallyroll.sources.tables import SCHEMAS
-from tallyroll.storage.keyed_table import KeyedTable
+from tallyroll.storage.days import DailyLog
 from tallyroll.storage.scratch import materialize
+from tallyroll.streaming.answers import track_answers, tracked_answers
 from tallyroll.streaming.job import StreamJob
 
-
-class _RunTracker:
-    """The best answer so far for every page, and the verdicts that follow from those answers."""
-
-    def __init__(self, spark: SparkSession, root: str, answer_schema: str):
-        self.answers = KeyedTable(spark, f"{root}/answers", PAGE, answer_schema, time_column="run_at")
-        self.runs = KeyedTable(spark, f"{root}/run_status", RUN, RUN_SCHEMA)
-
-    def add(self, fetches: DataFrame) -> None:
-        """Take in parsed fetches and judge the runs that they touch again."""
-        known = self.answers.entries(fetches.select(*PAGE))
-        self.answers.upsert(select_answers(known.unionByName(fetches)))
-        self.runs.upsert(judge_runs(self.answers.entries(fetches.select(*RUN))))
+LANDED_SCHEMA = f"""
+    {SCHEMAS["api_pages"]}, shape string, records bigint, declared bigint, items array<struct<{ALLOWED_SCHEMA}>>
+"""
 
 
 class RunCompleteness(StreamJob):
-    """Keeps the verdict on every collection run current while its pages land."""
+    """Keeps the verdict on every collection run current while its pages land.
+
+    Spark's state holds the answers. A run's stored status has the figures of each of its blocks of pages, so a batch
+    judges again only the blocks that it touches. There is no watermark, because no page may be dropped for being late.
+    """
 
     input_table = "api_pages"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, root, rules)
-        self.tracker = _RunTracker(spark, root, ANSWER_SCHEMA)
+        self.statuses = DailyLog(spark, f"{root}/run_status", f"{RUN_SCHEMA}, {BLOCKS_SCHEMA}")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return parse_fetches(stream)
+        return track_answers(parse_fetches(stream))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.tracker.add(self.stored(batch))
+        answers, block = self.stored(batch), [*RUN, "block"]
+        known = self._current(answers.select(*RUN)).select(*RUN, F.inline("blocks"))
+        blocks = known.join(answers, block, "left_anti").unionByName(judge_runs(answers, scope=block))
+        self.statuses.append(combine_blocks(blocks), batch_id)
 
     def result(self) -> DataFrame:
-        return self.tracker.runs.entries()
+        return self._current().drop("blocks")
+
+    def answers(self) -> DataFrame:
+        """The answer to every page, read from Spark's state. Those that have failed tell a crawler what to retry."""
+        return tracked_answers(self.spark, self.checkpoint)
+
+    def _current(self, runs: DataFrame | None = None) -> DataFrame:
+        written = self.statuses.rows(runs)
+        status = F.struct(*written.drop("batch_id").columns)
+        return written.groupBy(*RUN).agg(F.max_by(status, "batch_id").alias("status")).select("status.*")
 
 
 class ContinuousRefresh(StreamJob):
     """Lets each complete snapshot replace its source's release in `store`; other runs change nothing.
 
-    All raw pages are archived under `root`, those of late and rejected runs too. If there is a public folder
+    All raw pages are archived under `root`, those of late and rejected runs too. Each is parsed and written once, and
+    runs are judged from the archive's narrow columns, so the job needs no further state. If there is a public folder
     `output`, every batch deploys to it.
     """
 
@@ -73,19 +87,20 @@ class ContinuousRefresh(StreamJob):
         self.releases = ReleaseStore(spark, store, rules)
         self.roster = roster
         self.output = output
-        self.archive = KeyedTable(spark, f"{root}/landed", ["batch_id"], "batch_id bigint")
-        # An answer only points to the batch that holds its records, so they are written once.
-        self.tracker = _RunTracker(spark, root, f"{ANSWER_SCHEMA}, batch_id bigint")
+        self.archive = DailyLog(spark, f"{root}/landed", LANDED_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return parse_fetches(stream, allowed_fields, keep=("http_status", "body"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        number = f"{batch_id}L AS batch_id"
-        with self.archive.replacing(self.spark.sql(f"SELECT {number}")) as folder:
-            pages = self.stored(batch.selectExpr("*", number), folder)
-        self.tracker.add(pages.drop("http_status", "body", "items"))
-        runs = self.tracker.runs.entries(pages.select(*SOURCE))
+        self.archive.append(batch, batch_id)
+        touched = self.archive.batch(batch_id).select(*RUN)
+        shown = self.releases.editions().join(touched, list(SOURCE), "left_semi").select(*RUN)
+        runs = materialize(self._judge(touched.union(shown)))
+        # Only a source whose published run a late page has spoiled needs its earlier runs, to fall back on one.
+        spoiled = runs.where(f"NOT {ACCEPTED}").join(shown, list(RUN), "left_semi").select(*SOURCE)
+        if not spoiled.isEmpty():
+            runs = runs.union(self._judge(spoiled))
         refresh_releases(self.releases, runs, self._records_of, self.roster)
         if self.output:
             deploy_releases(self.releases, self.output)
@@ -94,12 +109,15 @@ class ContinuousRefresh(StreamJob):
         return self.releases.read("units").join(self.releases.editions().select(*RUN), list(SOURCE))
 
     def archived_pages(self) -> DataFrame:
-        """Every landed page as it came."""
-        return self.archive.rows("batch", f"{SCHEMAS['api_pages']}, batch_id bigint").drop("batch_id")
+        """Every landed page as it came, once for each batch that brought it."""
+        pages = self.archive.rows().drop("shape", "records", "declared", "items")
+        return pages.dropDuplicates(["batch_id", "fetch_id"]).drop("batch_id")
+
+    def _fetches(self, matching: DataFrame) -> DataFrame:
+        return self.archive.rows(matching).drop("http_status", "body", "batch_id")
+
+    def _judge(self, matching: DataFrame) -> DataFrame:
+        return judge_runs(select_answers(self._fetches(matching).drop("items")))
 
     def _records_of(self, runs: DataFrame) -> DataFrame:
-        answers = self.tracker.answers.entries(runs.select(*RUN)).select("batch_id", "fetch_id")
-        schema = f"{ANSWER_SCHEMA}, batch_id bigint, items array<struct<{ALLOWED_SCHEMA}>>"
-        landed = self.archive.rows("batch", schema, answers.select("batch_id"))
-        chosen = landed.join(answers, answers.columns, "left_semi").dropDuplicates(answers.columns)
-        return materialize(explode_items(chosen, *RUN))
+        return materialize(explode_items(select_answers(self._fetches(runs.select(*RUN))), *RUN))

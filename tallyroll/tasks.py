@@ -5,19 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-import tallyroll
-
 BATCH_ROWS = 4096
 BATCH_BYTES = 2 << 20
 
-# Tasks carry the few functions they run, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(tallyroll)
-
 
 def flat_map(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """The rows of `schema` that `work` yields when called with the values of each row."""

@@ -1,5 +1,6 @@
 """Making jobs and their tasks fail at the worst moment."""
 
+import re
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -13,13 +14,13 @@ STOP = "stopped for the test"
 
 
 @contextmanager
-def stopped_before_commit(folder_name="", skip=0):
-    """Expect the block to fail with everything written but not committed, at a commit under `folder_name`."""
+def stopped_before(marker, skip=0):
+    """Expect the block to fail where it would create a marker whose path matches the pattern, after `skip` of those."""
     create_marker = files.create_marker
     allowed = iter([True] * skip)
 
     def create_or_stop(spark, path):
-        if path.endswith(COMMITTED) and folder_name in path and not next(allowed, False):
+        if re.search(marker, path) and not next(allowed, False):
             raise RuntimeError(STOP)
         return create_marker(spark, path)
 
@@ -27,6 +28,23 @@ def stopped_before_commit(folder_name="", skip=0):
         yield
 
 
+def stopped_before_commit(folder_name="", skip=0):
+    """Expect the block to fail with everything written but not committed, at a commit under `folder_name`."""
+    return stopped_before(f"{re.escape(folder_name)}.*{COMMITTED}$", skip)
+
+
+@contextmanager
+def unreadable(paths):
+    """Garble some files while the block runs, so that it fails if it opens any of them."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(b"?" * len(content))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def with_lost_tasks(table):
     """The same rows, but every task that reads them dies once after it has seen them all."""
 

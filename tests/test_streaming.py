@@ -7,13 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallyroll.operators.runs import PAGES_PER_BLOCK, judge_runs
+from tallyroll.sources.pages import parse_fetches, select_answers
 from tallyroll.sources.tables import read_table
 from tallyroll.streaming.events import CaseUpsert, DailyActivity, OverdueCases
 from tallyroll.streaming.pages import ContinuousRefresh, RunCompleteness
 from tallyroll.streaming.records import FileAnonymizer, LiveUnitAdoption
 from tests.builders import application, day, envelope, event, frame, page, person, raw_file, record, write_parquet
 from tests.compare import assert_matches_sql, bag, rows
-from tests.faults import STOP, stopped_before_commit
+from tests.faults import STOP, stopped_before, stopped_before_commit, unreadable
 
 
 @pytest.fixture
@@ -85,6 +87,31 @@ def test_releases_follow_the_newest_run_that_is_still_accepted(spark, root, feed
     assert rows(job.archived_pages()) == rows(frame(spark, "api_pages", first + second + first))
 
 
+def test_the_state_holds_one_answer_per_page_of_a_long_run(spark, root, feed, tmp_path):
+    job, far = RunCompleteness(spark, root), 3 * PAGES_PER_BLOCK
+    first = [page(1, 5, number, envelope([1], count=2**62 + number)) for number in range(2, far)]
+    first += [page(1, 5, far, None, status=503), page(1, 1, 1, "[1]")]
+    second = [*first[:9], page(1, 5, 1, "[]"), page(1, 5, 2, envelope([1, 2]), second=1), page(1, 5, far, "[3]")]
+    feed(job, first)
+    with unreadable(tmp_path.glob("state/run_status/day=2025-10-01/*/*.parquet")):
+        with stopped_before("_appended"):
+            feed(job, second)
+        result = feed(job, [])
+    answers = select_answers(parse_fetches(frame(spark, "api_pages", first + second)))
+    assert rows(job.answers()) == rows(answers)
+    assert rows(result) == rows(judge_runs(answers))
+
+
+def test_a_batch_of_the_refresh_reads_no_earlier_days(spark, root, feed, tmp_path):
+    job = ContinuousRefresh(spark, root, frame(spark, "roster", []), str(tmp_path / "store"))
+    feed(job, [page(1, run_day, 1, envelope([record(1)])) for run_day in range(1, 7)])
+    with unreadable(tmp_path.glob("state/landed/day=2025-10-0[1-5]/*/*.parquet")):
+        with stopped_before("_appended"):
+            feed(job, [page(1, 7, 1, envelope([record(1), record(2)]))])
+        assert rows(feed(job, []), "run_at", "records") == bag((day(7), 2))
+    assert job.archived_pages().count() == 7
+
+
 def test_each_file_is_anonymised_exactly_once(spark, root, feed):
     job = FileAnonymizer(spark, root)
     good, broken = raw_file(1, "a.json", envelope([record(1), record(1)])), raw_file(1, "b.json", "[")
