@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tallyroll.keys import ALLOWED_FIELDS, SOURCE
 from tallyroll.plans.releases import ReleaseStore
 from tallyroll.sources.snapshot_files import (
+    Naming,
     file_records,
     is_snapshot,
-    parse_snapshot_files,
     pick_latest_file,
+    stored_snapshot_files,
     unreadable_files,
 )
 from tallyroll.storage.scratch import materialize, scratch_scope, write_table
@@ -23,15 +24,20 @@ from tallyroll.storage.versions import replacing
 
 def read_snapshot_files(files: DataFrame, reports: str, run_time: datetime | None = None) -> DataFrame:
     """The allowed fields of all records in all JSON files. Unreadable files are listed under `reports`."""
-    parsed = materialize(parse_snapshot_files(files, run_time))
+    parsed = stored_snapshot_files(files, run_time)
     with replacing(files.sparkSession, reports) as folder:
-        unreadable_files(parsed).write.parquet(f"{folder}/unreadable_files")
-    return file_records(parsed).select("file_id", "position", *SOURCE, "collected_at", *ALLOWED_FIELDS)
+        unreadable_files(parsed.files).write.parquet(f"{folder}/unreadable_files")
+    return file_records(parsed.pieces).select("file_id", "position", *SOURCE, "collected_at", *ALLOWED_FIELDS)
 
 
 @scratch_scope()
 def process_latest_files(
-    files: DataFrame, roster: DataFrame, store: ReleaseStore, reports: str, pinned: str | None = None
+    files: DataFrame,
+    roster: DataFrame,
+    store: ReleaseStore,
+    reports: str,
+    pinned: str | None = None,
+    naming: Naming = Naming(),
 ) -> DataFrame:
     """Publish a release from each source's latest file, or from its file named `pinned`, and report on each.
 
@@ -40,10 +46,10 @@ def process_latest_files(
     back in the report; the others keep their last release. A broken file is never replaced by an older one,
     which would pass old figures off as new.
     """
-    chosen = materialize(pick_latest_file(files, pinned))
-    parsed = materialize(parse_snapshot_files(files.join(chosen, "file_id", "left_semi"), pinned=pinned))
-    editions = parsed.where("records > 0").select(*SOURCE, "collected_at", "records")
-    store.publish(editions, file_records(parsed), roster.join(editions, list(SOURCE), "left_semi"))
+    chosen = materialize(pick_latest_file(files, pinned, naming))
+    parsed = stored_snapshot_files(files.join(chosen, "file_id", "left_semi"), pinned=pinned)
+    editions = parsed.files.where("records > 0").select(*SOURCE, "collected_at", "records")
+    store.publish(editions, file_records(parsed.pieces), roster.join(editions, list(SOURCE), "left_semi"))
 
     status = (
         F.when(F.col("file_name").isNull(), "no_input")
@@ -52,7 +58,7 @@ def process_latest_files(
         .otherwise("processed")
     )
     report = (
-        chosen.join(parsed.select(*SOURCE, "kind", "records"), list(SOURCE), "left")
+        chosen.join(parsed.files.select(*SOURCE, "kind", "records"), list(SOURCE), "left")
         .select(*SOURCE, "file_name", status.alias("status"))
         .join(_published_figures(store).withColumn("status", F.lit("processed")), [*SOURCE, "status"], "left")
     )

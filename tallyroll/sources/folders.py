@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.operators.spreading import spread
+from tallyroll.sources import json_pieces
 from tallyroll.sources.csv_pieces import read_pieces
 from tallyroll.sources.pages import HTTP_OK
 from tallyroll.sources.release_files import FACT_FILE, allow_line_breaks
@@ -37,17 +39,23 @@ def _owner(path: str | Column, default: int) -> Column:
     return F.coalesce(number.try_cast("bigint"), F.lit(default).cast("bigint"))
 
 
-def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path`, `modified_at` and `content` of each file."""
+def _whole_files(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
+    """The `path`, `modified_at` and `content` of each file. One of over `max_bytes` is left `unread`."""
     scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    found = scan.selectExpr("_metadata.file_path AS uri", "modificationTime AS modified_at", "string(content)")
+    listed = scan.selectExpr("_metadata.file_path AS uri", "modificationTime AS modified_at", "*")
+    is_large = F.lit(False) if max_bytes is None else F.col("length") > max_bytes
+    parts = [
+        listed.where(~is_large).selectExpr("uri", "modified_at", "string(content)"),
+        listed.where(is_large).selectExpr("uri", "modified_at", "struct(path, length AS size) AS unread"),
+    ]
     path = F.expr("url_decode(replace(parse_url(uri, 'PATH'), '+', '%2B')) AS path")
     # Spark lists empty files but gives no row for them.
-    unread = files.input_files(scan).select(path, "uri").join(found.select(path), "path", "left_anti").collect()
-    if unread:
-        times = pa.Table.from_pylist([{"uri": uri, "millis": files.modified_millis(spark, uri)} for _, uri in unread])
-        found = found.union(spark.createDataFrame(times).selectExpr("uri", "timestamp_millis(millis)", "''"))
-    return found.select(path, "modified_at", "content")
+    if empty := files.input_files(scan).select(path, "uri").join(listed.select(path), "path", "left_anti").collect():
+        times = pa.Table.from_pylist([{"uri": uri, "millis": files.modified_millis(spark, uri)} for _, uri in empty])
+        described = "uri", "timestamp_millis(millis) AS modified_at", "'' AS content"
+        parts.append(spark.createDataFrame(times).selectExpr(*described))
+    found = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return found.select(path, "modified_at", "content", "unread")
 
 
 def _file_id() -> Column:
@@ -83,12 +91,14 @@ def read_pages(spark: SparkSession, path: str, source_id: int = 1) -> DataFrame:
 def read_raw_files(spark: SparkSession, path: str, source_id: int = 1) -> DataFrame:
     """Raw snapshot files from a `.parquet` table, a folder or a single file.
 
-    A file that is written again gets a new `file_id`, because it is a new snapshot.
+    A file that is written again gets a new `file_id`, because it is a new snapshot. A large one has a `path` and a
+    `size` in place of its content, by which `snapshot_files.in_pieces` reads it.
     """
     if path.rstrip("/").endswith(".parquet"):
         return read_parquet(spark, path, "raw_files")
     identity = _file_id().alias("file_id"), _owner("path", source_id).alias("source_id")
-    return _whole_files(spark, path).select(*identity, _file_name(), "modified_at", "content")
+    found = _whole_files(spark, path, json_pieces.PIECE_BYTES)
+    return found.select(*identity, _file_name(), "modified_at", "content", "unread.*")
 
 
 def read_release_files(spark: SparkSession, path: str, release_id: int = 1, multiline: bool = False) -> DataFrame:

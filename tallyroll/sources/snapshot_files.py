@@ -1,22 +1,43 @@
-"""Snapshots that sources deliver as whole JSON files."""
+"""Snapshots that sources deliver as whole JSON files.
+
+A file brings its `content` in its row. A large one from a folder has its `path` and `size` instead, and is read in
+pieces by many tasks, but only if it is needed.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyroll.functions.expressions import first_match
 from tallyroll.functions.json_text import json_kind, json_part, json_string
 from tallyroll.functions.text import is_missing
 from tallyroll.functions.times import parse_instant
+from tallyroll.sources.json_pieces import read_pieces
 from tallyroll.sources.records import allowed_fields, count_records, explode_items, with_records
+from tallyroll.storage.scratch import materialize
 
-# File naming in a source's raw folder.
 SUFFIX = ".json"
-LATEST_ALIAS = "raw_latest.json"
-DATED_PREFIX = "raw_"
+FILE = ("file_id", "source_id", "file_name")
+
+
+@dataclass(frozen=True)
+class Naming:
+    """What a raw folder calls the copy of its `latest` snapshot, and how the names of its dated snapshots start."""
+
+    latest: str = "raw_latest.json"
+    dated_prefix: str = "raw_"
+
+
+@dataclass(frozen=True)
+class ParsedFiles:
+    """One row for each of the JSON `files`, and their `pieces` with `items` and the number of `records_before`."""
+
+    files: DataFrame
+    pieces: DataFrame
 
 
 def _is_candidate(pinned: str | None) -> Column:
@@ -30,21 +51,55 @@ def parse_snapshot_files(files: DataFrame, run_time: datetime | None = None, pin
     The kind is 'object', 'list', 'scalar', 'malformed' or 'blank'. A file that does not say when it was
     collected gets `run_time`, by default now.
     """
+    return _dated(_parse(files.where(_is_candidate(pinned))), run_time)
+
+
+def stored_snapshot_files(files: DataFrame, run_time: datetime | None = None, pinned: str | None = None) -> ParsedFiles:
+    """`parse_snapshot_files` for files of any size, stored. An error anywhere in a file voids all its records."""
+    if "path" not in files.columns:
+        parsed = materialize(parse_snapshot_files(files, run_time, pinned))
+        return ParsedFiles(parsed.drop("items"), parsed.selectExpr("*", "0L AS piece", "0L AS records_before"))
+    pieces = materialize(_parse(in_pieces(files, pinned), "piece"))
+    joined = pieces.groupBy(*FILE).agg(
+        F.expr("IF(bool_or(kind = 'malformed'), 'malformed', min(kind)) AS kind"),
+        F.expr("max_by(collected_at, piece) FILTER (WHERE collected_at IS NOT NULL) AS collected_at"),
+        F.expr("sum(records) AS records"),
+    )
+    unless_malformed = {"collected_at": "NULL", "records": "0"}
+    voided = {name: F.expr(f"IF(kind = 'malformed', {value}, {name})") for name, value in unless_malformed.items()}
+    whole = materialize(_dated(joined.withColumns(voided), run_time))
+    so_far = F.sum("records").over(Window.partitionBy("file_id").orderBy("piece"))
+    starts = pieces.select("file_id", "piece", (so_far - F.col("records")).alias("records_before"))
+    readable = starts.join(whole.where("kind != 'malformed'").drop("records"), "file_id")
+    return ParsedFiles(whole, pieces.select("file_id", "piece", "items").join(readable, ["file_id", "piece"]))
+
+
+def in_pieces(files: DataFrame, pinned: str | None = None) -> DataFrame:
+    """The JSON files as rows of `content` that are each a document, ordered within their file by `piece`."""
+    candidates, whole = files.where(_is_candidate(pinned)), [*FILE, "0L AS piece", "content"]
+    if "path" not in files.columns:
+        return candidates.selectExpr(*whole)
+    large = read_pieces(candidates.where("path IS NOT NULL").select(*FILE, "path", "size"))
+    return candidates.where("path IS NULL").selectExpr(*whole).union(large)
+
+
+def _parse(documents: DataFrame, *keep: str) -> DataFrame:
     document = F.col("document")
     failure = F.when(is_missing(F.col("content")), "blank").otherwise("malformed")
-    stated_time = parse_instant(json_string(json_part(document, ".metadata.collected_at", "variant")))
-    json_files = files.where(_is_candidate(pinned)).withColumn("failure", failure)
-    return with_records(json_files, F.col("content")).select(
-        "file_id",
-        "source_id",
-        "file_name",
+    return with_records(documents.withColumn("failure", failure), F.col("content")).select(
+        *FILE,
+        *keep,
         F.coalesce(json_kind(document), "failure").alias("kind"),
-        F.coalesce(stated_time, F.lit(run_time or datetime.now(UTC))).alias("collected_at"),
+        parse_instant(json_string(json_part(document, ".metadata.collected_at", "variant"))).alias("collected_at"),
         count_records(document).alias("records"),
         allowed_fields(document).alias("items"),
     )
 
 
+def _dated(parsed: DataFrame, run_time: datetime | None) -> DataFrame:
+    return parsed.withColumn("collected_at", F.coalesce("collected_at", F.lit(run_time or datetime.now(UTC))))
+
+
 def is_snapshot() -> Column:
     """Whether a parsed file is an envelope or a list."""
     return F.col("kind").isin("object", "list")
@@ -56,12 +111,13 @@ def unreadable_files(parsed: DataFrame) -> DataFrame:
 
 
 def file_records(parsed: DataFrame) -> DataFrame:
-    """One row per record of the parsed files, with its `position` in the file."""
-    records = explode_items(parsed, "file_id", "source_id", "collected_at")
-    return records.withColumnRenamed("item_no", "position")
+    """One row per record of the parsed files or pieces, with its `position` in the file."""
+    before = F.col("records_before") if "records_before" in parsed.columns else F.lit(0)
+    records = explode_items(parsed.withColumn("position", before), "file_id", "source_id", "collected_at", "position")
+    return records.withColumn("position", F.expr("position + item_no")).drop("item_no")
 
 
-def pick_latest_file(files: DataFrame, pinned: str | None = None) -> DataFrame:
+def pick_latest_file(files: DataFrame, pinned: str | None = None, naming: Naming = Naming()) -> DataFrame:
     """Choose each source's file to process, without reading any content.
 
     The tiers, best first, are the file named `pinned`, the alias of the latest snapshot, the dated
@@ -71,8 +127,8 @@ def pick_latest_file(files: DataFrame, pinned: str | None = None) -> DataFrame:
     name = F.col("file_name")
     tiers = {
         "pinned": name.eqNullSafe(pinned),
-        "latest": name == LATEST_ALIAS,
-        "dated": name.startswith(DATED_PREFIX),
+        "latest": name == naming.latest,
+        "dated": name.startswith(naming.dated_prefix),
     }
     candidate = F.when(
         _is_candidate(pinned),
