@@ -3,3 +3,7 @@
 
 class CheckFailed(RuntimeError):
     """Output did not pass a privacy or reconciliation check and was not published."""
+
+
+class WrongKey(CheckFailed):
+    """Sealed data was to be read, written or erased without the key that this takes."""

@@ -7,32 +7,42 @@ Because of the former it refuses to live in a published folder.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyroll.concurrency import in_parallel
+from tallyroll.errors import WrongKey
 from tallyroll.functions.times import format_instant
 from tallyroll.keys import PAGE, RUN, SOURCE
 from tallyroll.operators.checks import require_empty
-from tallyroll.operators.runs import ACCEPTED, RUN_SCHEMA, Snapshots, judge_runs, landed_snapshots
+from tallyroll.operators.runs import ACCEPTED, RUN_SCHEMA, Snapshots, judge_runs, landed_snapshots, leading_runs
 from tallyroll.sources.pages import parse_fetches, select_answers
 from tallyroll.sources.records import ALLOWED_SCHEMA, explode_items, whole_records, with_records
-from tallyroll.sources.snapshot_files import parse_snapshot_files
+from tallyroll.sources.snapshot_files import file_records, in_pieces, stored_snapshot_files
 from tallyroll.sources.tables import SCHEMAS
+from tallyroll.storage.days import extent_of, write_by_day
 from tallyroll.storage.files import require_private
 from tallyroll.storage.keyed_table import KeyedTable
 from tallyroll.storage.scratch import materialize, scratch_scope, write_table
+from tallyroll.storage.sealing import SEALED_SCHEMA, KeyRing
 
 SNAPSHOT_NAME = "yyyyMMdd_HHmmss"
 OFFLINE_ENDPOINT = "local_file:"
 
-PAGE_SCHEMA = "source_id bigint, run_at timestamp, page_no int"
-MANIFEST_SCHEMA = """
-    source_id bigint, run_at timestamp, collected_at timestamp, snapshot_name string, endpoint string,
-    pages bigint, received bigint, records bigint, is_latest boolean
+# Named like partitions, so that Spark finds both the `version` above these folders and the `day` below them.
+FETCHES = "dataset=fetches"
+RECORDS = "dataset=records"
+
+RUN_KEY_SCHEMA = "source_id bigint, run_at timestamp"
+RECORD_SCHEMA = f"{RUN_KEY_SCHEMA}, page_no int, item_no bigint, {ALLOWED_SCHEMA}"
+MANIFEST_SCHEMA = f"""
+    {RUN_KEY_SCHEMA}, collected_at timestamp, snapshot_name string, endpoint string,
+    pages bigint, received bigint, records bigint
 """
 IMPORT_SCHEMA = """
     file_id bigint, source_id bigint, file_name string, kind string, archived boolean,
@@ -48,14 +58,21 @@ def _whole_records(texts: DataFrame, column: str, *keep: str) -> DataFrame:
 class RunArchive:
     """The records of every accepted collection run, and the verdict on every run.
 
-    The fetches of all runs are kept as they came, since a page that lands later can complete a rejected run.
-    `plans.retention` strips those of superseded runs of their personal fields.
+    The fetches of all runs are kept as they came, since a page that lands later can complete a rejected run. Fetches
+    and records are partitioned by the day of their run, and a call reads and writes only the runs that it touches.
+
+    An archive that was started with a `key` is *sealed*: each run's bodies are encrypted under a key of their own,
+    which `plans.retention` can forget. Everything else, and so all that a release needs, can be read without a key.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, key: str | None = None):
         require_private(spark, root)
         self.spark = spark
-        self.table = KeyedTable(spark, f"{root}/runs", RUN, f"{RUN_SCHEMA}, purged boolean")
+        self.table = KeyedTable(spark, f"{root}/runs", RUN, f"{RUN_SCHEMA}, purged boolean", time_column="run_at")
+        self.keys = KeyRing(spark, f"{root}/keys", RUN_KEY_SCHEMA, key)
+        self.is_sealed = key is not None or self.keys.exists()
+        if self.is_sealed and self.table.exists() and not self.keys.exists():
+            raise WrongKey(f"{root} was started without a key; collect its fetches into a new archive to seal them")
 
     @scratch_scope()
     def collect(self, pages: DataFrame) -> None:
@@ -73,26 +90,34 @@ class RunArchive:
             earlier = self.fetches(unsettled).join(landed.select("fetch_id"), "fetch_id", "left_anti")
             pages = landed.unionByName(earlier)
         snapshots = landed_snapshots(pages)
+        stored = self.keys.seal(pages, "body", snapshots.runs) if self.is_sealed else pages
         with self.table.replacing(snapshots.runs) as folder:
             in_parallel(
                 self.spark,
-                lambda: pages.write.parquet(f"{folder}/fetches"),
+                lambda: write_by_day(stored, f"{folder}/{FETCHES}"),
                 lambda: self._write_records(snapshots, folder),
+                lambda: self._leading_with(snapshots.runs).write.parquet(f"{folder}/leading"),
                 lambda: _rejected(snapshots.runs).write.parquet(f"{folder}/rejected"),
             )
 
     def manifest(self) -> DataFrame:
         """One row per archived run, with each source's newest marked `is_latest`."""
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.table.versions.current()}/manifest")
+        latest = self.leading_runs().where(ACCEPTED).select(*RUN, F.lit(True).alias("is_latest"))
+        return self.table.rows("manifest", MANIFEST_SCHEMA).join(latest, list(RUN), "left").fillna(False, "is_latest")
 
-    def runs(self) -> DataFrame:
-        """Every run seen so far with its verdict."""
-        return self.table.entries().drop("purged")
+    def runs(self, matching: DataFrame | None = None) -> DataFrame:
+        """Every run seen so far with its verdict, or those of the sources or runs in `matching`."""
+        return self.table.entries(matching).drop("purged")
+
+    def leading_runs(self) -> DataFrame:
+        """Each source's newest run and newest accepted run. They are stored apart, so no history is read."""
+        versions = self.table.versions
+        paths = [f"{versions.path(version)}/leading" for version in versions.committed()[-1:]]
+        return self.spark.read.schema(RUN_SCHEMA).parquet(*paths)
 
     def records(self, runs: DataFrame | None = None) -> DataFrame:
         """The allowed fields of the archived records of the given runs, or of all."""
-        schema = f"{PAGE_SCHEMA}, item_no bigint, {ALLOWED_SCHEMA}"
-        return self.table.rows("records", schema, None if runs is None else runs.select(*RUN))
+        return self._rows(RECORDS, RECORD_SCHEMA, runs)
 
     def raw_records(self) -> DataFrame:
         """Every archived `record` with all the fields that are kept of it; `page_no` and `item_no` give the order."""
@@ -105,30 +130,58 @@ class RunArchive:
         return Snapshots(self.runs(), self.records())
 
     def fetches(self, runs: DataFrame) -> DataFrame:
-        """The stored pages of the given runs, retries and failures included."""
-        return self.table.rows("fetches", SCHEMAS["api_pages"], runs.select(*RUN))
+        """The stored pages of the given runs, retries and failures included. A sealed archive needs its key."""
+        if self.is_sealed:
+            return self.keys.unseal(self._rows(FETCHES, f"{SCHEMAS['api_pages']}, {SEALED_SCHEMA}", runs), "body")
+        return self._rows(FETCHES, SCHEMAS["api_pages"], runs)
 
     def stored_runs(self) -> DataFrame:
         """Each run with every committed `version` that holds fetches of it, current or superseded."""
         versions = self.table.versions
-        paths = [f"{versions.path(version)}/fetches" for version in versions.committed()]
-        fetches = self.spark.read.schema(PAGE_SCHEMA).option("basePath", versions.root).parquet(*paths)
-        return fetches.select(*RUN, "version").distinct()
+        paths = [f"{versions.path(version)}/{FETCHES}" for version in versions.committed()]
+        reader = self.spark.read.schema(f"{RUN_KEY_SCHEMA}, version int").option("basePath", versions.root)
+        return reader.parquet(*paths).select(*RUN, "version").distinct()
+
+    @contextmanager
+    def rewriting(self, runs: DataFrame, fetches: DataFrame) -> Iterator[DataFrame]:
+        """Write other `fetches` for some runs, unsealed, and yield them as read back; then commit the runs anew."""
+        with self.table.replacing(runs, compact=True) as folder:
+            write_by_day(fetches, f"{folder}/{FETCHES}")
+            yield self.spark.read.schema(SCHEMAS["api_pages"]).parquet(f"{folder}/{FETCHES}")
+            in_parallel(
+                self.spark,
+                lambda: self._write_records(Snapshots(runs, self.records(runs)), folder),
+                lambda: self.leading_runs().write.parquet(f"{folder}/leading"),
+            )
+
+    def _rows(self, dataset: str, schema: str, runs: DataFrame | None) -> DataFrame:
+        stored = self.table.rows(dataset, f"{schema}, version int, day date", runs and runs.select(*RUN))
+        pruned = stored if runs is None else stored.where(extent_of(runs).condition)
+        return pruned.select(StructType.fromDDL(schema).names)
 
     def _unsettled(self, pages: DataFrame) -> DataFrame:
         """The runs that are new, or in which `pages` add or change an answer."""
-        runs = judge_runs(_choose_answers(pages.unionByName(self.fetches(pages))))
-        return self.table.outdated(runs, "revision").select(*RUN)
+        runs = judge_runs(_choose_answers(pages.unionByName(self._rows(FETCHES, SCHEMAS["api_pages"], pages))))
+        return runs.join(self.runs(pages.select(*RUN)), [*RUN, "revision"], "left_anti").select(*RUN)
+
+    def _leading_with(self, changed: DataFrame) -> DataFrame:
+        """The leading runs once these are stored. Only a source that has lost its latest one reads its history."""
+        if not self.table.exists():
+            return leading_runs(changed)
+        known = self.leading_runs()
+        spoiled = known.where(ACCEPTED).join(changed.where(f"NOT {ACCEPTED}"), list(RUN), "left_semi").select(*SOURCE)
+        if not spoiled.isEmpty():
+            known = known.join(spoiled, list(SOURCE), "left_anti").unionByName(self.runs(spoiled))
+        return leading_runs(known.join(changed, list(RUN), "left_anti").unionByName(changed))
 
     def _write_records(self, snapshots: Snapshots, folder: str) -> None:
-        """Write the accepted runs' records, and a manifest with the counts read back from them."""
-        accepted = snapshots.runs.where(ACCEPTED)
-        written = write_table(snapshots.records_of(accepted), f"{folder}/records")
-        listed = accepted.join(written.groupBy(*RUN).agg(F.count("*").alias("records")), list(RUN), "left")
-        if self.table.exists():
-            earlier = self.manifest().join(snapshots.runs, list(RUN), "left_anti")
-            listed = listed.unionByName(earlier, allowMissingColumns=True)
-        manifest = write_table(_manifest(listed), f"{folder}/manifest")
+        """Write the accepted runs' records, and their part of the manifest with the counts read back."""
+        accepted, path = snapshots.runs.where(ACCEPTED), f"{folder}/{RECORDS}"
+        write_by_day(snapshots.records_of(accepted), path)
+        counts = self.spark.read.schema(RUN_KEY_SCHEMA).parquet(path).groupBy(*RUN).agg(F.count("*").alias("records"))
+        named = accepted.withColumn("snapshot_name", format_instant(F.col("collected_at"), SNAPSHOT_NAME))
+        listed = named.join(counts, list(RUN), "left").select(StructType.fromDDL(MANIFEST_SCHEMA).names)
+        manifest = write_table(listed, f"{folder}/manifest")
         require_empty(manifest.where("records IS DISTINCT FROM received"), "archived runs are not whole")
 
 
@@ -143,19 +196,6 @@ def _rejected(runs: DataFrame) -> DataFrame:
     return rejected.selectExpr(*RUN, "verdict AS reason", "pages", "received", "declared")
 
 
-def _manifest(runs: DataFrame) -> DataFrame:
-    return runs.select(
-        *RUN,
-        "collected_at",
-        format_instant(F.col("collected_at"), SNAPSHOT_NAME).alias("snapshot_name"),
-        "endpoint",
-        "pages",
-        "received",
-        "records",
-        (F.col("run_at") == F.max("run_at").over(Window.partitionBy(*SOURCE))).alias("is_latest"),
-    )
-
-
 class FileArchive:
     """Snapshots imported from local JSON files, each file as a snapshot of its own."""
 
@@ -169,11 +209,11 @@ class FileArchive:
         """Archive each new file that is valid JSON, under fresh metadata. Its own count is not checked."""
         if self.table.exists():
             files = files.join(self.table.log(), "file_id", "left_anti")
-        parsed = materialize(parse_snapshot_files(files))
-        if self.table.exists() and parsed.isEmpty():
+        parsed = stored_snapshot_files(files)
+        if self.table.exists() and parsed.files.isEmpty():
             return
         archived = ~F.col("kind").isin("blank", "malformed")
-        entries = parsed.withColumns(
+        entries = parsed.files.withColumns(
             {
                 "archived": archived,
                 "collected_at": F.when(archived, F.lit(datetime.now(UTC))),
@@ -181,12 +221,14 @@ class FileArchive:
                 "pages": F.when(archived, 1).cast("bigint"),
             }
         )
-        contents = files.join(entries.where("archived"), "file_id", "left_semi").select("file_id", "content")
+        kept = parsed.pieces.where(archived).select("file_id", "piece", "records_before")
+        contents = in_pieces(files).join(kept, ["file_id", "piece"]).select("file_id", "records_before", "content")
+        records = file_records(parsed.pieces).withColumnRenamed("position", "item_no").drop("collected_at")
         with self.table.replacing(entries) as folder:
             in_parallel(
                 self.spark,
                 lambda: contents.write.parquet(f"{folder}/contents"),
-                lambda: explode_items(parsed, "file_id", *SOURCE).write.parquet(f"{folder}/records"),
+                lambda: records.write.parquet(f"{folder}/records"),
             )
 
     def records(self) -> DataFrame:
@@ -195,7 +237,9 @@ class FileArchive:
 
     def raw_records(self) -> DataFrame:
         """Every archived `record` with all its fields; `item_no` gives the order."""
-        return _whole_records(self.table.rows("contents", "file_id bigint, content string"), "content", "file_id")
+        contents = self.table.rows("contents", "file_id bigint, records_before bigint, content string")
+        records = _whole_records(contents, "content", "file_id", "records_before")
+        return records.selectExpr("file_id", "zeroifnull(records_before) + item_no AS item_no", "record")
 
     def manifest(self) -> DataFrame:
         """Every file seen, with the `records` found in the archive. For the others, `kind` is the reason."""

@@ -37,7 +37,7 @@ def _publish_runs(store: ReleaseStore, editions: DataFrame, records_of: RecordsO
 
 @scratch_scope()
 def refresh_releases(store: ReleaseStore, runs: DataFrame, records_of: RecordsOf, roster: DataFrame) -> None:
-    """Let each source in `runs`, which lists all of its runs, show the newest accepted one.
+    """Let each source in `runs` show its newest accepted run, which must be among them if it has one.
 
     Only sources whose run, roster or rules have changed are rewritten. If late pages have disqualified a
     published run, its source falls back to an earlier run or to none.
@@ -56,9 +56,9 @@ def daily_refresh(pages: DataFrame, roster: DataFrame, archive: RunArchive, stor
     the newer ones were rejected, and 'none' when it has no accepted run.
     """
     archive.collect(pages)
-    refresh_releases(store, archive.runs(), archive.records, roster)
+    refresh_releases(store, archive.leading_runs(), archive.records, roster)
 
-    sources = archive.runs().groupBy(*SOURCE).agg(F.max("run_at").alias("newest"))
+    sources = archive.leading_runs().groupBy(*SOURCE).agg(F.max("run_at").alias("newest"))
     shown = store.read("overall").join(store.editions().select(*RUN), list(SOURCE))
     state = "CASE WHEN run_at IS NULL THEN 'none' WHEN run_at = newest THEN 'current' ELSE 'kept' END AS state"
     return sources.join(shown, list(SOURCE), "left").selectExpr(
@@ -80,7 +80,7 @@ def restate_releases(archive: RunArchive, roster: DataFrame, store: ReleaseStore
 
     # This is bound to the versions that are current now, which the refresh leaves as they are.
     before = figures("old")
-    refresh_releases(store, archive.runs(), archive.records, roster)
+    refresh_releases(store, archive.leading_runs(), archive.records, roster)
     change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change"
     counts = (f"{side}.{measure} AS {side}_{measure}" for side in ("old", "new") for measure in measures)
     return before.join(figures("new"), key, "full").where("old IS DISTINCT FROM new").selectExpr(*key, change, *counts)

@@ -1,50 +1,54 @@
 """Retention of the raw archive: superseded runs keep only the fields that their releases are made from.
 
-Like every job, this one deletes nothing. It leaves each raw copy of a purged run in a folder that the archive no
-longer reads, and names those folders. The personal data is gone once they have been removed.
+Like every job, this one deletes no file. A sealed archive never holds a readable body, so the purge erases by changing
+its master key and forgetting the keys of the purged runs. In an archive without a key, it leaves each raw copy in a
+folder that is no longer read, and names those folders; there the personal data is gone once they have been removed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyroll.concurrency import in_parallel
+from tallyroll.errors import WrongKey
 from tallyroll.keys import ALLOWED_FIELDS, RUN, SOURCE
 from tallyroll.operators.checks import require_empty
 from tallyroll.operators.runs import ACCEPTED, judge_runs, number_records, stored_answers
 from tallyroll.plans.collect import RunArchive
 from tallyroll.sources.pages import parse_fetches, select_answers
 from tallyroll.sources.records import ALLOWED_PATHS, allowed_fields, as_served, field_paths
-from tallyroll.storage.scratch import materialize, scratch_scope, write_table
+from tallyroll.storage.scratch import materialize, scratch_scope
 
 # What a purge must leave as it was in every run.
 RUN_FIGURES = (*RUN, "pages", "received", "declared", "revision", "verdict")
 
 
 @scratch_scope()
-def purge_archive(archive: RunArchive, keep_whole: int = 1) -> list[str]:
-    """Purge every run that `keep_whole` accepted runs of its source have followed; return the folders to remove.
+def purge_archive(archive: RunArchive, keep_whole: int = 1, new_key: str | None = None) -> list[str]:
+    """Purge every run that `keep_whole` accepted runs of its source have followed; return the folders with raw copies.
 
     That includes rejected runs, whose pages are as personal as any. A purged run keeps its verdict and every record
     its position, so releases can still be rebuilt and late pages taken in. A run that such a page has changed is
-    purged again by the next call. A stopped call can be repeated, and one that finds nothing to do writes nothing.
+    purged again by the next call. A stopped call can be repeated, and a repeated one writes nothing.
+
+    A sealed archive opens with `new_key` afterwards, and has no folder with raw copies. Destroy its old key.
     """
     if keep_whole < 0:
         raise ValueError("the number of runs to keep whole cannot be negative")
+    if archive.is_sealed != (new_key is not None):
+        raise WrongKey("a purge takes a new key if the archive is sealed, and none otherwise")
     if not archive.table.exists():
         return []
     due = materialize(_superseded(archive.table.entries(), keep_whole).where("purged IS NOT TRUE"))
     if not due.isEmpty():
-        _purge(archive, due)
+        _rewrite(archive, due.withColumn("purged", F.lit(True)), _without_personal_fields(archive.fetches(due)))
+    if archive.is_sealed:
+        archive.keys.rotate(new_key, archive.table.entries().where("purged IS NOT TRUE"))
+        return []
     neighbours = materialize(_beside_raw_copies(archive))
     if not neighbours.isEmpty():
         # In a commit of their own, so that the folder of the purged runs never has to be written again.
-        with _rewriting(archive, neighbours) as path:
-            archive.fetches(neighbours).write.parquet(path)
+        _rewrite(archive, neighbours, archive.fetches(neighbours))
     return archive.table.obsolete_paths()
 
 
@@ -69,11 +73,10 @@ def _superseded(runs: DataFrame, keep_whole: int) -> DataFrame:
     return counted.where(F.col("successors") >= keep_whole).drop("successors")
 
 
-def _purge(archive: RunArchive, runs: DataFrame) -> None:
-    with _rewriting(archive, runs.withColumn("purged", F.lit(True))) as path:
-        written = write_table(_without_personal_fields(archive.fetches(runs)), path)
+def _rewrite(archive: RunArchive, runs: DataFrame, fetches: DataFrame) -> None:
+    with archive.rewriting(runs, fetches) as written:
         judged = judge_runs(select_answers(parse_fetches(written)))
-        require_empty(runs.select(*RUN_FIGURES).subtract(judged.select(*RUN_FIGURES)), "purged runs have changed")
+        require_empty(runs.select(*RUN_FIGURES).subtract(judged.select(*RUN_FIGURES)), "rewritten runs have changed")
 
 
 def _without_personal_fields(fetches: DataFrame) -> DataFrame:
@@ -89,15 +92,3 @@ def _beside_raw_copies(archive: RunArchive) -> DataFrame:
     runs = materialize(archive.table.newest())
     copies = archive.stored_runs().join(runs.where("purged"), list(RUN), "left_semi")
     return runs.where("purged IS NOT TRUE").join(copies.select("version").distinct(), "version").drop("version")
-
-
-@contextmanager
-def _rewriting(archive: RunArchive, runs: DataFrame) -> Iterator[str]:
-    """Yield the path for these runs' fetches, and commit them with their records and the unchanged manifest."""
-    with archive.table.replacing(runs, compact=True) as folder:
-        yield f"{folder}/fetches"
-        in_parallel(
-            archive.spark,
-            lambda: archive.records(runs).write.parquet(f"{folder}/records"),
-            lambda: archive.manifest().write.parquet(f"{folder}/manifest"),
-        )

@@ -1,6 +1,7 @@
 """The raw archive and the internal tables beside it, across reruns, late pages and stops."""
 
 import json
+import re
 
 import pytest
 
@@ -8,9 +9,11 @@ from tallyroll.operators.facts import project_allowlist
 from tallyroll.operators.runs import landed_snapshots, latest_runs
 from tallyroll.plans.collect import FileArchive, RunArchive
 from tallyroll.plans.records import RecordHistory, StandingRecords
+from tallyroll.plans.refresh import daily_refresh
+from tallyroll.plans.releases import ReleaseStore
 from tests.builders import application, day, envelope, frame, page, raw_file, record
 from tests.compare import bag, rows
-from tests.faults import stopped_before_commit
+from tests.faults import stopped_before_commit, unreadable
 
 # The records, status and second of three fetches of one page, in the order in which they land.
 RETRIES = [(0, 503, 1), (7, 200, 3), (2, 200, 2)]
@@ -82,6 +85,26 @@ def test_pages_that_come_one_call_at_a_time_make_whole_runs(spark, tmp_path):
     assert archived == [record(number) for number in (0, 1, 2, 3, 4, 5, 1, 2, 3, 9, 9)]
 
 
+def test_a_late_page_reads_and_writes_only_its_own_day(spark, tmp_path, capsys):
+    archive, store = RunArchive(spark, f"{tmp_path}/raw"), ReleaseStore(spark, f"{tmp_path}/store")
+    week = [page(source, run_day, 1, envelope([record(run_day)])) for source in (1, 2) for run_day in range(1, 8)]
+    archive.collect(frame(spark, "api_pages", week))
+
+    late = frame(spark, "api_pages", [page(1, 7, 2, envelope([record(8)]))])
+    other_days = tmp_path.glob("raw/runs/*/*/day=2025-10-0[1-6]/*.parquet")
+    with unreadable([*other_days, *tmp_path.glob("raw/runs/*/manifest/*.parquet")]):
+        states = daily_refresh(late, frame(spark, "roster", []), archive, store)
+        assert rows(states, "source_id", "state", "records") == bag((1, "current", 2), (2, "current", 1))
+    assert {path.name for path in tmp_path.glob("raw/runs/version=2/*/day=*")} == {"day=2025-10-07"}
+    assert spark.read.parquet(f"{tmp_path}/raw/runs/version=2/manifest").count() == 1
+    assert rows(archive.manifest(), "records", "is_latest") == {(1, False): 12, (1, True): 1, (2, True): 1}
+
+    archive.fetches(frame(spark, "api_pages", week[2:3])).explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*day#\d+ = 2025-10-03", plan)
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(source_id,1\)", plan)
+
+
 def test_offline_files_are_imported_once(spark, tmp_path):
     first = [raw_file(1, "a.json", envelope([record(1), None], count=9)), raw_file(1, "b.json", "[{")]
     second = [raw_file(1, "c.json", "7"), raw_file(1, "d.JSON", "[1]")]

@@ -8,15 +8,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyroll.cli import main
-from tallyroll.plans.collect import RunArchive
+from tallyroll.errors import WrongKey
+from tallyroll.plans.collect import FETCHES, RunArchive
 from tallyroll.plans.retention import audit_archive, purge_archive
-from tests.builders import PERSON, PERSONAL_VALUES, day, envelope, frame, page, record
+from tallyroll.storage.sealing import new_master_key
+from tests.builders import PERSON, PERSONAL_VALUES, day, envelope, frame, page, record, write_parquet
 from tests.compare import bag, rows
 from tests.faults import stopped_before_commit
 
 
-def collected(spark, folder, pages):
-    archive = RunArchive(spark, str(folder))
+def collected(spark, folder, pages, key=None):
+    archive = RunArchive(spark, str(folder), key)
     archive.collect(frame(spark, "api_pages", pages))
     return archive
 
@@ -33,6 +35,63 @@ def personal_runs(folder):
     return {(row["source_id"], row["run_at"].day) for row in personal}
 
 
+def openable_runs(spark, folder, key):
+    """The source and day of each run with a personal value that a key opens, in any version, committed or not."""
+    stored = [str(path) for path in folder.glob(f"runs/*/{FETCHES}/*/*.parquet")]
+    opened = RunArchive(spark, str(folder), key).keys.unseal(spark.read.parquet(*stored, mergeSchema=True), "body")
+    found = rows(opened.where(opened["body"].contains(PERSON)), "source_id", "run_at")
+    return {(source_id, run_at.day) for source_id, run_at in found}
+
+
+def test_a_sealed_archive_forgets_purged_runs_without_removing_a_file(spark, tmp_path, capsys):
+    first_key, second_key, third_key = (new_master_key() for _ in range(3))
+    pages = [page(1, run_day, 1, envelope([record(run_day)])) for run_day in (1, 2, 3)]
+    pages += [page(1, 2, 2, ""), page(2, 1, 1, None, status=None), page(2, 1, 1, envelope([record(9)]))]
+    with stopped_before_commit("/runs/"):
+        collected(spark, tmp_path, pages, first_key)
+    archive = collected(spark, tmp_path, pages, first_key)
+    stored = archive.fetches(archive.runs())
+    assert rows(stored) == rows(frame(spark, "api_pages", pages))
+    stored.explain("extended")
+    assert first_key not in capsys.readouterr().out
+
+    with stopped_before_commit("/keys/"):
+        purge_archive(archive, new_key=second_key)
+    for _ in range(2):
+        assert purge_archive(RunArchive(spark, str(tmp_path), first_key), new_key=second_key) == []
+    assert archive.keys.versions.committed() == [1, 3]
+    assert personal_runs(tmp_path) == set()
+    assert openable_runs(spark, tmp_path, second_key) == {(1, 3), (2, 1)}
+
+    archive = collected(spark, tmp_path, [page(1, 1, 2, envelope([record(7)]))], second_key)
+    for used_key in (first_key, second_key):
+        with pytest.raises(WrongKey):
+            purge_archive(archive, new_key=used_key)
+    purge_archive(archive, new_key=third_key)
+    assert openable_runs(spark, tmp_path, third_key) == {(1, 3), (2, 1)}
+    assert rows(RunArchive(spark, str(tmp_path)).records(), "record_id") == bag(*zip("1739"))
+
+
+def test_the_commands_insist_on_the_right_keys(spark, tmp_path):
+    for name in ("old", "new"):
+        (tmp_path / name).write_text(new_master_key() + "\n")
+    (tmp_path / "short").write_text("guessable")
+    pages = write_parquet(tmp_path / "pages.parquet", "api_pages", [page(1, 1, 1, envelope([record(1)]))])
+    collect = f"collect --pages {pages} --archive {tmp_path}/raw"
+    purge = f"purge --archive {tmp_path}/raw --keep-whole 0 --key-file {tmp_path}/old"
+    statuses = {
+        f"{collect} --key-file {tmp_path}/short": 1,
+        f"{collect} --key-file {tmp_path}/old": 0,
+        purge: 1,
+        f"{purge} --new-key-file {tmp_path}/new": 0,
+    }
+    assert {command: main(command.split()) for command in statuses} == statuses
+
+    write_parquet(tmp_path / "pages.parquet", "api_pages", [page(1, 2, 1, envelope([record(1)]))])
+    assert [main(f"{collect} {key}".split()) for key in ("", f"--key-file {tmp_path}/old")] == [1, 1]
+    assert personal_runs(tmp_path / "raw") == set()
+
+
 def test_a_stopped_purge_resumes_and_keeps_every_position(spark, tmp_path):
     odd = [None, PERSON, {"id": {"of": PERSON}, "identificacao": {"lotacao": [PERSON], "cargo": 'Técnico "A"\n'}}]
     pages = [
