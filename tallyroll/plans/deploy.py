@@ -32,6 +32,8 @@ from tallyroll.storage.versions import replacing
 
 # Which edition of a source the files with a fingerprint show.
 RECEIPT_SCHEMA = "source_id bigint, edition int, fingerprint string"
+# The states of the sources that a deployment writes anew.
+DUE = ("missing", "stale")
 
 
 @scratch_scope()
@@ -42,27 +44,30 @@ def deploy_releases(store: ReleaseStore, public_path: str) -> None:
     failed or was stopped, and for files that have gone missing since. Nothing becomes public unless the staged files of
     all rewritten sources pass validation.
     """
-    spark = store.spark
-    site = hashlib.sha256(files.qualified(spark, public_path).encode()).hexdigest()[:16]
-    public = PublicFolder(spark, public_path, f"{store.root}/deployments/{site}")
+    public = _public_folder(store, public_path)
     public.recover()
-
-    shown = materialize(source_folders(spark, public.path, SUMMARY_FILE))
-    current = store.table.newest().where("records IS NOT NULL").selectExpr(*SOURCE, "version AS edition")
-    intact = _receipts(public).join(shown, [*SOURCE, "fingerprint"], "left_semi")
-    wanted = materialize(current.join(intact, [*SOURCE, "edition"], "left"))
-    due = wanted.where("fingerprint IS NULL").drop("fingerprint")
-    withdrawn = shown.join(wanted, list(SOURCE), "left_anti")
-    if (nothing_due := due.isEmpty()) and withdrawn.isEmpty():
+    sources = materialize(_reconcile(store, public))
+    states = set(sources.select(F.collect_set("state")).first()[0])
+    if states <= {"current"}:
         return
     # The receipts are committed before the first rename, so the next call knows whatever a stop lets through.
-    with replacing(spark, public.workspace) as version:
-        receipts = wanted.where("fingerprint IS NOT NULL")
-        if not nothing_due:
-            staged = source_folders(spark, _stage_checked(store, due, version), SUMMARY_FILE)
+    with replacing(store.spark, public.workspace) as version:
+        receipts = sources.where("state = 'current'").select(*SOURCE, "edition", "fingerprint")
+        if states.intersection(DUE):
+            due = sources.where(F.col("state").isin(*DUE)).select(*SOURCE, "edition")
+            staged = source_folders(store.spark, _stage_checked(store, due, version), SUMMARY_FILE)
             receipts = receipts.union(due.join(staged, list(SOURCE)).select(receipts.columns))
         receipts.write.parquet(f"{version}/receipts")
-    public.promote(version, withdrawn)
+    public.promote(version, sources.where("state = 'withdrawn'"))
+
+
+def audit_public_folder(store: ReleaseStore, public_path: str) -> DataFrame:
+    """The `state` of each source that the public folder shows or ought to show. No release is touched.
+
+    It is 'current', 'missing' from the folder, 'withdrawn' from the store but still public, or 'stale' if its files are
+    of another release or have since been lost, added to or changed in size.
+    """
+    return _reconcile(store, _public_folder(store, public_path)).select(*SOURCE, "state")
 
 
 def stage_release_files(facts: DataFrame, summaries: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> str:
@@ -87,9 +92,24 @@ def stage_release_files(facts: DataFrame, summaries: DataFrame, folder: str, rul
     return f"{folder}/{STAGED}"
 
 
-def _receipts(public: PublicFolder) -> DataFrame:
+def _public_folder(store: ReleaseStore, path: str) -> PublicFolder:
+    site = hashlib.sha256(files.qualified(store.spark, path).encode()).hexdigest()[:16]
+    return PublicFolder(store.spark, path, f"{store.root}/deployments/{site}")
+
+
+def _reconcile(store: ReleaseStore, public: PublicFolder) -> DataFrame:
+    """Each source with its current `edition`, the `name` and `fingerprint` of its public folder, and its `state`."""
     paths = [f"{public.versions.path(version)}/receipts" for version in public.versions.committed()[-1:]]
-    return public.spark.read.schema(RECEIPT_SCHEMA).parquet(*paths)
+    receipts = store.spark.read.schema(RECEIPT_SCHEMA).parquet(*paths).withColumnRenamed("edition", "shown")
+    shown = source_folders(store.spark, public.path, SUMMARY_FILE).join(receipts, [*SOURCE, "fingerprint"], "left")
+    current = store.table.newest().where("records IS NOT NULL").selectExpr(*SOURCE, "version AS edition")
+    state = F.expr("""
+        CASE WHEN edition IS NULL THEN 'withdrawn'
+             WHEN name IS NULL THEN 'missing'
+             WHEN shown = edition THEN 'current'
+             ELSE 'stale' END
+    """)
+    return current.join(shown, list(SOURCE), "full").withColumn("state", state)
 
 
 def _stage_checked(store: ReleaseStore, sources: DataFrame, version: str) -> str:

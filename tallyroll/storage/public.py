@@ -101,22 +101,26 @@ class PublicFolder:
         return _Renames(*paths, task_files.exists, task_files.rename)
 
 
+def source_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The `name` and `source_id` of each source in a folder. Entries that no number names belong to someone else."""
+    named = task_files.list_names(spark, folder).selectExpr("name", "try_cast(name AS BIGINT) AS source_id")
+    return named.where("name = string(source_id)")
+
+
 def source_folders(spark: SparkSession, folder: str, stamp: str) -> DataFrame:
-    """What a folder really holds: the `name`, `source_id`, number of `files` and `fingerprint` of each source's folder.
+    """What a folder really holds: the `source_names`, each with a `fingerprint` of its files.
 
     The fingerprint covers the names and sizes of all files and the start of the file `stamp`, so it survives a rename.
-    Entries that are not named by a number belong to someone else.
     """
     root = files.qualified(spark, folder)
 
-    def inspect(name: str) -> Iterator[tuple]:
+    def inspect(name: str, source_id: int) -> Iterator[tuple]:
         found = task_files.contents(f"{root}/{name}", recursive=True)
         sizes = {relative: info.size for relative, info in found.items() if info.is_file}
         fingerprint = hashlib.sha256(repr(sizes).encode())
         if stamp in sizes:
             with task_files.open_file(f"{root}/{name}/{stamp}") as file:
                 fingerprint.update(file.read(STAMP_BYTES))
-        yield name, int(name), len(sizes), fingerprint.hexdigest()
+        yield name, source_id, fingerprint.hexdigest()
 
-    numbered = task_files.list_names(spark, folder).where("name = string(try_cast(name AS BIGINT))")
-    return flat_map(numbered, inspect, "name string, source_id bigint, files bigint, fingerprint string")
+    return flat_map(source_names(spark, folder), inspect, "name string, source_id bigint, fingerprint string")

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 import shutil
 
 import pytest
@@ -14,10 +15,11 @@ from tallyroll.plans import deploy
 from tallyroll.plans.publish import publish_release
 from tallyroll.plans.releases import ReleaseStore
 from tallyroll.plans.validate import validate_releases
+from tallyroll.queries.publishing import deploy_public_folder
 from tallyroll.sources import csv_pieces, folders
 from tallyroll.sources.release_files import FACT_FILE, REQUIRED_FILES, read_cells
 from tallyroll.storage.scratch import materialize
-from tests.builders import application, frame, person, published_text
+from tests.builders import application, day, envelope, frame, page, person, published_text, record, write_tables
 from tests.compare import bag, rows
 
 
@@ -58,6 +60,35 @@ def test_a_large_source_passes_validation_in_bounded_pieces(spark, deployed, tmp
     assert rows(validate_releases(files, str(tmp_path)), "verdict") == {("APROVADO",): 3}
 
 
+def test_facts_are_measured_without_shuffling_their_text(spark, deployed, capsys):
+    files = folders.read_release_files(spark, str(deployed))
+    release_checks.check_totals(files).explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not re.search("content|lines", "".join(shuffled))
+
+
+def test_three_calls_leave_each_source_its_last_good_run(spark, tmp_path):
+    def landed(run_day, page_no, body, landing_day, source_id):
+        return {**page(source_id, run_day, page_no, body), "landed_at": day(landing_day)}
+
+    one, two = envelope([record(1)]), envelope([record(1, "X/ZN"), record(2, "X/ZN")], count=3)
+    pages = [
+        *(landed(1, 1, one, 1, source_id) for source_id in (1, 2)),
+        landed(7, 1, two, 7, source_id=1),
+        landed(7, 2, one, 9, source_id=1),
+        landed(1, 2, "<html>", 9, source_id=2),
+    ]
+    found = deploy_public_folder(spark, write_tables(tmp_path, api_pages=pages, roster=[person(1)] * 4))
+    assert rows(found.drop("header")) == bag(
+        (1, FACT_FILE, "Vigilante", 3, None),
+        (1, "agg_campus_mes.csv", "ZN", 2, 0),
+        (1, "agg_campus_mes.csv", "RE", 1, 4),
+        (1, "agg_cargo_nivel.csv", "Vigilante", 3, None),
+        (1, "agg_institucional_mes.csv", "", 3, 4),
+        (1, "agg_summary.json", "Vigilante", 3, 4),
+    )
+
+
 def test_all_files_agree_on_labels_that_lose_a_line_break(deployed):
     (unit,) = csv_rows(deployed / "1/agg_campus_mes.csv")
     assert (unit["campus"], unit["total_processos"], unit["total_ativos"]) == ("A B", "2", "1")
