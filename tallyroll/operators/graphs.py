@@ -54,6 +54,27 @@ def follow_links(links: DataFrame, scope: Sequence[str] = (), hint: Hint = _no_h
             return reduce(DataFrame.union, ended_paths, open_paths)
 
 
+def walk(starts: DataFrame, links: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each `node` on the path from its scope's one start, with the `hops` to its first visit. A loop ends the path.
+
+    Links are as in `follow_links`. Each pass doubles both the known stretch of every path and the length of a jump.
+    """
+    open_paths, jumps, length = starts.withColumn("hops", F.lit(0).cast("bigint")), links, 1
+    ended_paths: list[DataFrame] = []
+    while not open_paths.isEmpty():
+        jumps = materialize(jumps)
+        onward = open_paths.join(jumps, [*scope, "node"]).selectExpr(*scope, "target", f"hops + {length}")
+        paths = materialize(open_paths.union(onward).groupBy(*scope, "node").agg(F.min("hops").alias("hops")))
+        length *= 2
+        going_on = paths.where(F.col("hops") == length - 1).select(*scope)
+        ended_paths.append(paths.join(going_on, list(scope), "left_anti"))
+        open_paths = paths.join(going_on, list(scope), "left_semi")
+        second = jumps.selectExpr(*scope, "node AS target", "target AS beyond")
+        doubled = jumps.join(going_on, list(scope), "left_semi").join(second, [*scope, "target"])
+        jumps = doubled.selectExpr(*scope, "node", "beyond AS target")
+    return reduce(DataFrame.union, ended_paths, open_paths)
+
+
 def connected_components(edges: DataFrame, hint: Hint = _no_hint) -> DataFrame:
     """Map each `node` to the smallest node of its component, the `leader`. Leaders themselves get no row.
 
