@@ -299,6 +299,12 @@ def content_report(files: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, reports)
 
 
+def fact_schema_report(files: DataFrame) -> DataFrame:
+    """Whether the fact table can be loaded into a shared table, in the shape of the other reports."""
+    columns = check_release_schema(files).where(F.col("file_name") == FACT_FILE)
+    return _findings(columns, "'schema'", "column_name", "present", "bad_values")
+
+
 def release_verdicts(report: DataFrame) -> DataFrame:
     """One flag per check and one verdict for each release of a report. A check that did not run is null."""
 

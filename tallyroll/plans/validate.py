@@ -22,15 +22,20 @@ def validate_releases(files: DataFrame, reports: str) -> DataFrame:
     A release with a missing or empty file fails at once, and its other files are not parsed. The rest get
     all checks, even after one has failed. Small cells are reported by their own check and never fail a release.
     """
-    presence = materialize(presence_report(files))
-    complete = files.join(presence.where("NOT passed").select("release_id"), "release_id", "left_anti")
-    content = content_report(materialize(measure_files(complete, *CONTENT_MEASURES)))
-    report = presence.union(materialize(content))
+    presence, measured = measure_releases(files)
+    report = presence.union(materialize(content_report(measured)))
     with replacing(files.sparkSession, reports) as folder:
         report.where("NOT passed").drop("passed").write.parquet(f"{folder}/failed_checks")
     return release_verdicts(report)
 
 
+def measure_releases(files: DataFrame, *more: str) -> tuple[DataFrame, DataFrame]:
+    """The stored report on presence, and the stored content measures, and any `more`, of the releases that pass it."""
+    presence = materialize(presence_report(files))
+    complete = files.join(presence.where("NOT passed").select("release_id"), "release_id", "left_anti")
+    return presence, materialize(measure_files(complete, *CONTENT_MEASURES, *more))
+
+
 def load_dashboard(files: DataFrame, reports: str) -> DataFrame:
     """The headline figures of each release. Those without a readable summary are listed under `reports`."""
     releases = materialize(headline_figures(files))
