@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyroll.errors import CheckFailed
 from tallyroll.operators.facts import project_allowlist
+from tallyroll.operators.page_chains import check_page_chains
 from tallyroll.operators.release_checks import PASSED
 from tallyroll.operators.runs import Snapshots, landed_snapshots
 from tallyroll.plans.collect import FileArchive, RunArchive
 from tallyroll.plans.dated_release import publish_dated_release
-from tallyroll.plans.deploy import deploy_releases
+from tallyroll.plans.deploy import audit_public_folder, deploy_releases
+from tallyroll.plans.downloads import publish_fact_downloads
+from tallyroll.plans.pool import ReleasePool
 from tallyroll.plans.process import process_latest_files
 from tallyroll.plans.publish import publish_dated_facts, publish_release
 from tallyroll.plans.records import RecordHistory, StandingRecords
@@ -29,6 +32,7 @@ from tallyroll.queries import catalog
 from tallyroll.rules import DEFAULT_RULES, Rules
 from tallyroll.session import build_session
 from tallyroll.sources.folders import read_pages, read_raw_files, read_release_files, read_roster
+from tallyroll.sources.snapshot_files import Naming
 from tallyroll.sources.tables import read_parquet
 from tallyroll.storage.files import mark_public, require_private
 from tallyroll.storage.public import PublicFolder
@@ -46,14 +50,19 @@ Command = Callable[[SparkSession, Namespace], None]
 OPTIONS = {
     "archive": "private folder for raw snapshots and tables with raw ids",
     "data-dir": "folder or .parquet table to read",
+    "dated-prefix": f"how the names of dated raw files start; by default {Naming.dated_prefix}",
     "events": "Parquet table of status events",
     "every": 'keep running and poll at this interval, such as "1 minute"; by default stop when caught up',
     "file-name": "prefer each source's file of this name to its latest",
     "input": "process this one JSON file instead of searching --raw-dir",
     "keep-whole": "how many of each source's newest complete runs keep all their fields; by default 1",
+    "key-file": "local file with the key, of at least 32 random characters, under which the archive is sealed",
     "landing": "folder in which Parquet files of the input table arrive",
+    "latest-name": f"name of the raw file that is a copy of the latest snapshot; by default {Naming.latest}",
     "master": "Spark master; by default that of spark-submit",
     "max-files": "most input files to take in one batch",
+    "multiline": "let quoted CSV cells span lines",
+    "new-key-file": "local file with the key that a sealed archive has after the purge; destroy the old one then",
     "output": "folder to write to; with --store, the public folder, which holds only checked, current files",
     "pages": ".parquet table of landed API pages, or folder of <source>/<yyyyMMdd_HHmmss>/page_<n>.json files",
     "raw-dir": "folder or .parquet table of raw snapshot files",
@@ -79,6 +88,18 @@ def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_pages(spark, args.pages)
 
 
+def _archive(spark: SparkSession, args: Namespace) -> RunArchive:
+    return RunArchive(spark, args.archive, _read_key(args.key_file))
+
+
+def _read_key(path: str | None) -> str | None:
+    return None if path is None else Path(path).read_text(encoding="utf-8").strip()
+
+
+def _handed_in(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_release_files(spark, args.data_dir, args.source_id, args.multiline)
+
+
 def _store(spark: SparkSession, args: Namespace) -> ReleaseStore:
     return ReleaseStore(spark, args.store, args.rules)
 
@@ -89,7 +110,7 @@ def _dated_inputs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Data
 
 
 def _snapshots(spark: SparkSession, args: Namespace) -> Snapshots:
-    return landed_snapshots(_pages(spark, args)) if args.pages else RunArchive(spark, args.archive).snapshots()
+    return landed_snapshots(_pages(spark, args)) if args.pages else _archive(spark, args).snapshots()
 
 
 def _log_outcomes(subject: str, report: DataFrame, column: str) -> dict[str, int]:
@@ -101,17 +122,25 @@ def _log_outcomes(subject: str, report: DataFrame, column: str) -> dict[str, int
 
 def collect(spark: SparkSession, args: Namespace) -> None:
     """Archive the complete runs among the landed pages."""
-    archive = RunArchive(spark, args.archive)
+    archive = _archive(spark, args)
     archive.collect(_pages(spark, args))
     _log_outcomes("runs", archive.runs(), "verdict")
 
 
+def check_chains(spark: SparkSession, args: Namespace) -> None:
+    """Follow each run's next links and report where they end; fail if one names a lost page."""
+    with replacing(spark, args.reports) as folder:
+        chains = write_table(check_page_chains(_pages(spark, args)), f"{folder}/page_chains")
+    if "lost_page" in _log_outcomes("runs", chains, "verdict"):
+        raise CheckFailed(f"pages are lost; see {folder}/page_chains")
+
+
 def purge(spark: SparkSession, args: Namespace) -> None:
-    """Strip superseded runs of personal fields, print the folders left to remove, and fail while there are any."""
-    archive = RunArchive(spark, args.archive)
+    """Erase the personal fields of superseded runs; without keys, fail until the folders printed are removed."""
+    archive = _archive(spark, args)
     if not archive.table.exists():
         raise CheckFailed(f"no run has been archived in {args.archive}")
-    if obsolete := purge_archive(archive, args.keep_whole):
+    if obsolete := purge_archive(archive, args.keep_whole, _read_key(args.new_key_file)):
         print(*obsolete, sep="\n")
         raise CheckFailed("the folders listed are no longer read and may hold raw copies; remove them")
 
@@ -129,7 +158,8 @@ def process(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit("process needs --input or --raw-dir")
     files = read_raw_files(spark, args.input or args.raw_dir, args.source_id)
     pinned = args.input.rpartition("/")[2] if args.input else args.file_name
-    report = process_latest_files(files, _roster(spark, args), _store(spark, args), args.reports, pinned)
+    naming = Naming(args.latest_name, args.dated_prefix)
+    report = process_latest_files(files, _roster(spark, args), _store(spark, args), args.reports, pinned, naming)
     if "processed" not in _log_outcomes("sources", report, "status"):
         raise CheckFailed("no source has usable input")
     deploy_releases(_store(spark, args), args.output)
@@ -151,6 +181,12 @@ def publish_facts(spark: SparkSession, args: Namespace) -> None:
     publish_dated_facts(*_dated_inputs(spark, args), rules=args.rules)
 
 
+def publish_downloads(spark: SparkSession, args: Namespace) -> None:
+    """Publish each source's fact table as one CSV file, with a catalogue of sizes and checksums."""
+    public = PublicFolder(spark, args.output, f"{args.store}/downloads")
+    publish_fact_downloads(_records(spark, args), public, rules=args.rules)
+
+
 def deploy(spark: SparkSession, args: Namespace) -> None:
     """Serve a store's current releases as the five files that publishers exchange, in a folder per source."""
     store = _store(spark, args)
@@ -159,22 +195,35 @@ def deploy(spark: SparkSession, args: Namespace) -> None:
     deploy_releases(store, args.output)
 
 
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """Compare what a public folder really holds with the store; fail unless every source is current."""
+    sources = audit_public_folder(_store(spark, args), args.output)
+    if set(_log_outcomes("sources", sources, "state")) - {"current"}:
+        raise CheckFailed(f"{args.output} differs from the store; deploy to mend it")
+
+
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Check handed-in releases; fail unless there is one and all pass."""
-    verdicts = validate_releases(read_release_files(spark, args.data_dir, args.source_id), args.reports)
+    verdicts = validate_releases(_handed_in(spark, args), args.reports)
     if set(_log_outcomes("releases", verdicts, "verdict")) != {PASSED}:
         raise CheckFailed(f"not every release passed; see {VersionedFolder(spark, args.reports).current()}")
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Write the headline figures of handed-in releases."""
-    files = read_release_files(spark, args.data_dir, args.source_id)
-    load_dashboard(files, args.reports).write.parquet(args.output)
+    load_dashboard(_handed_in(spark, args), args.reports).write.parquet(args.output)
+
+
+def pool(spark: SparkSession, args: Namespace) -> None:
+    """Load the facts of valid handed-in releases into one table, and quarantine the others."""
+    pooled = ReleasePool(spark, args.output)
+    pooled.load(_handed_in(spark, args))
+    _log_outcomes("releases loaded", pooled.releases(), "loaded")
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """The whole daily job: collect, anonymise, aggregate, validate and publish."""
-    store, archive = _store(spark, args), RunArchive(spark, args.archive)
+    store, archive = _store(spark, args), _archive(spark, args)
     states = daily_refresh(_pages(spark, args), _roster(spark, args), archive, store)
     _log_outcomes("runs", archive.runs(), "verdict")
     _log_outcomes("sources", states, "state")
@@ -184,7 +233,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 def restate(spark: SparkSession, args: Namespace) -> None:
     """Republish the releases that a new roster or new rules affect, and report the counts that moved."""
     store = _store(spark, args)
-    revisions = restate_releases(RunArchive(spark, args.archive), _roster(spark, args), store)
+    revisions = restate_releases(_archive(spark, args), _roster(spark, args), store)
     with replacing(spark, args.reports) as folder:
         _log_outcomes("counts", write_table(revisions, f"{folder}/revisions"), "change")
     deploy_releases(store, args.output)
@@ -237,17 +286,25 @@ def _streaming(job_type: type[StreamJob]) -> Command:
 
 # Each command with its required and its optional options.
 COMMANDS: dict[str, tuple[Command, str, str]] = {
-    "collect": (collect, "pages archive", ""),
-    "purge": (purge, "archive", "keep-whole"),
+    "collect": (collect, "pages archive", "key-file"),
+    "check-chains": (check_chains, "pages reports", ""),
+    "purge": (purge, "archive", "keep-whole key-file new-key-file"),
     "import": (import_files, "raw-dir archive", "source-id"),
-    "process": (process, "store output reports", "raw-dir input file-name roster source-id rules"),
+    "process": (
+        process,
+        "store output reports",
+        "raw-dir input file-name latest-name dated-prefix roster source-id rules",
+    ),
     "publish": (publish, "records store output", "roster source-id rules"),
     "publish-dated": (publish_dated, "records events store output", "rules"),
     "publish-facts": (publish_facts, "records events store output", "rules"),
+    "publish-downloads": (publish_downloads, "records store output", "rules"),
     "deploy": (deploy, "store output", "rules"),
-    "validate": (validate, "data-dir reports", ""),
-    "dashboard": (dashboard, "data-dir reports output", ""),
-    "refresh": (refresh, "pages archive store output", "roster source-id rules"),
+    "audit": (audit, "store output", ""),
+    "validate": (validate, "data-dir reports", "multiline"),
+    "dashboard": (dashboard, "data-dir reports output", "multiline"),
+    "pool": (pool, "data-dir output", "multiline"),
+    "refresh": (refresh, "pages archive store output", "key-file roster source-id rules"),
     "restate": (restate, "archive store output reports", "roster source-id rules"),
     "backfill": (backfill, "store", "pages archive roster source-id rules"),
     "merge": (merge, "archive", "pages records"),
@@ -276,16 +333,17 @@ def _read_rules(path: str) -> Rules:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    converters = {"rules": _read_rules, "source-id": int, "max-files": int, "keep-whole": int}
+    kinds = dict.fromkeys(["source-id", "max-files", "keep-whole"], {"type": int})
+    kinds |= {"rules": {"type": _read_rules}, "multiline": {"action": "store_true"}}
     parser = argparse.ArgumentParser(prog="tallyroll", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, required, optional) in COMMANDS.items():
         command = commands.add_parser(name, help=_summary_line(run), description=_summary_line(run))
         for option in (*required.split(), *optional.split(), "master"):
-            command.add_argument(
-                f"--{option}", type=converters.get(option), required=option in required.split(), help=OPTIONS[option]
-            )
-        command.set_defaults(run=run, rules=DEFAULT_RULES, source_id=1, keep_whole=1)
+            is_required = option in required.split()
+            command.add_argument(f"--{option}", required=is_required, help=OPTIONS[option], **kinds.get(option, {}))
+        command.set_defaults(run=run, rules=DEFAULT_RULES, source_id=1, keep_whole=1, key_file=None)
+        command.set_defaults(latest_name=Naming.latest, dated_prefix=Naming.dated_prefix)
 
     named = commands.choices["query"]
     named.add_argument("name", choices=catalog(), metavar="name", help="one of the queries below")

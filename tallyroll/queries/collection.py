@@ -7,12 +7,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyroll.keys import ALLOWED_FIELDS, RUN
-from tallyroll.operators import history, runs
+from tallyroll.operators import history, page_chains, runs
 from tallyroll.plans import process
 from tallyroll.plans.collect import FileArchive, RunArchive
 from tallyroll.plans.records import RecordHistory, StandingRecords
-from tallyroll.plans.retention import audit_archive, purge_archive
-from tallyroll.queries.inputs import records
+from tallyroll.plans.retention import audit_archive
+from tallyroll.queries.inputs import purged_archive, records
 from tallyroll.sources import snapshot_files
 from tallyroll.sources.pages import describe_pages, parse_fetches, select_answers
 from tallyroll.sources.records import field_paths
@@ -42,6 +42,11 @@ def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*RUN, "pages", "received", "declared", "verdict")
 
 
+def check_page_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each run's chain of next links ends, which names a lost page even if the source declares no count."""
+    return page_chains.check_page_chains(_pages(spark, data_dir))
+
+
 def collect_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the accepted runs for later reprocessing, and list them with each source's newest marked."""
     archive = RunArchive(spark, scratch_folder(spark))
@@ -51,10 +56,7 @@ def collect_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_raw_archive(spark: SparkSession, data_dir: str, keep_whole: int = 1) -> DataFrame:
     """What the archive keeps of each record once all but each source's newest runs have lost their personal fields."""
-    archive = RunArchive(spark, scratch_folder(spark))
-    archive.collect(_pages(spark, data_dir))
-    purge_archive(archive, keep_whole)
-    return audit_archive(archive)
+    return audit_archive(purged_archive(_pages(spark, data_dir), scratch_folder(spark), keep_whole))
 
 
 def import_offline_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading and validating the releases that outside publishers hand in."""
+"""Reading, validating and pooling the releases that outside publishers hand in."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyroll.operators import published, release_checks
 from tallyroll.plans import validate
+from tallyroll.plans.pool import ReleasePool, count_across_releases
 from tallyroll.sources.release_files import read_cells
 from tallyroll.sources.tables import read_table
 from tallyroll.storage.scratch import scratch_folder
@@ -15,6 +16,12 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "release_files")
 
 
+def _pool(spark: SparkSession, data_dir: str) -> ReleasePool:
+    pool = ReleasePool(spark, scratch_folder(spark))
+    pool.load(_files(spark, data_dir))
+    return pool
+
+
 def read_release_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every handed-in table, so that files with different headers can be queried together."""
     return read_cells(_files(spark, data_dir))
@@ -88,3 +95,14 @@ def reconcile_unit_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate for handed-in releases: which checks each passes, and whether it may be shown."""
     return validate.validate_releases(_files(spark, data_dir), scratch_folder(spark))
+
+
+def pool_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which jobs ask for which levels across all publishers whose releases can be trusted."""
+    return count_across_releases(_pool(spark, data_dir).facts())
+
+
+def quarantine_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each publisher must mend, file by file, before its release can join the pool."""
+    failed = _pool(spark, data_dir).quarantine().groupBy("release_id", "check", "file_name")
+    return failed.count().withColumnRenamed("count", "failures")

@@ -6,11 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyroll.errors import CheckFailed
 from tallyroll.operators.adoption import spelling_tally, tally
 from tallyroll.operators.facts import project_allowlist
+from tallyroll.plans.collect import RunArchive
+from tallyroll.plans.retention import purge_archive
 from tallyroll.sources.tables import read_table
 from tallyroll.storage.public import PublicFolder
 from tallyroll.storage.scratch import scratch_folder
+from tallyroll.storage.sealing import new_master_key
 
 # Named queries that show pseudonyms use this salt so that their results can be reproduced. It protects
 # nothing; releases draw a secret one.
@@ -23,6 +27,15 @@ def trial_folder(spark: SparkSession) -> PublicFolder:
     return PublicFolder(spark, f"{root}/public", f"{root}/workspace")
 
 
+def purged_archive(pages: DataFrame, root: str, keep_whole: int) -> RunArchive:
+    """A sealed archive of the pages after a purge. Its first key, which could open the purged runs, is kept nowhere."""
+    archive = RunArchive(pages.sparkSession, root, new_master_key())
+    archive.collect(pages)
+    if left := purge_archive(archive, keep_whole, new_master_key()):
+        raise CheckFailed(f"raw copies are left in {', '.join(left)}")
+    return archive
+
+
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allowed fields of all applications."""
     return project_allowlist(read_table(spark, data_dir, "applications"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyroll.keys import CATEGORIES, JOB, UNIT
 from tallyroll.operators import linked_tables, privacy, suppression
+from tallyroll.operators.hidden_ranges import hidden_ranges
 from tallyroll.operators.runs import landed_snapshots
 from tallyroll.plans.publish import publish_suppressed
 from tallyroll.queries.inputs import EXAMPLE_SALT, full_tally, label_tally, record_tally, records, trial_folder
@@ -50,6 +51,11 @@ def suppress_small_job_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_suppressed(table, records(spark, data_dir), trial_folder(spark))
 
 
+def audit_suppressed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reader can work out about each hidden job-by-level count from the published totals; for internal use."""
+    return hidden_ranges(record_tally(spark, data_dir, *JOB, "level"))
+
+
 def protect_linked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of every release's crosstab that can be shown without subtraction giving a small count away."""
     snapshots = landed_snapshots(read_table(spark, data_dir, "api_pages"))

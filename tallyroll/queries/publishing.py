@@ -12,11 +12,10 @@ from tallyroll.operators import summary
 from tallyroll.operators.exchange import label_totals
 from tallyroll.operators.facts import build_fact
 from tallyroll.operators.runs import landed_snapshots
-from tallyroll.plans import dated_release, process, publish, refresh
+from tallyroll.plans import dated_release, deploy, downloads, process, publish, refresh
 from tallyroll.plans.collect import RunArchive
-from tallyroll.plans.deploy import deploy_releases, stage_release_files
 from tallyroll.plans.releases import ReleaseStore, release_tally
-from tallyroll.queries.inputs import EXAMPLE_SALT, records, trial_folder
+from tallyroll.queries.inputs import EXAMPLE_SALT, purged_archive, records, trial_folder
 from tallyroll.sources.folders import read_release_files
 from tallyroll.sources.tables import read_table
 from tallyroll.storage.scratch import materialize, scratch_folder
@@ -47,8 +46,13 @@ def export_release_files(spark: SparkSession, data_dir: str, salt: str | None =
     applications = records(spark, data_dir)
     dimensions = release_tally(applications, _roster(spark, data_dir))
     summaries = materialize(summary.summary_document(dimensions, EXAMPLE_COLLECTED_AT, EXAMPLE_GENERATED_AT))
-    staged = stage_release_files(materialize(build_fact(applications, salt)), summaries, scratch_folder(spark))
-    return read_release_files(spark, staged)
+    facts = materialize(build_fact(applications, salt))
+    return read_release_files(spark, deploy.stage_release_files(facts, summaries, scratch_folder(spark)))
+
+
+def publish_fact_downloads(spark: SparkSession, data_dir: str, salt: str | None = EXAMPLE_SALT) -> DataFrame:
+    """Publish each source's facts as one file to link to, and list the sizes and checksums that verify a download."""
+    return downloads.publish_fact_downloads(records(spark, data_dir), trial_folder(spark), salt)
 
 
 def summary_document(
@@ -94,10 +98,20 @@ def deploy_public_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     calls_before = sum((F.col("landed_at") >= F.lit(time)).cast("int") for time in EXAMPLE_CALL_TIMES)
     for call in range(len(EXAMPLE_CALL_TIMES) + 1):
         refresh.daily_refresh(pages.where(calls_before == call), _roster(spark, data_dir), archive, store)
-        deploy_releases(store, public)
+        deploy.deploy_releases(store, public)
     return label_totals(read_release_files(spark, public))
 
 
+def audit_public_folder(spark: SparkSession, data_dir: str, deployed_at: datetime = EXAMPLE_CALL_TIMES[0]) -> DataFrame:
+    """Which sources a site shows wrongly by now, if the refreshes went on and its deployments stopped."""
+    pages, archive = read_table(spark, data_dir, "api_pages"), RunArchive(spark, scratch_folder(spark))
+    store, public, is_early = _new_store(spark), scratch_folder(spark), F.col("landed_at") < F.lit(deployed_at)
+    refresh.daily_refresh(pages.where(is_early), _roster(spark, data_dir), archive, store)
+    deploy.deploy_releases(store, public)
+    refresh.daily_refresh(pages.where(~is_early), _roster(spark, data_dir), archive, store)
+    return deploy.audit_public_folder(store, public)
+
+
 def restate_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which published counts move when the roster arrives, and which when levels are then read strictly."""
     roster, archive, store = _roster(spark, data_dir), RunArchive(spark, scratch_folder(spark)), _new_store(spark)
@@ -115,3 +129,11 @@ def backfill_release_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = refresh.ReleaseHistory(spark, scratch_folder(spark))
     history.backfill(landed_snapshots(read_table(spark, data_dir, "api_pages")), _roster(spark, data_dir))
     return history.versions()
+
+
+def rebuild_purged_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show that erasure loses no figure: purge every run, then rebuild all releases from the archive without a key."""
+    root, history = scratch_folder(spark), refresh.ReleaseHistory(spark, scratch_folder(spark))
+    purged_archive(read_table(spark, data_dir, "api_pages"), root, keep_whole=0)
+    history.backfill(RunArchive(spark, root).snapshots(), _roster(spark, data_dir))
+    return history.versions()

@@ -14,6 +14,7 @@ SELECT source_id, run_at, page_no, attempts, fetch_id, fetched_at, url,
     END AS shape,
     list_concat(json_extract(document, '$[*]'), json_extract(document, '$.results[*]')) AS elements,
     coalesce(len(elements), 0) AS records,
+    if(json_type(document, '$.next') = 'VARCHAR', nullif(document ->> 'next', ''), NULL) AS link,
     if(json_type(document, '$.count') LIKE '%BIGINT', try_cast(document ->> 'count' AS BIGINT), NULL) AS declared
 FROM (SELECT source_id, run_at, page_no, count(DISTINCT fetch_id) AS attempts FROM api_pages GROUP BY ALL)
 LEFT JOIN answers USING (source_id, run_at, page_no)

@@ -99,6 +99,8 @@ def test_csv_rosters(spark, tmp_path):
         (f"publish-dated {DATED_INPUTS} {{folders}}", "site/dated_release/agg_campus_mes.csv"),
         (f"publish-facts {DATED_INPUTS} {{folders}}", "site/dated_fact"),
         ("dashboard --data-dir {data}/release_files.parquet --reports {out} --output {out}/cards", "cards"),
+        ("pool --data-dir {data}/release_files.parquet --multiline --output {out}", "version=1/quarantine"),
+        ("check-chains --pages {data}/api_pages.parquet --reports {out}", "version=1/page_chains"),
         ("refresh --pages {data}/api_pages.parquet --archive {out}/raw {folders}", "store/version=1/fact"),
         ("backfill --pages {data}/api_pages.parquet --store {out}", "version=1/units"),
         ("merge --pages {data}/api_pages.parquet --archive {out}", "standing_records/version=1/rows"),
