@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,16 @@ PHRASE_END = re.compile(r"[.!?:;|·] ")
 MARKUP_WEIGHT = 3
 # Elements that give an article's text its shape, as opposed to those that divide a page.
 PROSE_TAGS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A division that opens with nothing but one of these captions is furniture, whatever its markup says.
+FURNITURE_CAPTION = re.compile(
+    r"""[\W\d]*(?: advert(?:isement)?s? | sponsored(?:\ \w+)? | (?:reader\ )?comments? | replies | responses
+                 | leave\ a\ (?:comment|reply) | related(?:\ (?:articles|posts|stories))? | share\ this(?:\ \w+)?
+    )[\W\d]*""",
+    re.IGNORECASE | re.VERBOSE,
+)
+# A caption or byline is no longer than this.
+LABEL_CHARS = 60
 # When the article is sought, repeated text counts this much. It decides only on a page that has little else.
 REPEATED_WEIGHT = 0.05
 # The article is the first place after the headline that has this share of the fullest place's text.
@@ -34,7 +44,8 @@ class Passage(NamedTuple):
     """A block outside the declared furniture.
 
     `slot` identifies its path of tags and classes. `container` spans the elements of the page's division that it lies
-    in, and `region` is the position of the declared article or main part around it, else 0.
+    in, whose tag and classes are `division`. `region` is the position of the declared article or main part around it,
+    else 0. It `is_title` if it makes up most of the page's title.
     """
 
     text: str
@@ -42,10 +53,12 @@ class Passage(NamedTuple):
     element: int
     slot: int
     container: range
+    division: str
     region: int
     in_article: bool
     links: int
     own_chars: int
+    is_title: bool
 
     @property
     def is_link(self) -> bool:
@@ -54,35 +67,38 @@ class Passage(NamedTuple):
 
 def passages(layout: Layout) -> list[Passage]:
     """The blocks that markup does not declare to be furniture. A wrapper of the article is none, whatever its name."""
-    elements, blocks = layout
-    chars, ends = [0] * len(elements), list(range(1, len(elements) + 1))
-    for block in blocks:
+    elements, blocks, title = layout
+    chars, ends, firsts = [0] * len(elements), list(range(1, len(elements) + 1)), [len(blocks)] * len(elements)
+    for number, block in enumerate(blocks):
         chars[block.element] += len(block.text)
+        firsts[block.element] = min(firsts[block.element], number)
     page_chars, headed, wraps = sum(chars), [element.tag == "h1" for element in elements], [False] * len(elements)
     for at in range(len(elements) - 1, 0, -1):
         parent, tag, _, role = elements[at]
         wraps[at] |= role == MAIN or headed[at] and (tag == ARTICLE or role == FURNITURE and 2 * chars[at] > page_chars)
         chars[parent], ends[parent] = chars[parent] + chars[at], max(ends[parent], ends[at])
         headed[parent], wraps[parent] = headed[parent] or headed[at], wraps[parent] or wraps[at]
+        firsts[parent] = min(firsts[parent], firsts[at])
 
-    places = {0: (0, range(len(elements)), 0, False)}
+    captioned = {at for at in _captioned(layout, firsts, chars) if not headed[at]}
+    places = {0: (0, range(len(elements)), "", 0, False)}
     for at, (parent, tag, label, role) in enumerate(elements):
         if at and parent in places:
-            slot, container, region, in_article = places[parent]
+            slot, container, division, region, in_article = places[parent]
             # An article inside another is a comment on it, and a header inside one holds its headline.
             is_content = {None: True, ARTICLE: not in_article, HEADER: region and headed[at]}
-            if wraps[at] or is_content.get(role):
+            if wraps[at] or is_content.get(role) and at not in captioned:
                 opens_article = ARTICLE in (tag, role)
                 places[at] = (
                     xxh3_64_intdigest(label, slot),
-                    container if tag in PROSE_TAGS else range(at, ends[at]),
+                    *((container, division) if tag in PROSE_TAGS else (range(at, ends[at]), label)),
                     at if opens_article or role == MAIN and not in_article else region,
                     in_article or opens_article,
                 )
     return [
-        Passage(text, elements[element].tag, element, *places[element], links, max(len(text) - link_chars, 0))
-        for text, element, links, link_chars in blocks
-        if element in places
+        Passage(text, elements[at].tag, at, *places[at], links, max(len(text) - linked, 0), _is_most_of(text, title))
+        for text, at, links, linked in blocks
+        if at in places
     ]
 
 
@@ -100,9 +116,10 @@ def token_stream(page: Sequence[Passage]) -> Ragged:
 def article_passages(page: Sequence[Passage], repeats: Sequence[int], host_pages: int) -> list[Passage]:
     """The article among a page's passages. `repeats` has the number of the host's pages that share each, or 0."""
     weights = [passage.own_chars * (REPEATED_WEIGHT if pages else 1) for passage, pages in zip(page, repeats)]
-    headlines = [at for at, passage in enumerate(page) if passage.tag == "h1" and not repeats[at]]
+    unique = [at for at in range(len(page)) if not repeats[at]]
+    headlines = [at for at in unique if page[at].tag == "h1"] or [at for at in unique if page[at].is_title]
     scope = _declared_scope(page, weights) or _densest_scope(page, weights, headlines)
-    scope = [at for at in scope if not _is_in_menu(page, at)]
+    scope = [at for at in _before_cards(page, scope, weights, headlines) if not _is_in_menu(page, at)]
 
     repeated_chars = sum(len(page[at].text) for at in scope if repeats[at])
     is_mostly_repeated = 2 * repeated_chars > sum(len(page[at].text) for at in scope)
@@ -118,6 +135,22 @@ def article_passages(page: Sequence[Passage], repeats: Sequence[int], host_pages
     return [page[at] for at in scope if is_copy or not repeats[at] or not is_boilerplate(at)]
 
 
+def _is_most_of(text: str, title: str) -> bool:
+    return 2 * len(text) >= len(title) and text in title
+
+
+def _captioned(layout: Layout, firsts: Sequence[int], chars: Sequence[int]) -> Iterator[int]:
+    """The divisions that a caption of furniture opens. Only a heading can speak for most of a page."""
+    elements = layout.elements
+    for number, (text, at, links, _) in enumerate(layout.blocks):
+        if len(text) <= LABEL_CHARS and not links and FURNITURE_CAPTION.fullmatch(text):
+            max_chars = chars[0] if elements[at].tag in HEADINGS else chars[0] / 2
+            while chars[at] == len(text) and elements[at].tag in PROSE_TAGS:
+                at = elements[at].parent
+            if firsts[at] == number and elements[at].tag in ("div", "section") and chars[at] <= max_chars:
+                yield at
+
+
 def _declared_scope(page: Sequence[Passage], weights: Sequence[float]) -> list[int]:
     """The articles that have a headline, else the declared regions with substantial text, if they have the most."""
     chosen = {passage.region for passage in page if passage.in_article and passage.tag == "h1"}
@@ -129,23 +162,58 @@ def _declared_scope(page: Sequence[Passage], weights: Sequence[float]) -> list[i
     return [at for at, passage in enumerate(page) if passage.region and passage.region in chosen]
 
 
-def _densest_scope(page: Sequence[Passage], weights: Sequence[float], headlines: Sequence[int]) -> range:
+def _densest_scope(page: Sequence[Passage], weights: Sequence[float], headlines: list[int]) -> range:
     """From the headline to the end of the elements in which the unique text lies."""
     if not page:
         return range(0)
     start = headlines[0] if headlines else 0
-    by_slot = _totals([passage.slot for passage in page[start:]], weights[start:])
-    if headlines and len(by_slot) > 1:
-        del by_slot[page[start].slot]
-    enough = max(by_slot.values()) * (SUBSTANTIAL if headlines else 1)
-    slot = next(slot for slot, weight in by_slot.items() if weight >= enough)
-    containers = [passage.container for passage in page[start:] if passage.slot == slot]
-    holds_headline = bool(headlines) and page[start].element in containers[0]
-    elements = range(containers[0].start, containers[0 if holds_headline else -1].stop)
+    body = [page[at] for at in _body(page, range(start, len(page)), weights, headlines)]
+    # Beside the division with the headline, others that have no class to tell by are the page's other columns.
+    stands_alone = bool(headlines) and page[start].element in body[0].container and " " not in body[0].division
+    elements = range(body[0].container.start, body[0 if stands_alone else -1].container.stop)
     inside = [at for at, passage in enumerate(page) if passage.element in elements]
     return range(start if headlines else inside[0], inside[-1] + 1)
 
 
+def _body(page: Sequence[Passage], scope: Sequence[int], weights: Sequence[float], headlines: list[int]) -> list[int]:
+    """The passages in the slot of the article's running text. Without a headline, that is the fullest one."""
+    sought = [at for at in scope if at not in headlines[:1]] or scope
+    by_slot = _totals([page[at].slot for at in sought], [weights[at] for at in sought])
+    enough = max(by_slot.values()) * (SUBSTANTIAL if headlines else 1)
+    slot = next(slot for slot, weight in by_slot.items() if weight >= enough)
+    return [at for at in scope if page[at].slot == slot]
+
+
+def _before_cards(
+    page: Sequence[Passage], scope: Sequence[int], weights: Sequence[float], headlines: list[int]
+) -> Sequence[int]:
+    """The scope up to the first comment or teaser after the running text, and without the heading over that.
+
+    A `div` there is such a card on two of three signs: it opens with a byline or link, it is one of several alike, and
+    the text before it is more than a lead paragraph.
+    """
+    if len({page[at].container for at in scope}) < 2:
+        return scope
+    body = _body(page, scope, weights, headlines)
+    last = page[body[-1]].element
+    boxed = [at for at in scope if at > body[-1] and page[at].division.partition(" ")[0] == "div"]
+    boxed = [at for at in boxed if last not in page[at].container and page[at].tag not in ("pre", "figcaption")]
+    sizes, boxes = Counter(page[at].container for at in boxed), defaultdict(set)
+    for at in boxed:
+        boxes[page[at].slot].add(page[at].container)
+
+    def opens_card(at: int) -> bool:
+        passage = page[at]
+        is_byline = passage.tag == "div" and len(passage.text) <= LABEL_CHARS or passage.is_link
+        opens = page[at - 1].element not in passage.container and sizes[passage.container] > 1
+        return (opens and is_byline) + (len(boxes[passage.slot]) > 1) + (len(body) > 1) >= 2
+
+    if (end := next(filter(opens_card, boxed), None)) is None:
+        return scope
+    end -= end - 1 > body[-1] and page[end - 1].tag in HEADINGS
+    return [at for at in scope if at < end]
+
+
 def _is_in_menu(page: Sequence[Passage], at: int) -> bool:
     """Whether a passage is a row of links, or one of several links in a row."""
     if not page[at].is_link or page[at].tag == "h1":

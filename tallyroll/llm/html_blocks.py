@@ -30,10 +30,11 @@ WIDGET_TAGS = frozenset("audio button canvas input label object select svg templ
 # The tags, roles and words in a class or id by which markup declares that an element is no part of the article.
 FURNITURE_TAGS = WIDGET_TAGS | frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer
-    header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share
-    sidebar social sponsor sponsored subscribe toolbar widget""".split()
+ADVERT_NAMES = frozenset("ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored".split())
+FURNITURE_NAMES = ADVERT_NAMES | frozenset(
+    """banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header masthead menu modal nav
+    navbar navigation newsletter notice pagination popup related replies share sidebar social subscribe toolbar
+    widget""".split()
 )
 # Classes that start like this tell of an element's topic or surroundings, as in "tag-social" or "has-sidebar".
 DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
@@ -61,15 +62,16 @@ class Block(NamedTuple):
 
 
 class Layout(NamedTuple):
-    """A page's elements in the order in which they open, led by one for the page itself, and its blocks."""
+    """A page's elements in the order in which they open, led by one for the page itself, its blocks and its title."""
 
     elements: list[Element]
     blocks: list[Block]
+    title: str
 
 
 def read_layout(html: str) -> Layout:
     """Comments, scripts and styles are skipped, character references decoded and white space reduced to one space."""
-    elements, blocks = [Element(0, "", "", None)], []
+    elements, blocks, title = [Element(0, "", "", None)], [], ""
     stack, n_open = [0], {}
     parts, links, link_chars, in_link = [], 0, 0, False
 
@@ -98,7 +100,10 @@ def read_layout(html: str) -> Layout:
             links += in_link
         elif tag == "br":
             parts.append(" ")
-        elif tag and tag not in INLINE_TAGS:
+        elif not tag:
+            if not title and (markup["raw"] or "").lower() == "title":
+                title = " ".join(unescape(markup[0].partition(">")[2].rpartition("<")[0]).split())
+        elif tag not in INLINE_TAGS or n_open.get(tag) or tag != "img" and _is_set_apart(markup["attributes"]):
             end_block()
             if is_end:
                 while n_open.get(tag) and close() != tag:
@@ -112,19 +117,38 @@ def read_layout(html: str) -> Layout:
                 stack.append(len(elements) - 1)
                 n_open[tag] = n_open.get(tag, 0) + 1
     end_block()
-    return Layout(elements, blocks)
+    return Layout(elements, blocks, title)
 
 
 def _is_ended(open_tag: str, next_tag: str) -> bool:
     return next_tag not in WIDGET_TAGS if open_tag == "p" else next_tag in ENDED_BY.get(open_tag, ())
 
 
+def _is_set_apart(written: str) -> bool:
+    """Whether an inline element with these attributes is hidden or an advert, and so no part of the text around it."""
+    attributes = _attributes(written)
+    return bool(attributes) and (_is_hidden(attributes) or not ADVERT_NAMES.isdisjoint(_names(attributes)))
+
+
+def _attributes(written: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(written)}
+
+
+def _names(attributes: dict[str, str]) -> list[str]:
+    """The words in an element's classes and id that may say what it is."""
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+    return [part.lower() for part in NAME_PART.findall(DESCRIPTIVE_CLASS.sub("", names))]
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "")))
+
+
 def _element(parent: int, tag: str, written: str) -> Element:
-    attributes = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(written)}
+    attributes = _attributes(written)
     classes, role = attributes.get("class", ""), attributes.get("role", "").lower()
-    named = NAME_PART.findall(DESCRIPTIVE_CLASS.sub("", f"{classes} {attributes.get('id', '')}")) if attributes else ()
-    hints = () if tag in ("html", "body") else FURNITURE_NAMES.intersection(map(str.lower, named))
-    if "hidden" in attributes or HIDING_STYLE.search(attributes.get("style", "")):
+    hints = FURNITURE_NAMES.intersection(_names(attributes)) if attributes and tag not in ("html", "body") else ()
+    if _is_hidden(attributes):
         declared = HIDDEN
     elif MAIN in (tag, role):
         declared = MAIN

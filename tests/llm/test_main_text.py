@@ -125,6 +125,13 @@ def test_the_given_pages_yield_their_articles(spark, data_dir):
         ("<form><div class='with-sidebar'><h1>T</h1><p>all of it</p><div class='side sidebar'>s</div>", "T all of it"),
         ("<nav><a href=/>Home</a><article class='post tag-social'><h1>T</h1><p>a <a href=/b>b</a> c", "T a b c"),
         ("<div><h1>T</h1><p>some words</p><ul><li><a href=1>one</a><li><a href=2>two</a></ul></div>", "T some words"),
+        ("<title>A title | S</title><div>S</div><div class=t>A title</div><div><p>the text</div>", "A title the text"),
+        ("<article><h1>T</h1><p>a</p><div><h4>Sponsored</h4><p>buy</div><p>b<div><h3>2 Comments</h3><p>c", "T a b"),
+        ("<article><h1>T</h1><div>Advertisement</div><p>a <span class=ad><span>x</span>y</span> b<ins>c", "T a bc"),
+        ("<h1>T</h1><div><p>Sponsored<p>all that there is</div>", "T Sponsored all that there is"),
+        ("<h1>T</h1><p>one<p>two<h3>Your turn</h3><div><b>Al</b><p>hi</div><div><b>Bo</b><p>ho</div>", "T one two"),
+        ("<main><h1>T</h1><p>lead<div class=rest><p>one<p>two</div><div><pre>code</pre></div>", "T lead one two code"),
+        ("<div class=text><h1>T</h1><p>first</div><div class=text><p>second</div><div><p>x</div>", "T first second"),
         ("<header>h</header><div role=navigation>n</div><div class=cookie-bar>c</div><footer>f", ""),
     ],
 )
