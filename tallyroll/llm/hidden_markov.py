@@ -38,10 +38,12 @@ class Pieces(NamedTuple):
     def only(self, chosen: np.ndarray) -> Pieces:
         return Pieces(self.symbols, *[values[chosen] for values in self[1:]])
 
-    def side_by_side(self) -> Iterator[np.ndarray]:
-        """The symbols at each position, of the pieces that are long enough to have it."""
+    def side_by_side(self, emission: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The symbols at each position, of the pieces that are long enough to have it, and their emissions."""
+        by_symbol = np.ascontiguousarray(emission.T)
         for position, running in enumerate(np.searchsorted(-self.lengths, -np.arange(self.lengths.max(initial=0)))):
-            yield self.symbols[self.starts[:running] + position]
+            symbols = self.symbols[position:].take(self.starts[:running])
+            yield symbols, by_symbol.take(symbols, axis=0).T.copy()
 
 
 class Step(NamedTuple):
@@ -82,21 +84,19 @@ class HiddenMarkovModel(NamedTuple):
         onward = leaving[:, pieces.following >= 0]
         for step in reversed(steps):
             continuing = onward.shape[1]
-            backward = np.ones_like(step.forward)
-            backward[:, :continuing] = self.transition @ onward
             moves += step.forward[:, :continuing] @ onward.T
-            onward = step.emitted * backward / step.scale
-            np.multiply(step.forward, backward, out=step.forward)
+            backward, onward = self.transition @ onward, step.emitted / step.scale
+            onward[:, :continuing] *= backward
+            step.forward[:, :continuing] *= backward
 
-        symbols = np.concatenate([step.symbols for step in steps])
+        symbols = np.concatenate([step.symbols for step in steps], dtype=np.intp)
         posteriors = np.hstack([step.forward for step in steps])
         emitted = [np.bincount(symbols, posterior, self.emission.shape[1]) for posterior in posteriors]
         return np.column_stack([steps[0].forward @ pieces.is_first, moves * self.transition, emitted])
 
     def _forward(self, pieces: Pieces, predicted: np.ndarray) -> Iterator[Step]:
         """The scaled recursion. A scale is a symbol's probability given its past."""
-        for symbols in pieces.side_by_side():
-            emitted = self.emission.take(symbols, axis=1)
+        for symbols, emitted in pieces.side_by_side(self.emission):
             forward = predicted[:, : len(symbols)] * emitted
             scale = forward.sum(axis=0)
             forward /= scale
@@ -123,9 +123,9 @@ class HiddenMarkovModel(NamedTuple):
         states = len(self.initial)
         products = np.tile(np.eye(states, dtype=self.initial.dtype)[:, :, None], len(pieces.starts))
         running = products
-        for symbols in pieces.side_by_side():
+        for symbols, emitted in pieces.side_by_side(self.emission):
             products[:, :, len(symbols) : running.shape[2]] = running[:, :, len(symbols) :]
-            running, emitted = running[:, :, : len(symbols)], self.emission.take(symbols, axis=1)
+            running = running[:, :, : len(symbols)]
             emitted /= (running[0] * emitted).sum(axis=0)
             running = self.transition.T @ (running * emitted)
         products[:, :, : running.shape[2]] = running

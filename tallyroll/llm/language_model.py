@@ -11,7 +11,6 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +34,7 @@ HOT_USES = 16
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`symbols` numbers the frequent words, `counts` is by symbol, and `word_counts` has every `word`'s `count`."""
+    """`symbols` numbers the frequent words in turn, `counts` is by symbol, and `word_counts` has all words."""
 
     hidden: HiddenMarkovModel
     symbols: dict[bytes, int]
@@ -124,33 +123,36 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"word": [b""], "count": [len(piece)]})
 
 
-def _encode(texts: pa.Array, symbols: dict[bytes, int]) -> tuple[Ragged, pa.Array]:
+def _encode(texts: pa.Array, frequent: pa.Array) -> tuple[Ragged, pa.Array]:
     """Each text's symbols, including its end, and the list of its rare words."""
     vocabulary, words = split_words(texts, _spelled)
-    numbers = map(symbols.get, as_bytes(vocabulary), repeat(RARE))
-    encoded = np.fromiter(numbers, symbol_type(FIRST_WORD + len(symbols)), len(vocabulary))[words.values]
+    spellings = vocabulary.cast(pa.binary())
+    ranks = pc.index_in(spellings, frequent).fill_null(RARE - FIRST_WORD).to_numpy()
+    encoded = (FIRST_WORD + ranks).astype(symbol_type(FIRST_WORD + len(frequent)))[words.values]
     rare = words.where(encoded == RARE)
-    rare_lists = pa.ListArray.from_arrays(rare.offsets, vocabulary.cast(pa.binary()).take(rare.values))
+    rare_lists = pa.ListArray.from_arrays(rare.offsets, spellings.take(rare.values))
     return Ragged(np.insert(encoded, words.offsets[1:], END), offsets_of(words.lengths + 1)), rare_lists
 
 
 def _sequences(texts: DataFrame, symbols: dict[bytes, int]) -> DataFrame:
+    frequent = pa.array(list(symbols), pa.binary())
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
-            yield pa.record_batch({"symbols": _encode(piece["text"], symbols)[0].to_binary()})
+            yield pa.record_batch({"symbols": _encode(piece["text"], frequent)[0].to_binary()})
 
     return texts.mapInArrow(encode, "symbols binary")
 
 
 def _score_symbols(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """All that can be said of each document without the counts of its `rare` words."""
-    hidden, symbols = model.hidden, model.symbols
+    hidden, frequent = model.hidden, pa.array(list(model.symbols), pa.binary())
     is_known, log_counts = model.counts > 0, np.log10(model.counts + SMOOTHING)
     is_known[RARE], log_counts[RARE] = False, 0
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
-            sequences, rare = _encode(piece["text"], symbols)
+            sequences, rare = _encode(piece["text"], frequent)
             columns = {
                 "doc_id": piece["doc_id"],
                 "n_tokens": sequences.lengths,
