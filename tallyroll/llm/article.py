@@ -144,7 +144,7 @@ def _captioned(layout: Layout, firsts: Sequence[int], chars: Sequence[int]) -> I
     elements = layout.elements
     for number, (text, at, links, _) in enumerate(layout.blocks):
         if len(text) <= LABEL_CHARS and not links and FURNITURE_CAPTION.fullmatch(text):
-            max_chars = chars[0] if elements[at].tag in HEADINGS else chars[0] / 2
+            max_chars = chars[0] if elements[at].tag in HEADINGS else len(text) + chars[0] / 2
             while chars[at] == len(text) and elements[at].tag in PROSE_TAGS:
                 at = elements[at].parent
             if firsts[at] == number and elements[at].tag in ("div", "section") and chars[at] <= max_chars:
