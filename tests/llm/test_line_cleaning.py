@@ -57,6 +57,18 @@ def test_each_line_fails_its_first_rule(spark):
     assert all(row.clean_text == ("" if FAULTS[row.text] else row.text) for row in assessed)
 
 
+def test_verdicts_equal_those_of_plain_filtering(spark):
+    rng, texts, expected = random.Random(1), [], []
+    for number in range(300):
+        lines = prose(number, rng.randrange(10, 120)).split("\n") + rng.choices(list(FAULTS), k=rng.randrange(25))
+        rng.shuffle(lines)
+        text, clean = "\n".join(lines), "\n".join(line for line in lines if not FAULTS.get(line))
+        texts.append(text)
+        expected.append((number, clean, not plain_measures(text)[-1] and 100 * len(clean) >= 70 * len(text)))
+    assert rows(assess_documents(numbered_texts(spark, texts)), "doc_id", "clean_text", "kept") == bag(*expected)
+    assert any(not kept and not plain_measures(texts[number])[-1] for number, _, kept in expected)
+
+
 def test_a_loss_at_the_limit_passes(spark):
     texts = ["Hi you.\n" + "x" * length for length in (2, 3)]
     assessed = assess_documents(numbered_texts(spark, texts), QualityRules(min_words=1))
