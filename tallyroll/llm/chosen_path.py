@@ -102,9 +102,13 @@ def candidate_groups(sets: DataFrame, forest: Forest) -> DataFrame:
 
     stopped = reduce(DataFrame.unionByName, placed).where(~goes_on)
     # Several trees often find the same leaf, which is compared only once.
-    in_leaves = stopped.where(is_small).groupBy("member").agg(F.collect_set("members_hash").alias("leaves"))
-    leaves = in_leaves.join(sets, "member").select(F.explode("leaves").alias("leaf"), "member", "sketch")
-    members = _similar_in_leaves(leaves, forest).union(stopped.where(~is_small).select("first", "member"))
+    ends = stopped.groupBy("member").agg(
+        F.collect_set(F.when(is_small, F.col("members_hash"))).alias("leaves"),
+        F.collect_set(F.when(~is_small, F.col("first"))).alias("dense"),
+    )
+    ends = materialize(ends.join(sets.select("member", "sketch"), "member"))
+    leaves = ends.select(F.explode("leaves").alias("leaf"), "member", "sketch")
+    members = _similar_in_leaves(leaves, forest).union(ends.select(F.explode("dense"), "member"))
     return members.groupBy("member").agg(F.collect_set("group").alias("groups"))
 
 

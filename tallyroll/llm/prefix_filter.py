@@ -41,8 +41,12 @@ def prefix_groups(crowd: DataFrame, width: int, threshold_pct: int) -> DataFrame
     useful = materialize(buckets.where("size > 1 AND is_sought AND smallest IS NOT NULL"))
     # A frequent shingle that is of no use must be salted all the same.
     placed = look_up(prefixes, useful, "shingle", "size", buckets).where(has_room(F.col("smallest.n_shingles")))
-    groups = placed.groupBy(F.col("smallest.member").alias("group"), "member")
-    return groups.agg(F.bool_or(has_room(size)).alias("may_be_smaller"))
+    name = F.col("smallest.member")
+    listed = placed.groupBy("member").agg(
+        F.collect_set(name).alias("groups"), F.collect_set(F.when(has_room(size), name)).alias("as_smaller")
+    )
+    groups = listed.withColumn("group", F.explode("groups"))
+    return groups.selectExpr("group", "member", "array_contains(as_smaller, group) AS may_be_smaller")
 
 
 def _shared_shingles(crowd: DataFrame, width: int) -> DataFrame:

@@ -9,6 +9,9 @@ exact prefix filter splits it into the texts that could be linked, and the same
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,7 +26,8 @@ from tallyroll.storage.scratch import materialize
 BLOCK_TEXTS = 128
 BLOCK_SHINGLES = 400_000
 MATRIX_COLUMNS = 16_384
-CARRIED = ("group", "member", "n_shingles", "blocks", "block")
+CARRIED = ("group", "member", "n_shingles", "may_be_smaller")
+COMPARED = "group long, member long, n_shingles long, may_be_smaller boolean, leader long, text string"
 
 
 def component_labels(linked: np.ndarray) -> np.ndarray:
@@ -75,7 +79,7 @@ def connecting_links(members: DataFrame, width: int, threshold_pct: int) -> Data
 
     def compared(tiles: DataFrame, is_anchor: Column, is_judged: Column) -> DataFrame:
         rows = tiles.withColumns({"is_anchor": is_anchor, "is_judged": is_judged}).groupBy("group", "tile")
-        return rows.applyInArrow(compare, "".join(f"{name} long, " for name in CARRIED) + "leader long, text string")
+        return rows.applyInArrow(compare, COMPARED)
 
     def against_anchors(grouped: DataFrame) -> DataFrame:
         block, blocks = F.col("block"), F.col("blocks")
@@ -83,33 +87,38 @@ def connecting_links(members: DataFrame, width: int, threshold_pct: int) -> Data
         tiles = dealt.withColumn("tile", F.explode(F.when(block == 0, _each(blocks)).otherwise(F.array(block))))
         return materialize(compared(tiles, block == 0, (blocks > 1) & (F.col("tile") == block)))
 
+    members = members.withColumn("may_be_smaller", F.lit(True))
     links = against_anchors(members)
-    open_members = links.where("text IS NOT NULL").select(members.columns)
-    crowded = broadcast_if_small(materialize(_block_counts(open_members).where("blocks > 1").select("group")))
-    remaining = [(open_members.join(crowded, "group", "left_anti"), members)]
-    if not crowded.isEmpty():
-        crowd = materialize(_crowd(members.join(crowded, "group"), open_members.join(crowded, "group")))
-        narrowed = materialize(prefix_groups(crowd, width, threshold_pct).join(crowd.hint("merge"), "member"))
-        further = against_anchors(narrowed)
-        unlinked = narrowed.join(further.where("text IS NOT NULL").hint("merge"), ["group", "member"], "left_semi")
-        links, smaller = links.union(further), F.col("may_be_smaller")
-        remaining += [(unlinked.where(smaller), narrowed), (unlinked.where(~smaller), narrowed.where(smaller))]
-    for seekers, others in remaining:
-        if not seekers.isEmpty():
-            links = links.union(compared(_against_all(seekers, others), F.lit(False), F.lit(False)))
+    open_members = links.where("text IS NOT NULL")
+    if not open_members.isEmpty():
+        crowded = broadcast_if_small(materialize(_block_counts(open_members).where("blocks > 1").select("group")))
+        searches = [(open_members.join(crowded, "group", "left_anti"), members)]
+        if not crowded.isEmpty():
+            crowd = materialize(_crowd(members, open_members, crowded))
+            narrowed = materialize(prefix_groups(crowd, width, threshold_pct).join(crowd.hint("merge"), "member"))
+            further, smaller = against_anchors(narrowed), F.col("may_be_smaller")
+            links, unlinked = links.union(further), further.where("text IS NOT NULL")
+            searches += [(unlinked.where(smaller), narrowed), (unlinked.where(~smaller), narrowed.where(smaller))]
+        links = links.union(compared(_against_all(searches), F.lit(False), F.lit(False)))
     return links.selectExpr("member AS a", "leader AS b")
 
 
-def _crowd(members: DataFrame, open_members: DataFrame) -> DataFrame:
-    """Each member once, whatever its groups, with whether it `is_open` in any."""
-    flags = open_members.select("member", F.lit(True).alias("is_open")).distinct()
-    texts = members.select("member", "n_shingles", "text").dropDuplicates(["member"])
-    return texts.join(flags.hint("merge"), "member", "left").fillna(False)
+def _crowd(members: DataFrame, open_members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each member of these groups once, with whether it `is_open` in any of them."""
+    flags = open_members.select("group", "member", F.lit(True).alias("is_open"))
+    rows = members.unionByName(flags, allowMissingColumns=True).join(groups, "group")
+    known = (F.first(name, ignorenulls=True).alias(name) for name in ("n_shingles", "text", "is_open"))
+    return rows.groupBy("member").agg(*known).fillna(False)
+
+
+def _blocks(counted: Column) -> Column:
+    """Aggregate: the number of blocks that the counted members take."""
+    texts, shingles = F.count_if(counted), F.sum(F.when(counted, F.col("n_shingles")))
+    return F.least(F.ceil(F.greatest(texts / BLOCK_TEXTS, shingles / BLOCK_SHINGLES)), texts)
 
 
 def _block_counts(members: DataFrame) -> DataFrame:
-    needed = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES))
-    return members.groupBy("group").agg(F.count("*").alias("size"), F.least(needed, F.count("*")).alias("blocks"))
+    return members.groupBy("group").agg(F.count("*").alias("size"), _blocks(F.lit(True)).alias("blocks"))
 
 
 def _dealt(members: DataFrame, block_counts: DataFrame) -> DataFrame:
@@ -122,15 +131,19 @@ def _each(count: Column) -> Column:
     return F.sequence(F.lit(0), count - 1)
 
 
-def _against_all(seekers: DataFrame, others: DataFrame) -> DataFrame:
-    """One `tile` for each block of a group's seekers with each block of its others. A group without either has none."""
+def _against_all(searches: Sequence[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """For pairs of seekers and others, one `tile` for each block of a group's seekers with each block of its others.
 
-    def copied(members: DataFrame, own_counts: DataFrame, facing_counts: DataFrame) -> DataFrame:
-        dealt = _dealt(members.drop("block", "blocks"), own_counts)
-        faced = look_up(dealt, facing_counts.withColumnRenamed("blocks", "facing_blocks"), "group", "size")
-        return faced.withColumn("facing_block", F.explode(_each(F.col("facing_blocks"))))
-
-    seeker_counts, other_counts = materialize(_block_counts(seekers)), materialize(_block_counts(others))
-    rows = copied(seekers, seeker_counts, other_counts).selectExpr("*", "block * facing_blocks + facing_block AS tile")
-    columns = copied(others, other_counts, seeker_counts).selectExpr("*", "facing_block * blocks + block AS tile")
-    return rows.unionByName(columns)
+    The searches share one pass, in which each has groups of its own. A group without either side has no tile.
+    """
+    sides = [
+        side.selectExpr(f"group * {len(searches)} + {number} AS group", *CARRIED[1:], "text", f"{seeks} AS seeks")
+        for number, search in enumerate(searches)
+        for seeks, side in zip((True, False), search)
+    ]
+    rows, seeks = reduce(DataFrame.union, sides), F.col("seeks")
+    shape = F.count("*").alias("size"), _blocks(seeks).alias("height"), _blocks(~seeks).alias("width")
+    sized = look_up(rows, materialize(rows.groupBy("group").agg(*shape)), "group", "size").where("height * width > 0")
+    own_row = F.expr("transform(sequence(0, width - 1), at -> pmod(xxhash64(member), height) * width + at)")
+    own_column = F.expr("transform(sequence(0, height - 1), at -> at * width + pmod(xxhash64(member), width))")
+    return sized.withColumn("tile", F.explode(F.when(seeks, own_row).otherwise(own_column)))
