@@ -11,6 +11,8 @@ from tallyroll.storage.scratch import materialize
 
 ANSWER_TYPES = ("response", "revisit", "resource")
 COMPANION_TYPES = ("request", "metadata")
+# The links to a record that is named more often than this are dealt over several tasks.
+FEW_LINKS = 100
 
 
 def assemble_captures(records: DataFrame, part_records: int | None = None) -> DataFrame:
@@ -51,14 +53,15 @@ def assemble_captures(records: DataFrame, part_records: int | None = None) -> Da
 
 def _memberships(records: DataFrame) -> DataFrame:
     """The `capture_id` of each request or metadata record that is linked to a response, directly or by one other."""
-    links = records.select("record_id", "is_answer", F.explode("concurrent_to").alias("named"))
-    answers = records.where("is_answer").select(F.col("record_id").alias("named"))
-    by_companions = links.where("NOT is_answer")
-    naming = by_companions.join(answers, "named", "left_semi").selectExpr("record_id", "named AS capture_id")
-    named = links.where("is_answer").join(answers, "named", "left_anti").selectExpr("named", "record_id")
-    direct = materialize(naming.union(named).distinct())
-    indirect = by_companions.join(direct.withColumnRenamed("record_id", "named"), "named")
-    return direct.union(indirect.select("record_id", "capture_id")).distinct()
+    links = materialize(records.select("record_id", "is_answer", F.explode("concurrent_to").alias("named")).distinct())
+    much_named = materialize(links.groupBy("named").count().where(F.col("count") > FEW_LINKS))
+    answers = records.where("is_answer").selectExpr("record_id AS named", "true AS names_answer").distinct()
+    links = materialize(salted_join(links, answers, "named", "count", much_named))
+    naming = links.where("NOT is_answer AND names_answer").selectExpr("record_id", "named AS capture_id")
+    direct = naming.union(links.where("is_answer AND names_answer IS NULL").select("named", "record_id"))
+    onward = links.where("NOT is_answer AND names_answer IS NULL").select("record_id", "named")
+    indirect = salted_join(onward, direct.withColumnRenamed("record_id", "named"), "named", "count", much_named)
+    return direct.union(indirect.where("capture_id IS NOT NULL").select("record_id", "capture_id")).distinct()
 
 
 def _in_parts(memberships: DataFrame, part_records: int) -> DataFrame:
