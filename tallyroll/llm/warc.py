@@ -6,8 +6,10 @@ import gzip
 import hashlib
 import re
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import ExitStack
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,9 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 UNKNOWN_URI = "about:blank"
 PARSED = "archive string, head binary, http_head binary, payload binary, payload_bytes long, payload_digest string"
 READ_BYTES = 1 << 16
+# A record that declares more than this is read only if the archive has a boundary where it claims to end.
+TRUSTED_BYTES = 1 << 24
+BROKEN_COMPRESSION = (EOFError, gzip.BadGzipFile, zlib.error)
 
 
 def write_archives(pages: DataFrame, folder: str, captured_at: datetime, revisit_bytes: int = 1000) -> None:
@@ -120,7 +125,7 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     Bytes that form no whole record are reported with the `record_type` "damaged", and reading goes on after them. A
     file whose compression is cut off or broken gives its whole records up to there, and then one damaged row.
 
-    Files are streamed, so a task holds a few megabytes of an archive, or its largest record.
+    Files are streamed, so a task holds some megabytes of an archive or its largest record, even if a length is false.
     """
 
     def parse(archive: str) -> Iterator[tuple]:
@@ -152,6 +157,29 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     )
 
 
+class _Scout(ExitStack):
+    """Runs ahead of the reader of a gzipped file without keeping what it passes. It opens the file only when asked."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        self.path = path
+        self.stream: gzip.GzipFile | None = None
+
+    def may_end(self, start: int, length: int) -> bool:
+        """Whether `length` unpacked bytes from `start` are there, and followed by another record or by nothing."""
+        if self.stream is None:
+            file = self.enter_context(task_files.open_file(self.path))
+            self.stream = self.enter_context(gzip.GzipFile(fileobj=file, mode="rb"))
+        is_reached, following = False, b""
+        try:
+            is_reached = self.stream.seek(start + length) == start + length
+            following = self.stream.read1(len(BLANK_LINE + MAGIC))
+        except BROKEN_COMPRESSION:
+            self.close()
+            self.stream = None
+        return is_reached and MAGIC.startswith(following.lstrip(BLANK_LINE)[: len(MAGIC)])
+
+
 def _read_archive(path: str) -> Iterator[tuple[bytes, bytes]]:
     """`_split_records` of a gzipped file, which ends in damaged bytes if the file cannot be unpacked to its end."""
     is_broken, head = False, None
@@ -166,7 +194,7 @@ def _read_archive(path: str) -> Iterator[tuple[bytes, bytes]]:
                     if MAGIC in rest[-len(chunk) - len(MAGIC) :]:
                         *whole, rest = rest.split(MAGIC)
                         yield from map(bytes, whole)
-            except (EOFError, gzip.BadGzipFile, zlib.error):
+            except BROKEN_COMPRESSION:
                 is_broken = True
         # A cut inside the magic must not be taken for junk at the end of the record before it.
         last, gap, tail = rest.rpartition(BLANK_LINE)
@@ -174,22 +202,25 @@ def _read_archive(path: str) -> Iterator[tuple[bytes, bytes]]:
             rest, is_broken = last + gap, True
         yield bytes(rest)
 
-    for head, block in _split_records(pieces()):
-        yield head, block
+    with _Scout(path) as scout:
+        for head, block in _split_records(pieces(), scout):
+            yield head, block
     if is_broken and head != b"":
         yield b"", b""
 
 
-def _split_records(pieces: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
+def _split_records(pieces: Iterable[bytes], scout: _Scout) -> Iterator[tuple[bytes, bytes]]:
     """The head and block of each record of a file that was cut at every `MAGIC`. Damaged bytes have an empty head."""
-    unread, put_back = iter(pieces), []
+    unread, put_back, offset = iter(pieces), [], 0
 
     def next_piece() -> bytes | None:
         return put_back.pop() if put_back else next(unread, None)
 
     for piece in iter(next_piece, None):
         record = bytearray(piece)
-        if RECORD_START.match(piece) and (whole := _complete(record, iter(next_piece, None))):
+        whole = RECORD_START.match(piece) and _complete(record, iter(next_piece, None), partial(scout.may_end, offset))
+        offset += len(record if whole else piece) + len(MAGIC)
+        if whole:
             yield whole
         elif piece:
             # A record that was cut short has taken in those after it, which may well be whole.
@@ -197,7 +228,7 @@ def _split_records(pieces: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
             yield b"", piece
 
 
-def _complete(record: bytearray, pieces: Iterator[bytes]) -> tuple[bytes, bytes] | None:
+def _complete(record: bytearray, pieces: Iterator[bytes], may_end: Callable[[int], bool]) -> tuple[bytes, bytes] | None:
     """A record's head and block, or None if it does not end where it says.
 
     A record may contain the magic itself, so it is extended by further `pieces` until its declared length is reached.
@@ -209,6 +240,8 @@ def _complete(record: bytearray, pieces: Iterator[bytes]) -> tuple[bytes, bytes]
         return None
     start = head_end + len(BLANK_LINE)
     end = start + int(declared[1])
+    if end - len(record) > TRUSTED_BYTES and not may_end(end):
+        return None
     while len(record) < end and (more := next(pieces, None)) is not None:
         record += MAGIC + more
     is_whole = len(record) >= end and not record[end:].strip(BLANK_LINE)

@@ -2,14 +2,16 @@
 
 import gzip
 import hashlib
+import tracemalloc
 import zlib
 from collections import Counter
 from datetime import UTC, datetime
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
-from tallyroll.llm import joins
+from tallyroll.llm import joins, warc
 from tallyroll.llm.captures import assemble_captures, resolve_revisits
 from tallyroll.llm.queries import ARCHIVED_PAGES_SQL, SCHEMAS, archived_pages
 from tallyroll.llm.warc import read_records, write_archives
@@ -137,5 +139,42 @@ def test_a_record_that_is_cut_short_does_not_take_others_with_it(spark, tmp_path
     assert found == bag(*[("resource", f"<{number}>") for number in range(len(whole))])
 
 
+@pytest.mark.parametrize("lost_bytes", [0, 100])
+@pytest.mark.parametrize("declared", [20_000_000, 10**17])
+def test_a_false_length_does_not_draw_the_file_into_memory(tmp_path, declared, lost_bytes):
+    # The false length and the cut are made up for the test.
+    liar = record("resource", "liar", block=b"x").replace(b"Length: 1", b"Length: %d" % declared)
+    packed = gzip.compress(liar + b"".join(record("resource", number, block=b"x" * 99_999) for number in range(300)))
+    (tmp_path / "a.warc.gz").write_bytes(packed[: len(packed) - lost_bytes])
+    tracemalloc.start()
+    is_whole = Counter(bool(head) for head, _ in warc._read_archive(f"file:{tmp_path}/a.warc.gz"))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert is_whole == ({True: 299, False: 2} if lost_bytes else {True: 300, False: 1})
+    assert peak < 3_000_000
+
+
+def test_looking_ahead_changes_no_record(tmp_path, monkeypatch):
+    # Made up for the test: archives inside records, one of them with a false length, cut off at each byte.
+    nested = [record("resource", number, block=record("resource", "inner") * number) for number in range(4)]
+    liar = nested[2].replace(b"Length: ", b"Length: 1", 1)
+    packed, path = gzip.compress(b"".join([b"junk", *nested, liar, *nested * 2])), tmp_path / "a.warc.gz"
+    for size in range(len(packed) + 1):
+        path.write_bytes(packed[:size])
+        expected = list(warc._read_archive(f"file:{path}"))
+        with monkeypatch.context() as patch:
+            patch.setattr(warc, "TRUSTED_BYTES", 0)
+            assert list(warc._read_archive(f"file:{path}")) == expected
+    assert sum(bool(head) for head, _ in expected) >= 12
+
+
+def test_a_crowd_that_names_the_request_joins_its_capture(spark, tmp_path):
+    crowd = [record("metadata", number, "q") for number in range(500)]
+    content = [record("response", "r", "q"), *[record("request", "q", "r")] * 200, *crowd]
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"".join(content)))
+    captures = assemble_captures(read_records(spark, str(tmp_path)))
+    assert rows(captures.selectExpr("capture_id", "size(requests)", "size(metadata)")) == bag(("<r>", 1, 500))
+
+
 def test_no_pages(spark, tmp_path):
     assert archived_pages(spark, data_folder(tmp_path)).isEmpty()
