@@ -15,6 +15,7 @@ from tallyroll.keys import ALLOWED_FIELDS, RUN, SOURCE
 from tallyroll.operators.checks import require_empty
 from tallyroll.operators.runs import ACCEPTED, judge_runs, number_records, stored_answers
 from tallyroll.plans.collect import RunArchive
+from tallyroll.plans.landed import LandedArchive
 from tallyroll.sources.pages import parse_fetches, select_answers
 from tallyroll.sources.records import ALLOWED_PATHS, allowed_fields, as_served, field_paths
 from tallyroll.storage.scratch import materialize, scratch_scope
@@ -52,6 +53,28 @@ def purge_archive(archive: RunArchive, keep_whole: int = 1, new_key: str | None
     return archive.table.obsolete_paths()
 
 
+@scratch_scope()
+def purge_landed(archive: LandedArchive, new_key: str, keep_whole: int = 1) -> None:
+    """Purge the same runs as `purge_archive` from the sealed archive of a stream, which must be stopped meanwhile.
+
+    No page is rewritten, because the allowed fields are stored apart. The stream resumes with `new_key`, and late pages
+    of a purged run still count and are purged by the next call. Destroy the old key.
+    """
+    if keep_whole < 0:
+        raise ValueError("the number of runs to keep whole cannot be negative")
+    if not archive.keys.exists():
+        raise WrongKey(f"{archive.log.root} holds no sealed pages")
+    runs = materialize(archive.runs())
+    archive.keys.rotate(new_key, runs.join(_superseded(runs, keep_whole), list(RUN), "left_anti"))
+
+
+def audit_landed(archive: LandedArchive) -> DataFrame:
+    """Each run of a stream's archive with its verdict and `fetches`, and the `readable_bytes` left of their bodies."""
+    sizes = archive.pages().groupBy(*RUN, "fetch_id").agg(F.max(F.octet_length("body")).alias("bytes"))
+    figures = F.count("*").alias("fetches"), F.zeroifnull(F.sum("bytes")).alias("readable_bytes")
+    return archive.runs().select(*RUN, "verdict", "received").join(sizes.groupBy(*RUN).agg(*figures), list(RUN))
+
+
 def audit_archive(archive: RunArchive) -> DataFrame:
     """Each record as read from the stored pages: its allowed fields, and how many `other_paths` it still has."""
 

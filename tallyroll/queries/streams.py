@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.keys import RUN, SOURCE, UNIT
+from tallyroll.plans.retention import audit_landed, purge_landed
 from tallyroll.queries.inputs import EXAMPLE_SALT
 from tallyroll.sources.tables import read_table
 from tallyroll.storage.scratch import scratch_folder
+from tallyroll.storage.sealing import new_master_key
 from tallyroll.streaming.events import CaseUpsert, DailyActivity, OverdueCases
 from tallyroll.streaming.job import StreamJob
-from tallyroll.streaming.pages import ContinuousRefresh, RunCompleteness
+from tallyroll.streaming.pages import ContinuousCollection, ContinuousRefresh, RunCompleteness
 from tallyroll.streaming.records import FileAnonymizer, LiveUnitAdoption
 
 # The order in which each table's rows arrive. Applications carry no time, so they come in a mixed order.
@@ -34,6 +36,15 @@ def refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return units.select(*SOURCE, *UNIT, "run_at", "population", "records", "adoption_pct", "share_pct")
 
 
+def purge_stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each run a stream's sealed archive can still open after superseded runs have been purged."""
+    job = ContinuousCollection(spark, scratch_folder(spark), master_key=new_master_key())
+    _catch_up(job, data_dir)
+    if job.archive.log.exists():
+        purge_landed(job.archive, new_master_key())
+    return audit_landed(job.archive)
+
+
 def stream_run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every run stands, judged again whenever one of its pages lands."""
     runs = _catch_up(RunCompleteness(spark, scratch_folder(spark)), data_dir)

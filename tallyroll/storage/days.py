@@ -50,12 +50,17 @@ class DailyLog:
         self.root = root
         self.schema = schema
 
+    def exists(self) -> bool:
+        return bool(files.glob(self.spark, f"{self.root}/day=*"))
+
+    def has_batch(self, batch_id: int) -> bool:
+        return files.exists(self.spark, self._marker(batch_id))
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        marker = f"{self.root}/_appended/{batch_id}"
-        if not files.exists(self.spark, marker):
+        if not self.has_batch(batch_id):
             declared = rows.select(*StructType.fromDDL(self.schema).names, F.lit(batch_id).alias("batch_id"))
             write_by_day(declared, self.root, "batch_id", mode="append")
-            files.create_marker(self.spark, marker)
+            files.create_marker(self.spark, self._marker(batch_id))
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch appended."""
@@ -70,6 +75,9 @@ class DailyLog:
         days, condition = extent_of(matching)
         return matching_rows(self._read(f"day={{{','.join(days)}}}").where(condition), matching).drop("day")
 
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.root}/_appended/{batch_id}"
+
     def _read(self, pattern: str) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, day date, batch_id bigint").option("basePath", self.root)
         return reader.parquet(*files.glob(self.spark, f"{self.root}/{pattern}"))

@@ -1,6 +1,6 @@
 """Jobs on the stream of landed pages. A run's pages may span batches, repeat and come in any order.
 
-Both jobs only append, to folders that are partitioned by day, and read back only the days of the runs in question. So
+The jobs only append, to folders that are partitioned by day, and read back only the days of the runs in question. So
 the cost of a batch does not grow with the history before it.
 """
 
@@ -12,21 +12,16 @@ from pyspark.sql import functions as F
 from tallyroll.keys import RUN, SOURCE
 from tallyroll.operators.runs import ACCEPTED, BLOCKS_SCHEMA, RUN_SCHEMA, combine_blocks, judge_runs
 from tallyroll.plans.deploy import deploy_releases
+from tallyroll.plans.landed import LandedArchive
 from tallyroll.plans.refresh import refresh_releases
 from tallyroll.plans.releases import ReleaseStore
 from tallyroll.rules import DEFAULT_RULES, Rules
 from tallyroll.sources.pages import parse_fetches, select_answers
-from tallyroll.sources.records import ALLOWED_SCHEMA, allowed_fields, explode_items
-from tallyroll.sources.tables import SCHEMAS
 from tallyroll.storage.days import DailyLog
 from tallyroll.storage.scratch import materialize
 from tallyroll.streaming.answers import track_answers, tracked_answers
 from tallyroll.streaming.job import StreamJob
 
-LANDED_SCHEMA = f"""
-    {SCHEMAS["api_pages"]}, shape string, records bigint, declared bigint, items array<struct<{ALLOWED_SCHEMA}>>
-"""
-
 
 class RunCompleteness(StreamJob):
     """Keeps the verdict on every collection run current while its pages land.
@@ -64,16 +59,39 @@ class RunCompleteness(StreamJob):
         return written.groupBy(*RUN).agg(F.max_by(status, "batch_id").alias("status")).select("status.*")
 
 
-class ContinuousRefresh(StreamJob):
-    """Lets each complete snapshot replace its source's release in `store`; other runs change nothing.
+class ContinuousCollection(StreamJob):
+    """Archives pages as they land, sealed if there is a key.
 
-    All raw pages are archived under `root`, those of late and rejected runs too. Each is parsed and written once, and
-    runs are judged from the archive's narrow columns, so the job needs no further state. If there is a public folder
-    `output`, every batch deploys to it.
+    Runs are judged from the archive under `root`, so the job needs no further state.
     """
 
     input_table = "api_pages"
 
+    def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES, master_key: str | None = None):
+        super().__init__(spark, root, rules)
+        self.archive = LandedArchive(spark, root, master_key)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        # Sealing reads a batch twice, so bodies are parsed only on their way into the archive.
+        return stream
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.archive.append(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.archive.runs()
+
+    def archived_pages(self) -> DataFrame:
+        """Every landed page as it came, once for each batch that brought it."""
+        return self.archive.pages()
+
+
+class ContinuousRefresh(ContinuousCollection):
+    """Lets each complete snapshot replace its source's release in `store`; other runs change nothing.
+
+    All raw pages are archived under `root`. If there is a public folder `output`, every batch deploys to it.
+    """
+
     def __init__(
         self,
         spark: SparkSession,
@@ -82,42 +100,25 @@ class ContinuousRefresh(StreamJob):
         store: str,
         output: str | None = None,
         rules: Rules = DEFAULT_RULES,
+        master_key: str | None = None,
     ):
-        super().__init__(spark, root, rules)
+        super().__init__(spark, root, rules, master_key)
         self.releases = ReleaseStore(spark, store, rules)
         self.roster = roster
         self.output = output
-        self.archive = DailyLog(spark, f"{root}/landed", LANDED_SCHEMA)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return parse_fetches(stream, allowed_fields, keep=("http_status", "body"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.archive.append(batch, batch_id)
-        touched = self.archive.batch(batch_id).select(*RUN)
+        super().apply(batch, batch_id)
+        touched = self.archive.log.batch(batch_id).select(*RUN)
         shown = self.releases.editions().join(touched, list(SOURCE), "left_semi").select(*RUN)
-        runs = materialize(self._judge(touched.union(shown)))
+        runs = materialize(self.archive.runs(touched.union(shown)))
         # Only a source whose published run a late page has spoiled needs its earlier runs, to fall back on one.
         spoiled = runs.where(f"NOT {ACCEPTED}").join(shown, list(RUN), "left_semi").select(*SOURCE)
         if not spoiled.isEmpty():
-            runs = runs.union(self._judge(spoiled))
-        refresh_releases(self.releases, runs, self._records_of, self.roster)
+            runs = runs.union(self.archive.runs(spoiled))
+        refresh_releases(self.releases, runs, self.archive.records_of, self.roster)
         if self.output:
             deploy_releases(self.releases, self.output)
 
     def result(self) -> DataFrame:
         return self.releases.read("units").join(self.releases.editions().select(*RUN), list(SOURCE))
-
-    def archived_pages(self) -> DataFrame:
-        """Every landed page as it came, once for each batch that brought it."""
-        pages = self.archive.rows().drop("shape", "records", "declared", "items")
-        return pages.dropDuplicates(["batch_id", "fetch_id"]).drop("batch_id")
-
-    def _fetches(self, matching: DataFrame) -> DataFrame:
-        return self.archive.rows(matching).drop("http_status", "body", "batch_id")
-
-    def _judge(self, matching: DataFrame) -> DataFrame:
-        return judge_runs(select_answers(self._fetches(matching).drop("items")))
-
-    def _records_of(self, runs: DataFrame) -> DataFrame:
-        return materialize(explode_items(select_answers(self._fetches(runs.select(*RUN))), *RUN))

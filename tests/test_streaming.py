@@ -7,11 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallyroll.errors import WrongKey
 from tallyroll.operators.runs import PAGES_PER_BLOCK, judge_runs
+from tallyroll.plans.landed import LandedArchive
+from tallyroll.plans.retention import purge_landed
 from tallyroll.sources.pages import parse_fetches, select_answers
 from tallyroll.sources.tables import read_table
+from tallyroll.storage.sealing import new_master_key
 from tallyroll.streaming.events import CaseUpsert, DailyActivity, OverdueCases
-from tallyroll.streaming.pages import ContinuousRefresh, RunCompleteness
+from tallyroll.streaming.pages import ContinuousCollection, ContinuousRefresh, RunCompleteness
 from tallyroll.streaming.records import FileAnonymizer, LiveUnitAdoption
 from tests.builders import application, day, envelope, event, frame, page, person, raw_file, record, write_parquet
 from tests.compare import assert_matches_sql, bag, rows
@@ -87,6 +91,38 @@ def test_releases_follow_the_newest_run_that_is_still_accepted(spark, root, feed
     assert rows(job.archived_pages()) == rows(frame(spark, "api_pages", first + second + first))
 
 
+def test_a_sealed_refresh_falls_back_on_a_run_that_nobody_can_open(spark, root, feed, tmp_path):
+    old_key, new_key = new_master_key(), new_master_key()
+
+    def refresh(key):
+        return ContinuousRefresh(spark, root, frame(spark, "roster", []), str(tmp_path / "store"), master_key=key)
+
+    pages = [page(1, run_day, 1, envelope([record(1)] * run_day)) for run_day in (1, 2, 3)]
+    with stopped_before("_appended"):
+        feed(refresh(old_key), pages)
+    job = refresh(old_key)
+    job.start(str(tmp_path / "landing")).awaitTermination()
+    assert rows(job.archived_pages()) == rows(frame(spark, "api_pages", pages))
+
+    with stopped_before_commit("/keys/"):
+        purge_landed(job.archive, new_key)
+    for _ in range(2):
+        purge_landed(LandedArchive(spark, root, old_key), new_key)
+    job = refresh(new_key)
+    assert rows(feed(job, [page(1, 3, 2, "<html>")]), "run_at", "records") == bag((day(2), 2))
+    assert rows(job.archived_pages(), "body") == bag((None,), (None,), (pages[2]["body"],), ("<html>",))
+
+
+def test_an_archive_with_readable_pages_is_neither_sealed_nor_purged(spark, root, feed):
+    repeats_a_key = '{"results": [{"id": 1, "id": 1}]}'
+    runs = feed(ContinuousCollection(spark.newSession(), root), [page(1, 1, 1, repeats_a_key)])
+    assert rows(runs, "received", "verdict") == bag((1, "accepted"))
+    with pytest.raises(WrongKey, match="cannot be sealed"):
+        ContinuousCollection(spark, root, master_key=new_master_key())
+    with pytest.raises(WrongKey, match="no sealed pages"):
+        purge_landed(LandedArchive(spark, root), new_master_key())
+
+
 def test_the_state_holds_one_answer_per_page_of_a_long_run(spark, root, feed, tmp_path):
     job, far = RunCompleteness(spark, root), 3 * PAGES_PER_BLOCK
     first = [page(1, 5, number, envelope([1], count=2**62 + number)) for number in range(2, far)]
