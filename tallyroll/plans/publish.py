@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.keys import JOB, SOURCE, UNIT
-from tallyroll.operators.adoption import stack_sides
+from tallyroll.operators.adoption import stack_sides, tally
 from tallyroll.operators.cases import build_dated_fact, reduce_cases
 from tallyroll.operators.checks import require_empty, require_equal_totals, require_no_personal_columns
+from tallyroll.operators.rounding import round_table, rounding_faults, with_margins
 from tallyroll.operators.summary import summary_document
 from tallyroll.plans.releases import ReleaseStore, release_tally
 from tallyroll.rules import DEFAULT_RULES, MIN_CELL_SIZE, Rules
@@ -86,3 +87,20 @@ def publish_suppressed(table: DataFrame, records: DataFrame, public: PublicFolde
         require_empty(small.select(*SOURCE), f"ungrouped counts below {k}")
         require_equal_totals({"suppressed": written, "input": records})
     return public.spark.read.schema(written.schema).parquet(f"{public.path}/suppressed")
+
+
+@scratch_scope()
+def publish_rounded(
+    records: DataFrame, public: PublicFolder, salt: str, base: int = MIN_CELL_SIZE, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Publish the job-by-level table and its totals in multiples of `base`, if all are near the truth and add up.
+
+    Keep the `salt` secret and use it every time, or readers could average several roundings of the same counts.
+    """
+    figures = materialize(with_margins(tally(records, None, (*JOB, "level"), rules)))
+    rounded = round_table(figures, base=base, salt=salt)
+    # As they come, the order of the rows and their files would tell which figures are exact.
+    mixed = rounded.repartition(*SOURCE, *JOB).sortWithinPartitions(*SOURCE, *JOB, "level")
+    with public.replacing("rounded") as staged:
+        require_empty(rounding_faults(write_table(mixed, staged), figures, base=base), "figures are rounded wrongly")
+    return public.spark.read.schema(rounded.schema).parquet(f"{public.path}/rounded")
