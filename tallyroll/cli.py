@@ -20,13 +20,14 @@ from tallyroll.plans.collect import FileArchive, RunArchive
 from tallyroll.plans.dated_release import publish_dated_release
 from tallyroll.plans.deploy import audit_public_folder, deploy_releases
 from tallyroll.plans.downloads import publish_fact_downloads
+from tallyroll.plans.landed import LandedArchive
 from tallyroll.plans.pool import ReleasePool
 from tallyroll.plans.process import process_latest_files
-from tallyroll.plans.publish import publish_dated_facts, publish_release
+from tallyroll.plans.publish import publish_dated_facts, publish_release, publish_rounded
 from tallyroll.plans.records import RecordHistory, StandingRecords
 from tallyroll.plans.refresh import ReleaseHistory, daily_refresh, restate_releases
 from tallyroll.plans.releases import ReleaseStore
-from tallyroll.plans.retention import purge_archive
+from tallyroll.plans.retention import purge_archive, purge_landed
 from tallyroll.plans.validate import load_dashboard, validate_releases
 from tallyroll.queries import catalog
 from tallyroll.rules import DEFAULT_RULES, Rules
@@ -37,10 +38,11 @@ from tallyroll.sources.tables import read_parquet
 from tallyroll.storage.files import mark_public, require_private
 from tallyroll.storage.public import PublicFolder
 from tallyroll.storage.scratch import write_table
+from tallyroll.storage.sealing import KEY_BYTES
 from tallyroll.storage.versions import VersionedFolder, replacing
 from tallyroll.streaming.events import CaseUpsert, DailyActivity, OverdueCases
 from tallyroll.streaming.job import StreamJob
-from tallyroll.streaming.pages import ContinuousRefresh, RunCompleteness
+from tallyroll.streaming.pages import ContinuousCollection, ContinuousRefresh, RunCompleteness
 from tallyroll.streaming.records import FileAnonymizer, LiveUnitAdoption
 
 log = logging.getLogger("tallyroll")
@@ -70,6 +72,7 @@ OPTIONS = {
     "reports": "folder for reports",
     "roster": "CSV file, folder of CSV files or .parquet table of eligible staff",
     "rules": "JSON file of cleaning rules to override",
+    "salt-file": "local file with at least 32 secret random characters that decide the rounding; always use the same",
     "source-id": "source of plain files that are not in a numbered folder; by default 1",
     "state": "private folder for the stream's checkpoint and tables",
     "store": "private folder in which releases are written, checked and kept, on the file system of --output",
@@ -145,6 +148,12 @@ def purge(spark: SparkSession, args: Namespace) -> None:
         raise CheckFailed("the folders listed are no longer read and may hold raw copies; remove them")
 
 
+def purge_stream(spark: SparkSession, args: Namespace) -> None:
+    """Erase the personal fields of superseded runs from a stopped stream's sealed archive."""
+    archive = LandedArchive(spark, args.state, _read_key(args.key_file))
+    purge_landed(archive, _read_key(args.new_key_file), args.keep_whole)
+
+
 def import_files(spark: SparkSession, args: Namespace) -> None:
     """Archive local JSON files as snapshots."""
     archive = FileArchive(spark, args.archive)
@@ -187,6 +196,14 @@ def publish_downloads(spark: SparkSession, args: Namespace) -> None:
     publish_fact_downloads(_records(spark, args), public, rules=args.rules)
 
 
+def publish_rounded_table(spark: SparkSession, args: Namespace) -> None:
+    """Publish the job-by-level table in multiples of five, with totals that add up."""
+    if len(salt := _read_key(args.salt_file)) < KEY_BYTES:
+        raise CheckFailed(f"{args.salt_file} must hold at least {KEY_BYTES} random characters")
+    public = PublicFolder(spark, args.output, f"{args.store}/rounded")
+    publish_rounded(_records(spark, args), public, salt, rules=args.rules)
+
+
 def deploy(spark: SparkSession, args: Namespace) -> None:
     """Serve a store's current releases as the five files that publishers exchange, in a folder per source."""
     store = _store(spark, args)
@@ -277,6 +294,7 @@ def _streaming(job_type: type[StreamJob]) -> Command:
     def run(spark: SparkSession, args: Namespace) -> None:
         extra = {"roster": _roster(spark, args)} if "roster" in args else {}
         extra |= {name: getattr(args, name) for name in ("store", "output") if name in args}
+        extra |= {"master_key": _read_key(args.key_file)} if args.key_file else {}
         job = job_type(spark, args.state, rules=args.rules, **extra)
         job.start(args.landing, args.every, args.max_files).awaitTermination()
 
@@ -289,6 +307,7 @@ COMMANDS: dict[str, tuple[Command, str, str]] = {
     "collect": (collect, "pages archive", "key-file"),
     "check-chains": (check_chains, "pages reports", ""),
     "purge": (purge, "archive", "keep-whole key-file new-key-file"),
+    "purge-stream": (purge_stream, "state key-file new-key-file", "keep-whole"),
     "import": (import_files, "raw-dir archive", "source-id"),
     "process": (
         process,
@@ -299,6 +318,7 @@ COMMANDS: dict[str, tuple[Command, str, str]] = {
     "publish-dated": (publish_dated, "records events store output", "rules"),
     "publish-facts": (publish_facts, "records events store output", "rules"),
     "publish-downloads": (publish_downloads, "records store output", "rules"),
+    "publish-rounded": (publish_rounded_table, "records salt-file store output", "rules"),
     "deploy": (deploy, "store output", "rules"),
     "audit": (audit, "store output", ""),
     "validate": (validate, "data-dir reports", "multiline"),
@@ -309,10 +329,11 @@ COMMANDS: dict[str, tuple[Command, str, str]] = {
     "backfill": (backfill, "store", "pages archive roster source-id rules"),
     "merge": (merge, "archive", "pages records"),
     "history": (history, "archive", "pages rules"),
+    "stream-collect": (_streaming(ContinuousCollection), "landing state", "every max-files key-file"),
     "stream-refresh": (
         _streaming(ContinuousRefresh),
         "landing state store output",
-        "every max-files roster source-id rules",
+        "every max-files key-file roster source-id rules",
     ),
     "stream-runs": (_streaming(RunCompleteness), "landing state", "every max-files"),
     "stream-files": (_streaming(FileAnonymizer), "landing state", "every max-files rules"),

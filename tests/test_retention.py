@@ -10,7 +10,8 @@ import pytest
 from tallyroll.cli import main
 from tallyroll.errors import WrongKey
 from tallyroll.plans.collect import FETCHES, RunArchive
-from tallyroll.plans.retention import audit_archive, purge_archive
+from tallyroll.plans.landed import LandedArchive
+from tallyroll.plans.retention import audit_archive, audit_landed, purge_archive
 from tallyroll.storage.sealing import new_master_key
 from tests.builders import PERSON, PERSONAL_VALUES, day, envelope, frame, page, record, write_parquet
 from tests.compare import bag, rows
@@ -92,6 +93,24 @@ def test_the_commands_insist_on_the_right_keys(spark, tmp_path):
     assert personal_runs(tmp_path / "raw") == set()
 
 
+def test_a_sealed_stream_writes_no_personal_value_and_is_purged_in_place(spark, tmp_path):
+    keys = {name: new_master_key() for name in ("old", "new", "other")}
+    for name, key in keys.items():
+        (tmp_path / name).write_text(key)
+    body, state = envelope([record(1)]), tmp_path / "state"
+    write_parquet(tmp_path / "landing/0.parquet", "api_pages", [page(1, run_day, 1, body) for run_day in (1, 2, 3)])
+    assert main(f"stream-collect --landing {tmp_path}/landing --state {state} --key-file {tmp_path}/old".split()) == 0
+    written = set(state.glob("landed/*/*/*.parquet"))
+    assert written and personal_runs(state) == set()
+
+    purge = f"purge-stream --state {state} --keep-whole 2 --new-key-file {tmp_path}/new --key-file {tmp_path}"
+    assert [main(f"{purge}/{name}".split()) for name in ("other", "old")] == [1, 0]
+    assert set(state.glob("landed/*/*/*.parquet")) == written
+    audit = audit_landed(LandedArchive(spark, str(state), keys["new"]))
+    assert rows(audit, "run_at", "readable_bytes") == bag((day(1), 0), (day(2), len(body)), (day(3), len(body)))
+    assert rows(LandedArchive(spark, str(state)).runs(), "received", "verdict") == {(1, "accepted"): 3}
+
+
 def test_a_stopped_purge_resumes_and_keeps_every_position(spark, tmp_path):
     odd = [None, PERSON, {"id": {"of": PERSON}, "identificacao": {"lotacao": [PERSON], "cargo": 'Técnico "A"\n'}}]
     pages = [
