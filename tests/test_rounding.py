@@ -96,7 +96,8 @@ def test_a_shard_leaves_at_most_two_figures_per_column():
         line = rng.choices(range(1, 5), k=6)
         for level, records in enumerate([*line, -sum(line)]):
             if records % 5:
-                edges.append({"ends": [f"job {job}", f"level {level}"], "records": records, "draw": rng.getrandbits(60)})
+                ends = [f"job {job}", f"level {level}"]
+                edges.append({"ends": ends, "records": records, "draw": rng.getrandbits(60)})
     moved = list(rounding._cancel_cycles(edges, 5))
     assert len(moved) == len(edges)
     assert sum(edge["records"] % 5 != 0 for edge in moved) <= 2 * 7
