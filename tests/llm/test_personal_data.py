@@ -1,14 +1,16 @@
 """Personal data against Python's regular expressions. All names, addresses and numbers are made up for the test."""
 
 import hashlib
+import math
 import random
 import re
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
-from tallyroll.llm.personal_data import estimate_reliabilities, fit_detector, mask_personal_data
+from tallyroll.llm.personal_data import estimate_reliabilities, find_personal_data, fit_detector, mask_personal_data
 from tallyroll.llm.queries import SCHEMAS, personal_data_spans
 from tests.builders import frame
 from tests.compare import bag, rows
@@ -88,6 +90,32 @@ def test_votes_add_spans(found, text):
     assert found[text].spans == f"{kind}:{text.index(value)}:{text.index(value) + len(value)}"
 
 
+def test_all_spans_follow_from_plain_matching_and_the_weighted_votes(spark, fuzzed):
+    rng = random.Random(1)
+    texts = [" ".join(rng.choices([*LEARNED, *HARMLESS[1:], *fuzzed[:10]], k=5)) for _ in range(150)]
+    docs = numbered_texts(spark, texts)
+    detector, n_learned, n_refused = fit_detector(docs), 0, 0
+    for row in find_personal_data(docs.withColumn("candidates", detector.candidates), detector).collect():
+        voted = {(span.start, span.kind_no, span.end): span.features for span in row.candidates}
+        matches = sorted(
+            (match.start(), number, match.end())
+            for number, classifier in enumerate(detector.classifiers)
+            for match in regex.finditer(classifier.kind.pattern, row.text)
+        )
+        assert matches == sorted(voted), row.text
+        proven, expected = set(plain_spans(row.text)), []
+        for start, number, end in matches:
+            classifier = detector.classifiers[number]
+            log_odds = math.fsum(map(math.prod, zip(classifier.weights, voted[start, number, end], strict=True)))
+            is_covered = any(end <= earlier_end for _, _, earlier_end in expected)
+            if f"{classifier.kind.name}:{start}:{end}" in proven or log_odds > 0 and not is_covered:
+                expected.append((classifier.kind.name, start, end))
+        assert [span[:3] for span in row.spans] == expected, row.text
+        n_learned += len(expected) - len(proven)
+        n_refused += len(matches) - len(expected)
+    assert min(n_learned, n_refused) > 50
+
+
 def test_harmless_texts_have_no_spans(found):
     assert [found[text].spans for text in HARMLESS + ODD_TEXTS] == [""] * len(HARMLESS + ODD_TEXTS)
 
