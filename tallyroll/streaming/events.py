@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,8 +69,9 @@ class DailyActivity(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         is_late = F.unix_micros("recorded_at") - F.unix_micros("happened_at") > hours(LATE_AFTER_HOURS)
         counted = {"submitted": SUBMITTED, "approved": APPROVED, "denied": DENIED}
+        dated = stream.select("event_id", *SOURCE, "status", "happened_at", "recorded_at").dropna(subset="happened_at")
         return (
-            stream.where("happened_at IS NOT NULL")
+            _without_nearby_copies(dated)
             .dropDuplicates(["event_id"])
             .groupBy(*SOURCE, utc_date(F.col("happened_at")).alias("day"))
             .agg(
@@ -82,6 +87,16 @@ class DailyActivity(StreamJob):
         return self.days.entries()
 
 
+def _without_nearby_copies(events: DataFrame) -> DataFrame:
+    """Each event once per Arrow batch. Streaming deduplication alone shuffles all copies of an event to one task."""
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["event_id"].unique(), batch["event_id"]))
+
+    return events.mapInArrow(first_copies, events.schema)
+
+
 class OverdueCases(StreamJob):
     """Keeps the alerts for cases that got no decision within 90 days of their submission.
 

@@ -14,7 +14,7 @@ from tallyroll.plans.retention import purge_landed
 from tallyroll.sources.pages import parse_fetches, select_answers
 from tallyroll.sources.tables import read_table
 from tallyroll.storage.sealing import new_master_key
-from tallyroll.streaming.events import CaseUpsert, DailyActivity, OverdueCases
+from tallyroll.streaming.events import CaseUpsert, DailyActivity, OverdueCases, _without_nearby_copies
 from tallyroll.streaming.pages import ContinuousCollection, ContinuousRefresh, RunCompleteness
 from tallyroll.streaming.records import FileAnonymizer, LiveUnitAdoption
 from tests.builders import application, day, envelope, event, frame, page, person, raw_file, record, write_parquet
@@ -194,6 +194,14 @@ def test_redelivered_events_count_once(spark, root, feed):
     assert rows(result) == bag((1, day(1).date(), 1, 0, 1, 1), (1, day(200).date(), 0, 1, 0, 0))
 
 
+def test_a_flood_of_redeliveries_is_thinned_before_it_is_shuffled(spark, root):
+    columns = "IF(id % 300 = 0, id, -1) AS event_id", "1L AS source_id", "'Submetido' AS status"
+    times = "timestamp_seconds(0) AS happened_at", "timestamp_seconds(0) AS recorded_at"
+    events = spark.range(0, 300_000, 1, 6).selectExpr(*columns, *times)
+    assert _without_nearby_copies(events).where("event_id = -1").count() <= 30
+    assert rows(DailyActivity(spark, root).transform(events), "submitted") == bag((1001,))
+
+
 def test_alerts_are_raised_by_the_clock_and_revised_by_late_events(spark, root, feed):
     job = OverdueCases(spark, root)
 
