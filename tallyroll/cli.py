@@ -27,7 +27,7 @@ from tallyroll.plans.publish import publish_dated_facts, publish_release, publis
 from tallyroll.plans.records import RecordHistory, StandingRecords
 from tallyroll.plans.refresh import ReleaseHistory, daily_refresh, restate_releases
 from tallyroll.plans.releases import ReleaseStore
-from tallyroll.plans.retention import purge_archive, purge_landed
+from tallyroll.plans.retention import purge_archive, purge_files, purge_landed
 from tallyroll.plans.validate import load_dashboard, validate_releases
 from tallyroll.queries import catalog
 from tallyroll.rules import DEFAULT_RULES, Rules
@@ -57,7 +57,7 @@ OPTIONS = {
     "every": 'keep running and poll at this interval, such as "1 minute"; by default stop when caught up',
     "file-name": "prefer each source's file of this name to its latest",
     "input": "process this one JSON file instead of searching --raw-dir",
-    "keep-whole": "how many of each source's newest complete runs keep all their fields; by default 1",
+    "keep-whole": "how many of each source's newest complete runs and imported files keep all their fields; by default 1",
     "key-file": "local file with the key, of at least 32 random characters, under which the archive is sealed",
     "landing": "folder in which Parquet files of the input table arrive",
     "latest-name": f"name of the raw file that is a copy of the latest snapshot; by default {Naming.latest}",
@@ -95,6 +95,10 @@ def _archive(spark: SparkSession, args: Namespace) -> RunArchive:
     return RunArchive(spark, args.archive, _read_key(args.key_file))
 
 
+def _file_archive(spark: SparkSession, args: Namespace) -> FileArchive:
+    return FileArchive(spark, args.archive, _read_key(args.key_file))
+
+
 def _read_key(path: str | None) -> str | None:
     return None if path is None else Path(path).read_text(encoding="utf-8").strip()
 
@@ -139,11 +143,11 @@ def check_chains(spark: SparkSession, args: Namespace) -> None:
 
 
 def purge(spark: SparkSession, args: Namespace) -> None:
-    """Erase the personal fields of superseded runs; without keys, fail until the folders printed are removed."""
-    archive = _archive(spark, args)
-    if not archive.table.exists():
-        raise CheckFailed(f"no run has been archived in {args.archive}")
-    if obsolete := purge_archive(archive, args.keep_whole, _read_key(args.new_key_file)):
+    """Erase the personal fields of superseded snapshots; without keys, fail until the folders printed are removed."""
+    runs, request = _archive(spark, args), (args.keep_whole, _read_key(args.new_key_file))
+    if not (runs.table.exists() or FileArchive(spark, args.archive).table.exists()):
+        raise CheckFailed(f"nothing has been archived in {args.archive}")
+    if obsolete := purge_archive(runs, *request) + purge_files(_file_archive(spark, args), *request):
         print(*obsolete, sep="\n")
         raise CheckFailed("the folders listed are no longer read and may hold raw copies; remove them")
 
@@ -156,7 +160,7 @@ def purge_stream(spark: SparkSession, args: Namespace) -> None:
 
 def import_files(spark: SparkSession, args: Namespace) -> None:
     """Archive local JSON files as snapshots."""
-    archive = FileArchive(spark, args.archive)
+    archive = _file_archive(spark, args)
     archive.import_files(read_raw_files(spark, args.raw_dir, args.source_id))
     _log_outcomes("files", archive.manifest(), "kind")
 
@@ -308,7 +312,7 @@ COMMANDS: dict[str, tuple[Command, str, str]] = {
     "check-chains": (check_chains, "pages reports", ""),
     "purge": (purge, "archive", "keep-whole key-file new-key-file"),
     "purge-stream": (purge_stream, "state key-file new-key-file", "keep-whole"),
-    "import": (import_files, "raw-dir archive", "source-id"),
+    "import": (import_files, "raw-dir archive", "source-id key-file"),
     "process": (
         process,
         "store output reports",

@@ -46,8 +46,10 @@ MANIFEST_SCHEMA = f"""
 """
 IMPORT_SCHEMA = """
     file_id bigint, source_id bigint, file_name string, kind string, archived boolean,
-    collected_at timestamp, endpoint string, pages bigint
+    collected_at timestamp, endpoint string, pages bigint, modified_at timestamp, received bigint
 """
+CONTENT_SCHEMA = "file_id bigint, records_before bigint, content string"
+FILE_RECORD_SCHEMA = f"file_id bigint, source_id bigint, item_no bigint, {ALLOWED_SCHEMA}"
 
 
 def _whole_records(texts: DataFrame, column: str, *keep: str) -> DataFrame:
@@ -55,6 +57,13 @@ def _whole_records(texts: DataFrame, column: str, *keep: str) -> DataFrame:
     return explode_items(parsed, *keep)
 
 
+def _stored_keys(table: KeyedTable, dataset: str, key_schema: str) -> DataFrame:
+    versions = table.versions
+    paths = [f"{versions.path(version)}/{dataset}" for version in versions.committed()]
+    reader = table.spark.read.schema(f"{key_schema}, version int").option("basePath", versions.root)
+    return reader.parquet(*paths).select(*table.key, "version").distinct()
+
+
 class RunArchive:
     """The records of every accepted collection run, and the verdict on every run.
 
@@ -137,10 +146,7 @@ class RunArchive:
 
     def stored_runs(self) -> DataFrame:
         """Each run with every committed `version` that holds fetches of it, current or superseded."""
-        versions = self.table.versions
-        paths = [f"{versions.path(version)}/{FETCHES}" for version in versions.committed()]
-        reader = self.spark.read.schema(f"{RUN_KEY_SCHEMA}, version int").option("basePath", versions.root)
-        return reader.parquet(*paths).select(*RUN, "version").distinct()
+        return _stored_keys(self.table, FETCHES, RUN_KEY_SCHEMA)
 
     @contextmanager
     def rewriting(self, runs: DataFrame, fetches: DataFrame) -> Iterator[DataFrame]:
@@ -197,12 +203,19 @@ def _rejected(runs: DataFrame) -> DataFrame:
 
 
 class FileArchive:
-    """Snapshots imported from local JSON files, each file as a snapshot of its own."""
+    """Snapshots imported from local JSON files, each file as a snapshot of its own.
+
+    Started with a `key`, it is sealed like a `RunArchive`, with a key for each file. The allowed fields need none.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, key: str | None = None):
         require_private(spark, root)
         self.spark = spark
         self.table = KeyedTable(spark, f"{root}/files", ["file_id"], IMPORT_SCHEMA)
+        self.keys = KeyRing(spark, f"{root}/file_keys", "file_id bigint", key)
+        self.is_sealed = key is not None or self.keys.exists()
+        if self.is_sealed and self.table.exists() and not self.keys.exists():
+            raise WrongKey(f"the files in {root} were imported without a key; seal them in a new archive")
 
     @scratch_scope()
     def import_files(self, files: DataFrame) -> None:
@@ -213,9 +226,10 @@ class FileArchive:
         if self.table.exists() and parsed.files.isEmpty():
             return
         archived = ~F.col("kind").isin("blank", "malformed")
-        entries = parsed.files.withColumns(
+        entries = parsed.files.join(files.select("file_id", "modified_at"), "file_id").withColumns(
             {
                 "archived": archived,
+                "received": F.col("records"),
                 "collected_at": F.when(archived, F.lit(datetime.now(UTC))),
                 "endpoint": F.when(archived, F.concat(F.lit(OFFLINE_ENDPOINT), "file_name")),
                 "pages": F.when(archived, 1).cast("bigint"),
@@ -223,6 +237,8 @@ class FileArchive:
         )
         kept = parsed.pieces.where(archived).select("file_id", "piece", "records_before")
         contents = in_pieces(files).join(kept, ["file_id", "piece"]).select("file_id", "records_before", "content")
+        if self.is_sealed:
+            contents = self.keys.seal(contents, "content", parsed.files.where(archived))
         records = file_records(parsed.pieces).withColumnRenamed("position", "item_no").drop("collected_at")
         with self.table.replacing(entries) as folder:
             in_parallel(
@@ -231,16 +247,36 @@ class FileArchive:
                 lambda: records.write.parquet(f"{folder}/records"),
             )
 
-    def records(self) -> DataFrame:
-        """The allowed fields of the archived records."""
-        return self.table.rows("records", f"file_id bigint, source_id bigint, item_no bigint, {ALLOWED_SCHEMA}")
+    def records(self, files: DataFrame | None = None) -> DataFrame:
+        """The allowed fields of the archived records of the given files, or of all."""
+        return self.table.rows("records", FILE_RECORD_SCHEMA, files and files.select("file_id"))
+
+    def contents(self, files: DataFrame | None = None) -> DataFrame:
+        """The pieces of JSON text of the given files, or of all, unless purged. A sealed archive needs its key."""
+        matching = files and files.select("file_id")
+        if not self.is_sealed:
+            return self.table.rows("contents", CONTENT_SCHEMA, matching)
+        sealed = self.table.rows("contents", f"{CONTENT_SCHEMA}, {SEALED_SCHEMA}", matching)
+        return self.keys.unseal(sealed, "content")
 
     def raw_records(self) -> DataFrame:
-        """Every archived `record` with all its fields; `item_no` gives the order."""
-        contents = self.table.rows("contents", "file_id bigint, records_before bigint, content string")
-        records = _whole_records(contents, "content", "file_id", "records_before")
+        """Every `record` of the files that are not purged, with all its fields; `item_no` gives the order."""
+        records = _whole_records(self.contents(), "content", "file_id", "records_before")
         return records.selectExpr("file_id", "zeroifnull(records_before) + item_no AS item_no", "record")
 
+    def stored_files(self) -> DataFrame:
+        """Each file with every committed `version` that holds its text, current or superseded."""
+        return _stored_keys(self.table, "contents", "file_id bigint")
+
+    def rewrite(self, files: DataFrame, with_contents: bool) -> None:
+        """Commit some entries of an unsealed archive anew, with their allowed fields and perhaps their text."""
+        with self.table.replacing(files, compact=True) as folder:
+            in_parallel(
+                self.spark,
+                lambda: self.contents(files).where(F.lit(with_contents)).write.parquet(f"{folder}/contents"),
+                lambda: self.records(files).write.parquet(f"{folder}/records"),
+            )
+
     def manifest(self) -> DataFrame:
         """Every file seen, with the `records` found in the archive. For the others, `kind` is the reason."""
         counts = self.records().groupBy("file_id").count()

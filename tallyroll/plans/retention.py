@@ -1,4 +1,4 @@
-"""Retention of the raw archive: superseded runs keep only the fields that their releases are made from.
+"""Retention of the raw archive: superseded runs and files keep only the fields that their releases are made from.
 
 Like every job, this one deletes no file. A sealed archive never holds a readable body, so the purge erases by changing
 its master key and forgetting the keys of the purged runs. In an archive without a key, it leaves each raw copy in a
@@ -7,6 +7,8 @@ folder that is no longer read, and names those folders; there the personal data
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,10 +16,11 @@ from tallyroll.errors import WrongKey
 from tallyroll.keys import ALLOWED_FIELDS, RUN, SOURCE
 from tallyroll.operators.checks import require_empty
 from tallyroll.operators.runs import ACCEPTED, judge_runs, number_records, stored_answers
-from tallyroll.plans.collect import RunArchive
+from tallyroll.plans.collect import FileArchive, RunArchive
 from tallyroll.plans.landed import LandedArchive
 from tallyroll.sources.pages import parse_fetches, select_answers
 from tallyroll.sources.records import ALLOWED_PATHS, allowed_fields, as_served, field_paths
+from tallyroll.storage.keyed_table import KeyedTable
 from tallyroll.storage.scratch import materialize, scratch_scope
 
 # What a purge must leave as it was in every run.
@@ -34,10 +37,7 @@ def purge_archive(archive: RunArchive, keep_whole: int = 1, new_key: str | None
 
     A sealed archive opens with `new_key` afterwards, and has no folder with raw copies. Destroy its old key.
     """
-    if keep_whole < 0:
-        raise ValueError("the number of runs to keep whole cannot be negative")
-    if archive.is_sealed != (new_key is not None):
-        raise WrongKey("a purge takes a new key if the archive is sealed, and none otherwise")
+    _check_request(archive, keep_whole, new_key)
     if not archive.table.exists():
         return []
     due = materialize(_superseded(archive.table.entries(), keep_whole).where("purged IS NOT TRUE"))
@@ -46,7 +46,7 @@ def purge_archive(archive: RunArchive, keep_whole: int = 1, new_key: str | None
     if archive.is_sealed:
         archive.keys.rotate(new_key, archive.table.entries().where("purged IS NOT TRUE"))
         return []
-    neighbours = materialize(_beside_raw_copies(archive))
+    neighbours = _beside_raw_copies(archive.table, archive.stored_runs(), archive.table.entries().where("purged"))
     if not neighbours.isEmpty():
         # In a commit of their own, so that the folder of the purged runs never has to be written again.
         _rewrite(archive, neighbours, archive.fetches(neighbours))
@@ -68,6 +68,41 @@ def purge_landed(archive: LandedArchive, new_key: str, keep_whole: int = 1) -> N
     archive.keys.rotate(new_key, runs.join(_superseded(runs, keep_whole), list(RUN), "left_anti"))
 
 
+@scratch_scope()
+def purge_files(archive: FileArchive, keep_whole: int = 1, new_key: str | None = None) -> list[str]:
+    """Drop the text of every imported file that `keep_whole` later ones of its source have followed.
+
+    Files are ordered by when they were modified, then by name. Only a file with records follows another, so an empty or
+    broken delivery never erases the last good one. The allowed fields of all records stay, and importing a purged file
+    again does not bring its text back. Keys, repeated calls and the folders returned are as in `purge_archive`.
+    """
+    _check_request(archive, keep_whole, new_key)
+    if not (archive.table.exists() or archive.keys.exists()):
+        return []
+    files = materialize(archive.table.entries().where("archived"))
+    superseded = materialize(_superseded(files, keep_whole, "received > 0", ["modified_at", "file_name", "file_id"]))
+    if archive.is_sealed:
+        archive.keys.rotate(new_key, files.join(superseded, "file_id", "left_anti"))
+        return []
+    copies = materialize(archive.stored_files())
+    whole = archive.table.newest().join(copies, ["file_id", "version"], "left_semi")
+    due = materialize(superseded.join(whole, "file_id", "left_semi"))
+    if not due.isEmpty():
+        archive.rewrite(due, with_contents=False)
+    purged = archive.table.newest().join(copies, ["file_id", "version"], "left_anti")
+    neighbours = _beside_raw_copies(archive.table, copies, purged.where("archived"))
+    if not neighbours.isEmpty():
+        archive.rewrite(neighbours, with_contents=True)
+    return archive.table.obsolete_paths()
+
+
+def audit_files(archive: FileArchive) -> DataFrame:
+    """Each archived file with the `records` whose allowed fields are kept, and the `readable_bytes` of its text."""
+    sizes = archive.contents().groupBy("file_id").agg(F.sum(F.octet_length("content")).alias("readable_bytes"))
+    files = archive.manifest().where("archived").select("file_id", *SOURCE, "file_name", "records")
+    return files.join(sizes, "file_id", "left").fillna(0, "readable_bytes")
+
+
 def audit_landed(archive: LandedArchive) -> DataFrame:
     """Each run of a stream's archive with its verdict and `fetches`, and the `readable_bytes` left of their bodies."""
     sizes = archive.pages().groupBy(*RUN, "fetch_id").agg(F.max(F.octet_length("body")).alias("bytes"))
@@ -90,9 +125,18 @@ def audit_archive(archive: RunArchive) -> DataFrame:
     return records.join(runs, list(RUN)).select(*RUN, "position", *ALLOWED_FIELDS, "purged", "other_paths")
 
 
-def _superseded(runs: DataFrame, keep_whole: int) -> DataFrame:
-    later = Window.partitionBy(*SOURCE).orderBy(F.desc("run_at")).rowsBetween(Window.unboundedPreceding, -1)
-    counted = runs.withColumn("successors", F.count_if(F.expr(ACCEPTED)).over(later))
+def _check_request(archive: RunArchive | FileArchive, keep_whole: int, new_key: str | None) -> None:
+    if keep_whole < 0:
+        raise ValueError("the number of snapshots to keep whole cannot be negative")
+    if archive.is_sealed != (new_key is not None):
+        raise WrongKey("a purge takes a new key if the archive is sealed, and none otherwise")
+
+
+def _superseded(
+    snapshots: DataFrame, keep_whole: int, is_good: str = ACCEPTED, order: Sequence[str] = ("run_at",)
+) -> DataFrame:
+    later = Window.partitionBy(*SOURCE).orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)
+    counted = snapshots.withColumn("successors", F.count_if(F.expr(is_good)).over(later))
     return counted.where(F.col("successors") >= keep_whole).drop("successors")
 
 
@@ -110,8 +154,8 @@ def _without_personal_fields(fetches: DataFrame) -> DataFrame:
     return parsed.withColumn("body", body).select(fetches.columns)
 
 
-def _beside_raw_copies(archive: RunArchive) -> DataFrame:
-    """The whole runs that are read from a folder which also holds pages of a purged run."""
-    runs = materialize(archive.table.newest())
-    copies = archive.stored_runs().join(runs.where("purged"), list(RUN), "left_semi")
-    return runs.where("purged IS NOT TRUE").join(copies.select("version").distinct(), "version").drop("version")
+def _beside_raw_copies(table: KeyedTable, copies: DataFrame, purged: DataFrame) -> DataFrame:
+    """The other entries that are read from a `version` in which `copies` has one of the `purged`, stored."""
+    purged = materialize(purged.select(table.key))
+    versions = copies.join(purged, table.key, "left_semi").select("version").distinct()
+    return materialize(table.newest().join(purged, table.key, "left_anti").join(versions, "version").drop("version"))

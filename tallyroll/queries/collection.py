@@ -11,13 +11,14 @@ from tallyroll.operators import history, page_chains, runs
 from tallyroll.plans import process
 from tallyroll.plans.collect import FileArchive, RunArchive
 from tallyroll.plans.records import RecordHistory, StandingRecords
-from tallyroll.plans.retention import audit_archive
+from tallyroll.plans.retention import audit_archive, audit_files, purge_files
 from tallyroll.queries.inputs import purged_archive, records
 from tallyroll.sources import snapshot_files
 from tallyroll.sources.pages import describe_pages, parse_fetches, select_answers
 from tallyroll.sources.records import field_paths
 from tallyroll.sources.tables import read_table
 from tallyroll.storage.scratch import scratch_folder
+from tallyroll.storage.sealing import new_master_key
 
 EXAMPLE_RUN_TIME = datetime(2025, 10, 10, tzinfo=UTC)
 
@@ -66,6 +67,14 @@ def import_offline_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.manifest().select("file_id", "source_id", "archived", "records", "endpoint", "pages")
 
 
+def purge_imported_files(spark: SparkSession, data_dir: str, keep_whole: int = 1) -> DataFrame:
+    """What can still be opened of each delivered file once a sealed archive has forgotten the superseded ones."""
+    archive = FileArchive(spark, scratch_folder(spark), new_master_key())
+    archive.import_files(read_table(spark, data_dir, "raw_files"))
+    purge_files(archive, keep_whole, new_master_key())
+    return audit_files(archive)
+
+
 def read_snapshot_files(spark: SparkSession, data_dir: str, run_time: datetime = EXAMPLE_RUN_TIME) -> DataFrame:
     """The allowed fields of all records in the delivered files, with the time they were collected."""
     return process.read_snapshot_files(read_table(spark, data_dir, "raw_files"), scratch_folder(spark), run_time)
