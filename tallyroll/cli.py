@@ -57,7 +57,7 @@ OPTIONS = {
     "every": 'keep running and poll at this interval, such as "1 minute"; by default stop when caught up',
     "file-name": "prefer each source's file of this name to its latest",
     "input": "process this one JSON file instead of searching --raw-dir",
-    "keep-whole": "how many of each source's newest complete runs and imported files keep all their fields; by default 1",
+    "keep-whole": "how many of each source's newest complete runs and files keep all their fields; by default 1",
     "key-file": "local file with the key, of at least 32 random characters, under which the archive is sealed",
     "landing": "folder in which Parquet files of the input table arrive",
     "latest-name": f"name of the raw file that is a copy of the latest snapshot; by default {Naming.latest}",
