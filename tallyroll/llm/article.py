@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ from tallyroll.llm.suffix_array import MAX_WEIGHT
 from tallyroll.llm.words import Ragged, offsets_of
 
 PHRASE_END = re.compile(r"[.!?:;|·] ")
+TITLE_SEPARATOR = re.compile(r" [-–—|·:»]+ ")
 # The markup between two blocks, an end tag and a start tag with its class, weighs as much as this many words.
 MARKUP_WEIGHT = 3
 # Elements that give an article's text its shape, as opposed to those that divide a page.
@@ -27,9 +29,12 @@ FURNITURE_CAPTION = re.compile(
     )[\W\d]*""",
     re.IGNORECASE | re.VERBOSE,
 )
+# Under one of these headings, text of another shape than the article's is the discussion of it.
+THREAD_CAPTION = re.compile(r"[\W\d]*(?:(?:reader )?comments?|replies|responses)[\W\d]*", re.IGNORECASE)
+BYLINE_TAGS = frozenset("div dt li".split())
 # A caption or byline is no longer than this.
 LABEL_CHARS = 60
-# When the article is sought, repeated text counts this much. It decides only on a page that has little else.
+# When the article is sought, repeated text and signed posts count this much. They decide only if there is little else.
 REPEATED_WEIGHT = 0.05
 # The article is the first place after the headline that has this share of the fullest place's text.
 SUBSTANTIAL = 0.25
@@ -43,15 +48,19 @@ NOTICE_CHARS = 1000
 class Passage(NamedTuple):
     """A block outside the declared furniture.
 
-    `slot` identifies its path of tags and classes. `container` spans the elements of the page's division that it lies
-    in, whose tag and classes are `division`. `region` is the position of the declared article or main part around it,
-    else 0. It `is_title` if it makes up most of the page's title.
+    `slot` identifies its path of tags and classes across pages, and so without their serial numbers. `place` does so
+    within the page: `c1` and `c2` are different boxes unless inside an article, and a paragraph's class is ignored.
+
+    `container` spans the elements of the page's division that it lies in, whose tag and classes are `division`.
+    `region` is the position of the declared article or main part around it, else 0. It `is_title` if it is most of the
+    page's title, or the first part of that.
     """
 
     text: str
     tag: str
     element: int
     slot: int
+    place: int
     container: range
     division: str
     region: int
@@ -64,39 +73,47 @@ class Passage(NamedTuple):
     def is_link(self) -> bool:
         return 2 * self.own_chars < len(self.text)
 
+    @property
+    def is_byline(self) -> bool:
+        return self.tag in BYLINE_TAGS and len(self.text) <= LABEL_CHARS or self.is_link
+
 
 def passages(layout: Layout) -> list[Passage]:
     """The blocks that markup does not declare to be furniture. A wrapper of the article is none, whatever its name."""
     elements, blocks, title = layout
     chars, ends, firsts = [0] * len(elements), list(range(1, len(elements) + 1)), [len(blocks)] * len(elements)
+    headed = [element.tag == "h1" for element in elements]
     for number, block in enumerate(blocks):
+        headed[block.element] |= elements[block.element].tag in HEADINGS and _is_title(block.text, title)
         chars[block.element] += len(block.text)
         firsts[block.element] = min(firsts[block.element], number)
-    page_chars, headed, wraps = sum(chars), [element.tag == "h1" for element in elements], [False] * len(elements)
+    free_chars = list(chars)
     for at in range(len(elements) - 1, 0, -1):
-        parent, tag, _, role = elements[at]
-        wraps[at] |= role == MAIN or headed[at] and (tag == ARTICLE or role == FURNITURE and 2 * chars[at] > page_chars)
+        parent, _, _, role = elements[at]
         chars[parent], ends[parent] = chars[parent] + chars[at], max(ends[parent], ends[at])
-        headed[parent], wraps[parent] = headed[parent] or headed[at], wraps[parent] or wraps[at]
-        firsts[parent] = min(firsts[parent], firsts[at])
+        headed[parent], firsts[parent] = headed[parent] or headed[at], min(firsts[parent], firsts[at])
+        free_chars[parent] += free_chars[at] if headed[at] or role != FURNITURE else 0
 
+    wraps = _wrappers(layout, headed, free_chars)
     captioned = {at for at in _captioned(layout, firsts, chars) if not headed[at]}
-    places = {0: (0, range(len(elements)), "", 0, False)}
+    places, paths = {0: (0, 0, range(len(elements)), "", 0, False)}, {0: 0}
     for at, (parent, tag, label, role) in enumerate(elements):
         if at and parent in places:
-            slot, container, division, region, in_article = places[parent]
+            slot, _, container, division, region, in_article = places[parent]
             # An article inside another is a comment on it, and a header inside one holds its headline.
             is_content = {None: True, ARTICLE: not in_article, HEADER: region and headed[at]}
             if wraps[at] or is_content.get(role) and at not in captioned:
-                opens_article = ARTICLE in (tag, role)
+                opens_article, unnumbered = ARTICLE in (tag, role), label.rstrip("0123456789 ")
+                paths[at] = xxh3_64_intdigest(unnumbered if in_article else label, paths[parent])
                 places[at] = (
-                    xxh3_64_intdigest(label, slot),
+                    xxh3_64_intdigest(unnumbered, slot),
+                    xxh3_64_intdigest(tag if tag in PROSE_TAGS else unnumbered, paths[parent]),
                     *((container, division) if tag in PROSE_TAGS else (range(at, ends[at]), label)),
                     at if opens_article or role == MAIN and not in_article else region,
                     in_article or opens_article,
                 )
     return [
-        Passage(text, elements[at].tag, at, *places[at], links, max(len(text) - linked, 0), _is_most_of(text, title))
+        Passage(text, elements[at].tag, at, *places[at], links, max(len(text) - linked, 0), _is_title(text, title))
         for text, at, links, linked in blocks
         if at in places
     ]
@@ -115,15 +132,25 @@ def token_stream(page: Sequence[Passage]) -> Ragged:
 
 def article_passages(page: Sequence[Passage], repeats: Sequence[int], host_pages: int) -> list[Passage]:
     """The article among a page's passages. `repeats` has the number of the host's pages that share each, or 0."""
-    weights = [passage.own_chars * (REPEATED_WEIGHT if pages else 1) for passage, pages in zip(page, repeats)]
+    threads = _threads(page)
+    weights = [
+        passage.own_chars * (REPEATED_WEIGHT if pages or passage.place in threads else 1)
+        for passage, pages in zip(page, repeats)
+    ]
     unique = [at for at in range(len(page)) if not repeats[at]]
-    headlines = [at for at in unique if page[at].tag == "h1"] or [at for at in unique if page[at].is_title]
-    scope = _declared_scope(page, weights) or _densest_scope(page, weights, headlines)
-    scope = [at for at in _before_cards(page, scope, weights, headlines) if not _is_in_menu(page, at)]
+    titles = [at for at in unique if page[at].is_title]
+    longest = max((page[at].text for at in titles), key=len, default=None)
+    headlines = [at for at in unique if page[at].tag == "h1"] or [at for at in titles if page[at].text == longest]
+    scope = _declared_scope(page, weights, headlines) or _densest_scope(page, weights, headlines)
+    scope = _before_cards(page, _before_discussion(page, scope), weights, headlines, repeats)
+    text_places = {page[at].place for at in scope if not page[at].is_link}
+    scope = [at for at in scope if at in headlines[:1] or not _is_in_menu(page, at, text_places)]
 
     repeated_chars = sum(len(page[at].text) for at in scope if repeats[at])
-    is_mostly_repeated = 2 * repeated_chars > sum(len(page[at].text) for at in scope)
-    is_copy = is_mostly_repeated and (repeated_chars > NOTICE_CHARS or not headlines)
+    unique_chars = sum(len(page[at].text) for at in scope) - repeated_chars
+    has_own_text = host_pages >= EVERYWHERE_PAGES and unique_chars > LABEL_CHARS
+    is_original = headlines or has_own_text and not any(page[at].is_title or page[at].tag == "h1" for at in scope)
+    is_copy = repeated_chars > unique_chars and (repeated_chars > NOTICE_CHARS or not is_original)
     prose_slots = {page[at].slot for at in scope if not repeats[at]}
 
     def is_boilerplate(at: int) -> bool:
@@ -135,10 +162,32 @@ def article_passages(page: Sequence[Passage], repeats: Sequence[int], host_pages
     return [page[at] for at in scope if is_copy or not repeats[at] or not is_boilerplate(at)]
 
 
-def _is_most_of(text: str, title: str) -> bool:
+def _is_title(text: str, title: str) -> bool:
+    if title.startswith(text) and TITLE_SEPARATOR.match(title, len(text)):
+        return True
     return 2 * len(text) >= len(title) and text in title
 
 
+def _wrappers(layout: Layout, headed: Sequence[bool], free_chars: Sequence[int]) -> list[bool]:
+    """Which elements hold the article. `free_chars` leaves out the furniture without a headline in each."""
+    wraps = [False] * len(layout.elements)
+    for at in range(len(wraps) - 1, 0, -1):
+        parent, tag, _, role = layout.elements[at]
+        has_most = role == FURNITURE and 2 * free_chars[at] > free_chars[0]
+        wraps[at] |= role == MAIN or headed[at] and (tag == ARTICLE or has_most)
+        wraps[parent] |= wraps[at]
+    return wraps
+
+
+def _threads(page: Sequence[Passage]) -> set[int]:
+    """The places of comments and teasers: several divisions, whose texts each follow the same kind of byline."""
+    bylines = defaultdict(dict)
+    for before, passage in pairwise(page):
+        bylines[passage.place].setdefault(passage.container, before.place if before.is_byline else passage.place)
+    kinds = {place: set(found.values()) for place, found in bylines.items() if len(found) > 1}
+    return {place for place, found in kinds.items() if len(found) == 1 and place not in found}
+
+
 def _captioned(layout: Layout, firsts: Sequence[int], chars: Sequence[int]) -> Iterator[int]:
     """The divisions that a caption of furniture opens. Only a heading can speak for most of a page."""
     elements = layout.elements
@@ -151,9 +200,10 @@ def _captioned(layout: Layout, firsts: Sequence[int], chars: Sequence[int]) -> I
                 yield at
 
 
-def _declared_scope(page: Sequence[Passage], weights: Sequence[float]) -> list[int]:
+def _declared_scope(page: Sequence[Passage], weights: Sequence[float], headlines: list[int]) -> list[int]:
     """The articles that have a headline, else the declared regions with substantial text, if they have the most."""
     chosen = {passage.region for passage in page if passage.in_article and passage.tag == "h1"}
+    chosen = chosen or {page[at].region for at in headlines if page[at].in_article}
     if not chosen:
         by_region = _totals([passage.region for passage in page], weights)
         if by_region[0] < (most := max(by_region.values(), default=0)):
@@ -176,37 +226,52 @@ def _densest_scope(page: Sequence[Passage], weights: Sequence[float], headlines:
 
 
 def _body(page: Sequence[Passage], scope: Sequence[int], weights: Sequence[float], headlines: list[int]) -> list[int]:
-    """The passages in the slot of the article's running text. Without a headline, that is the fullest one."""
+    """The passages in the place of the article's running text. Without a headline, that is the fullest one."""
     sought = [at for at in scope if at not in headlines[:1]] or scope
-    by_slot = _totals([page[at].slot for at in sought], [weights[at] for at in sought])
-    enough = max(by_slot.values()) * (SUBSTANTIAL if headlines else 1)
-    slot = next(slot for slot, weight in by_slot.items() if weight >= enough)
-    return [at for at in scope if page[at].slot == slot]
+    by_place = _totals([page[at].place for at in sought], [weights[at] for at in sought])
+    enough = max(by_place.values()) * (SUBSTANTIAL if headlines else 1)
+    place = next(place for place, weight in by_place.items() if weight >= enough)
+    return [at for at in scope if page[at].place == place]
+
+
+def _before_discussion(page: Sequence[Passage], scope: Sequence[int]) -> Sequence[int]:
+    """The scope up to a heading that announces comments, unless text like the article's own follows that."""
+    seen = set()
+    for number, (at, following) in enumerate(pairwise(scope)):
+        is_caption = page[at].tag in HEADINGS and THREAD_CAPTION.fullmatch(page[at].text)
+        if is_caption and len(seen) > 1 and page[following].place not in seen:
+            return scope[:number]
+        seen.add(page[at].place)
+    return scope
 
 
 def _before_cards(
-    page: Sequence[Passage], scope: Sequence[int], weights: Sequence[float], headlines: list[int]
+    page: Sequence[Passage], scope: Sequence[int], weights: list[float], headlines: list[int], repeats: Sequence[int]
 ) -> Sequence[int]:
     """The scope up to the first comment or teaser after the running text, and without the heading over that.
 
     A `div` there is such a card on two of three signs: it opens with a byline or link, it is one of several alike, and
-    the text before it is more than a lead paragraph.
+    the text before it is more than a lead paragraph. Any division holds cards if it opens with a heading that the host
+    repeats, followed by a byline or link.
     """
     if len({page[at].container for at in scope}) < 2:
         return scope
     body = _body(page, scope, weights, headlines)
     last = page[body[-1]].element
-    boxed = [at for at in scope if at > body[-1] and page[at].division.partition(" ")[0] == "div"]
-    boxed = [at for at in boxed if last not in page[at].container and page[at].tag not in ("pre", "figcaption")]
+    boxed = [at for at in scope if at > body[-1] and last not in page[at].container]
+    boxed = [at for at in boxed if page[at].tag not in ("pre", "figcaption")]
     sizes, boxes = Counter(page[at].container for at in boxed), defaultdict(set)
     for at in boxed:
         boxes[page[at].slot].add(page[at].container)
 
     def opens_card(at: int) -> bool:
-        passage = page[at]
-        is_byline = passage.tag == "div" and len(passage.text) <= LABEL_CHARS or passage.is_link
-        opens = page[at - 1].element not in passage.container and sizes[passage.container] > 1
-        return (opens and is_byline) + (len(boxes[passage.slot]) > 1) + (len(body) > 1) >= 2
+        passage, following = page[at], page[min(at + 1, len(page) - 1)]
+        opens = page[at - 1].element not in passage.container
+        if opens and repeats[at] and passage.tag in HEADINGS and following.is_byline:
+            return True
+        is_signed = opens and sizes[passage.container] > 1 and (passage.is_link or passage.tag == "div")
+        signs = (is_signed and passage.is_byline) + (len(boxes[passage.slot]) > 1) + (len(body) > 1)
+        return passage.division.partition(" ")[0] == "div" and signs >= 2
 
     if (end := next(filter(opens_card, boxed), None)) is None:
         return scope
@@ -214,10 +279,12 @@ def _before_cards(
     return [at for at in scope if at < end]
 
 
-def _is_in_menu(page: Sequence[Passage], at: int) -> bool:
-    """Whether a passage is a row of links, or one of several links in a row."""
+def _is_in_menu(page: Sequence[Passage], at: int, text_places: set[int]) -> bool:
+    """Whether a passage is a row of links, one of several links in a row, or a link in a box of its own kind."""
     if not page[at].is_link or page[at].tag == "h1":
         return False
+    if page[at].tag == "div" and page[at].place not in text_places:
+        return True
     return page[at].links > 1 or sum(passage.is_link for passage in page[max(at - 1, 0) : at + 2]) > 1
 
 

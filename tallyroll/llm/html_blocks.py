@@ -158,4 +158,4 @@ def _element(parent: int, tag: str, written: str) -> Element:
         declared = ARTICLE
     else:
         declared = HEADER if hints or tag == HEADER else FURNITURE if tag in FURNITURE_TAGS else None
-    return Element(parent, tag, f"{tag} {classes}".rstrip("0123456789 "), declared)
+    return Element(parent, tag, f"{tag} {classes}".rstrip(), declared)

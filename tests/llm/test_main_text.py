@@ -33,6 +33,7 @@ LAYOUTS = {
     "boxes": "<div>{links}</div><div class=b><h1>{title}</h1>{body}<div>{notice}</div></div><div class=c>{unique}",
     "table": "<h1>The Site</h1><table><tr><td>{links}<td><h1>{title}</h1>{body}<td>{notice}<tr><td>{unique}</table>",
     "tagged": "<nav>{unique}</nav><article><h1>{title}</h1><p>{notice}</p>{body}</article><div>{unique}</div>",
+    "thread": "<main><h1>{title}</h1>{body}<section><h2>{notice}</h2><ul><li>Al<p>{unique}</ul></section></main>",
 }
 
 
@@ -132,6 +133,18 @@ def test_the_given_pages_yield_their_articles(spark, data_dir):
         ("<h1>T</h1><p>one<p>two<h3>Your turn</h3><div><b>Al</b><p>hi</div><div><b>Bo</b><p>ho</div>", "T one two"),
         ("<main><h1>T</h1><p>lead<div class=rest><p>one<p>two</div><div><pre>code</pre></div>", "T lead one two code"),
         ("<div class=text><h1>T</h1><p>first</div><div class=text><p>second</div><div><p>x</div>", "T first second"),
+        ("<div class=c1><h1>T</h1><p>the story</div><div class=c2><p>the other column</div>", "T the story"),
+        ("<div class=sidebar-left><h1>T</h1><p>brief</div><div class=comments>a far longer debate</div>", "T brief"),
+        ("<title>News - A site</title><article><h2>News</h2><p>a</article><article><p>a teaser</article>", "News a"),
+        ("<title>News</title><form><div><h2>News</h2><p>all of it</div></form>", "News all of it"),
+        ("<h1>T</h1><p>text<h2>Comments (1)</h2><dl><dt>Al<dd>hi</dl>", "T text"),
+        ("<h1>T</h1><p>text<h2>Responses</h2><p>were mixed", "T text Responses were mixed"),
+        ("<h1>T</h1><p>one<div><a href=/go>buy this</a></div><p>two", "T one two"),
+        ("<h1>T</h1><p>in brief</p>" + "<div><b>Al</b><p>at very much greater length</div>" * 3, "T in brief"),
+        ("<h1>T</h1><p>one<ul><li>a</ul><p>two<ul><li>b</ul><p>three", "T one a two b three"),
+        ("<h1>T</h1><div><a href=/>go</a></div><p>one<div><a href=/>go</a></div><p>two", "T one two"),
+        ("<article><h1>T</h1><div class=s1><p>a<p>b</div><div class=s2><p>c</div><div class=s3><p>d", "T a b c d"),
+        ("<title>S | A title</title><div>S</div><div><h2>A title</h2><p>the text</div>", "A title the text"),
         ("<header>h</header><div role=navigation>n</div><div class=cookie-bar>c</div><footer>f", ""),
     ],
 )
