@@ -23,7 +23,7 @@ from tallyroll.plans.downloads import publish_fact_downloads
 from tallyroll.plans.landed import LandedArchive
 from tallyroll.plans.pool import ReleasePool
 from tallyroll.plans.process import process_latest_files
-from tallyroll.plans.publish import publish_dated_facts, publish_release, publish_rounded
+from tallyroll.plans.publish import publish_dated_facts, publish_release, publish_rounded, publish_series
 from tallyroll.plans.records import RecordHistory, StandingRecords
 from tallyroll.plans.refresh import ReleaseHistory, daily_refresh, restate_releases
 from tallyroll.plans.releases import ReleaseStore
@@ -72,7 +72,7 @@ OPTIONS = {
     "reports": "folder for reports",
     "roster": "CSV file, folder of CSV files or .parquet table of eligible staff",
     "rules": "JSON file of cleaning rules to override",
-    "salt-file": "local file with at least 32 secret random characters that decide the rounding; always use the same",
+    "salt-file": "local file with at least 32 secret random characters that decide the noise; always use the same",
     "source-id": "source of plain files that are not in a numbered folder; by default 1",
     "state": "private folder for the stream's checkpoint and tables",
     "store": "private folder in which releases are written, checked and kept, on the file system of --output",
@@ -103,6 +103,12 @@ def _read_key(path: str | None) -> str | None:
     return None if path is None else Path(path).read_text(encoding="utf-8").strip()
 
 
+def _salt(args: Namespace) -> str:
+    if len(salt := _read_key(args.salt_file)) < KEY_BYTES:
+        raise CheckFailed(f"{args.salt_file} must hold at least {KEY_BYTES} random characters")
+    return salt
+
+
 def _handed_in(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_release_files(spark, args.data_dir, args.source_id, args.multiline)
 
@@ -202,12 +208,20 @@ def publish_downloads(spark: SparkSession, args: Namespace) -> None:
 
 def publish_rounded_table(spark: SparkSession, args: Namespace) -> None:
     """Publish the job-by-level table in multiples of five, with totals that add up."""
-    if len(salt := _read_key(args.salt_file)) < KEY_BYTES:
-        raise CheckFailed(f"{args.salt_file} must hold at least {KEY_BYTES} random characters")
-    public = PublicFolder(spark, args.output, f"{args.store}/rounded")
+    salt, public = _salt(args), PublicFolder(spark, args.output, f"{args.store}/rounded")
     publish_rounded(_records(spark, args), public, salt, rules=args.rules)
 
 
+def publish_noisy_series(spark: SparkSession, args: Namespace) -> None:
+    """Publish every complete run's unit-by-level table, under noise that repeats for the same records."""
+    if not (args.pages or args.archive):
+        raise SystemExit("publish-series needs --pages or --archive")
+    if not (args.pages or _archive(spark, args).table.exists()):
+        raise CheckFailed(f"no run has been archived in {args.archive}")
+    salt, public = _salt(args), PublicFolder(spark, args.output, f"{args.store}/series")
+    publish_series(_snapshots(spark, args), public, salt, rules=args.rules)
+
+
 def deploy(spark: SparkSession, args: Namespace) -> None:
     """Serve a store's current releases as the five files that publishers exchange, in a folder per source."""
     store = _store(spark, args)
@@ -323,6 +337,7 @@ COMMANDS: dict[str, tuple[Command, str, str]] = {
     "publish-facts": (publish_facts, "records events store output", "rules"),
     "publish-downloads": (publish_downloads, "records store output", "rules"),
     "publish-rounded": (publish_rounded_table, "records salt-file store output", "rules"),
+    "publish-series": (publish_noisy_series, "salt-file store output", "pages archive rules"),
     "deploy": (deploy, "store output", "rules"),
     "audit": (audit, "store output", ""),
     "validate": (validate, "data-dir reports", "multiline"),

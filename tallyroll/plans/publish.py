@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.keys import JOB, SOURCE, UNIT
+from tallyroll.keys import JOB, RUN, SOURCE, UNIT
 from tallyroll.operators.adoption import stack_sides, tally
 from tallyroll.operators.cases import build_dated_fact, reduce_cases
 from tallyroll.operators.checks import require_empty, require_equal_totals, require_no_personal_columns
+from tallyroll.operators.facts import categorize
+from tallyroll.operators.perturbation import Noise, perturbed_counts
 from tallyroll.operators.rounding import round_table, rounding_faults, with_margins
+from tallyroll.operators.runs import ACCEPTED, Snapshots
 from tallyroll.operators.summary import summary_document
 from tallyroll.plans.releases import ReleaseStore, release_tally
 from tallyroll.rules import DEFAULT_RULES, MIN_CELL_SIZE, Rules
@@ -104,3 +108,24 @@ def publish_rounded(
     with public.replacing("rounded") as staged:
         require_empty(rounding_faults(write_table(mixed, staged), figures, base=base), "figures are rounded wrongly")
     return public.spark.read.schema(rounded.schema).parquet(f"{public.path}/rounded")
+
+
+@scratch_scope()
+def publish_series(
+    snapshots: Snapshots,
+    public: PublicFolder,
+    salt: str,
+    axes: Sequence[str] = ("unit", "level"),
+    noise: Noise = Noise(),
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Publish a table with its totals for every accepted run, under noise that repeats for the same records.
+
+    Keep the `salt` secret and use it every time. Then publishing again leaves the figures of earlier runs as they were.
+    """
+    facts = categorize(snapshots.records_of(snapshots.runs.where(ACCEPTED)), axes, rules)
+    series = perturbed_counts(facts, axes, salt, noise, RUN).sortWithinPartitions(*RUN, *axes)
+    with public.replacing("series") as staged:
+        small = write_table(series, staged).where(F.col("records") < noise.k)
+        require_empty(small.select(*RUN), f"figures below {noise.k}")
+    return public.spark.read.schema(series.schema).parquet(f"{public.path}/series")

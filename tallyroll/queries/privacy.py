@@ -8,7 +8,7 @@ from tallyroll.keys import CATEGORIES, JOB, UNIT
 from tallyroll.operators import linked_tables, privacy, suppression
 from tallyroll.operators.hidden_ranges import hidden_ranges
 from tallyroll.operators.runs import landed_snapshots
-from tallyroll.plans.publish import publish_rounded, publish_suppressed
+from tallyroll.plans.publish import publish_rounded, publish_series, publish_suppressed
 from tallyroll.queries.inputs import EXAMPLE_SALT, full_tally, label_tally, record_tally, records, trial_folder
 from tallyroll.sources.tables import read_table, table_path
 
@@ -61,6 +61,11 @@ def round_job_levels(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SAL
     return publish_rounded(records(spark, data_dir), trial_folder(spark), salt)
 
 
+def perturb_unit_level_series(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+    """Every accepted run's unit-by-level table, under noise that stays the same while a cell's records do."""
+    return publish_series(landed_snapshots(read_table(spark, data_dir, "api_pages")), trial_folder(spark), salt)
+
+
 def protect_linked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of every release's crosstab that can be shown without subtraction giving a small count away."""
     snapshots = landed_snapshots(read_table(spark, data_dir, "api_pages"))
