@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyroll.functions.expressions import first_match
+from tallyroll.llm import joins
 from tallyroll.llm.columns import fingerprint, in_fold, or_empty
-from tallyroll.llm.joins import look_up
+from tallyroll.llm.joins import is_small, look_up
 from tallyroll.llm.logistic import platt_scaling
 from tallyroll.storage.scratch import materialize
 
@@ -100,7 +101,25 @@ def _score(urls: DataFrame, order: int) -> DataFrame:
     counts = materialize(grams.groupBy("gram").agg(*trained, F.count("*").alias("uses")))
     log_ratio = F.log("p_block") - F.log("p_allow")
     ratios = materialize(smoothed_probabilities(counts).select("gram", "uses", log_ratio.alias("log_ratio")))
-    return look_up(grams, ratios, "gram", "uses").groupBy(*about).agg(F.avg("log_ratio").alias("log_ratio"))
+    return _mean_ratios(grams, ratios, about)
+
+
+def _mean_ratios(grams: DataFrame, ratios: DataFrame, about: Sequence[str]) -> DataFrame:
+    """The mean of the stored `ratios` over the grams of each URL. Of a large model, only rare grams are shuffled.
+
+    Fewer than n grams can each have over one in n of all uses, so those are broadcast, and none of the others is hot.
+    """
+    if is_small(ratios):
+        return grams.join(F.broadcast(ratios), "gram").groupBy(*about).agg(F.avg("log_ratio").alias("log_ratio"))
+    (all_uses,) = ratios.agg(F.sum("uses")).first()
+    is_frequent = F.col("uses") / all_uses * joins.BROADCAST_ROWS > 1
+    found = grams.join(F.broadcast(ratios.where(is_frequent)), "gram", "left")
+    rare_gram = F.when(F.col("log_ratio").isNull(), F.col("gram")).alias("gram")
+    sums = F.count("*").alias("chars"), F.sum("log_ratio").alias("total")
+    parts = materialize(found.groupBy(*about, rare_gram).agg(*sums))
+    rare = parts.join(ratios.where(~is_frequent).hint("merge"), "gram").withColumn("total", F.expr("chars * log_ratio"))
+    summed = parts.where("gram IS NULL").unionByName(rare.select(parts.columns))
+    return summed.groupBy(*about).agg((F.sum("total") / F.sum("chars")).alias("log_ratio"))
 
 
 def smoothed_probabilities(counts: DataFrame) -> DataFrame:

@@ -60,8 +60,9 @@ def mean_log_likelihood(url, training, alphabet, order):
     return total / (len(url) + 1)
 
 
-def test_unruled_urls_follow_the_side_they_resemble(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+@pytest.mark.parametrize("broadcast_rows", [0, 300])
+def test_unruled_urls_follow_the_side_they_resemble(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     good = [f"https://{word}.%s/articles/{word}" for word in invent_words(1, 60)]
     bad = [f"http://win-{number * 7919}.%s/casino?bonus={number}" for number in range(60)]
     ruled = {"allow": [url % "test" for url in good[:50]], "block": [url % "invalid" for url in bad[:50]]}
