@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,8 @@ from tallyroll.llm.words import Ragged, offsets_of
 
 PHRASE_END = re.compile(r"[.!?:;|·] ")
 TITLE_SEPARATOR = re.compile(r" [-–—|·:»]+ ")
+# A class such as "part2" or "text-block-2".
+SERIAL_CLASS = re.compile(r"(.*[a-z]{4}[-_]?)([0-9]{1,9})", re.IGNORECASE)
 # The markup between two blocks, an end tag and a start tag with its class, weighs as much as this many words.
 MARKUP_WEIGHT = 3
 # Elements that give an article's text its shape, as opposed to those that divide a page.
@@ -49,7 +51,8 @@ class Passage(NamedTuple):
     """A block outside the declared furniture.
 
     `slot` identifies its path of tags and classes across pages, and so without their serial numbers. `place` does so
-    within the page: `c1` and `c2` are different boxes unless inside an article, and a paragraph's class is ignored.
+    within the page, and ignores a paragraph's class. There `part2` continues `part1`, but `c1` and `c2` are different
+    boxes, unless they stand inside an article or beside the headline.
 
     `container` spans the elements of the page's division that it lies in, whose tag and classes are `division`.
     `region` is the position of the declared article or main part around it, else 0. It `is_title` if it is most of the
@@ -87,7 +90,7 @@ def passages(layout: Layout) -> list[Passage]:
         headed[block.element] |= elements[block.element].tag in HEADINGS and _is_title(block.text, title)
         chars[block.element] += len(block.text)
         firsts[block.element] = min(firsts[block.element], number)
-    free_chars = list(chars)
+    free_chars, headline_parents = list(chars), {element.parent for element in compress(elements, headed)}
     for at in range(len(elements) - 1, 0, -1):
         parent, _, _, role = elements[at]
         chars[parent], ends[parent] = chars[parent] + chars[at], max(ends[parent], ends[at])
@@ -97,6 +100,7 @@ def passages(layout: Layout) -> list[Passage]:
     wraps = _wrappers(layout, headed, free_chars)
     captioned = {at for at in _captioned(layout, firsts, chars) if not headed[at]}
     places, paths = {0: (0, 0, range(len(elements)), "", 0, False)}, {0: 0}
+    sibling_paths = {}
     for at, (parent, tag, label, role) in enumerate(elements):
         if at and parent in places:
             slot, _, container, division, region, in_article = places[parent]
@@ -104,7 +108,9 @@ def passages(layout: Layout) -> list[Passage]:
             is_content = {None: True, ARTICLE: not in_article, HEADER: region and headed[at]}
             if wraps[at] or is_content.get(role) and at not in captioned:
                 opens_article, unnumbered = ARTICLE in (tag, role), label.rstrip("0123456789 ")
-                paths[at] = xxh3_64_intdigest(unnumbered if in_article else label, paths[parent])
+                step = unnumbered if in_article or parent in headline_parents else label
+                path = sibling_paths.get((parent, _predecessor(label))) or xxh3_64_intdigest(step, paths[parent])
+                paths[at] = sibling_paths[parent, label] = path
                 places[at] = (
                     xxh3_64_intdigest(unnumbered, slot),
                     xxh3_64_intdigest(tag if tag in PROSE_TAGS else unnumbered, paths[parent]),
@@ -168,6 +174,11 @@ def _is_title(text: str, title: str) -> bool:
     return 2 * len(text) >= len(title) and text in title
 
 
+def _predecessor(label: str) -> str | None:
+    serial = label[-1].isdigit() and SERIAL_CLASS.fullmatch(label)
+    return f"{serial[1]}{int(serial[2]) - 1}" if serial else None
+
+
 def _wrappers(layout: Layout, headed: Sequence[bool], free_chars: Sequence[int]) -> list[bool]:
     """Which elements hold the article. `free_chars` leaves out the furniture without a headline in each."""
     wraps = [False] * len(layout.elements)
@@ -180,10 +191,13 @@ def _wrappers(layout: Layout, headed: Sequence[bool], free_chars: Sequence[int])
 
 
 def _threads(page: Sequence[Passage]) -> set[int]:
-    """The places of comments and teasers: several divisions, whose texts each follow the same kind of byline."""
-    bylines = defaultdict(dict)
+    """The places of comments and teasers: several cards, in each of which a text follows the same kind of byline."""
+    bylines, ends = defaultdict(dict), {}
     for before, passage in pairwise(page):
-        bylines[passage.place].setdefault(passage.container, before.place if before.is_byline else passage.place)
+        # A line that directly follows the previous text's division stands between the two, and in no card.
+        is_between = before.element == ends.get(passage.place) and before.element not in passage.container
+        is_signed, ends[passage.place] = before.is_byline and not is_between, passage.container.stop
+        bylines[passage.place].setdefault(passage.container, before.place if is_signed else passage.place)
     kinds = {place: set(found.values()) for place, found in bylines.items() if len(found) > 1}
     return {place for place, found in kinds.items() if len(found) == 1 and place not in found}
 

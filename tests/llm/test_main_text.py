@@ -145,6 +145,9 @@ def test_the_given_pages_yield_their_articles(spark, data_dir):
         ("<h1>T</h1><div><a href=/>go</a></div><p>one<div><a href=/>go</a></div><p>two", "T one two"),
         ("<article><h1>T</h1><div class=s1><p>a<p>b</div><div class=s2><p>c</div><div class=s3><p>d", "T a b c d"),
         ("<title>S | A title</title><div>S</div><div><h2>A title</h2><p>the text</div>", "A title the text"),
+        ("<div><h1>T</h1></div><div class=part-1><p>a</div><div class=part-2><p>b</div>", "T a b"),
+        ("<div class=c5><h1>T</h1><div class=c7><p>a</div><div class=c3><p>b</div></div><div class=c9><p>x", "T a b"),
+        ("<div><h1>T</h1>" + "<div><a href=/>go</a></div><div class=t><p>one</div>" * 2 + "</div>side", "T one one"),
         ("<header>h</header><div role=navigation>n</div><div class=cookie-bar>c</div><footer>f", ""),
     ],
 )
