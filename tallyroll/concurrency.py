@@ -15,7 +15,8 @@ T = TypeVar("T")
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """The actions' results in order. All of them finish before the first error, if any, is raised."""
-    inherit = inheritable_thread_target(spark)
+    # Each gets its own copy of the properties that carry settings to tasks, since an action clears them when it ends.
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [action.result() for action in running]

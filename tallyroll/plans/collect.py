@@ -30,6 +30,7 @@ from tallyroll.storage.files import require_private
 from tallyroll.storage.keyed_table import KeyedTable
 from tallyroll.storage.scratch import materialize, scratch_scope, write_table
 from tallyroll.storage.sealing import SEALED_SCHEMA, KeyRing
+from tallyroll.tasks import small_batches
 
 SNAPSHOT_NAME = "yyyyMMdd_HHmmss"
 OFFLINE_ENDPOINT = "local_file:"
@@ -100,7 +101,7 @@ class RunArchive:
             pages = landed.unionByName(earlier)
         snapshots = landed_snapshots(pages)
         stored = self.keys.seal(pages, "body", snapshots.runs) if self.is_sealed else pages
-        with self.table.replacing(snapshots.runs) as folder:
+        with small_batches(pages.sparkSession), self.table.replacing(snapshots.runs) as folder:
             in_parallel(
                 self.spark,
                 lambda: write_by_day(stored, f"{folder}/{FETCHES}"),
@@ -151,7 +152,7 @@ class RunArchive:
     @contextmanager
     def rewriting(self, runs: DataFrame, fetches: DataFrame) -> Iterator[DataFrame]:
         """Write other `fetches` for some runs, unsealed, and yield them as read back; then commit the runs anew."""
-        with self.table.replacing(runs, compact=True) as folder:
+        with small_batches(self.spark), self.table.replacing(runs, compact=True) as folder:
             write_by_day(fetches, f"{folder}/{FETCHES}")
             yield self.spark.read.schema(SCHEMAS["api_pages"]).parquet(f"{folder}/{FETCHES}")
             in_parallel(
@@ -240,7 +241,7 @@ class FileArchive:
         if self.is_sealed:
             contents = self.keys.seal(contents, "content", parsed.files.where(archived))
         records = file_records(parsed.pieces).withColumnRenamed("position", "item_no").drop("collected_at")
-        with self.table.replacing(entries) as folder:
+        with small_batches(files.sparkSession), self.table.replacing(entries) as folder:
             in_parallel(
                 self.spark,
                 lambda: contents.write.parquet(f"{folder}/contents"),

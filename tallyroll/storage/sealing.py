@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import secrets
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from tallyroll.functions.pseudonyms import secret_salt
 from tallyroll.functions.times import ISO_FORMAT
 from tallyroll.storage import files
 from tallyroll.storage.versions import VersionedFolder, replacing
+from tallyroll.tasks import BATCH_BYTES
 
 KEY_BYTES = 32
 # The columns that stand in for a sealed text.
@@ -35,7 +37,8 @@ def new_master_key() -> str:
 class KeyRing:
     """The data keys of groups that are named by the columns of `group_schema`, with a version for each master key.
 
-    Neither kind of key appears in a file, plan or event log in the clear.
+    Neither kind of key appears in a file, plan or event log in the clear. Texts pass through Python on their way in and
+    out, so run the actions that seal or unseal many of them under `tasks.small_batches`.
     """
 
     def __init__(self, spark: SparkSession, root: str, group_schema: str, master_key: str | None):
@@ -120,6 +123,15 @@ def _compress(texts: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(BinaryType())
-def _decompress(packed: pa.Array, sizes: pa.Array) -> pa.Array:
-    cells = zip(packed.to_pylist(), sizes.to_pylist())
-    return pa.array((cell and pa.decompress(cell, size, CODEC, asbytes=True) for cell, size in cells), pa.binary())
+def _decompress(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """A small batch can unpack to any size, so the texts are handed back as soon as they come to `BATCH_BYTES`."""
+    for packed, sizes in batches:
+        texts, held = [], 0
+        for cell, size in zip(packed, sizes.to_pylist()):
+            texts.append(pa.decompress(cell.as_buffer(), size, CODEC, asbytes=True) if cell.is_valid else None)
+            held += size if cell.is_valid else 0
+            if held >= BATCH_BYTES:
+                yield pa.array(texts, pa.binary())
+                texts, held = [], 0
+        if texts:
+            yield pa.array(texts, pa.binary())
