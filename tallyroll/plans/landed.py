@@ -14,6 +14,7 @@ from tallyroll.sources.tables import SCHEMAS
 from tallyroll.storage.days import DailyLog
 from tallyroll.storage.scratch import materialize
 from tallyroll.storage.sealing import SEALED_SCHEMA, KeyRing
+from tallyroll.tasks import small_batches
 
 LANDED_SCHEMA = f"""
     {SCHEMAS["api_pages"]}, shape string, records bigint, declared bigint, items array<struct<{ALLOWED_SCHEMA}>>
@@ -43,7 +44,9 @@ class LandedArchive:
         fetches = parse_fetches(pages, allowed_fields, keep=("http_status", "body"))
         if self.is_sealed:
             fetches = self.keys.seal(fetches, "body", pages.select(*RUN).distinct())
-        self.log.append(fetches, batch_id)
+        # A stream's batch has a session of its own.
+        with small_batches(pages.sparkSession):
+            self.log.append(fetches, batch_id)
 
     def pages(self) -> DataFrame:
         """Every landed page as it came, once for each batch that brought it. The body of a purged one is null."""

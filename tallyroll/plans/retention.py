@@ -22,6 +22,7 @@ from tallyroll.sources.pages import parse_fetches, select_answers
 from tallyroll.sources.records import ALLOWED_PATHS, allowed_fields, as_served, field_paths
 from tallyroll.storage.keyed_table import KeyedTable
 from tallyroll.storage.scratch import materialize, scratch_scope
+from tallyroll.tasks import small_batches
 
 # What a purge must leave as it was in every run.
 RUN_FIGURES = (*RUN, "pages", "received", "declared", "revision", "verdict")
@@ -107,7 +108,9 @@ def audit_landed(archive: LandedArchive) -> DataFrame:
     """Each run of a stream's archive with its verdict and `fetches`, and the `readable_bytes` left of their bodies."""
     sizes = archive.pages().groupBy(*RUN, "fetch_id").agg(F.max(F.octet_length("body")).alias("bytes"))
     figures = F.count("*").alias("fetches"), F.zeroifnull(F.sum("bytes")).alias("readable_bytes")
-    return archive.runs().select(*RUN, "verdict", "received").join(sizes.groupBy(*RUN).agg(*figures), list(RUN))
+    with small_batches(sizes.sparkSession):
+        readable = materialize(sizes.groupBy(*RUN).agg(*figures))
+    return archive.runs().select(*RUN, "verdict", "received").join(readable, list(RUN))
 
 
 def audit_archive(archive: RunArchive) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql.types import BinaryType
 
 from tallyroll.concurrency import in_parallel
 from tallyroll.plans.collect import RunArchive
-from tallyroll.plans.retention import purge_archive
+from tallyroll.plans.retention import audit_landed, purge_archive
 from tallyroll.storage import sealing
 from tallyroll.storage.sealing import new_master_key
+from tallyroll.streaming.pages import ContinuousCollection
 from tests.builders import envelope, frame, page, record
 from tests.compare import bag, rows
 
@@ -80,3 +81,10 @@ def test_collecting_and_purging_hold_few_pages_at_a_time(spark, tmp_path, long_p
     purge_archive(archive, 0, new_master_key())
     assert rows(archive.records(), "record_id") == bag(*((str(number),) for number in range(PAGES)))
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def test_a_stream_and_its_audit_hold_few_pages_at_a_time(spark, tmp_path, long_pages, large_batches_fail):
+    job = ContinuousCollection(spark, str(tmp_path), master_key=new_master_key())
+    job.start(long_pages).awaitTermination()
+    (size,) = spark.read.parquet(long_pages).select(F.sum(F.octet_length("body"))).first()
+    assert rows(audit_landed(job.archive), "verdict", "fetches", "readable_bytes") == bag(("accepted", PAGES, size))
