@@ -101,7 +101,9 @@ def audit_files(archive: FileArchive) -> DataFrame:
     """Each archived file with the `records` whose allowed fields are kept, and the `readable_bytes` of its text."""
     sizes = archive.contents().groupBy("file_id").agg(F.sum(F.octet_length("content")).alias("readable_bytes"))
     files = archive.manifest().where("archived").select("file_id", *SOURCE, "file_name", "records")
-    return files.join(sizes, "file_id", "left").fillna(0, "readable_bytes")
+    with small_batches(archive.spark):
+        readable = materialize(sizes)
+    return files.join(readable, "file_id", "left").fillna(0, "readable_bytes")
 
 
 def audit_landed(archive: LandedArchive) -> DataFrame:
@@ -124,7 +126,8 @@ def audit_archive(archive: RunArchive) -> DataFrame:
         return F.zip_with(allowed_fields(document), field_paths(document), with_count)
 
     runs = materialize(archive.table.entries().where(ACCEPTED).selectExpr(*RUN, "purged IS TRUE AS purged"))
-    records = number_records(stored_answers(archive.fetches(runs), items))
+    with small_batches(archive.spark):
+        records = number_records(stored_answers(archive.fetches(runs), items))
     return records.join(runs, list(RUN)).select(*RUN, "position", *ALLOWED_FIELDS, "purged", "other_paths")
 
 

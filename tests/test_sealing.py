@@ -11,7 +11,7 @@ from pyspark.sql.types import BinaryType
 
 from tallyroll.concurrency import in_parallel
 from tallyroll.plans.collect import RunArchive
-from tallyroll.plans.retention import audit_landed, purge_archive
+from tallyroll.plans.retention import audit_archive, audit_landed, purge_archive
 from tallyroll.storage import sealing
 from tallyroll.storage.sealing import new_master_key
 from tallyroll.streaming.pages import ContinuousCollection
@@ -88,3 +88,10 @@ def test_a_stream_and_its_audit_hold_few_pages_at_a_time(spark, tmp_path, long_p
     job.start(long_pages).awaitTermination()
     (size,) = spark.read.parquet(long_pages).select(F.sum(F.octet_length("body"))).first()
     assert rows(audit_landed(job.archive), "verdict", "fetches", "readable_bytes") == bag(("accepted", PAGES, size))
+
+
+def test_auditing_whole_runs_holds_few_pages_at_a_time(spark, tmp_path, long_pages, large_batches_fail):
+    archive = RunArchive(spark, str(tmp_path), new_master_key())
+    archive.collect(spark.read.parquet(long_pages))
+    expected = ((number + 1, str(number), False) for number in range(PAGES))
+    assert rows(audit_archive(archive), "position", "record_id", "purged") == bag(*expected)
