@@ -68,7 +68,11 @@ META_FIELDS = {
 
 
 def _on_one_line(rows: DataFrame, *labels: str) -> DataFrame:
-    return rows.withColumns({label: F.translate(label, "\r\n", "  ") for label in labels})
+    def spaced(label: str) -> Column:
+        # `replace` searches the bytes, where `translate` would decode every label and look up each character.
+        return F.replace(F.replace(label, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+
+    return rows.withColumns({label: spaced(label) for label in labels})
 
 
 def exchanged_facts(facts: DataFrame) -> DataFrame:
@@ -81,12 +85,11 @@ def recount(facts: DataFrame, summaries: DataFrame) -> DataFrame:
     """A release's `by_dimension` tally with levels, from its facts and from the staff counts in its summaries."""
     labels = "stack(2, 'unit', unit, unit_type, 'job', job, job_class) AS (dimension, label, category)"
     cells = facts.selectExpr(*SOURCE, "level", labels, "0L AS population", "1L AS records")
-    for label, category in (UNIT, JOB):
-        ranked = summaries.select(*SOURCE, F.inline(f"{label}_ranking"))
-        staff = ranked.selectExpr(*SOURCE, "NULL", f"'{label}'", label, category, "zeroifnull(population)", "0L")
-        cells = cells.union(staff)
+    # As one list, both rankings come from a single reading of the summaries.
+    ranked = summaries.select(*SOURCE, F.inline_outer(F.concat(_staff_counts(*UNIT), _staff_counts(*JOB))))
     keys = ("level", "dimension", "label", "category")
-    return roll_up(_on_one_line(cells, *keys), *SOURCE, *keys)
+    staff = ranked.where("dimension IS NOT NULL").selectExpr(*SOURCE, "NULL", *keys[1:], "zeroifnull(population)", "0L")
+    return roll_up(_on_one_line(cells.union(staff), *keys), *SOURCE, *keys)
 
 
 def aggregate_lines(recounted: DataFrame, summaries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -131,6 +134,11 @@ def label_totals(files: DataFrame) -> DataFrame:
     return labels.agg(*sums, F.min("header").alias("header"))
 
 
+def _staff_counts(label: str, category: str) -> Column:
+    cell = f"struct('{label}' AS dimension, row.{label} AS label, row.{category} AS category, row.population)"
+    return F.expr(f"coalesce(transform({label}_ranking, row -> {cell}), array())")
+
+
 def _has_roster() -> Column:
     return F.get("unit_ranking", 0)["population"].isNotNull()
 

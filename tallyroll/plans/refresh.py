@@ -20,11 +20,19 @@ from tallyroll.storage.scratch import materialize, scratch_scope
 RecordsOf = Callable[[DataFrame], DataFrame]
 
 
+def _roster_fingerprints(roster: DataFrame) -> DataFrame:
+    """For each source, a `roster` value that changes with its rows and not with their order."""
+    # The hash passes over nulls, so without the flags a value could move to another column unnoticed.
+    columns = sorted(roster.columns)
+    hashed = roster.select(*SOURCE, F.xxhash64(*columns, *map(F.isnull, columns)).alias("row_hash"))
+    # Sums, since repeated rows would cancel out of an exclusive or. Those of the two halves need no decimals.
+    halves = F.shiftright("row_hash", 32), F.shiftright(F.shiftleft("row_hash", 32), 32)
+    return hashed.groupBy(*SOURCE).agg(F.array(*map(F.sum, halves)).alias("roster"))
+
+
 def _due(store: ReleaseStore, wanted: DataFrame, roster: DataFrame) -> DataFrame:
     """The wanted editions that the store lacks, or made from other pages, other roster rows or other rules."""
-    # A sum, since repeated rows would cancel out of an exclusive or.
-    row_hash = F.xxhash64(F.to_json(F.struct(*sorted(roster.columns)))).cast("decimal(28, 0)")
-    rosters = roster.groupBy(*SOURCE).agg(F.sum(row_hash).alias("roster"))
+    rosters = _roster_fingerprints(roster)
     revision = F.when(F.col("records").isNotNull(), F.xxhash64("revision", "roster", F.lit(store.rules.fingerprint)))
     editions = wanted.join(rosters, list(SOURCE), "left").withColumn("revision", revision).drop("roster")
     return materialize(store.table.outdated(editions, "revision"))

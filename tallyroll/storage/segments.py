@@ -11,7 +11,7 @@ import os
 import shutil
 import uuid
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyroll.operators.spreading import spread
 from tallyroll.storage import files, task_files
 from tallyroll.storage.scratch import materialize
-from tallyroll.tasks import for_each
+from tallyroll.tasks import BATCH_ROWS, for_each
 
 COPY_BYTES = 1 << 20
 
@@ -37,16 +37,21 @@ def write_segments(lines: DataFrame, folder: str, header: str | None = None, max
     folder = files.qualified(lines.sparkSession, folder)
     first_line = b"" if header is None else f"{header}\n".encode()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         attempt, partition = uuid.uuid4().hex, TaskContext.get().partitionId()
         for number, ((file, _), stretches) in enumerate(groupby(_stretches(batches, max_lines), itemgetter(0))):
             path = f"{folder}/{attempt}/{number}"
             with task_files.create(path) as segment:
                 size = segment.write(first_line) + sum(segment.write(text) for _, text in stretches)
-            yield pa.record_batch({"file": [file], "path": [path], "place": [partition << 32 | number], "size": [size]})
+            yield {"file": file, "path": path, "place": partition << 32 | number, "size": size}
+
+    def write_and_report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = write(batches)
+        while report := list(islice(written, BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(report)
 
     ended = lines.select("file", F.concat("line", F.lit("\n")).cast("binary").alias("line"))
-    segments = ended.mapInArrow(write, "file string, path string, place bigint, size bigint")
+    segments = ended.mapInArrow(write_and_report, "file string, path string, place bigint, size bigint")
     in_file = Window.partitionBy("file").orderBy("place")
     placed = {"number": F.row_number().over(in_file) - 1, "offset": F.sum("size").over(in_file) - F.col("size")}
     return materialize(segments).withColumns(placed).drop("place", "size")

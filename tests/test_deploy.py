@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyroll.errors import CheckFailed
 from tallyroll.operators import exchange, release_checks
 from tallyroll.operators.facts import project_allowlist
-from tallyroll.plans import deploy
+from tallyroll.plans import deploy, refresh
 from tallyroll.plans.publish import publish_release
 from tallyroll.plans.releases import ReleaseStore
 from tallyroll.plans.validate import validate_releases
@@ -67,6 +67,26 @@ def test_facts_are_measured_without_shuffling_their_text(spark, deployed, capsys
     assert shuffled and not re.search("content|lines", "".join(shuffled))
 
 
+def test_a_recount_reads_the_summaries_once(spark, deployed, capsys):
+    store = ReleaseStore(spark, str(deployed.parent / "store"))
+    recounted = exchange.recount(store.read("fact"), store.read("summary"))
+    recounted.explain()
+    assert capsys.readouterr().out.count("FileScan json") == 1
+    staffed = rows(recounted.where("population > 0"), "source_id", "dimension", "label", "population")
+    expected = (1, "unit", "A B", 1), (1, "job", "Vigilante", 1), (2, "unit", "RE", 1), (2, "job", "Vigilante", 1)
+    assert staffed == bag(*expected)
+
+
+def test_rosters_are_told_apart_without_rendering_their_rows(spark, capsys):
+    first, second = person(1, "A", "B"), person(1, "B", "A")
+    unlike = [[first], [first] * 3, [second], [person(1, "A", None)], [person(1, None, "A")], [first, second]]
+    fingerprints = [refresh._roster_fingerprints(frame(spark, "roster", staff)) for staff in [*unlike, [second, first]]]
+    *values, reordered = (tuple(fingerprint.first()["roster"]) for fingerprint in fingerprints)
+    assert len(set(values)) == len(unlike) and reordered == values[-1]
+    refresh._roster_fingerprints(materialize(frame(spark, "roster", [first]))).explain("extended")
+    assert not re.search("to_json|decimal", capsys.readouterr().out)
+
+
 def test_three_calls_leave_each_source_its_last_good_run(spark, tmp_path):
     def landed(run_day, page_no, body, landing_day, source_id):
         return {**page(source_id, run_day, page_no, body), "landed_at": day(landing_day)}
